@@ -22,6 +22,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_where(condition: Column, value: Column | str) -> Column:
+    """The sum over the rows that meet a condition; 0 without any."""
+    return sum_or_zero(F.when(condition, as_column(value)))
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A floating-point quotient; null when the divisor is 0."""
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

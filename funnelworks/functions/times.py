@@ -42,6 +42,11 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
+def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from `start` to `end`, with the fraction."""
+    return (as_column(end) - as_column(start)).cast("decimal(19,6)").cast("double")
+
+
 def time_slot(moment: Column | str, width: int) -> Column:
     """The number of the stretch of `width` seconds that holds a moment since 1970."""
     return F.floor(whole_seconds_between(epoch(), moment) / width)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.functions.numbers import sum_where
 from funnelworks.operators.picking import keep_first, keep_last
 from funnelworks.terms import CANCELLED, CLOSED, COMMISSION, MONEY
 
@@ -68,6 +69,18 @@ def merge_states(states: DataFrame) -> DataFrame:
     return latest.select(*STATE_COLUMNS)
 
 
+def state_totals() -> dict[str, Column]:
+    """Aggregates over order states: how many there are, how they ended, and what the closed ones earned."""
+    is_closed = F.col("status") == CLOSED
+    return {
+        "orders": F.count("*"),
+        "closed": F.count_if(is_closed),
+        "cancel": F.count_if(F.col("status") == CANCELLED),
+        "closed_total": sum_where(is_closed, "total").cast(MONEY),
+        "comission": sum_where(is_closed, "comission").cast(COMMISSION),
+    }
+
+
 def status_periods(records: DataFrame) -> DataFrame:
     """The periods in which an order kept one status; valid_to is exclusive, and null for the last.
 

@@ -1,0 +1,31 @@
+"""Which days of the report a batch of new rows can change."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from funnelworks.operators.skew import null_safe_join
+from funnelworks.operators.stacking import stack
+from funnelworks.plans.funnel import DAILY_STAGES, Funnel
+from funnelworks.plans.installs import INSTALL_ORDER
+from funnelworks.terms import DEVICE
+
+
+def affected_days(whole: Funnel, new: Funnel) -> set[date]:
+    """The finished days that the rows of `new` bear on. `whole` already includes those rows.
+
+    Most rows bear on their own day alone. But an install that turns out to be its device's first
+    re-credits all the device's bookings, and a CRM record changes each day its order was booked on.
+    """
+    first_installs = null_safe_join(new.first_touch, whole.first_touch, [DEVICE, *INSTALL_ORDER], "semi")
+    device_days = whole.booking_events.select(DEVICE, "date").distinct()
+    order_days = stack(whole.valid_bookings, whole.web_bookings).select("id", "date").distinct()
+    touched = [
+        *(getattr(new, stage) for stage in DAILY_STAGES),
+        device_days.join(first_installs, DEVICE, "semi"),
+        order_days.join(new.crm_records.select("id").distinct(), "id", "semi"),
+    ]
+    days = stack(*(rows.select("date") for rows in touched)).where(F.col("date") < whole.calendar.run_day)
+    return {row.date for row in days.distinct().collect()}

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelworks.operators.skew import cluster_for_write
+from funnelworks.scratch import scratch_path
 from funnelworks.session import session_settings
 from funnelworks.sources.folders import Folder
 
@@ -121,6 +122,11 @@ class Store(Snapshot):
         empty = {"version": 0, "progress": {}, "tables": {}}
         super().__init__(spark, path, json.loads(self._commits.read_text(latest)) if latest else empty)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None) -> Store:
+        """The store at `path`; without one, a new store in scratch space for a trial run."""
+        return cls(spark, path or scratch_path(spark, "store"))
+
     @contextmanager
     def commit(self, **progress: object) -> Iterator[Change]:
         """Publish everything that the block writes, and `progress`, at once; or nothing if it fails."""

@@ -32,8 +32,7 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
 
     The report and the record are committed together, so a stopped run is simply started again.
     """
-    bookings = reusable(funnel.tables[APP_EVENTS].where(is_booking()), "raw-bookings")
-    funnel = Funnel(funnel.tables.replacing({APP_EVENTS: bookings}), funnel.calendar, funnel.rules)
+    funnel = funnel.over({APP_EVENTS: reusable(funnel.tables[APP_EVENTS].where(is_booking()), "raw-bookings")})
     run = {"run_day": str(funnel.calendar.run_day), "settings": _settings(funnel), "arrivals": _arrivals(funnel.tables)}
     last_run = store.progress.get("last_run")
     if run == last_run:
@@ -112,6 +111,5 @@ def _stale_days(funnel: Funnel, last_run: dict, run: dict) -> set[date]:
         spec: funnel.tables[spec].where(_arrival(spec).isin([name for name in changed if name.startswith(spec.name)]))
         for spec in RAW_TABLES
     }
-    new = Funnel(funnel.tables.replacing(new_rows), funnel.calendar, funnel.rules)
     newly_finished = days_between(date.fromisoformat(last_run["run_day"]), funnel.calendar.last_day)
-    return affected_days(funnel, new).union(newly_finished)
+    return affected_days(funnel, funnel.over(new_rows)).union(newly_finished)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property
 
@@ -39,6 +39,10 @@ class Funnel:
         """The funnel over a folder of Parquet tables."""
         return cls(Tables.from_folder(spark, data_dir), calendar)
 
+    def over(self, frames: Mapping[schemas.TableSpec, DataFrame]) -> Funnel:
+        """The same funnel over other rows for some of the tables, such as one batch of a feed."""
+        return Funnel(self.tables.replacing(frames), self.calendar, self._rules)
+
     def with_stages(self, **stages: DataFrame) -> Funnel:
         """A funnel in which the named stages are given, and all later ones follow from them."""
         unknown = [name for name in stages if not isinstance(getattr(Funnel, name, None), cached_property)]

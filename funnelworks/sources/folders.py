@@ -23,9 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def file_count(self) -> int:
-        """The number of files at or below this path."""
-        return self._files.getContentSummary(self._location).getFileCount()
+    def data_file_count(self) -> int:
+        """The number of files at or below this path, not counting the marker of a finished write."""
+        files = self._files.getContentSummary(self._location).getFileCount()
+        return files - 1 if files > 1 and self.child("_SUCCESS").exists() else files
 
     def create_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.picking import keep_last
+from funnelworks.operators.stacking import stack
 from funnelworks.sources.store import Change, Snapshot
 
 BATCHES_BEFORE_REWRITE = 32
@@ -39,17 +40,30 @@ class KeyedTable:
             log = keep_last(log, self.key, ["_version"], ["_removed", *values])
         return log.where(~F.col("_removed")).select(*columns)
 
-    def upsert(self, change: Change, rows: DataFrame, removed: str | None = None) -> None:
-        """Insert or update `rows`, one per key. Those whose column `removed` is true leave the table."""
-        is_removed = F.col(removed) if removed else F.lit(False)
-        change.append(self.name, self._stamp(rows, change, is_removed).drop(*filter(None, [removed])))
-        if len(change.paths(self.name)) > BATCHES_BEFORE_REWRITE:
-            self.rewrite(change)
+    def upsert(self, change: Change, rows: DataFrame) -> None:
+        """Insert or update `rows`, one per key."""
+        self._append(change, rows.withColumn("_removed", F.lit(False)))
+
+    def swap(self, change: Change, before: DataFrame, after: DataFrame) -> None:
+        """Put `after` in the place of the stored rows `before`, writing only what differs."""
+        values = [column for column in after.columns if column not in self.key]
+        sides = stack(
+            before.select(*self.key, F.struct(*values).alias("_before")),
+            after.select(*self.key, F.struct(*values).alias("_after")),
+        )
+        differences = (
+            sides.groupBy(*self.key)
+            .agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+            .where("_before IS DISTINCT FROM _after")
+            .select(*self.key, "_after.*", F.isnull("_after").alias("_removed"))
+        )
+        self._append(change, differences.select(*after.columns, "_removed"))
 
     def rewrite(self, change: Change) -> None:
         """Store the current rows anew, leaving superseded and removed ones behind."""
-        change.replace(self.name, self._stamp(self.read(change), change, F.lit(False)))
+        change.replace(self.name, self.read(change).withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
 
-    @staticmethod
-    def _stamp(rows: DataFrame, change: Change, is_removed: Column) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(change.version), "_removed": is_removed})
+    def _append(self, change: Change, rows: DataFrame) -> None:
+        change.append(self.name, rows.withColumn("_version", F.lit(change.version)))
+        if len(change.paths(self.name)) > BATCHES_BEFORE_REWRITE:
+            self.rewrite(change)

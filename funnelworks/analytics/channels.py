@@ -13,8 +13,7 @@ from funnelworks.functions.times import month_of
 from funnelworks.operators.series import fill_days
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.report import DIMENSIONS, MEASURES
-
-CHANNEL = ("source", "ad_category")
+from funnelworks.terms import CHANNEL
 
 UNIT_RATIOS = {
     "cost_per_click": ("cost", "ad_clicks"),

@@ -11,9 +11,7 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
 from funnelworks.jobs.publish import REPORT, publish_report
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources.store import Store
-
-# Sponsored posts, whose rules the broader rules of their networks hide.
-SPONSORED_POST_SOURCES = ("vk_posev", "tg_posev")
+from funnelworks.terms import SPONSORED_POST_SOURCES
 
 
 def backfill_report(funnel: Funnel, store: Store, first_day: date, last_day: date) -> None:
@@ -48,5 +46,5 @@ def funnel_report_backfill(
     store = Store.at(spark, store_dir)
     if not store.has(REPORT):
         publish_report(funnel, store)
-    backfill_report(Funnel(funnel.tables, calendar, funnel.rules.promote(promoted)), store, first_day, last_day)
+    backfill_report(funnel.under(funnel.rules.promote(promoted)), store, first_day, last_day)
     return store.read(REPORT)

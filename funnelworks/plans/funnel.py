@@ -43,6 +43,10 @@ class Funnel:
         """The same funnel over other rows for some of the tables, such as one batch of a feed."""
         return Funnel(self.tables.replacing(frames), self.calendar, self._rules)
 
+    def under(self, rules: RuleBook) -> Funnel:
+        """The same funnel under other source rules."""
+        return Funnel(self.tables, self.calendar, rules)
+
     def with_stages(self, **stages: DataFrame) -> Funnel:
         """A funnel in which the named stages are given, and all later ones follow from them."""
         unknown = [name for name in stages if not isinstance(getattr(Funnel, name, None), cached_property)]

@@ -3,7 +3,8 @@
 DEVICE = "appmetrica_device_id"
 
 # Traffic, installs and spend are known per day, source and platform; orders also per venue category.
-CHANNEL_DAY = ("date", "source", "ad_category")
+CHANNEL = ("source", "ad_category")
+CHANNEL_DAY = ("date", *CHANNEL)
 REPORT_CELL = (*CHANNEL_DAY, "spheres")
 
 # Names of app events.
@@ -26,6 +27,9 @@ PAID_SOURCES = ("yandex", "mytarget", "vk_ads", "vk_posev")
 PAID_LABEL = "Реклама"
 UNPAID_LABEL = "Не реклама"
 
+# Sponsored posts, whose source rules the broader rules of their networks hide.
+SPONSORED_POST_SOURCES = ("vk_posev", "tg_posev")
+
 # Labels for an unknown source or platform, an unknown venue category, and a CRM category that
 # the lookup does not list.
 UNKNOWN_CHANNEL = "Не определено"

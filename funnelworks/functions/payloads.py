@@ -31,7 +31,8 @@ def payload_order_id(payload: Column | str) -> Column:
 
 
 def payload_sphere(payload: Column | str) -> Column:
-    return first_capture(payload, SPHERE_PATTERN)
+    # The plain search spares the regex for the many payloads that have no nested object.
+    return F.when(F.contains(payload, F.lit('":{')), first_capture(payload, SPHERE_PATTERN))
 
 
 def is_valid_order_id(order_id: Column | str) -> Column:

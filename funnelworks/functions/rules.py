@@ -72,12 +72,12 @@ class RuleBook:
         """Try the rules for `sources` before all others, so that broader rules cannot hide them."""
         return RuleBook(sorted(self.rules, key=lambda rule: rule.source not in sources))
 
-    def first_match(self, rule_set: str, name: Column, lower_name: Column, field: str = "source") -> Column:
-        """A field of the first rule that matches the name; null if none does."""
+    def first_match(self, rule_set: str, name: Column, lower_name: Column) -> Column:
+        """The source of the first rule that matches the name; null if none does."""
         chain = None
         for rule in self.of(rule_set):
             when = F.when if chain is None else chain.when
-            chain = when(rule.matches(name, lower_name), getattr(rule, field))
+            chain = when(rule.matches(name, lower_name), rule.source)
         return F.lit(None).cast("string") if chain is None else chain
 
     def classify(self, frame: DataFrame, name: str, fallback: Column | None, **rule_sets: str) -> DataFrame:

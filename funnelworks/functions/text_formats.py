@@ -24,10 +24,13 @@ class TextFormat:
         """The typed value of well-formed text."""
         return F.expr(self.conversion.format(f"`{column}`"))
 
+    def fits(self, column: str) -> Column:
+        """Whether the text fits the pattern; null for null. A day that fits may still not exist."""
+        return F.col(column).rlike(self.pattern)
+
     def is_malformed(self, column: str) -> Column:
         """Whether the text is present but not of this form. Empty text is malformed; null is not."""
-        text = F.col(column)
-        return text.isNotNull() & ~(text.rlike(self.pattern) & self.convert(column).isNotNull())
+        return F.isnotnull(column) & ~(self.fits(column) & self.convert(column).isNotNull())
 
 
 DAY = TextFormat(

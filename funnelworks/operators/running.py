@@ -1,38 +1,40 @@
 """Running totals, minima and maxima over groups that may be too large for one task.
 
 A plain window sorts a whole group in a single task. Here a group is cut into blocks along its
-order, such as a device's hours. Each block is windowed on its own, and what the earlier blocks
-contribute comes from a second window that sees only one summary row per block.
+order, such as a device's hours. A first window, which sees one summary row per block, finds what
+the earlier blocks add up to. That result is put in front of each block as an opening row, and each
+block is then windowed on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.functions.numbers import as_column
+from funnelworks.operators.stacking import stack
 
-@dataclass(frozen=True, eq=False)
-class Fold:
-    """A value, the aggregate to take of it, and how to combine that aggregate over two stretches."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+class Fold(NamedTuple):
+    """A value, and an aggregate that gives the same when applied to its own partial results."""
+
+    value: Column
+    aggregate: Callable[[str], Column]
 
 
 def total(value: Column | str) -> Fold:
-    return Fold(value, F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own))
+    return Fold(as_column(value), F.sum)
 
 
 def least(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
+    return Fold(as_column(value), F.min)
 
 
 def greatest(value: Column | str) -> Fold:
-    return Fold(value, F.max, F.greatest)
+    return Fold(as_column(value), F.max)
 
 
 def running(
@@ -48,30 +50,25 @@ def running(
     Rows go by `block`, then by `order`. Null keys form a group like any other. A fold over no rows,
     or over nulls only, is null.
     """
-    blocked = frame.withColumn("_block", F.struct(*keys, block.alias("_position")))
-    own_block = (
-        Window.partitionBy("_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    rows = frame.withColumns({"_block": block, **{name: fold.value for name, fold in folds.items()}})
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        rows.groupBy(*keys, "_block")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold.aggregate(name).over(earlier_blocks) for name, fold in folds.items()})
+        .dropna(how="all", subset=list(folds))
+        .withColumn("_opening", F.lit(True))
     )
-    earlier_blocks = (
-        Window.partitionBy(*(f"_block.{key}" for key in keys))
-        .orderBy("_block._position")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy("_block")
-        .agg(*(fold.aggregate(fold.value).alias(f"_earlier_{name}") for name, fold in folds.items()))
-        .withColumns(
-            {f"_earlier_{name}": fold.aggregate(f"_earlier_{name}").over(earlier_blocks) for name, fold in folds.items()}
-        )
-        .dropna(how="all", subset=[f"_earlier_{name}" for name in folds])
+    so_far = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.desc_nulls_last("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
-        blocked.withColumns({name: fold.aggregate(fold.value).over(own_block) for name, fold in folds.items()})
-        .join(carried, "_block", "left")
-        .withColumns({name: fold.combine(F.col(f"_earlier_{name}"), F.col(name)) for name, fold in folds.items()})
-        .drop(*carried.columns)
+        stack(rows, openings)
+        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+        .where(F.isnull("_opening"))
+        .drop("_block", "_opening")
     )
 
 

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.sizing import ROWS_PER_TASK, is_small, size_setting
+from funnelworks.sizing import ROWS_PER_TASK, is_small, shuffle_partitions, size_setting
 
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
 SIGHTINGS_PER_TASK = 100
 # This many of the hottest keys are salted. All others take the ordinary path of the same join.
 SALTED_KEYS = 200
+# More salts per key than this many per shuffle partition would spread it no better.
+SALTS_PER_PARTITION = 8
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -34,7 +36,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .orderBy(F.desc("count"))
         .take(SALTED_KEYS)
     )
-    return {key: math.ceil(count / sightings) for key, count in hottest}
+    most = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    return {key: min(math.ceil(count / sightings), most) for key, count in hottest}
 
 
 def salted_join(

@@ -2,7 +2,7 @@
 
 Each package keeps these statements in its `sql` folder. They say what a query returns in the most
 direct way, with none of the precautions that the Spark code takes for large data. A statement may
-read another one by its name, as if it were a table.
+read another one by its name, as if it were a table, or embed it as `$name` to run it over other input.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def statement(name: str, calendar: Calendar = DEFAULT_CALENDAR) -> str:
         for table in TABLE_NAME.findall(text):
             if table in _files() and table not in steps:
                 include(table)
-        steps[step] = Template(text).substitute(asdict(calendar))
+        template = Template(text)
+        embedded = {other: statement(other, calendar) for other in template.get_identifiers() if other in _files()}
+        steps[step] = template.substitute(asdict(calendar), **embedded)
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

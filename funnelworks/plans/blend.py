@@ -18,6 +18,7 @@ from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.scratch import materialize
+from funnelworks.sizing import shuffle_partitions
 from funnelworks.terms import CHANNEL_DAY, REPORT_CELL
 
 # Measures known only per day, source and platform.
@@ -60,7 +61,9 @@ def blend_cells(
         sides.append(traffic.selectExpr(*CHANNEL_DAY, "clicks", f"{TRAFFIC} AS side"))
     if spend is not None:
         sides.append(spend.selectExpr(*CHANNEL_DAY, "clicks AS ad_clicks", "cost", f"{SPEND} AS side"))
-    return _attach_daily_measures(_pair_orders_and_bookings(stack(*sides).repartition(*CHANNEL_DAY)))
+    # The number of partitions is fixed: cells are small to store but, being decimals, slow to work on.
+    stacked = stack(*sides).repartition(shuffle_partitions(installs.sparkSession), *CHANNEL_DAY)
+    return _attach_daily_measures(_pair_orders_and_bookings(stacked))
 
 
 def _pair_orders_and_bookings(sides: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def expand_numbered(cells: DataFrame, order_rows: DataFrame) -> DataFrame:
     numbered once for all five measures. They are numbered in slices, since even identical rows may
     be too many for one task; the slices are written down so that they cannot shift between passes.
     """
-    slices = order_rows.sparkSession.sparkContext.defaultParallelism
+    slices = shuffle_partitions(order_rows.sparkSession)
     sliced = materialize(order_rows.withColumn("_slice", F.spark_partition_id() % slices), "fact-slices")
     placed = number_rows(sliced, REPORT_CELL, F.col("_slice"), ["ym_bookings", *OUTCOMES], "_place")
 

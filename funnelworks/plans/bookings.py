@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.payloads import is_booking, is_valid_order_id
+from funnelworks.functions.rules import WEB_ORDER_RULES, RuleBook
 from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
+from funnelworks.plans.inputs import classify_tags
 from funnelworks.terms import BOOKING_EVENT, CHANNEL_DAY, DEVICE, MOBILE, WEB
 
 # The values of first_t, which says how sound a booking's credit is.
@@ -85,14 +87,12 @@ def beside_installs(daily_bookings: DataFrame, daily_installs: DataFrame) -> Dat
     )
 
 
-def count_web(sessions: DataFrame) -> DataFrame:
+def count_web(sessions: DataFrame, rules: RuleBook) -> DataFrame:
     """Rows with an order id, counted per order, day, device category and raw traffic tags."""
-    return (
-        sessions.where(F.col("id").isNotNull())
-        .withColumns({"source": F.col("order_source"), "ad_category": F.lit(WEB)})
-        .groupBy("id", "date", "device_category", "utm_source", "traffic_source", "source", "ad_category")
-        .agg(F.count("*").alias("bookings"))
-    )
+    group = ("id", "date", "device_category", "utm_source", "traffic_source")
+    counts = sessions.where(F.col("id").isNotNull()).groupBy(*group).agg(F.count("*").alias("bookings"))
+    classified = classify_tags(counts, rules, source=WEB_ORDER_RULES)
+    return classified.select(*group, "source", F.lit(WEB).alias("ad_category"), "bookings")
 
 
 def stack_conversions(attributed: DataFrame, web_bookings: DataFrame) -> DataFrame:

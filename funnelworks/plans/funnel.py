@@ -33,6 +33,7 @@ class Funnel:
         self.tables = tables
         self.calendar = calendar
         self._rules = rules
+        self._usable: dict[schemas.TableSpec, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> Funnel:
@@ -71,7 +72,9 @@ class Funnel:
 
     def usable(self, spec: schemas.TableSpec) -> DataFrame:
         """A raw table's well-formed rows of the period, typed."""
-        return usable_rows(self.tables[spec], spec, self.calendar)
+        if spec not in self._usable:
+            self._usable[spec] = usable_rows(self.tables[spec], spec, self.calendar)
+        return self._usable[spec]
 
     # The six inputs, validated and classified.
 
@@ -103,7 +106,7 @@ class Funnel:
 
     @cached_property
     def distinct_installs(self) -> DataFrame:
-        return installs.collapse(self.installs)
+        return installs.collapse(self.usable(schemas.INSTALLS), self.rules)
 
     @cached_property
     def first_touch(self) -> DataFrame:
@@ -114,11 +117,19 @@ class Funnel:
 
     @cached_property
     def daily_installs(self) -> DataFrame:
-        return installs.count_daily(self.installs, self.calendar.report_start)
+        return installs.count_daily(self.usable(schemas.INSTALLS), self.rules, self.calendar.report_start)
+
+    @cached_property
+    def daily_visits(self) -> DataFrame:
+        return traffic.sum_visits(self.usable(schemas.WEB_SESSIONS), self.rules)
+
+    @cached_property
+    def daily_clicks(self) -> DataFrame:
+        return traffic.count_clicks(self.usable(schemas.TRACKER_CLICKS), self.rules)
 
     @cached_property
     def daily_traffic(self) -> DataFrame:
-        return traffic.sum_visits(self.web_sessions).unionByName(traffic.count_clicks(self.clicks))
+        return self.daily_visits.unionByName(self.daily_clicks)
 
     @cached_property
     def daily_spend(self) -> DataFrame:
@@ -144,7 +155,7 @@ class Funnel:
 
     @cached_property
     def web_bookings(self) -> DataFrame:
-        return bookings.count_web(self.web_sessions)
+        return bookings.count_web(self.usable(schemas.WEB_SESSIONS), self.rules)
 
     @cached_property
     def conversions(self) -> DataFrame:
@@ -171,7 +182,7 @@ class Funnel:
 
     @cached_property
     def order_credits(self) -> DataFrame:
-        return orders.credit_once(self.app_orders, self.first_touch, self.web_sessions)
+        return orders.credit_once(self.app_orders, self.first_touch, self.web_bookings)
 
     @cached_property
     def credited_orders(self) -> DataFrame:

@@ -27,28 +27,32 @@ def parse_events(events: DataFrame) -> DataFrame:
 
 
 def classify_installs(installs: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add date, source and ad_category. A tracker that no rule knows is its own source."""
-    return _classify_trackers(installs, "install_datetime", rules, INSTALL_RULES)
+    """Add each install's date, source and ad_category."""
+    return classify_trackers(installs.withColumn("date", day_of("install_datetime")), rules, INSTALL_RULES)
 
 
 def classify_clicks(clicks: DataFrame, rules: RuleBook) -> DataFrame:
     """Like `classify_installs`, but clicks have their own rules."""
-    return _classify_trackers(clicks, "click_datetime", rules, CLICK_RULES)
+    return classify_trackers(clicks.withColumn("date", day_of("click_datetime")), rules, CLICK_RULES)
 
 
-def _classify_trackers(rows: DataFrame, moment: str, rules: RuleBook, rule_set: str) -> DataFrame:
-    dated = rows.withColumn("date", day_of(moment))
-    classified = rules.classify(dated, "tracker_name", F.col("tracker_name"), source=rule_set)
+def classify_trackers(rows: DataFrame, rules: RuleBook, rule_set: str) -> DataFrame:
+    """Add the source and ad_category of tracker_name. A tracker that no rule knows is its own source."""
+    classified = rules.classify(rows, "tracker_name", F.col("tracker_name"), source=rule_set)
     return classified.withColumn("ad_category", tracker_platform("tracker_name"))
 
 
 def classify_web_sessions(sessions: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add the source that the row's order and that its visits count under.
+    """Add the source that the row's order and that its visits count under."""
+    return classify_tags(sessions, rules, order_source=WEB_ORDER_RULES, visit_source=WEB_VISIT_RULES)
+
+
+def classify_tags(rows: DataFrame, rules: RuleBook, **rule_sets: str) -> DataFrame:
+    """Add a source column per keyword, from utm_source and the named rule set.
 
     A tag that no rule knows is its own source; untagged traffic goes by its traffic_source.
     """
-    fallback = F.coalesce("utm_source", "traffic_source")
-    return rules.classify(sessions, "utm_source", fallback, order_source=WEB_ORDER_RULES, visit_source=WEB_VISIT_RULES)
+    return rules.classify(rows, "utm_source", F.coalesce("utm_source", "traffic_source"), **rule_sets)
 
 
 def classify_spend(spend: DataFrame) -> DataFrame:

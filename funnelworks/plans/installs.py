@@ -7,9 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.times import HOUR, time_slot
+from funnelworks.functions.numbers import sums
+from funnelworks.functions.rules import INSTALL_RULES, RuleBook
+from funnelworks.functions.times import HOUR, day_of, time_slot
 from funnelworks.operators.picking import keep_first
 from funnelworks.operators.running import number_rows
+from funnelworks.plans.inputs import classify_trackers
 from funnelworks.terms import CHANNEL_DAY, DEVICE
 
 # A device's installs go by these columns, with nulls last in each.
@@ -22,16 +25,15 @@ def install_order() -> list[Column]:
 
 def install_hour() -> Column:
     """A block that cuts a device's installs into hours without disturbing `INSTALL_ORDER`."""
-    timestamp = F.col("install_timestamp")
-    hour = F.coalesce(F.floor(timestamp / HOUR), time_slot("install_datetime", HOUR))
-    return F.struct(timestamp.isNull().alias("untimed"), hour.alias("hour"))
+    after_any_timestamp = 2**63 // HOUR + 1
+    return F.coalesce(F.expr(f"install_timestamp div {HOUR}"), after_any_timestamp + time_slot("install_datetime", HOUR))
 
 
-def collapse(installs: DataFrame) -> DataFrame:
-    """One row per distinct install; `installs` counts its copies, or is 0 without a timestamp."""
-    return installs.groupBy(DEVICE, *INSTALL_ORDER, "source", "ad_category").agg(
-        F.count("install_timestamp").alias("installs")
-    )
+def collapse(installs: DataFrame, rules: RuleBook) -> DataFrame:
+    """One classified row per distinct install; `installs` counts its copies, or is 0 without a timestamp."""
+    copies = installs.groupBy(DEVICE, *INSTALL_ORDER).agg(F.count("install_timestamp").alias("installs"))
+    classified = classify_trackers(copies, rules, INSTALL_RULES)
+    return classified.select(DEVICE, *INSTALL_ORDER, "source", "ad_category", "installs")
 
 
 def number_by_device(collapsed: DataFrame) -> DataFrame:
@@ -45,10 +47,11 @@ def first_per_device(installs: DataFrame, **totals: Column) -> DataFrame:
     return keep_first(installs.where(F.col(DEVICE).isNotNull()), [DEVICE], INSTALL_ORDER, **totals)
 
 
-def count_daily(installs: DataFrame, first_day: date) -> DataFrame:
+def count_daily(installs: DataFrame, rules: RuleBook, first_day: date) -> DataFrame:
     """Installs per day, source and platform. Every reinstall counts, under its own tracker."""
-    return (
-        installs.where(F.col("date") >= first_day)
-        .groupBy(*CHANNEL_DAY)
+    per_tracker = (
+        installs.groupBy(day_of("install_datetime").alias("date"), "tracker_name")
         .agg(F.count("install_timestamp").alias("installs"))
+        .where(F.col("date") >= first_day)
     )
+    return classify_trackers(per_tracker, rules, INSTALL_RULES).groupBy(*CHANNEL_DAY).agg(*sums("installs"))

@@ -76,18 +76,12 @@ def first_reports(valid_bookings: DataFrame) -> DataFrame:
     ).select("id", "booked_at", "date", DEVICE, "sphere", "reports", "devices")
 
 
-def credit_once(app_orders: DataFrame, first_touch: DataFrame, web_sessions: DataFrame) -> DataFrame:
+def credit_once(app_orders: DataFrame, first_touch: DataFrame, web_bookings: DataFrame) -> DataFrame:
     """Each order with one origin, day, source and platform. An order seen on both sides is the app's."""
     app = salted_join(app_orders, first_touch.select(DEVICE, "source", "ad_category"), [DEVICE]).select(
         "id", F.lit(APP_ORIGIN).alias("origin"), *CHANNEL_DAY, "sphere"
     )
-    web = web_sessions.where(is_valid_order_id("id")).select(
-        "id",
-        F.lit(WEB_ORIGIN).alias("origin"),
-        "date",
-        F.col("order_source").alias("source"),
-        F.lit(WEB).alias("ad_category"),
-    )
+    web = web_bookings.where(is_valid_order_id("id")).select("id", F.lit(WEB_ORIGIN).alias("origin"), *CHANNEL_DAY)
     return keep_first(stack(app, web), ["id"], ["origin", "date", "source"], ["ad_category", "sphere"])
 
 

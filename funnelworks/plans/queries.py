@@ -110,12 +110,12 @@ def merge_bookings_installs(spark: SparkSession, data_dir: str, calendar: Calend
 
 def daily_tracker_clicks(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Tracking-link clicks per day, source and platform."""
-    return traffic.count_clicks(Funnel.open(spark, data_dir, calendar).clicks)
+    return Funnel.open(spark, data_dir, calendar).daily_clicks
 
 
 def daily_web_visits(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Site visits per day and source."""
-    return traffic.sum_visits(Funnel.open(spark, data_dir, calendar).web_sessions)
+    return Funnel.open(spark, data_dir, calendar).daily_visits
 
 
 def union_traffic(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

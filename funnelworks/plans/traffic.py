@@ -1,4 +1,7 @@
-"""The top of the funnel: visits, clicks, and what was spent to get them."""
+"""The top of the funnel: visits, clicks, and what was spent to get them.
+
+Rows are counted per raw name first and classified afterwards, so the rules run once per name and day.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.functions.numbers import sums
+from funnelworks.functions.rules import CLICK_RULES, WEB_VISIT_RULES, RuleBook
+from funnelworks.functions.times import day_of
+from funnelworks.plans.inputs import classify_tags, classify_trackers
 from funnelworks.terms import CHANNEL_DAY, MONEY, WEB
 
 
-def sum_visits(sessions: DataFrame) -> DataFrame:
+def sum_visits(sessions: DataFrame, rules: RuleBook) -> DataFrame:
     """Site visits per day and source. They are the web platform's clicks."""
-    return sessions.groupBy("date", F.col("visit_source").alias("source"), F.lit(WEB).alias("ad_category")).agg(
-        F.sum("visits").alias("clicks")
-    )
+    per_tag = sessions.groupBy("date", "utm_source", "traffic_source").agg(F.sum("visits").alias("clicks"))
+    classified = classify_tags(per_tag, rules, source=WEB_VISIT_RULES).withColumn("ad_category", F.lit(WEB))
+    return classified.groupBy(*CHANNEL_DAY).agg(*sums("clicks"))
 
 
-def count_clicks(clicks: DataFrame) -> DataFrame:
+def count_clicks(clicks: DataFrame, rules: RuleBook) -> DataFrame:
     """Tracking-link clicks per day, source and platform. Double clicks count twice."""
-    return clicks.groupBy(*CHANNEL_DAY).agg(F.count("*").alias("clicks"))
+    per_tracker = clicks.groupBy(day_of("click_datetime").alias("date"), "tracker_name").agg(F.count("*").alias("clicks"))
+    return classify_trackers(per_tracker, rules, CLICK_RULES).groupBy(*CHANNEL_DAY).agg(*sums("clicks"))
 
 
 def spend_by_campaign(spend: DataFrame) -> DataFrame:

@@ -9,13 +9,17 @@ SMALL_INPUT_BYTES = "spark.funnelworks.smallInputBytes"
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = "spark.funnelworks.rowsPerTask"
 
-DEFAULTS = {SMALL_INPUT_BYTES: 128 * 1024 * 1024, ROWS_PER_TASK: 500_000}
+DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, ROWS_PER_TASK: 100_000}
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether every table that `frame` reads is small. This runs no job; an unknown size counts as large."""
     limit = size_setting(frame.sparkSession, SMALL_INPUT_BYTES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,9 @@ def is_in_period(spec: TableSpec, calendar: Calendar) -> Column:
 def usable_rows(raw: DataFrame, spec: TableSpec, calendar: Calendar) -> DataFrame:
     """The well-formed rows of the period, with their days and numbers typed."""
     typed = {column: text_format.convert(column) for column, text_format in spec.text_formats.items()}
-    return raw.where(is_in_period(spec, calendar) & ~is_rejected(spec)).withColumns(typed)
+    # A day that does not exist converts to null and is in no period, so the patterns alone settle the rest.
+    fitting = [F.isnull(column) | text_format.fits(column) for column, text_format in spec.text_formats.items()]
+    return raw.where(reduce(and_, fitting, is_in_period(spec, calendar))).withColumns(typed)
 
 
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -56,7 +56,7 @@ class FunnelReport(StreamJob):
         batch = materialize(batch, "feed-rows")
         raw = {spec: batch.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in RAW_TABLES}
         change.append(QUARANTINE, quarantine(raw))
-        change.append(DIGESTS, _digest(self.funnel.over(raw)), split_by="stage")
+        change.append(DIGESTS, _digest(self.funnel.over(raw).under(self.funnel.rules)), split_by="stage")
 
         calendar = self.funnel.calendar
         whole = self._funnel_from(change.read(DIGESTS))

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from funnelworks import plain_sql
 from funnelworks.sources.schemas import LOOKUP_TABLES, RAW_TABLES
 from funnelworks.sources.tables import table_path
 
@@ -25,6 +26,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(data_dir: str, select: str, *statements: str) -> list[tuple]:
+    """The rows of `select`, which may read the input tables and the named plain SQL statements."""
+    with connect(data_dir) as database:
+        for name in statements:
+            database.sql(f"CREATE TABLE {name} AS {plain_sql.statement(name)}")
+        return database.sql(select).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -2,71 +2,27 @@
 
 from __future__ import annotations
 
-import json
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.payloads import is_booking
+from funnelworks.functions.strict_json import grade_extraction
 from funnelworks.plans.funnel import Funnel
 
 # The usual payload, {"<sphere>":{"id":"<digits>"}}, on which both readings are sure to agree.
 USUAL_PAYLOAD = r'\A\{"(?!id")[^"\\\x00-\x1f]*+":\{"id":"[0-9]++"\}\}\z'
 
 
-def parse_outcome(payload: Column, extracted_id: Column) -> Column:
-    """Grade an extracted id against the id that the payload holds by RFC 8259; null for a null payload.
+def payload_parse_audit(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Booking events per day by whether literal extraction finds, misses or garbles their order id.
 
-    Spark's JSON functions accept trailing text, single quotes and raw control characters, so this
-    uses Python's parser. The helpers are nested so that they travel to the executors by value.
+    Only the unusual payloads need to be parsed.
     """
-
-    class Members(list):
-        """A JSON object, as its key-value pairs in order."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def true_id(document: object) -> object:
-        for _ in ("the top-level object", "its first member's value"):
-            if not isinstance(document, Members) or not document:
-                return None
-            for key, value in document:
-                if key == "id":
-                    return value
-            document = document[0][1]
-        return None
-
-    def grade(decoder: json.JSONDecoder, text: str, extracted: str | None) -> str:
-        try:
-            order_id = true_id(decoder.decode(text))
-        except (ValueError, RecursionError):
-            return "not_json"
-        if not isinstance(order_id, str):
-            return "no_id"
-        if extracted is None:
-            return "missed"
-        return "agree" if extracted == order_id else "garbled"
-
-    @F.arrow_udf("string")
-    def grade_payloads(texts: pa.Array, extracted_ids: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(
-            object_pairs_hook=Members,
-            parse_int=lambda digits: digits if digits.isdigit() else None,
-            parse_constant=refuse,
-        )
-        pairs = zip(texts.to_pylist(), extracted_ids.to_pylist())
-        return pa.array([None if text is None else grade(decoder, text, found) for text, found in pairs], pa.string())
-
-    return grade_payloads(payload, extracted_id)
-
-
-def payload_parse_audit(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Booking events per day by whether literal extraction finds, misses or garbles their order id."""
-    bookings = Funnel.open(spark, data_dir, calendar).events.where(is_booking())
     payload = F.col("event_json")
-    unusual = F.when(~payload.rlike(USUAL_PAYLOAD), payload)
-    outcome = F.coalesce(parse_outcome(unusual, F.col("id")), F.nvl2(payload, F.lit("agree"), F.lit("no_payload")))
-    return bookings.select("date", outcome.alias("outcome")).groupBy("date", "outcome").agg(F.count("*").alias("events"))
+    outcome = F.coalesce(
+        grade_extraction(F.when(~payload.rlike(USUAL_PAYLOAD), payload), F.col("id")),
+        F.when(payload.isNull(), "no_payload").otherwise("agree"),
+    )
+    bookings = Funnel.open(spark, data_dir, calendar).events.where(is_booking())
+    return bookings.withColumn("outcome", outcome).groupBy("date", "outcome").agg(F.count("*").alias("events"))

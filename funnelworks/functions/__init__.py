@@ -1 +1 @@
-"""Column expressions: parsing, classification and arithmetic, all evaluated inside the JVM."""
+"""Column expressions: parsing, classification and arithmetic."""

@@ -47,7 +47,7 @@ def fit_segments(devices: DataFrame, segments: int) -> Column:
     point = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(logs, moments)]
     distinct_points = devices.groupBy(*TRAITS).count().select(F.array(*point).alias("features"), "count")
     examples = materialize(distinct_points, "points").withColumn("features", array_to_vector("features"))
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=0).fit(examples)
+    model = KMeans(k=min(segments, examples.count()), weightCol="count", maxIter=100, tol=0.005, seed=0).fit(examples)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -11,6 +11,7 @@ from funnelworks.functions.times import month_of
 from funnelworks.operators.quantiles import median, ranked_histogram
 from funnelworks.plans.crm import state_totals
 from funnelworks.plans.funnel import Funnel
+from funnelworks.sizing import broadcast_if_small
 from funnelworks.sources.schemas import VENUE_SPHERES
 from funnelworks.terms import CLOSED, COMMISSION, DEVICE, MONEY
 
@@ -48,7 +49,7 @@ def sphere_cross_sell(spark: SparkSession, data_dir: str, calendar: Calendar = D
     funnel = Funnel.open(spark, data_dir, calendar)
     baskets = (
         funnel.app_orders.where(F.col(DEVICE).isNotNull())
-        .join(funnel.tables[VENUE_SPHERES], "sphere", "semi")
+        .join(broadcast_if_small(funnel.tables[VENUE_SPHERES]), "sphere", "semi")
         .groupBy(DEVICE)
         .agg(F.sort_array(F.collect_set("sphere")).alias("basket"))
         .groupBy("basket")

@@ -22,8 +22,9 @@ from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.schemas import RAW_TABLES, InputError
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables
-from funnelworks.streaming.attribution import BookingAttribution, FirstTouch, InstallConversions
+from funnelworks.streaming.attribution import BookingAttribution, FirstTouch
 from funnelworks.streaming.checkouts import AbandonedCheckouts
+from funnelworks.streaming.conversions import InstallConversions
 from funnelworks.streaming.dedup import EventDedup
 from funnelworks.streaming.report import FunnelReport
 from funnelworks.streaming.revenue import OrderRevenue

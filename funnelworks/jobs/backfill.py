@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
 from funnelworks.jobs.publish import REPORT, publish_report
 from funnelworks.plans.funnel import Funnel
+from funnelworks.sources.schemas import InputError
 from funnelworks.sources.store import Store
 from funnelworks.terms import SPONSORED_POST_SOURCES
 
@@ -23,7 +24,7 @@ def backfill_report(funnel: Funnel, store: Store, first_day: date, last_day: dat
     if last_day < first_day:
         raise ValueError("last_day must not be before first_day")
     if not store.has(REPORT):
-        raise ValueError(f"{store.path} holds no report to backfill")
+        raise InputError(f"{store.path} holds no report to backfill")
     days = days_between(first_day, last_day)
     with store.commit() as change:
         change.replace_partitions(REPORT, funnel.on_days(days).report, "date", days)

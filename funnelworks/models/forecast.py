@@ -11,7 +11,9 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio
 from funnelworks.operators.series import fill_days
 from funnelworks.plans.funnel import Funnel
-from funnelworks.sources.schemas import VENUE_SPHERES
+from funnelworks.plans.orders import list_once, with_crm_state
+from funnelworks.sizing import broadcast_if_small
+from funnelworks.sources.schemas import VENUE_SPHERES, WEB_SESSIONS
 
 # A day counts half as much as the day this much later.
 HALF_LIFE_DAYS = 28
@@ -53,5 +55,6 @@ def bookings_forecast(
 ) -> DataFrame:
     """The last two weeks' daily orders per origin and venue category as forecast before them, and as they came."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    orders = funnel.credited_orders.join(funnel.tables[VENUE_SPHERES], "sphere", "semi")
-    return forecast_orders(orders, calendar.report_start, calendar.last_day - timedelta(days=days), calendar.last_day)
+    orders = with_crm_state(list_once(funnel.app_orders, funnel.usable(WEB_SESSIONS)), funnel.crm_state)
+    listed = orders.join(broadcast_if_small(funnel.tables[VENUE_SPHERES]), "sphere", "semi")
+    return forecast_orders(listed, calendar.report_start, calendar.last_day - timedelta(days=days), calendar.last_day)

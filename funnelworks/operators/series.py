@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.numbers import sums
 from funnelworks.functions.times import every_day
+from funnelworks.sizing import shuffle_partitions
 
 
 def as_series(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], first: date, last: date) -> DataFrame:
@@ -26,7 +27,9 @@ def as_series(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], fir
             array_repeat(CAST(0 AS {kind}), {length} - element_at(_days, -1).day - 1)) AS {measure}""")
         for measure, kind in daily.select(*measures).dtypes
     ]
-    return daily.groupBy(*keys).agg(days.alias("_days")).select(*keys, *filled)
+    # Filling multiplies the work, so these partitions must not be merged for being small beforehand.
+    by_key = daily.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return by_key.groupBy(*keys).agg(days.alias("_days")).select(*keys, *filled)
 
 
 def fill_days(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], first: date, last: date) -> DataFrame:

@@ -12,6 +12,7 @@ from funnelworks.functions.channels import campaign_platform, tracker_platform
 from funnelworks.functions.payloads import payload_order_id, payload_sphere
 from funnelworks.functions.rules import CLICK_RULES, INSTALL_RULES, WEB_ORDER_RULES, WEB_VISIT_RULES, RuleBook
 from funnelworks.functions.times import day_of
+from funnelworks.sizing import broadcast_if_small
 from funnelworks.terms import CLOSED, COMMISSION, UNLISTED_SPHERE
 
 
@@ -63,7 +64,7 @@ def classify_spend(spend: DataFrame) -> DataFrame:
 def price_crm_records(records: DataFrame, spheres: DataFrame) -> DataFrame:
     """Add each record's venue category, and the commission that a closed order of a listed one earns."""
     earns = (F.col("status") == CLOSED) & F.col("rate").isNotNull()
-    return records.join(spheres, "basesphere", "left").select(
+    return records.join(broadcast_if_small(spheres), "basesphere", "left").select(
         *records.columns,
         F.coalesce("sphere", F.lit(UNLISTED_SPHERE)).alias("sphere"),
         F.when(earns, F.col("total") * F.col("rate")).otherwise(0).cast(COMMISSION).alias("comission"),

@@ -6,6 +6,8 @@ several times (`order_rows`, `order_cells`). The analyses count each order once
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from funnelworks.operators.picking import keep_first
 from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.crm import OUTCOMES
-from funnelworks.terms import CHANNEL_DAY, DEVICE, REPORT_CELL, WEB
+from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
 APP_ORIGIN = "app"
 WEB_ORIGIN = "web"
@@ -76,13 +78,20 @@ def first_reports(valid_bookings: DataFrame) -> DataFrame:
     ).select("id", "booked_at", "date", DEVICE, "sphere", "reports", "devices")
 
 
+def list_once(app_orders: DataFrame, web_rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Each order once, with its origin, date, `details` and sphere.
+
+    An order seen on both sides is the app's. A web order goes by its earliest row, then by `details`.
+    """
+    app = app_orders.select("id", F.lit(APP_ORIGIN).alias("origin"), "date", *details, "sphere")
+    web = web_rows.where(is_valid_order_id("id")).select("id", F.lit(WEB_ORIGIN).alias("origin"), "date", *details)
+    return keep_first(stack(app, web), ["id"], ["origin", "date", *details], ["sphere"])
+
+
 def credit_once(app_orders: DataFrame, first_touch: DataFrame, web_bookings: DataFrame) -> DataFrame:
-    """Each order with one origin, day, source and platform. An order seen on both sides is the app's."""
-    app = salted_join(app_orders, first_touch.select(DEVICE, "source", "ad_category"), [DEVICE]).select(
-        "id", F.lit(APP_ORIGIN).alias("origin"), *CHANNEL_DAY, "sphere"
-    )
-    web = web_bookings.where(is_valid_order_id("id")).select("id", F.lit(WEB_ORIGIN).alias("origin"), *CHANNEL_DAY)
-    return keep_first(stack(app, web), ["id"], ["origin", "date", "source"], ["ad_category", "sphere"])
+    """`list_once` with the source and platform of each order."""
+    credited = salted_join(app_orders, first_touch.select(DEVICE, *CHANNEL), [DEVICE])
+    return list_once(credited, web_bookings, details=CHANNEL)
 
 
 def with_crm_state(orders: DataFrame, state: DataFrame) -> DataFrame:

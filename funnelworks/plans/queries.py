@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.operators.skew import salted_join
-from funnelworks.plans import blend, bookings, crm, events, installs, orders, report, traffic
+from funnelworks.plans import blend, bookings, crm, events, installs, orders, report
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
-from funnelworks.sources.schemas import APP_EVENTS, SOURCE_LABELS
+from funnelworks.sources.schemas import APP_EVENTS, CRM_ORDERS, SOURCE_LABELS
 from funnelworks.terms import DEVICE
 
 EVENT_COLUMNS = (DEVICE, "event_timestamp", "event_datetime", "event_name", "id", "sphere")
@@ -158,7 +158,7 @@ def dedupe_crm_orders(spark: SparkSession, data_dir: str, calendar: Calendar = D
 
 def crm_status_history(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The periods in which each order kept one status, to look up its status on any day."""
-    return crm.status_periods(Funnel.open(spark, data_dir, calendar).crm_records)
+    return crm.status_periods(Funnel.open(spark, data_dir, calendar).usable(CRM_ORDERS))
 
 
 def enrich_with_crm(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

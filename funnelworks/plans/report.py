@@ -11,6 +11,7 @@ from funnelworks.functions.channels import paid_label
 from funnelworks.functions.numbers import whole
 from funnelworks.plans.blend import DAILY_MEASURES
 from funnelworks.plans.crm import OUTCOMES
+from funnelworks.sizing import broadcast_if_small
 from funnelworks.terms import REPORT_CELL, UNKNOWN_CHANNEL, UNKNOWN_SPHERE
 
 DIMENSIONS = ("date", "source", "ad_no_ad", "ad_category", "spheres")
@@ -46,8 +47,8 @@ def label(rollup: DataFrame, source_labels: DataFrame) -> DataFrame:
 
     Rows are not regrouped, so a raw source that already equals a label keeps a row of its own.
     """
-    labelled = rollup.join(source_labels, "source", "left").withColumn("source", F.coalesce("label", "source"))
-    return labelled.select(*rollup.columns)
+    labelled = rollup.join(broadcast_if_small(source_labels), "source", "left")
+    return labelled.withColumn("source", F.coalesce("label", "source")).select(*rollup.columns)
 
 
 def in_whole_numbers(rollup: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.sizing import is_small
-from funnelworks.sources.folders import Folder
+from funnelworks.sources.folders import TemporaryFolder
+
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared one. It is removed when this application ends."""
-    folder = Folder(spark, shared_folder(spark)).child(f"funnelworks-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, shared_folder(spark), prefix=f"funnelworks-{purpose}")
+    _made_in_block.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends, so that a stream leaves none behind."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` now into shared scratch space, where it outlives the loss of any executor."""
     spark = frame.sparkSession

@@ -25,3 +25,8 @@ def is_small(frame: DataFrame) -> bool:
     limit = size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return all(inputs.apply(index).stats().sizeInBytes() < limit for index in range(inputs.size()))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored lookup table for broadcast if its files are small; otherwise it joins by shuffle."""
+    return lookup.hint("broadcast") if is_small(lookup) else lookup

@@ -13,6 +13,9 @@ from funnelworks.sources.schemas import TableSpec
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables, table_path
 
+# Files of this size let many tasks share each batch of a large table.
+ROWS_PER_FILE = 500_000
+
 
 def read_feed(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """The folder as a stream with the table's declared schema."""
@@ -35,7 +38,7 @@ def replay_feeds(data_dir: str, specs: Sequence[TableSpec], staging: Store, batc
         rows, path = tables[spec], table_path(data_dir, spec)
         if Folder(spark, path).data_file_count() < batches:
             if not staging.has(spec.name):
-                file_size = {"spark.sql.files.maxRecordsPerFile": math.ceil(rows.count() / batches)}
+                file_size = {"spark.sql.files.maxRecordsPerFile": min(math.ceil(rows.count() / batches), ROWS_PER_FILE)}
                 with session_settings(spark, file_size), staging.commit() as change:
                     change.replace(spec.name, rows)
             (path,) = staging.paths(spec.name)

@@ -28,13 +28,6 @@ class Folder:
         files = self._files.getContentSummary(self._location).getFileCount()
         return files - 1 if files > 1 and self.child("_SUCCESS").exists() else files
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
@@ -62,3 +55,17 @@ class Folder:
         final = self._to_location(self._location, name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder of a new, random name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now, instead of when the application ends."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -28,6 +28,7 @@ from funnelworks.operators.skew import cluster_for_write
 from funnelworks.scratch import scratch_path
 from funnelworks.session import session_settings
 from funnelworks.sources.folders import Folder
+from funnelworks.sources.schemas import InputError
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -55,6 +56,8 @@ class Snapshot:
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that make up a table."""
+        if not self.has(table):
+            raise InputError(f"{self.path} holds no table {table}")
         return [f"{self.path}/{table}/{folder}" for folder in self._state["tables"][table]["folders"]]
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:

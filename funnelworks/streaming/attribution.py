@@ -1,29 +1,26 @@
-"""Live attribution: each device's first install, the credit for each booking, and quick conversions."""
+"""Live attribution: each device's first install, and the credit for each booking."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.times import HOUR, seconds, time_slot, whole_seconds_between
 from funnelworks.plans.bookings import attribute
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER, first_per_device
-from funnelworks.scratch import materialize
+from funnelworks.scratch import materialize, reusable
 from funnelworks.sources.keyed import KeyedTable
-from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
-from funnelworks.sources.store import Change, Snapshot
+from funnelworks.sources.schemas import APP_EVENTS, INSTALLS, TableSpec
+from funnelworks.sources.store import Change, Snapshot, Store
+from funnelworks.sources.tables import Tables
 from funnelworks.streaming.job import StreamJob
 from funnelworks.terms import DEVICE
 
 FIRST_TOUCH = KeyedTable("first_touch", key=(DEVICE,))
 CREDITED_BOOKINGS = "credited_bookings"
-INSTALL_CONVERSIONS = "install_conversions"
-
-CONVERSION_SECONDS = HOUR
 
 
 class FirstTouch(StreamJob):
@@ -50,61 +47,22 @@ class BookingAttribution(StreamJob):
 
     feeds = (APP_EVENTS,)
 
-    @cached_property
-    def first_touch(self) -> DataFrame:
-        return materialize(self.funnel.first_touch, "first-touch")
+    def __init__(self, streams: Mapping[TableSpec, DataFrame], static: Tables, store: Store, calendar: Calendar) -> None:
+        super().__init__(streams, static, store, calendar)
+        self.first_touch = materialize(self.funnel.first_touch, "first-touch")
 
     def stream(self) -> DataFrame:
         return self.funnel.valid_bookings
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         columns = ("id", "sphere", DEVICE, "event_datetime", "source", "ad_category", "first_t")
-        change.append(CREDITED_BOOKINGS, attribute(batch, self.first_touch).select(*columns))
+        change.append(CREDITED_BOOKINGS, attribute(reusable(batch, "bookings"), self.first_touch).select(*columns))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
         return store.read(CREDITED_BOOKINGS)
 
 
-class InstallConversions(StreamJob):
-    """A join of two streams that keeps both sides as state, so that either row of a match may come last.
-
-    The join key holds the hour as well as the device. A row is thus compared only with its neighbours
-    in time, and the state of a busy device is spread over all partitions.
-    """
-
-    feeds = (INSTALLS, APP_EVENTS)
-
-    def stream(self) -> DataFrame:
-        install_slot = time_slot("install_datetime", CONVERSION_SECONDS)
-        installs = (
-            self.funnel.installs.select(DEVICE, "install_datetime", "tracker_name", "source")
-            .dropna(subset=[DEVICE])
-            .dropDuplicates()
-            .withColumn("slot", F.explode(F.array(install_slot, install_slot + 1)))
-        )
-        bookings = (
-            self.funnel.valid_bookings.select(DEVICE, "id", "event_datetime")
-            .dropna(subset=[DEVICE])
-            .dropDuplicates()
-            .withColumn("slot", time_slot("event_datetime", CONVERSION_SECONDS))
-        )
-        lag = F.col("event_datetime") - F.col("install_datetime")
-        return (
-            installs.join(bookings, [DEVICE, "slot"])
-            .where(lag.between(seconds(0), seconds(CONVERSION_SECONDS)))
-            .select(DEVICE, "install_datetime", "tracker_name", "id", "event_datetime", "source")
-            .withColumn("lag_seconds", whole_seconds_between("install_datetime", "event_datetime"))
-        )
-
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        change.append(INSTALL_CONVERSIONS, batch)
-
-    @staticmethod
-    def result(store: Snapshot) -> DataFrame:
-        return store.read(INSTALL_CONVERSIONS)
-
-
 def stream_first_touch(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
 ) -> DataFrame:
@@ -117,10 +75,3 @@ def stream_booking_attribution(
 ) -> DataFrame:
     """Valid bookings from the event feed, each credited to its device's first install."""
     return BookingAttribution.replay(spark, data_dir, calendar, store_dir)
-
-
-def stream_install_conversions(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
-) -> DataFrame:
-    """The installs that a booking follows within an hour, matched between the install and event feeds."""
-    return InstallConversions.replay(spark, data_dir, calendar, store_dir)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.config import Calendar
 from funnelworks.plans.funnel import Funnel
+from funnelworks.scratch import short_lived_scratch
 from funnelworks.session import session_settings
 from funnelworks.sources.feeds import replay_feeds
 from funnelworks.sources.schemas import TableSpec
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -84,5 +86,5 @@ class StreamJob(ABC):
             # Already stored, but the batch must still run for Spark to save the state that goes with it.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.commit(batch=number) as change:
+        with short_lived_scratch(), self.store.commit(batch=number) as change:
             self.apply(batch, change)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks import Store
-from funnelworks.scratch import materialize, shared_folder
+from funnelworks.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
 from funnelworks.sources import keyed
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.literals import small_frame
@@ -109,6 +109,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    earlier = Path(scratch_path(spark, "earlier").removeprefix("file:"))
+    with short_lived_scratch():
+        inside = Path(scratch_path(spark, "inside").removeprefix("file:"))
+        assert inside.exists()
+    assert (earlier.exists(), inside.exists()) == (True, False)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,8 +17,9 @@ from funnelworks.jobs.publish import QUARANTINE
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.schemas import TRACKER_CLICKS
-from funnelworks.streaming.attribution import FirstTouch, InstallConversions
+from funnelworks.streaming.attribution import FirstTouch
 from funnelworks.streaming.checkouts import AbandonedCheckouts
+from funnelworks.streaming.conversions import InstallConversions
 from funnelworks.streaming.dedup import UNTIMELY_EVENTS, EventDedup
 from funnelworks.streaming.report import FunnelReport, stream_funnel_report
 from funnelworks.streaming.revenue import OrderRevenue

@@ -12,6 +12,7 @@ from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.events import without_copies
 from funnelworks.plans.funnel import Funnel
+from funnelworks.scratch import reusable
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.terms import BOOKING_EVENT, CHECKOUT_EVENT, DEVICE, SLOT_SELECT_EVENT, VENUE_VIEW_EVENT
 
@@ -54,9 +55,11 @@ def steps_reached(events: DataFrame) -> DataFrame:
         .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(moment_of(BOOKING_EVENT)).alias("booking"))
         .where(F.col("view").isNotNull())
     )
+    outer_steps = reusable(outer_steps, "outer-steps")
     slot = F.min(moment_of(SLOT_SELECT_EVENT, moment >= F.col("view")))
+    middle_events = events.where(F.col("event_name").isin(SLOT_SELECT_EVENT, CHECKOUT_EVENT))
     inner_steps = (
-        salted_join(events.where(F.col("event_name").isin(SLOT_SELECT_EVENT, CHECKOUT_EVENT)), outer_steps, keys, "inner")
+        salted_join(middle_events, outer_steps, keys, "inner")
         .groupBy(*keys)
         .agg(
             slot.isNotNull().alias("chose_slot"),
@@ -74,7 +77,10 @@ def in_app_step_funnel(spark: SparkSession, data_dir: str, calendar: Calendar =
         steps_reached(funnel.events)
         .join(funnel.first_touch.select(DEVICE, "source"), DEVICE, "left")
         .groupBy("date", "source")
-        .agg(F.count("*").alias("viewed"), *(F.count_if(step).alias(step) for step in ("chose_slot", "checked_out", "booked")))
+        .agg(
+            F.count("*").alias("viewed"),
+            *(F.count_if(step).alias(step) for step in ("chose_slot", "checked_out", "booked")),
+        )
     )
 
 

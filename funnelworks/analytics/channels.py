@@ -53,6 +53,7 @@ def rolling_trends(report: DataFrame, calendar: Calendar) -> DataFrame:
     """
     days = Window.partitionBy(*CHANNEL).orderBy("date")
     month = Window.partitionBy(*CHANNEL, month_of("date")).orderBy("date")
+    week_before = F.lag("bookings_7d", 7).over(days)
     has_two_weeks = F.col("date") >= calendar.report_start + timedelta(days=13)
     return (
         fill_days(report, CHANNEL, ["bookings", "cost"], calendar.report_start, calendar.last_day)
@@ -66,7 +67,7 @@ def rolling_trends(report: DataFrame, calendar: Calendar) -> DataFrame:
             F.sum("bookings").over(days.rowsBetween(-27, 0)).alias("bookings_28d"),
             F.sum("cost").over(month).alias("cost_month_to_date"),
         )
-        .withColumn("weekly_change", F.when(has_two_weeks, ratio("bookings_7d", F.lag("bookings_7d", 7).over(days)) - 1))
+        .withColumn("weekly_change", F.when(has_two_weeks, ratio("bookings_7d", week_before) - 1))
     )
 
 

@@ -67,6 +67,7 @@ def sphere_cross_sell(spark: SparkSession, data_dir: str, calendar: Calendar = D
     return (
         pairs.withColumn("customers", F.max("shared").over(Window.partitionBy("sphere")))
         .withColumn("confidence", ratio("shared", "customers"))
-        .select("sphere", "other_sphere", "customers", "shared", "confidence", ratio("confidence", base_rate).alias("lift"))
+        .withColumn("lift", ratio("confidence", base_rate))
+        .select("sphere", "other_sphere", "customers", "shared", "confidence", "lift")
         .where(F.col("sphere") != F.col("other_sphere"))
     )

@@ -26,9 +26,10 @@ MAX_CHANNELS = 22
 
 def count_channel_sets(touches: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Journeys and conversions per set of channels; bit i of `members` stands for `channels[i]`."""
-    bit = F.element_at(F.map_from_arrays(F.lit(list(channels)), F.lit([1 << i for i in range(len(channels))])), F.col("channel"))
+    bit = F.expr("shiftleft(1, CAST(array_position(channels, channel) AS int) - 1)")
     return (
-        touches.groupBy(DEVICE, "converted")
+        touches.withColumn("channels", F.lit(list(channels)))
+        .groupBy(DEVICE, "converted")
         .agg(F.bit_or(bit).alias("members"))
         .groupBy("members")
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
@@ -46,18 +47,21 @@ def shapley_values(set_counts: Sequence[Row], channels: Sequence[str]) -> list[t
     for row in set_counts:
         exact[:, row.members] = row.journeys, row.conversions
 
+    def without_and_with(player: int) -> tuple[np.ndarray, np.ndarray]:
+        without = sets[(sets & (1 << player)) == 0]
+        return without, without | (1 << player)
+
+    # A set covers the journeys of all its subsets; adding one player at a time sums over them.
     covered = exact.copy()
-    for player in range(players):
-        holding = sets[sets >> player & 1 == 1]
-        covered[:, holding] += covered[:, holding ^ 1 << player]
+    for before, holding in map(without_and_with, range(players)):
+        covered[:, holding] += covered[:, before]
     worth = covered[1] / np.maximum(covered[0], 1)
 
     # The share of all orderings in which a player comes directly after one given set of each size.
     weight = np.array([1 / (players * comb(players - 1, size)) for size in range(players)])
     values = []
     for player, channel in enumerate(channels):
-        holding = sets[sets >> player & 1 == 1]
-        before = holding ^ 1 << player
+        before, holding = without_and_with(player)
         journeys, conversions = exact[:, holding].sum(axis=1).tolist()
         if journeys:
             value = weight[np.bitwise_count(before)] @ (worth[holding] - worth[before])

@@ -30,9 +30,11 @@ HALF_LIVES_PER_ERA = 512
 
 def last_touches(orders: DataFrame, installs: DataFrame, window: int) -> DataFrame:
     """Each order with `touch`: its device's latest install in the `window` seconds up to booked_at."""
-    touches = keep_first(
-        installs.where(F.col(DEVICE).isNotNull()), [DEVICE, "install_datetime"], ["tracker_name"], ["source", "ad_category"]
-    ).selectExpr(DEVICE, "install_datetime AS moment", "struct(install_datetime, source, ad_category) AS install")
+    installs = installs.where(F.col(DEVICE).isNotNull())
+    untied = keep_first(installs, [DEVICE, "install_datetime"], ["tracker_name"], ["source", "ad_category"])
+    touches = untied.selectExpr(
+        DEVICE, "install_datetime AS moment", "struct(install_datetime, source, ad_category) AS install"
+    )
     timeline = reusable(stack(orders.withColumn("moment", F.col("booked_at")), touches), "timeline")
     is_order = F.col("install").isNull()
     is_recent = F.col("booked_at") - F.col("latest.install_datetime") <= seconds(window)
@@ -94,7 +96,8 @@ def share_credit(orders: DataFrame, installs: DataFrame, half_life: int) -> Data
 
     # Every touch is paid the middle share; each order then tops its first and last touch up.
     top_up = count * (F.when(touches > 2, END_SHARE).otherwise(0.5) - middle_share)
-    own = _credit("touch", F.col("later_orders"), F.col("linear"), F.col("middle"), F.col("weight") * F.col("per_weight"))
+    decay = F.col("weight") * F.col("per_weight")
+    own = _credit("touch", F.col("later_orders"), F.col("linear"), F.col("middle"), decay)
     ends = [_credit(end, F.lit(0), F.lit(0.0), top_up, F.lit(0.0)) for end in ("first", "last")]
     return (
         backward.where(F.col("later_orders").isNotNull())

@@ -36,7 +36,8 @@ def click_bursts(
         .agg(median("clicks").alias("usual_clicks"))
     )
     clicks = F.col("clicks")
-    return minutes.where(clicks >= min_clicks).join(usual, "tracker_name").where(clicks >= factor * F.col("usual_clicks"))
+    crowded = minutes.where(clicks >= min_clicks)
+    return crowded.join(usual, "tracker_name").where(clicks >= factor * F.col("usual_clicks"))
 
 
 def find_anomalies(daily_traffic: DataFrame, calendar: Calendar) -> DataFrame:

@@ -108,7 +108,9 @@ def export_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over feed folders, resuming where it stopped."""
     job = STREAM_JOBS[options.job]
-    feeds = {spec: read_feed(spark, f"{options.feeds}/{spec.name}", spec, options.files_per_batch) for spec in job.feeds}
+    feeds = {
+        spec: read_feed(spark, f"{options.feeds}/{spec.name}", spec, options.files_per_batch) for spec in job.feeds
+    }
     static = Tables.from_folder(spark, options.data)
     job(feeds, static, Store(spark, options.store), _calendar(options)).start(options.every).awaitTermination()
 
@@ -154,8 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List all queries.").set_defaults(command=None)
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=[*parents, session])
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=[*parents, session])
         added.set_defaults(command=command)
         return added
 

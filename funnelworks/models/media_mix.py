@@ -37,33 +37,34 @@ MEMORY_DAYS = 42
 RECENT_DAYS = 28
 BUDGET_BOUNDS = (0.5, 2.0)
 
-PLAN_SCHEMA = """
-    source string, cost double, orders bigint, added_orders double, carry_over double, half_saturation double,
-    r_squared double, current_budget double, proposed_budget double, budget_share double,
-    orders_at_current double, orders_at_proposed double"""
 
-
-def fit_response_curves(spend: DataFrame, orders: DataFrame, sources: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The best curve for each of `sources` that has spend. All curves are fitted in one aggregation."""
+def paid_source_days(spend: DataFrame, orders: DataFrame, sources: Sequence[str], calendar: Calendar) -> DataFrame:
+    """Each finished day of each of `sources` that has spend, with its recent costs and the day's unpaid orders."""
     source = F.when(F.col("source").isin(sources), F.col("source")).alias("source")
     rows = stack(
         spend.select("date", source, F.col("cost").cast("double")).dropna(),
         orders.select("date", source, F.lit(1).alias("orders")),
     )
+    first_day = calendar.report_start - timedelta(days=MEMORY_DAYS)
     by_source = Window.partitionBy("source")
-    in_period = F.col("date") >= calendar.report_start
-    days = (
-        fill_days(rows, ["source"], ["cost", "orders"], calendar.report_start - timedelta(MEMORY_DAYS), calendar.last_day)
+    return (
+        fill_days(rows, ["source"], ["cost", "orders"], first_day, calendar.last_day)
         .withColumn("cost", F.greatest("cost", F.lit(0.0)))
         .withColumn("history", F.collect_list("cost").over(by_source.orderBy("date").rowsBetween(-MEMORY_DAYS, 0)))
-        .where(in_period)
+        .where(F.col("date") >= calendar.report_start)
         .withColumn("mean_cost", F.avg("cost").over(by_source))
         .withColumn("unpaid", F.expr("sum(if(mean_cost > 0, 0, orders))").over(Window.partitionBy("date")))
         .where("mean_cost > 0")
     )
+
+
+def fit_response_curves(spend: DataFrame, orders: DataFrame, sources: Sequence[str], calendar: Calendar) -> DataFrame:
+    """The best curve for each of `sources` that has spend. All curves are fitted in one aggregation."""
+    pressure = F.expr("aggregate(history, 0D, (past, cost) -> carry_over * past + (1 - carry_over) * cost)")
     candidates = (
-        days.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("pressure", F.expr("aggregate(history, 0D, (past, cost) -> carry_over * past + (1 - carry_over) * cost)"))
+        paid_source_days(spend, orders, sources, calendar)
+        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        .withColumn("pressure", pressure)
         .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
         .withColumn("half_saturation", F.col("multiple") * F.col("mean_cost"))
         .withColumn("effect", F.expr("pressure / (pressure + half_saturation)"))
@@ -117,20 +118,24 @@ def best_split(current: np.ndarray, ceiling: np.ndarray, half_saturation: np.nda
     return budgets(high)
 
 
-def plan_budget(curves: Sequence[Row], days: int) -> list[tuple]:
-    """Rows of `PLAN_SCHEMA` for a month of `days` days."""
-    current, ceiling, half = (np.array([curve[name] for curve in curves]) for name in ("recent_cost", "ceiling", "half_saturation"))
-    proposed = best_split(current, ceiling, half).tolist()
-    return [
-        (
-            *(curve[name] for name in ("source", "cost", "orders", "added_orders", "carry_over", "half_saturation", "r_squared")),
-            days * curve.recent_cost,
-            days * budget,
-            budget / sum(proposed) if sum(proposed) else None,
-            *(days * curve.ceiling * daily / (daily + curve.half_saturation) for daily in (curve.recent_cost, budget)),
-        )
-        for curve, budget in zip(curves, proposed)
-    ]
+def plan_budget(curves: DataFrame, days: int) -> DataFrame:
+    """Each source's fit beside its current and proposed budget for `days` days, and the orders they would add."""
+    fitted = curves.collect()
+    columns = (np.array([curve[name] for curve in fitted]) for name in ("recent_cost", "ceiling", "half_saturation"))
+    budgets = best_split(*columns).tolist()
+    rows = [(*curve, budget) for curve, budget in zip(fitted, budgets)]
+
+    def added_by(daily_budget: str) -> Column:
+        return days * F.expr(f"ceiling * {daily_budget} / ({daily_budget} + half_saturation)")
+
+    return small_frame(curves.sparkSession, rows, f"{curves.schema.toDDL()}, budget double").select(
+        *("source", "cost", "orders", "added_orders", "carry_over", "half_saturation", "r_squared"),
+        (days * F.col("recent_cost")).alias("current_budget"),
+        (days * F.col("budget")).alias("proposed_budget"),
+        ratio("budget", F.lit(sum(budgets))).alias("budget_share"),
+        added_by("recent_cost").alias("orders_at_current"),
+        added_by("budget").alias("orders_at_proposed"),
+    )
 
 
 def media_mix_budget(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -142,6 +147,6 @@ def media_mix_budget(spark: SparkSession, data_dir: str, calendar: Calendar = DE
     funnel = Funnel.open(spark, data_dir, calendar)
     funnel = funnel.under(funnel.rules.promote(SPONSORED_POST_SOURCES))
     sources = sorted({rule.source for rule in funnel.rules.rules})
-    curves = sorted(fit_response_curves(funnel.spend, funnel.order_credits, sources, calendar).collect())
+    curves = fit_response_curves(funnel.spend, funnel.order_credits, sources, calendar)
     coming_month = calendar.last_day.replace(day=28) + timedelta(days=4)
-    return small_frame(spark, plan_budget(curves, monthrange(coming_month.year, coming_month.month)[1]), PLAN_SCHEMA)
+    return plan_budget(curves, days=monthrange(coming_month.year, coming_month.month)[1])

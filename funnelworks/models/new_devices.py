@@ -51,7 +51,7 @@ def early_activity(devices: DataFrame, events: DataFrame, days: int) -> DataFram
     """Each device with a summary of its events in the first `days` days after its install."""
     summary = (
         salted_join(events.select(DEVICE, "event_datetime", "event_name"), devices, [DEVICE], "inner")
-        .where(F.col("event_datetime").between(F.col("install_datetime"), F.col("install_datetime") + seconds(days * DAY)))
+        .where((F.col("event_datetime") - F.col("install_datetime")).between(seconds(0), seconds(days * DAY)))
         .withColumn("age", whole_seconds_between("install_datetime", "event_datetime"))
         .groupBy(DEVICE)
         .agg(
@@ -104,7 +104,8 @@ def booking_propensity(
         .fillna({"booked": False})
     )
     labelled = materialize(labelled, "labelled-devices")
-    probability = fit_probability(labelled.where(F.col("date") <= training_end), device_features(funnel), F.col("booked"))
+    training = labelled.where(F.col("date") <= training_end)
+    probability = fit_probability(training, device_features(funnel), F.col("booked"))
     scored = labelled.where(F.col("date") > training_end + timedelta(days=horizon_days))
     return scored.select(DEVICE, "booked", probability.alias("probability"))
 

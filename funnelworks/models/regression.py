@@ -40,7 +40,8 @@ def fit_rate(training: DataFrame, features: Sequence[Column], count: Column) ->
 
 def _fit(training: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
     features = [feature.cast("double") for feature in features]
-    examples = materialize(training.select(F.array(*features).alias("features"), label.cast("double").alias("label")), "examples")
+    examples = training.select(F.array(*features).alias("features"), label.cast("double").alias("label"))
+    examples = materialize(examples, "examples")
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         # Without examples, or with a single outcome, there is nothing to tell apart.
@@ -48,5 +49,5 @@ def _fit(training: DataFrame, features: Sequence[Column], label: Column, family:
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(
         examples.withColumn("features", array_to_vector("features"))
     )
-    score = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    score = model.intercept + sum(feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)

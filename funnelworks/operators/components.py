@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"))
+    lower_end = F.least(*(F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)") for end in ("a", "b")))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
         .groupBy("node")
@@ -46,6 +46,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in "ab":
+    for end in ("a", "b"):
         edges = salted_join(edges, merges.toDF(end, f"new_{end}"), [end], "inner")
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    remaining = edges.where("new_a != new_b")
+    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

@@ -54,7 +54,9 @@ def blend_cells(
     """
     sides = [
         order_cells.selectExpr("*", f"{ORDERS} AS side"),
-        app_bookings.selectExpr(*CHANNEL_DAY, "sphere AS spheres", "bookings AS am_bookings", f"{APP_BOOKINGS} AS side"),
+        app_bookings.selectExpr(
+            *CHANNEL_DAY, "sphere AS spheres", "bookings AS am_bookings", f"{APP_BOOKINGS} AS side"
+        ),
         installs.selectExpr(*CHANNEL_DAY, "installs", f"{INSTALLS} AS side"),
     ]
     if traffic is not None:

@@ -26,7 +26,8 @@ def install_order() -> list[Column]:
 def install_hour() -> Column:
     """A block that cuts a device's installs into hours without disturbing `INSTALL_ORDER`."""
     after_any_timestamp = 2**63 // HOUR + 1
-    return F.coalesce(F.expr(f"install_timestamp div {HOUR}"), after_any_timestamp + time_slot("install_datetime", HOUR))
+    untimed_hour = after_any_timestamp + time_slot("install_datetime", HOUR)
+    return F.coalesce(F.expr(f"install_timestamp div {HOUR}"), untimed_hour)
 
 
 def collapse(installs: DataFrame, rules: RuleBook) -> DataFrame:

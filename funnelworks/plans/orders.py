@@ -97,4 +97,5 @@ def credit_once(app_orders: DataFrame, first_touch: DataFrame, web_bookings: Dat
 def with_crm_state(orders: DataFrame, state: DataFrame) -> DataFrame:
     """Add each order's latest status, total and commission. The CRM's sphere replaces the app's."""
     outcome = state.select("id", F.col("sphere").alias("crm_sphere"), "status", "total", "comission")
-    return orders.join(outcome, "id", "left").withColumn("sphere", F.coalesce("crm_sphere", "sphere")).drop("crm_sphere")
+    joined = orders.join(outcome, "id", "left")
+    return joined.withColumn("sphere", F.coalesce("crm_sphere", "sphere")).drop("crm_sphere")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.channels import paid_label
-from funnelworks.functions.numbers import whole
+from funnelworks.functions.numbers import sum_or_zero, whole
 from funnelworks.plans.blend import DAILY_MEASURES
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.sizing import broadcast_if_small
@@ -33,7 +33,7 @@ def roll_up(allocated: DataFrame) -> DataFrame:
     """Sum allocated cells to one row per day, source code, platform and sphere, with null as 0."""
     shared = [whole(F.expr(f"coalesce(sum({measure} * fact_rows), 0)")).alias(measure) for measure in DAILY_MEASURES]
     bookings = whole(F.expr("coalesce(sum(ym_bookings), 0) + coalesce(sum(am_bookings * fact_rows), 0)"))
-    outcomes = [F.expr(f"CAST(coalesce(sum({measure}), 0) AS {kind}) AS {measure}") for measure, kind in OUTCOMES.items()]
+    outcomes = [sum_or_zero(measure).cast(kind).alias(measure) for measure, kind in OUTCOMES.items()]
     totals = fill_unknown(allocated).groupBy(*REPORT_CELL).agg(*shared, bookings.alias("bookings"), *outcomes)
     return flag_paid(totals).select(*DIMENSIONS, *FUNNEL_MEASURES, *OUTCOMES)
 

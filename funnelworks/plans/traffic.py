@@ -26,7 +26,8 @@ def sum_visits(sessions: DataFrame, rules: RuleBook) -> DataFrame:
 
 def count_clicks(clicks: DataFrame, rules: RuleBook) -> DataFrame:
     """Tracking-link clicks per day, source and platform. Double clicks count twice."""
-    per_tracker = clicks.groupBy(day_of("click_datetime").alias("date"), "tracker_name").agg(F.count("*").alias("clicks"))
+    day = day_of("click_datetime").alias("date")
+    per_tracker = clicks.groupBy(day, "tracker_name").agg(F.count("*").alias("clicks"))
     return classify_trackers(per_tracker, rules, CLICK_RULES).groupBy(*CHANNEL_DAY).agg(*sums("clicks"))
 
 

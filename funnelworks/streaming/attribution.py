@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,10 @@ from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER, first_per_device
 from funnelworks.scratch import materialize, reusable
 from funnelworks.sources.keyed import KeyedTable
-from funnelworks.sources.schemas import APP_EVENTS, INSTALLS, TableSpec
+from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
 from funnelworks.sources.store import Change, Snapshot, Store
 from funnelworks.sources.tables import Tables
-from funnelworks.streaming.job import StreamJob
+from funnelworks.streaming.job import StreamJob, Streams
 from funnelworks.terms import DEVICE
 
 FIRST_TOUCH = KeyedTable("first_touch", key=(DEVICE,))
@@ -47,7 +45,7 @@ class BookingAttribution(StreamJob):
 
     feeds = (APP_EVENTS,)
 
-    def __init__(self, streams: Mapping[TableSpec, DataFrame], static: Tables, store: Store, calendar: Calendar) -> None:
+    def __init__(self, streams: Streams, static: Tables, store: Store, calendar: Calendar) -> None:
         super().__init__(streams, static, store, calendar)
         self.first_touch = materialize(self.funnel.first_touch, "first-touch")
 

@@ -43,7 +43,9 @@ class AbandonedCheckouts(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         batch = materialize(batch, "checkout-events")
         new_bookings = _booking_slots(batch.where(is_booking()))
-        checkouts = batch.where(~is_booking()).selectExpr(*DEVICE_SLOT, "event_datetime AS checkout_at", "1L AS checkout_rows")
+        checkouts = batch.where(~is_booking()).selectExpr(
+            *DEVICE_SLOT, "event_datetime AS checkout_at", "1L AS checkout_rows"
+        )
         change.append(BOOKING_SLOTS, new_bookings)
         if not change.has(ABANDONED.name):
             ABANDONED.upsert(change, _unsettled(checkouts, change.read(BOOKING_SLOTS)))

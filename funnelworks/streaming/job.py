@@ -18,6 +18,8 @@ from funnelworks.sources.schemas import TableSpec
 from funnelworks.sources.store import Change, Snapshot, Store
 from funnelworks.sources.tables import Tables
 
+Streams = Mapping[TableSpec, DataFrame]
+
 REPLAY_BATCHES = 3
 
 # No job drops late rows, so state never expires. It is kept on disk, unless the session says otherwise.
@@ -41,7 +43,7 @@ class StreamJob(ABC):
     feeds: ClassVar[tuple[TableSpec, ...]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, streams: Mapping[TableSpec, DataFrame], static: Tables, store: Store, calendar: Calendar) -> None:
+    def __init__(self, streams: Streams, static: Tables, store: Store, calendar: Calendar) -> None:
         """`streams` holds a streaming DataFrame per feed, from any source; `static` the other tables."""
         self.funnel = Funnel(static.replacing(streams), calendar)
         self.store = store

@@ -90,9 +90,8 @@ class FunnelReport(StreamJob):
 
 
 def _digest(funnel: Funnel) -> DataFrame:
-    return stack(
-        *(getattr(funnel, stage).select(F.lit(stage).alias("stage"), *columns) for stage, columns in DIGEST_COLUMNS.items())
-    )
+    parts = {stage: getattr(funnel, stage).select(*columns) for stage, columns in DIGEST_COLUMNS.items()}
+    return stack(*(rows.withColumn("stage", F.lit(stage)) for stage, rows in parts.items()))
 
 
 def _add_up(partial_sums: DataFrame, measure: str) -> DataFrame:

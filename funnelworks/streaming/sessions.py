@@ -31,7 +31,9 @@ class AppSessions(StreamJob):
 
     def stream(self) -> DataFrame:
         events = self.funnel.usable(APP_EVENTS).where(F.col(DEVICE).isNotNull())
-        return events.selectExpr(DEVICE, "event_datetime AS session_start", "event_datetime AS session_end", "1L AS event_rows")
+        return events.selectExpr(
+            DEVICE, "event_datetime AS session_start", "event_datetime AS session_end", "1L AS event_rows"
+        )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         if not change.has(SESSIONS.name):

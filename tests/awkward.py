@@ -36,7 +36,11 @@ PAYLOADS = (
     *('{"SPHERE":{"id":"ID",\n"note":"a"}}', '":{ {"', ""),
 )
 WHOLE_NUMBERS = ("0", "1", "2", "7", "7.0", " 13 ", "100", "-3", "007", "999999999", "1.5", "1e3", "", "5\n", "+1")
-AMOUNTS = ("0", "100", "2.01", "804", "804.00", "-250.5", "0.0001", "3000000000", " 99999999999999.9999", "1.23456", "7,5")
+AMOUNTS = (
+    *("0", "100", "2.01", "804", "804.00", "-250.5", "0.0001", "3000000000", " 99999999999999.9999"),
+    *("1.23456", "7,5"),
+)
+CLICK_FLOOD = [(datetime(2022, 11, 6, 1, 30), "april")] * 40
 BAD_DAYS = ("", "14.12.2022", "2023-02-30", "2022-1-5", "\t2022-11-01")
 
 
@@ -95,7 +99,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "app_events": rows(2500, event),
         "installs": rows(400, install),
-        "tracker_clicks": rows(800, lambda: (times()[1], pick(TRACKERS))) + [(datetime(2022, 11, 6, 1, 30), "april")] * 40,
+        "tracker_clicks": rows(800, lambda: (times()[1], pick(TRACKERS))) + CLICK_FLOOD,
         "web_sessions": rows(700, web_session),
         "ad_spend": rows(700, spend),
         "crm_orders": rows(900, crm_record),

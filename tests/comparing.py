@@ -40,7 +40,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The rows must be equal as bags. Floats may differ in their last digits."""
-    actual, expected = (_hashable(rows_of(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _hashable(actual), _hashable(expected)
     extra = sorted((Counter(actual) - Counter(expected)).elements(), key=_without_floats)
     missing = sorted((Counter(expected) - Counter(actual)).elements(), key=_without_floats)
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {extra[:3]} vs {missing[:3]}"
@@ -58,7 +58,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(frame, result.fetchall())
 
 
-def _hashable(rows: Iterable[tuple]) -> list[tuple]:
+def _hashable(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]
 
 

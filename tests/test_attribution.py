@@ -74,8 +74,11 @@ def test_without_conversions_there_is_no_credit(spark, tmp_path):
 
 @pytest.mark.parametrize("year", [2022, 2400], ids=["this year", "a clock centuries off"])
 def test_an_order_is_shared_among_its_earlier_installs(spark, tmp_path, year):
-    installs = [install("d", f"{year}-11-{day:02d}", name) for day, name in ((1, "a"), (8, "b"), (15, "c"), (22, "late"))]
-    data_dir = write_tables(tmp_path, installs=installs, app_events=[booking("d", f"{year}-11-15", ROOMS, "100000000001")])
+    data_dir = write_tables(
+        tmp_path,
+        installs=[install("d", f"{year}-11-{1 + 7 * week:02d}", name) for week, name in enumerate("abcd")],
+        app_events=[booking("d", f"{year}-11-15", ROOMS, "100000000001")],
+    )
     assert_same_rows(
         multi_touch_attribution(spark, data_dir),
         [("a", 1, 1 / 3, 0.4, 1 / 7), ("b", 1, 1 / 3, 0.2, 2 / 7), ("c", 1, 1 / 3, 0.4, 4 / 7)],
@@ -85,7 +88,7 @@ def test_an_order_is_shared_among_its_earlier_installs(spark, tmp_path, year):
 def test_the_last_touch_reaches_back_exactly_thirty_days(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        installs=[install("d", "2022-06-01", "first"), install("d", "2022-11-01", "b"), install("d", "2022-11-01", "a")],
+        installs=[install("d", "2022-06-01", "first"), *(install("d", "2022-11-01", name) for name in "ba")],
         app_events=[
             booking("d", "2022-11-01 00:00:00", ROOMS, "100000000001"),
             booking("d", "2022-12-01 00:00:00", ROOMS, "100000000002"),
@@ -94,7 +97,11 @@ def test_the_last_touch_reaches_back_exactly_thirty_days(spark, tmp_path):
     )
     assert_same_rows(
         last_touch_attribution(spark, data_dir).select("id", "last_source", "first_source", "is_changed"),
-        [("100000000001", "a", "first", True), ("100000000002", "a", "first", True), ("100000000003", None, "first", False)],
+        [
+            ("100000000001", "a", "first", True),
+            ("100000000002", "a", "first", True),
+            ("100000000003", None, "first", False),
+        ],
     )
 
 

@@ -75,5 +75,8 @@ def test_a_missing_day_is_a_drop_and_a_flood_a_spike(spark, tmp_path):
     sessions = [(str(day), None, "tv", None, None, str(count)) for day, count in visits.items()]
     assert_same_rows(
         traffic_anomalies(spark, write_tables(tmp_path, web_sessions=sessions)),
-        [(date(2022, 12, 2), None, "web", 107, 100.0, 0.0, "spike"), (date(2023, 2, 28), None, "web", 0, 100.0, 0.0, "drop")],
+        [
+            (date(2022, 12, 2), None, "web", 107, 100.0, 0.0, "spike"),
+            (date(2023, 2, 28), None, "web", 0, 100.0, 0.0, "drop"),
+        ],
     )

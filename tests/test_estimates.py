@@ -96,6 +96,7 @@ def test_every_link_with_a_hundredth_of_the_clicks_is_found(spark, data_dir):
                 QUALIFY count(*) >= 0.008 * week_clicks"""
     allowed = {row[:2]: row[2:] for row in sql_rows(data_dir, select, "scan_tracker_clicks")}
     found = {row[:2]: row[2:] for row in estimates.approx_top_trackers(spark, data_dir).collect()}
-    assert {link for link, (clicks, total) in allowed.items() if clicks * 100 >= total} <= found.keys() <= allowed.keys()
+    required = {link for link, (clicks, total) in allowed.items() if clicks * 100 >= total}
+    assert required <= found.keys() <= allowed.keys()
     for link, (clicks, total) in found.items():
         assert (clicks, total) == (pytest.approx(allowed[link][0], abs=0.002 * total), allowed[link][1])

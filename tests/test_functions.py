@@ -35,7 +35,11 @@ def rule_book(spark) -> RuleBook:
     [
         (
             DAY,
-            {"2024-02-29": date(2024, 2, 29), "  2022-12-01 10:30": date(2022, 12, 1), "2022-12-019": date(2022, 12, 1)},
+            {
+                "2024-02-29": date(2024, 2, 29),
+                "  2022-12-01 10:30": date(2022, 12, 1),
+                "2022-12-019": date(2022, 12, 1),
+            },
             ["", " ", "2023-02-29", "2022-13-01", "0000-01-01", "14.12.2022", "2022-1-5", "\t2022-12-01", "２022-12-01"],
         ),
         (
@@ -45,7 +49,11 @@ def rule_book(spark) -> RuleBook:
         ),
         (
             AMOUNT,
-            {"740": Decimal(740), " -0.0001 ": Decimal("-0.0001"), "99999999999999.9999": Decimal("99999999999999.9999")},
+            {
+                "740": Decimal(740),
+                " -0.0001 ": Decimal("-0.0001"),
+                "99999999999999.9999": Decimal("99999999999999.9999"),
+            },
             ["", "740,00", "NaN", ".5", "5.", "1.23456", "100000000000000"],
         ),
     ],
@@ -54,7 +62,8 @@ def test_text_formats(spark, text_format, well_formed, malformed):
     is_malformed = text_format.is_malformed("text")
     frame = texts(spark, [None, *well_formed, *malformed])
     assert [row.text for row in frame.where(is_malformed).collect()] == malformed
-    assert dict(rows_of(frame.where(~is_malformed).select("text", text_format.convert("text")))) == {None: None, **well_formed}
+    converted = frame.where(~is_malformed).select("text", text_format.convert("text"))
+    assert dict(rows_of(converted)) == {None: None, **well_formed}
 
 
 def test_payloads_are_read_as_literal_text(spark):
@@ -103,7 +112,8 @@ def test_the_first_matching_rule_of_each_set_wins(spark, rule_book):
         (None, None, None, None, None),
     ]
     names = texts(spark, [row[0] for row in expected])
-    assert rows_of(rule_book.classify(names, "text", None, a="install", b="click", c="web_order", d="web_visit")) == expected
+    classified = rule_book.classify(names, "text", None, a="install", b="click", c="web_order", d="web_visit")
+    assert rows_of(classified) == expected
 
 
 def test_names_without_a_rule_get_the_fallback(spark, rule_book):
@@ -139,13 +149,15 @@ def test_platforms_and_the_paid_flag(spark):
         (None, "mobile", "web", UNPAID_LABEL),
     ]
     frame = texts(spark, [row[0] for row in expected])
-    assert rows_of(frame.select("text", tracker_platform("text"), campaign_platform("text"), paid_label("text"))) == expected
+    classified = frame.select("text", tracker_platform("text"), campaign_platform("text"), paid_label("text"))
+    assert rows_of(classified) == expected
 
 
 def test_shares_are_rounded_once_and_away_from_zero(spark):
-    cases = [("2.01", 2, "1.01"), ("-2.01", 2, "-1.01"), ("100", 3, "33.33"), ("100", 20001, "0"), ("100", 20000, "0.01")]
-    frame = small_frame(spark, [(Decimal(value), parts) for value, parts, _ in cases], "value decimal(28,4), parts long")
-    assert rows_of(frame.select(equal_share("value", F.col("parts")))) == [(Decimal(share),) for *_, share in cases]
+    cases = {("2.01", 2): "1.01", ("-2.01", 2): "-1.01", ("100", 3): "33.33", ("100", 20001): 0, ("100", 20000): "0.01"}
+    frame = small_frame(spark, [(Decimal(value), parts) for value, parts in cases], "value decimal(28,4), parts long")
+    shares = frame.select(equal_share("value", F.col("parts")))
+    assert rows_of(shares) == [(Decimal(share),) for share in cases.values()]
 
 
 def test_whole_numbers_and_ratios(spark):

@@ -41,7 +41,8 @@ def test_a_load_sets_malformed_rows_aside_and_doubles_nothing(spark, tmp_path):
     store = Store(spark, tmp_path / "store")
     assert rows_of(loaded) == [(date(2022, 11, 1), "yandex", "studios", 7, None, "mobile")] * 2
     assert [Path(path).name for path in store.paths("ad_spend")] == ["date=2022-11-01"]
-    assert rows_of(store.read("ad_spend_rejected")) == [("ad_spend", "date: malformed day; cost: malformed amount", *bad)]
+    reason = "date: malformed day; cost: malformed amount"
+    assert rows_of(store.read("ad_spend_rejected")) == [("ad_spend", reason, *bad)]
 
 
 @pytest.fixture
@@ -84,7 +85,7 @@ def test_the_report_is_published_from_landing_files(spark, landing, empty_dir, t
         ("app_events", '{"appmetrica_device_id": "d1"}\n', "app_events lack event_timestamp"),
     ],
 )
-def test_a_missing_landing_column_stops_the_job_before_it_writes(spark, landing, empty_dir, tmp_path, table, text, complaint):
+def test_a_missing_column_stops_the_job_before_it_writes(spark, landing, empty_dir, tmp_path, table, text, complaint):
     (landing / table / "export.txt").write_text(text)
     with pytest.raises(InputError, match=complaint):
         publish_from_landing(spark, str(landing), empty_dir, store_dir=str(tmp_path / "store"))
@@ -134,7 +135,10 @@ def test_a_refresh_redoes_just_the_days_that_late_rows_change(spark, tmp_path, m
 
 @pytest.mark.parametrize(
     "altered",
-    [{"installs": []}, {"source_labels": [("organic", "Без рекламы"), *LOOKUPS["source_labels"][:3], ("new", "Новый")]}],
+    [
+        {"installs": []},
+        {"source_labels": [("organic", "Без рекламы"), *LOOKUPS["source_labels"][:3], ("new", "Новый")]},
+    ],
     ids=["a withdrawn row", "a changed lookup"],
 )
 def test_a_refresh_starts_afresh_when_history_was_altered(spark, tmp_path, altered):
@@ -168,7 +172,8 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         backfill_report(corrected, store, day, day)
     assert {day for day, folder in folders_by_day(store).items() if before[day] != folder} == {"2022-11-02"}
-    assert_same_rows(store.read(REPORT).selectExpr("day(date)", "source"), [(1, "vk_ads"), (2, "vk_posev"), (3, "vk_ads")])
+    sources = store.read(REPORT).selectExpr("day(date)", "source")
+    assert_same_rows(sources, [(1, "vk_ads"), (2, "vk_posev"), (3, "vk_ads")])
 
 
 def test_crm_batches_may_come_late_or_twice(spark, tmp_path):

@@ -39,8 +39,9 @@ def test_propensity_ranks_later_devices_and_is_calibrated(spark, sample_dir):
 
 
 def test_propensity_scores_every_device_of_its_period(spark, awkward_dir):
-    select = """SELECT appmetrica_device_id, coalesce(bool_or(is_valid AND epoch(event_datetime - install_datetime) > 86400
-                       AND epoch(event_datetime - install_datetime) <= 14 * 86400), false)
+    select = """SELECT appmetrica_device_id,
+                       coalesce(bool_or(is_valid AND epoch(event_datetime - install_datetime) > 86400
+                                        AND epoch(event_datetime - install_datetime) <= 14 * 86400), false)
                 FROM first_touch_installs i LEFT JOIN booking_events USING (appmetrica_device_id)
                 WHERE i.date BETWEEN '2023-01-15' AND '2023-02-14' GROUP BY ALL"""
     rows = rows_of(booking_propensity(spark, awkward_dir))
@@ -49,7 +50,8 @@ def test_propensity_scores_every_device_of_its_period(spark, awkward_dir):
 
 
 def test_only_the_first_hours_describe_a_device(spark):
-    devices = small_frame(spark, [install(name, "2022-11-01 10:00", "unknown") for name in ("seen", "silent")], INSTALLS.ddl)
+    installs = [install(name, "2022-11-01 10:00", "unknown") for name in ("seen", "silent")]
+    devices = small_frame(spark, installs, INSTALLS.ddl)
     times = ("2022-11-01 10:00", "2022-11-02 10:00", "2022-11-02 10:00:00.5")
     events = small_frame(spark, [event("seen", moment, "search") for moment in times], APP_EVENTS.ddl)
     activity = early_activity(devices, events, days=1).select(DEVICE, "searches", "later_events", "last_seen")
@@ -63,8 +65,9 @@ def test_the_value_forecast_finds_the_valuable_devices(spark, sample_dir):
 
 
 def test_the_value_forecast_shows_what_each_device_brought(spark, awkward_dir):
-    select = """SELECT appmetrica_device_id, coalesce(sum(comission) FILTER (epoch(booked_at - install_datetime) > 3 * 86400
-                       AND epoch(booked_at - install_datetime) <= 30 * 86400), 0)
+    select = """SELECT appmetrica_device_id,
+                       coalesce(sum(comission) FILTER (epoch(booked_at - install_datetime) > 3 * 86400
+                                                       AND epoch(booked_at - install_datetime) <= 30 * 86400), 0)
                 FROM first_touch_installs i
                 LEFT JOIN app_orders USING (appmetrica_device_id) LEFT JOIN crm_current_state USING (id)
                 WHERE i.date BETWEEN '2023-01-01' AND '2023-01-29' GROUP BY ALL"""
@@ -102,18 +105,22 @@ def test_segments_are_a_tight_k_means_clustering(spark, sample_dir):
 def test_segments_come_with_exact_traits(spark, awkward_dir):
     select = f"""SELECT appmetrica_device_id, count(*), count(DISTINCT event_datetime::DATE),
                         count(*) FILTER (event_name = '{BOOKING_EVENT}'), DATE '2023-02-28' - max(event_datetime::DATE)
-                 FROM distinct_events WHERE appmetrica_device_id IS NOT NULL AND event_datetime < '2023-03-01' GROUP BY ALL"""
-    assert_same_rows(device_segments(spark, awkward_dir).drop("segment"), sql_rows(awkward_dir, select, "distinct_events"))
+                 FROM distinct_events WHERE appmetrica_device_id IS NOT NULL AND event_datetime < '2023-03-01'
+                 GROUP BY ALL"""
+    traits = device_segments(spark, awkward_dir).drop("segment")
+    assert_same_rows(traits, sql_rows(awkward_dir, select, "distinct_events"))
 
 
 @pytest.mark.parametrize(("last_day", "segments"), [("2022-11-01", [0, 0, 0]), ("2023-02-01", [1, 1, 0])])
 def test_fewer_points_than_segments(spark, tmp_path, last_day, segments):
     events = [event("a", "2022-11-01", "search"), event("b", "2022-11-01", None), event("c", last_day, "search")]
-    assert [row.segment for row in sorted(device_segments(spark, write_tables(tmp_path, app_events=events)).collect())] == segments
+    devices = device_segments(spark, write_tables(tmp_path, app_events=events)).collect()
+    assert [row.segment for row in sorted(devices)] == segments
 
 
 def daily_orders(data_dir: str) -> dict[tuple, int]:
-    select = "SELECT origin, sphere, date, count(*) FROM credited_orders SEMI JOIN venue_spheres USING (sphere) GROUP BY ALL"
+    select = """SELECT origin, sphere, date, count(*)
+                FROM credited_orders SEMI JOIN venue_spheres USING (sphere) GROUP BY ALL"""
     return {row[:3]: row[3] for row in sql_rows(data_dir, select, "credited_orders")}
 
 
@@ -123,7 +130,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     def last_known_week(row) -> int:
         return orders.get((row.origin, row.sphere, date(2023, 2, 8) + timedelta((row.date.day - 15) % 7)), 0)
 
-    assert sum(abs(row.forecast - row.actual) for row in rows) < sum(abs(last_known_week(row) - row.actual) for row in rows)
+    error_of_repeating = sum(abs(last_known_week(row) - row.actual) for row in rows)
+    assert sum(abs(row.forecast - row.actual) for row in rows) < error_of_repeating
 
 
 def test_the_forecast_covers_sparse_series(spark, awkward_dir):
@@ -138,11 +146,10 @@ def test_the_forecast_repeats_a_steady_week_and_cannot_see_ahead(spark):
     first, known, last = date(2022, 10, 31), date(2022, 12, 25), date(2023, 1, 1)
     history = [("app", "halls", day) for day in days_between(first, known) for _ in range(day.weekday() + 1)]
     future = [("app", sphere, last) for sphere in ("halls", "new")] * 50
-    forecasts = [
-        forecast_orders(small_frame(spark, rows, "origin string, sphere string, date date"), first, known, last).drop("actual")
-        for rows in (history, history + future)
-    ]
-    assert_same_rows(forecasts[0], [("app", "halls", day, day.weekday() + 1.0) for day in days_between(known, last)[1:]])
+    orders = [small_frame(spark, history + more, "origin string, sphere string, date date") for more in ([], future)]
+    forecasts = [forecast_orders(frame, first, known, last).drop("actual") for frame in orders]
+    steady_week = [("app", "halls", day, day.weekday() + 1.0) for day in days_between(known, last)[1:]]
+    assert_same_rows(forecasts[0], steady_week)
     assert_same_rows(*forecasts)
 
 
@@ -159,7 +166,7 @@ def test_the_media_mix_recovers_a_planted_response(spark):
             orders += [(day, "effective", round(demand / 2 + effect)), (day, "useless", demand), (day, None, demand)]
     curves = fit_response_curves(
         small_frame(spark, spend, "date date, source string, cost double"),
-        small_frame(spark, orders, "date date, source string, n int").withColumn("n", F.explode(F.sequence(F.lit(1), "n"))),
+        small_frame(spark, [row[:2] for row in orders for _ in range(row[2])], "date date, source string"),
         ["effective", "useless", "unused"],
         DEFAULT_CALENDAR,
     )
@@ -181,7 +188,8 @@ def test_the_proposed_budget_keeps_the_total_and_promises_no_less(spark, sample_
     plan = media_mix_budget(spark, sample_dir("sf0.01")).toArrow().to_pandas()
     assert set(plan.source) == {"yandex", "mytarget", "vk_ads", "vk_posev", "tg_ads", "tg_posev"}
     assert plan.proposed_budget.sum() == pytest.approx(plan.current_budget.sum())
-    assert plan.proposed_budget.round(4).between(*((plan.current_budget * bound).round(4) for bound in BUDGET_BOUNDS)).all()
+    lowest, highest = ((plan.current_budget * bound).round(4) for bound in BUDGET_BOUNDS)
+    assert plan.proposed_budget.round(4).between(lowest, highest).all()
     assert plan.orders_at_proposed.sum() >= plan.orders_at_current.sum()
     assert plan.added_orders.round(6).between(0, plan.orders).all()
 
@@ -197,7 +205,8 @@ def test_suggestions_recover_the_source_of_misspelt_names(spark):
     def misspelt(word: str) -> str:
         place = generator.randrange(1, len(word) - 1)
         head, letter, tail = word[:place], word[place], word[place + 1 :]
-        return head + generator.choice([tail, f"x{tail}", f"{letter}x{tail}", f"-{letter}{tail}", tail[0] + letter + tail[1:]])
+        typos = [tail, f"x{tail}", f"{letter}x{tail}", f"-{letter}{tail}", tail[0] + letter + tail[1:]]
+        return head + generator.choice(typos)
 
     known = [(named(stem), source) for source, stem in stems.items() for _ in range(30)]
     held_out = [(named(misspelt(stem)), source) for source, stem in stems.items() for _ in range(30)]

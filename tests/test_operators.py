@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import statistics
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -54,7 +56,8 @@ def test_picking_prefers_values_to_nulls_and_keeps_rows_whole(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salting_does_not_change_a_join(spark, as_if_large, how, null_safe):
-    rows = spark.range(300, numPartitions=7).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 999 WHEN 2 THEN id END AS key")
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 999 WHEN 2 THEN id END AS key"
+    rows = spark.range(300, numPartitions=7).selectExpr(key)
     lookup = small_frame(spark, [(1, "a"), (1, "b"), (6, "c"), (None, "d"), (-5, "e")], "key long, value string")
     plain = null_safe_join(rows, lookup, ["key"], how) if null_safe else rows.join(lookup, "key", how)
     assert len(hot_keys(rows, ["key"])) == 3
@@ -81,10 +84,12 @@ def test_a_full_join_cannot_be_salted(spark):
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_equals_a_plain_window(spark, include_current):
     generator = random.Random(0)
-    rows = [(generator.choice(["a", "a", "b", None]), 3 * i, generator.choice([None, i % 17 - 8])) for i in range(-100, 200)]
+    keys = ["a", "a", "b", None]
+    rows = [(generator.choice(keys), 3 * i, generator.choice([None, i % 17 - 8])) for i in range(-100, 200)]
     frame = small_frame(spark, rows, "key string, time int, value int")
     folds = {"total": total("value"), "least": least("value"), "greatest": greatest("value")}
-    window = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    last_row = 0 if include_current else -1
+    window = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, last_row)
     assert_same_rows(
         running(frame, ["key"], F.floor(F.col("time") / 10), ["time"], include_current, **folds),
         frame.select("*", *(aggregate("value").over(window) for aggregate in (F.sum, F.min, F.max))),
@@ -109,7 +114,7 @@ def test_quantiles_are_exact(spark, few_values):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("void", None)]
     ranked = ranked_histogram(small_frame(spark, rows, "key string, value long"), ["key"], "value", few_values)
     expected = [
-        (key, *(sorted(values)[-(-len(values) * percent // 100) - 1] for percent in (50, 99)), statistics.median(values))
+        (key, *np.percentile(values, [50, 99], method="inverted_cdf").tolist(), statistics.median(values))
         for key, values in groups.items()
     ]
     found = ranked.groupBy("key").agg(quantile("value", 50), quantile("value", 99), median("value"))
@@ -120,8 +125,9 @@ def test_sessions_equal_a_sweep_over_sorted_spans(spark):
     generator = random.Random(2)
     spans = []
     for _ in range(400):
-        start = datetime(2022, 11, 1) + timedelta(seconds=generator.randrange(4000) * 30, microseconds=generator.randrange(2))
-        spans.append((generator.choice("ab"), start, start + timedelta(seconds=generator.choice([0, 0, 0, 30, 900])), 1))
+        offset = timedelta(seconds=generator.randrange(4000) * 30, microseconds=generator.randrange(2))
+        start, length = datetime(2022, 11, 1) + offset, timedelta(seconds=generator.choice([0, 0, 0, 30, 900]))
+        spans.append((generator.choice("ab"), start, start + length, 1))
     expected = []
     for key, start, end, count in sorted(spans):
         if expected and expected[-1][0] == key and start - expected[-1][2] <= timedelta(seconds=120):
@@ -134,15 +140,20 @@ def test_sessions_equal_a_sweep_over_sorted_spans(spark):
 
 def test_series_have_a_zero_for_each_missing_day(spark):
     days = [date(2022, 11, day) for day in range(1, 8)]
-    rows = [("a", days[2], 5), ("a", days[2], 2), ("a", days[4], None), (None, days[1], 1), (None, days[5], 3), ("b", days[0], 9)]
-    filled = fill_days(small_frame(spark, rows, "key string, date date, value long"), ["key"], ["value"], days[1], days[5])
+    entries = [("a", 2, 5), ("a", 2, 2), ("a", 4, None), (None, 1, 1), (None, 5, 3), ("b", 0, 9)]
+    rows = [(key, days[day], value) for key, day, value in entries]
+    frame = small_frame(spark, rows, "key string, date date, value long")
     expected = {"a": [0, 7, 0, 0, 0], None: [1, 0, 0, 0, 3]}
-    assert_same_rows(filled, [(key, day, value) for key, values in expected.items() for day, value in zip(days[1:], values)])
+    assert_same_rows(
+        fill_days(frame, ["key"], ["value"], days[1], days[5]),
+        [(key, day, value) for key, values in expected.items() for day, value in zip(days[1:], values)],
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(500), range(1000, 1300), range(2000, 2010)
-    edges = [*zip(chain, chain[1:]), *((leaf, star[150]) for leaf in star), *zip(ring, [*ring[1:], ring[0]]), (7, 6), (9999, 9999)]
+    spokes = [(leaf, star[150]) for leaf in star]
+    edges = [*pairwise(chain), *spokes, *pairwise([*ring, ring[0]]), (7, 6), (9999, 9999)]
     found = connected_components(small_frame(spark, edges, "a long, b long"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()
     assert sorted(row.nodes for row in members) == [list(chain), list(star), list(ring)]

@@ -196,7 +196,8 @@ def test_the_plan_scans_events_once_and_stays_distributed(spark, sample_dir, cap
     executed, details = plan.split("== Initial Plan ==")
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
-    scans = [re.search(rf"\({node}\) Scan parquet.*?ReadSchema.*?\n", details, re.S)[0] for node in re.findall(r"Scan parquet +\((\d+)\)", executed)]
+    scan_nodes = re.findall(r"Scan parquet +\((\d+)\)", executed)
+    scans = [re.search(rf"\({node}\) Scan parquet.*?ReadSchema.*?\n", details, re.S)[0] for node in scan_nodes]
     (event_scan,) = [scan for scan in scans if "event_json" in scan]
     assert f"EqualTo(event_name,{BOOKING_EVENT})" in event_scan
     assert "GreaterThanOrEqual(event_datetime" in event_scan

@@ -25,7 +25,7 @@ from funnelworks.streaming.report import FunnelReport, stream_funnel_report
 from funnelworks.streaming.revenue import OrderRevenue
 from funnelworks.streaming.sessions import AppSessions
 from funnelworks.streaming.traffic import DailyClicks, stream_daily_clicks
-from funnelworks.terms import UNKNOWN_CHANNEL
+from funnelworks.terms import DEVICE, UNKNOWN_CHANNEL
 from tests.building import HALLS, ROOMS, at, booking, crm_record, event, install, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -65,13 +65,16 @@ def test_a_stopped_batch_counts_exactly_once(feed, monkeypatch, published):
 
 
 def test_an_earlier_install_replaces_the_first_touch_and_a_reinstall_does_not(feed):
-    feed(FirstTouch, installs=[install("a", "2022-11-05 10:00", "unknown"), install("b", "2022-11-05 10:00", "unknown")])
+    feed(FirstTouch, installs=[install(device, "2022-11-05 10:00", "unknown") for device in "ab"])
     result = feed(FirstTouch, installs=[install("a", "2022-02-01 10:00", None), install("b", "2022-12-01 10:00", None)])
-    assert_same_rows(result.select("appmetrica_device_id", "source", "install_rows"), [("a", None, 2), ("b", "organic", 2)])
+    assert_same_rows(result.select(DEVICE, "source", "install_rows"), [("a", None, 2), ("b", "organic", 2)])
 
 
 def test_a_conversion_is_found_once_when_the_install_comes_last(feed):
-    booked = [booking("a", "2022-11-01 11:30", ROOMS, "100000000001"), booking("a", "2022-11-01 11:30:01", ROOMS, "100000000002")]
+    booked = [
+        booking("a", "2022-11-01 11:30:00", ROOMS, "100000000001"),
+        booking("a", "2022-11-01 11:30:01", ROOMS, "100000000002"),
+    ]
     assert feed(InstallConversions, app_events=[*booked, booking("z", "2024-01-01", ROOMS, "100000000003")]).isEmpty()
     result = feed(InstallConversions, app_events=booked, installs=[install("a", "2022-11-01 10:30", "unknown")] * 2)
     assert rows_of(result.select("id", "source", "lag_seconds")) == [("100000000001", "organic", 3600)]
@@ -82,7 +85,7 @@ def test_copies_are_dropped_across_batches_and_untimely_rows_set_aside(spark, tm
     too_late = event(None, "2022-11-01 10:00", "search", None, received="2022-11-08 10:00:01")
     feed(EventDedup, app_events=[original, too_late, event("z", "2024-01-01", "search")])
     result = feed(EventDedup, app_events=[event(None, "2022-11-01 10:00", "search", None, received="2022-11-08 10:00")])
-    assert_same_rows(result.select("appmetrica_device_id"), [(None,), ("z",)])
+    assert_same_rows(result.select(DEVICE), [(None,), ("z",)])
     assert rows_of(Store(spark, tmp_path / "store").read(UNTIMELY_EVENTS)) == [too_late]
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import catalog
-from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.config import DEFAULT_CALENDAR, Calendar, today
 from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import merge_records
 from funnelworks.jobs.ledger_export import crm_orders_by_date
@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", required=True, help="folder of the input tables, as <table>.parquet")
     inputs.add_argument("--report-start", default=DEFAULT_CALENDAR.report_start, help="default: %(default)s", **day)
     inputs.add_argument("--lookback-start", default=DEFAULT_CALENDAR.lookback_start, help="default: %(default)s", **day)
-    inputs.add_argument("--run-day", default=datetime.now(timezone.utc).date(), help="default: today in UTC", **day)
+    inputs.add_argument("--run-day", default=today(), help="default: today in UTC", **day)
 
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder that the job publishes to")

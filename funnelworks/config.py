@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,11 @@ DEFAULT_CALENDAR = Calendar(
 )
 
 
+def today() -> date:
+    """The current day in UTC, the zone in which all datetimes are read."""
+    return datetime.now(UTC).date()
+
+
 def days_between(first: date, last: date) -> list[date]:
     """Every day from `first` to `last`, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

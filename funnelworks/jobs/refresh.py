@@ -1,30 +1,32 @@
-"""Keep a stored report current from run to run, recomputing only the days that new rows change.
+"""Keep a stored report current from run to run.
 
-Each run records a row count and a checksum per input table and day of arrival. The next run
-compares them to find the rows that have come since, however late they are, and also in the tables
-that have no receive time. Raw rows are expected to be added, never altered: if a day's rows have
-changed without growing, or a lookup or a start date has changed, the whole report is rebuilt.
+The event log is by far the largest input, so its history is not read again: each run adds the
+bookings received since the last one to a stored table. The exports have no receive time to tell
+their late rows by, and a late install or CRM record may reach back to any day. Finding those days
+would take the same joins as working them out, so the report is worked out from the stored bookings,
+compared with the stored report, and only the days that differ are rewritten.
+
+Where all tables arrive as feeds of files, `streaming.report` reads nothing but the new ones.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
 from funnelworks.functions.payloads import is_booking
 from funnelworks.jobs.publish import REPORT
-from funnelworks.operators.stacking import stack
+from funnelworks.operators.differences import differing_days
 from funnelworks.plans.funnel import Funnel
-from funnelworks.plans.late_rows import affected_days
-from funnelworks.scratch import reusable
-from funnelworks.sources.schemas import APP_EVENTS, RAW_TABLES, SOURCE_LABELS, VENUE_SPHERES, TableSpec
-from funnelworks.sources.store import Store
-from funnelworks.sources.tables import Tables
+from funnelworks.scratch import materialize
+from funnelworks.sources.schemas import APP_EVENTS
+from funnelworks.sources.store import Change, Store
+
+RECEIVED_BOOKINGS = "received_bookings"
 
 
 def refresh_report(funnel: Funnel, store: Store) -> None:
@@ -32,18 +34,35 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
 
     The report and the record are committed together, so a stopped run is simply started again.
     """
-    funnel = funnel.over({APP_EVENTS: reusable(funnel.tables[APP_EVENTS].where(is_booking()), "raw-bookings")})
-    run = {"run_day": str(funnel.calendar.run_day), "settings": _settings(funnel), "arrivals": _arrivals(funnel.tables)}
-    last_run = store.progress.get("last_run")
-    if run == last_run:
-        return
-    days = _stale_days(funnel, last_run, run) if last_run and _continues(last_run, run) else None
-    finished_runs = sorted({*store.progress.get("finished_runs", []), run["run_day"]})
-    with store.commit(last_run=run, finished_runs=finished_runs) as change:
-        if days is None:
-            change.replace(REPORT, funnel.report, split_by="date")
-        elif days:
-            change.replace_partitions(REPORT, funnel.on_days(days).report, "date", days)
+    run_day = funnel.calendar.run_day
+    finished_runs = sorted({*store.progress.get("finished_runs", []), str(run_day)})
+    with store.commit(finished_runs=finished_runs) as change:
+        report = funnel.over({APP_EVENTS: take_in_bookings(funnel.tables[APP_EVENTS], run_day, change)}).report
+        if store.has(REPORT):
+            report = materialize(report, "report")
+            change.replace_partitions(REPORT, report, "date", differing_days(store.read(REPORT), report))
+        else:
+            change.replace(REPORT, report, split_by="date")
+
+
+def take_in_bookings(events: DataFrame, run_day: date, change: Change) -> DataFrame:
+    """All booking rows of the event log, after storing those received before the run day.
+
+    Rows of a past day of arrival should be final. Their number is checked, which reads one column,
+    and if it has changed the stored bookings are taken in anew.
+    """
+    arrival, bookings = APP_EVENTS.arrival_day(), events.where(is_booking())
+    taken = change.progress.get("event_log", {"before": str(run_day), "rows": None})
+    since = date.fromisoformat(taken["before"])
+    until = max(since, run_day)
+    earlier_rows, rows = events.agg(F.count_if(arrival < since), F.count_if(arrival < until)).first()
+    if earlier_rows != taken["rows"]:
+        change.replace(RECEIVED_BOOKINGS, bookings.where(arrival < until))
+    elif rows > earlier_rows:
+        change.append(RECEIVED_BOOKINGS, bookings.where((arrival >= since) & (arrival < until)))
+    change.progress["event_log"] = {"before": str(until), "rows": rows}
+    still_arriving = bookings.where(F.isnull(APP_EVENTS.received_at) | (arrival >= until))
+    return change.read(RECEIVED_BOOKINGS).unionByName(still_arriving)
 
 
 def funnel_report_refresh(
@@ -56,60 +75,10 @@ def funnel_report_refresh(
     """Catch a stored report up over the last daily runs, each seeing the rows known on its day."""
     latest = Funnel.open(spark, data_dir, calendar)
     store = Store.at(spark, store_dir)
-    caught_up_to = max(store.progress.get("finished_runs", []), default="")
+    caught_up_to = max(store.progress.get("finished_runs", []), default=str(calendar.report_start))
     for run_day in days_between(calendar.run_day - timedelta(days=runs - 1), calendar.last_day):
         if str(run_day) > caught_up_to:
             earlier = Funnel(latest.tables.known_before(run_day), replace(calendar, run_day=run_day), latest.rules)
             refresh_report(earlier, store)
     refresh_report(latest, store)
     return store.read(REPORT)
-
-
-def _arrival(spec: TableSpec) -> Column:
-    """The name under which a row is counted: its table and, for a raw row, its day of arrival."""
-    if spec not in RAW_TABLES:
-        return F.lit(spec.name)
-    return F.concat(F.lit(f"{spec.name}/"), F.coalesce(spec.arrival_day().cast("string"), F.lit("undated")))
-
-
-def _arrivals(tables: Tables) -> dict[str, list[int]]:
-    """The row count and checksum of each arrival: a few numbers per day, whatever the size of the tables."""
-    hashed = [
-        tables[spec].select(_arrival(spec).alias("arrival"), F.xxhash64(*spec.columns).alias("hash"))
-        for spec in (*RAW_TABLES, VENUE_SPHERES, SOURCE_LABELS)
-    ]
-    totals = stack(*hashed).groupBy("arrival").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")))
-    return {arrival: [rows, int(checksum)] for arrival, rows, checksum in totals.collect()}
-
-
-def _settings(funnel: Funnel) -> str:
-    settings = (funnel.calendar.report_start, funnel.calendar.lookback_start, funnel.rules.rules)
-    return hashlib.sha256(repr(settings).encode()).hexdigest()
-
-
-def _changed_arrivals(last_run: dict, run: dict) -> set[str]:
-    before, now = last_run["arrivals"], run["arrivals"]
-    return {arrival for arrival in before.keys() | now.keys() if before.get(arrival) != now.get(arrival)}
-
-
-def _continues(last_run: dict, run: dict) -> bool:
-    """Whether nothing has happened since the last run but that time has passed and raw rows have come."""
-
-    def has_grown(arrival: str) -> bool:
-        return "/" in arrival and run["arrivals"].get(arrival, [0])[0] > last_run["arrivals"].get(arrival, [0])[0]
-
-    return (
-        last_run["settings"] == run["settings"]
-        and last_run["run_day"] <= run["run_day"]
-        and all(map(has_grown, _changed_arrivals(last_run, run)))
-    )
-
-
-def _stale_days(funnel: Funnel, last_run: dict, run: dict) -> set[date]:
-    changed = _changed_arrivals(last_run, run)
-    new_rows = {
-        spec: funnel.tables[spec].where(_arrival(spec).isin([name for name in changed if name.startswith(spec.name)]))
-        for spec in RAW_TABLES
-    }
-    newly_finished = days_between(date.fromisoformat(last_run["run_day"]), funnel.calendar.last_day)
-    return affected_days(funnel, funnel.over(new_rows)).union(newly_finished)

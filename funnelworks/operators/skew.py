@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.operators.stacking import stack
 from funnelworks.sizing import ROWS_PER_TASK, is_small, shuffle_partitions, size_setting
 
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
@@ -25,19 +26,9 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if is_small(frame):
         return {}
-    rows_per_task = size_setting(frame.sparkSession, ROWS_PER_TASK)
-    sightings = min(SIGHTINGS_PER_TASK, rows_per_task)
-    hottest = (
-        frame.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction=sightings / rows_per_task, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > sightings)
-        .orderBy(F.desc("count"))
-        .take(SALTED_KEYS)
-    )
-    most = SALTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    return {key: min(math.ceil(count / sightings), most) for key, count in hottest}
+    one_in = math.ceil(size_setting(frame.sparkSession, ROWS_PER_TASK) / SIGHTINGS_PER_TASK)
+    sighted = frame.select(F.xxhash64(*keys).alias("key")).sample(fraction=1 / one_in, seed=0)
+    return _tasks_needed(sighted.groupBy("key").agg((F.count("*") * one_in).alias("rows")))
 
 
 def salted_join(
@@ -50,22 +41,43 @@ def salted_join(
     random number: identical rows are spread too, and a retried task deals its rows the same way.
     Nothing is hinted, so Spark broadcasts the lookup only if it measures small.
     """
-    if how not in ("left", "inner"):
+    if how not in ("left", "inner", "semi"):
         raise ValueError(f"a {how} join cannot be salted")
     on = list(keys)
     hot = hot_keys(rows, keys)
     if hot:
-        tasks = _tasks_for(F.xxhash64(*keys), hot)
+        tasks = _tasks_for(keys, hot)
         rows = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        lookup = _with_every_salt(lookup, tasks)
         on.append("_salt")
     joined = null_safe_join(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
     return joined.drop("_salt")
 
 
-def _tasks_for(key: Column, hot: dict[int, int]) -> Column:
-    tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
-    return F.when(key.isin(*hot), tasks[key]).otherwise(1)
+def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose result may be far larger than its input.
+
+    Each of the distinct rows of `groups` stands for `copies` equal rows, and a key may have many
+    `partners` too. The result has a row per copy and partner; `copy` numbers the copies from 0.
+
+    Spark sizes tasks by what they read, so it would leave all pairs of a key to one task. Here the
+    pairs are counted first, and the copies of a key with too many are dealt out to several tasks.
+    The pairs themselves are made after the last shuffle. Both inputs are read twice, so pass stored ones.
+    """
+    last_copy = F.col("copies") - 1
+    hot = _tasks_needed(_count_pairs(groups, partners, keys))
+    if not hot:
+        return groups.join(partners, list(keys), "left").withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
+
+    tasks, first_copy = _tasks_for(keys, hot), F.col("_first_copy")
+    return (
+        groups.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), F.least(last_copy, tasks - 1))))
+        .withColumn("_salt", F.pmod(F.hash(*groups.columns) + first_copy, tasks).cast("int"))
+        .repartition(shuffle_partitions(groups.sparkSession), *keys, "_salt")
+        .join(_with_every_salt(partners, tasks), [*keys, "_salt"], "left")
+        .withColumn("copy", F.explode(F.sequence(first_copy, last_copy, tasks)))
+        .drop("_first_copy", "_salt")
+    )
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,3 +96,26 @@ def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
     if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
     return frame.hint("rebalance", column)
+
+
+def _count_pairs(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    key = F.xxhash64(*keys).alias("key")
+    sides = stack(groups.select(key, "copies"), partners.select(key, F.lit(1).alias("partners")))
+    return sides.groupBy("key").agg(F.expr("sum(double(copies)) * coalesce(sum(partners), 1) AS rows"))
+
+
+def _tasks_needed(rows_per_key: DataFrame) -> dict[int, int]:
+    spark = rows_per_key.sparkSession
+    rows_per_task, most = size_setting(spark, ROWS_PER_TASK), SALTS_PER_PARTITION * shuffle_partitions(spark)
+    hottest = rows_per_key.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(SALTED_KEYS)
+    return {key: min(math.ceil(rows / rows_per_task), most) for key, rows in hottest}
+
+
+def _tasks_for(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    key = F.xxhash64(*keys)
+    tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+    return F.when(key.isin(*hot), tasks[key]).otherwise(1)
+
+
+def _with_every_salt(lookup: DataFrame, tasks: Column) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))

@@ -4,7 +4,7 @@ The fact table has a row per order row, and each such row repeats the clicks, in
 its day, source and platform. A busy channel would make that a very large group to join and window.
 But the rows of one report cell all get the same daily measures and the same shares of them, so the
 work is done on *cells*: one row per cell, with the number of fact rows that it stands for. The report
-is summed straight from the cells. Only the queries that show single fact rows expand them again.
+is summed straight from the cells. Only `facts` expands them to single rows again.
 """
 
 from __future__ import annotations
@@ -13,26 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.numbers import equal_share
-from funnelworks.operators.running import number_rows
-from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
-from funnelworks.plans.crm import OUTCOMES
-from funnelworks.scratch import materialize
 from funnelworks.sizing import shuffle_partitions
 from funnelworks.terms import CHANNEL_DAY, REPORT_CELL
 
 # Measures known only per day, source and platform.
 DAILY_MEASURES = ("clicks", "ad_clicks", "installs", "cost")
-FACT_COLUMNS = (*REPORT_CELL, "clicks", "ad_clicks", "installs", "ym_bookings", "am_bookings", "cost", *OUTCOMES)
-
-# The measures that blending repeats, and the dimensions within which it does.
-REPEATED_WITHIN = {
-    "installs": CHANNEL_DAY,
-    "am_bookings": REPORT_CELL,
-    "clicks": CHANNEL_DAY,
-    "ad_clicks": CHANNEL_DAY,
-    "cost": CHANNEL_DAY,
-}
 
 # The sides, in the order in which they are blended.
 ORDERS, APP_BOOKINGS, INSTALLS, TRAFFIC, SPEND = range(5)
@@ -116,39 +102,3 @@ def allocate(cells: DataFrame) -> DataFrame:
         for measure in DAILY_MEASURES
     }
     return cells.withColumns({**shares, "am_bookings": equal_share("am_bookings", F.col("fact_rows"))})
-
-
-def count_order_rows(order_rows: DataFrame) -> DataFrame:
-    """Cells that hold just the number of their order rows, for blending before `expand`."""
-    return order_rows.groupBy(*REPORT_CELL).agg(F.count("*").alias("order_rows"))
-
-
-def expand(cells: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """The fact rows: every order row with the measures of its cell, and the cells that have no orders."""
-    facts = _expand(cells, order_rows)
-    return facts.select(*(column for column in FACT_COLUMNS if column in facts.columns))
-
-
-def expand_numbered(cells: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """Like `expand`, with an rn_ column per repeated measure that numbers its copies from 1.
-
-    A copy's number is its place within its cell plus the copies in earlier cells, so the rows are
-    numbered once for all five measures. They are numbered in slices, since even identical rows may
-    be too many for one task; the slices are written down so that they cannot shift between passes.
-    """
-    slices = shuffle_partitions(order_rows.sparkSession)
-    sliced = materialize(order_rows.withColumn("_slice", F.spark_partition_id() % slices), "fact-slices")
-    placed = number_rows(sliced, REPORT_CELL, F.col("_slice"), ["ym_bookings", *OUTCOMES], "_place")
-
-    earlier = {}
-    for measure, dimensions in REPEATED_WITHIN.items():
-        copies = Window.partitionBy(*dimensions, measure).orderBy("spheres", "side")
-        earlier[f"rn_{measure}"] = F.sum("fact_rows").over(copies) - F.col("fact_rows")
-    numbers = [F.expr(f"{name} + coalesce(_place, 1) AS {name}") for name in earlier]
-    return _expand(cells.withColumns(earlier), placed).select(*FACT_COLUMNS, *numbers)
-
-
-def _expand(cells: DataFrame, order_rows: DataFrame) -> DataFrame:
-    has_orders = F.col("order_rows").isNotNull()
-    paired = salted_join(order_rows, cells.where(has_orders), REPORT_CELL, null_safe=True)
-    return stack(paired, cells.where(~has_orders))

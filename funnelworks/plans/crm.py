@@ -19,43 +19,50 @@ OUTCOMES = {
     "comission": COMMISSION,
 }
 
+LEDGER_KEY = ("id", "keydate", "status")
+ENTRY_DETAILS = ("sourcetype", "basesphere", "sphere")
+
 # The latest of an order's records is the greatest by these columns.
 RECENCY = ("date", "status", "total", "basesphere", "sourcetype")
 STATE_COLUMNS = ("id", "date", "status", "basesphere", "sphere", "total", "sourcetype", "comission", "first_date")
 
 
-def if_status(status: int, value: Column) -> Column:
-    return F.when(F.col("status") == status, value).otherwise(0)
-
-
 def status_measures(records: DataFrame) -> DataFrame:
     """Closed and cancelled counts and values per group of like records.
 
     The commission is part of the group, not a sum: a record entered twice doubles the count and the
     value, but earns its commission once.
     """
-    entries, value = F.count("id"), F.sum("total").cast(MONEY)
-    group = ("id", "keydate", "status", "sourcetype", "basesphere", "sphere")
+    return _with_outcomes(_add_like_records(records)).select(*LEDGER_KEY, *ENTRY_DETAILS, *OUTCOMES)
+
+
+def ledger(records: DataFrame) -> DataFrame:
+    """One row of `status_measures` per order, day and status: the least by entry channel and category."""
+    order = ("sourcetype", "basesphere", "comission")
+    kept = keep_first(_add_like_records(records), LEDGER_KEY, order, carry=("sphere", "entries", "total"))
+    return _with_outcomes(kept).select(*LEDGER_KEY, "sphere", *OUTCOMES)
+
+
+def _add_like_records(records: DataFrame) -> DataFrame:
     return (
         records.withColumnRenamed("date", "keydate")
-        .groupBy(*group, "comission")
-        .agg(
-            if_status(CLOSED, entries).alias("closed"),
-            if_status(CANCELLED, entries).alias("cancel"),
-            if_status(CLOSED, value).alias("closed_total"),
-            if_status(CANCELLED, value).alias("cancel_total"),
-            value.alias("total"),
-        )
-        .select(*group, *OUTCOMES)
+        .groupBy(*LEDGER_KEY, *ENTRY_DETAILS, "comission")
+        .agg(F.count("id").alias("entries"), F.sum("total").cast(MONEY).alias("total"))
     )
 
 
-def ledger(measures: DataFrame) -> DataFrame:
-    """One row per order, day and status: of double entries, the least by entry channel and category."""
-    key = ("id", "keydate", "status")
-    order = ("sourcetype", "basesphere", "comission")
-    carry = ["sphere", *(measure for measure in OUTCOMES if measure not in order)]
-    return keep_first(measures, key, order, carry).select(*key, "sphere", *OUTCOMES)
+def _with_outcomes(groups: DataFrame) -> DataFrame:
+    def if_status(status: int, measure: str) -> Column:
+        return F.when(F.col("status") == status, F.col(measure)).otherwise(0)
+
+    return groups.withColumns(
+        {
+            "closed": if_status(CLOSED, "entries"),
+            "cancel": if_status(CANCELLED, "entries"),
+            "closed_total": if_status(CLOSED, "total"),
+            "cancel_total": if_status(CANCELLED, "total"),
+        }
+    )
 
 
 def current_state(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
 from funnelworks.plans import blend, bookings, crm, inputs, installs, orders, report, traffic
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize, reusable
 from funnelworks.sources import schemas
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import usable_rows
@@ -149,9 +149,13 @@ class Funnel:
     def attributed_bookings(self) -> DataFrame:
         return bookings.attribute(reusable(self.booking_events, "bookings"), self.first_touch)
 
+    @cached_property
+    def booking_tally(self) -> DataFrame:
+        return reusable(bookings.tally(self.attributed_bookings), "booking-tally")
+
     @cached_property
     def daily_app_bookings(self) -> DataFrame:
-        return bookings.count_daily(self.attributed_bookings)
+        return bookings.count_daily(self.booking_tally, F.col("events"))
 
     @cached_property
     def web_bookings(self) -> DataFrame:
@@ -161,20 +165,27 @@ class Funnel:
     def conversions(self) -> DataFrame:
         return bookings.stack_conversions(self.attributed_bookings, self.web_bookings)
 
+    @cached_property
+    def conversion_groups(self) -> DataFrame:
+        return orders.conversion_groups(self.booking_tally, reusable(self.web_bookings, "web-bookings"))
+
     # Orders and their CRM outcomes.
 
     @cached_property
     def crm_ledger(self) -> DataFrame:
-        return crm.ledger(crm.status_measures(self.crm_records))
+        return crm.ledger(self.crm_records)
 
     @cached_property
     def crm_state(self) -> DataFrame:
         return crm.current_state(self.crm_records)
 
+    @cached_property
+    def order_cells(self) -> DataFrame:
+        return orders.order_cells(orders.order_groups(self.conversion_groups, self.crm_ledger))
+
     @cached_property
     def order_rows(self) -> DataFrame:
-        conversions = self.conversions.select("id", *CHANNEL_DAY, "sphere", "bookings")
-        return orders.order_rows(reusable(conversions, "conversions"), self.crm_ledger)
+        return orders.order_rows(self.conversion_groups, materialize(self.crm_ledger, "ledger"))
 
     @cached_property
     def app_orders(self) -> DataFrame:
@@ -192,13 +203,8 @@ class Funnel:
 
     @cached_property
     def cells(self) -> DataFrame:
-        tally = reusable(bookings.tally(self.attributed_bookings), "booking-tally")
         return blend.blend_cells(
-            orders.order_cells(tally, reusable(self.web_bookings, "web-bookings"), self.crm_ledger),
-            bookings.count_daily(tally, F.col("events")),
-            self.daily_installs,
-            self.daily_traffic,
-            self.daily_spend,
+            self.order_cells, self.daily_app_bookings, self.daily_installs, self.daily_traffic, self.daily_spend
         )
 
     @cached_property

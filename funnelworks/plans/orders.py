@@ -1,7 +1,9 @@
 """Orders: bookings followed to their CRM outcome.
 
 The report pairs every conversion with every ledger row of its order, and so counts some orders
-several times (`order_rows`, `order_cells`). The analyses count each order once (`credit_once`).
+several times. Each such pair is an *order row*. A placeholder id can have very many of them, so they
+are handled in groups (`order_groups`) and only made one by one for the queries that show them
+(`spell_out`). The analyses count each order once (`credit_once`).
 """
 
 from __future__ import annotations
@@ -14,36 +16,46 @@ from pyspark.sql import functions as F
 from funnelworks.functions.numbers import sums
 from funnelworks.functions.payloads import is_valid_order_id
 from funnelworks.operators.picking import keep_first
-from funnelworks.operators.skew import salted_join
+from funnelworks.operators.skew import fan_out_join, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.crm import OUTCOMES
+from funnelworks.scratch import materialize
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
 APP_ORIGIN = "app"
 WEB_ORIGIN = "web"
 
 
-def order_rows(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per conversion and ledger row of its order; a conversion unknown to the CRM stays too."""
-    outcomes = ledger.select("id", F.col("sphere").alias("crm_sphere"), *OUTCOMES)
-    return salted_join(conversions, outcomes, ["id"]).select(
-        "id", *CHANNEL_DAY, F.coalesce("sphere", "crm_sphere").alias("spheres"), "bookings", *OUTCOMES
+def conversion_groups(app_tally: DataFrame, web_bookings: DataFrame) -> DataFrame:
+    """App and web conversions, where a row stands for `copies` equal ones.
+
+    Bookings that are no conversion get 0 copies rather than being filtered out, which lets Spark
+    share the tally's shuffle with the count of bookings.
+    """
+    return stack(
+        app_tally.selectExpr("id", *CHANNEL_DAY, "sphere", "if(id IS NULL, 0, events) AS copies"),
+        web_bookings.selectExpr("*", "1L AS copies"),
     )
 
 
-def order_cells(app_tally: DataFrame, web_bookings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The sums and the number of `order_rows` per report cell, found without making those rows.
+def order_groups(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each conversion group beside the number and the sums of its order's ledger rows, per CRM category.
 
-    Both sides are summed first and the sums multiplied, so an order id with many conversions and
-    many ledger rows costs their sum rather than their product.
+    So an order id with many conversions and many ledger rows costs their sum rather than their product.
     """
-    conversions = stack(
-        app_tally.selectExpr("id", *CHANNEL_DAY, "sphere", "if(id IS NULL, 0, events) AS copies"),
-        web_bookings.selectExpr("id", *CHANNEL_DAY, "bookings", "1L AS copies"),
+    # An order has one ledger row per day and status, so its rows can meet in the shuffle that the join needs.
+    outcomes = (
+        ledger.repartition("id")
+        .groupBy("id", F.col("sphere").alias("crm_sphere"))
+        .agg(F.count("*").alias("ledger_rows"), *sums(*OUTCOMES))
     )
-    outcomes = ledger.groupBy("id", F.col("sphere").alias("crm_sphere")).agg(
-        F.count("*").alias("ledger_rows"), *sums(*OUTCOMES)
+    return salted_join(conversions, outcomes, ["id"]).withColumns(
+        {"spheres": _report_sphere(), "rows_per_copy": F.coalesce("ledger_rows", F.lit(1))}
     )
+
+
+def order_cells(groups: DataFrame) -> DataFrame:
+    """The number of `order_rows` per report cell, and their sums."""
     # A product wider than 38 digits would lose decimal places, hence the narrower factors.
     totals = [
         F.expr(
@@ -54,18 +66,35 @@ def order_cells(app_tally: DataFrame, web_bookings: DataFrame, ledger: DataFrame
         for measure, kind in OUTCOMES.items()
     ]
     return (
-        salted_join(conversions, outcomes, ["id"])
-        .withColumn("spheres", F.coalesce("sphere", "crm_sphere"))
-        .groupBy(*REPORT_CELL)
+        groups.groupBy(*REPORT_CELL)
         .agg(
-            F.expr("sum(copies * coalesce(ledger_rows, 1)) AS order_rows"),
-            F.expr("sum(bookings * coalesce(ledger_rows, 1)) AS ym_bookings"),
+            F.expr("sum(copies * rows_per_copy) AS order_rows"),
+            F.expr("sum(bookings * rows_per_copy) AS ym_bookings"),
             *totals,
         )
         .where(F.col("order_rows") > 0)
     )
 
 
+def spell_out(groups: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The order rows: each copy in `groups` with each row of the stored `ledger` that shares its `keys`.
+
+    A conversion unknown to the CRM stays too.
+    """
+    groups = materialize(groups.where(F.col("copies") > 0), "order-groups")
+    return fan_out_join(groups, ledger.withColumnRenamed("sphere", "crm_sphere"), keys)
+
+
+def order_rows(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The order rows of conversion groups, with the venue category that the report gives each."""
+    rows = spell_out(conversions, ledger, ["id"])
+    return rows.select("id", *CHANNEL_DAY, _report_sphere().alias("spheres"), "bookings", *OUTCOMES)
+
+
+def _report_sphere() -> Column:
+    return F.coalesce("sphere", "crm_sphere")
+
+
 def first_reports(valid_bookings: DataFrame) -> DataFrame:
     """Each app order as its first event reported it, with how often and by how many devices it was."""
     return keep_first(

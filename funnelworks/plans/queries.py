@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.operators.skew import salted_join
-from funnelworks.plans import blend, bookings, crm, events, installs, orders, report, traffic
+from funnelworks.plans import bookings, crm, events, installs, orders, report, traffic
+from funnelworks.plans.facts import FactTable
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
+from funnelworks.scratch import reusable
 from funnelworks.sources.schemas import APP_EVENTS, CRM_ORDERS, SOURCE_LABELS
 from funnelworks.terms import DEVICE
 
@@ -90,19 +91,20 @@ def attribute_events(spark: SparkSession, data_dir: str, calendar: Calendar = DE
 def attribute_booking_counts(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The rows of `count_app_bookings` under the source and platform of their device's first install."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    credited = salted_join(bookings.count_by_moment(funnel.booking_events), funnel.first_touch, [DEVICE])
+    counts = reusable(bookings.count_by_moment(funnel.booking_events), "booking-counts")
+    credited = salted_join(counts, funnel.first_touch, [DEVICE])
     return credited.select("event_date", "sphere", "source", "ad_category", "bookings")
 
 
 def daily_app_bookings(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Valid app bookings per day and venue category, under each device's first source and platform."""
-    return Funnel.open(spark, data_dir, calendar).daily_app_bookings
+    return bookings.count_daily(Funnel.open(spark, data_dir, calendar).attributed_bookings)
 
 
 def merge_bookings_installs(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The app funnel: daily installs beside daily first-touch bookings."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    return bookings.beside_installs(funnel.daily_app_bookings, funnel.daily_installs)
+    return bookings.beside_installs(bookings.count_daily(funnel.attributed_bookings), funnel.daily_installs)
 
 
 # Traffic and spend.
@@ -174,42 +176,29 @@ def credited_orders(spark: SparkSession, data_dir: str, calendar: Calendar = DEF
 # The fact table, row by row.
 
 
-def _blend(funnel: Funnel, *daily_sides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The blended cells, and the order rows that they expand to."""
-    order_rows = funnel.order_rows.drop("id").withColumnRenamed("bookings", "ym_bookings")
-    order_rows = materialize(order_rows, "order-rows")
-    app_funnel = (funnel.daily_app_bookings, funnel.daily_installs)
-    return blend.blend_cells(blend.count_order_rows(order_rows), *app_funnel, *daily_sides), order_rows
-
-
 def merge_orders_app_funnel(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Order rows blended with the app funnel."""
-    return blend.expand(*_blend(Funnel.open(spark, data_dir, calendar)))
+    return FactTable(Funnel.open(spark, data_dir, calendar), with_traffic=False, with_spend=False).rows()
 
 
 def merge_traffic(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Order rows blended with the app funnel and daily traffic."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    return blend.expand(*_blend(funnel, funnel.daily_traffic))
+    return FactTable(Funnel.open(spark, data_dir, calendar), with_spend=False).rows()
 
 
 def merge_funnel_facts(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The whole fact table: order rows blended with the app funnel, daily traffic and ad spend."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    return blend.expand(*_blend(funnel, funnel.daily_traffic, funnel.daily_spend))
+    return FactTable(Funnel.open(spark, data_dir, calendar)).rows()
 
 
 def enumerate_fanout_rows(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The fact table with the copies of each repeated measure numbered, to count each value once."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    return blend.expand_numbered(*_blend(funnel, funnel.daily_traffic, funnel.daily_spend))
+    return FactTable(Funnel.open(spark, data_dir, calendar)).numbered()
 
 
 def allocate_fanout_measures(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The fact table with each repeated measure divided among its copies, so that it can be summed."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    cells, order_rows = _blend(funnel, funnel.daily_traffic, funnel.daily_spend)
-    return blend.expand(blend.allocate(cells), order_rows)
+    return FactTable(Funnel.open(spark, data_dir, calendar)).allocated()
 
 
 def fill_unknown_dimensions(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -20,11 +20,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether every table that `frame` reads is small. This runs no job; an unknown size counts as large."""
-    limit = size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the largest table that `frame` reads. This runs no job; an unknown size counts as huge."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(index).stats().sizeInBytes() < limit for index in range(inputs.size()))
+    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether every table that `frame` reads is small."""
+    return input_bytes(frame) < size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -62,12 +62,11 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those with the given values of the column that it is split by."""
-        return self._read(table, self.paths(table), partitions)
+        paths = self.paths(table)
+        return self._read(table, paths if partitions is None else _in_partitions(paths, partitions))
 
-    def _read(self, table: str, paths: list[str], partitions: Collection | None) -> DataFrame:
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        if partitions is not None:
-            paths = _in_partitions(paths, partitions)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         with session_settings(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
@@ -86,23 +85,33 @@ class Change(Snapshot):
         """Make `rows` the whole table."""
         self._write(table, rows, split_by, kept=[])
 
-    def append(self, table: str, rows: DataFrame, split_by: str | None = None) -> None:
-        self._write(table, rows, split_by, kept=self._folders(table))
+    def append(self, table: str, rows: DataFrame, split_by: str | None = None, clustered: bool = False) -> None:
+        """Add `rows` to the table. `clustered` spares a shuffle where each task holds few values of `split_by`."""
+        self._write(table, rows, split_by, kept=self._folders(table), clustered=clustered)
 
     def replace_partitions(self, table: str, rows: DataFrame, split_by: str, partitions: Collection) -> None:
         """Make `rows` the content of the given partitions, emptying those that get no rows."""
+        if not partitions:
+            return
         replaced = set(_in_partitions(self._folders(table), partitions))
         kept = [folder for folder in self._folders(table) if folder not in replaced]
         self._write(table, rows.where(F.col(split_by).isin(*partitions)), split_by, kept)
 
-    def read_added(self, table: str, partitions: Collection | None = None) -> DataFrame:
+    def compact(self, table: str) -> None:
+        """Store a table's rows anew in few files, in place of the many that appending leaves."""
+        rows, split_by = self.read(table), self._state["tables"][table]["split_by"]
+        self.replace(table, rows if split_by else rows.hint("rebalance"), split_by)
+
+    def read_added(self, table: str) -> DataFrame:
         """The rows that the last write to the table added."""
-        return self._read(table, [f"{self.path}/{table}/{folder}" for folder in self._added[table]], partitions)
+        return self._read(table, [f"{self.path}/{table}/{folder}" for folder in self._added[table]])
 
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if self.has(table) else []
 
-    def _write(self, table: str, rows: DataFrame, split_by: str | None, kept: list[str]) -> None:
+    def _write(
+        self, table: str, rows: DataFrame, split_by: str | None, kept: list[str], clustered: bool = False
+    ) -> None:
         # A stopped run may have left a folder for this version behind; the suffix steps around it.
         name = f"version={self.version}-{uuid.uuid4().hex[:8]}"
         target = Folder(self.spark, f"{self.path}/{table}/{name}")
@@ -110,10 +119,10 @@ class Change(Snapshot):
             rows.write.parquet(target.path)
             added = [name]
         else:
-            cluster_for_write(rows, split_by).write.partitionBy(split_by).parquet(target.path)
+            (rows if clustered else cluster_for_write(rows, split_by)).write.partitionBy(split_by).parquet(target.path)
             added = [f"{name}/{child}" for child in target.names() if child.startswith(f"{split_by}=")]
-        self._added[table] = added
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
+        self._added[table], folders = added, kept + added
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "split_by": split_by, "folders": folders}
 
 
 class Store(Snapshot):
@@ -137,8 +146,9 @@ class Store(Snapshot):
         state["version"] += 1
         state["progress"].update(progress)
         yield Change(self.spark, self.path, state)
-        self._commits.publish_text(f"{state['version']:09d}.json", json.dumps(state))
-        self._state = state
+        if (state["tables"], state["progress"]) != (self._state["tables"], self.progress):
+            self._commits.publish_text(f"{state['version']:09d}.json", json.dumps(state))
+            self._state = state
 
     def unused_paths(self) -> list[str]:
         """Version folders that no current table uses. Clear them only while no job is writing."""

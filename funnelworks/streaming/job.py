@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelworks.config import Calendar
+from funnelworks.config import Calendar, today
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import short_lived_scratch
 from funnelworks.session import session_settings
@@ -47,6 +49,7 @@ class StreamJob(ABC):
         """`streams` holds a streaming DataFrame per feed, from any source; `static` the other tables."""
         self.funnel = Funnel(static.replacing(streams), calendar)
         self.store = store
+        self._running_since: date | None = None
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -64,6 +67,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes"; without one, consume what the feeds hold and stop."""
         spark = self.store.spark
+        self._running_since = today() if every else None
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
@@ -75,6 +79,13 @@ class StreamJob(ABC):
         with session_settings(spark, unset):
             return writer.start()
 
+    def calendar_now(self) -> Calendar:
+        """The job's calendar. While the job runs at an interval, its run day moves on at midnight UTC."""
+        calendar = self.funnel.calendar
+        if self._running_since is None:
+            return calendar
+        return replace(calendar, run_day=calendar.run_day + (today() - self._running_since))
+
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, calendar: Calendar, store_dir: str | None) -> DataFrame:
         """Stream stored tables through the job in several batches, and return its result."""

@@ -8,41 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.functions.numbers import sums
 from funnelworks.functions.payloads import is_booking
 from funnelworks.jobs.publish import QUARANTINE, REPORT
-from funnelworks.operators.picking import keep_first
+from funnelworks.operators.differences import differing_days
 from funnelworks.operators.stacking import stack
+from funnelworks.plans import digests
 from funnelworks.plans.funnel import Funnel
-from funnelworks.plans.installs import INSTALL_ORDER
-from funnelworks.plans.late_rows import affected_days
 from funnelworks.scratch import materialize
+from funnelworks.sizing import input_bytes, is_small
 from funnelworks.sources.schemas import APP_EVENTS, RAW_TABLES
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import quarantine
 from funnelworks.streaming.job import StreamJob
-from funnelworks.terms import CHANNEL_DAY, DEVICE
 
-DIGESTS = "digests"
+DIGEST = "digest"
+TOTALS = "totals"
 
-# What the report needs to remember of each batch: these columns of these stages.
-DIGEST_COLUMNS = {
-    "booking_events": (DEVICE, "event_timestamp", "date", "id", "sphere", "is_valid"),
-    "first_touch": (DEVICE, *INSTALL_ORDER, "source", "ad_category"),
-    "web_bookings": ("id", *CHANNEL_DAY, "device_category", "utm_source", "traffic_source", "bookings"),
-    "crm_records": ("id", "date", "status", "basesphere", "total", "sourcetype", "sphere", "comission"),
-    "daily_installs": (*CHANNEL_DAY, "installs"),
-    "daily_traffic": (*CHANNEL_DAY, "clicks"),
-    "spend": (*CHANNEL_DAY, "clicks", "cost"),
-}
+# A batch above this share of all earlier ones touches so much that a recount is cheaper than a correction.
+RECOUNT_SHARE = 0.1
 
 
 class FunnelReport(StreamJob):
-    """Boils each batch down to a digest, and recomputes the days that it affects from all digests.
+    """Moves stored totals by each batch, and rewrites the days of the report whose totals have moved.
 
     A late install or CRM record reaches back to any earlier day, which no windowed state can follow.
-    The digests can, and they are a small part of the feeds: no other events, and no single clicks.
-    Start the job again with a later run day to add the days that have finished since.
+    `plans.digests` tells how such rows are taken in.
     """
 
     feeds = RAW_TABLES
@@ -55,47 +45,35 @@ class FunnelReport(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         batch = materialize(batch, "feed-rows")
         raw = {spec: batch.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in RAW_TABLES}
+        new = self.funnel.under(self.funnel.rules).over(raw)
         change.append(QUARANTINE, quarantine(raw))
-        change.append(DIGESTS, _digest(self.funnel.over(raw).under(self.funnel.rules)), split_by="stage")
-
-        calendar = self.funnel.calendar
-        whole = self._funnel_from(change.read(DIGESTS))
-        if change.has(REPORT):
-            days = affected_days(whole, new=self._funnel_from(change.read_added(DIGESTS)))
-            days.update(days_between(date.fromisoformat(change.progress["run_day"]), calendar.last_day))
-            if days:
-                change.replace_partitions(REPORT, whole.on_days(days).report, "date", days)
-        else:
-            change.replace(REPORT, whole.report, split_by="date")
-        change.progress["run_day"] = str(calendar.run_day)
+        change.append(DIGEST, digests.digest_of(new), split_by="stage", clustered=True)
+        change.replace(TOTALS, self._new_totals(digests.daily_totals(new), change))
+        self._update_report(change)
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
         return store.read(REPORT)
 
-    def _funnel_from(self, digests: DataFrame) -> Funnel:
-        """The funnel that the rows behind some digests would have given together."""
-        part = {
-            stage: digests.where(F.col("stage") == stage).select(*columns) for stage, columns in DIGEST_COLUMNS.items()
-        }
-        return self.funnel.with_stages(
-            booking_events=part["booking_events"],
-            first_touch=keep_first(part["first_touch"], [DEVICE], INSTALL_ORDER, ["source", "ad_category"]),
-            web_bookings=_add_up(part["web_bookings"], "bookings"),
-            crm_records=part["crm_records"],
-            daily_installs=_add_up(part["daily_installs"], "installs"),
-            daily_traffic=_add_up(part["daily_traffic"], "clicks"),
-            spend=part["spend"],
-        )
-
-
-def _digest(funnel: Funnel) -> DataFrame:
-    parts = {stage: getattr(funnel, stage).select(*columns) for stage, columns in DIGEST_COLUMNS.items()}
-    return stack(*(rows.withColumn("stage", F.lit(stage)) for stage, rows in parts.items()))
-
-
-def _add_up(partial_sums: DataFrame, measure: str) -> DataFrame:
-    return partial_sums.groupBy(*(column for column in partial_sums.columns if column != measure)).agg(*sums(measure))
+    def _new_totals(self, totals: DataFrame, change: Change) -> DataFrame:
+        if self.store.has(TOTALS):
+            totals = stack(self.store.read(TOTALS), totals)
+            earlier, new = self.store.read(DIGEST), change.read_added(DIGEST)
+            if not is_small(earlier) and input_bytes(new) < RECOUNT_SHARE * input_bytes(earlier):
+                return digests.correct_bookings(self.funnel, totals, earlier, new)
+        return digests.recount_bookings(self.funnel, totals, change.read(DIGEST))
+
+    def _update_report(self, change: Change) -> None:
+        calendar, totals = self.calendar_now(), change.read(TOTALS)
+        report = digests.funnel_of_totals(Funnel(self.funnel.tables, calendar), totals).report
+        if self.store.has(REPORT):
+            last_run_day = date.fromisoformat(self.store.progress["run_day"])
+            days = differing_days(self.store.read(TOTALS), totals)
+            days.update(days_between(*sorted([last_run_day, calendar.run_day]))[:-1])
+            change.replace_partitions(REPORT, report, "date", days)
+        else:
+            change.replace(REPORT, report, split_by="date")
+        change.progress["run_day"] = str(calendar.run_day)
 
 
 def stream_funnel_report(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.jobs.crm_state import ORDER_STATES
 from funnelworks.jobs.publish import QUARANTINE
+from funnelworks.operators.differences import net_sums
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import crm
 from funnelworks.scratch import materialize, reusable
@@ -34,11 +35,11 @@ class OrderRevenue(StreamJob):
         if change.has(REVENUE):
             previous = reusable(ORDER_STATES.read(change, matching=states.select("id")), "previous-states")
             states = crm.merge_states(previous.unionByName(states))
-            totals = _move(change.read(REVENUE), gained=_totals(states), lost=_totals(previous))
+            totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), _totals(states)), lost=_totals(previous))
         else:
             totals = _totals(states)
         ORDER_STATES.upsert(change, states)
-        change.replace(REVENUE, totals)
+        change.replace(REVENUE, totals.where(F.col("orders") > 0))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
@@ -49,16 +50,6 @@ def _totals(states: DataFrame) -> DataFrame:
     return states.groupBy(*SPHERE_DAY).agg(*(total.alias(name) for name, total in crm.state_totals().items()))
 
 
-def _move(totals: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
-    measures = {name: kind for name, kind in totals.dtypes if name not in SPHERE_DAY}
-    return (
-        stack(totals, gained, lost.withColumns({name: -F.col(name) for name in measures}))
-        .groupBy(*SPHERE_DAY)
-        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in measures.items()))
-        .where(F.col("orders") > 0)
-    )
-
-
 def stream_order_revenue(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
 ) -> DataFrame:

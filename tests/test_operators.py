@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import pairwise
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.components import connected_components
+from funnelworks.operators.differences import differing_days, net_sums
 from funnelworks.operators.picking import keep_first, keep_last
 from funnelworks.operators.quantiles import median, quantile, ranked_histogram
 from funnelworks.operators.running import greatest, least, number_rows, running, total
 from funnelworks.operators.series import fill_days
 from funnelworks.operators.sessions import merge_sessions
-from funnelworks.operators.skew import hot_keys, null_safe_join, salted_join
+from funnelworks.operators.skew import fan_out_join, hot_keys, null_safe_join, salted_join
+from funnelworks.scratch import materialize
 from funnelworks.session import session_settings
 from funnelworks.sizing import ROWS_PER_TASK
 from funnelworks.sources.literals import small_frame
@@ -53,7 +56,7 @@ def test_picking_prefers_values_to_nulls_and_keeps_rows_whole(spark):
     assert_same_rows(keep_last(frame, ["key"], ["time", "name"], ["tag"]), [("k", 2, "😀", 3), (None, None, None, 5)])
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salting_does_not_change_a_join(spark, as_if_large, how, null_safe):
     key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 999 WHEN 2 THEN id END AS key"
@@ -71,6 +74,45 @@ def test_salting_spreads_even_identical_rows(spark, skewed):
     assert largest_share(salted_join(copies, lookup, ["key"])) < 0.08
 
 
+@pytest.mark.parametrize("rows_per_task", [4, 10_000], ids=["dealt out", "in one task"])
+def test_a_fan_out_pairs_every_copy_with_every_partner(spark, rows_per_task):
+    groups = [("hot", "a", 37), ("hot", "b", 1), ("cold", "c", 2), ("unknown", "d", 9), (None, "e", 6)]
+    partners = [("hot", 1), ("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)]
+    expected = [
+        (key, name, copies, value, copy)
+        for key, name, copies in groups
+        for value in [value for other, value in partners if key and other == key] or [None]
+        for copy in range(copies)
+    ]
+    with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        left = small_frame(spark, groups, "key string, name string, copies long")
+        assert_same_rows(fan_out_join(left, small_frame(spark, partners, "key string, value int"), ["key"]), expected)
+
+
+@pytest.mark.parametrize("groups", [1, 600], ids=["copies of one row", "different rows"])
+def test_the_pairs_of_one_key_are_spread(spark, skewed, groups):
+    left = spark.range(groups, numPartitions=1).selectExpr("0 AS key", "id AS name", f"{600 // groups}L AS copies")
+    partners = spark.range(ROWS // 600, numPartitions=1).selectExpr("0 AS key", "id AS value")
+    assert largest_share(fan_out_join(materialize(left, "left"), materialize(partners, "right"), ["key"])) < 0.08
+
+
+def test_net_sums_keep_types_and_nulls(spark):
+    ddl = "key string, orders int, value decimal(6,2)"
+    gained = small_frame(spark, [("a", 1, Decimal("1.50")), ("a", 2, None), (None, 1, None)], ddl)
+    totals = net_sums(["key"], gained, lost=small_frame(spark, [("a", 3, Decimal("0.25"))], ddl))
+    assert totals.dtypes == gained.dtypes
+    assert_same_rows(totals, [("a", 0, Decimal("1.25")), (None, 1, None)])
+
+
+def test_days_differ_by_a_changed_added_removed_or_repeated_row(spark):
+    def table(*rows):
+        return small_frame(spark, [(date(2022, 11, day), value) for day, value in rows], "date date, value string")
+
+    old = table((1, None), (1, "same"), (2, "old"), (3, "removed"), (5, "twice"))
+    new = table((1, "same"), (1, None), (2, "new"), (4, "added"), (5, "twice"), (5, "twice"))
+    assert {day.day for day in differing_days(old, new)} == {2, 3, 4, 5}
+
+
 def test_small_input_is_not_examined_for_hot_keys(spark):
     with session_settings(spark, {ROWS_PER_TASK: 5}):
         assert hot_keys(spark.range(100).selectExpr("1 AS key"), ["key"]) == {}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks import Calendar, Funnel, Tables, plain_sql
 from funnelworks.plans import queries
-from funnelworks.plans.blend import FACT_COLUMNS, REPEATED_WITHIN
+from funnelworks.plans.facts import FACT_COLUMNS, REPEATED_WITHIN
 from funnelworks.sources.schemas import INSTALLS, LOOKUP_TABLES, RAW_TABLES, InputError
 from funnelworks.terms import BOOKING_EVENT, PAID_LABEL, UNKNOWN_CHANNEL, UNKNOWN_SPHERE, UNPAID_LABEL
 from tests.building import HALLS, ROOMS, STUDIOS, at, booking, crm_record, event, install, write_tables

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -114,7 +115,11 @@ def test_a_newer_record_withdraws_what_its_order_contributed(spark, tmp_path, fe
     assert rows_of(Store(spark, tmp_path / "store").read(QUARANTINE).select("total")) == [("1e3",)]
 
 
-def test_the_report_is_corrected_by_late_rows_and_extended_by_a_later_run_day(feed):
+@pytest.mark.parametrize("recount_share", [0, math.inf], ids=["by a recount", "by a correction"])
+def test_the_report_is_corrected_by_late_rows_and_extended_by_a_later_run_day(feed, monkeypatch, recount_share):
+    monkeypatch.setattr("funnelworks.streaming.report.RECOUNT_SHARE", recount_share)
+    monkeypatch.setattr("funnelworks.streaming.report.is_small", lambda digest: False)
+
     def figures(report):
         return report.selectExpr("day(date)", "source", "bookings", "comission")
 

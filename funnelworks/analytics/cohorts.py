@@ -20,11 +20,6 @@ from funnelworks.terms import COMMISSION, DEVICE, MOBILE, MONEY
 REPEAT_WINDOW_DAYS = 30
 
 
-def acquired_in_period(funnel: Funnel) -> DataFrame:
-    """The first installs that fall on a finished day of the report."""
-    return funnel.first_touch.where(F.col("date").between(funnel.calendar.report_start, funnel.calendar.last_day))
-
-
 def install_cohort_retention(
     spark: SparkSession,
     data_dir: str,
@@ -39,7 +34,7 @@ def install_cohort_retention(
     active = funnel.events.select(DEVICE, "date").dropna().distinct().withColumn("is_active", F.lit(True))
     is_eligible = F.col("date") < calendar.run_day
     return (
-        acquired_in_period(funnel)
+        funnel.in_period(funnel.first_touch)
         .withColumns({"cohort_week": week_of("date"), "day_number": F.explode(F.lit(list(day_numbers)))})
         .withColumn("date", F.date_add("date", "day_number"))
         .join(active, [DEVICE, "date"], "left")
@@ -53,7 +48,7 @@ def install_to_booking_lag(spark: SparkSession, data_dir: str, calendar: Calenda
     """How many acquired devices go on to book, and how many seconds it takes them, by source and platform."""
     funnel = Funnel.open(spark, data_dir, calendar)
     keys = ["source", "ad_category"]
-    devices = reusable(acquired_in_period(funnel).select(DEVICE, "install_datetime", *keys), "cohort")
+    devices = reusable(funnel.in_period(funnel.first_touch).select(DEVICE, "install_datetime", *keys), "cohort")
     bookings = funnel.valid_bookings.where(F.col("date") < calendar.run_day).select(DEVICE, "event_datetime")
     first_bookings = (
         salted_join(reusable(bookings, "bookings"), devices, [DEVICE], "inner")

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.numbers import sum_or_zero
+from funnelworks.functions.numbers import ratio, sum_or_zero
+from funnelworks.functions.times import month_of
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import DAILY_STAGES, Funnel
 from funnelworks.plans.report import FUNNEL_MEASURES, finished_days
-from funnelworks.scratch import reusable
 from funnelworks.sources.schemas import CRM_ORDERS, WEB_SESSIONS
-from funnelworks.terms import MONEY, REPORT_CELL
+from funnelworks.terms import CHANNEL, CHANNEL_DAY, CLOSED, COMMISSION, MONEY, REPORT_CELL
 
 RESTATED_MEASURES = ("installs", "bookings", "closed", "comission")
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The report's daily totals beside those of its inputs: the drift from rounding and repeated matches."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    funnel = funnel.with_stages(**{stage: reusable(getattr(funnel, stage), stage) for stage in DAILY_STAGES})
+    funnel = Funnel.open(spark, data_dir, calendar).sharing(*DAILY_STAGES)
     unblended = stack(
         funnel.daily_traffic,
         funnel.daily_spend.withColumnRenamed("clicks", "ad_clicks"),
@@ -66,6 +65,28 @@ def order_reconciliation(spark: SparkSession, data_dir: str, calendar: Calendar
     )
 
 
+def revenue_reconciliation(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each source's monthly closed orders and commission as the report counts them, and with each order once.
+
+    The report counts more when an order is sent twice or cancelled after it closed, and less when a
+    booking lacks a timestamp.
+    """
+    funnel = Funnel.open(spark, data_dir, calendar).sharing("booking_events", "web_bookings", "first_touch")
+    reported = funnel.order_cells.selectExpr(*CHANNEL_DAY, "closed AS counted", "comission AS earned")
+    is_closed = F.col("status") == CLOSED
+    return (
+        funnel.in_period(stack(reported, funnel.credited_orders))
+        .groupBy(month_of("date").alias("month"), *CHANNEL)
+        .agg(
+            sum_or_zero("counted").alias("reported_closed"),
+            F.count_if(is_closed).alias("closed"),
+            sum_or_zero("earned").cast(COMMISSION).alias("reported_comission"),
+            sum_or_zero("comission").cast(COMMISSION).alias("comission"),
+        )
+        .withColumn("overstatement", ratio(F.col("reported_comission") - F.col("comission"), "comission"))
+    )
+
+
 def compare_rollups(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells that only one rollup has, or whose installs, bookings, closed orders or commission differ."""
     versions = [

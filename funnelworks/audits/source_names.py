@@ -5,15 +5,25 @@ Rows are counted per name first, so each rule is tried once per distinct name.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sum_where
-from funnelworks.functions.rules import CLICK_RULES, INSTALL_RULES, WEB_ORDER_RULES, WEB_VISIT_RULES, SourceRule
+from funnelworks.functions.rules import (
+    CLICK_RULES,
+    INSTALL_RULES,
+    WEB_ORDER_RULES,
+    WEB_VISIT_RULES,
+    RuleBook,
+    SourceRule,
+)
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources.schemas import INSTALLS, SOURCE_RULES, TRACKER_CLICKS, WEB_SESSIONS
+from funnelworks.terms import SPONSORED_POST_SOURCES
 
 
 def count_names(rows: DataFrame, column: str) -> DataFrame:
@@ -21,6 +31,17 @@ def count_names(rows: DataFrame, column: str) -> DataFrame:
     return named.groupBy(F.col(column).alias("name")).agg(F.count("*").alias("row_count"))
 
 
+def names_by_rule_set(funnel: Funnel) -> dict[str, DataFrame]:
+    """The names that each rule set is applied to, with their rows."""
+    sessions = funnel.usable(WEB_SESSIONS)
+    return {
+        INSTALL_RULES: count_names(funnel.usable(INSTALLS), "tracker_name"),
+        CLICK_RULES: count_names(funnel.usable(TRACKER_CLICKS), "tracker_name"),
+        WEB_ORDER_RULES: count_names(sessions.where(F.col("id").isNotNull()), "utm_source"),
+        WEB_VISIT_RULES: count_names(sessions, "utm_source"),
+    }
+
+
 def classified_names(funnel: Funnel) -> DataFrame:
     """Every tracker name and UTM tag with its rows, and the source that the rules for conversions and
     for clicks give it; null where they give none."""
@@ -41,30 +62,22 @@ def source_name_audit(spark: SparkSession, data_dir: str, calendar: Calendar = D
     """The names that no rule knows, and those whose clicks and conversions land under different sources."""
     unmapped = F.isnull("conversion_source") & F.isnull("click_source")
     conversion_source, click_source = F.coalesce("conversion_source", "name"), F.coalesce("click_source", "name")
-    return (
-        classified_names(Funnel.open(spark, data_dir, calendar))
-        .select(
-            "kind",
-            "name",
-            conversion_source.alias("conversion_source"),
-            click_source.alias("click_source"),
-            F.when(unmapped, "unmapped").when(conversion_source != click_source, "split").alias("finding"),
-            "row_count",
-        )
-        .where(F.col("finding").isNotNull())
+    finding = F.when(unmapped, "unmapped").when(conversion_source != click_source, "split")
+    return classified_names(Funnel.open(spark, data_dir, calendar)).select(
+        "kind",
+        "name",
+        conversion_source.alias("conversion_source"),
+        click_source.alias("click_source"),
+        # A filter on the finding would be pushed below the count, and try the rules on every raw row.
+        F.explode(F.array_compact(F.array(finding))).alias("finding"),
+        "row_count",
     )
 
 
 def source_rule_coverage(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The rows that each rule matches and that it decides; a rule that matches but never decides is hidden."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    sessions = funnel.usable(WEB_SESSIONS)
-    names_by_set = {
-        INSTALL_RULES: count_names(funnel.usable(INSTALLS), "tracker_name"),
-        CLICK_RULES: count_names(funnel.usable(TRACKER_CLICKS), "tracker_name"),
-        WEB_ORDER_RULES: count_names(sessions.where(F.col("id").isNotNull()), "utm_source"),
-        WEB_VISIT_RULES: count_names(sessions, "utm_source"),
-    }
+    names_by_set = names_by_rule_set(funnel)
     matches = stack(*(_matches(names, funnel.rules.of(rule_set)) for rule_set, names in names_by_set.items()))
     totals = matches.groupBy("rule_id").agg(
         F.sum("row_count").alias("matched_rows"), sum_where(F.col("place") == 0, "row_count").alias("won_rows")
@@ -78,6 +91,31 @@ def source_rule_coverage(spark: SparkSession, data_dir: str, calendar: Calendar
     )
 
 
+def compare_rules(funnel: Funnel, proposed: RuleBook) -> DataFrame:
+    """The names and rows that go from each old_source to each new_source; null where no rule matches."""
+    classified = []
+    for rule_set, names in names_by_rule_set(funnel).items():
+        names = funnel.rules.classify(names.withColumn("rule_set", F.lit(rule_set)), "name", None, old_source=rule_set)
+        classified.append(proposed.classify(names, "name", None, new_source=rule_set))
+    return (
+        stack(*classified)
+        .groupBy("rule_set", "old_source", "new_source")
+        .agg(F.count("*").alias("names"), F.sum("row_count").alias("row_count"))
+        .withColumn("is_moved", ~F.col("old_source").eqNullSafe(F.col("new_source")))
+    )
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    promoted: Collection[str] = SPONSORED_POST_SOURCES,
+) -> DataFrame:
+    """The traffic that would change its source if some sources' rules were tried first: a preview of a backfill."""
+    funnel = Funnel.open(spark, data_dir, calendar)
+    return compare_rules(funnel, funnel.rules.promote(promoted))
+
+
 def _matches(names: DataFrame, rules: list[SourceRule]) -> DataFrame:
     """One row per name and matching rule, with the rule's place among the name's matches."""
     name = F.col("name")

@@ -1,12 +1,6 @@
-WITH tested(rule_set, name) AS (
-    SELECT 'install', tracker_name FROM scan_installs
-    UNION ALL SELECT 'click', tracker_name FROM scan_tracker_clicks
-    UNION ALL SELECT 'web_order', utm_source FROM scan_web_sessions WHERE id IS NOT NULL
-    UNION ALL SELECT 'web_visit', utm_source FROM scan_web_sessions
-),
-hits AS (
+WITH hits AS (
     SELECT m.rule_id, m.rule_id = w.rule_id AS won
-    FROM tested
+    FROM names_by_rule_set
     JOIN rule_matches m USING (rule_set, name)
     JOIN winning_rules w USING (rule_set, name)
 )

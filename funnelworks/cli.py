@@ -14,11 +14,13 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar, today
 from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import merge_records
 from funnelworks.jobs.ledger_export import crm_orders_by_date
-from funnelworks.jobs.publish import publish_from_landing, publish_report
+from funnelworks.jobs.loads import loaded_tables
+from funnelworks.jobs.publish import publish_report
 from funnelworks.jobs.refresh import refresh_report
 from funnelworks.plans.funnel import Funnel
 from funnelworks.session import build_session
 from funnelworks.sources.feeds import read_feed
+from funnelworks.sources.landing import read_landing
 from funnelworks.sources.schemas import RAW_TABLES, InputError
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables
@@ -77,10 +79,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute the whole report and replace the stored one."""
-    if options.landing:
-        publish_from_landing(spark, options.landing, options.data, _calendar(options), options.store)
-    else:
-        publish_report(_funnel(spark, options), Store(spark, options.store))
+    publish_report(_funnel(spark, options), Store(spark, options.store))
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,9 +114,15 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(feeds, static, Store(spark, options.store), _calendar(options)).start(options.every).awaitTermination()
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the many small files that a stream has added to a stored table."""
+    with Store.existing(spark, options.store).commit() as change:
+        change.compact(options.table)
+
+
 def paths(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that hold a stored table; without a table, those that are no longer in use."""
-    store = Store(spark, options.store)
+    store = Store.existing(spark, options.store)
     for path in store.paths(options.table) if options.table else store.unused_paths():
         print(path)
 
@@ -127,7 +132,12 @@ def _calendar(options: argparse.Namespace) -> Calendar:
 
 
 def _funnel(spark: SparkSession, options: argparse.Namespace) -> Funnel:
-    return Funnel.open(spark, options.data, _calendar(options))
+    tables = Tables.from_folder(spark, options.data)
+    if options.loaded:
+        tables = loaded_tables(Store.existing(spark, options.loaded), tables)
+    if options.landing:
+        tables = tables.replacing(read_landing(spark, options.landing))
+    return Funnel(tables, _calendar(options))
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -148,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--lookback-start", default=DEFAULT_CALENDAR.lookback_start, help="default: %(default)s", **day)
     inputs.add_argument("--run-day", default=today(), help="default: today in UTC", **day)
 
+    raw = argparse.ArgumentParser(add_help=False)
+    origin = raw.add_mutually_exclusive_group()
+    origin.add_argument("--landing", help="take the raw tables from these CSV and JSON folders instead")
+    origin.add_argument("--loaded", help="take the raw tables from the store that `load` has filled instead")
+
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder that the job publishes to")
 
@@ -170,17 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     command = add(load, inputs, store)
     command.add_argument("--table", action="append", choices=[spec.name for spec in RAW_TABLES], help="default: all")
 
-    command = add(publish, inputs, store)
-    command.add_argument("--landing", help="take the raw tables from these CSV and JSON folders instead")
+    add(publish, inputs, raw, store)
+    add(refresh, inputs, raw, store)
 
-    add(refresh, inputs, store)
-
-    command = add(backfill, inputs, store)
+    command = add(backfill, inputs, raw, store)
     command.add_argument("--first-day", required=True, **day)
     command.add_argument("--last-day", required=True, **day)
     command.add_argument("--promote", nargs="+", default=[], metavar="SOURCE", help="try these sources' rules first")
 
-    add(merge_crm, inputs, store)
+    add(merge_crm, inputs, raw, store)
     add(export_ledger, inputs, store)
 
     command = add(stream, inputs, store)
@@ -189,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
+    command = add(compact, store)
+    command.add_argument("table")
+
     command = add(paths, store)
     command.add_argument("table", nargs="?")
     return parser

@@ -37,6 +37,11 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """The zoneless datetime that a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from `start` to `end`, with the fraction dropped."""
     return (as_column(end) - as_column(start)).cast("bigint")

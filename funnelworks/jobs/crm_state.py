@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.plans import crm
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
+from funnelworks.scratch import reusable
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.store import Store
 
@@ -23,6 +26,7 @@ def merge_records(records: DataFrame, store: Store) -> None:
     """
     states = crm.current_state(records)
     if store.has(ORDER_STATES.name):
+        states = reusable(states, "order-states")
         states = crm.merge_states(states.unionByName(ORDER_STATES.read(store, matching=states.select("id"))))
     with store.commit() as change:
         ORDER_STATES.upsert(change, states)
@@ -37,11 +41,12 @@ def crm_current_state(
 ) -> DataFrame:
     """Each order's latest CRM state, after merging all records into a stored table batch by batch.
 
-    Every batch is a commit of its own, which bounds the work that a stopped run loses.
+    The batches are stretches of days. Each is a commit of its own, which bounds what a stopped run loses.
     """
     records = Funnel.open(spark, data_dir, calendar).crm_records
-    records = materialize(records.withColumn("batch", F.pmod(F.xxhash64(*records.columns), F.lit(batches))), "crm")
     store = Store.at(spark, store_dir)
-    for batch in range(batches):
-        merge_records(records.where(F.col("batch") == batch), store)
+    stretch = (calendar.run_day - calendar.report_start) / batches
+    ends = [calendar.report_start + stretch * number for number in range(1, batches)]
+    for after, until in pairwise([calendar.lookback_start - timedelta(days=1), *ends, date.max]):
+        merge_records(records.where((F.col("date") > after) & (F.col("date") <= until)), store)
     return ORDER_STATES.read(store)

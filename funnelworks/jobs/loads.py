@@ -13,9 +13,18 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources import schemas
 from funnelworks.sources.store import Store
+from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import rejected_rows
 
 
+def loaded_tables(store: Store, others: Tables) -> Tables:
+    """`others`, with the tables that were loaded into `store` in place of the raw ones.
+
+    Each of their files holds a single day, so a job over a range of days skips all other files.
+    """
+    return others.replacing({spec: store.read(spec.name) for spec in schemas.RAW_TABLES if store.has(spec.name)})
+
+
 def _load(funnel: Funnel, spec: schemas.TableSpec, rows: DataFrame, store_dir: str | None) -> DataFrame:
     store = Store.at(rows.sparkSession, store_dir)
     with store.commit() as change:

@@ -1,4 +1,4 @@
-"""Differences between tables: correct stored sums, and find where two versions disagree."""
+"""Differences between tables: corrections of sums, rows not seen before, and days that have changed."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.stacking import stack
+from funnelworks.sizing import is_small
 
 
 def net_sums(keys: Sequence[str], gained: DataFrame, lost: DataFrame | None = None) -> DataFrame:
@@ -20,6 +21,17 @@ def net_sums(keys: Sequence[str], gained: DataFrame, lost: DataFrame | None = No
     return gained.groupBy(*keys).agg(*totals)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each row once that `seen` lacks, in a single shuffle. Nulls equal each other."""
+    if is_small(rows) and not is_small(seen):
+        # The hashes of a small batch keep nearly all of a large `seen` out of the shuffle.
+        row_hash = F.xxhash64(*rows.columns)
+        hashes = rows.select(row_hash.alias("_hash")).distinct().hint("broadcast")
+        seen = seen.join(hashes, row_hash == F.col("_hash"), "semi")
+    sightings = stack(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
+    return sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
+
+
 def differing_days(old: DataFrame, new: DataFrame) -> set[date]:
     """The values of `date` for which the two tables do not hold the same rows equally often."""
     surplus = net_sums(old.columns, new.selectExpr("*", "1L AS _rows"), old.selectExpr("*", "1L AS _rows"))

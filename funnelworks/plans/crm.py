@@ -88,8 +88,8 @@ def state_totals() -> dict[str, Column]:
     }
 
 
-def status_periods(records: DataFrame) -> DataFrame:
-    """The periods in which an order kept one status; valid_to is exclusive, and null for the last.
+def status_changes(records: DataFrame) -> DataFrame:
+    """One row per stretch of days in which an order kept one status, with the statuses before and after.
 
     Records are reduced to one per day first, so the windows see no more rows than there are days.
     """
@@ -100,6 +100,12 @@ def status_periods(records: DataFrame) -> DataFrame:
         .agg(F.max("status").alias("status"))
         .withColumn("previous_status", F.lag("status").over(by_day))
         .where(~F.col("status").eqNullSafe(F.col("previous_status")))
-        .withColumn("valid_to", F.lead("valid_from").over(by_day))
-        .select("id", "valid_from", "valid_to", "status", "previous_status", F.isnull("valid_to").alias("is_current"))
+        .withColumns({"valid_to": F.lead("valid_from").over(by_day), "next_status": F.lead("status").over(by_day)})
+    )
+
+
+def status_periods(records: DataFrame) -> DataFrame:
+    """Each order's periods of validity; valid_to is exclusive, and null for the current one."""
+    return status_changes(records).select(
+        "id", "valid_from", "valid_to", "status", "previous_status", F.isnull("valid_to").alias("is_current")
     )

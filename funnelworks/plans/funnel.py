@@ -57,6 +57,10 @@ class Funnel:
         vars(funnel).update(stages)
         return funnel
 
+    def sharing(self, *stages: str) -> Funnel:
+        """A funnel that computes the named stages once, for a query that reads them along several paths."""
+        return self.with_stages(**{stage: reusable(getattr(self, stage), stage) for stage in stages})
+
     def on_days(self, days: Collection[date]) -> Funnel:
         """A funnel whose report holds only the given days. The range of days reaches the file scans."""
         day = F.col("date")
@@ -76,6 +80,10 @@ class Funnel:
             self._usable[spec] = usable_rows(self.tables[spec], spec, self.calendar)
         return self._usable[spec]
 
+    def in_period(self, rows: DataFrame) -> DataFrame:
+        """The rows whose date is a finished day from the report start on."""
+        return rows.where(F.col("date").between(self.calendar.report_start, self.calendar.last_day))
+
     # The six inputs, validated and classified.
 
     @cached_property

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from funnelworks.sizing import is_small
 from funnelworks.sources.folders import TemporaryFolder
 
 _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +54,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     spark = frame.sparkSession
     path = f"{scratch_path(spark, purpose)}/rows"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def reusable(frame: DataFrame, purpose: str) -> DataFrame:
     """`frame`, ready to be read several times: materialized, unless recomputing it is cheaper."""
-    return frame if is_small(frame) else materialize(frame, purpose)
+    return frame if frame in _materialized or is_small(frame) else materialize(frame, purpose)

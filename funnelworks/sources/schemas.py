@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelworks.config import Calendar
 from funnelworks.functions.text_formats import AMOUNT, CODE, DAY, WHOLE_NUMBER, TextFormat
-from funnelworks.functions.times import day_of
+from funnelworks.functions.times import day_of, in_utc
+
+# Other types that a column may come in. A database has typed days and numbers where an export has text.
+ACCEPTED_TYPES = {
+    "bigint": r"(tiny|small)?int",
+    "string": r"(tiny|small|big)?int|decimal\(\d+,[0-4]\)|date|timestamp_ntz",
+}
 
 
 class InputError(ValueError):
@@ -51,16 +59,27 @@ class TableSpec:
         return day_of(self.received_at) if self.received_at else self.day()
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """The declared columns of `frame`. Fails if one is missing or has another type."""
-        found = dict(frame.dtypes)
+        """The declared columns of `frame`. Fails if one is missing, or cannot take its type without loss."""
+        if frame.dtypes == list(self.columns.items()):
+            return frame
+        found = {**dict.fromkeys(self.columns, "missing"), **dict(frame.dtypes)}
+        converted = {column: _without_loss(column, found[column], kind) for column, kind in self.columns.items()}
         problems = [
-            f"{column} is {found.get(column, 'missing')}, expected {kind}"
+            f"{column} is {found[column]}, expected {kind}"
             for column, kind in self.columns.items()
-            if found.get(column) != kind
+            if converted[column] is None
         ]
         if problems:
             raise InputError(f"{self.name}: " + "; ".join(problems))
-        return frame if list(found) == list(self.columns) else frame.select(*self.columns)
+        return frame.select(*(value.alias(column) for column, value in converted.items()))
+
+
+def _without_loss(column: str, found: str, wanted: str) -> Column | None:
+    if (found, wanted) == ("timestamp", "timestamp_ntz"):
+        return in_utc(column)
+    if found == wanted or re.fullmatch(ACCEPTED_TYPES.get(wanted, ""), found):
+        return F.col(column).cast(wanted)
+    return None
 
 
 APP_EVENTS = TableSpec(

@@ -139,6 +139,14 @@ class Store(Snapshot):
         """The store at `path`; without one, a new store in scratch space for a trial run."""
         return cls(spark, path or scratch_path(spark, "store"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Store:
+        """The store at `path`. Fails if nothing was ever committed there."""
+        store = cls(spark, path)
+        if store.version == 0:
+            raise InputError(f"{path} is not a store")
+        return store
+
     @contextmanager
     def commit(self, **progress: object) -> Iterator[Change]:
         """Publish everything that the block writes, and `progress`, at once; or nothing if it fails."""

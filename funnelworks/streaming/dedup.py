@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.times import WEEK, day_of, seconds
-from funnelworks.operators.skew import null_safe_join
+from funnelworks.operators.differences import unseen_rows
 from funnelworks.plans.events import EVENT_IDENTITY
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.sources.store import Change, Snapshot
@@ -39,10 +39,11 @@ class EventDedup(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         timely = batch.where(is_timely()).select(*EVENT_IDENTITY, day_of("event_datetime").alias("date"))
-        events = timely.distinct()
         if change.has(EVENTS):
             days = [row.date for row in timely.select("date").distinct().collect()]
-            events = null_safe_join(events, change.read(EVENTS, days), events.columns, "anti")
+            events = unseen_rows(timely, change.read(EVENTS, days))
+        else:
+            events = timely.distinct()
         change.append(EVENTS, events, split_by="date")
         change.append(UNTIMELY_EVENTS, batch.where(~is_timely()))
 

@@ -24,7 +24,7 @@ DELAYS = (0, 0, 1, -1, -0.5, 3600, 3600.5, 3601, 86401, 200_000, 604800, 604800.
 TRACKERS = (
     *("unknown", "UNKNOWN", "unknown ", "MyTarget", "MyTarget", "Яндекс.Директ", "ЯНДЕКС.ДИРЕКТ_QR", "яндекс-директ"),
     *("telegram_posev", "smm telegram-posev", "vk_agency", "vk_posev", "affiliate_vk", "april", "flyer_qr"),
-    *("", "Поиск", "other", UNKNOWN_CHANNEL, "🎸\njam", "～", "x" * 1500 + "vk"),
+    *("", "Поиск", "other", UNKNOWN_CHANNEL, '🎸\njam,\r\n"\0"', "～", "x" * 1500 + "vk"),
 )
 TAGS = ("yandex", "yandex", "Yandex", "yandex ", "VK_posev", "", "back\\slash", "Поиск", UNKNOWN_CHANNEL, None, None)
 EVENT_NAMES = (*[BOOKING_EVENT] * 4, "venue_view", "venue_view", "slot_select", "checkout_start", BOOKING_EVENT + " ")

@@ -53,6 +53,24 @@ def test_refresh_then_backfill(spark, tmp_path, run, capsys):
     assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["date=2022-11-01", "date=2022-11-02"]
 
 
+def test_the_report_is_published_from_loaded_tables(spark, tmp_path, run, empty_dir):
+    assert run("load", "--table", "tracker_clicks") == 0
+    arguments = ["publish", "--data", empty_dir, "--store", str(tmp_path / "mart"), "--loaded"]
+    assert [main([*arguments, str(tmp_path / name)]) for name in ("nowhere", "store")] == [1, 0]
+    assert rows_of(Store(spark, tmp_path / "mart").read(REPORT).select("source", "clicks")) == [("vk_ads", 1)] * 3
+
+
+@pytest.mark.parametrize("split_by", [None, "parity"])
+def test_compaction_keeps_the_rows_in_fewer_folders(spark, tmp_path, split_by):
+    for number in range(4):
+        with Store(spark, tmp_path).commit() as change:
+            change.append("numbers", spark.range(number, number + 1).selectExpr("id", "id % 2 AS parity"), split_by)
+    assert main(["compact", "numbers", "--store", str(tmp_path)]) == 0
+    store = Store(spark, tmp_path)
+    assert len(store.paths("numbers")) == (2 if split_by else 1)
+    assert_same_rows(store.read("numbers"), [(0, 0), (1, 1), (2, 0), (3, 1)])
+
+
 def test_jobs_on_the_crm_share_a_store(spark, tmp_path, run):
     assert [run("load", "--table", "crm_orders"), run("merge-crm"), run("export-ledger")] == [0, 0, 0]
     store = Store(spark, tmp_path / "store")

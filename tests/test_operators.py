@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.components import connected_components
-from funnelworks.operators.differences import differing_days, net_sums
+from funnelworks.operators.differences import differing_days, net_sums, unseen_rows
 from funnelworks.operators.picking import keep_first, keep_last
 from funnelworks.operators.quantiles import median, quantile, ranked_histogram
 from funnelworks.operators.running import greatest, least, number_rows, running, total
@@ -104,6 +104,14 @@ def test_net_sums_keep_types_and_nulls(spark):
     assert_same_rows(totals, [("a", 0, Decimal("1.25")), (None, 1, None)])
 
 
+@pytest.mark.parametrize("seen_rows", [10, 3_000_000], ids=["few seen", "far more seen than new"])
+def test_unseen_rows_come_once(spark, seen_rows):
+    seen = spark.range(seen_rows).selectExpr("nullif(id, 0) AS number", "CAST(NULL AS string) AS name")
+    rows = [(None, None), (1, None), (1, ""), (-1, None), (-1, None), (0, None)]
+    unseen = unseen_rows(small_frame(spark, rows, "number long, name string"), seen)
+    assert_same_rows(unseen, [(1, ""), (-1, None), (0, None)])
+
+
 def test_days_differ_by_a_changed_added_removed_or_repeated_row(spark):
     def table(*rows):
         return small_frame(spark, [(date(2022, 11, day), value) for day, value in rows], "date date, value string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from funnelworks import Calendar, Funnel, Tables, plain_sql
 from funnelworks.plans import queries
 from funnelworks.plans.facts import FACT_COLUMNS, REPEATED_WITHIN
+from funnelworks.session import session_settings
 from funnelworks.sources.schemas import INSTALLS, LOOKUP_TABLES, RAW_TABLES, InputError
 from funnelworks.terms import BOOKING_EVENT, PAID_LABEL, UNKNOWN_CHANNEL, UNKNOWN_SPHERE, UNPAID_LABEL
 from tests.building import HALLS, ROOMS, STUDIOS, at, booking, crm_record, event, install, write_tables
@@ -183,6 +184,15 @@ def test_a_missing_or_mistyped_column_is_reported(spark, awkward_dir):
         funnel.over({INSTALLS: broken}).usable(INSTALLS)
 
 
+def test_typed_columns_give_the_same_report_as_text(spark, awkward_dir):
+    funnel = Funnel.open(spark, awkward_dir)
+    typed = {spec: funnel.usable(spec) for spec in RAW_TABLES}
+    instant = F.expr("to_timestamp(concat(install_datetime, 'Z'))")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        typed[INSTALLS] = typed[INSTALLS].withColumn("install_datetime", instant)
+        assert_matches_sql(funnel.over(typed).report, awkward_dir, plain_sql.statement("funnel_report"))
+
+
 def test_only_stages_can_be_replaced(spark, awkward_dir):
     with pytest.raises(ValueError, match="first_tuoch"):
         Funnel.open(spark, awkward_dir).with_stages(first_tuoch=spark.range(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.plans import crm
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.store import Store
 
@@ -26,7 +26,7 @@ def merge_records(records: DataFrame, store: Store) -> None:
     """
     states = crm.current_state(records)
     if store.has(ORDER_STATES.name):
-        states = reusable(states, "order-states")
+        states = materialize(states, "order-states")
         states = crm.merge_states(states.unionByName(ORDER_STATES.read(store, matching=states.select("id"))))
     with store.commit() as change:
         ORDER_STATES.upsert(change, states)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.stacking import stack
+from funnelworks.scratch import reusable
 from funnelworks.sizing import ROWS_PER_TASK, is_small, shuffle_partitions, size_setting
 
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
@@ -17,6 +18,8 @@ SIGHTINGS_PER_TASK = 100
 SALTED_KEYS = 200
 # More salts per key than this many per shuffle partition would spread it no better.
 SALTS_PER_PARTITION = 8
+# Spark measures partitions in compressed bytes and so underrates copies. Each value gets this many to start with.
+WRITE_LANES = 8
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -62,10 +65,11 @@ def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
 
     Spark sizes tasks by what they read, so it would leave all pairs of a key to one task. Here the
     pairs are counted first, and the copies of a key with too many are dealt out to several tasks.
-    The pairs themselves are made after the last shuffle. Both inputs are read twice, so pass stored ones.
+    The pairs themselves are made after the last shuffle.
     """
+    groups, partners = reusable(groups, "groups"), reusable(partners, "partners")
+    hot = {} if is_small(groups) and is_small(partners) else _tasks_needed(_count_pairs(groups, partners, keys))
     last_copy = F.col("copies") - 1
-    hot = _tasks_needed(_count_pairs(groups, partners, keys))
     if not hot:
         return groups.join(partners, list(keys), "left").withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
 
@@ -95,7 +99,8 @@ def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
     """
     if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
-    return frame.hint("rebalance", column)
+    lane = F.spark_partition_id() % WRITE_LANES
+    return frame.withColumn("_lane", lane).hint("rebalance", column, "_lane").drop("_lane")
 
 
 def _count_pairs(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

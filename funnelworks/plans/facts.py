@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.running import running, total
-from funnelworks.operators.skew import salted_join
+from funnelworks.operators.skew import fan_out_join, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import blend, orders
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
+from funnelworks.scratch import materialize, reusable
 from funnelworks.sizing import shuffle_partitions
 from funnelworks.terms import CHANNEL_DAY, REPORT_CELL
 
@@ -30,13 +30,17 @@ REPEATED_WITHIN = {
     "cost": CHANNEL_DAY,
 }
 
+# An order group pairs with the ledger rows that agree with it in these columns.
+ORDER_PART = ("id", "crm_sphere")
+
 
 class FactTable:
     """A funnel's order rows blended with its app funnel and, unless left out, its traffic and spend."""
 
     def __init__(self, funnel: Funnel, with_traffic: bool = True, with_spend: bool = True) -> None:
-        self._ledger = materialize(funnel.crm_ledger, "ledger")
-        groups = orders.order_groups(funnel.conversion_groups.where("copies > 0"), self._ledger)
+        self._ledger = reusable(funnel.crm_ledger.withColumnRenamed("sphere", "crm_sphere"), "ledger")
+        conversions = funnel.conversion_groups.where(F.col("copies") > 0)
+        groups = orders.order_groups(conversions, self._ledger.withColumnRenamed("crm_sphere", "sphere"))
         self._groups = materialize(groups.drop(*OUTCOMES).withColumnRenamed("bookings", "ym_bookings"), "order-groups")
         self._cells = blend.blend_cells(
             self._groups.groupBy(*REPORT_CELL).agg(F.expr("sum(copies * rows_per_copy) AS order_rows")),
@@ -70,7 +74,7 @@ class FactTable:
         size = total(F.col("copies") * F.col("rows_per_copy"))
         groups = running(self._groups, REPORT_CELL, block, columns, include_current=False, in_earlier_groups=size)
 
-        line = F.row_number().over(Window.partitionBy("id", "sphere").orderBy("keydate", "status"))
+        line = F.row_number().over(Window.partitionBy(*ORDER_PART).orderBy("keydate", "status"))
         facts = _expand(self._cells.withColumns(in_earlier_cells), groups, self._ledger.withColumn("line", line))
         place = "coalesce(in_earlier_groups, 0) + coalesce(copy * rows_per_copy, 0) + coalesce(line, 1)"
         return facts.selectExpr(*FACT_COLUMNS, *(f"{name} + {place} AS {name}" for name in in_earlier_cells))
@@ -78,10 +82,10 @@ class FactTable:
 
 def _expand(cells: DataFrame, groups: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every order row with the measures of its cell, and the cells that have no orders."""
-    cells = materialize(cells, "cells")
+    cells = reusable(cells, "cells")
     has_orders = F.col("order_rows").isNotNull()
     groups = salted_join(groups, cells.where(has_orders), REPORT_CELL, null_safe=True)
-    return stack(orders.spell_out(groups, ledger, ["id", "crm_sphere"]), cells.where(~has_orders))
+    return stack(fan_out_join(groups, ledger, ORDER_PART), cells.where(~has_orders))
 
 
 def _fact_columns(facts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
 from funnelworks.plans import blend, bookings, crm, inputs, installs, orders, report, traffic
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import reusable
 from funnelworks.sources import schemas
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import usable_rows
@@ -193,7 +193,7 @@ class Funnel:
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return orders.order_rows(self.conversion_groups, materialize(self.crm_ledger, "ledger"))
+        return orders.order_rows(self.conversion_groups, self.crm_ledger)
 
     @cached_property
     def app_orders(self) -> DataFrame:

@@ -3,7 +3,7 @@
 The report pairs every conversion with every ledger row of its order, and so counts some orders
 several times. Each such pair is an *order row*. A placeholder id can have very many of them, so they
 are handled in groups (`order_groups`) and only made one by one for the queries that show them
-(`spell_out`). The analyses count each order once (`credit_once`).
+(`order_rows`). The analyses count each order once (`credit_once`).
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from funnelworks.operators.picking import keep_first
 from funnelworks.operators.skew import fan_out_join, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.crm import OUTCOMES
-from funnelworks.scratch import materialize
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
 APP_ORIGIN = "app"
@@ -76,18 +75,10 @@ def order_cells(groups: DataFrame) -> DataFrame:
     )
 
 
-def spell_out(groups: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The order rows: each copy in `groups` with each row of the stored `ledger` that shares its `keys`.
-
-    A conversion unknown to the CRM stays too.
-    """
-    groups = materialize(groups.where(F.col("copies") > 0), "order-groups")
-    return fan_out_join(groups, ledger.withColumnRenamed("sphere", "crm_sphere"), keys)
-
-
 def order_rows(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The order rows of conversion groups, with the venue category that the report gives each."""
-    rows = spell_out(conversions, ledger, ["id"])
+    """One row per conversion of a group and ledger row of its order; a conversion unknown to the CRM stays too."""
+    outcomes = ledger.select("id", F.col("sphere").alias("crm_sphere"), *OUTCOMES)
+    rows = fan_out_join(conversions.where(F.col("copies") > 0), outcomes, ["id"])
     return rows.select("id", *CHANNEL_DAY, _report_sphere().alias("spheres"), "bookings", *OUTCOMES)
 
 

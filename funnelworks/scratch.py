@@ -10,7 +10,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.sizing import is_small
+from funnelworks.sizing import inherit_size, is_small
 from funnelworks.sources.folders import TemporaryFolder
 
 _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
@@ -56,6 +56,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)
+    inherit_size(stored, frame)
     return stored
 
 

@@ -9,7 +9,9 @@ SMALL_INPUT_BYTES = "spark.funnelworks.smallInputBytes"
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = "spark.funnelworks.rowsPerTask"
 
-DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, ROWS_PER_TASK: 100_000}
+DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, ROWS_PER_TASK: 100_000}
+
+_inherited_bytes: dict[int, int] = {}
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
@@ -22,8 +24,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of the largest table that `frame` reads. This runs no job; an unknown size counts as huge."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return max(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(index) for index in range(leaves.size())]
+    return max(max(table.stats().sizeInBytes(), _inherited_bytes.get(table.semanticHash(), 0)) for table in tables)
+
+
+def inherit_size(table: DataFrame, origin: DataFrame) -> None:
+    """Let a stored intermediate count as large as its input: its own files say little, as copies compress so well."""
+    _inherited_bytes[table.semanticHash()] = input_bytes(origin)
 
 
 def is_small(frame: DataFrame) -> bool:

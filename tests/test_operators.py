@@ -126,6 +126,11 @@ def test_small_input_is_not_examined_for_hot_keys(spark):
         assert hot_keys(spark.range(100).selectExpr("1 AS key"), ["key"]) == {}
 
 
+def test_many_copies_are_not_taken_for_small_input(spark):
+    copies = materialize(spark.range(2_000_000).selectExpr("1 AS key"), "copies")
+    assert len(hot_keys(copies.where("key > 0"), ["key"])) == 1
+
+
 def test_a_full_join_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")

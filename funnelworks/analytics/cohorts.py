@@ -1,4 +1,4 @@
-"""What becomes of the devices that each source acquires: do they return, book, book again, and pay back?"""
+"""What becomes of the devices that each source acquires: do they return, book again, and pay back?"""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.numbers import ratio, sum_where
-from funnelworks.functions.times import DAY, month_of, week_of, whole_seconds_between
-from funnelworks.operators.quantiles import quantile, ranked_histogram
+from funnelworks.functions.numbers import ratio
+from funnelworks.functions.times import month_of, week_of
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import reusable
@@ -44,31 +43,6 @@ def install_cohort_retention(
     )
 
 
-def install_to_booking_lag(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """How many acquired devices go on to book, and how many seconds it takes them, by source and platform."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    keys = ["source", "ad_category"]
-    devices = reusable(funnel.in_period(funnel.first_touch).select(DEVICE, "install_datetime", *keys), "cohort")
-    bookings = funnel.valid_bookings.where(F.col("date") < calendar.run_day).select(DEVICE, "event_datetime")
-    first_bookings = (
-        salted_join(reusable(bookings, "bookings"), devices, [DEVICE], "inner")
-        .where(F.col("event_datetime") >= F.col("install_datetime"))
-        .groupBy(DEVICE)
-        .agg(F.min(whole_seconds_between("install_datetime", "event_datetime")).alias("lag"))
-    )
-    return (
-        ranked_histogram(devices.join(first_bookings, DEVICE, "left"), keys, "lag", devices=F.count("*"))
-        .groupBy(*keys)
-        .agg(
-            F.sum("devices").alias("devices"),
-            F.sum("frequency").alias("bookers"),
-            sum_where(F.col("lag") <= DAY, "frequency").alias("within_day"),
-            quantile("lag", 50).alias("lag_p50"),
-            quantile("lag", 90).alias("lag_p90"),
-        )
-    )
-
-
 def repeat_booking_rates(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of each source's new app customers that orders again on one of the next 30 days.
 

@@ -24,9 +24,8 @@ def link_devices(reports: DataFrame) -> DataFrame:
     return salted_join(real, shared, ["id"], "inner").select(F.col(DEVICE).alias("a"), "b")
 
 
-def device_identity_clusters(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Booking devices grouped into customers by the orders they share, with the source that came first."""
-    funnel = Funnel.open(spark, data_dir, calendar)
+def cluster_devices(funnel: Funnel) -> DataFrame:
+    """Each booking device with its cluster's least device id, size, and the source of its earliest install."""
     reports = materialize(funnel.valid_bookings.select("id", DEVICE).dropna().distinct(), "order-reports")
     linked = connected_components(link_devices(reports)).withColumnRenamed("node", DEVICE)
     members = (
@@ -41,3 +40,8 @@ def device_identity_clusters(spark: SparkSession, data_dir: str, calendar: Calen
         members, ["component"], ["install_datetime", DEVICE], ["source"], cluster_id=F.min(DEVICE), size=F.count("*")
     ).selectExpr("component", "cluster_id", "size AS cluster_size", "source AS cluster_source")
     return salted_join(members.select(DEVICE, "component"), clusters, ["component"], "inner").drop("component")
+
+
+def device_identity_clusters(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Booking devices grouped into customers by the orders they share, with the source that came first."""
+    return cluster_devices(Funnel.open(spark, data_dir, calendar))

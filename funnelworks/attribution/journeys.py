@@ -14,9 +14,6 @@ from funnelworks.plans.installs import INSTALL_ORDER, install_hour
 from funnelworks.scratch import reusable
 from funnelworks.terms import DEVICE
 
-# The channel of all sources that no install rule gives. It keeps the number of channels small.
-OTHER_CHANNEL = "other"
-
 
 def journey_touches(funnel: Funnel) -> DataFrame:
     """Each device's distinct installs up to its first valid booking, with their channel.
@@ -25,8 +22,7 @@ def journey_touches(funnel: Funnel) -> DataFrame:
     """
     first_bookings = funnel.valid_bookings.groupBy(DEVICE).agg(F.min("event_datetime").alias("booked_at"))
     installs = reusable(funnel.distinct_installs.where(F.col(DEVICE).isNotNull()), "installs")
-    source = F.col("source")
-    channel = F.when(source.isin(funnel.rules.sources(INSTALL_RULES)), source).otherwise(OTHER_CHANNEL)
+    channel = funnel.rules.channel(INSTALL_RULES, F.col("source"))
     return (
         salted_join(installs, first_bookings, [DEVICE])
         .where("booked_at IS NULL OR install_datetime <= booked_at")

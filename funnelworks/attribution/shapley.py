@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.attribution.journeys import OTHER_CHANNEL, journey_touches
+from funnelworks.attribution.journeys import journey_touches
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.rules import INSTALL_RULES
+from funnelworks.functions.rules import INSTALL_RULES, OTHER_CHANNEL
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources.literals import small_frame
 from funnelworks.terms import DEVICE

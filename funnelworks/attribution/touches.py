@@ -22,6 +22,7 @@ from funnelworks.plans.installs import INSTALL_ORDER
 from funnelworks.scratch import materialize, reusable
 from funnelworks.terms import DEVICE
 
+LAST_TOUCH_SECONDS = 30 * DAY
 # Under the position model the first and the last touch get this share each, and those between the rest.
 END_SHARE = 0.4
 # Decay weights double with each half-life. Within this many, they stay far inside the range of a double.
@@ -46,7 +47,7 @@ def last_touches(orders: DataFrame, installs: DataFrame, window: int) -> DataFra
 
 
 def last_touch_attribution(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, window: int = 30 * DAY
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, window: int = LAST_TOUCH_SECONDS
 ) -> DataFrame:
     """Each app order credited to the latest install in the 30 days before it, beside its first touch."""
     funnel = Funnel.open(spark, data_dir, calendar)

@@ -10,12 +10,37 @@ from funnelworks.functions.numbers import sum_or_zero, sum_where
 from funnelworks.functions.times import DAY, HOUR, WEEK, whole_seconds_between
 from funnelworks.operators.quantiles import quantile, ranked_histogram
 from funnelworks.operators.stacking import stack
-from funnelworks.sources.schemas import RAW_TABLES, TableSpec
+from funnelworks.sources.schemas import RAW_TABLES, InputError, TableSpec
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import is_in_period, is_rejected
 
 VERDICTS = ("rejected", "undated", "early", "usable")
 
+MAX_REJECTED_SHARE = 0.02
+
+
+def check_inputs(tables: Tables, calendar: Calendar, max_rejected_share: float = MAX_REJECTED_SHARE) -> None:
+    """Fail if a raw table has not delivered the last finished day, or has too many malformed rows.
+
+    The report cannot tell either from a quiet day, so run this before publishing. It needs no large shuffle.
+    """
+    summaries = [
+        tables[spec].agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count_if(~is_rejected(spec) & (spec.day() == calendar.last_day)).alias("last_day_rows"),
+            F.zeroifnull(F.avg(is_rejected(spec).cast("int"))).alias("rejected_share"),
+        )
+        for spec in RAW_TABLES
+    ]
+    problems = []
+    for table, last_day_rows, rejected_share in stack(*summaries).collect():
+        if not last_day_rows:
+            problems.append(f"{table} has no rows for {calendar.last_day}")
+        if rejected_share > max_rejected_share:
+            problems.append(f"{rejected_share:.1%} of {table} is malformed")
+    if problems:
+        raise InputError("; ".join(problems))
+
 
 def account_for_rows(raw: DataFrame, spec: TableSpec, calendar: Calendar) -> DataFrame:
     """One row that sorts all rows of a raw table into the four verdicts, and counts repeats and gaps."""

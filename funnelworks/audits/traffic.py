@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.functions.numbers import sum_or_zero, sums
+from funnelworks.functions.rules import CLICK_RULES
+from funnelworks.functions.times import day_of
 from funnelworks.operators.quantiles import median, ranked_histogram
 from funnelworks.operators.series import as_series
+from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
+from funnelworks.plans.inputs import classify_trackers
 from funnelworks.sources.schemas import TRACKER_CLICKS
+from funnelworks.terms import CHANNEL_DAY
+
+BURST_CLICKS = 20
+BURST_FACTOR = 5
 
 BASELINE_DAYS = 28
 # A day is anomalous beyond this many spreads from its baseline. The floor keeps quiet series quiet.
@@ -17,15 +26,11 @@ SPREADS_ALLOWED = 3
 MIN_SPREAD = 2
 
 
-def click_bursts(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, min_clicks: int = 20, factor: int = 5
-) -> DataFrame:
-    """The minutes in which a link got many clicks, and several times those of its median busy minute."""
+def find_bursts(click_rows: DataFrame, min_clicks: int = BURST_CLICKS, factor: int = BURST_FACTOR) -> DataFrame:
+    """The minutes with at least `min_clicks` on a link, and `factor` times those of its median busy minute."""
     minute_start = F.expr("click_datetime - make_dt_interval(0, 0, 0, extract(SECOND FROM click_datetime))")
     minutes = (
-        Funnel.open(spark, data_dir, calendar)
-        .usable(TRACKER_CLICKS)
-        .where(F.col("tracker_name").isNotNull())
+        click_rows.where(F.col("tracker_name").isNotNull())
         .groupBy("tracker_name", minute_start.alias("minute_start"))
         .agg(F.count("*").alias("clicks"))
     )
@@ -40,6 +45,25 @@ def click_bursts(
     return crowded.join(usual, "tracker_name").where(clicks >= factor * F.col("usual_clicks"))
 
 
+def click_bursts(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The minutes in which a tracking link was flooded: it got many clicks, and far more than it usually does."""
+    return find_bursts(Funnel.open(spark, data_dir, calendar).usable(TRACKER_CLICKS))
+
+
+def flood_adjusted_clicks(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Daily clicks per source and platform, and what is left when each flooded minute counts as a usual one."""
+    funnel = Funnel.open(spark, data_dir, calendar)
+    floods = find_bursts(funnel.usable(TRACKER_CLICKS)).withColumns(
+        {"date": day_of("minute_start"), "flood_clicks": F.col("clicks") - F.ceil("usual_clicks")}
+    )
+    return (
+        stack(funnel.daily_clicks, classify_trackers(floods.drop("clicks"), funnel.rules, CLICK_RULES))
+        .groupBy(*CHANNEL_DAY)
+        .agg(*sums("clicks"), sum_or_zero("flood_clicks").alias("flood_clicks"))
+        .withColumn("adjusted_clicks", F.col("clicks") - F.col("flood_clicks"))
+    )
+
+
 def find_anomalies(daily_traffic: DataFrame, calendar: Calendar) -> DataFrame:
     """Judge each day of each source and platform against the median of the days before it.
 

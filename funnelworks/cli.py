@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import catalog
+from funnelworks.audits.inputs import MAX_REJECTED_SHARE, check_inputs
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, today
 from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import merge_records
@@ -54,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in catalog.queries().items():
             print(f"{name:30} {catalog.summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("funnelworks").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(options.master, dict(options.conf)), options)
     except InputError as error:
@@ -71,6 +75,11 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=40)
 
 
+def check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fail unless every raw table has delivered the last finished day, with few malformed rows."""
+    check_inputs(_funnel(spark, options).tables, _calendar(options), options.max_rejected_share)
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw tables into validated tables that are split by date."""
     for table in options.table or [spec.name for spec in RAW_TABLES]:
@@ -182,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     command.add_argument("--rows", type=int, default=20, help="rows to show without --out")
 
+    command = add(check, inputs, raw)
+    command.add_argument("--max-rejected-share", type=float, default=MAX_REJECTED_SHARE, help="default: %(default)s")
+
     command = add(load, inputs, store)
     command.add_argument("--table", action="append", choices=[spec.name for spec in RAW_TABLES], help="default: all")
 

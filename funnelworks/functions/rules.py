@@ -13,6 +13,8 @@ CLICK_RULES = "click"
 WEB_ORDER_RULES = "web_order"
 WEB_VISIT_RULES = "web_visit"
 
+OTHER_CHANNEL = "other"
+
 # Rules are hand-written configuration that becomes part of the plan, so their number is checked.
 MAX_RULES = 5000
 
@@ -68,6 +70,10 @@ class RuleBook:
         """The distinct source codes that a rule set gives, by code point."""
         return sorted({rule.source for rule in self.of(rule_set)})
 
+    def channel(self, rule_set: str, source: Column) -> Column:
+        """The source if the rule set gives it, else `OTHER_CHANNEL`. Unlike sources, channels are few."""
+        return F.when(source.isin(self.sources(rule_set)), source).otherwise(OTHER_CHANNEL)
+
     def promote(self, sources: Collection[str]) -> RuleBook:
         """Try the rules for `sources` before all others, so that broader rules cannot hide them."""
         return RuleBook(sorted(self.rules, key=lambda rule: rule.source not in sources))

@@ -11,6 +11,7 @@ Where all tables arrive as feeds of files, `streaming.report` reads nothing but
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -26,6 +27,8 @@ from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
 RECEIVED_BOOKINGS = "received_bookings"
 
 
@@ -57,6 +60,7 @@ def take_in_bookings(events: DataFrame, run_day: date, change: Change) -> DataFr
     until = max(since, run_day)
     earlier_rows, rows = events.agg(F.count_if(arrival < since), F.count_if(arrival < until)).first()
     if earlier_rows != taken["rows"]:
+        log.info("reading the whole event log, which is new or has changed before %s", since)
         change.replace(RECEIVED_BOOKINGS, bookings.where(arrival < until))
     elif rows > earlier_rows:
         change.append(RECEIVED_BOOKINGS, bookings.where((arrival >= since) & (arrival < until)))

@@ -39,15 +39,17 @@ def fit_rate(training: DataFrame, features: Sequence[Column], count: Column) ->
 
 
 def _fit(training: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    features = [feature.cast("double") for feature in features]
-    examples = training.select(F.array(*features).alias("features"), label.cast("double").alias("label"))
-    examples = materialize(examples, "examples")
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        # Without examples, or with a single outcome, there is nothing to tell apart.
-        return F.lit(lowest or 0.0)
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(
-        examples.withColumn("features", array_to_vector("features"))
-    )
-    score = model.intercept + sum(feature * weight for feature, weight in zip(features, model.coefficients.tolist()))
+    inputs = {f"x{position}": feature.cast("double") for position, feature in enumerate(features)}
+    columns = {**inputs, "label": label.cast("double")}
+    examples = materialize(training.select(*(value.alias(name) for name, value in columns.items())), "examples")
+    summary = examples.selectExpr("avg(label) AS mean", *(f"min({name}) < max({name}) AS {name}" for name in columns))
+    varies = summary.first()
+    # A constant input, such as a source that no example came from, would make the equations singular.
+    used = [name for name in inputs if varies[name]]
+    if not (used and varies["label"]):
+        return F.lit(varies["mean"] or 0.0)
+
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4)
+    model = regression.fit(examples.select(array_to_vector(F.array(*used)).alias("features"), "label"))
+    score = model.intercept + sum(inputs[name] * weight for name, weight in zip(used, model.coefficients.tolist()))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)

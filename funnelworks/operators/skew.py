@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from funnelworks.operators.stacking import stack
 from funnelworks.scratch import reusable
 from funnelworks.sizing import ROWS_PER_TASK, is_small, shuffle_partitions, size_setting
 
+log = logging.getLogger(__name__)
+
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
 SIGHTINGS_PER_TASK = 100
 # This many of the hottest keys are salted. All others take the ordinary path of the same join.
@@ -113,6 +116,8 @@ def _tasks_needed(rows_per_key: DataFrame) -> dict[int, int]:
     spark = rows_per_key.sparkSession
     rows_per_task, most = size_setting(spark, ROWS_PER_TASK), SALTS_PER_PARTITION * shuffle_partitions(spark)
     hottest = rows_per_key.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(SALTED_KEYS)
+    if hottest:
+        log.info("spreading %d hot keys, the largest with about %d rows", len(hottest), hottest[0].rows)
     return {key: min(math.ceil(rows / rows_per_task), most) for key, rows in hottest}
 
 

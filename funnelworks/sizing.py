@@ -39,6 +39,9 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) < size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored lookup table for broadcast if its files are small; otherwise it joins by shuffle."""
-    return lookup.hint("broadcast") if is_small(lookup) else lookup
+def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark a stored lookup table for broadcast if its files are small; otherwise it joins by shuffle.
+
+    For a computed lookup, `bounded_by` is the stored table that it has about one row per row of.
+    """
+    return lookup.hint("broadcast") if is_small(lookup if bounded_by is None else bounded_by) else lookup

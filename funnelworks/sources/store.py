@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ from funnelworks.session import session_settings
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.schemas import InputError
 
+log = logging.getLogger(__name__)
+
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -121,6 +124,7 @@ class Change(Snapshot):
         else:
             (rows if clustered else cluster_for_write(rows, split_by)).write.partitionBy(split_by).parquet(target.path)
             added = [f"{name}/{child}" for child in target.names() if child.startswith(f"{split_by}=")]
+        log.info("wrote %d folders of %s and kept %d", len(added), table, len(kept))
         self._added[table], folders = added, kept + added
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "split_by": split_by, "folders": folders}
 
@@ -157,6 +161,7 @@ class Store(Snapshot):
         if (state["tables"], state["progress"]) != (self._state["tables"], self.progress):
             self._commits.publish_text(f"{state['version']:09d}.json", json.dumps(state))
             self._state = state
+            log.info("published version %d of %s: %s", self.version, self.path, progress)
 
     def unused_paths(self) -> list[str]:
         """Version folders that no current table uses. Clear them only while no job is writing."""

@@ -6,10 +6,12 @@ from datetime import date, timedelta
 
 from funnelworks import DEFAULT_CALENDAR
 from funnelworks.audits.payloads import payload_parse_audit
+from funnelworks.audits.reconciliation import revenue_reconciliation
+from funnelworks.audits.spend import unmatched_spend
 from funnelworks.audits.traffic import click_bursts, traffic_anomalies
 from funnelworks.config import days_between
 from funnelworks.terms import BOOKING_EVENT
-from tests.building import at, event, write_tables
+from tests.building import ROOMS, at, booking, crm_record, event, write_tables
 from tests.comparing import assert_same_rows
 
 PAYLOAD_OUTCOMES = [
@@ -80,3 +82,23 @@ def test_a_missing_day_is_a_drop_and_a_flood_a_spike(spark, tmp_path):
             (date(2023, 2, 28), None, "web", 0, 100.0, 0.0, "drop"),
         ],
     )
+
+
+def test_misspelt_spend_is_traced_to_its_source(spark, tmp_path):
+    spend = [("2022-11-01", source, "ios", "1", "5") for source in ("mytarget", " My-Target", "БАННЕРЫ", "radio")]
+    data_dir = write_tables(tmp_path, ad_spend=spend, tracker_clicks=[(at("2022-11-01"), "MyTarget")])
+    assert_same_rows(
+        unmatched_spend(spark, data_dir).select("source", "unmatched_cost", "likely_source"),
+        [(" My-Target", 5, "mytarget"), ("БАННЕРЫ", 5, "mytarget"), ("radio", 5, None)],
+    )
+
+
+def test_a_resent_booking_and_a_late_cancellation_overstate_the_commission(spark, tmp_path):
+    resent, cancelled = "1" * 12, "2" * 12
+    records = [(resent, "2022-11-02", 10), (cancelled, "2022-11-02", 10), (cancelled, "2022-11-05", 11)]
+    data_dir = write_tables(
+        tmp_path,
+        app_events=[booking("d", "2022-11-01", ROOMS, order) for order in (resent, resent, cancelled)],
+        crm_orders=[crm_record(*record, ROOMS, 1000) for record in records],
+    )
+    assert_same_rows(revenue_reconciliation(spark, data_dir), [(date(2022, 11, 1), None, None, 3, 1, 372, 124, 2.0)])

@@ -83,6 +83,14 @@ def test_a_stream_consumes_its_feed_and_stops(spark, tmp_path, run):
     assert DailyClicks.result(Store(spark, tmp_path / "store")).count() == 3
 
 
+def test_the_check_names_missing_days_and_malformed_tables(spark, awkward_dir, capsys):
+    assert main(["check", "--data", awkward_dir, "--run-day", "2023-03-01", "--max-rejected-share", "0.9"]) == 0
+    assert main(["check", "--data", awkward_dir, "--run-day", "2023-03-05"]) == 1
+    complaint = capsys.readouterr().err
+    assert "installs has no rows for 2023-03-04" in complaint
+    assert "of ad_spend is malformed" in complaint and "of installs is malformed" not in complaint
+
+
 def test_bad_input_ends_in_a_message_and_a_failure(tmp_path, run, capsys):
     assert run("publish", "--landing", str(tmp_path / "nowhere")) == 1
     assert "has no folder for app_events" in capsys.readouterr().err

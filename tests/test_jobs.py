@@ -16,7 +16,7 @@ from funnelworks.jobs.crm_state import ORDER_STATES, merge_records
 from funnelworks.jobs.ledger_export import LEDGER, crm_orders_by_date
 from funnelworks.jobs.loads import load_ad_spend
 from funnelworks.jobs.publish import QUARANTINE, REPORT, publish_from_landing, publish_report
-from funnelworks.jobs.refresh import funnel_report_refresh, refresh_report
+from funnelworks.jobs.refresh import RECEIVED_BOOKINGS, funnel_report_refresh, refresh_report
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
 from funnelworks.sources.schemas import AD_SPEND, APP_EVENTS, RAW_TABLES, InputError
@@ -153,6 +153,20 @@ def test_a_refresh_starts_afresh_when_history_was_altered(spark, tmp_path, alter
     assert_matches_sql(store.read(REPORT), data_dir, plain_sql.statement("funnel_report"))
 
 
+def test_a_refresh_stores_each_received_booking_once(spark, tmp_path):
+    def sent(order: int, received: str) -> tuple:
+        return booking("d", "2022-11-01 10:00", ROOMS, f"{order:012d}", received=received)
+
+    log = [sent(1, "2022-11-01 10:00"), sent(2, "2022-11-03 09:00"), (*sent(3, "")[:-1], None)]
+    late, backdated = sent(4, "2022-11-03 18:00"), sent(5, "2022-11-02 10:00")
+    store = Store(spark, tmp_path / "store")
+    for day, rows, folders in [(3, log, 1), (4, [*log, late], 2), (5, [*log, late, backdated], 1)]:
+        calendar = replace(DEFAULT_CALENDAR, run_day=date(2022, 11, day))
+        refresh_report(Funnel.open(spark, write_tables(tmp_path / str(day), app_events=rows), calendar), store)
+        assert rows_of(store.read(REPORT).select("bookings")) == [(len(rows),)]
+        assert len(store.paths(RECEIVED_BOOKINGS)) == folders
+
+
 def test_three_daily_runs_end_in_the_full_report(spark, awkward_dir, tmp_path):
     stored = funnel_report_refresh(spark, awkward_dir, store_dir=str(tmp_path))
     assert Store(spark, tmp_path).progress["finished_runs"] == ["2023-02-27", "2023-02-28", "2023-03-01"]

@@ -135,6 +135,16 @@ def test_the_report_is_corrected_by_late_rows_and_extended_by_a_later_run_day(fe
     assert_same_rows(figures(report), [(1, "Сами", 1, 0), (2, UNKNOWN_CHANNEL, 1, 124), (3, UNKNOWN_CHANNEL, 1, 0)])
 
 
+def test_the_run_day_of_a_running_job_moves_on_with_the_clock(spark, tmp_path, empty_dir, monkeypatch):
+    (tmp_path / "feed").mkdir()
+    streams = {TRACKER_CLICKS: read_feed(spark, str(tmp_path / "feed"), TRACKER_CLICKS)}
+    job = DailyClicks(streams, Tables.from_folder(spark, empty_dir), Store(spark, tmp_path / "store"), DEFAULT_CALENDAR)
+    monkeypatch.setattr("funnelworks.streaming.job.today", lambda: date(2030, 1, 1))
+    job.start(every="1 hour").stop()
+    monkeypatch.setattr("funnelworks.streaming.job.today", lambda: date(2030, 1, 3))
+    assert job.calendar_now().run_day == date(2023, 3, 3)
+
+
 def test_the_streamed_report_equals_the_batch_report(spark, awkward_dir, tmp_path):
     streamed = stream_funnel_report(spark, awkward_dir, store_dir=str(tmp_path))
     assert Store(spark, tmp_path).progress["batch"] >= 2

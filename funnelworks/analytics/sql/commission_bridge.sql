@@ -1,7 +1,7 @@
 WITH periods AS (
     SELECT source, ad_category,
-           coalesce(sum(COLUMNS(['clicks', 'orders', 'comission'])) FILTER (date < DATE '$run_day' - 28), 0) AS "old_\0",
-           coalesce(sum(COLUMNS(['clicks', 'orders', 'comission'])) FILTER (date >= DATE '$run_day' - 28), 0) AS "new_\0"
+           coalesce(sum(COLUMNS('^clicks|orders|comission')) FILTER (date < DATE '$run_day' - 28), 0) AS "old_\0",
+           coalesce(sum(COLUMNS('^clicks|orders|comission')) FILTER (date >= DATE '$run_day' - 28), 0) AS "new_\0"
     FROM exact_funnel_report
     WHERE date >= DATE '$run_day' - 56
     GROUP BY source, ad_category

@@ -3,30 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.operators.running import number_rows
+from funnelworks.operators.sorting import sort_and_number
+from funnelworks.plans.crm import LEDGER_KEY
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
 from funnelworks.sources.store import Store
 
 LEDGER = "ledger"
-BLOCKS_PER_DAY = 256
-
-
-def number_lines(ledger: DataFrame) -> DataFrame:
-    """Number the ledger's rows from 1 by day. Each day is numbered in hashed blocks, as it may be huge."""
-    block = F.struct("keydate", F.pmod(F.xxhash64("id", "status"), F.lit(BLOCKS_PER_DAY)).alias("block"))
-    return number_rows(ledger, [], block, ["id", "status"], "line_number").select("line_number", *ledger.columns)
 
 
 def crm_orders_by_date(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
 ) -> DataFrame:
     """Export the CRM ledger to files that, taken in order of name, run in order of day."""
-    ledger = materialize(Funnel.open(spark, data_dir, calendar).crm_ledger, "ledger")
+    ledger = Funnel.open(spark, data_dir, calendar).crm_ledger
     store = Store.at(spark, store_dir)
     with store.commit() as change:
-        change.replace(LEDGER, number_lines(ledger).orderBy("keydate", "line_number"))
+        # Sorting by the whole key lets a very busy day span several files.
+        change.replace(LEDGER, sort_and_number(ledger, ["keydate", *LEDGER_KEY], "line_number"))
     return store.read(LEDGER)

@@ -21,11 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named after one of its nodes. Every pass is written to scratch space, which keeps
     the plan short and lets the work survive the loss of executors.
     """
-    edges = materialize(edges.where("a != b"), "edges")
+    edges = _store_edges(edges)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_lowest_neighbours(edges, seed=len(passes)), "merges"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
+        edges = _store_edges(_contract(edges, passes[-1]))
 
     components = passes.pop()
     for merges in reversed(passes):
@@ -48,5 +48,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = salted_join(edges, merges.toDF(end, f"new_{end}"), [end], "inner")
-    remaining = edges.where("new_a != new_b")
-    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return edges.selectExpr("new_a AS a", "new_b AS b")
+
+
+def _store_edges(edges: DataFrame) -> DataFrame:
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(undirected.distinct(), "edges", is_distinct=True)

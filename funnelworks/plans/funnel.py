@@ -16,7 +16,7 @@ from funnelworks.scratch import reusable
 from funnelworks.sources import schemas
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import usable_rows
-from funnelworks.terms import CHANNEL_DAY, DEVICE
+from funnelworks.terms import DEVICE
 
 # A day of the report depends on that day's rows of these stages, and on all installs and CRM records.
 DAILY_STAGES = ("booking_events", "web_bookings", "daily_installs", "daily_traffic", "daily_spend")
@@ -34,6 +34,7 @@ class Funnel:
         self.calendar = calendar
         self._rules = rules
         self._usable: dict[schemas.TableSpec, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> Funnel:
@@ -41,11 +42,11 @@ class Funnel:
         return cls(Tables.from_folder(spark, data_dir), calendar)
 
     def over(self, frames: Mapping[schemas.TableSpec, DataFrame]) -> Funnel:
-        """The same funnel over other rows for some of the tables, such as one batch of a feed."""
+        """A fresh funnel over other rows for some of the tables, such as one batch of a feed."""
         return Funnel(self.tables.replacing(frames), self.calendar, self._rules)
 
     def under(self, rules: RuleBook) -> Funnel:
-        """The same funnel under other source rules."""
+        """A fresh funnel under other source rules."""
         return Funnel(self.tables, self.calendar, rules)
 
     def with_stages(self, **stages: DataFrame) -> Funnel:
@@ -54,7 +55,8 @@ class Funnel:
         if unknown:
             raise ValueError(f"not stages of the funnel: {', '.join(unknown)}")
         funnel = Funnel(self.tables, self.calendar, self._rules)
-        vars(funnel).update(stages)
+        funnel._given = self._given | stages
+        vars(funnel).update(funnel._given)
         return funnel
 
     def sharing(self, *stages: str) -> Funnel:
@@ -65,8 +67,7 @@ class Funnel:
         """A funnel whose report holds only the given days. The range of days reaches the file scans."""
         day = F.col("date")
         wanted = day.between(min(days), max(days)) & day.isin(*days) if days else F.lit(False)
-        daily = {stage: getattr(self, stage).where(wanted) for stage in DAILY_STAGES}
-        return self.with_stages(**daily, first_touch=self.first_touch, crm_records=self.crm_records)
+        return self.with_stages(**{stage: getattr(self, stage).where(wanted) for stage in DAILY_STAGES})
 
     @property
     def rules(self) -> RuleBook:

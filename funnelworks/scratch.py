@@ -49,17 +49,29 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` now into shared scratch space, where it outlives the loss of any executor."""
+def materialize(frame: DataFrame, purpose: str, is_distinct: bool = False) -> DataFrame:
+    """Compute `frame` now into shared scratch space, where it outlives the loss of any executor.
+
+    The result counts as large if the input did. With `is_distinct` its own files decide, as they hide no copies.
+    """
     spark = frame.sparkSession
     path = f"{scratch_path(spark, purpose)}/rows"
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)
-    inherit_size(stored, frame)
+    if not is_distinct:
+        inherit_size(stored, frame)
     return stored
 
 
+def pin_partitions(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but the partitions and the order of their rows stay exactly as they are."""
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def reusable(frame: DataFrame, purpose: str) -> DataFrame:
     """`frame`, ready to be read several times: materialized, unless recomputing it is cheaper."""
     return frame if frame in _materialized or is_small(frame) else materialize(frame, purpose)

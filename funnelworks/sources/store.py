@@ -98,7 +98,7 @@ class Change(Snapshot):
             return
         replaced = set(_in_partitions(self._folders(table), partitions))
         kept = [folder for folder in self._folders(table) if folder not in replaced]
-        self._write(table, rows.where(F.col(split_by).isin(*partitions)), split_by, kept)
+        self._write(table, rows.where(F.col(split_by).isin(*map(str, partitions))), split_by, kept)
 
     def compact(self, table: str) -> None:
         """Store a table's rows anew in few files, in place of the many that appending leaves."""

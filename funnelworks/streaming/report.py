@@ -45,7 +45,7 @@ class FunnelReport(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         batch = materialize(batch, "feed-rows")
         raw = {spec: batch.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in RAW_TABLES}
-        new = self.funnel.under(self.funnel.rules).over(raw)
+        new = Funnel(self.funnel.tables.replacing(raw), self.funnel.calendar, self.funnel.rules)
         change.append(QUARANTINE, quarantine(raw))
         change.append(DIGEST, digests.digest_of(new), split_by="stage", clustered=True)
         change.replace(TOTALS, self._new_totals(digests.daily_totals(new), change))

@@ -9,7 +9,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from funnelworks import DEFAULT_CALENDAR
 from funnelworks.config import days_between

@@ -21,11 +21,12 @@ from funnelworks.operators.running import greatest, least, number_rows, running,
 from funnelworks.operators.series import fill_days
 from funnelworks.operators.sessions import merge_sessions
 from funnelworks.operators.skew import fan_out_join, hot_keys, null_safe_join, salted_join
+from funnelworks.operators.sorting import sort_and_number
 from funnelworks.scratch import materialize
 from funnelworks.session import session_settings
 from funnelworks.sizing import ROWS_PER_TASK
 from funnelworks.sources.literals import small_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 ROWS = 60_000
 
@@ -157,6 +158,13 @@ def test_numbering_spreads_a_hot_key(skewed):
     assert numbered.where("number != if(key = 0, position div 3 + 1, 1)").isEmpty()
 
 
+def test_a_sort_numbers_its_rows_without_gathering_a_hot_key(skewed):
+    numbered = sort_and_number(skewed, ["key", "position"], "number")
+    assert largest_share(numbered) < 0.08
+    rows = rows_of(numbered)
+    assert rows == [(number, *row) for number, row in enumerate(sorted(rows_of(skewed)), start=1)]
+
+
 @pytest.mark.parametrize("few_values", [False, True])
 def test_quantiles_are_exact(spark, few_values):
     generator = random.Random(1)

@@ -67,6 +67,14 @@ def test_replacing_partitions_empties_those_without_rows_and_leaves_the_others(s
     assert store.read("facts", [THIRD]).dtypes == [("date", "date"), ("value", "string")]
 
 
+def test_partitions_may_be_of_any_year(spark, store):
+    days = [date.min, date(999, 1, 1), date(1582, 10, 10), date.max]
+    for value in ("old", "new"):
+        with store.commit() as change:
+            change.replace_partitions("facts", dated(spark, *((day, value) for day in days)), "date", days)
+    assert_same_rows(store.read("facts"), [(day, "new") for day in days])
+
+
 def test_the_later_of_two_writers_fails(spark, store):
     rival = Store(spark, store.path)
     with store.commit() as change:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.attribution.identity import cluster_devices
-from funnelworks.attribution.touches import LAST_TOUCH_SECONDS, last_touches, share_credit
+from funnelworks.attribution.touches import LAST_TOUCH_SECONDS, customers_only, last_touches, share_credit
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sum_or_zero
 from funnelworks.functions.times import WEEK
@@ -24,8 +24,8 @@ def attribution_model_comparison(
     first_touch is the report's rule; customer_first_touch applies it to all devices of a customer
     together. A model leaves out the orders for which it finds no install, so the totals differ.
     """
-    funnel = Funnel.open(spark, data_dir, calendar).sharing("valid_bookings", "distinct_installs", "first_touch")
-    orders, installs = funnel.app_orders, funnel.distinct_installs
+    funnel = Funnel.open(spark, data_dir, calendar).sharing("valid_bookings", "first_touch")
+    orders, installs = funnel.app_orders, customers_only(funnel).distinct_installs
     per_device = orders.groupBy(DEVICE).count()
     latest = last_touches(orders.select("id", "booked_at", DEVICE), installs, LAST_TOUCH_SECONDS)
     by_customer = per_device.join(cluster_devices(funnel), DEVICE)

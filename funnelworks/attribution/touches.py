@@ -20,6 +20,8 @@ from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.installs import INSTALL_ORDER
 from funnelworks.scratch import materialize, reusable
+from funnelworks.sizing import is_small
+from funnelworks.sources.schemas import INSTALLS
 from funnelworks.terms import DEVICE
 
 LAST_TOUCH_SECONDS = 30 * DAY
@@ -29,6 +31,15 @@ END_SHARE = 0.4
 HALF_LIVES_PER_ERA = 512
 
 
+def customers_only(funnel: Funnel) -> Funnel:
+    """The funnel without the installs of devices that have no order: most of them, and none earns credit."""
+    installs = funnel.usable(INSTALLS)
+    if is_small(installs):
+        return funnel
+    installs = salted_join(installs, funnel.app_orders.select(DEVICE).distinct(), [DEVICE], "semi")
+    return funnel.over({INSTALLS: materialize(installs, "installs")}).with_stages(app_orders=funnel.app_orders)
+
+
 def last_touches(orders: DataFrame, installs: DataFrame, window: int) -> DataFrame:
     """Each order with `touch`: its device's latest install in the `window` seconds up to booked_at."""
     installs = installs.where(F.col(DEVICE).isNotNull())
@@ -50,7 +61,7 @@ def last_touch_attribution(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, window: int = LAST_TOUCH_SECONDS
 ) -> DataFrame:
     """Each app order credited to the latest install in the 30 days before it, beside its first touch."""
-    funnel = Funnel.open(spark, data_dir, calendar)
+    funnel = customers_only(Funnel.open(spark, data_dir, calendar))
     first = funnel.first_touch.select(DEVICE, F.col("source").alias("first_source"))
     credited = last_touches(funnel.app_orders.select("id", "booked_at", DEVICE), funnel.installs, window)
     return salted_join(reusable(credited, "last-touches"), first, [DEVICE]).selectExpr(
@@ -151,5 +162,5 @@ def multi_touch_attribution(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, half_life: int = WEEK
 ) -> DataFrame:
     """Each source's share of the app orders under linear, position-based and time-decay credit."""
-    funnel = Funnel.open(spark, data_dir, calendar)
+    funnel = customers_only(Funnel.open(spark, data_dir, calendar))
     return share_credit(funnel.app_orders, funnel.distinct_installs, half_life)

@@ -20,7 +20,8 @@ from funnelworks.jobs.loads import loaded_tables
 from funnelworks.jobs.publish import publish_report
 from funnelworks.jobs.refresh import refresh_report
 from funnelworks.plans.funnel import Funnel
-from funnelworks.session import build_session
+from funnelworks.session import build_session, session_settings
+from funnelworks.sizing import partition_settings
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.landing import read_landing
 from funnelworks.sources.schemas import RAW_TABLES, InputError
@@ -58,8 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("funnelworks").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
+    folders = filter(None, (getattr(options, name, None) for name in ("data", "landing", "loaded")))
     try:
-        options.command(SparkSession.getActiveSession() or build_session(options.master, dict(options.conf)), options)
+        # A stream keeps its first number of partitions for good, so today's input must not decide it.
+        with session_settings(spark, {} if options.command is stream else partition_settings(spark, folders)):
+            options.command(spark, options)
     except InputError as error:
         print(f"funnelworks: {error}", file=sys.stderr)
         return 1

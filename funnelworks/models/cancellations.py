@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.models.new_devices import TRAINING_END
-from funnelworks.models.regression import common_levels, fit_probability, one_hot
+from funnelworks.models.regression import common_levels, fit_probability, last_training_day, one_hot
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.terms import CANCELLED, CLOSED
@@ -32,12 +31,13 @@ def order_features(training: DataFrame) -> list[Column]:
 
 
 def cancellation_risk(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date = TRAINING_END
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date | None = None
 ) -> DataFrame:
     """The chance that an order ends cancelled, learned from the finished orders placed up to `training_end`.
 
     Every later order is scored. `cancelled` is its actual outcome, and null while it is open.
     """
+    training_end = training_end or last_training_day(calendar)
     status = F.col("status")
     orders = Funnel.open(spark, data_dir, calendar).crm_state.select(
         "id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import INSTALL_RULES
 from funnelworks.functions.times import DAY, HOUR, seconds, whole_seconds_between
-from funnelworks.models.regression import fit_probability, fit_rate, one_hot
+from funnelworks.models.regression import fit_probability, fit_rate, last_training_day, one_hot
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize, reusable
@@ -28,8 +28,6 @@ from funnelworks.terms import (
     VENUE_VIEW_EVENT,
 )
 
-TRAINING_END = date(2022, 12, 31)
-
 # The events whose counts describe a device's first hours.
 COUNTED_EVENTS = {
     "opens": "app_open",
@@ -73,11 +71,12 @@ def device_features(funnel: Funnel) -> list[Column]:
     ]
 
 
-def _observed_devices(funnel: Funnel, horizon_days: int) -> DataFrame:
-    """The devices acquired since the report start whose first `horizon_days` days are over."""
+def _observed_devices(funnel: Funnel, watched_days: int, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+    """The devices acquired in the period whose `horizon_days` are over, and the events that can describe them."""
     last_install_day = funnel.calendar.last_day - timedelta(days=horizon_days)
     devices = funnel.first_touch.where(F.col("date").between(funnel.calendar.report_start, last_install_day))
-    return reusable(devices.select(DEVICE, "install_datetime", "date", "source", "ad_category"), "new-devices")
+    events = funnel.events.where(F.col("date") <= last_install_day + timedelta(days=watched_days))
+    return reusable(devices.select(DEVICE, "install_datetime", "date", "source", "ad_category"), "new-devices"), events
 
 
 def _in_days_after_install(rows: DataFrame, devices: DataFrame, moment: str, after: int, until: int) -> DataFrame:
@@ -87,7 +86,7 @@ def _in_days_after_install(rows: DataFrame, devices: DataFrame, moment: str, aft
 
 
 def booking_propensity(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date = TRAINING_END
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date | None = None
 ) -> DataFrame:
     """From a new device's first day, the chance that it books in the rest of its first two weeks.
 
@@ -95,11 +94,12 @@ def booking_propensity(
     """
     watched_days, horizon_days = 1, 14
     funnel = Funnel.open(spark, data_dir, calendar)
-    devices = _observed_devices(funnel, horizon_days)
+    training_end = training_end or last_training_day(calendar)
+    devices, events = _observed_devices(funnel, watched_days, horizon_days)
     bookings = reusable(funnel.valid_bookings.select(DEVICE, "event_datetime"), "bookings")
     bookers = _in_days_after_install(bookings, devices, "event_datetime", watched_days, horizon_days)
     labelled = (
-        early_activity(devices, funnel.events, watched_days)
+        early_activity(devices, events, watched_days)
         .join(bookers.select(DEVICE).distinct().withColumn("booked", F.lit(True)), DEVICE, "left")
         .fillna({"booked": False})
     )
@@ -111,7 +111,7 @@ def booking_propensity(
 
 
 def device_value_forecast(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date = TRAINING_END
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date | None = None
 ) -> DataFrame:
     """From a new device's first three days, the commission it brings in the rest of its first 30.
 
@@ -120,7 +120,8 @@ def device_value_forecast(
     """
     watched_days, horizon_days = 3, 30
     funnel = Funnel.open(spark, data_dir, calendar)
-    devices = _observed_devices(funnel, horizon_days)
+    training_end = training_end or last_training_day(calendar)
+    devices, events = _observed_devices(funnel, watched_days, horizon_days)
     earned = (
         _in_days_after_install(funnel.app_orders, devices, "booked_at", watched_days, horizon_days)
         .join(funnel.crm_state.select("id", "comission"), "id", "left")
@@ -128,7 +129,7 @@ def device_value_forecast(
         .agg(F.count("*").alias("orders"), F.sum("comission").alias("actual"))
     )
     labelled = (
-        early_activity(devices, funnel.events, watched_days)
+        early_activity(devices, events, watched_days)
         .join(earned, DEVICE, "left")
         .withColumns({"orders": F.zeroifnull("orders"), "actual": F.zeroifnull("actual").cast(COMMISSION)})
     )

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.config import Calendar
 from funnelworks.scratch import materialize
 
 # A light ridge penalty, which keeps the weights of rare categories near the average.
 RIDGE = 0.01
 # Rarer values of a category share the model's baseline.
 LEVELS_PER_CATEGORY = 32
+# Models learn from what began at least this many days before the run day, and score what came later.
+HOLDOUT_DAYS = 60
+
+
+def last_training_day(calendar: Calendar) -> date:
+    return calendar.run_day - timedelta(days=HOLDOUT_DAYS)
 
 
 def one_hot(column: Column, levels: Sequence[object]) -> list[Column]:

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.sources.folders import Folder
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 # Input below this size cannot overload a task whatever its keys, and is cheap to read twice.
 SMALL_INPUT_BYTES = "spark.funnelworks.smallInputBytes"
 # A key with more rows than this is spread over several tasks.
@@ -19,7 +27,16 @@ def size_setting(spark: SparkSession, name: str) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partition_settings(spark: SparkSession, folders: Iterable[str]) -> dict[str, int]:
+    """Settings that fit the number of shuffle partitions to the input; none if the session has chosen one."""
+    if spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return {}
+    size = sum(Folder(spark, path).size() for path in folders)
+    return {SHUFFLE_PARTITIONS: max(size // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)}
 
 
 def input_bytes(frame: DataFrame) -> int:

@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes at or below this path; 0 if there is nothing."""
+        return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
+
     def data_file_count(self) -> int:
         """The number of files at or below this path, not counting the marker of a finished write."""
         files = self._files.getContentSummary(self._location).getFileCount()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.sources.schemas import RAW_TABLES, TableSpec
+from funnelworks.sources.schemas import RAW_TABLES, InputError, TableSpec
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -24,7 +25,14 @@ class Tables:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
         """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder of files."""
-        return cls(lambda spec: spark.read.parquet(table_path(data_dir, spec)))
+
+        def open_table(spec: TableSpec) -> DataFrame:
+            try:
+                return spark.read.parquet(table_path(data_dir, spec))
+            except AnalysisException as error:
+                raise InputError(f"cannot read {spec.name}: {error}") from error
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Tables:

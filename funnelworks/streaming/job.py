@@ -16,7 +16,7 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import short_lived_scratch
 from funnelworks.session import session_settings
 from funnelworks.sources.feeds import replay_feeds
-from funnelworks.sources.schemas import TableSpec
+from funnelworks.sources.schemas import InputError, TableSpec
 from funnelworks.sources.store import Change, Snapshot, Store
 from funnelworks.sources.tables import Tables
 
@@ -47,6 +47,9 @@ class StreamJob(ABC):
 
     def __init__(self, streams: Streams, static: Tables, store: Store, calendar: Calendar) -> None:
         """`streams` holds a streaming DataFrame per feed, from any source; `static` the other tables."""
+        owner = store.progress.get("job", type(self).__name__)
+        if owner != type(self).__name__:
+            raise InputError(f"{store.path} belongs to the streaming job {owner}")
         self.funnel = Funnel(static.replacing(streams), calendar)
         self.store = store
         self._running_since: date | None = None
@@ -95,9 +98,14 @@ class StreamJob(ABC):
         return cls.result(store)
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id != self.store.progress.get("query_id", query_id):
+            # A new checkpoint numbers its batches from 0 again, and they would pass as already stored.
+            raise InputError(f"{self.store.path} has lost its checkpoint; start again on a new store")
         if number <= self.store.progress.get("batch", -1):
             # Already stored, but the batch must still run for Spark to save the state that goes with it.
             batch.write.format("noop").mode("append").save()
             return
-        with short_lived_scratch(), self.store.commit(batch=number) as change:
+        progress = {"job": type(self).__name__, "query_id": query_id, "batch": number}
+        with short_lived_scratch(), self.store.commit(**progress) as change:
             self.apply(batch, change)

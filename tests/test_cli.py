@@ -94,3 +94,5 @@ def test_the_check_names_missing_days_and_malformed_tables(spark, awkward_dir, c
 def test_bad_input_ends_in_a_message_and_a_failure(tmp_path, run, capsys):
     assert run("publish", "--landing", str(tmp_path / "nowhere")) == 1
     assert "has no folder for app_events" in capsys.readouterr().err
+    assert main(["query", "daily_ad_spend", "--data", str(tmp_path / "nowhere")]) == 1
+    assert "cannot read ad_spend" in capsys.readouterr().err

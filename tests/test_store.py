@@ -9,8 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from funnelworks import Store
+from funnelworks import Store, sizing
 from funnelworks.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
+from funnelworks.session import session_settings
 from funnelworks.sources import keyed
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.literals import small_frame
@@ -125,6 +126,16 @@ def test_short_lived_scratch_removes_only_what_its_block_made(spark):
     assert (earlier.exists(), inside.exists()) == (True, False)
 
 
+def test_partitions_follow_the_input_unless_they_were_chosen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "table.parquet").write_bytes(bytes(50_000))
+    folders = [str(tmp_path), str(tmp_path / "missing")]
+    assert sizing.partition_settings(spark, folders) == {}
+    with session_settings(spark, {sizing.SHUFFLE_PARTITIONS: 1}):
+        spark.conf.unset(sizing.SHUFFLE_PARTITIONS)
+        assert sizing.partition_settings(spark, folders) == {sizing.SHUFFLE_PARTITIONS: 5000}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

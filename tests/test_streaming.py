@@ -17,7 +17,7 @@ from funnelworks import DEFAULT_CALENDAR, Store, Tables, plain_sql
 from funnelworks.jobs.publish import QUARANTINE
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.folders import Folder
-from funnelworks.sources.schemas import TRACKER_CLICKS
+from funnelworks.sources.schemas import TRACKER_CLICKS, InputError
 from funnelworks.streaming.attribution import FirstTouch
 from funnelworks.streaming.checkouts import AbandonedCheckouts
 from funnelworks.streaming.conversions import InstallConversions
@@ -65,6 +65,19 @@ def test_a_stopped_batch_counts_exactly_once(feed, monkeypatch, published):
     assert rows_of(feed(DailyClicks, tracker_clicks=click * 100).select("source", "clicks")) == [("mytarget", 111)]
 
 
+def test_a_store_serves_one_job(feed):
+    feed(DailyClicks, tracker_clicks=[(at("2022-11-01 10:00"), "MyTarget")])
+    with pytest.raises(InputError, match="belongs to the streaming job DailyClicks"):
+        feed(FirstTouch)
+
+
+def test_a_store_refuses_the_batches_of_another_checkpoint(spark, tmp_path, feed):
+    with Store(spark, tmp_path / "store").commit(job="DailyClicks", query_id="an earlier query", batch=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        feed(DailyClicks, tracker_clicks=[(at("2022-11-01 10:00"), "MyTarget")])
+
+
 def test_an_earlier_install_replaces_the_first_touch_and_a_reinstall_does_not(feed):
     feed(FirstTouch, installs=[install(device, "2022-11-05 10:00", "unknown") for device in "ab"])
     result = feed(FirstTouch, installs=[install("a", "2022-02-01 10:00", None), install("b", "2022-12-01 10:00", None)])

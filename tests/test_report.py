@@ -14,9 +14,9 @@ from funnelworks.plans import queries
 from funnelworks.plans.facts import FACT_COLUMNS, REPEATED_WITHIN
 from funnelworks.session import session_settings
 from funnelworks.sources.schemas import INSTALLS, LOOKUP_TABLES, RAW_TABLES, InputError
-from funnelworks.terms import BOOKING_EVENT, PAID_LABEL, UNKNOWN_CHANNEL, UNKNOWN_SPHERE, UNPAID_LABEL
+from funnelworks.terms import BOOKING_EVENT, CHANNEL_DAY, PAID_LABEL, UNKNOWN_CHANNEL, UNKNOWN_SPHERE, UNPAID_LABEL
 from tests.building import HALLS, ROOMS, STUDIOS, at, booking, crm_record, event, install, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
 def test_a_day_worked_out_by_hand(spark, tmp_path):
@@ -162,6 +162,19 @@ def test_a_malformed_row_counts_nowhere(figures):
     assert figures(11, "cost") == []
 
 
+def test_no_cell_of_the_report_is_null(spark, awkward_dir):
+    rows = rows_of(queries.funnel_report(spark, awkward_dir))
+    assert rows and all(None not in row for row in rows)
+
+
+def test_shares_add_up_to_the_spend_within_half_a_hundredth_per_row(spark, awkward_dir):
+    spent = {row[:3]: row.cost for row in queries.daily_ad_spend(spark, awkward_dir).dropna(subset="cost").collect()}
+    shares = queries.allocate_fanout_measures(spark, awkward_dir).dropna(subset="cost")
+    totals = shares.groupBy(*CHANNEL_DAY).agg(F.sum("cost").alias("cost"), F.count("*").alias("rows")).collect()
+    assert len(totals) == len(spent)
+    assert all(200 * abs(row.cost - spent[row[:3]]) <= row.rows for row in totals)
+
+
 def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir):
     funnel = Funnel.open(spark, awkward_dir)
     shuffled = {spec: funnel.tables[spec].repartition(5).sortWithinPartitions(F.rand(3)) for spec in RAW_TABLES}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio, sum_where
 from funnelworks.operators.sessions import merge_sessions
-from funnelworks.operators.skew import salted_join
+from funnelworks.operators.skew import per_key, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.events import without_copies
 from funnelworks.plans.funnel import Funnel
@@ -20,11 +20,8 @@ SESSION_GAP_SECONDS = 1800
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def app_sessions(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, gap: int = SESSION_GAP_SECONDS
-) -> DataFrame:
-    """Each device's visits, which end after half an hour of silence, with their views and bookings."""
-    events = Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS).where(F.col(DEVICE).isNotNull())
+def sessions_of(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Cut each device's distinct events into sessions wherever more than `gap` seconds pass."""
     spans = without_copies(events).select(
         DEVICE,
         F.col("event_datetime").alias("session_start"),
@@ -36,6 +33,12 @@ def app_sessions(
     return merge_sessions(spans, DEVICE, gap, ["events", "venue_views", "bookings"])
 
 
+def app_sessions(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each device's visits, which end after half an hour of silence, with their views and bookings."""
+    events = Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS).where(F.col(DEVICE).isNotNull())
+    return per_key(events, [DEVICE], sessions_of)
+
+
 def steps_reached(events: DataFrame) -> DataFrame:
     """For each device and day with a venue view, whether a slot, a checkout and a booking followed in turn.
 

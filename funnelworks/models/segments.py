@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.payloads import is_booking
 from funnelworks.functions.times import day_of
+from funnelworks.operators.skew import per_key
 from funnelworks.plans.events import without_copies
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
@@ -57,5 +58,6 @@ def device_segments(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, segments: int = 5
 ) -> DataFrame:
     """Every device with its activity, bookings and recency, and the one of five audiences that it falls in."""
-    traits = materialize(device_traits(Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS), calendar), "traits")
+    events = Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS)
+    traits = materialize(per_key(events, [DEVICE], lambda rows: device_traits(rows, calendar)), "traits")
     return traits.withColumn("segment", fit_segments(traits, segments))

@@ -1,10 +1,10 @@
-"""Joins and writes that stay balanced when a few keys hold most of the rows."""
+"""Groupings, joins and writes that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,21 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return _tasks_needed(sighted.groupBy("key").agg((F.count("*") * one_in).alias("rows")))
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`work(rows)` in fewer shuffles, for work whose groupings and windows all include `keys`.
+
+    Ordinary keys are shuffled once, and every step of the work reuses that partitioning. Hot keys
+    take a shuffle per step instead, before each of which their rows are pre-aggregated.
+    """
+    hot = hot_keys(rows, keys)
+    if is_small(rows) or len(hot) == SALTED_KEYS:
+        # Some hot keys may be unknown, so all keys are treated as hot.
+        return work(rows)
+    is_hot = F.xxhash64(*keys).isin(*hot) if hot else F.lit(False)
+    ordinary = work(rows.where(~is_hot).repartition(*keys))
+    return stack(ordinary, work(rows.where(is_hot))) if hot else ordinary
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:

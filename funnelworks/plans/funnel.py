@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
+from funnelworks.operators.skew import per_key
 from funnelworks.plans import blend, bookings, crm, inputs, installs, orders, report, traffic
 from funnelworks.scratch import reusable
 from funnelworks.sources import schemas
@@ -182,7 +183,7 @@ class Funnel:
 
     @cached_property
     def crm_ledger(self) -> DataFrame:
-        return crm.ledger(self.crm_records)
+        return per_key(self.crm_records, ["id"], crm.ledger)
 
     @cached_property
     def crm_state(self) -> DataFrame:

@@ -20,7 +20,7 @@ from funnelworks.operators.quantiles import median, quantile, ranked_histogram
 from funnelworks.operators.running import greatest, least, number_rows, running, total
 from funnelworks.operators.series import fill_days
 from funnelworks.operators.sessions import merge_sessions
-from funnelworks.operators.skew import fan_out_join, hot_keys, null_safe_join, salted_join
+from funnelworks.operators.skew import fan_out_join, hot_keys, null_safe_join, per_key, salted_join
 from funnelworks.operators.sorting import sort_and_number
 from funnelworks.scratch import materialize
 from funnelworks.session import session_settings
@@ -68,6 +68,22 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how, null_safe):
     assert_same_rows(salted_join(rows, lookup, ["key"], how, null_safe), plain)
 
 
+def distinct_days(rows):
+    return rows.select("key", F.col("position") % 7).distinct().groupBy("key").count()
+
+
+@pytest.mark.parametrize("salted_keys", [1, 200], ids=["too many hot keys", "all hot keys known"])
+def test_work_per_key_gives_the_same_rows(skewed, monkeypatch, salted_keys):
+    monkeypatch.setattr("funnelworks.operators.skew.SALTED_KEYS", salted_keys)
+    assert_same_rows(per_key(skewed, ["key"], distinct_days), distinct_days(skewed))
+
+
+def test_work_per_key_shuffles_ordinary_keys_once_and_never_gathers_a_hot_one(skewed, capsys):
+    per_key(skewed.where("key != 0"), ["key"], distinct_days).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert largest_share(per_key(skewed, ["key"], lambda rows: rows)) < 0.08
+
+
 def test_salting_spreads_even_identical_rows(spark, skewed):
     copies = skewed.select("key")
     lookup = spark.range(ROWS).selectExpr("id AS key", "id * 2 AS value")

@@ -23,7 +23,7 @@ from funnelworks.functions.payloads import is_booking
 from funnelworks.jobs.publish import REPORT
 from funnelworks.operators.differences import differing_days
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
+from funnelworks.scratch import materialize, short_lived_scratch
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.sources.store import Change, Store
 
@@ -39,7 +39,7 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
     """
     run_day = funnel.calendar.run_day
     finished_runs = sorted({*store.progress.get("finished_runs", []), str(run_day)})
-    with store.commit(finished_runs=finished_runs) as change:
+    with short_lived_scratch(), store.commit(finished_runs=finished_runs) as change:
         report = funnel.over({APP_EVENTS: take_in_bookings(funnel.tables[APP_EVENTS], run_day, change)}).report
         if store.has(REPORT):
             report = materialize(report, "report")

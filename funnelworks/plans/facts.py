@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from funnelworks.operators.running import running, total
 from funnelworks.operators.skew import fan_out_join, salted_join
 from funnelworks.operators.stacking import stack
-from funnelworks.plans import blend, orders
+from funnelworks.plans import blend
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.plans.funnel import Funnel
+from funnelworks.plans.orders import ORDER_PART, order_groups
 from funnelworks.scratch import materialize, reusable
 from funnelworks.sizing import shuffle_partitions
 from funnelworks.terms import CHANNEL_DAY, REPORT_CELL
@@ -30,17 +31,13 @@ REPEATED_WITHIN = {
     "cost": CHANNEL_DAY,
 }
 
-# An order group pairs with the ledger rows that agree with it in these columns.
-ORDER_PART = ("id", "crm_sphere")
-
 
 class FactTable:
     """A funnel's order rows blended with its app funnel and, unless left out, its traffic and spend."""
 
     def __init__(self, funnel: Funnel, with_traffic: bool = True, with_spend: bool = True) -> None:
-        self._ledger = reusable(funnel.crm_ledger.withColumnRenamed("sphere", "crm_sphere"), "ledger")
-        conversions = funnel.conversion_groups.where(F.col("copies") > 0)
-        groups = orders.order_groups(conversions, self._ledger.withColumnRenamed("crm_sphere", "sphere"))
+        self._ledger = reusable(funnel.crm_outcomes, "ledger")
+        groups = order_groups(funnel.conversion_groups.where(F.col("copies") > 0), self._ledger)
         self._groups = materialize(groups.drop(*OUTCOMES).withColumnRenamed("bookings", "ym_bookings"), "order-groups")
         self._cells = blend.blend_cells(
             self._groups.groupBy(*REPORT_CELL).agg(F.expr("sum(copies * rows_per_copy) AS order_rows")),

@@ -189,13 +189,17 @@ class Funnel:
     def crm_state(self) -> DataFrame:
         return crm.current_state(self.crm_records)
 
+    @cached_property
+    def crm_outcomes(self) -> DataFrame:
+        return orders.outcomes_to_pair(self.crm_ledger)
+
     @cached_property
     def order_cells(self) -> DataFrame:
-        return orders.order_cells(orders.order_groups(self.conversion_groups, self.crm_ledger))
+        return orders.order_cells(orders.order_groups(self.conversion_groups, self.crm_outcomes))
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return orders.order_rows(self.conversion_groups, self.crm_ledger)
+        return orders.order_rows(self.conversion_groups, self.crm_outcomes)
 
     @cached_property
     def app_orders(self) -> DataFrame:

@@ -24,6 +24,9 @@ from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 APP_ORIGIN = "app"
 WEB_ORIGIN = "web"
 
+# An order group pairs with the ledger rows that agree with it in these columns.
+ORDER_PART = ("id", "crm_sphere")
+
 
 def conversion_groups(app_tally: DataFrame, web_bookings: DataFrame) -> DataFrame:
     """App and web conversions, where a row stands for `copies` equal ones.
@@ -37,18 +40,19 @@ def conversion_groups(app_tally: DataFrame, web_bookings: DataFrame) -> DataFram
     )
 
 
-def order_groups(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
+def outcomes_to_pair(ledger: DataFrame) -> DataFrame:
+    """The ledger rows that a conversion can meet, with their sphere renamed to stand beside its own."""
+    return ledger.where(F.col("id").isNotNull()).withColumnRenamed("sphere", "crm_sphere")
+
+
+def order_groups(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each conversion group beside the number and the sums of its order's ledger rows, per CRM category.
 
     So an order id with many conversions and many ledger rows costs their sum rather than their product.
     """
     # An order has one ledger row per day and status, so its rows can meet in the shuffle that the join needs.
-    outcomes = (
-        ledger.repartition("id")
-        .groupBy("id", F.col("sphere").alias("crm_sphere"))
-        .agg(F.count("*").alias("ledger_rows"), *sums(*OUTCOMES))
-    )
-    return salted_join(conversions, outcomes, ["id"]).withColumns(
+    totals = outcomes.repartition("id").groupBy(*ORDER_PART).agg(F.count("*").alias("ledger_rows"), *sums(*OUTCOMES))
+    return salted_join(conversions, totals, ["id"]).withColumns(
         {"spheres": _report_sphere(), "rows_per_copy": F.coalesce("ledger_rows", F.lit(1))}
     )
 
@@ -75,9 +79,8 @@ def order_cells(groups: DataFrame) -> DataFrame:
     )
 
 
-def order_rows(conversions: DataFrame, ledger: DataFrame) -> DataFrame:
+def order_rows(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per conversion of a group and ledger row of its order; a conversion unknown to the CRM stays too."""
-    outcomes = ledger.select("id", F.col("sphere").alias("crm_sphere"), *OUTCOMES)
     rows = fan_out_join(conversions.where(F.col("copies") > 0), outcomes, ["id"])
     return rows.select("id", *CHANNEL_DAY, _report_sphere().alias("spheres"), "bookings", *OUTCOMES)
 

@@ -38,7 +38,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders that the block makes as soon as it ends, so that a stream leaves none behind."""
+    """Remove the scratch folders that the block makes as soon as it ends. Nothing may read them afterwards."""
     made: list[TemporaryFolder] = []
     outer = _made_in_block.set(made)
     try:

@@ -19,6 +19,7 @@ ROWS_PER_TASK = "spark.funnelworks.rowsPerTask"
 
 DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, ROWS_PER_TASK: 100_000}
 
+# The size of the input that each stored intermediate was made from, by the hash of its scan.
 _inherited_bytes: dict[int, int] = {}
 
 

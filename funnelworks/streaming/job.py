@@ -93,8 +93,11 @@ class StreamJob(ABC):
     def replay(cls, spark: SparkSession, data_dir: str, calendar: Calendar, store_dir: str | None) -> DataFrame:
         """Stream stored tables through the job in several batches, and return its result."""
         store = Store.at(spark, store_dir)
-        streams = replay_feeds(data_dir, cls.feeds, Store(spark, f"{store.path}/_feeds"), REPLAY_BATCHES)
-        cls(streams, Tables.from_folder(spark, data_dir), store, calendar).start().awaitTermination()
+        with short_lived_scratch():
+            # Only a store of the caller's can be resumed, and must find the same feed files again.
+            staging = Store.at(spark, f"{store_dir}/_feeds" if store_dir else None)
+            streams = replay_feeds(data_dir, cls.feeds, staging, REPLAY_BATCHES)
+            cls(streams, Tables.from_folder(spark, data_dir), store, calendar).start().awaitTermination()
         return cls.result(store)
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:

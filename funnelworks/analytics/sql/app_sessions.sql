@@ -5,7 +5,7 @@ WITH gaps AS (
     WINDOW device AS (PARTITION BY appmetrica_device_id ORDER BY event_datetime)
 ),
 visits AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY appmetrica_device_id ORDER BY event_datetime) AS visit
+    SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY appmetrica_device_id ORDER BY event_datetime) AS visit
     FROM gaps
 )
 SELECT appmetrica_device_id, min(event_datetime) AS session_start, max(event_datetime) AS session_end,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio, sum_or_zero, whole
+from funnelworks.functions.times import HOUR, time_slot
 from funnelworks.operators.quantiles import quantile, ranked_histogram
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
@@ -55,13 +56,20 @@ def sphere_mismatches(spark: SparkSession, data_dir: str, calendar: Calendar = D
 
 
 def shared_devices(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, min_orders: int = 30
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, hours_per_day: int = 2
 ) -> DataFrame:
-    """Devices with too many orders for one customer, and the share of their source's app orders that they make.
+    """Booking devices that are in use too often for one customer, and their share of their source's app orders.
 
-    All orders taken on a front-desk tablet go to whichever source brought its first install.
+    All orders taken on a front-desk tablet go to whichever source brought its first install. A keen
+    customer may order as often, so the mark is events in over `hours_per_day` hours of an average day.
     """
     funnel = Funnel.open(spark, data_dir, calendar)
+    always_on = (
+        funnel.in_period(funnel.events)
+        .groupBy(DEVICE)
+        .agg(F.count_distinct(time_slot("event_datetime", HOUR)).alias("active_hours"))
+        .where(F.col("active_hours") > hours_per_day * calendar.report_days)
+    )
     devices = (
         funnel.app_orders.where(F.col(DEVICE).isNotNull())
         .groupBy(DEVICE)
@@ -70,5 +78,5 @@ def shared_devices(
     )
     devices = reusable(devices, "customers")
     channels = devices.groupBy(*CHANNEL).agg(F.sum("orders").alias("source_orders"))
-    busy = salted_join(devices.where(F.col("orders") >= min_orders), channels, CHANNEL, null_safe=True)
-    return busy.select(DEVICE, *CHANNEL, "orders", ratio("orders", "source_orders").alias("share_of_source"))
+    shared = salted_join(reusable(devices.join(always_on, DEVICE), "shared"), channels, CHANNEL, null_safe=True)
+    return shared.select(DEVICE, *CHANNEL, "active_hours", "orders", ratio("orders", "source_orders").alias("share"))

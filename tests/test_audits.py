@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from funnelworks import DEFAULT_CALENDAR
+from funnelworks.audits.orders import shared_devices
 from funnelworks.audits.payloads import payload_parse_audit
 from funnelworks.audits.reconciliation import revenue_reconciliation
 from funnelworks.audits.spend import unmatched_spend
 from funnelworks.audits.traffic import click_bursts, traffic_anomalies
 from funnelworks.config import days_between
 from funnelworks.terms import BOOKING_EVENT
-from tests.building import ROOMS, at, booking, crm_record, event, write_tables
+from tests.building import ROOMS, at, booking, crm_record, event, install, write_tables
 from tests.comparing import assert_same_rows
 
 PAYLOAD_OUTCOMES = [
@@ -102,3 +103,14 @@ def test_a_resent_booking_and_a_late_cancellation_overstate_the_commission(spark
         crm_orders=[crm_record(*record, ROOMS, 1000) for record in records],
     )
     assert_same_rows(revenue_reconciliation(spark, data_dir), [(date(2022, 11, 1), None, None, 3, 1, 372, 124, 2.0)])
+
+
+def test_a_tablet_is_told_from_a_keen_customer_by_its_hours(spark, tmp_path):
+    days = days_between(DEFAULT_CALENDAR.report_start, DEFAULT_CALENDAR.last_day)
+    hours = [("tablet", 10), ("tablet", 11), ("tablet", 12), ("keen", 10), ("keen", 10), ("keen", 11)]
+    events = [event(device, f"{day} {hour}:00", "search") for device, hour in hours for day in days]
+    buyers = ["tablet", "keen", "keen", "keen", None]
+    events += [booking(device, "2022-11-01 10:00", ROOMS, f"{order:012d}") for order, device in enumerate(buyers)]
+    installs = [install(device, "2022-06-01", "unknown") for device in ("tablet", "keen")]
+    found = shared_devices(spark, write_tables(tmp_path, app_events=events, installs=installs))
+    assert_same_rows(found, [("tablet", "organic", "mobile", 3 * len(days), 1, 0.25)])

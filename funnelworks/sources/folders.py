@@ -20,6 +20,10 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -49,11 +53,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode("utf-8"))
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Add a new file that readers see either whole or not at all."""
         draft = self._to_location(self._location, f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         final = self._to_location(self._location, name)

@@ -104,7 +104,7 @@ def _hot_values(values: DataFrame) -> DataFrame:
     counts = sample.groupBy("value").count()
     share = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(values.sparkSession))
     hot = counts.where(F.col("count") > F.greatest(share, F.lit(1))).withColumn("bucket", _bucket("value"))
-    return materialize(hot.select("value", (-_name_by_sorting()).alias("hot_name")), "hot-values", is_distinct=True)
+    return materialize(hot.select("value", (-_name_by_sorting()).alias("hot_name")), "hot-values")
 
 
 def _bucket(*columns: str) -> Column:

@@ -61,7 +61,7 @@ class KeyedRows:
 
 def _tagged(rows: DataFrame, identifier: Column) -> DataFrame:
     counts = rows.groupBy(identifier.alias("shared_id")).count()
-    shared = materialize(counts.where("count > 1").select("shared_id"), "shared-ids", is_distinct=True)
+    shared = materialize(counts.where("count > 1").select("shared_id"), "shared-ids")
     no_tag = F.lit(0).cast("long").alias("tag")
     if shared.isEmpty():
         return rows.select("*", no_tag)

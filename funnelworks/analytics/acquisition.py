@@ -15,7 +15,7 @@ from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.inputs import classify_tags, classify_trackers
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import WEB_SESSIONS
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, COMMISSION, DEVICE, MONEY
 
@@ -23,7 +23,7 @@ from funnelworks.terms import CHANNEL, CHANNEL_DAY, COMMISSION, DEVICE, MONEY
 def tracker_performance(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each tracking link's clicks and installs, the new devices it brought, and their orders and commission."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    devices = reusable(funnel.in_period(funnel.first_touch).select(DEVICE, "tracker_name"), "new-devices")
+    devices = materialize(funnel.in_period(funnel.first_touch).select(DEVICE, "tracker_name"), "new-devices")
     orders = salted_join(funnel.in_period(funnel.app_orders), devices, [DEVICE], "inner")
     steps = stack(
         funnel.in_period(funnel.clicks).selectExpr("tracker_name", "true AS clicks"),

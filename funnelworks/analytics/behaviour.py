@@ -12,7 +12,7 @@ from funnelworks.operators.skew import per_key, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.events import without_copies
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.terms import BOOKING_EVENT, CHECKOUT_EVENT, DEVICE, SLOT_SELECT_EVENT, VENUE_VIEW_EVENT
 
@@ -58,7 +58,7 @@ def steps_reached(events: DataFrame) -> DataFrame:
         .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(moment_of(BOOKING_EVENT)).alias("booking"))
         .where(F.col("view").isNotNull())
     )
-    outer_steps = reusable(outer_steps, "outer-steps")
+    outer_steps = materialize(outer_steps, "outer-steps")
     slot = F.min(moment_of(SLOT_SELECT_EVENT, moment >= F.col("view")))
     middle_events = events.where(F.col("event_name").isin(SLOT_SELECT_EVENT, CHECKOUT_EVENT))
     inner_steps = (

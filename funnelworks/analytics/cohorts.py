@@ -13,7 +13,7 @@ from funnelworks.functions.numbers import ratio
 from funnelworks.functions.times import month_of, week_of
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.terms import COMMISSION, DEVICE, MOBILE, MONEY
 
 REPEAT_WINDOW_DAYS = 30
@@ -82,7 +82,7 @@ def cohort_payback(spark: SparkSession, data_dir: str, calendar: Calendar = DEFA
         .select(DEVICE, "install_datetime", month_of("date").alias("cohort_month"), "source")
         .where(F.col("cohort_month").between(calendar.report_start, calendar.last_day))
     )
-    devices = reusable(devices, "cohort")
+    devices = materialize(devices, "cohort")
     cost = (
         funnel.daily_spend.where(is_app)
         .groupBy(month_of("date").alias("cohort_month"), "source")

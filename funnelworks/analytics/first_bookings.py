@@ -12,14 +12,14 @@ from funnelworks.functions.times import DAY, day_of, whole_seconds_between
 from funnelworks.operators.quantiles import quantile, ranked_histogram
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.terms import CHANNEL, DEVICE
 
 
 def with_first_booking(funnel: Funnel) -> DataFrame:
     """The devices acquired in the period; booked_at is each one's first valid booking since, if it has any."""
-    devices = reusable(funnel.in_period(funnel.first_touch).drop("install_timestamp"), "cohort")
-    bookings = reusable(funnel.in_period(funnel.valid_bookings).select(DEVICE, "event_datetime"), "bookings")
+    devices = materialize(funnel.in_period(funnel.first_touch).drop("install_timestamp"), "cohort")
+    bookings = materialize(funnel.in_period(funnel.valid_bookings).select(DEVICE, "event_datetime"), "bookings")
     first_bookings = (
         salted_join(bookings, devices, [DEVICE], "inner")
         .where(F.col("event_datetime") >= F.col("install_datetime"))

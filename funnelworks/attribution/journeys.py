@@ -11,7 +11,7 @@ from funnelworks.operators.picking import nulls_last
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.installs import INSTALL_ORDER, install_hour
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.terms import DEVICE
 
 
@@ -21,7 +21,7 @@ def journey_touches(funnel: Funnel) -> DataFrame:
     converted says whether the device has booked; if not, all its installs are touches.
     """
     first_bookings = funnel.valid_bookings.groupBy(DEVICE).agg(F.min("event_datetime").alias("booked_at"))
-    installs = reusable(funnel.distinct_installs.where(F.col(DEVICE).isNotNull()), "installs")
+    installs = materialize(funnel.distinct_installs.where(F.col(DEVICE).isNotNull()), "installs")
     channel = funnel.rules.channel(INSTALL_RULES, F.col("source"))
     return (
         salted_join(installs, first_bookings, [DEVICE])

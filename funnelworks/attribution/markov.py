@@ -18,7 +18,7 @@ from funnelworks.operators.picking import nulls_last
 from funnelworks.operators.running import greatest, running
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.installs import INSTALL_ORDER, install_hour, install_order
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.literals import small_frame
 from funnelworks.terms import DEVICE
 
@@ -63,6 +63,6 @@ def removal_effects(step_counts: Sequence[Row]) -> list[tuple[str, float | None,
 
 def markov_attribution(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Value each channel by the conversions that a chain model of the journeys would lose without it."""
-    touches = reusable(journey_touches(Funnel.open(spark, data_dir, calendar)), "touches")
+    touches = materialize(journey_touches(Funnel.open(spark, data_dir, calendar)), "touches")
     effects = removal_effects(count_steps(touches).collect())
     return small_frame(spark, effects, "channel string, removal_effect double, credit double")

@@ -19,8 +19,7 @@ from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.installs import INSTALL_ORDER
-from funnelworks.scratch import materialize, reusable
-from funnelworks.sizing import is_small
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import INSTALLS
 from funnelworks.terms import DEVICE
 
@@ -33,10 +32,7 @@ HALF_LIVES_PER_ERA = 512
 
 def customers_only(funnel: Funnel) -> Funnel:
     """The funnel without the installs of devices that have no order: most of them, and none earns credit."""
-    installs = funnel.usable(INSTALLS)
-    if is_small(installs):
-        return funnel
-    installs = salted_join(installs, funnel.app_orders.select(DEVICE).distinct(), [DEVICE], "semi")
+    installs = salted_join(funnel.usable(INSTALLS), funnel.app_orders.select(DEVICE).distinct(), [DEVICE], "semi")
     return funnel.over({INSTALLS: materialize(installs, "installs")}).with_stages(app_orders=funnel.app_orders)
 
 
@@ -47,7 +43,7 @@ def last_touches(orders: DataFrame, installs: DataFrame, window: int) -> DataFra
     touches = untied.selectExpr(
         DEVICE, "install_datetime AS moment", "struct(install_datetime, source, ad_category) AS install"
     )
-    timeline = reusable(stack(orders.withColumn("moment", F.col("booked_at")), touches), "timeline")
+    timeline = materialize(stack(orders.withColumn("moment", F.col("booked_at")), touches), "timeline")
     is_order = F.col("install").isNull()
     is_recent = F.col("booked_at") - F.col("latest.install_datetime") <= seconds(window)
     return (
@@ -64,7 +60,7 @@ def last_touch_attribution(
     funnel = customers_only(Funnel.open(spark, data_dir, calendar))
     first = funnel.first_touch.select(DEVICE, F.col("source").alias("first_source"))
     credited = last_touches(funnel.app_orders.select("id", "booked_at", DEVICE), funnel.installs, window)
-    return salted_join(reusable(credited, "last-touches"), first, [DEVICE]).selectExpr(
+    return salted_join(materialize(credited, "last-touches"), first, [DEVICE]).selectExpr(
         "id",
         "booked_at",
         "touch.install_datetime AS touch_datetime",
@@ -96,7 +92,7 @@ def share_credit(orders: DataFrame, installs: DataFrame, half_life: int) -> Data
     count, touches = F.col("orders"), F.col("touches")
     middle_share = F.when(touches > 2, (1 - 2 * END_SHARE) / (touches - 2)).otherwise(0.0)
     backward = running(
-        reusable(forward, "touch-counts"),
+        materialize(forward, "touch-counts"),
         keys,
         -hour,
         [F.desc("moment"), is_order.desc()],

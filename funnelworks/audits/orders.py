@@ -11,7 +11,7 @@ from funnelworks.functions.times import HOUR, time_slot
 from funnelworks.operators.quantiles import quantile, ranked_histogram
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sizing import broadcast_if_small
 from funnelworks.sources.schemas import VENUE_SPHERES
 from funnelworks.terms import CHANNEL, COMMISSION, DEVICE
@@ -26,7 +26,7 @@ def order_value_outliers(
     category's positive values, in whole units.
     """
     funnel = Funnel.open(spark, data_dir, calendar)
-    orders = reusable(funnel.crm_state.select("id", "date", "status", "sphere", "total", "comission"), "order-states")
+    orders = materialize(funnel.crm_state.select("id", "date", "status", "sphere", "total", "comission"), "order-states")
     total = F.col("total")
     typical = (
         ranked_histogram(orders.where(total > 0).withColumn("units", whole(total)), ["sphere"], "units")
@@ -76,7 +76,7 @@ def shared_devices(
         .agg(F.count("*").alias("orders"))
         .join(funnel.first_touch.select(DEVICE, *CHANNEL), DEVICE, "left")
     )
-    devices = reusable(devices, "customers")
+    devices = materialize(devices, "customers")
     channels = devices.groupBy(*CHANNEL).agg(F.sum("orders").alias("source_orders"))
-    shared = salted_join(reusable(devices.join(always_on, DEVICE), "shared"), channels, CHANNEL, null_safe=True)
+    shared = salted_join(materialize(devices.join(always_on, DEVICE), "shared"), channels, CHANNEL, null_safe=True)
     return shared.select(DEVICE, *CHANNEL, "active_hours", "orders", ratio("orders", "source_orders").alias("share"))

@@ -14,7 +14,7 @@ from funnelworks.functions.times import month_of
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import DAILY_STAGES, Funnel
 from funnelworks.plans.report import FUNNEL_MEASURES, finished_days
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, CRM_ORDERS, WEB_SESSIONS
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, CLOSED, COMMISSION, MONEY, REPORT_CELL
 
@@ -114,6 +114,6 @@ def funnel_report_restatements(
     """The figures published some days ago that have since changed, because of rows that arrived later."""
     published_on = calendar.run_day - timedelta(days=days_ago)
     now = Funnel.open(spark, data_dir, calendar)
-    now = now.over({APP_EVENTS: reusable(now.tables[APP_EVENTS].where(is_booking()), "raw-bookings")})
+    now = now.over({APP_EVENTS: materialize(now.tables[APP_EVENTS].where(is_booking()), "raw-bookings")})
     then = Funnel(now.tables.known_before(published_on), calendar, now.rules)
     return compare_rollups(finished_days(then.rollup, published_on), finished_days(now.rollup, published_on))

@@ -15,9 +15,6 @@ WEB_VISIT_RULES = "web_visit"
 
 OTHER_CHANNEL = "other"
 
-# Rules are hand-written configuration that becomes part of the plan, so their number is checked.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class SourceRule:
@@ -57,10 +54,8 @@ class RuleBook:
 
     @classmethod
     def from_table(cls, source_rules: DataFrame) -> RuleBook:
-        """Read the rule table, in order of rule_id."""
-        rows = source_rules.take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"source_rules holds more than {MAX_RULES} rules")
+        """Read the rule table, in order of rule_id. It is hand-written and does not grow with the data."""
+        rows = source_rules.collect()
         return cls(sorted((SourceRule(**row.asDict()) for row in rows), key=lambda rule: rule.rule_id))
 
     def of(self, rule_set: str) -> list[SourceRule]:

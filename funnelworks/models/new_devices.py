@@ -17,7 +17,7 @@ from funnelworks.functions.times import DAY, HOUR, seconds, whole_seconds_betwee
 from funnelworks.models.regression import fit_probability, fit_rate, last_training_day, one_hot
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import materialize
 from funnelworks.terms import (
     BOOKING_EVENT,
     CHECKOUT_EVENT,
@@ -76,7 +76,7 @@ def _observed_devices(funnel: Funnel, watched_days: int, horizon_days: int) -> t
     last_install_day = funnel.calendar.last_day - timedelta(days=horizon_days)
     devices = funnel.first_touch.where(F.col("date").between(funnel.calendar.report_start, last_install_day))
     events = funnel.events.where(F.col("date") <= last_install_day + timedelta(days=watched_days))
-    return reusable(devices.select(DEVICE, "install_datetime", "date", "source", "ad_category"), "new-devices"), events
+    return materialize(devices.select(DEVICE, "install_datetime", "date", "source", "ad_category"), "new-devices"), events
 
 
 def _in_days_after_install(rows: DataFrame, devices: DataFrame, moment: str, after: int, until: int) -> DataFrame:
@@ -96,7 +96,7 @@ def booking_propensity(
     funnel = Funnel.open(spark, data_dir, calendar)
     training_end = training_end or last_training_day(calendar)
     devices, events = _observed_devices(funnel, watched_days, horizon_days)
-    bookings = reusable(funnel.valid_bookings.select(DEVICE, "event_datetime"), "bookings")
+    bookings = materialize(funnel.valid_bookings.select(DEVICE, "event_datetime"), "bookings")
     bookers = _in_days_after_install(bookings, devices, "event_datetime", watched_days, horizon_days)
     labelled = (
         early_activity(devices, events, watched_days)

@@ -53,4 +53,4 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _store_edges(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct(), "edges", is_distinct=True)
+    return materialize(undirected.distinct(), "edges")

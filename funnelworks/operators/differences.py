@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.operators.skew import key_list
 from funnelworks.operators.stacking import stack
-from funnelworks.sizing import is_small
 
 
 def net_sums(keys: Sequence[str], gained: DataFrame, lost: DataFrame | None = None) -> DataFrame:
@@ -22,12 +22,12 @@ def net_sums(keys: Sequence[str], gained: DataFrame, lost: DataFrame | None = No
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each row once that `seen` lacks, in a single shuffle. Nulls equal each other."""
-    if is_small(rows) and not is_small(seen):
-        # The hashes of a small batch keep nearly all of a large `seen` out of the shuffle.
-        row_hash = F.xxhash64(*rows.columns)
-        hashes = rows.select(row_hash.alias("_hash")).distinct().hint("broadcast")
-        seen = seen.join(hashes, row_hash == F.col("_hash"), "semi")
+    """Each row once that `seen` lacks. Nulls equal each other.
+
+    The hashes of `rows` keep nearly all of `seen` out of the shuffle, in which the whole rows are compared.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    seen = seen.join(key_list(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "semi")
     sightings = stack(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     return sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
 

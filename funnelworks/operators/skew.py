@@ -2,39 +2,39 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.stacking import stack
-from funnelworks.scratch import reusable
-from funnelworks.sizing import ROWS_PER_TASK, is_small, shuffle_partitions, size_setting
-
-log = logging.getLogger(__name__)
+from funnelworks.scratch import materialize
+from funnelworks.sizing import BROADCAST_KEYS, ROWS_PER_TASK, broadcast_if_small, shuffle_partitions, size_setting
 
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
 SIGHTINGS_PER_TASK = 100
-# This many of the hottest keys are salted. All others take the ordinary path of the same join.
-SALTED_KEYS = 200
 # More salts per key than this many per shuffle partition would spread it no better.
 SALTS_PER_PARTITION = 8
 # Spark measures partitions in compressed bytes and so underrates copies. Each value gets this many to start with.
 WRITE_LANES = 8
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many tasks each overfull key needs, by the key's hash.
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table of every overfull key, by its hash `_key`, with the number of `_tasks` that it needs.
 
     This is estimated from a sample. The estimate only steers where rows go, never what a result holds.
     """
-    if is_small(frame):
-        return {}
     one_in = math.ceil(size_setting(frame.sparkSession, ROWS_PER_TASK) / SIGHTINGS_PER_TASK)
-    sighted = frame.select(F.xxhash64(*keys).alias("key")).sample(fraction=1 / one_in, seed=0)
-    return _tasks_needed(sighted.groupBy("key").agg((F.count("*") * one_in).alias("rows")))
+    sighted = frame.select(F.xxhash64(*keys).alias("_key")).sample(fraction=1 / one_in, seed=0)
+    return _tasks_needed(sighted.groupBy("_key").agg((F.count("*") * one_in).alias("rows")))
+
+
+def hot_pairings(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `hot_keys`, for the pairs that `fan_out_join` will make. They are counted, not sampled."""
+    key = F.xxhash64(*keys).alias("_key")
+    sides = stack(groups.select(key, "copies"), partners.select(key, F.lit(1).alias("partners")))
+    return _tasks_needed(sides.groupBy("_key").agg(F.expr("sum(double(copies)) * coalesce(sum(partners), 1) AS rows")))
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,13 +43,9 @@ def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], Da
     Ordinary keys are shuffled once, and every step of the work reuses that partitioning. Hot keys
     take a shuffle per step instead, before each of which their rows are pre-aggregated.
     """
-    hot = hot_keys(rows, keys)
-    if is_small(rows) or len(hot) == SALTED_KEYS:
-        # Some hot keys may be unknown, so all keys are treated as hot.
-        return work(rows)
-    is_hot = F.xxhash64(*keys).isin(*hot) if hot else F.lit(False)
-    ordinary = work(rows.where(~is_hot).repartition(*keys))
-    return stack(ordinary, work(rows.where(is_hot))) if hot else ordinary
+    hot, is_listed = hot_keys(rows, keys), F.xxhash64(*keys) == F.col("_key")
+    ordinary = rows.join(hot, is_listed, "anti").repartition(*keys)
+    return stack(work(ordinary), work(rows.join(hot, is_listed, "semi")))
 
 
 def salted_join(
@@ -60,22 +56,18 @@ def salted_join(
     The rows of a hot key are spread over as many tasks as they need, and only that key's lookup
     rows are copied to meet them. The salt is a row's input partition rather than its content or a
     random number: identical rows are spread too, and a retried task deals its rows the same way.
-    Nothing is hinted, so Spark broadcasts the lookup only if it measures small.
+    The lookup is not hinted, so Spark broadcasts it only if it measures small.
     """
     if how not in ("left", "inner", "semi"):
         raise ValueError(f"a {how} join cannot be salted")
-    on = list(keys)
-    hot = hot_keys(rows, keys)
-    if hot:
-        tasks = _tasks_for(keys, hot)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-        lookup = _with_every_salt(lookup, tasks)
-        on.append("_salt")
+    hot, on = hot_keys(rows, keys), [*keys, "_salt"]
+    rows = _with_tasks(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
+    lookup = _with_every_salt(lookup, keys, hot)
     joined = null_safe_join(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
-    return joined.drop("_salt")
+    return joined.drop("_tasks", "_salt")
 
 
-def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """A left join whose result may be far larger than its input.
 
     Each of the distinct rows of `groups` stands for `copies` equal rows, and a key may have many
@@ -83,25 +75,30 @@ def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
 
     Spark sizes tasks by what they read, so it would leave all pairs of a key to one task. Here the
     pairs are counted first, and the copies of a key with too many are dealt out to several tasks.
-    The pairs themselves are made after the last shuffle.
+    The pairs themselves are made after the last shuffle. The count reads both sides once more,
+    unless their `hot_pairings` are given.
     """
-    groups, partners = reusable(groups, "groups"), reusable(partners, "partners")
-    hot = {} if is_small(groups) and is_small(partners) else _tasks_needed(_count_pairs(groups, partners, keys))
-    last_copy = F.col("copies") - 1
-    if not hot:
-        return groups.join(partners, list(keys), "left").withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
-
-    tasks, first_copy = _tasks_for(keys, hot), F.col("_first_copy")
+    hot = hot_pairings(groups, partners, keys) if hot is None else hot
+    tasks, first_copy, last_copy = F.col("_tasks"), F.col("_first_copy"), F.col("copies") - 1
     return (
-        groups.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), F.least(last_copy, tasks - 1))))
+        _with_tasks(groups, keys, hot)
+        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), F.least(last_copy, tasks - 1))))
         .withColumn("_salt", F.pmod(F.hash(*groups.columns) + first_copy, tasks).cast("int"))
         .repartition(shuffle_partitions(groups.sparkSession), *keys, "_salt")
-        .join(_with_every_salt(partners, tasks), [*keys, "_salt"], "left")
+        .join(_with_every_salt(partners, keys, hot), [*keys, "_salt"], "left")
         .withColumn("copy", F.explode(F.sequence(first_copy, last_copy, tasks)))
-        .drop("_first_copy", "_salt")
+        .drop("_first_copy", "_tasks", "_salt")
     )
 
 
+def key_list(rows: DataFrame) -> DataFrame:
+    """The distinct rows, stored and ready to filter a large table by a semi join.
+
+    Left alone, Spark would shuffle the large table before it learns that the keys are few.
+    """
+    return broadcast_if_small(materialize(rows.distinct(), "keys"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -112,35 +109,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each value of `column` together, so that a split table gets few files.
 
-    Large input is rebalanced by measured size, which spreads an overfull value over several tasks.
-    Small input would be merged into one task that way and write its many files one after the other.
+    Rows are rebalanced by measured size, which spreads an overfull value over several tasks.
     """
-    if is_small(frame):
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
     lane = F.spark_partition_id() % WRITE_LANES
     return frame.withColumn("_lane", lane).hint("rebalance", column, "_lane").drop("_lane")
 
 
-def _count_pairs(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    key = F.xxhash64(*keys).alias("key")
-    sides = stack(groups.select(key, "copies"), partners.select(key, F.lit(1).alias("partners")))
-    return sides.groupBy("key").agg(F.expr("sum(double(copies)) * coalesce(sum(partners), 1) AS rows"))
-
-
-def _tasks_needed(rows_per_key: DataFrame) -> dict[int, int]:
+def _tasks_needed(rows_per_key: DataFrame) -> DataFrame:
+    """The table is fixed here, so that both sides of a join see the same one. Spark drops joins with an empty one."""
     spark = rows_per_key.sparkSession
     rows_per_task, most = size_setting(spark, ROWS_PER_TASK), SALTS_PER_PARTITION * shuffle_partitions(spark)
-    hottest = rows_per_key.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(SALTED_KEYS)
-    if hottest:
-        log.info("spreading %d hot keys, the largest with about %d rows", len(hottest), hottest[0].rows)
-    return {key: min(math.ceil(rows / rows_per_task), most) for key, rows in hottest}
+    hot = rows_per_key.where(F.col("rows") > rows_per_task).selectExpr(
+        "_key", f"int(least(ceil(rows / {rows_per_task}), {most})) AS _tasks"
+    )
+    limit = size_setting(spark, BROADCAST_KEYS)
+    first = hot.limit(limit + 1).toArrow()
+    return spark.createDataFrame(first, hot.schema).hint("broadcast") if len(first) <= limit else materialize(hot, "hot")
 
 
-def _tasks_for(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    key = F.xxhash64(*keys)
-    tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
-    return F.when(key.isin(*hot), tasks[key]).otherwise(1)
+def _with_tasks(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    listed = rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
+    return listed.withColumn("_tasks", F.expr("coalesce(_tasks, 1)")).drop("_key")
 
 
-def _with_every_salt(lookup: DataFrame, tasks: Column) -> DataFrame:
-    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+def _with_every_salt(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _with_tasks(lookup, keys, hot).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))")).drop("_tasks")

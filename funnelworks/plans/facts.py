@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.running import running, total
-from funnelworks.operators.skew import fan_out_join, salted_join
+from funnelworks.operators.skew import fan_out_join, hot_pairings, salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import blend
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.orders import ORDER_PART, order_groups
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import materialize
 from funnelworks.sizing import shuffle_partitions
 from funnelworks.terms import CHANNEL_DAY, REPORT_CELL
 
@@ -36,7 +36,7 @@ class FactTable:
     """A funnel's order rows blended with its app funnel and, unless left out, its traffic and spend."""
 
     def __init__(self, funnel: Funnel, with_traffic: bool = True, with_spend: bool = True) -> None:
-        self._ledger = reusable(funnel.crm_outcomes, "ledger")
+        self._ledger = materialize(funnel.crm_outcomes, "ledger")
         groups = order_groups(funnel.conversion_groups.where(F.col("copies") > 0), self._ledger)
         self._groups = materialize(groups.drop(*OUTCOMES).withColumnRenamed("bookings", "ym_bookings"), "order-groups")
         self._cells = blend.blend_cells(
@@ -49,11 +49,11 @@ class FactTable:
 
     def rows(self) -> DataFrame:
         """The fact rows, each with the whole of the daily measures that it pairs with."""
-        return _fact_columns(_expand(self._cells, self._groups, self._ledger))
+        return _fact_columns(self._expand(self._cells, self._groups, self._ledger))
 
     def allocated(self) -> DataFrame:
         """The fact rows, each with its equal share of those measures."""
-        return _fact_columns(_expand(blend.allocate(self._cells), self._groups, self._ledger))
+        return _fact_columns(self._expand(blend.allocate(self._cells), self._groups, self._ledger))
 
     def numbered(self) -> DataFrame:
         """The fact rows with an rn_ column per repeated measure, which numbers its copies from 1.
@@ -72,17 +72,16 @@ class FactTable:
         groups = running(self._groups, REPORT_CELL, block, columns, include_current=False, in_earlier_groups=size)
 
         line = F.row_number().over(Window.partitionBy(*ORDER_PART).orderBy("keydate", "status"))
-        facts = _expand(self._cells.withColumns(in_earlier_cells), groups, self._ledger.withColumn("line", line))
+        facts = self._expand(self._cells.withColumns(in_earlier_cells), groups, self._ledger.withColumn("line", line))
         place = "coalesce(in_earlier_groups, 0) + coalesce(copy * rows_per_copy, 0) + coalesce(line, 1)"
         return facts.selectExpr(*FACT_COLUMNS, *(f"{name} + {place} AS {name}" for name in in_earlier_cells))
 
-
-def _expand(cells: DataFrame, groups: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every order row with the measures of its cell, and the cells that have no orders."""
-    cells = reusable(cells, "cells")
-    has_orders = F.col("order_rows").isNotNull()
-    groups = salted_join(groups, cells.where(has_orders), REPORT_CELL, null_safe=True)
-    return stack(fan_out_join(groups, ledger, ORDER_PART), cells.where(~has_orders))
+    def _expand(self, cells: DataFrame, groups: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Every order row with the measures of its cell, and the cells that have no orders."""
+        cells, has_orders = materialize(cells, "cells"), F.col("order_rows").isNotNull()
+        groups = salted_join(groups, cells.where(has_orders), REPORT_CELL, null_safe=True)
+        hot = hot_pairings(self._groups, self._ledger, ORDER_PART)
+        return stack(fan_out_join(groups, ledger, ORDER_PART, hot), cells.where(~has_orders))
 
 
 def _fact_columns(facts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
 from funnelworks.operators.skew import per_key
 from funnelworks.plans import blend, bookings, crm, inputs, installs, orders, report, traffic
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources import schemas
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import usable_rows
@@ -26,8 +26,8 @@ DAILY_STAGES = ("booking_events", "web_bookings", "daily_installs", "daily_traff
 class Funnel:
     """Every stage from the raw tables to the report, as a DataFrame that is planned on first use.
 
-    On large input, a stage that later steps read more than once is computed into scratch space when
-    it is first asked for, so that the raw logs are scanned once.
+    A stage that later steps read more than once is computed into scratch space when it is first asked
+    for, so that the raw logs are scanned once.
     """
 
     def __init__(self, tables: Tables, calendar: Calendar = DEFAULT_CALENDAR, rules: RuleBook | None = None) -> None:
@@ -62,7 +62,7 @@ class Funnel:
 
     def sharing(self, *stages: str) -> Funnel:
         """A funnel that computes the named stages once, for a query that reads them along several paths."""
-        return self.with_stages(**{stage: reusable(getattr(self, stage), stage) for stage in stages})
+        return self.with_stages(**{stage: materialize(getattr(self, stage), stage) for stage in stages})
 
     def on_days(self, days: Collection[date]) -> Funnel:
         """A funnel whose report holds only the given days. The range of days reaches the file scans."""
@@ -157,11 +157,11 @@ class Funnel:
 
     @cached_property
     def attributed_bookings(self) -> DataFrame:
-        return bookings.attribute(reusable(self.booking_events, "bookings"), self.first_touch)
+        return bookings.attribute(materialize(self.booking_events, "bookings"), self.first_touch)
 
     @cached_property
     def booking_tally(self) -> DataFrame:
-        return reusable(bookings.tally(self.attributed_bookings), "booking-tally")
+        return materialize(bookings.tally(self.attributed_bookings), "booking-tally")
 
     @cached_property
     def daily_app_bookings(self) -> DataFrame:
@@ -177,7 +177,7 @@ class Funnel:
 
     @cached_property
     def conversion_groups(self) -> DataFrame:
-        return orders.conversion_groups(self.booking_tally, reusable(self.web_bookings, "web-bookings"))
+        return orders.conversion_groups(self.booking_tally, materialize(self.web_bookings, "web-bookings"))
 
     # Orders and their CRM outcomes.
 
@@ -199,11 +199,11 @@ class Funnel:
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return orders.order_rows(self.conversion_groups, self.crm_outcomes)
+        return orders.order_rows(self.conversion_groups, materialize(self.crm_outcomes, "ledger"))
 
     @cached_property
     def app_orders(self) -> DataFrame:
-        return reusable(orders.first_reports(self.valid_bookings).drop("reports", "devices"), "app-orders")
+        return materialize(orders.first_reports(self.valid_bookings).drop("reports", "devices"), "app-orders")
 
     @cached_property
     def order_credits(self) -> DataFrame:

@@ -12,7 +12,7 @@ from funnelworks.operators.skew import salted_join
 from funnelworks.plans import bookings, crm, events, installs, orders, report, traffic
 from funnelworks.plans.facts import FactTable
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, CRM_ORDERS, SOURCE_LABELS
 from funnelworks.terms import DEVICE
 
@@ -91,7 +91,7 @@ def attribute_events(spark: SparkSession, data_dir: str, calendar: Calendar = DE
 def attribute_booking_counts(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The rows of `count_app_bookings` under the source and platform of their device's first install."""
     funnel = Funnel.open(spark, data_dir, calendar)
-    counts = reusable(bookings.count_by_moment(funnel.booking_events), "booking-counts")
+    counts = materialize(bookings.count_by_moment(funnel.booking_events), "booking-counts")
     credited = salted_join(counts, funnel.first_touch, [DEVICE])
     return credited.select("event_date", "sphere", "source", "ad_category", "bookings")
 

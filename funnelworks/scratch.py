@@ -10,9 +10,14 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.sizing import inherit_size, is_small
 from funnelworks.sources.folders import TemporaryFolder
 
+# Nothing reads a scratch folder before its write has ended well, so tasks may commit straight into it.
+SCRATCH_WRITE = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 _materialized: WeakSet[DataFrame] = WeakSet()
 
@@ -49,18 +54,15 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame, purpose: str, is_distinct: bool = False) -> DataFrame:
-    """Compute `frame` now into shared scratch space, where it outlives the loss of any executor.
-
-    The result counts as large if the input did. With `is_distinct` its own files decide, as they hide no copies.
-    """
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` now into shared scratch space, where it can be read again and outlives any executor."""
+    if frame in _materialized:
+        return frame
     spark = frame.sparkSession
-    path = f"{scratch_path(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    path = scratch_path(spark, purpose)
+    frame.write.options(**SCRATCH_WRITE).parquet(path, mode="append")
     stored = spark.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)
-    if not is_distinct:
-        inherit_size(stored, frame)
     return stored
 
 
@@ -70,8 +72,3 @@ def pin_partitions(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return frame.checkpoint()
-
-
-def reusable(frame: DataFrame, purpose: str) -> DataFrame:
-    """`frame`, ready to be read several times: materialized, unless recomputing it is cheaper."""
-    return frame if frame in _materialized or is_small(frame) else materialize(frame, purpose)

@@ -1,4 +1,4 @@
-"""Size checks that decide whether an input needs the precautions that large data does."""
+"""How many tasks share a piece of work, and the size checks that come before a broadcast."""
 
 from __future__ import annotations
 
@@ -12,15 +12,14 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
-# Input below this size cannot overload a task whatever its keys, and is cheap to read twice.
-SMALL_INPUT_BYTES = "spark.funnelworks.smallInputBytes"
+# A stored table is broadcast only if its files are smaller than this.
+BROADCAST_BYTES = "spark.funnelworks.broadcastBytes"
+# A computed list of keys is broadcast only if it has no more rows than this.
+BROADCAST_KEYS = "spark.funnelworks.broadcastKeys"
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = "spark.funnelworks.rowsPerTask"
 
-DEFAULTS = {SMALL_INPUT_BYTES: 10 * 1024 * 1024, ROWS_PER_TASK: 100_000}
-
-# The size of the input that each stored intermediate was made from, by the hash of its scan.
-_inherited_bytes: dict[int, int] = {}
+DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, BROADCAST_KEYS: 100_000, ROWS_PER_TASK: 100_000}
 
 
 def size_setting(spark: SparkSession, name: str) -> int:
@@ -40,26 +39,12 @@ def partition_settings(spark: SparkSession, folders: Iterable[str]) -> dict[str,
     return {SHUFFLE_PARTITIONS: max(size // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)}
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the largest table that `frame` reads. This runs no job; an unknown size counts as huge."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    tables = [leaves.apply(index) for index in range(leaves.size())]
-    return max(max(table.stats().sizeInBytes(), _inherited_bytes.get(table.semanticHash(), 0)) for table in tables)
-
-
-def inherit_size(table: DataFrame, origin: DataFrame) -> None:
-    """Let a stored intermediate count as large as its input: its own files say little, as copies compress so well."""
-    _inherited_bytes[table.semanticHash()] = input_bytes(origin)
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether every table that `frame` reads is small."""
-    return input_bytes(frame) < size_setting(frame.sparkSession, SMALL_INPUT_BYTES)
-
-
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark a stored lookup table for broadcast if its files are small; otherwise it joins by shuffle.
+    """Mark a stored table of distinct rows for broadcast if its files are small; otherwise it joins by shuffle.
 
-    For a computed lookup, `bounded_by` is the stored table that it has about one row per row of.
+    For a computed lookup, `bounded_by` is the stored table that it has about one row per row of. The check runs
+    no job, and an unknown size counts as huge.
     """
-    return lookup.hint("broadcast") if is_small(lookup if bounded_by is None else bounded_by) else lookup
+    leaves = (lookup if bounded_by is None else bounded_by)._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return lookup.hint("broadcast") if size < size_setting(lookup.sparkSession, BROADCAST_BYTES) else lookup

@@ -9,7 +9,7 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.plans.bookings import attribute
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER, first_per_device
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
 from funnelworks.sources.store import Change, Snapshot, Store
@@ -54,7 +54,7 @@ class BookingAttribution(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         columns = ("id", "sphere", DEVICE, "event_datetime", "source", "ad_category", "first_t")
-        change.append(CREDITED_BOOKINGS, attribute(reusable(batch, "bookings"), self.first_touch).select(*columns))
+        change.append(CREDITED_BOOKINGS, attribute(materialize(batch, "bookings"), self.first_touch).select(*columns))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:

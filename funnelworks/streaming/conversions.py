@@ -10,7 +10,7 @@ from funnelworks.functions.times import HOUR, seconds, time_slot, whole_seconds_
 from funnelworks.operators.skew import null_safe_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.inputs import classify_installs
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.streaming.job import StreamJob
@@ -54,7 +54,7 @@ class InstallConversions(StreamJob):
         slot = F.col("slot")
         nearby = batch.select(DEVICE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         recent = change.read(SEEN).where(slot >= F.lit(batch.agg(F.min(slot) - 1).first()[0]))
-        known = reusable(recent.join(nearby.distinct(), DEVICE_SLOT, "semi"), "known-rows")
+        known = materialize(recent.join(nearby.distinct(), DEVICE_SLOT, "semi"), "known-rows")
 
         change.append(SEEN, null_safe_join(batch, known, batch.columns, "anti"))
         new = change.read_added(SEEN)

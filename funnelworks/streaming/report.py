@@ -15,7 +15,6 @@ from funnelworks.operators.stacking import stack
 from funnelworks.plans import digests
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
-from funnelworks.sizing import input_bytes, is_small
 from funnelworks.sources.schemas import APP_EVENTS, RAW_TABLES
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import quarantine
@@ -24,9 +23,6 @@ from funnelworks.streaming.job import StreamJob
 DIGEST = "digest"
 TOTALS = "totals"
 
-# A batch above this share of all earlier ones touches so much that a recount is cheaper than a correction.
-RECOUNT_SHARE = 0.1
-
 
 class FunnelReport(StreamJob):
     """Moves stored totals by each batch, and rewrites the days of the report whose totals have moved.
@@ -58,9 +54,7 @@ class FunnelReport(StreamJob):
     def _new_totals(self, totals: DataFrame, change: Change) -> DataFrame:
         if self.store.has(TOTALS):
             totals = stack(self.store.read(TOTALS), totals)
-            earlier, new = self.store.read(DIGEST), change.read_added(DIGEST)
-            if not is_small(earlier) and input_bytes(new) < RECOUNT_SHARE * input_bytes(earlier):
-                return digests.correct_bookings(self.funnel, totals, earlier, new)
+            return digests.correct_bookings(self.funnel, totals, self.store.read(DIGEST), change.read_added(DIGEST))
         return digests.recount_bookings(self.funnel, totals, change.read(DIGEST))
 
     def _update_report(self, change: Change) -> None:

@@ -11,7 +11,7 @@ from funnelworks.jobs.publish import QUARANTINE
 from funnelworks.operators.differences import net_sums
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import crm
-from funnelworks.scratch import materialize, reusable
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import CRM_ORDERS
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import rejected_rows
@@ -33,7 +33,7 @@ class OrderRevenue(StreamJob):
         change.append(QUARANTINE, rejected_rows(batch, CRM_ORDERS))
         states = materialize(self.funnel.over({CRM_ORDERS: batch}).crm_state, "order-states")
         if change.has(REVENUE):
-            previous = reusable(ORDER_STATES.read(change, matching=states.select("id")), "previous-states")
+            previous = materialize(ORDER_STATES.read(change, matching=states.select("id")), "previous-states")
             states = crm.merge_states(previous.unionByName(states))
             totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), _totals(states)), lost=_totals(previous))
         else:

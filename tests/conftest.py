@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from funnelworks.session import build_session, session_settings
-from funnelworks.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from funnelworks.sizing import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -28,6 +28,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -43,6 +45,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make tiny inputs take the paths of large ones: hot keys are salted and shared stages written down."""
-    with session_settings(spark, {SMALL_INPUT_BYTES: 0, ROWS_PER_TASK: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Make tiny inputs behave like large ones: a few rows make a key hot, and lookups join by shuffle."""
+    with session_settings(spark, {BROADCAST_BYTES: 0, ROWS_PER_TASK: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

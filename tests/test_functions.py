@@ -132,10 +132,10 @@ def test_patterns_are_not_read_as_sql_or_regex(spark):
     assert [row.source for row in classified.collect()] == ["odd", None]
 
 
-def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rules_module, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="more than 3 rules"):
-        RuleBook.from_table(small_frame(spark, LOOKUPS["source_rules"], SOURCE_RULES.ddl))
+def test_a_rule_table_of_any_size_is_read_in_order(spark):
+    rules = [(rule_id, "install", f"name{rule_id}", None, None, False, "any") for rule_id in range(6000, 0, -1)]
+    book = RuleBook.from_table(small_frame(spark, rules, SOURCE_RULES.ddl))
+    assert [rule.rule_id for rule in book.rules] == list(range(1, 6001))
 
 
 def test_platforms_and_the_paid_flag(spark):

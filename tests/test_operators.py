@@ -24,7 +24,7 @@ from funnelworks.operators.skew import fan_out_join, hot_keys, null_safe_join, p
 from funnelworks.operators.sorting import sort_and_number
 from funnelworks.scratch import materialize
 from funnelworks.session import session_settings
-from funnelworks.sizing import ROWS_PER_TASK
+from funnelworks.sizing import BROADCAST_KEYS, ROWS_PER_TASK
 from funnelworks.sources.literals import small_frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -64,7 +64,7 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how, null_safe):
     rows = spark.range(300, numPartitions=7).selectExpr(key)
     lookup = small_frame(spark, [(1, "a"), (1, "b"), (6, "c"), (None, "d"), (-5, "e")], "key long, value string")
     plain = null_safe_join(rows, lookup, ["key"], how) if null_safe else rows.join(lookup, "key", how)
-    assert len(hot_keys(rows, ["key"])) == 3
+    assert hot_keys(rows, ["key"]).count() == 3
     assert_same_rows(salted_join(rows, lookup, ["key"], how, null_safe), plain)
 
 
@@ -72,10 +72,17 @@ def distinct_days(rows):
     return rows.select("key", F.col("position") % 7).distinct().groupBy("key").count()
 
 
-@pytest.mark.parametrize("salted_keys", [1, 200], ids=["too many hot keys", "all hot keys known"])
-def test_work_per_key_gives_the_same_rows(skewed, monkeypatch, salted_keys):
-    monkeypatch.setattr("funnelworks.operators.skew.SALTED_KEYS", salted_keys)
-    assert_same_rows(per_key(skewed, ["key"], distinct_days), distinct_days(skewed))
+@pytest.mark.parametrize("broadcast_keys", [0, 200], ids=["too many hot keys to broadcast", "hot keys broadcast"])
+def test_work_per_key_gives_the_same_rows(spark, skewed, broadcast_keys):
+    with session_settings(spark, {BROADCAST_KEYS: broadcast_keys}):
+        assert_same_rows(per_key(skewed, ["key"], distinct_days), distinct_days(skewed))
+
+
+def test_hundreds_of_hot_keys_are_all_split(spark, skewed):
+    rows = spark.range(600_000, numPartitions=16).selectExpr("id % 300 AS key")
+    joined = salted_join(rows, spark.range(300).selectExpr("id AS key", "id AS value"), ["key"])
+    tasks = joined.select("value", F.spark_partition_id()).distinct().groupBy("value").count()
+    assert rows_of(tasks.selectExpr("count(*)", "min(count) > 3")) == [(300, True)]
 
 
 def test_work_per_key_shuffles_ordinary_keys_once_and_never_gathers_a_hot_one(skewed, capsys):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +242,20 @@ def test_row_ids_tell_exact_copies_apart(spark, awkward_dir):
     rows = queries.assign_row_identity(spark, awkward_dir).collect()
     assert len({row.row_id for row in rows} - {None}) == len(rows)
     assert_same_rows([row[1:] for row in rows], sql_rows(awkward_dir, plain_sql.statement("scan_app_events")))
+
+
+def test_copies_in_a_tiny_file_fan_out_over_all_tasks_by_default(spark, tmp_path):
+    days = [str(date(2022, 11, 1) + timedelta(days=offset)) for offset in range(100)]
+    data_dir = write_tables(
+        tmp_path,
+        app_events=[booking("d", "2022-11-01 10:00", ROOMS, "100000000001")] * 300_000,
+        crm_orders=[crm_record("100000000001", day, 10, ROOMS, 1000) for day in days],
+    )
+    per_task = [rows for _, rows in queries.enrich_with_crm(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000_000 and len(per_task) == 8 and max(per_task) < 7_500_000
+
+
+def test_the_fact_rows_are_made_from_cells_that_were_computed_once(spark, awkward_dir, capsys):
+    queries.allocate_fanout_measures(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") <= 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio, sum_where
 from funnelworks.operators.sessions import merge_sessions
@@ -14,13 +15,13 @@ from funnelworks.plans.events import without_copies
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS
-from funnelworks.terms import BOOKING_EVENT, CHECKOUT_EVENT, DEVICE, SLOT_SELECT_EVENT, VENUE_VIEW_EVENT
+from funnelworks.terms import CHECKOUT_EVENT, DEVICE, SLOT_SELECT_EVENT, VENUE_VIEW_EVENT
 
 SESSION_GAP_SECONDS = 1800
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def sessions_of(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions_of(events: DataFrame, business: Business, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each device's distinct events into sessions wherever more than `gap` seconds pass."""
     spans = without_copies(events).select(
         DEVICE,
@@ -28,18 +29,19 @@ def sessions_of(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
         F.col("event_datetime").alias("session_end"),
         F.lit(1).alias("events"),
         F.col("event_name").eqNullSafe(VENUE_VIEW_EVENT).cast("int").alias("venue_views"),
-        F.col("event_name").eqNullSafe(BOOKING_EVENT).cast("int").alias("bookings"),
+        F.col("event_name").eqNullSafe(business.booking_event).cast("int").alias("bookings"),
     )
     return merge_sessions(spans, DEVICE, gap, ["events", "venue_views", "bookings"])
 
 
 def app_sessions(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each device's visits, which end after half an hour of silence, with their views and bookings."""
-    events = Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS).where(F.col(DEVICE).isNotNull())
-    return per_key(events, [DEVICE], sessions_of)
+    funnel = Funnel.open(spark, data_dir, calendar)
+    events = funnel.usable(APP_EVENTS).where(F.col(DEVICE).isNotNull())
+    return per_key(events, [DEVICE], lambda rows: sessions_of(rows, funnel.business))
 
 
-def steps_reached(events: DataFrame) -> DataFrame:
+def steps_reached(events: DataFrame, booking_event: str) -> DataFrame:
     """For each device and day with a venue view, whether a slot, a checkout and a booking followed in turn.
 
     No device's events are sorted or gathered. A chain of all four steps exists exactly if the first
@@ -53,9 +55,9 @@ def steps_reached(events: DataFrame) -> DataFrame:
     keys, moment = [DEVICE, "date"], F.col("event_datetime")
     events = events.where(F.col(DEVICE).isNotNull())
     outer_steps = (
-        events.where(F.col("event_name").isin(VENUE_VIEW_EVENT, BOOKING_EVENT))
+        events.where(F.col("event_name").isin(VENUE_VIEW_EVENT, booking_event))
         .groupBy(*keys)
-        .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(moment_of(BOOKING_EVENT)).alias("booking"))
+        .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(moment_of(booking_event)).alias("booking"))
         .where(F.col("view").isNotNull())
     )
     outer_steps = materialize(outer_steps, "outer-steps")
@@ -77,7 +79,7 @@ def in_app_step_funnel(spark: SparkSession, data_dir: str, calendar: Calendar =
     """How many of each source's devices get from viewing a venue to a slot, a checkout and a booking in a day."""
     funnel = Funnel.open(spark, data_dir, calendar)
     return (
-        steps_reached(funnel.events)
+        steps_reached(funnel.events, funnel.business.booking_event)
         .join(funnel.first_touch.select(DEVICE, "source"), DEVICE, "left")
         .groupBy("date", "source")
         .agg(

@@ -16,7 +16,7 @@ from funnelworks.plans.crm import status_changes
 from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.orders import list_once
 from funnelworks.sources.schemas import CRM_ORDERS, WEB_SESSIONS
-from funnelworks.terms import CLOSED, COMMISSION
+from funnelworks.terms import COMMISSION
 
 
 def revenue_maturation(
@@ -38,7 +38,7 @@ def revenue_maturation(
     )
     is_closed_by_then = F.col("days_to_close") <= F.col("age_days")
     return (
-        booked.join(funnel.crm_state.where(F.col("status") == CLOSED), "id")
+        booked.join(funnel.crm_state.where(funnel.business.is_closed()), "id")
         .groupBy("origin", "sphere", F.datediff("date", "booked_on").alias("days_to_close"))
         .agg(F.count("*").alias("orders"), *sums("comission"))
         .withColumn("age_days", F.explode(F.lit(list(ages))))

@@ -12,7 +12,7 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import TRACKER_CLICKS
 from funnelworks.sources.store import Store
-from funnelworks.terms import CLOSED, DEVICE
+from funnelworks.terms import DEVICE
 
 DAILY_REACH = "daily_reach"
 
@@ -95,10 +95,9 @@ def approx_order_value_quantiles(
 
     The sketch holds whole units of 0.0001, so every estimate is exactly a value that occurs.
     """
-    closed = (
-        Funnel.open(spark, data_dir, calendar)
-        .crm_state.where((F.col("status") == CLOSED) & F.col("total").isNotNull())
-        .select("sphere", month_of("date").alias("month"), (F.col("total") * 10_000).cast("bigint").alias("units"))
+    funnel = Funnel.open(spark, data_dir, calendar)
+    closed = funnel.crm_state.where(funnel.business.is_closed() & F.col("total").isNotNull()).select(
+        "sphere", month_of("date").alias("month"), (F.col("total") * 10_000).cast("bigint").alias("units")
     )
     sketches = closed.groupingSets([["sphere", "month"], ["sphere"]], "sphere", "month").agg(
         F.count("*").alias("orders"), F.kll_sketch_agg_bigint("units", QUANTILE_SKETCH_SIZE).alias("sketch")

@@ -30,7 +30,9 @@ def exact_funnel(funnel: Funnel) -> DataFrame:
         funnel.daily_traffic,
         funnel.daily_spend.withColumnRenamed("clicks", "ad_clicks"),
         installs.agg(F.count("*").alias("installs")),
-        funnel.credited_orders.groupBy(*CHANNEL_DAY).agg(*(sums.alias(name) for name, sums in state_totals().items())),
+        funnel.credited_orders.groupBy(*CHANNEL_DAY).agg(
+            *(total.alias(name) for name, total in state_totals(funnel.business).items())
+        ),
     )
     return net_sums(CHANNEL_DAY, label(funnel.in_period(sides), funnel.tables[SOURCE_LABELS])).fillna(0)
 

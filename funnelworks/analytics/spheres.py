@@ -13,21 +13,22 @@ from funnelworks.plans.crm import state_totals
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sizing import broadcast_if_small
 from funnelworks.sources.schemas import VENUE_SPHERES
-from funnelworks.terms import CLOSED, COMMISSION, DEVICE, MONEY
+from funnelworks.terms import COMMISSION, DEVICE, MONEY
 
 
 def sphere_order_outcomes(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Cancellations, revenue and days to close for all CRM orders, by month, category and entry channel."""
     keys = ["month", "sphere", "sourcetype"]
-    orders = Funnel.open(spark, data_dir, calendar).crm_state.withColumns(
+    funnel = Funnel.open(spark, data_dir, calendar)
+    orders = funnel.crm_state.withColumns(
         {
             "month": month_of("first_date"),
-            "days_to_close": F.when(F.col("status") == CLOSED, F.datediff("date", "first_date")),
+            "days_to_close": F.when(funnel.business.is_closed(), F.datediff("date", "first_date")),
         }
     )
     finished = F.sum("closed") + F.sum("cancel")
     return (
-        ranked_histogram(orders, keys, "days_to_close", few_values=True, **state_totals())
+        ranked_histogram(orders, keys, "days_to_close", few_values=True, **state_totals(funnel.business))
         .groupBy(*keys)
         .agg(
             *sums("orders", "closed", "cancel"),

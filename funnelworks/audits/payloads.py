@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.payloads import is_booking
 from funnelworks.functions.strict_json import grade_extraction
 from funnelworks.plans.funnel import Funnel
 
@@ -24,5 +23,6 @@ def payload_parse_audit(spark: SparkSession, data_dir: str, calendar: Calendar =
         grade_extraction(F.when(~payload.rlike(USUAL_PAYLOAD), payload), F.col("id")),
         F.when(payload.isNull(), "no_payload").otherwise("agree"),
     )
-    bookings = Funnel.open(spark, data_dir, calendar).events.where(is_booking())
+    funnel = Funnel.open(spark, data_dir, calendar)
+    bookings = funnel.events.where(funnel.business.is_booking())
     return bookings.withColumn("outcome", outcome).groupBy("date", "outcome").agg(F.count("*").alias("events"))

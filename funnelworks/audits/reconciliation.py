@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio, sum_or_zero
-from funnelworks.functions.payloads import is_booking
 from funnelworks.functions.times import month_of
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import DAILY_STAGES, Funnel
 from funnelworks.plans.report import FUNNEL_MEASURES, finished_days
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, CRM_ORDERS, WEB_SESSIONS
-from funnelworks.terms import CHANNEL, CHANNEL_DAY, CLOSED, COMMISSION, MONEY, REPORT_CELL
+from funnelworks.terms import CHANNEL, CHANNEL_DAY, COMMISSION, MONEY, REPORT_CELL
 
 RESTATED_MEASURES = ("installs", "bookings", "closed", "comission")
 
@@ -75,7 +74,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, calendar: Calenda
     """
     funnel = Funnel.open(spark, data_dir, calendar).sharing("booking_events", "web_bookings", "first_touch")
     reported = funnel.order_cells.selectExpr(*CHANNEL_DAY, "closed AS counted", "comission AS earned")
-    is_closed = F.col("status") == CLOSED
+    is_closed = funnel.business.is_closed()
     return (
         funnel.in_period(stack(reported, funnel.credited_orders))
         .groupBy(month_of("date").alias("month"), *CHANNEL)
@@ -114,6 +113,6 @@ def funnel_report_restatements(
     """The figures published some days ago that have since changed, because of rows that arrived later."""
     published_on = calendar.run_day - timedelta(days=days_ago)
     now = Funnel.open(spark, data_dir, calendar)
-    now = now.over({APP_EVENTS: materialize(now.tables[APP_EVENTS].where(is_booking()), "raw-bookings")})
+    now = now.over({APP_EVENTS: materialize(now.tables[APP_EVENTS].where(now.business.is_booking()), "raw-bookings")})
     then = Funnel(now.tables.known_before(published_on), calendar, now.rules)
     return compare_rollups(finished_days(then.rollup, published_on), finished_days(now.rollup, published_on))

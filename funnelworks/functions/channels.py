@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,5 +23,5 @@ def campaign_platform(campaign: str) -> Column:
     return F.when(F.col(campaign).rlike(APP_CAMPAIGN_MARK), MOBILE).otherwise(WEB)
 
 
-def paid_label(source: str) -> Column:
-    return F.when(F.col(source).isin(*PAID_SOURCES), PAID_LABEL).otherwise(UNPAID_LABEL)
+def paid_label(source: str, paid_sources: Collection[str] = PAID_SOURCES) -> Column:
+    return F.when(F.col(source).isin(list(paid_sources)), PAID_LABEL).otherwise(UNPAID_LABEL)

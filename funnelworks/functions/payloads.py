@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelworks.terms import BOOKING_EVENT
-
 # The order id: from the first digit that opens a string value to the payload's last quote.
 ORDER_ID_PATTERN = r'(?s)":"([0-9].*)"'
 # The sphere: from the first {" to the last ":{. The atomic group tries that one start only, which
@@ -26,20 +24,16 @@ def first_capture(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
-def payload_order_id(payload: Column | str) -> Column:
-    return first_capture(payload, ORDER_ID_PATTERN)
+def payload_order_id(payload: Column | str, pattern: str = ORDER_ID_PATTERN) -> Column:
+    return first_capture(payload, pattern)
 
 
-def payload_sphere(payload: Column | str) -> Column:
-    # The plain search spares the regex for the many payloads that have no nested object.
-    return F.when(F.contains(payload, F.lit('":{')), first_capture(payload, SPHERE_PATTERN))
+def payload_sphere(payload: Column | str, pattern: str = SPHERE_PATTERN) -> Column:
+    found = first_capture(payload, pattern)
+    # The plain search spares the usual regex for the many payloads that have no nested object.
+    return F.when(F.contains(payload, F.lit('":{')), found) if pattern == SPHERE_PATTERN else found
 
 
 def is_valid_order_id(order_id: Column | str) -> Column:
     """Whether the id is long enough to be a real order's; false for null."""
     return F.coalesce(F.length(order_id), F.lit(0)) >= MIN_ORDER_ID_LENGTH
-
-
-def is_booking() -> Column:
-    """Whether the row's event_name is exactly that of a booking."""
-    return F.col("event_name") == BOOKING_EVENT

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.functions.payloads import is_booking
 from funnelworks.jobs.publish import REPORT
 from funnelworks.operators.differences import differing_days
 from funnelworks.plans.funnel import Funnel
@@ -40,7 +39,7 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
     run_day = funnel.calendar.run_day
     finished_runs = sorted({*store.progress.get("finished_runs", []), str(run_day)})
     with short_lived_scratch(), store.commit(finished_runs=finished_runs) as change:
-        report = funnel.over({APP_EVENTS: take_in_bookings(funnel.tables[APP_EVENTS], run_day, change)}).report
+        report = funnel.over({APP_EVENTS: take_in_bookings(funnel, run_day, change)}).report
         if store.has(REPORT):
             report = materialize(report, "report")
             change.replace_partitions(REPORT, report, "date", differing_days(store.read(REPORT), report))
@@ -48,13 +47,14 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
             change.replace(REPORT, report, split_by="date")
 
 
-def take_in_bookings(events: DataFrame, run_day: date, change: Change) -> DataFrame:
+def take_in_bookings(funnel: Funnel, run_day: date, change: Change) -> DataFrame:
     """All booking rows of the event log, after storing those received before the run day.
 
     Rows of a past day of arrival should be final. Their number is checked, which reads one column,
     and if it has changed the stored bookings are taken in anew.
     """
-    arrival, bookings = APP_EVENTS.arrival_day(), events.where(is_booking())
+    events = funnel.tables[APP_EVENTS]
+    arrival, bookings = APP_EVENTS.arrival_day(), events.where(funnel.business.is_booking())
     taken = change.progress.get("event_log", {"before": str(run_day), "rows": None})
     since = date.fromisoformat(taken["before"])
     until = max(since, run_day)

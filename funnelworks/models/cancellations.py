@@ -11,7 +11,6 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.models.regression import common_levels, fit_probability, last_training_day, one_hot
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
-from funnelworks.terms import CANCELLED, CLOSED
 
 
 def order_features(training: DataFrame) -> list[Column]:
@@ -38,14 +37,14 @@ def cancellation_risk(
     Every later order is scored. `cancelled` is its actual outcome, and null while it is open.
     """
     training_end = training_end or last_training_day(calendar)
-    status = F.col("status")
-    orders = Funnel.open(spark, data_dir, calendar).crm_state.select(
+    funnel = Funnel.open(spark, data_dir, calendar)
+    orders = funnel.crm_state.select(
         "id",
         "sphere",
         "sourcetype",
         "total",
         "first_date",
-        F.when(status.isin(CLOSED, CANCELLED), status == CANCELLED).alias("cancelled"),
+        F.when(funnel.business.is_cancelled(), True).when(funnel.business.is_closed(), False).alias("cancelled"),
     )
     orders = materialize(orders, "orders")
     training = orders.where((F.col("first_date") <= training_end) & F.col("cancelled").isNotNull())

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import INSTALL_RULES
 from funnelworks.functions.times import DAY, HOUR, seconds, whole_seconds_between
@@ -18,17 +19,9 @@ from funnelworks.models.regression import fit_probability, fit_rate, last_traini
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
-from funnelworks.terms import (
-    BOOKING_EVENT,
-    CHECKOUT_EVENT,
-    COMMISSION,
-    DEVICE,
-    MOBILE,
-    SLOT_SELECT_EVENT,
-    VENUE_VIEW_EVENT,
-)
-
-# The events whose counts describe a device's first hours.
+from funnelworks.terms import CHECKOUT_EVENT, COMMISSION, DEVICE, MOBILE, SLOT_SELECT_EVENT, VENUE_VIEW_EVENT
+
+# The events whose counts, with that of bookings, describe a device's first hours.
 COUNTED_EVENTS = {
     "opens": "app_open",
     "push_opens": "push_open",
@@ -38,14 +31,13 @@ COUNTED_EVENTS = {
     "slots": SLOT_SELECT_EVENT,
     "checkouts": CHECKOUT_EVENT,
     "payment_errors": "payment_error",
-    "early_bookings": BOOKING_EVENT,
 }
 
 # Mistyped totals run into billions. For learning, a device counts as at most this many typical ones.
 VALUE_CAP_IN_MEDIANS = 25
 
 
-def early_activity(devices: DataFrame, events: DataFrame, days: int) -> DataFrame:
+def early_activity(devices: DataFrame, events: DataFrame, days: int, business: Business) -> DataFrame:
     """Each device with a summary of its events in the first `days` days after its install."""
     summary = (
         salted_join(events.select(DEVICE, "event_datetime", "event_name"), devices, [DEVICE], "inner")
@@ -54,6 +46,7 @@ def early_activity(devices: DataFrame, events: DataFrame, days: int) -> DataFram
         .groupBy(DEVICE)
         .agg(
             *(F.count_if(F.col("event_name") == event).alias(name) for name, event in COUNTED_EVENTS.items()),
+            F.count_if(business.is_booking()).alias("early_bookings"),
             F.count_if(F.col("age") > HOUR).alias("later_events"),
             (F.max("age") / (days * DAY)).alias("last_seen"),
         )
@@ -66,7 +59,7 @@ def device_features(funnel: Funnel) -> list[Column]:
     return [
         *one_hot(F.col("source"), funnel.rules.sources(INSTALL_RULES)),
         F.col("ad_category") == MOBILE,
-        *(F.log1p(F.least(count, F.lit(50))) for count in (*COUNTED_EVENTS, "later_events")),
+        *(F.log1p(F.least(count, F.lit(50))) for count in (*COUNTED_EVENTS, "early_bookings", "later_events")),
         F.col("last_seen"),
     ]
 
@@ -99,7 +92,7 @@ def booking_propensity(
     bookings = materialize(funnel.valid_bookings.select(DEVICE, "event_datetime"), "bookings")
     bookers = _in_days_after_install(bookings, devices, "event_datetime", watched_days, horizon_days)
     labelled = (
-        early_activity(devices, events, watched_days)
+        early_activity(devices, events, watched_days, funnel.business)
         .join(bookers.select(DEVICE).distinct().withColumn("booked", F.lit(True)), DEVICE, "left")
         .fillna({"booked": False})
     )
@@ -129,7 +122,7 @@ def device_value_forecast(
         .agg(F.count("*").alias("orders"), F.sum("comission").alias("actual"))
     )
     labelled = (
-        early_activity(devices, events, watched_days)
+        early_activity(devices, events, watched_days, funnel.business)
         .join(earned, DEVICE, "left")
         .withColumns({"orders": F.zeroifnull("orders"), "actual": F.zeroifnull("actual").cast(COMMISSION)})
     )

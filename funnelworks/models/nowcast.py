@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import ratio
-from funnelworks.functions.payloads import is_booking, is_valid_order_id
+from funnelworks.functions.payloads import is_valid_order_id
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
@@ -45,7 +45,7 @@ def late_row_nowcast(spark: SparkSession, data_dir: str, calendar: Calendar = DE
     """The installs and app bookings of the last five weeks as received before the run day, and as they will end up."""
     funnel = Funnel.open(spark, data_dir, calendar)
     counted = {
-        "bookings": (APP_EVENTS, funnel.events.where(is_booking() & is_valid_order_id("id"))),
+        "bookings": (APP_EVENTS, funnel.events.where(funnel.business.is_booking() & is_valid_order_id("id"))),
         "installs": (INSTALLS, funnel.installs.where(F.col("install_timestamp").isNotNull())),
     }
     arrivals = [

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.payloads import is_booking
 from funnelworks.functions.times import day_of
 from funnelworks.operators.skew import per_key
 from funnelworks.plans.events import without_copies
@@ -20,7 +20,7 @@ from funnelworks.terms import DEVICE
 TRAITS = ("events", "active_days", "bookings", "idle_days")
 
 
-def device_traits(events: DataFrame, calendar: Calendar) -> DataFrame:
+def device_traits(events: DataFrame, calendar: Calendar, business: Business) -> DataFrame:
     """Each device's distinct events, active days and bookings on finished days, and its days since the last."""
     day = day_of("event_datetime")
     return (
@@ -29,7 +29,7 @@ def device_traits(events: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.count_distinct(day).alias("active_days"),
-            F.count_if(is_booking()).alias("bookings"),
+            F.count_if(business.is_booking()).alias("bookings"),
             F.datediff(F.lit(calendar.last_day), F.max(day)).alias("idle_days"),
         )
     )
@@ -58,6 +58,7 @@ def device_segments(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, segments: int = 5
 ) -> DataFrame:
     """Every device with its activity, bookings and recency, and the one of five audiences that it falls in."""
-    events = Funnel.open(spark, data_dir, calendar).usable(APP_EVENTS)
-    traits = materialize(per_key(events, [DEVICE], lambda rows: device_traits(rows, calendar)), "traits")
+    funnel = Funnel.open(spark, data_dir, calendar)
+    traits = per_key(funnel.usable(APP_EVENTS), [DEVICE], lambda rows: device_traits(rows, calendar, funnel.business))
+    traits = materialize(traits, "traits")
     return traits.withColumn("segment", fit_segments(traits, segments))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.payloads import is_booking, is_valid_order_id
+from funnelworks.business import Business
+from funnelworks.functions.payloads import is_valid_order_id
 from funnelworks.functions.rules import WEB_ORDER_RULES, RuleBook
 from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.inputs import classify_tags
-from funnelworks.terms import BOOKING_EVENT, CHANNEL_DAY, DEVICE, MOBILE, WEB
+from funnelworks.terms import CHANNEL_DAY, DEVICE, MOBILE, WEB
 
 # The values of first_t, which says how sound a booking's credit is.
 AFTER_INSTALL = "first"
@@ -34,9 +35,9 @@ CONVERSION_COLUMNS = (
 )
 
 
-def select_bookings(events: DataFrame) -> DataFrame:
+def select_bookings(events: DataFrame, business: Business) -> DataFrame:
     """The booking events among parsed events; is_valid marks those with a usable order id."""
-    return events.where(is_booking()).select(
+    return events.where(business.is_booking()).select(
         DEVICE, "event_timestamp", "event_datetime", "date", "id", "sphere", is_valid_order_id("id").alias("is_valid")
     )
 
@@ -95,9 +96,9 @@ def count_web(sessions: DataFrame, rules: RuleBook) -> DataFrame:
     return classified.select(*group, "source", F.lit(WEB).alias("ad_category"), "bookings")
 
 
-def stack_conversions(attributed: DataFrame, web_bookings: DataFrame) -> DataFrame:
+def stack_conversions(attributed: DataFrame, web_bookings: DataFrame, business: Business) -> DataFrame:
     """App and web conversions in one list. Nothing is deduplicated, within a side or across them."""
     app = attributed.where(is_conversion()).withColumns(
-        {"event_name": F.lit(BOOKING_EVENT), "device_category": F.lit(MOBILE)}
+        {"event_name": F.lit(business.booking_event), "device_category": F.lit(MOBILE)}
     )
     return stack(app, web_bookings.withColumn("first_t", F.lit(FROM_WEB))).select(*CONVERSION_COLUMNS)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.functions.numbers import sum_where
 from funnelworks.operators.picking import keep_first, keep_last
-from funnelworks.terms import CANCELLED, CLOSED, COMMISSION, MONEY
+from funnelworks.terms import COMMISSION, MONEY
 
 # What the CRM says about an order, and the type of each measure.
 OUTCOMES = {
@@ -27,20 +28,20 @@ RECENCY = ("date", "status", "total", "basesphere", "sourcetype")
 STATE_COLUMNS = ("id", "date", "status", "basesphere", "sphere", "total", "sourcetype", "comission", "first_date")
 
 
-def status_measures(records: DataFrame) -> DataFrame:
+def status_measures(records: DataFrame, business: Business) -> DataFrame:
     """Closed and cancelled counts and values per group of like records.
 
     The commission is part of the group, not a sum: a record entered twice doubles the count and the
     value, but earns its commission once.
     """
-    return _with_outcomes(_add_like_records(records)).select(*LEDGER_KEY, *ENTRY_DETAILS, *OUTCOMES)
+    return _with_outcomes(_add_like_records(records), business).select(*LEDGER_KEY, *ENTRY_DETAILS, *OUTCOMES)
 
 
-def ledger(records: DataFrame) -> DataFrame:
+def ledger(records: DataFrame, business: Business) -> DataFrame:
     """One row of `status_measures` per order, day and status: the least by entry channel and category."""
     order = ("sourcetype", "basesphere", "comission")
     kept = keep_first(_add_like_records(records), LEDGER_KEY, order, carry=("sphere", "entries", "total"))
-    return _with_outcomes(kept).select(*LEDGER_KEY, "sphere", *OUTCOMES)
+    return _with_outcomes(kept, business).select(*LEDGER_KEY, "sphere", *OUTCOMES)
 
 
 def _add_like_records(records: DataFrame) -> DataFrame:
@@ -51,16 +52,16 @@ def _add_like_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_outcomes(groups: DataFrame) -> DataFrame:
-    def if_status(status: int, measure: str) -> Column:
-        return F.when(F.col("status") == status, F.col(measure)).otherwise(0)
+def _with_outcomes(groups: DataFrame, business: Business) -> DataFrame:
+    def only_if(has_status: Column, measure: str) -> Column:
+        return F.when(has_status, F.col(measure)).otherwise(0)
 
     return groups.withColumns(
         {
-            "closed": if_status(CLOSED, "entries"),
-            "cancel": if_status(CANCELLED, "entries"),
-            "closed_total": if_status(CLOSED, "total"),
-            "cancel_total": if_status(CANCELLED, "total"),
+            "closed": only_if(business.is_closed(), "entries"),
+            "cancel": only_if(business.is_cancelled(), "entries"),
+            "closed_total": only_if(business.is_closed(), "total"),
+            "cancel_total": only_if(business.is_cancelled(), "total"),
         }
     )
 
@@ -76,13 +77,13 @@ def merge_states(states: DataFrame) -> DataFrame:
     return latest.select(*STATE_COLUMNS)
 
 
-def state_totals() -> dict[str, Column]:
+def state_totals(business: Business) -> dict[str, Column]:
     """Aggregates over order states: how many there are, how they ended, and what the closed ones earned."""
-    is_closed = F.col("status") == CLOSED
+    is_closed = business.is_closed()
     return {
         "orders": F.count("*"),
         "closed": F.count_if(is_closed),
-        "cancel": F.count_if(F.col("status") == CANCELLED),
+        "cancel": F.count_if(business.is_cancelled()),
         "closed_total": sum_where(is_closed, "total").cast(MONEY),
         "comission": sum_where(is_closed, "comission").cast(COMMISSION),
     }

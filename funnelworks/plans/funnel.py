@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
 from funnelworks.operators.skew import per_key
@@ -38,9 +39,11 @@ class Funnel:
         self._given: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> Funnel:
+    def open(
+        cls, spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, business: Business | None = None
+    ) -> Funnel:
         """The funnel over a folder of Parquet tables."""
-        return cls(Tables.from_folder(spark, data_dir), calendar)
+        return cls(Tables.from_folder(spark, data_dir, business), calendar)
 
     def over(self, frames: Mapping[schemas.TableSpec, DataFrame]) -> Funnel:
         """A fresh funnel over other rows for some of the tables, such as one batch of a feed."""
@@ -70,6 +73,10 @@ class Funnel:
         wanted = day.between(min(days), max(days)) & day.isin(*days) if days else F.lit(False)
         return self.with_stages(**{stage: getattr(self, stage).where(wanted) for stage in DAILY_STAGES})
 
+    @property
+    def business(self) -> Business:
+        return self.tables.business
+
     @property
     def rules(self) -> RuleBook:
         if self._rules is None:
@@ -90,7 +97,7 @@ class Funnel:
 
     @cached_property
     def events(self) -> DataFrame:
-        return inputs.parse_events(self.usable(schemas.APP_EVENTS))
+        return inputs.parse_events(self.usable(schemas.APP_EVENTS), self.business)
 
     @cached_property
     def installs(self) -> DataFrame:
@@ -110,7 +117,8 @@ class Funnel:
 
     @cached_property
     def crm_records(self) -> DataFrame:
-        return inputs.price_crm_records(self.usable(schemas.CRM_ORDERS), self.tables[schemas.VENUE_SPHERES])
+        spheres = self.tables[schemas.VENUE_SPHERES]
+        return inputs.price_crm_records(self.usable(schemas.CRM_ORDERS), spheres, self.business)
 
     # Installs, traffic and spend.
 
@@ -149,7 +157,7 @@ class Funnel:
 
     @cached_property
     def booking_events(self) -> DataFrame:
-        return bookings.select_bookings(self.events)
+        return bookings.select_bookings(self.events, self.business)
 
     @cached_property
     def valid_bookings(self) -> DataFrame:
@@ -173,7 +181,7 @@ class Funnel:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        return bookings.stack_conversions(self.attributed_bookings, self.web_bookings)
+        return bookings.stack_conversions(self.attributed_bookings, self.web_bookings, self.business)
 
     @cached_property
     def conversion_groups(self) -> DataFrame:
@@ -183,7 +191,7 @@ class Funnel:
 
     @cached_property
     def crm_ledger(self) -> DataFrame:
-        return per_key(self.crm_records, ["id"], crm.ledger)
+        return per_key(self.crm_records, ["id"], lambda records: crm.ledger(records, self.business))
 
     @cached_property
     def crm_state(self) -> DataFrame:
@@ -223,7 +231,7 @@ class Funnel:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return report.roll_up(blend.allocate(self.cells))
+        return report.roll_up(blend.allocate(self.cells), self.business)
 
     @cached_property
     def report(self) -> DataFrame:

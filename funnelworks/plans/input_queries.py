@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.payloads import is_booking, is_valid_order_id
+from funnelworks.functions.payloads import is_valid_order_id
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources.schemas import AD_SPEND, APP_EVENTS, CRM_ORDERS, INSTALLS, TRACKER_CLICKS, WEB_SESSIONS
 from funnelworks.terms import DEVICE
@@ -46,7 +46,8 @@ def scan_crm_orders(spark: SparkSession, data_dir: str, calendar: Calendar = DEF
 
 def filter_booking_events(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The app events that are bookings, as they were logged."""
-    return scan_app_events(spark, data_dir, calendar).where(is_booking())
+    funnel = Funnel.open(spark, data_dir, calendar)
+    return funnel.usable(APP_EVENTS).where(funnel.business.is_booking())
 
 
 # What each row yields.

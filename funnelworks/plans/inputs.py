@@ -8,21 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.functions.channels import campaign_platform, tracker_platform
 from funnelworks.functions.payloads import payload_order_id, payload_sphere
 from funnelworks.functions.rules import CLICK_RULES, INSTALL_RULES, WEB_ORDER_RULES, WEB_VISIT_RULES, RuleBook
 from funnelworks.functions.times import day_of
 from funnelworks.sizing import broadcast_if_small
-from funnelworks.terms import CLOSED, COMMISSION, UNLISTED_SPHERE
+from funnelworks.terms import COMMISSION, UNLISTED_SPHERE
 
 
-def parse_events(events: DataFrame) -> DataFrame:
+def parse_events(events: DataFrame, business: Business) -> DataFrame:
     """Add each event's date, and the order id and sphere that its payload names."""
     return events.withColumns(
         {
             "date": day_of("event_datetime"),
-            "id": payload_order_id("event_json"),
-            "sphere": payload_sphere("event_json"),
+            "id": payload_order_id("event_json", business.order_id_pattern),
+            "sphere": payload_sphere("event_json", business.sphere_pattern),
         }
     )
 
@@ -61,9 +62,9 @@ def classify_spend(spend: DataFrame) -> DataFrame:
     return spend.withColumn("ad_category", campaign_platform("campaign"))
 
 
-def price_crm_records(records: DataFrame, spheres: DataFrame) -> DataFrame:
+def price_crm_records(records: DataFrame, spheres: DataFrame, business: Business) -> DataFrame:
     """Add each record's venue category, and the commission that a closed order of a listed one earns."""
-    earns = (F.col("status") == CLOSED) & F.col("rate").isNotNull()
+    earns = business.is_closed() & F.col("rate").isNotNull()
     return records.join(broadcast_if_small(spheres), "basesphere", "left").select(
         *records.columns,
         F.coalesce("sphere", F.lit(UNLISTED_SPHERE)).alias("sphere"),

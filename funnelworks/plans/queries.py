@@ -150,7 +150,8 @@ def union_conversions(spark: SparkSession, data_dir: str, calendar: Calendar = D
 
 def crm_status_measures(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """CRM records as closed and cancelled counts and values."""
-    return crm.status_measures(Funnel.open(spark, data_dir, calendar).crm_records)
+    funnel = Funnel.open(spark, data_dir, calendar)
+    return crm.status_measures(funnel.crm_records, funnel.business)
 
 
 def dedupe_crm_orders(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -208,7 +209,8 @@ def fill_unknown_dimensions(spark: SparkSession, data_dir: str, calendar: Calend
 
 def flag_paid_source(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The allocated fact table with each row marked as paid or unpaid traffic."""
-    return report.flag_paid(allocate_fanout_measures(spark, data_dir, calendar))
+    funnel = Funnel.open(spark, data_dir, calendar)
+    return report.flag_paid(FactTable(funnel).allocated(), funnel.business)
 
 
 # The last steps to the report.

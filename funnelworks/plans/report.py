@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.business import Business
 from funnelworks.functions.channels import paid_label
 from funnelworks.functions.numbers import sum_or_zero, whole
 from funnelworks.plans.blend import DAILY_MEASURES
@@ -25,17 +26,17 @@ def fill_unknown(facts: DataFrame) -> DataFrame:
     return facts.fillna({"source": UNKNOWN_CHANNEL, "ad_category": UNKNOWN_CHANNEL, "spheres": UNKNOWN_SPHERE})
 
 
-def flag_paid(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ad_no_ad", paid_label("source"))
+def flag_paid(rows: DataFrame, business: Business) -> DataFrame:
+    return rows.withColumn("ad_no_ad", paid_label("source", business.paid_sources))
 
 
-def roll_up(allocated: DataFrame) -> DataFrame:
+def roll_up(allocated: DataFrame, business: Business) -> DataFrame:
     """Sum allocated cells to one row per day, source code, platform and sphere, with null as 0."""
     shared = [whole(F.expr(f"coalesce(sum({measure} * fact_rows), 0)")).alias(measure) for measure in DAILY_MEASURES]
     bookings = whole(F.expr("coalesce(sum(ym_bookings), 0) + coalesce(sum(am_bookings * fact_rows), 0)"))
     outcomes = [sum_or_zero(measure).cast(kind).alias(measure) for measure, kind in OUTCOMES.items()]
     totals = fill_unknown(allocated).groupBy(*REPORT_CELL).agg(*shared, bookings.alias("bookings"), *outcomes)
-    return flag_paid(totals).select(*DIMENSIONS, *FUNNEL_MEASURES, *OUTCOMES)
+    return flag_paid(totals, business).select(*DIMENSIONS, *FUNNEL_MEASURES, *OUTCOMES)
 
 
 def finished_days(rollup: DataFrame, run_day: date) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.business import Business
 from funnelworks.sources.schemas import RAW_TABLES, InputError, TableSpec
 
 
@@ -16,15 +17,16 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
 
 
 class Tables:
-    """The input tables. Each is opened, and checked against its schema, when it is first needed."""
+    """The input tables and the conventions that they follow. Each is opened and checked when it is first needed."""
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[TableSpec], DataFrame], business: Business = Business()) -> None:
+        self.business = business
         self._open_table = open_table
         self._opened: dict[TableSpec, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
-        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder of files."""
+    def from_folder(cls, spark: SparkSession, data_dir: str, business: Business | None = None) -> Tables:
+        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder, by default under that folder's settings."""
 
         def open_table(spec: TableSpec) -> DataFrame:
             try:
@@ -32,12 +34,14 @@ class Tables:
             except AnalysisException as error:
                 raise InputError(f"cannot read {spec.name}: {error}") from error
 
-        return cls(open_table)
+        return cls(open_table, business or Business.from_folder(spark, data_dir))
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Tables:
+    def from_catalog(
+        cls, spark: SparkSession, names: Mapping[str, str] | None = None, business: Business = Business()
+    ) -> Tables:
         """Tables or views of the session's catalog. `names` gives those that are called otherwise."""
-        return cls(lambda spec: spark.table((names or {}).get(spec.name, spec.name)))
+        return cls(lambda spec: spark.table((names or {}).get(spec.name, spec.name)), business)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         if spec not in self._opened:
@@ -46,8 +50,12 @@ class Tables:
 
     def replacing(self, frames: Mapping[TableSpec, DataFrame]) -> Tables:
         """These tables, with some of them swapped for `frames`."""
-        return Tables(lambda spec: frames[spec] if spec in frames else self[spec])
+        return Tables(lambda spec: frames[spec] if spec in frames else self[spec], self.business)
 
     def known_before(self, day: date) -> Tables:
         """The tables as they stood when `day` began."""
-        return Tables(lambda spec: self[spec].where(spec.arrival_day() < day) if spec in RAW_TABLES else self[spec])
+
+        def as_known(spec: TableSpec) -> DataFrame:
+            return self[spec].where(spec.arrival_day() < day) if spec in RAW_TABLES else self[spec]
+
+        return Tables(as_known, self.business)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sums
-from funnelworks.functions.payloads import is_booking
 from funnelworks.functions.times import seconds, time_slot
 from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.streaming.job import StreamJob
-from funnelworks.terms import BOOKING_EVENT, CHECKOUT_EVENT, DEVICE
+from funnelworks.terms import CHECKOUT_EVENT, DEVICE
 
 GRACE_SECONDS = 1800
 
@@ -34,16 +33,17 @@ class AbandonedCheckouts(StreamJob):
     feeds = (APP_EVENTS,)
 
     def stream(self) -> DataFrame:
+        steps = CHECKOUT_EVENT, self.funnel.business.booking_event
         return (
             self.funnel.usable(APP_EVENTS)
-            .where(F.col(DEVICE).isNotNull() & F.col("event_name").isin(CHECKOUT_EVENT, BOOKING_EVENT))
+            .where(F.col(DEVICE).isNotNull() & F.col("event_name").isin(*steps))
             .select(DEVICE, time_slot("event_datetime", GRACE_SECONDS).alias("slot"), "event_datetime", "event_name")
         )
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        batch = materialize(batch, "checkout-events")
-        new_bookings = _booking_slots(batch.where(is_booking()))
-        checkouts = batch.where(~is_booking()).selectExpr(
+        batch, is_booking = materialize(batch, "checkout-events"), self.funnel.business.is_booking()
+        new_bookings = _booking_slots(batch.where(is_booking))
+        checkouts = batch.where(~is_booking).selectExpr(
             *DEVICE_SLOT, "event_datetime AS checkout_at", "1L AS checkout_rows"
         )
         change.append(BOOKING_SLOTS, new_bookings)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.functions.payloads import is_booking
 from funnelworks.jobs.publish import QUARANTINE, REPORT
 from funnelworks.operators.differences import differing_days
 from funnelworks.operators.stacking import stack
@@ -35,7 +34,7 @@ class FunnelReport(StreamJob):
 
     def stream(self) -> DataFrame:
         feeds = {spec: self.funnel.tables[spec] for spec in RAW_TABLES}
-        feeds[APP_EVENTS] = feeds[APP_EVENTS].where(is_booking())
+        feeds[APP_EVENTS] = feeds[APP_EVENTS].where(self.funnel.business.is_booking())
         return stack(*(rows.withColumn("table_name", F.lit(spec.name)) for spec, rows in feeds.items()))
 
     def apply(self, batch: DataFrame, change: Change) -> None:

@@ -35,9 +35,9 @@ class OrderRevenue(StreamJob):
         if change.has(REVENUE):
             previous = materialize(ORDER_STATES.read(change, matching=states.select("id")), "previous-states")
             states = crm.merge_states(previous.unionByName(states))
-            totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), _totals(states)), lost=_totals(previous))
+            totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), self._totals(states)), self._totals(previous))
         else:
-            totals = _totals(states)
+            totals = self._totals(states)
         ORDER_STATES.upsert(change, states)
         change.replace(REVENUE, totals.where(F.col("orders") > 0))
 
@@ -45,9 +45,9 @@ class OrderRevenue(StreamJob):
     def result(store: Snapshot) -> DataFrame:
         return store.read(REVENUE)
 
-
-def _totals(states: DataFrame) -> DataFrame:
-    return states.groupBy(*SPHERE_DAY).agg(*(total.alias(name) for name, total in crm.state_totals().items()))
+    def _totals(self, states: DataFrame) -> DataFrame:
+        totals = crm.state_totals(self.funnel.business)
+        return states.groupBy(*SPHERE_DAY).agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def stream_order_revenue(

@@ -1,4 +1,7 @@
-"""The business vocabulary: names and codes that the raw tables and the report use."""
+"""The business vocabulary: names and codes that the raw tables and the report use.
+
+The booking event, the status codes and the paid sources are only the defaults of `Business`.
+"""
 
 DEVICE = "appmetrica_device_id"
 

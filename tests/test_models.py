@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from funnelworks import DEFAULT_CALENDAR
+from funnelworks import DEFAULT_CALENDAR, Business
 from funnelworks.config import days_between
 from funnelworks.models.cancellations import cancellation_risk
 from funnelworks.models.forecast import bookings_forecast, forecast_orders
@@ -53,7 +53,7 @@ def test_only_the_first_hours_describe_a_device(spark):
     devices = small_frame(spark, installs, INSTALLS.ddl)
     times = ("2022-11-01 10:00", "2022-11-02 10:00", "2022-11-02 10:00:00.5")
     events = small_frame(spark, [event("seen", moment, "search") for moment in times], APP_EVENTS.ddl)
-    activity = early_activity(devices, events, days=1).select(DEVICE, "searches", "later_events", "last_seen")
+    activity = early_activity(devices, events, 1, Business()).select(DEVICE, "searches", "later_events", "last_seen")
     assert_same_rows(activity, [("seen", 2, 1, 1.0), ("silent", 0, 0, 0.0)])
 
 

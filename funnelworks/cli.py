@@ -17,7 +17,7 @@ from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import merge_records
 from funnelworks.jobs.ledger_export import crm_orders_by_date
 from funnelworks.jobs.loads import loaded_tables
-from funnelworks.jobs.publish import publish_report
+from funnelworks.jobs.publish import deliver_report, publish_report, reports_set_aside
 from funnelworks.jobs.refresh import refresh_report
 from funnelworks.plans.funnel import Funnel
 from funnelworks.session import build_session, session_settings
@@ -128,6 +128,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(feeds, static, Store(spark, options.store), _calendar(options)).start(options.every).awaitTermination()
 
 
+def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the report that a stream keeps to the plain folder <store>/report, as the batch commands do themselves."""
+    deliver_report(Store.existing(spark, options.store))
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the many small files that a stream has added to a stored table."""
     with Store.existing(spark, options.store).commit() as change:
@@ -137,7 +142,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def paths(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that hold a stored table; without a table, those that are no longer in use."""
     store = Store.existing(spark, options.store)
-    for path in store.paths(options.table) if options.table else store.unused_paths():
+    for path in store.paths(options.table) if options.table else store.unused_paths() + reports_set_aside(store):
         print(path)
 
 
@@ -219,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
+    add(deliver, store)
+
     command = add(compact, store)
     command.add_argument("table")
 

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.jobs.publish import REPORT, publish_report
+from funnelworks.jobs.publish import REPORT, deliver_report, publish_report
 from funnelworks.plans.funnel import Funnel
+from funnelworks.scratch import short_lived_scratch
 from funnelworks.sources.schemas import InputError
 from funnelworks.sources.store import Store
 from funnelworks.terms import SPONSORED_POST_SOURCES
@@ -18,16 +19,17 @@ from funnelworks.terms import SPONSORED_POST_SOURCES
 def backfill_report(funnel: Funnel, store: Store, first_day: date, last_day: date) -> None:
     """Replace the stored days from `first_day` to `last_day` by those of `funnel`, under its rules.
 
-    The files of other days are not touched. Installs and CRM records from outside the range still
-    count for the bookings inside it.
+    The stored files of other days are not touched. Installs and CRM records from outside the range
+    still count for the bookings inside it.
     """
     if last_day < first_day:
         raise ValueError("last_day must not be before first_day")
     if not store.has(REPORT):
         raise InputError(f"{store.path} holds no report to backfill")
     days = days_between(first_day, last_day)
-    with store.commit() as change:
+    with short_lived_scratch(), store.commit(refreshed_under=None) as change:
         change.replace_partitions(REPORT, funnel.on_days(days).report, "date", days)
+    deliver_report(store)
 
 
 def funnel_report_backfill(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.plans.funnel import Funnel
+from funnelworks.scratch import short_lived_scratch
+from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
 from funnelworks.sources.schemas import RAW_TABLES
 from funnelworks.sources.store import Store
@@ -14,14 +18,50 @@ from funnelworks.sources.validation import quarantine
 
 REPORT = "report"
 QUARANTINE = "quarantine"
+# The report folders that deliveries have replaced, or did not get to finish, begin with this.
+SET_ASIDE = "aside-report-"
 
 
 def publish_report(funnel: Funnel, store: Store) -> None:
-    """Replace the stored report, together with the list of the malformed rows that it leaves out."""
-    report = funnel.report
-    with store.commit() as change:
-        change.replace(REPORT, report, split_by="date")
+    """Replace the stored report, together with the list of the malformed rows that it leaves out, and deliver it."""
+    with short_lived_scratch(), store.commit(refreshed_under=None) as change:
+        change.replace(REPORT, funnel.report, split_by="date")
         change.replace(QUARANTINE, quarantine({spec: funnel.tables[spec] for spec in RAW_TABLES}))
+    deliver_report(store)
+
+
+def deliver_report(store: Store) -> None:
+    """Make `<store>/report` a plain Parquet folder of the committed report, split by date, that any tool can read.
+
+    The copy is written aside and then swapped in by two renames, so a stopped run leaves the previous one in
+    place. Delivering the same version again does nothing.
+    """
+    home, mark = Folder(store.spark, store.path), f"_version-{store.version}"
+    delivered = home.child(REPORT)
+    if delivered.child(mark).exists():
+        return
+    new, old = (f"{SET_ASIDE}{uuid.uuid4().hex[:8]}" for _ in range(2))
+    # Without any day there would be no file to tell a reader the columns.
+    store.read(REPORT).write.parquet(home.child(new).path, partitionBy="date" if store.paths(REPORT) else None)
+    home.child(new).publish_text(mark, "")
+    try:
+        if delivered.exists():
+            delivered.rename(old)
+        home.child(new).rename(REPORT)
+    finally:
+        if not delivered.exists() and home.child(old).exists():
+            home.child(old).rename(REPORT)
+
+
+def delivered_report(store: Store) -> DataFrame:
+    """The plain folder's rows, with the columns in the report's order."""
+    schema = store.read(REPORT, partitions=[]).schema
+    return store.spark.read.schema(schema).parquet(f"{store.path}/{REPORT}").select(*schema.names)
+
+
+def reports_set_aside(store: Store) -> list[str]:
+    """The report folders that are no longer in use, for a retention job."""
+    return [f"{store.path}/{name}" for name in Folder(store.spark, store.path).names() if name.startswith(SET_ASIDE)]
 
 
 def publish_from_landing(
@@ -31,8 +71,8 @@ def publish_from_landing(
     calendar: Calendar = DEFAULT_CALENDAR,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the report from exported landing files and the Parquet lookups, and return it as stored."""
+    """Publish the report from exported landing files and the Parquet lookups, and return it as delivered."""
     tables = Tables.from_folder(spark, lookup_dir).replacing(read_landing(spark, landing_dir))
     store = Store.at(spark, store_dir)
     publish_report(Funnel(tables, calendar), store)
-    return store.read(REPORT)
+    return delivered_report(store)

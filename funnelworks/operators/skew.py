@@ -16,8 +16,10 @@ from funnelworks.sizing import BROADCAST_KEYS, ROWS_PER_TASK, broadcast_if_small
 SIGHTINGS_PER_TASK = 100
 # More salts per key than this many per shuffle partition would spread it no better.
 SALTS_PER_PARTITION = 8
-# Spark measures partitions in compressed bytes and so underrates copies. Each value gets this many to start with.
+# Spark measures partitions in compressed bytes and so underrates copies. So a value gets up to this many lanes
+# to start with, each fed by runs of this many input partitions.
 WRITE_LANES = 8
+PARTITIONS_PER_LANE = 8
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,7 +113,7 @@ def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
 
     Rows are rebalanced by measured size, which spreads an overfull value over several tasks.
     """
-    lane = F.spark_partition_id() % WRITE_LANES
+    lane = F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE) % WRITE_LANES
     return frame.withColumn("_lane", lane).hint("rebalance", column, "_lane").drop("_lane")
 
 

@@ -45,6 +45,12 @@ class Folder:
         found = self._files.globStatus(self._to_location(self._location, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def rename(self, name: str) -> None:
+        """Take another name in the same parent. Nothing is overwritten."""
+        target = self._to_location(self._location.getParent(), name)
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            raise FileExistsError(target.toString())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_location(self._location, name))
         try:
@@ -57,15 +63,13 @@ class Folder:
 
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Add a new file that readers see either whole or not at all."""
-        draft = self._to_location(self._location, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = self.child(f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft._location, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        final = self._to_location(self._location, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        draft.rename(name)
 
 
 class TemporaryFolder(Folder):

@@ -4,8 +4,8 @@ Overwriting a table in place destroys it before the new rows are complete. So a
 a new subfolder, and then publishes one small JSON file that lists the folders now in force:
 
     <store>/_commits/000000002.json
-    <store>/report/version=1-5be0c1d2/date=2023-02-26/...
-    <store>/report/version=2-91f3a7e4/date=2023-02-27/...
+    <store>/versions/report/version=1-5be0c1d2/date=2023-02-26/...
+    <store>/versions/report/version=2-91f3a7e4/date=2023-02-27/...
 
 Until that file appears, readers see the previous tables. All tables of one commit change together,
 and the commit records how far the job has come, which is what makes a rerun safe. Nothing here
@@ -34,6 +34,8 @@ from funnelworks.sources.schemas import InputError
 log = logging.getLogger(__name__)
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The cost of a split write lies in its many files, so even few bytes are worth a task.
+SPLIT_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 class Snapshot:
@@ -61,19 +63,22 @@ class Snapshot:
         """The Parquet folders that make up a table."""
         if not self.has(table):
             raise InputError(f"{self.path} holds no table {table}")
-        return [f"{self.path}/{table}/{folder}" for folder in self._state["tables"][table]["folders"]]
+        return [f"{self._home(table)}/{folder}" for folder in self._state["tables"][table]["folders"]]
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those with the given values of the column that it is split by."""
         paths = self.paths(table)
         return self._read(table, paths if partitions is None else _in_partitions(paths, partitions))
 
+    def _home(self, table: str) -> str:
+        return f"{self.path}/versions/{table}"
+
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         with session_settings(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*paths)
+            rows = self.spark.read.schema(schema).option("basePath", self._home(table)).parquet(*paths)
         return rows.select(*schema.names)
 
 
@@ -94,11 +99,16 @@ class Change(Snapshot):
 
     def replace_partitions(self, table: str, rows: DataFrame, split_by: str, partitions: Collection) -> None:
         """Make `rows` the content of the given partitions, emptying those that get no rows."""
-        if not partitions:
+        if not partitions and self.has(table):
             return
         replaced = set(_in_partitions(self._folders(table), partitions))
         kept = [folder for folder in self._folders(table) if folder not in replaced]
-        self._write(table, rows.where(F.col(split_by).isin(*map(str, partitions))), split_by, kept)
+        self._write(table, rows.where(F.col(split_by).isin([str(value) for value in partitions])), split_by, kept)
+
+    def drop(self, *tables: str) -> None:
+        """Leave the tables out of this version."""
+        for table in tables:
+            self._state["tables"].pop(table, None)
 
     def compact(self, table: str) -> None:
         """Store a table's rows anew in few files, in place of the many that appending leaves."""
@@ -107,7 +117,7 @@ class Change(Snapshot):
 
     def read_added(self, table: str) -> DataFrame:
         """The rows that the last write to the table added."""
-        return self._read(table, [f"{self.path}/{table}/{folder}" for folder in self._added[table]])
+        return self._read(table, [f"{self._home(table)}/{folder}" for folder in self._added[table]])
 
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if self.has(table) else []
@@ -117,12 +127,14 @@ class Change(Snapshot):
     ) -> None:
         # A stopped run may have left a folder for this version behind; the suffix steps around it.
         name = f"version={self.version}-{uuid.uuid4().hex[:8]}"
-        target = Folder(self.spark, f"{self.path}/{table}/{name}")
+        target = Folder(self.spark, f"{self._home(table)}/{name}")
         if split_by is None:
             rows.write.parquet(target.path)
             added = [name]
         else:
-            (rows if clustered else cluster_for_write(rows, split_by)).write.partitionBy(split_by).parquet(target.path)
+            writer = (rows if clustered else cluster_for_write(rows, split_by)).write.partitionBy(split_by)
+            with session_settings(self.spark, SPLIT_WRITE):
+                writer.parquet(target.path)
             added = [f"{name}/{child}" for child in target.names() if child.startswith(f"{split_by}=")]
         log.info("wrote %d folders of %s and kept %d", len(added), table, len(kept))
         self._added[table], folders = added, kept + added
@@ -168,7 +180,7 @@ class Store(Snapshot):
         unused = []
         for table, listed in self._state["tables"].items():
             used = {folder.split("/")[0] for folder in listed["folders"]}
-            folder = Folder(self.spark, f"{self.path}/{table}")
+            folder = Folder(self.spark, self._home(table))
             unused += [f"{folder.path}/{name}" for name in folder.names() if name not in used]
         return unused
 

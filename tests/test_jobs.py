@@ -15,7 +15,14 @@ from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import ORDER_STATES, merge_records
 from funnelworks.jobs.ledger_export import LEDGER, crm_orders_by_date
 from funnelworks.jobs.loads import load_ad_spend
-from funnelworks.jobs.publish import QUARANTINE, REPORT, publish_from_landing, publish_report
+from funnelworks.jobs.publish import (
+    QUARANTINE,
+    REPORT,
+    deliver_report,
+    delivered_report,
+    publish_from_landing,
+    publish_report,
+)
 from funnelworks.jobs.refresh import RECEIVED_BOOKINGS, funnel_report_refresh, refresh_report
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
@@ -186,10 +193,34 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         backfill_report(corrected, store, day, day)
     assert {day for day, folder in folders_by_day(store).items() if before[day] != folder} == {"2022-11-02"}
-    sources = store.read(REPORT).selectExpr("day(date)", "source")
+    sources = spark.read.parquet(f"{store.path}/report").selectExpr("day(date)", "source")
     assert_same_rows(sources, [(1, "vk_ads"), (2, "vk_posev"), (3, "vk_ads")])
 
 
+@pytest.mark.parametrize("stopped_step", ["publish_text", "rename"])
+def test_the_plain_folder_always_holds_one_whole_report(spark, tmp_path, monkeypatch, stopped_step):
+    def funnel(*days: int) -> Funnel:
+        clicks = [(at(f"2022-11-0{day} 10:00"), "vk_posev") for day in days]
+        return Funnel.open(spark, write_tables(tmp_path / str(len(days)), tracker_clicks=clicks))
+
+    def delivered() -> list[tuple]:
+        return sorted(rows_of(spark.read.parquet(f"{store.path}/report").selectExpr("day(date)", "clicks")))
+
+    step = getattr(Folder, stopped_step)
+
+    def stop_at_the_new_copy(folder: Folder, *arguments: str) -> None:
+        (stop if folder.child("date=2022-11-02").exists() else step)(folder, *arguments)
+
+    store = Store(spark, tmp_path / "store")
+    publish_report(funnel(1), store)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, stopped_step, stop_at_the_new_copy)
+        publish_report(funnel(1, 2), store)
+    assert delivered() == [(1, 1)]
+    deliver_report(store)
+    assert delivered() == [(1, 1), (2, 1)]
+
+
 def test_crm_batches_may_come_late_or_twice(spark, tmp_path):
     newer = [crm_record("1", "2022-11-05", 11, ROOMS, 1000), crm_record("2", "2022-11-05", 1, ROOMS, 500)]
     older = [crm_record("1", "2022-11-01", 10, ROOMS, 1000)]

@@ -1,72 +1,126 @@
 """Keep a stored report current from run to run.
 
-The event log is by far the largest input, so its history is not read again: each run adds the
-bookings received since the last one to a stored table. The exports have no receive time to tell
-their late rows by, and a late install or CRM record may reach back to any day. Finding those days
-would take the same joins as working them out, so the report is worked out from the stored bookings,
-compared with the stored report, and only the days that differ are rewritten.
+Nothing is assumed about which rows are new: any past row may have been added, corrected or withdrawn.
+So each run scans the tables once, with no join, for a count and a checksum per day, and compares them
+with the stored ones. Only the rows of the days that differ are classified and shuffled, and only the
+devices and orders that those rows touch are joined again, as `plans.digests` describes.
 
 Where all tables arrive as feeds of files, `streaming.report` reads nothing but the new ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Collection
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.jobs.publish import REPORT
-from funnelworks.operators.differences import differing_days
+from funnelworks.jobs.publish import QUARANTINE, REPORT, deliver_report
+from funnelworks.jobs.totals import DAYS_PER_WEEK, DIGEST, TOTALS, move_totals, weeks_of
+from funnelworks.operators.differences import net_sums
+from funnelworks.operators.stacking import stack
+from funnelworks.plans import digests
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize, short_lived_scratch
-from funnelworks.sources.schemas import APP_EVENTS
+from funnelworks.sources import schemas
 from funnelworks.sources.store import Change, Store
+from funnelworks.sources.validation import quarantine
 
 log = logging.getLogger(__name__)
 
-RECEIVED_BOOKINGS = "received_bookings"
+CHECKSUMS = "checksums"
+CHECKSUM_KEY = ("table_name", "arrival", "day")
+
+# The stage of the digest that each table feeds, and the tables that feed the daily totals.
+DIGESTED_AS = {
+    schemas.APP_EVENTS: "booking_events",
+    schemas.INSTALLS: "first_touch",
+    schemas.WEB_SESSIONS: "web_bookings",
+    schemas.CRM_ORDERS: "crm_records",
+}
+DAILY_TABLES = (schemas.INSTALLS, schemas.TRACKER_CLICKS, schemas.WEB_SESSIONS, schemas.AD_SPEND)
 
 
 def refresh_report(funnel: Funnel, store: Store) -> None:
-    """Make the stored report equal to `funnel.report`, and record the run as finished.
+    """Make the stored report equal to `funnel.report`, store its quarantine, and deliver it.
 
-    The report and the record are committed together, so a stopped run is simply started again.
-    """
-    run_day = funnel.calendar.run_day
-    finished_runs = sorted({*store.progress.get("finished_runs", []), str(run_day)})
-    with short_lived_scratch(), store.commit(finished_runs=finished_runs) as change:
-        report = funnel.over({APP_EVENTS: take_in_bookings(funnel, run_day, change)}).report
-        if store.has(REPORT):
-            report = materialize(report, "report")
-            change.replace_partitions(REPORT, report, "date", differing_days(store.read(REPORT), report))
-        else:
-            change.replace(REPORT, report, split_by="date")
-
-
-def take_in_bookings(funnel: Funnel, run_day: date, change: Change) -> DataFrame:
-    """All booking rows of the event log, after storing those received before the run day.
-
-    Rows of a past day of arrival should be final. Their number is checked, which reads one column,
-    and if it has changed the stored bookings are taken in anew.
+    All tables and the record of the finished run are committed together, so a stopped run is simply
+    started again. If rules, lookups or settings have changed, everything is worked out anew.
     """
-    events = funnel.tables[APP_EVENTS]
-    arrival, bookings = APP_EVENTS.arrival_day(), events.where(funnel.business.is_booking())
-    taken = change.progress.get("event_log", {"before": str(run_day), "rows": None})
-    since = date.fromisoformat(taken["before"])
-    until = max(since, run_day)
-    earlier_rows, rows = events.agg(F.count_if(arrival < since), F.count_if(arrival < until)).first()
-    if earlier_rows != taken["rows"]:
-        log.info("reading the whole event log, which is new or has changed before %s", since)
-        change.replace(RECEIVED_BOOKINGS, bookings.where(arrival < until))
-    elif rows > earlier_rows:
-        change.append(RECEIVED_BOOKINGS, bookings.where((arrival >= since) & (arrival < until)))
-    change.progress["event_log"] = {"before": str(until), "rows": rows}
-    still_arriving = bookings.where(F.isnull(APP_EVENTS.received_at) | (arrival >= until))
-    return change.read(RECEIVED_BOOKINGS).unionByName(still_arriving)
+    finished_runs = sorted({*store.progress.get("finished_runs", []), str(funnel.calendar.run_day)})
+    setup = _setup_checksum(funnel)
+    with short_lived_scratch(), store.commit(finished_runs=finished_runs, refreshed_under=setup) as change:
+        if store.progress.get("refreshed_under") != setup:
+            change.drop(CHECKSUMS, DIGEST, TOTALS, REPORT)
+        checksums = materialize(_daily_checksums(funnel), "checksums")
+        stored = change.read(CHECKSUMS) if change.has(CHECKSUMS) else None
+        changed = net_sums(CHECKSUM_KEY, checksums, stored).where("row_count != 0 OR checksum != 0").collect()
+        log.info("%d days of the raw tables have changed", len({(row.table_name, row.day) for row in changed}))
+        if changed or stored is None:
+            change.replace(CHECKSUMS, checksums)
+            change.replace(QUARANTINE, quarantine({spec: funnel.tables[spec] for spec in schemas.RAW_TABLES}))
+
+        days = _listed(changed, "day", DAILY_TABLES)
+        recounted = funnel.over({spec: funnel.tables[spec].where(_is_among(spec.day(), days)) for spec in DAILY_TABLES})
+        moves = stack(_update_digest(funnel, change, changed), digests.daily_totals(recounted))
+        move_totals(funnel, change, moves, recounted_days=days)
+    deliver_report(store)
+
+
+def _daily_checksums(funnel: Funnel) -> DataFrame:
+    """Per table, day of arrival and own day: the number of rows and the sum of their hashes."""
+    hashed = []
+    for spec in schemas.RAW_TABLES:
+        rows = funnel.tables[spec].where(funnel.business.is_booking() if spec is schemas.APP_EVENTS else F.lit(True))
+        content = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns)).cast("decimal(20,0)")
+        columns = F.lit(spec.name), digests.arrival_of(spec), F.unix_date(spec.day()), content
+        hashed.append(rows.select(*columns).toDF(*CHECKSUM_KEY, "content"))
+    return stack(*hashed).groupBy(*CHECKSUM_KEY).agg(F.count("*").alias("row_count"), F.sum("content").alias("checksum"))
+
+
+def _setup_checksum(funnel: Funnel) -> str:
+    lookups = [sorted(map(repr, funnel.tables[spec].collect())) for spec in (schemas.VENUE_SPHERES, schemas.SOURCE_LABELS)]
+    setup = funnel.rules.rules, lookups, funnel.business, funnel.calendar.report_start, funnel.calendar.lookback_start
+    return hashlib.sha256(repr(setup).encode()).hexdigest()
+
+
+def _update_digest(funnel: Funnel, change: Change, changed: list[Row]) -> DataFrame:
+    """Replaces the changed days of arrival in the stored digest, and returns how the booking totals move."""
+    arrivals = {spec: _listed(changed, "arrival", [spec]) for spec in DIGESTED_AS}
+    arrived = funnel.over({spec: funnel.tables[spec].where(_arrived_on(spec, days)) for spec, days in arrivals.items()})
+    gained = materialize(digests.digest_of(arrived).withColumn("week", F.floor(F.col("arrival") / DAYS_PER_WEEK)), "new")
+    weeks = weeks_of(set().union(*arrivals.values()))
+    if not change.has(DIGEST):
+        change.replace(DIGEST, gained, split_by="week")
+        return digests.booking_moves(funnel, None, gained)
+
+    stage, arrival = F.col("stage"), F.col("arrival")
+    is_stale = reduce(or_, ((stage == DIGESTED_AS[spec]) & arrival.isin(days) for spec, days in arrivals.items()))
+    kept, in_weeks = change.read(DIGEST).where(~is_stale), change.read(DIGEST, weeks)
+    change.replace_partitions(DIGEST, stack(in_weeks.where(~is_stale), gained), "week", weeks)
+    return digests.booking_moves(funnel, kept, gained, lost=in_weeks.where(is_stale))
+
+
+def _listed(changed: list[Row], column: str, specs: Collection[schemas.TableSpec]) -> list[int]:
+    names = {spec.name for spec in specs}
+    return sorted({row[column] for row in changed if row.table_name in names} - {None})
+
+
+def _arrived_on(spec: schemas.TableSpec, days: list[int]) -> Column:
+    on_days = _is_among(spec.arrival_day(), days)
+    return on_days | (F.isnull(spec.received_at) & _is_among(spec.day(), days)) if spec.received_at else on_days
+
+
+def _is_among(day: Column, days: list[int]) -> Column:
+    """The lower bound adds nothing to the test, but reaches the file scans."""
+    return (day >= F.date_from_unix_date(F.lit(days[0]))) & F.unix_date(day).isin(days) if days else F.lit(False)
 
 
 def funnel_report_refresh(

@@ -1,9 +1,8 @@
-"""Differences between tables: corrections of sums, rows not seen before, and days that have changed."""
+"""Differences between tables: corrections of sums, and rows not seen before."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +29,3 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     seen = seen.join(key_list(rows.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "semi")
     sightings = stack(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     return sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
-
-
-def differing_days(old: DataFrame, new: DataFrame) -> set[date]:
-    """The values of `date` for which the two tables do not hold the same rows equally often."""
-    surplus = net_sums(old.columns, new.selectExpr("*", "1L AS _rows"), old.selectExpr("*", "1L AS _rows"))
-    return {row.date for row in surplus.where("_rows != 0").select("date").distinct().collect()}

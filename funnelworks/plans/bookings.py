@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,11 @@ CONVERSION_COLUMNS = (
 )
 
 
-def select_bookings(events: DataFrame, business: Business) -> DataFrame:
+def select_bookings(events: DataFrame, business: Business, carry: Sequence[str] = ()) -> DataFrame:
     """The booking events among parsed events; is_valid marks those with a usable order id."""
+    is_valid = is_valid_order_id("id").alias("is_valid")
     return events.where(business.is_booking()).select(
-        DEVICE, "event_timestamp", "event_datetime", "date", "id", "sphere", is_valid_order_id("id").alias("is_valid")
+        DEVICE, "event_timestamp", "event_datetime", "date", "id", "sphere", is_valid, *carry
     )
 
 

@@ -1,30 +1,33 @@
-"""Take new rows into the report's totals without going through all earlier rows again.
+"""Take new and withdrawn rows into the report's totals without going through all other rows again.
 
 Clicks, installs and spend simply add up. Bookings do not: a late install re-credits all bookings of
 its device, and a CRM record changes each day on which its order was booked. So a *digest* of the
-earlier rows is kept. The bookings that new rows touch are worked out twice from it, without and
-with those rows, and the totals move by the difference.
+earlier rows is kept. The bookings that a change touches are worked out twice from it, as they were
+and as they are, and the totals move by the difference.
 
 A digest and the totals are each one table, in which the column `stage` tells the parts apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.differences import net_sums
 from funnelworks.operators.picking import keep_first
-from funnelworks.operators.skew import salted_join
+from funnelworks.operators.skew import key_list
 from funnelworks.operators.stacking import stack
+from funnelworks.plans.bookings import select_bookings
 from funnelworks.plans.crm import OUTCOMES
 from funnelworks.plans.funnel import Funnel
+from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER
 from funnelworks.plans.traffic import spend_by_channel
 from funnelworks.scratch import materialize
+from funnelworks.sources.schemas import APP_EVENTS, INSTALLS, TableSpec
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
 WEB_BOOKING_KEY = ("id", *CHANNEL_DAY, "device_category", "utm_source", "traffic_source")
@@ -45,13 +48,27 @@ DAILY_TOTALS = {
     "daily_traffic": (*CHANNEL_DAY, "clicks"),
     "daily_spend": (*CHANNEL_DAY, "clicks", "cost"),
 }
-STAGE_COLUMNS = DIGEST_STAGES | BOOKING_TOTALS | DAILY_TOTALS
 TOTALS_KEY = ("stage", *REPORT_CELL, "sphere", "is_valid")
 
+Stages = Mapping[str, Sequence[str]]
+
+
+def arrival_of(spec: TableSpec) -> Column:
+    """The day under which a raw row is filed, counted from 1970: that of its arrival, or else its own."""
+    return F.unix_date(F.coalesce(spec.arrival_day(), spec.day()))
+
 
 def digest_of(funnel: Funnel) -> DataFrame:
-    """The digest of a funnel's rows. It holds no events but bookings, and no clicks or visits."""
-    return _stack_stages(funnel, DIGEST_STAGES)
+    """The digest of a funnel's rows, by their day of `arrival`. It holds no events but bookings, and no traffic."""
+    events = funnel.events.withColumn("arrival", arrival_of(APP_EVENTS))
+    installs = funnel.usable(INSTALLS).where(F.col(DEVICE).isNotNull()).withColumn("arrival", arrival_of(INSTALLS))
+    parts = {
+        "booking_events": select_bookings(events, funnel.business, carry=["arrival"]),
+        "first_touch": classify_installs(keep_first(installs, [DEVICE, "arrival"], INSTALL_ORDER), funnel.rules),
+        "web_bookings": funnel.web_bookings.withColumn("arrival", F.unix_date("date")),
+        "crm_records": funnel.crm_records.withColumn("arrival", F.unix_date("date")),
+    }
+    return _stack_stages(funnel.with_stages(**parts), {name: (*DIGEST_STAGES[name], "arrival") for name in parts})
 
 
 def daily_totals(funnel: Funnel) -> DataFrame:
@@ -59,36 +76,33 @@ def daily_totals(funnel: Funnel) -> DataFrame:
     return _stack_stages(funnel.with_stages(daily_spend=spend_by_channel(funnel.spend, date.max)), DAILY_TOTALS)
 
 
-def recount_bookings(funnel: Funnel, totals: DataFrame, digest: DataFrame) -> DataFrame:
-    """`totals` with all bookings worked out anew from a whole digest."""
-    daily = totals.where(F.col("stage").isin(*DAILY_TOTALS))
-    return net_sums(TOTALS_KEY, stack(daily, _booking_totals(funnel, digest)))
-
-
-def correct_bookings(funnel: Funnel, totals: DataFrame, earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """`totals` of the digest `earlier`, moved by what the digest `new` adds and changes."""
-    touched = touched_part(earlier, new)
-    before, after = _booking_totals(funnel, touched), _booking_totals(funnel, stack(touched, new))
-    return net_sums(TOTALS_KEY, stack(totals, after), before).where("coalesce(events, order_rows, 1) > 0")
+def booking_moves(funnel: Funnel, kept: DataFrame | None, gained: DataFrame, lost: DataFrame | None = None) -> DataFrame:
+    """What to add to the booking totals when a digest keeps some rows, if it had any, gains others and loses others."""
+    if kept is None:
+        return net_sums(TOTALS_KEY, _booking_totals(funnel, gained))
+    lost = gained.limit(0) if lost is None else lost
+    touched = touched_part(kept, stack(gained, lost))
+    before, after = _booking_totals(funnel, stack(touched, lost)), _booking_totals(funnel, stack(touched, gained))
+    moves = net_sums(TOTALS_KEY, after, before)
+    return moves.where(" OR ".join(f"{measure} != 0" for measure in moves.columns if measure not in TOTALS_KEY))
 
 
-def touched_part(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier bookings that `new` changes, and the installs and CRM records of those and of its own.
+def touched_part(kept: DataFrame, changed: DataFrame) -> DataFrame:
+    """The kept bookings that the changed rows affect, and the installs and CRM records of those and of their own.
 
-    The earlier digest is only ever filtered by keys of the new one. So while a batch is small
-    enough for Spark to broadcast its keys, the earlier digest is not shuffled at all.
+    The kept digest is only ever filtered by keys of the changed one. So while these are few enough to
+    broadcast, the kept digest is not shuffled at all.
     """
-    recredited = materialize(_devices_with_a_new_first_install(earlier, new), "devices")
-    app = _rows(earlier, "booking_events")
+    recredited = key_list(_devices_with_another_first_install(kept, changed))
+    orders = key_list(_rows(changed, "crm_records", "web_bookings").select("id"))
     bookings = stack(
-        _having(app, DEVICE, recredited),
-        _having(app, "id", _rows(new, "crm_records")).join(recredited, DEVICE, "anti"),
-        _having(_rows(earlier, "web_bookings"), "id", _rows(new, "crm_records", "web_bookings")),
+        _rows(kept, "booking_events").join(recredited, DEVICE, "semi"),
+        _rows(kept, "booking_events", "web_bookings").join(orders, "id", "semi").join(recredited, DEVICE, "anti"),
     )
     bookings = materialize(bookings, "touched-bookings")
-    wanted = stack(bookings, _rows(new, "booking_events", "web_bookings"))
+    wanted = stack(bookings, _rows(changed, "booking_events", "web_bookings"))
     background = stack(
-        _having(_rows(earlier, "first_touch"), DEVICE, wanted), _having(_rows(earlier, "crm_records"), "id", wanted)
+        _having(_rows(kept, "first_touch"), DEVICE, wanted), _having(_rows(kept, "crm_records"), "id", wanted)
     )
     return stack(bookings, materialize(background, "touched-records"))
 
@@ -105,24 +119,24 @@ def _booking_totals(funnel: Funnel, digest: DataFrame) -> DataFrame:
     return _stack_stages(funnel.with_stages(**stages), BOOKING_TOTALS)
 
 
-def _devices_with_a_new_first_install(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    candidates = _rows(new, "first_touch")
-    known = _having(_rows(earlier, "first_touch"), DEVICE, candidates)
-    installs = stack(known.withColumn("is_new", F.lit(False)), candidates.withColumn("is_new", F.lit(True)))
-    return keep_first(installs, [DEVICE], [*INSTALL_ORDER, "is_new"]).where("is_new").select(DEVICE)
+def _devices_with_another_first_install(kept: DataFrame, changed: DataFrame) -> DataFrame:
+    candidates = _rows(changed, "first_touch")
+    known = _having(_rows(kept, "first_touch"), DEVICE, candidates)
+    installs = stack(known.withColumn("is_changed", F.lit(False)), candidates.withColumn("is_changed", F.lit(True)))
+    return keep_first(installs, [DEVICE], [*INSTALL_ORDER, "is_changed"]).where("is_changed").select(DEVICE)
 
 
 def _having(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
-    return salted_join(rows, others.select(key).distinct(), [key], "semi")
+    return rows.join(key_list(others.select(key)), key, "semi")
 
 
 def _rows(table: DataFrame, *stages: str) -> DataFrame:
     return table.where(F.col("stage").isin(*stages))
 
 
-def _stack_stages(funnel: Funnel, stages: Iterable[str]) -> DataFrame:
-    return stack(*(getattr(funnel, name).select(*STAGE_COLUMNS[name], F.lit(name).alias("stage")) for name in stages))
+def _stack_stages(funnel: Funnel, stages: Stages) -> DataFrame:
+    return stack(*(getattr(funnel, name).select(*columns, F.lit(name).alias("stage")) for name, columns in stages.items()))
 
 
-def _unstack_stages(table: DataFrame, stages: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: _rows(table, name).select(*STAGE_COLUMNS[name]) for name in stages}
+def _unstack_stages(table: DataFrame, stages: Stages) -> dict[str, DataFrame]:
+    return {name: _rows(table, name).select(*columns) for name, columns in stages.items()}

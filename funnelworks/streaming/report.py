@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
+from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.jobs.publish import QUARANTINE, REPORT
-from funnelworks.operators.differences import differing_days
+from funnelworks.jobs.totals import DIGEST, move_totals
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import digests
 from funnelworks.plans.funnel import Funnel
@@ -19,9 +17,6 @@ from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import quarantine
 from funnelworks.streaming.job import StreamJob
 
-DIGEST = "digest"
-TOTALS = "totals"
-
 
 class FunnelReport(StreamJob):
     """Moves stored totals by each batch, and rewrites the days of the report whose totals have moved.
@@ -40,34 +35,17 @@ class FunnelReport(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         batch = materialize(batch, "feed-rows")
         raw = {spec: batch.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in RAW_TABLES}
-        new = Funnel(self.funnel.tables.replacing(raw), self.funnel.calendar, self.funnel.rules)
+        new = Funnel(self.funnel.tables.replacing(raw), self.calendar_now(), self.funnel.rules)
+        earlier = change.read(DIGEST) if change.has(DIGEST) else None
         change.append(QUARANTINE, quarantine(raw))
         change.append(DIGEST, digests.digest_of(new), split_by="stage", clustered=True)
-        change.replace(TOTALS, self._new_totals(digests.daily_totals(new), change))
-        self._update_report(change)
+        moves = digests.booking_moves(new, earlier, change.read_added(DIGEST))
+        move_totals(new, change, stack(moves, digests.daily_totals(new)))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
         return store.read(REPORT)
 
-    def _new_totals(self, totals: DataFrame, change: Change) -> DataFrame:
-        if self.store.has(TOTALS):
-            totals = stack(self.store.read(TOTALS), totals)
-            return digests.correct_bookings(self.funnel, totals, self.store.read(DIGEST), change.read_added(DIGEST))
-        return digests.recount_bookings(self.funnel, totals, change.read(DIGEST))
-
-    def _update_report(self, change: Change) -> None:
-        calendar, totals = self.calendar_now(), change.read(TOTALS)
-        report = digests.funnel_of_totals(Funnel(self.funnel.tables, calendar), totals).report
-        if self.store.has(REPORT):
-            last_run_day = date.fromisoformat(self.store.progress["run_day"])
-            days = differing_days(self.store.read(TOTALS), totals)
-            days.update(days_between(*sorted([last_run_day, calendar.run_day]))[:-1])
-            change.replace_partitions(REPORT, report, "date", days)
-        else:
-            change.replace(REPORT, report, split_by="date")
-        change.progress["run_day"] = str(calendar.run_day)
-
 
 def stream_funnel_report(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None

@@ -1,30 +1,14 @@
-"""Corrected totals equal recounted ones, and a correction looks only at what new rows touch."""
+"""A correction of the totals looks only at what new rows touch."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from funnelworks import Funnel, plain_sql
-from funnelworks.operators.stacking import stack
+from funnelworks import Funnel
 from funnelworks.plans import digests
-from funnelworks.scratch import materialize
 from funnelworks.terms import DEVICE
-from tests.awkward import awkward_tables
 from tests.building import ROOMS, booking, crm_record, install, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
-
-
-def test_corrected_totals_give_the_report_of_all_rows(spark, awkward_dir, tmp_path):
-    tables = awkward_tables(seed=1)
-    first, second = (
-        Funnel.open(spark, write_tables(tmp_path / name, **{table: rows[part] for table, rows in tables.items()}))
-        for name, part in (("first", slice(60, None)), ("second", slice(60)))
-    )
-    earlier, new = (materialize(digests.digest_of(funnel), "digest") for funnel in (first, second))
-    totals = materialize(digests.recount_bookings(first, digests.daily_totals(first), earlier), "totals")
-    totals = digests.correct_bookings(first, stack(totals, digests.daily_totals(second)), earlier, new)
-    report = digests.funnel_of_totals(first, materialize(totals, "totals")).report
-    assert_matches_sql(report, awkward_dir, plain_sql.statement("funnel_report"))
+from tests.comparing import assert_same_rows
 
 
 def test_a_reinstall_or_another_booking_touches_no_earlier_booking(spark, tmp_path):

@@ -23,11 +23,13 @@ from funnelworks.jobs.publish import (
     publish_from_landing,
     publish_report,
 )
-from funnelworks.jobs.refresh import RECEIVED_BOOKINGS, funnel_report_refresh, refresh_report
+from funnelworks.jobs.refresh import funnel_report_refresh, refresh_report
+from funnelworks.plans import digests
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
 from funnelworks.sources.schemas import AD_SPEND, APP_EVENTS, RAW_TABLES, InputError
-from tests.building import LOOKUPS, ROOMS, at, booking, crm_record, install, write_tables
+from tests.awkward import awkward_tables
+from tests.building import HALLS, LOOKUPS, ROOMS, at, booking, crm_record, install, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -148,7 +150,7 @@ def test_a_refresh_redoes_just_the_days_that_late_rows_change(spark, tmp_path, m
     ],
     ids=["a withdrawn row", "a changed lookup"],
 )
-def test_a_refresh_starts_afresh_when_history_was_altered(spark, tmp_path, altered):
+def test_a_refresh_follows_an_altered_history(spark, tmp_path, altered):
     rows = {
         "app_events": [booking("d1", "2022-11-01 10:00", ROOMS, "100000000001")],
         "installs": [install("d1", "2022-06-01 10:00", "unknown")],
@@ -160,18 +162,50 @@ def test_a_refresh_starts_afresh_when_history_was_altered(spark, tmp_path, alter
     assert_matches_sql(store.read(REPORT), data_dir, plain_sql.statement("funnel_report"))
 
 
-def test_a_refresh_stores_each_received_booking_once(spark, tmp_path):
+def test_a_refresh_counts_each_received_booking_once(spark, tmp_path):
     def sent(order: int, received: str) -> tuple:
         return booking("d", "2022-11-01 10:00", ROOMS, f"{order:012d}", received=received)
 
     log = [sent(1, "2022-11-01 10:00"), sent(2, "2022-11-03 09:00"), (*sent(3, "")[:-1], None)]
     late, backdated = sent(4, "2022-11-03 18:00"), sent(5, "2022-11-02 10:00")
     store = Store(spark, tmp_path / "store")
-    for day, rows, folders in [(3, log, 1), (4, [*log, late], 2), (5, [*log, late, backdated], 1)]:
+    for day, rows in [(3, log), (4, [*log, late]), (5, [*log, late, backdated])]:
         calendar = replace(DEFAULT_CALENDAR, run_day=date(2022, 11, day))
         refresh_report(Funnel.open(spark, write_tables(tmp_path / str(day), app_events=rows), calendar), store)
         assert rows_of(store.read(REPORT).select("bookings")) == [(len(rows),)]
-        assert len(store.paths(RECEIVED_BOOKINGS)) == folders
+
+
+def test_a_corrected_booking_reaches_the_store_and_no_other_order_is_joined_again(spark, tmp_path, monkeypatch):
+    def funnel(sphere: str, order: int) -> Funnel:
+        bookings = [("a", "2022-11-01 10:00", sphere, f"{order:012d}"), ("b", "2022-11-02 10:00", ROOMS, f"{3:012d}")]
+        rows = {
+            "app_events": [booking(*values) for values in bookings],
+            "crm_orders": [crm_record(f"{number:012d}", "2022-11-01", 10, HALLS, 1000) for number in (2, 3)],
+            "ad_spend": [("2022-11-01", "yandex", "campaign", "1", "n/a")],
+        }
+        return Funnel.open(spark, write_tables(tmp_path / str(order), **rows))
+
+    store, joined, work_out = Store(spark, tmp_path / "store"), set(), digests._booking_totals
+
+    def watched(funnel: Funnel, digest):
+        joined.update(int(row.id) for row in digest.collect())
+        return work_out(funnel, digest)
+
+    refresh_report(funnel(ROOMS, 1), store)
+    monkeypatch.setattr(digests, "_booking_totals", watched)
+    refresh_report(funnel(HALLS, 2), store)
+    figures = delivered_report(store).selectExpr("day(date)", "spheres", "bookings", "comission")
+    assert_same_rows(figures, [(1, HALLS, 1, 125), (2, ROOMS, 1, 125)])
+    assert joined == {1, 2}
+    assert rows_of(store.read(QUARANTINE).select("table_name", "cost")) == [("ad_spend", "n/a")]
+
+
+def test_a_refresh_takes_in_added_and_withdrawn_rows_of_all_tables(spark, tmp_path):
+    store, tables = Store(spark, tmp_path / "store"), awkward_tables(seed=1)
+    for name, part in (("first", slice(12, None)), ("second", slice(-12))):
+        data_dir = write_tables(tmp_path / name, **{table: rows[part] for table, rows in tables.items()})
+        refresh_report(Funnel.open(spark, data_dir), store)
+    assert_matches_sql(delivered_report(store), data_dir, plain_sql.statement("funnel_report"))
 
 
 def test_three_daily_runs_end_in_the_full_report(spark, awkward_dir, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelworks.operators.components import connected_components
-from funnelworks.operators.differences import differing_days, net_sums, unseen_rows
+from funnelworks.operators.differences import net_sums, unseen_rows
 from funnelworks.operators.picking import keep_first, keep_last
 from funnelworks.operators.quantiles import median, quantile, ranked_histogram
 from funnelworks.operators.running import greatest, least, number_rows, running, total
@@ -136,15 +136,6 @@ def test_unseen_rows_come_once(spark, seen_rows):
     assert_same_rows(unseen, [(1, ""), (-1, None), (0, None)])
 
 
-def test_days_differ_by_a_changed_added_removed_or_repeated_row(spark):
-    def table(*rows):
-        return small_frame(spark, [(date(2022, 11, day), value) for day, value in rows], "date date, value string")
-
-    old = table((1, None), (1, "same"), (2, "old"), (3, "removed"), (5, "twice"))
-    new = table((1, "same"), (1, None), (2, "new"), (4, "added"), (5, "twice"), (5, "twice"))
-    assert {day.day for day in differing_days(old, new)} == {2, 3, 4, 5}
-
-
 def test_small_input_is_not_examined_for_hot_keys(spark):
     with session_settings(spark, {ROWS_PER_TASK: 5}):
         assert hot_keys(spark.range(100).selectExpr("1 AS key"), ["key"]) == {}

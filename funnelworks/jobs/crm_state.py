@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.operators.skew import key_list
 from funnelworks.plans import crm
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
@@ -27,7 +28,7 @@ def merge_records(records: DataFrame, store: Store) -> None:
     states = crm.current_state(records)
     if store.has(ORDER_STATES.name):
         states = materialize(states, "order-states")
-        states = crm.merge_states(states.unionByName(ORDER_STATES.read(store, matching=states.select("id"))))
+        states = crm.merge_states(states.unionByName(ORDER_STATES.read(store, key_list(states.select("id")))))
     with store.commit() as change:
         ORDER_STATES.upsert(change, states)
 

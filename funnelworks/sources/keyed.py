@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.picking import keep_last
@@ -26,15 +26,16 @@ class KeyedTable:
     name: str
     key: tuple[str, ...]
 
-    def read(self, store: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with one of its rows.
+    def read(self, store: Snapshot, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
+        """The current rows; with `matching`, a `key_list`, only those that agree with one of its rows.
 
-        `matching` holds key columns only. Filters on key columns reach the files.
+        They agree in all its columns, or `on` a condition. Either may name key columns only, so that all versions
+        of a row are kept or skipped before the shuffle. Filters on key columns reach the files.
         """
         log = store.read(self.name)
         columns = [column for column in log.columns if column not in ("_version", "_removed")]
         if matching is not None:
-            log = log.join(matching, matching.columns, "semi")
+            log = log.join(matching, matching.columns if on is None else on, "semi")
         if len(store.paths(self.name)) > 1:
             values = [column for column in columns if column not in self.key]
             log = keep_last(log, self.key, ["_version"], ["_removed", *values])
@@ -60,8 +61,9 @@ class KeyedTable:
         self._append(change, differences.select(*after.columns, "_removed"))
 
     def rewrite(self, change: Change) -> None:
-        """Store the current rows anew, leaving superseded and removed ones behind."""
-        change.replace(self.name, self.read(change).withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
+        """Store the current rows anew, sorted by key so that reads can skip, and leave all others behind."""
+        current = self.read(change).sortWithinPartitions(*self.key)
+        change.replace(self.name, current.withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
 
     def _append(self, change: Change, rows: DataFrame) -> None:
         change.append(self.name, rows.withColumn("_version", F.lit(change.version)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.operators.skew import key_list
 from funnelworks.plans.bookings import attribute
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER, first_per_device
@@ -41,7 +42,7 @@ class FirstTouch(StreamJob):
 
 
 class BookingAttribution(StreamJob):
-    """Joins each batch of bookings to the first installs, which are worked out once per start of the job."""
+    """Joins each batch of bookings to its devices' first installs, which are worked out once per start of the job."""
 
     feeds = (APP_EVENTS,)
 
@@ -54,7 +55,9 @@ class BookingAttribution(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         columns = ("id", "sphere", DEVICE, "event_datetime", "source", "ad_category", "first_t")
-        change.append(CREDITED_BOOKINGS, attribute(materialize(batch, "bookings"), self.first_touch).select(*columns))
+        batch = materialize(batch, "bookings")
+        first_touch = self.first_touch.join(key_list(batch.select(DEVICE)), DEVICE, "semi")
+        change.append(CREDITED_BOOKINGS, attribute(batch, first_touch).select(*columns))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:

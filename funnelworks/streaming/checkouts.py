@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sums
 from funnelworks.functions.times import seconds, time_slot
+from funnelworks.operators.skew import key_list
 from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS
@@ -52,9 +53,9 @@ class AbandonedCheckouts(StreamJob):
             return
 
         is_recent = F.col("slot") >= F.lit(batch.agg(F.min("slot") - 1).first()[0])
-        touched = checkouts.select(*DEVICE_SLOT).union(new_bookings.select(*DEVICE_SLOT)).distinct()
+        touched = key_list(checkouts.select(*DEVICE_SLOT).union(new_bookings.select(*DEVICE_SLOT)))
         listed = ABANDONED.read(change, matching=touched).where(is_recent)
-        bookings = change.read(BOOKING_SLOTS).where(is_recent)
+        bookings = change.read(BOOKING_SLOTS).where(is_recent).join(touched, list(DEVICE_SLOT), "semi")
         ABANDONED.swap(change, before=listed, after=_unsettled(listed.unionByName(checkouts), bookings))
 
     @staticmethod

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.times import HOUR, seconds, time_slot, whole_seconds_between
-from funnelworks.operators.skew import null_safe_join
+from funnelworks.operators.skew import fan_out_join, key_list, null_safe_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.scratch import materialize
@@ -31,7 +31,7 @@ class InstallConversions(StreamJob):
 
     Either row of a match may come last, however late, so Spark's join of two streams could never
     release its state. The rows are kept in a table instead. They are joined by device and hour, which
-    spreads a busy device over all tasks and compares a row with few others.
+    compares a row with few others, and an hour with too many pairs is spread over tasks by their count.
     """
 
     feeds = (INSTALLS, APP_EVENTS)
@@ -47,31 +47,36 @@ class InstallConversions(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         if not change.has(SEEN):
             change.append(SEEN, batch.distinct())
-            change.append(CONVERSIONS, self._matches(change.read(SEEN), change.read(SEEN)))
+            change.append(CONVERSIONS, self._matches((change.read(SEEN), change.read(SEEN))))
             return
 
         batch = materialize(batch.distinct(), "new-rows")
         slot = F.col("slot")
         nearby = batch.select(DEVICE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         recent = change.read(SEEN).where(slot >= F.lit(batch.agg(F.min(slot) - 1).first()[0]))
-        known = materialize(recent.join(nearby.distinct(), DEVICE_SLOT, "semi"), "known-rows")
+        known = materialize(recent.join(key_list(nearby), DEVICE_SLOT, "semi"), "known-rows")
 
         change.append(SEEN, null_safe_join(batch, known, batch.columns, "anti"))
         new = change.read_added(SEEN)
-        change.append(CONVERSIONS, stack(self._matches(new, stack(known, new)), self._matches(known, new)))
+        change.append(CONVERSIONS, self._matches((new, stack(known, new)), (known, new)))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
         return store.read(CONVERSIONS)
 
-    def _matches(self, install_side: DataFrame, booking_side: DataFrame) -> DataFrame:
-        installs = classify_installs(install_side.dropna(subset="install_datetime"), self.funnel.rules).select(
-            DEVICE, F.expr("explode(array(slot, slot + 1)) AS slot"), *INSTALL_COLUMNS, "source"
+    def _matches(self, *pairings: tuple[DataFrame, DataFrame]) -> DataFrame:
+        """In each pairing, the installs of the first rows meet the bookings of the second."""
+        install_side, booking_side = (
+            stack(*(rows.withColumn("pairing", F.lit(number)) for number, rows in enumerate(side)))
+            for side in zip(*pairings)
         )
-        bookings = booking_side.dropna(subset="event_datetime").select(*DEVICE_SLOT, *BOOKING_COLUMNS)
+        installs = classify_installs(install_side.dropna(subset="install_datetime"), self.funnel.rules).selectExpr(
+            DEVICE, "explode(array(slot, slot + 1)) AS slot", "pairing", *INSTALL_COLUMNS, "source", "1L AS copies"
+        )
+        bookings = booking_side.dropna(subset="event_datetime").select(*DEVICE_SLOT, "pairing", *BOOKING_COLUMNS)
+        deadline = F.col("install_datetime") + seconds(CONVERSION_SECONDS)
         return (
-            installs.withColumn("deadline", F.col("install_datetime") + seconds(CONVERSION_SECONDS))
-            .join(bookings, DEVICE_SLOT)
+            fan_out_join(installs.withColumn("deadline", deadline), bookings, [*DEVICE_SLOT, "pairing"])
             .where("event_datetime BETWEEN install_datetime AND deadline")
             .select(DEVICE, *INSTALL_COLUMNS, *BOOKING_COLUMNS, "source")
             .withColumn("lag_seconds", whole_seconds_between("install_datetime", "event_datetime"))

@@ -9,6 +9,7 @@ from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.jobs.crm_state import ORDER_STATES
 from funnelworks.jobs.publish import QUARANTINE
 from funnelworks.operators.differences import net_sums
+from funnelworks.operators.skew import key_list
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import crm
 from funnelworks.scratch import materialize
@@ -33,7 +34,7 @@ class OrderRevenue(StreamJob):
         change.append(QUARANTINE, rejected_rows(batch, CRM_ORDERS))
         states = materialize(self.funnel.over({CRM_ORDERS: batch}).crm_state, "order-states")
         if change.has(REVENUE):
-            previous = materialize(ORDER_STATES.read(change, matching=states.select("id")), "previous-states")
+            previous = materialize(ORDER_STATES.read(change, key_list(states.select("id"))), "previous-states")
             states = crm.merge_states(previous.unionByName(states))
             totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), self._totals(states)), self._totals(previous))
         else:

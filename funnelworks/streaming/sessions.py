@@ -9,6 +9,7 @@ from funnelworks.analytics.behaviour import SESSION_GAP_SECONDS
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.times import day_of, seconds
 from funnelworks.operators.sessions import merge_sessions
+from funnelworks.operators.skew import key_list
 from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS
@@ -21,7 +22,7 @@ SESSIONS = KeyedTable("sessions", key=(DEVICE, "session_end"))
 
 
 class AppSessions(StreamJob):
-    """Merges each batch into the stored sessions of its devices.
+    """Merges each batch into the stored sessions of its devices. A late event reaches back for its own device only.
 
     Spark's session windows need a watermark, which drops late events and holds back open sessions.
     Here a late event extends a stored session or joins two, and the superseded ones are withdrawn.
@@ -40,8 +41,11 @@ class AppSessions(StreamJob):
             SESSIONS.upsert(change, _merge(batch))
             return
         new = materialize(_merge(batch), "sessions")
-        first_day = new.agg(F.min(day_of(F.col("session_start") - seconds(SESSION_GAP_SECONDS)))).first()[0]
-        stored = SESSIONS.read(change, matching=new.select(DEVICE)).where(day_of("session_end") >= F.lit(first_day))
+        since = F.min(F.col("session_start") - seconds(SESSION_GAP_SECONDS)).alias("since")
+        devices = key_list(new.groupBy(F.col(DEVICE).alias("device")).agg(since))
+        within_reach = (F.col(DEVICE) == F.col("device")) & (F.col("session_end") >= F.col("since"))
+        first_day = new.agg(day_of(since)).first()[0]
+        stored = SESSIONS.read(change, devices, within_reach).where(day_of("session_end") >= F.lit(first_day))
         SESSIONS.swap(change, before=stored, after=_merge(stored.unionByName(new)))
 
     @staticmethod

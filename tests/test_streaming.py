@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -17,7 +18,7 @@ from funnelworks.jobs.publish import QUARANTINE
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.schemas import TRACKER_CLICKS, InputError
-from funnelworks.streaming.attribution import FirstTouch
+from funnelworks.streaming.attribution import BookingAttribution, FirstTouch
 from funnelworks.streaming.checkouts import AbandonedCheckouts
 from funnelworks.streaming.conversions import InstallConversions
 from funnelworks.streaming.dedup import UNTIMELY_EVENTS, EventDedup
@@ -64,6 +65,43 @@ def test_a_stopped_batch_counts_exactly_once(feed, monkeypatch, published):
     assert rows_of(feed(DailyClicks, tracker_clicks=click * 100).select("source", "clicks")) == [("mytarget", 111)]
 
 
+def rows_of_a_batch(number: int) -> dict[str, list[tuple]]:
+    device, day, order = f"d{number}", f"2022-11-0{number}", f"10000000000{number}"
+    return {
+        "installs": [install(device, f"{day} 09:30", "MyTarget")],
+        "app_events": [booking(device, f"{day} 10:00", ROOMS, order), event(device, f"{day} 12:00", "checkout_start")],
+        "crm_orders": [crm_record(order, day, 10, ROOMS, 1000)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "figure", "per_batch"),
+    [
+        (FirstTouch, "sum(install_rows)", 1),
+        (BookingAttribution, "count(*)", 1),
+        (InstallConversions, "sum(lag_seconds)", 1800),
+        (EventDedup, "count(*)", 2),
+        (AppSessions, "sum(event_rows)", 2),
+        (AbandonedCheckouts, "sum(checkout_rows)", 1),
+        (OrderRevenue, "sum(comission)", 124),
+        (FunnelReport, "sum(comission + installs + bookings)", 126),
+    ],
+)
+def test_every_job_resumes_after_a_stop_before_and_after_its_commit(feed, monkeypatch, job, figure, per_batch):
+    publish = Folder.publish_text
+
+    def stop(folder, name, text):
+        if json.loads(text)["progress"]["batch"] == 0:
+            publish(folder, name, text)
+        raise InterruptedError("stopped")
+
+    for number in (1, 2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Folder, "publish_text", stop)
+            feed(job, **rows_of_a_batch(number))
+    assert rows_of(feed(job).selectExpr(figure)) == [(2 * per_batch,)]
+
+
 def test_a_store_serves_one_job(feed):
     feed(DailyClicks, tracker_clicks=[(at("2022-11-01 10:00"), "MyTarget")])
     with pytest.raises(InputError, match="belongs to the streaming job DailyClicks"):

@@ -1,79 +1,82 @@
 """Credit by Shapley value, where a set of channels is worth the conversion rate of the journeys it covers.
 
-Spark reduces all journeys to counts per set of channels. The number of such sets depends on the
-rules and not on the data, and the exact values follow from those counts.
+Spark reduces all journeys to counts per set of channels. The exact values need the worth of every
+set of the channels in use, and each further channel doubles their number, so tasks share the sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.attribution.journeys import journey_touches
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.rules import INSTALL_RULES, OTHER_CHANNEL
+from funnelworks.functions.numbers import sums
 from funnelworks.plans.funnel import Funnel
-from funnelworks.sources.literals import small_frame
+from funnelworks.scratch import materialize
+from funnelworks.shipping import ship_library
 from funnelworks.terms import DEVICE
 
-# Exact values need the worth of every set of channels, and each further channel doubles their number.
-MAX_CHANNELS = 22
+# A task works through all sets of this many channels at once, for one choice among the other channels.
+CHANNELS_AT_ONCE = 18
 
 
-def count_channel_sets(touches: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Journeys and conversions per set of channels; bit i of `members` stands for `channels[i]`."""
-    bit = F.expr("shiftleft(1, CAST(array_position(channels, channel) AS int) - 1)")
+def count_channel_sets(touches: DataFrame) -> DataFrame:
+    """Journeys and conversions per set of `channels`."""
     return (
-        touches.withColumn("channels", F.lit(list(channels)))
-        .groupBy(DEVICE, "converted")
-        .agg(F.bit_or(bit).alias("members"))
-        .groupBy("members")
+        touches.groupBy(DEVICE, "converted")
+        .agg(F.sort_array(F.collect_set("channel")).alias("channels"))
+        .groupBy("channels")
         .agg(F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
     )
 
 
-def shapley_values(set_counts: Sequence[Row], channels: Sequence[str]) -> list[tuple[str, int, int, float]]:
-    """Each channel that occurs, with its journeys, their conversions and its Shapley value.
-
-    A channel in no journey adds nothing to any set, so it does not alter the others' values.
-    """
-    players = len(channels)
-    sets = np.arange(1 << players)
-    exact = np.zeros((2, len(sets)), dtype=np.int64)
-    for row in set_counts:
-        exact[:, row.members] = row.journeys, row.conversions
-
-    def without_and_with(player: int) -> tuple[np.ndarray, np.ndarray]:
-        without = sets[(sets & (1 << player)) == 0]
-        return without, without | (1 << player)
-
+def shapley_values(set_counts: DataFrame) -> DataFrame:
+    """Each channel that occurs, with its journeys, their conversions and its Shapley value."""
+    counted = set_counts.collect()
+    players = sorted({channel for row in counted for channel in row.channels})
+    members = np.array([sum(1 << players.index(channel) for channel in row.channels) for row in counted], np.int64)
+    counts = np.array([(row.journeys, row.conversions) for row in counted], np.int64).reshape(-1, 2)
+    inner = min(len(players), CHANNELS_AT_ONCE)
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for outer in batch["id"].to_pylist():
+                values = _terms_of_sets(members, counts, len(players), inner, outer)
+                yield pa.record_batch({"channel": pa.array(players, pa.string()), "shapley_value": values})
+
+    spark, choices = set_counts.sparkSession, 1 << len(players) - inner
+    ship_library(spark)
+    outer_sets = spark.range(choices, numPartitions=min(choices, spark.sparkContext.defaultParallelism))
+    values = outer_sets.mapInArrow(terms, "channel string, shapley_value double")
+    reach = set_counts.select(F.explode("channels").alias("channel"), "journeys", "conversions")
+    both = reach.unionByName(values, allowMissingColumns=True)
+    return both.groupBy("channel").agg(*sums("journeys", "conversions", "shapley_value"))
+
+
+def _terms_of_sets(members: np.ndarray, counts: np.ndarray, players: int, inner: int, outer: int) -> np.ndarray:
+    """What each player's value gets from the sets whose bits above the `inner` ones are `outer`."""
+    covered = np.zeros((1 << inner, 2), np.int64)
+    fits = (members >> inner) & ~outer == 0
+    np.add.at(covered, members[fits] % (1 << inner), counts[fits])
     # A set covers the journeys of all its subsets; adding one player at a time sums over them.
-    covered = exact.copy()
-    for before, holding in map(without_and_with, range(players)):
-        covered[:, holding] += covered[:, before]
-    worth = covered[1] / np.maximum(covered[0], 1)
+    for player in range(inner):
+        halves = covered.reshape(-1, 2, 1 << player, 2)
+        halves[:, 1] += halves[:, 0]
+    worth, sets = covered[:, 1] / np.maximum(covered[:, 0], 1), (outer << inner) + np.arange(1 << inner)
 
     # The share of all orderings in which a player comes directly after one given set of each size.
-    weight = np.array([1 / (players * comb(players - 1, size)) for size in range(players)])
-    values = []
-    for player, channel in enumerate(channels):
-        before, holding = without_and_with(player)
-        journeys, conversions = exact[:, holding].sum(axis=1).tolist()
-        if journeys:
-            value = weight[np.bitwise_count(before)] @ (worth[holding] - worth[before])
-            values.append((channel, journeys, conversions, float(value)))
-    return values
+    weight = np.array([0, *(1 / (players * comb(players - 1, size)) for size in range(players)), 0])
+    as_member, as_outsider = worth * weight[np.bitwise_count(sets)], worth * weight[np.bitwise_count(sets) + 1]
+    return np.array([np.where(sets >> player & 1, as_member, -as_outsider).sum() for player in range(players)])
 
 
 def shapley_attribution(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Value each channel by what it adds to the conversion rate, on average over all sets of channels."""
-    funnel = Funnel.open(spark, data_dir, calendar)
-    channels = sorted({*funnel.rules.sources(INSTALL_RULES), OTHER_CHANNEL})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"exact Shapley values need at most {MAX_CHANNELS} channels; the rules give {len(channels)}")
-    values = shapley_values(count_channel_sets(journey_touches(funnel), channels).collect(), channels)
-    return small_frame(spark, values, "channel string, journeys bigint, conversions bigint, shapley_value double")
+    touches = journey_touches(Funnel.open(spark, data_dir, calendar))
+    return shapley_values(materialize(count_channel_sets(touches), "channel-sets"))

@@ -46,7 +46,9 @@ def test_markov_credit_equals_that_of_walking_the_chain(spark, awkward_dir, jour
     assert_same_rows(markov_attribution(spark, awkward_dir), expected)
 
 
-def test_shapley_values_equal_their_definition(spark, awkward_dir, journeys):
+@pytest.mark.parametrize("at_once", [2, 18], ids=["sets shared among tasks", "all sets in one task"])
+def test_shapley_values_equal_their_definition(spark, awkward_dir, journeys, monkeypatch, at_once):
+    monkeypatch.setattr("funnelworks.attribution.shapley.CHANNELS_AT_ONCE", at_once)
     channels = frozenset(channel for path, _ in journeys for channel in path)
 
     @cache
@@ -66,6 +68,20 @@ def test_shapley_values_equal_their_definition(spark, awkward_dir, journeys):
     assert_same_rows(shapley_attribution(spark, awkward_dir), expected)
 
 
+def test_only_the_channels_in_use_are_players(spark, tmp_path):
+    rules = [(number, "install", f"link{number}", None, None, False, f"source{number}") for number in range(30)]
+    links = [("a", 0), ("b", 1), ("c", 0), ("c", 29)]
+    data_dir = write_tables(
+        tmp_path,
+        source_rules=rules,
+        installs=[install(device, "2022-11-01 10:00", f"link{number}") for device, number in links],
+        app_events=[booking("a", "2022-11-02 10:00", ROOMS, "100000000001")],
+    )
+    # With source0 a set is worth 1 alone, 1/2 with one other source and 1/3 with both; without it, nothing.
+    expected = [("source0", 2, 1, 11 / 18), ("source1", 1, 0, -5 / 36), ("source29", 1, 0, -5 / 36)]
+    assert_same_rows(shapley_attribution(spark, data_dir), expected)
+
+
 def test_without_conversions_there_is_no_credit(spark, tmp_path):
     data_dir = write_tables(tmp_path, installs=[install("a", "2022-11-01", None)])
     assert rows_of(markov_attribution(spark, data_dir)) == [("other", None, None)]

@@ -23,16 +23,17 @@ def attribution_model_comparison(
 
     first_touch is the report's rule; customer_first_touch applies it to all devices of a customer
     together. A model leaves out the orders for which it finds no install, so the totals differ.
+    The null source holds the credit of installs without a tracker name.
     """
     funnel = Funnel.open(spark, data_dir, calendar).sharing("valid_bookings", "first_touch")
     orders, installs = funnel.app_orders, customers_only(funnel).distinct_installs
     per_device = orders.groupBy(DEVICE).count()
     latest = last_touches(orders.select("id", "booked_at", DEVICE), installs, LAST_TOUCH_SECONDS)
-    by_customer = per_device.join(cluster_devices(funnel), DEVICE)
+    by_customer = per_device.join(cluster_devices(funnel).dropna(subset="install_datetime"), DEVICE)
     credits = stack(
         per_device.join(funnel.first_touch, DEVICE).selectExpr("source", "count AS first_touch"),
         by_customer.selectExpr("cluster_source AS source", "count AS customer_first_touch"),
-        latest.selectExpr("touch.source", "1L AS last_touch"),
+        latest.dropna(subset="touch").selectExpr("touch.source", "1L AS last_touch"),
         share_credit(orders, installs, WEEK),
     )
-    return credits.dropna(subset="source").groupBy("source").agg(*(sum_or_zero(model).alias(model) for model in MODELS))
+    return credits.groupBy("source").agg(*(sum_or_zero(model).alias(model) for model in MODELS))

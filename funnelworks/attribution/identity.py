@@ -25,7 +25,7 @@ def link_devices(reports: DataFrame) -> DataFrame:
 
 
 def cluster_devices(funnel: Funnel) -> DataFrame:
-    """Each booking device with its cluster's least device id, size, and the source of its earliest install."""
+    """Each booking device with its cluster's least device id, size, and the source and time of its first install."""
     reports = materialize(funnel.valid_bookings.select("id", DEVICE).dropna().distinct(), "order-reports")
     linked = connected_components(link_devices(reports)).withColumnRenamed("node", DEVICE)
     members = (
@@ -38,10 +38,10 @@ def cluster_devices(funnel: Funnel) -> DataFrame:
     members = materialize(members, "cluster-members")
     clusters = keep_first(
         members, ["component"], ["install_datetime", DEVICE], ["source"], cluster_id=F.min(DEVICE), size=F.count("*")
-    ).selectExpr("component", "cluster_id", "size AS cluster_size", "source AS cluster_source")
+    ).selectExpr("component", "cluster_id", "size AS cluster_size", "source AS cluster_source", "install_datetime")
     return salted_join(members.select(DEVICE, "component"), clusters, ["component"], "inner").drop("component")
 
 
 def device_identity_clusters(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Booking devices grouped into customers by the orders they share, with the source that came first."""
-    return cluster_devices(Funnel.open(spark, data_dir, calendar))
+    return cluster_devices(Funnel.open(spark, data_dir, calendar)).drop("install_datetime")

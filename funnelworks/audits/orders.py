@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.numbers import ratio, sum_or_zero, whole
+from funnelworks.functions.numbers import ratio, whole
 from funnelworks.functions.times import HOUR, time_slot
 from funnelworks.operators.quantiles import quantile, ranked_histogram
 from funnelworks.operators.skew import salted_join
@@ -14,19 +14,20 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sizing import broadcast_if_small
 from funnelworks.sources.schemas import VENUE_SPHERES
-from funnelworks.terms import CHANNEL, COMMISSION, DEVICE
+from funnelworks.terms import CHANNEL, DEVICE, UNLISTED_SPHERE
 
 
 def order_value_outliers(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, factor: int = 50
 ) -> DataFrame:
-    """Orders whose latest value is negative, or over 50 times the median of their venue category.
+    """The ledger rows whose value is negative, or over 50 times the median of their venue category.
 
-    One such typo can outweigh a month of real commission. typical_total is the lower median of the
-    category's positive values, in whole units.
+    One such typo can outweigh a month of real commission, and the report goes on adding it after a later
+    record has corrected it. typical_total is the lower median of the category's positive values, in whole units.
     """
     funnel = Funnel.open(spark, data_dir, calendar)
-    orders = materialize(funnel.crm_state.select("id", "date", "status", "sphere", "total", "comission"), "order-states")
+    ledger = funnel.crm_ledger.where(F.col("id").isNotNull())
+    orders = materialize(ledger.selectExpr("id", "keydate AS date", "status", "sphere", "total", "comission"), "ledger")
     total = F.col("total")
     typical = (
         ranked_histogram(orders.where(total > 0).withColumn("units", whole(total)), ["sphere"], "units")
@@ -41,17 +42,20 @@ def order_value_outliers(
 
 
 def sphere_mismatches(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """App orders whose payload names another venue category than the CRM does, with their commission.
+    """Each app order whose payload names another venue category than the CRM does, with its commission.
 
-    The report shows such an order under the payload's category, though the CRM's sets its rate.
+    The report shows such an order under the payload's category, though the CRM's sets its rate. The two
+    flags say whether the lookup lists each name; an unlisted app_sphere is usually a garbled payload.
     """
     funnel = Funnel.open(spark, data_dir, calendar)
+    listed = broadcast_if_small(funnel.tables[VENUE_SPHERES].selectExpr("sphere AS listed").distinct())
     return (
-        funnel.app_orders.select("id", F.col("sphere").alias("app_sphere"))
-        .join(funnel.crm_state.withColumnRenamed("sphere", "crm_sphere"), "id")
+        funnel.app_orders.select("id", "date", F.col("sphere").alias("app_sphere"))
+        .join(funnel.crm_state.selectExpr("id", "sphere AS crm_sphere", "comission"), "id")
         .where(F.col("app_sphere") != F.col("crm_sphere"))
-        .groupBy("app_sphere", "crm_sphere")
-        .agg(F.count("*").alias("orders"), sum_or_zero("comission").cast(COMMISSION).alias("comission"))
+        .join(listed, F.col("app_sphere") == F.col("listed"), "left")
+        .withColumns({"app_is_listed": F.isnotnull("listed"), "crm_is_listed": F.col("crm_sphere") != UNLISTED_SPHERE})
+        .drop("listed")
     )
 
 

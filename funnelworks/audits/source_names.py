@@ -92,16 +92,15 @@ def source_rule_coverage(spark: SparkSession, data_dir: str, calendar: Calendar
 
 
 def compare_rules(funnel: Funnel, proposed: RuleBook) -> DataFrame:
-    """The names and rows that go from each old_source to each new_source; null where no rule matches."""
+    """Each name that moves from an old_source to a new_source, null where no rule matches, with its rows."""
     classified = []
     for rule_set, names in names_by_rule_set(funnel).items():
         names = funnel.rules.classify(names.withColumn("rule_set", F.lit(rule_set)), "name", None, old_source=rule_set)
         classified.append(proposed.classify(names, "name", None, new_source=rule_set))
     return (
         stack(*classified)
-        .groupBy("rule_set", "old_source", "new_source")
-        .agg(F.count("*").alias("names"), F.sum("row_count").alias("row_count"))
-        .withColumn("is_moved", ~F.col("old_source").eqNullSafe(F.col("new_source")))
+        .where("old_source IS DISTINCT FROM new_source")
+        .select("rule_set", "name", "old_source", "new_source", "row_count")
     )
 
 
@@ -111,7 +110,7 @@ def rule_change_impact(
     calendar: Calendar = DEFAULT_CALENDAR,
     promoted: Collection[str] = SPONSORED_POST_SOURCES,
 ) -> DataFrame:
-    """The traffic that would change its source if some sources' rules were tried first: a preview of a backfill."""
+    """The names that would change their source if some sources' rules were tried first: a preview of a backfill."""
     funnel = Funnel.open(spark, data_dir, calendar)
     return compare_rules(funnel, funnel.rules.promote(promoted))
 

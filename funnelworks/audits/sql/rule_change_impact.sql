@@ -3,10 +3,9 @@ WITH proposed AS (
     FROM rule_matches
     GROUP BY rule_set, name
 )
-SELECT rule_set, w.source AS old_source, p.source AS new_source, count(DISTINCT name) AS names,
-       count(*) AS row_count, w.source IS DISTINCT FROM p.source AS is_moved
+SELECT rule_set, name, w.source AS old_source, p.source AS new_source, count(*) AS row_count
 FROM names_by_rule_set
 LEFT JOIN winning_rules w USING (rule_set, name)
 LEFT JOIN proposed p USING (rule_set, name)
-WHERE name IS NOT NULL
-GROUP BY rule_set, w.source, p.source
+WHERE w.source IS DISTINCT FROM p.source
+GROUP BY rule_set, name, w.source, p.source

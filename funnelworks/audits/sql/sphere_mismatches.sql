@@ -1,6 +1,6 @@
-SELECT o.sphere AS app_sphere, s.sphere AS crm_sphere, count(*) AS orders,
-       coalesce(sum(comission), 0)::DECIMAL(28, 8) AS comission
+SELECT id, o.date, o.sphere AS app_sphere, s.sphere AS crm_sphere, comission,
+       o.sphere IN (SELECT sphere FROM venue_spheres) AS app_is_listed,
+       s.sphere IN (SELECT sphere FROM venue_spheres) AS crm_is_listed
 FROM app_orders o
 JOIN crm_current_state s USING (id)
 WHERE o.sphere != s.sphere
-GROUP BY o.sphere, s.sphere

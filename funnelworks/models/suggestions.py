@@ -1,8 +1,9 @@
 """Suggest sources for the names that no rule matches, from the words of the names that rules do match.
 
-A *keyword* is a word that most names of one source have and few names of others. An unknown name
-gets the source of a keyword that it contains, give or take separators, case and one typo. Names
-with no such likeness get no suggestion: most are new channels rather than misspelt old ones.
+A *keyword* is a word that is typical of the names of one source, or of a few related ones, and rare
+in the names of all others. Every keyword in an unknown name, give or take separators, case and one
+typo, speaks for its sources, and the source with the most support is suggested. Names with no such
+likeness get no suggestion: most are new channels rather than misspelt old ones.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import SOURCE_RULES
 
-# A keyword's precision is the share of its names that belong to its source, and its coverage the
-# share of that source's names that have it.
-MIN_PRECISION = 0.6
+# A word is typical of a source if this share of the source's names has it, and MIN_LIFT times the share of other names.
 MIN_COVERAGE = 0.25
+MIN_LIFT = 3
+# It is a keyword if this share of its names belongs to the sources of which it is typical.
+MIN_PRECISION = 0.6
 
-# Words of these lengths may match despite a typo, at this discount. All others must match exactly.
-TYPO_LENGTHS = (5, 40)
+# Words from this length on may match despite a typo, at this discount. Shorter ones must match exactly.
+SHORTEST_WITH_TYPO = 5
 TYPO_DISCOUNT = 0.85
 
 
@@ -36,41 +38,56 @@ def words_of(name: Column) -> Column:
 
 
 def with_spellings(words: DataFrame) -> DataFrame:
-    """One row per `spelling` of each word: itself, and itself without any one letter.
+    """One row per hashed `spelling` of each word: itself, and itself without any one letter.
 
     Two words that differ by a missing, extra, wrong or swapped letter share a spelling, so near
     matches are found by an equi-join instead of by comparing all pairs.
     """
-    shortened = "transform(sequence(1, length(word)), i -> overlay(word PLACING '' FROM i FOR 1))"
-    allows_typo = F.length("word").between(*TYPO_LENGTHS)
-    spellings = F.when(allows_typo, F.array_union(F.array("word"), F.expr(shortened))).otherwise(F.array("word"))
-    return words.withColumn("spelling", F.explode(spellings))
+    left_out = f"sequence(0, if(length(word) >= {SHORTEST_WITH_TYPO}, length(word), 0))"
+    spellings = f"transform({left_out}, i -> xxhash64(if(i = 0, word, overlay(word PLACING '' FROM i FOR 1))))"
+    return words.withColumn("spelling", F.explode(F.array_distinct(F.expr(spellings))))
 
 
 def learn_keywords(labelled: DataFrame) -> DataFrame:
-    """The `word`, `source` and `precision` of each keyword, from distinct names and their sources."""
+    """Each keyword's `word` with each `source` that it speaks for, from distinct names and their sources.
+
+    `precision` is the share of the word's names that belong to the source.
+    """
     names_per_source = labelled.groupBy("source").agg(F.count("*").alias("source_names"))
-    counts = (
-        labelled.select("source", F.explode(words_of(F.col("name"))).alias("word"))
-        .groupBy("word", "source")
-        .count()
-        .withColumn("precision", F.col("count") / F.sum("count").over(Window.partitionBy("word")))
-        .where(F.col("precision") >= MIN_PRECISION)
-    )
+    counts = labelled.select("source", F.explode(words_of(F.col("name"))).alias("word")).groupBy("word", "source").count()
+    per_word = Window.partitionBy("word")
+    # Both shares are drawn towards each other, so that a source of one or two names makes no common word typical.
+    inside, outside = "count / (source_names + 2)", f"(word_names - count + 1) / ({labelled.count()} - source_names + 2)"
     return (
         salted_join(counts, names_per_source, ["source"], "inner")
-        .where(F.col("count") >= MIN_COVERAGE * F.col("source_names"))
+        .withColumn("word_names", F.sum("count").over(per_word))
+        .where(f"count >= {MIN_COVERAGE} * source_names AND {inside} >= {MIN_LIFT} * {outside}")
+        .withColumn("precision", F.col("count") / F.col("word_names"))
+        .withColumn("joint_precision", F.sum("precision").over(per_word))
+        .where(F.col("joint_precision") >= MIN_PRECISION)
         .select("word", "source", "precision")
     )
 
 
 def suggest_sources(unknown: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Add to each `name` its best suggested_source, with the confidence and the keyword behind it."""
+    """Add to each `name` its best suggested_source, with the confidence and the strongest keyword behind it.
+
+    The confidence is the chance that at least one of the source's keywords in the name is right.
+    """
     known = with_spellings(keywords).withColumnsRenamed({"word": "keyword", "source": "suggested_source"})
     wanted = with_spellings(unknown.select("name", F.explode(words_of(F.col("name"))).alias("word")))
-    confidence = F.col("precision") * F.when(F.col("word") == F.col("keyword"), 1.0).otherwise(TYPO_DISCOUNT)
-    matches = salted_join(wanted, known, ["spelling"], "inner").withColumn("confidence", confidence)
-    best = keep_last(matches, ["name"], ["confidence", "keyword", "suggested_source"])
+    support = F.col("precision") * F.when(F.col("word") == F.col("keyword"), 1.0).otherwise(TYPO_DISCOUNT)
+    per_source = (
+        salted_join(wanted, known, ["spelling"], "inner")
+        .groupBy("name", "suggested_source", "keyword")
+        .agg(F.max(support).alias("support"))
+        .groupBy("name", "suggested_source")
+        .agg(
+            F.round(1 - F.product(1 - F.col("support")), 6).alias("confidence"),
+            F.max(F.struct("support", "keyword"))["keyword"].alias("keyword"),
+        )
+    )
+    best = keep_last(per_source, ["name"], ["confidence", "keyword", "suggested_source"])
     return unknown.join(best, "name", "left").select(*unknown.columns, "suggested_source", "confidence", "keyword")
 
 

@@ -215,10 +215,20 @@ def test_suggestions_recover_the_source_of_misspelt_names(spark):
     assert_same_rows(suggested.select("name", "suggested_source"), held_out)
 
 
-def test_suggestions_for_the_sample_names(spark, sample_dir):
-    rows = tracker_source_suggestions(spark, sample_dir("sf0.01")).collect()
+def test_a_word_that_two_sources_share_speaks_for_both(spark):
+    known = [(f"telegram_cpm_{number}", "tg_ads") for number in range(11)]
+    known += [(f"telegram_posev_{number}", "tg_posev") for number in range(9)]
+    known += [(f"banner_{number}", "mytarget") for number in range(80)]
+    keywords = learn_keywords(small_frame(spark, known, "name string, source string"))
+    suggested = suggest_sources(small_frame(spark, [("telegam_1",), ("posev_1_telegam",)], "name string"), keywords)
+    assert_same_rows(suggested, [("telegam_1", "tg_ads", 0.4675, "telegram"), ("posev_1_telegam", "tg_posev", 1.0, "posev")])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_suggestions_for_the_sample_names(spark, sample_dir, scale):
+    rows = tracker_source_suggestions(spark, sample_dir(scale)).collect()
     unmapped = "SELECT kind, name, row_count FROM source_name_audit WHERE finding = 'unmapped'"
-    assert_same_rows([row[:3] for row in rows], sql_rows(sample_dir("sf0.01"), unmapped, "source_name_audit"))
+    assert_same_rows([row[:3] for row in rows], sql_rows(sample_dir(scale), unmapped, "source_name_audit"))
     expected = {"telegam": "tg_ads", "my_target": "mytarget", "Яндекс Директ": "yandex", "tg-ads": "tg_ads"}
     for stem, source in {**expected, "invite": None, "radio": None, "flyer": None, "newsletter": None}.items():
         assert {row.suggested_source for row in rows if row.name.startswith(stem)} == {source}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.models.regression import common_levels, fit_probability, last_training_day, one_hot
+from funnelworks.models.regression import category_indicators, fit_probability, last_training_day
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 
@@ -22,7 +22,7 @@ def order_features(training: DataFrame) -> list[Column]:
     size = F.log(F.col("total").cast("double"))
     low, middle, high = training.agg(F.percentile_approx(size, [0.005, 0.5, 0.995])).first()[0] or (0.0, 0.0, 0.0)
     return [
-        *(indicator for column in categories for indicator in one_hot(column, common_levels(training, column))),
+        *(indicator for column in categories for indicator in category_indicators(training, column)),
         F.weekday("first_date") >= 5,
         size.isNull(),
         F.least(F.greatest(F.coalesce(size, F.lit(middle)), F.lit(low)), F.lit(high)) - middle,

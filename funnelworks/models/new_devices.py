@@ -33,6 +33,8 @@ COUNTED_EVENTS = {
     "payment_errors": "payment_error",
 }
 
+# Shared tablets are extreme. As a model input, a count of events stops at this.
+COUNT_CAP = 50
 # Mistyped totals run into billions. For learning, a device counts as at most this many typical ones.
 VALUE_CAP_IN_MEDIANS = 25
 
@@ -54,12 +56,12 @@ def early_activity(devices: DataFrame, events: DataFrame, days: int, business: B
     return devices.join(summary, DEVICE, "left").fillna(0, summary.columns[1:])
 
 
-def device_features(funnel: Funnel) -> list[Column]:
-    """Model inputs from the columns of `early_activity`. Counts are bounded, as shared tablets are extreme."""
+def device_features(funnel: Funnel, count_cap: int) -> list[Column]:
+    """Model inputs from the columns of `early_activity`."""
     return [
         *one_hot(F.col("source"), funnel.rules.sources(INSTALL_RULES)),
         F.col("ad_category") == MOBILE,
-        *(F.log1p(F.least(count, F.lit(50))) for count in (*COUNTED_EVENTS, "early_bookings", "later_events")),
+        *(F.log1p(F.least(count, F.lit(count_cap))) for count in (*COUNTED_EVENTS, "early_bookings", "later_events")),
         F.col("last_seen"),
     ]
 
@@ -79,11 +81,16 @@ def _in_days_after_install(rows: DataFrame, devices: DataFrame, moment: str, aft
 
 
 def booking_propensity(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    training_end: date | None = None,
+    count_cap: int = COUNT_CAP,
 ) -> DataFrame:
     """From a new device's first day, the chance that it books in the rest of its first two weeks.
 
     Scoring starts two weeks after `training_end`, when the last training outcome had become known.
+    More than `count_cap` events of a kind count as that many.
     """
     watched_days, horizon_days = 1, 14
     funnel = Funnel.open(spark, data_dir, calendar)
@@ -98,18 +105,24 @@ def booking_propensity(
     )
     labelled = materialize(labelled, "labelled-devices")
     training = labelled.where(F.col("date") <= training_end)
-    probability = fit_probability(training, device_features(funnel), F.col("booked"))
+    probability = fit_probability(training, device_features(funnel, count_cap), F.col("booked"))
     scored = labelled.where(F.col("date") > training_end + timedelta(days=horizon_days))
     return scored.select(DEVICE, "booked", probability.alias("probability"))
 
 
 def device_value_forecast(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, training_end: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    training_end: date | None = None,
+    count_cap: int = COUNT_CAP,
+    value_cap_in_medians: float = VALUE_CAP_IN_MEDIANS,
 ) -> DataFrame:
     """From a new device's first three days, the commission it brings in the rest of its first 30.
 
     The model predicts the number of orders, which is far steadier than their value, and multiplies
-    it by the average commission of an order.
+    it by the average commission of an order. More than `count_cap` events of a kind count as that many,
+    and in the average no device weighs more than `value_cap_in_medians` typical ones.
     """
     watched_days, horizon_days = 3, 30
     funnel = Funnel.open(spark, data_dir, calendar)
@@ -128,14 +141,15 @@ def device_value_forecast(
     )
     labelled = materialize(labelled, "labelled-devices")
     training = labelled.where(F.col("date") <= training_end)
-    predicted = fit_rate(training, device_features(funnel), F.col("orders")) * _commission_per_order(training)
+    orders = fit_rate(training, device_features(funnel, count_cap), F.col("orders"))
+    predicted = orders * _commission_per_order(training, value_cap_in_medians)
     return labelled.where(F.col("date") > training_end).select(DEVICE, "actual", predicted.alias("predicted"))
 
 
-def _commission_per_order(training: DataFrame) -> float:
+def _commission_per_order(training: DataFrame, cap_in_medians: float) -> float:
     value = F.col("actual").cast("double")
     typical = training.where(value > 0).agg(F.percentile_approx(value, 0.5)).first()[0]
     if typical is None:
         return 0.0
-    capped = F.least(F.greatest(value, F.lit(0.0)), F.lit(typical * VALUE_CAP_IN_MEDIANS))
+    capped = F.least(F.greatest(value, F.lit(0.0)), F.lit(typical * cap_in_medians))
     return training.agg(F.sum(capped) / F.sum("orders")).first()[0]

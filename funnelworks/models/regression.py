@@ -15,8 +15,9 @@ from funnelworks.scratch import materialize
 
 # A light ridge penalty, which keeps the weights of rare categories near the average.
 RIDGE = 0.01
-# Rarer values of a category share the model's baseline.
-LEVELS_PER_CATEGORY = 32
+# The most frequent values of a category get an indicator each, and all others are hashed into a few shared ones.
+OWN_INDICATORS = 32
+SHARED_INDICATORS = 16
 # Models learn from what began at least this many days before the run day, and score what came later.
 HOLDOUT_DAYS = 60
 
@@ -30,10 +31,12 @@ def one_hot(column: Column, levels: Sequence[object]) -> list[Column]:
     return [column.eqNullSafe(level) for level in levels]
 
 
-def common_levels(training: DataFrame, column: Column) -> list[object]:
-    """The most frequent values of a category."""
+def category_indicators(training: DataFrame, column: Column) -> list[Column]:
+    """A bounded number of indicators, of which every value of a category but null sets exactly one."""
     counts = training.groupBy(column.alias("level")).count().dropna()
-    return [row.level for row in counts.orderBy(F.desc("count"), "level").take(LEVELS_PER_CATEGORY)]
+    common = [row.level for row in counts.orderBy(F.desc("count"), "level").take(OWN_INDICATORS)]
+    shared = F.when(column.isNotNull() & ~column.isin(common), F.pmod(F.xxhash64(column), F.lit(SHARED_INDICATORS)))
+    return [*one_hot(column, common), *one_hot(shared, range(SHARED_INDICATORS))]
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:

@@ -16,6 +16,7 @@ from funnelworks.models.cancellations import cancellation_risk
 from funnelworks.models.forecast import bookings_forecast, forecast_orders
 from funnelworks.models.media_mix import BUDGET_BOUNDS, best_split, fit_response_curves, media_mix_budget
 from funnelworks.models.new_devices import booking_propensity, device_value_forecast, early_activity
+from funnelworks.models.regression import category_indicators
 from funnelworks.models.segments import TRAITS, device_segments
 from funnelworks.models.suggestions import learn_keywords, suggest_sources, tracker_source_suggestions
 from funnelworks.sources.literals import small_frame
@@ -152,6 +153,12 @@ def test_the_forecast_repeats_a_steady_week_and_cannot_see_ahead(spark):
     assert_same_rows(*forecasts)
 
 
+def test_every_value_of_a_large_category_has_an_indicator(spark):
+    values = spark.range(500).selectExpr("string(id % 100) AS value")
+    indicators = category_indicators(values, values["value"])
+    assert {sum(row) for row in values.select(*indicators).collect()} == {1}
+
+
 def test_the_media_mix_recovers_a_planted_response(spark):
     generator, pressure, added = random.Random(0), 0.0, 0.0
     spend, orders = [], []

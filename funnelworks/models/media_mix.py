@@ -2,11 +2,15 @@
 
 For each source, its daily orders are modelled as
 
-    orders = a + b * unpaid orders that day + ceiling * pressure / (pressure + half_saturation)
+    orders = a + b * day + c * unpaid orders that day + ceiling * pressure / (pressure + half_saturation)
 
 where *pressure* is its spend smoothed over the preceding days: each day keeps `carry_over` of the
-day before. The unpaid orders stand in for weekdays, holidays and growth. The last term is what the
-spend adds. This is a fit to observed days and no experiment, so budgets move only within bounds.
+day before. The unpaid orders stand in for weekdays and holidays. The last term is what the spend adds.
+
+Every week is held out in turn. The errors on held-out weeks choose the curve, and the spread of the
+fits gives an interval. Spend that predicts no better than leaving it out, or whose interval reaches
+zero, is credited with nothing and keeps its budget. This is a fit to observed days and no experiment,
+so the other budgets move only within bounds.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ from funnelworks.operators.picking import keep_first
 from funnelworks.operators.series import fill_days
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
+from funnelworks.shipping import ship_library
 from funnelworks.sources.literals import small_frame
 from funnelworks.terms import SPONSORED_POST_SOURCES
 
@@ -33,6 +39,17 @@ CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.7, 0.8, 0.9)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0, 8.0)
 MEMORY_DAYS = 42
 
+# An interval spans this many standard errors each way: more than usual, since the curve is the best of many.
+STANDARD_ERRORS = 3
+# With fewer weeks than this, no effect counts as shown.
+MIN_WEEKS = 4
+
+FIT = (
+    "source string, carry_over double, half_saturation double, cost double, orders bigint, recent_cost double, "
+    "held_out_error double, held_out_gain double, is_shown boolean, ceiling double, "
+    "added_orders double, added_low double, added_high double"
+)
+
 # The current budget is that of these last days; a proposal stays within these multiples of it.
 RECENT_DAYS = 28
 BUDGET_BOUNDS = (0.5, 2.0)
@@ -59,7 +76,7 @@ def paid_source_days(spend: DataFrame, orders: DataFrame, sources: Sequence[str]
 
 
 def fit_response_curves(spend: DataFrame, orders: DataFrame, sources: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The best curve for each of `sources` that has spend. All curves are fitted in one aggregation."""
+    """For each of `sources` that has spend, the curve that best predicts held-out weeks."""
     pressure = F.expr("aggregate(history, 0D, (past, cost) -> carry_over * past + (1 - carry_over) * cost)")
     candidates = (
         paid_source_days(spend, orders, sources, calendar)
@@ -68,32 +85,43 @@ def fit_response_curves(spend: DataFrame, orders: DataFrame, sources: Sequence[s
         .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
         .withColumn("half_saturation", F.col("multiple") * F.col("mean_cost"))
         .withColumn("effect", F.expr("pressure / (pressure + half_saturation)"))
+        .withColumn("days_ago", F.datediff(F.lit(calendar.last_day), "date"))
+        .select("source", "carry_over", "half_saturation", "days_ago", "cost", "orders", "unpaid", "effect")
     )
+    ship_library(spend.sparkSession)
+    fits = candidates.groupBy("source", "carry_over", "half_saturation").applyInArrow(_fit_curve, FIT)
+    order = ["held_out_error", "carry_over", "half_saturation"]
+    return keep_first(fits, ["source"], order, [column for column in fits.columns[1:] if column not in order])
 
-    def beyond_unpaid(x: str, y: str) -> Column:
-        """The covariance that is left once the unpaid orders have explained what they can."""
-        explained = ratio(F.covar_pop(x, "unpaid") * F.covar_pop(y, "unpaid"), F.var_pop("unpaid"))
-        return F.covar_pop(x, y) - F.zeroifnull(explained)
-
-    # Spend can add neither fewer than no orders nor more than the source has.
-    unbounded = ratio(beyond_unpaid("effect", "orders"), beyond_unpaid("effect", "effect"))
-    ceiling = F.least(F.greatest(unbounded, F.lit(0.0)), ratio(F.sum("orders"), F.sum("effect")))
-    error = (
-        beyond_unpaid("orders", "orders")
-        - 2 * ceiling * beyond_unpaid("effect", "orders")
-        + ceiling**2 * beyond_unpaid("effect", "effect")
-    )
-    fits = candidates.groupBy("source", "carry_over", "half_saturation").agg(
-        error.alias("error"),
-        ceiling.alias("ceiling"),
-        (1 - ratio(error, F.var_pop("orders"))).alias("r_squared"),
-        (ceiling * F.sum("effect")).alias("added_orders"),
-        F.sum("cost").alias("cost"),
-        F.sum("orders").alias("orders"),
-        F.avg(F.when(F.col("date") >= calendar.run_day - timedelta(RECENT_DAYS), F.col("cost"))).alias("recent_cost"),
+
+def _fit_curve(days: pa.Table) -> pa.Table:
+    """One curve of one source, from a row per day. held_out_gain is the share of the error that spend removes."""
+    days_ago, cost, orders, unpaid, effect = (
+        days.sort_by("days_ago")[name].to_numpy() for name in ("days_ago", "cost", "orders", "unpaid", "effect")
     )
-    order = ["error", "carry_over", "half_saturation"]
-    return keep_first(fits, ["source"], order, [column for column in fits.columns[1:] if column not in order])
+    controls = np.column_stack([np.ones(len(days)), days_ago, unpaid])
+    plain_error, _ = _hold_out_each_week(controls, orders, days_ago // 7)
+    error, ceilings = _hold_out_each_week(np.column_stack([controls, effect]), orders, days_ago // 7)
+
+    # The jackknife's standard error. Spend can add neither fewer than no orders nor more than the source has.
+    margin = STANDARD_ERRORS * ceilings.std() * (len(ceilings) - 1) ** 0.5
+    low, added, high = np.clip((ceilings.mean() + np.array([-margin, 0, margin])) * effect.sum(), 0, orders.sum())
+    gain = 0.0 if np.isclose(plain_error, 0) else 1 - error / plain_error
+    is_shown = bool(len(ceilings) >= MIN_WEEKS and low > 0 and gain > 0)
+    fit = {
+        **days.select(["source", "carry_over", "half_saturation"]).slice(0, 1).to_pylist()[0],
+        **{"cost": cost.sum(), "orders": orders.sum(), "recent_cost": cost[:RECENT_DAYS].mean()},
+        **{"held_out_error": error, "held_out_gain": gain, "is_shown": is_shown},
+        **{"ceiling": added / effect.sum() if is_shown else 0.0, "added_orders": added if is_shown else 0.0},
+        **{"added_low": low if is_shown else 0.0, "added_high": high},
+    }
+    return pa.Table.from_pylist([fit])
+
+
+def _hold_out_each_week(inputs: np.ndarray, orders: np.ndarray, weeks: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean squared error on held-out days, and the last input's weight in each of the fits."""
+    fits = np.array([np.linalg.lstsq(inputs[weeks != week], orders[weeks != week])[0] for week in np.unique(weeks)])
+    return np.mean((orders - (inputs * fits[weeks]).sum(1)) ** 2), fits[:, -1]
 
 
 def best_split(current: np.ndarray, ceiling: np.ndarray, half_saturation: np.ndarray) -> np.ndarray:
@@ -121,15 +149,18 @@ def best_split(current: np.ndarray, ceiling: np.ndarray, half_saturation: np.nda
 def plan_budget(curves: DataFrame, days: int) -> DataFrame:
     """Each source's fit beside its current and proposed budget for `days` days, and the orders they would add."""
     fitted = curves.collect()
-    columns = (np.array([curve[name] for curve in fitted]) for name in ("recent_cost", "ceiling", "half_saturation"))
-    budgets = best_split(*columns).tolist()
+    shown = [curve for curve in fitted if curve.is_shown]
+    columns = (np.array([curve[name] for curve in shown]) for name in ("recent_cost", "ceiling", "half_saturation"))
+    moved = dict(zip(shown, best_split(*columns).tolist()))
+    budgets = [moved.get(curve, curve.recent_cost) for curve in fitted]
     rows = [(*curve, budget) for curve, budget in zip(fitted, budgets)]
 
     def added_by(daily_budget: str) -> Column:
         return days * F.expr(f"ceiling * {daily_budget} / ({daily_budget} + half_saturation)")
 
     return small_frame(curves.sparkSession, rows, f"{curves.schema.toDDL()}, budget double").select(
-        *("source", "cost", "orders", "added_orders", "carry_over", "half_saturation", "r_squared"),
+        *("source", "cost", "orders", "is_shown", "added_orders", "added_low", "added_high"),
+        *("carry_over", "half_saturation", "held_out_gain"),
         (days * F.col("recent_cost")).alias("current_budget"),
         (days * F.col("budget")).alias("proposed_budget"),
         ratio("budget", F.lit(sum(budgets))).alias("budget_share"),

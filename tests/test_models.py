@@ -10,11 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from funnelworks import DEFAULT_CALENDAR, Business
+from funnelworks import DEFAULT_CALENDAR, Business, Funnel
 from funnelworks.config import days_between
 from funnelworks.models.cancellations import cancellation_risk
 from funnelworks.models.forecast import bookings_forecast, forecast_orders
-from funnelworks.models.media_mix import BUDGET_BOUNDS, best_split, fit_response_curves, media_mix_budget
+from funnelworks.models.media_mix import BUDGET_BOUNDS, best_split, fit_response_curves, media_mix_budget, plan_budget
 from funnelworks.models.new_devices import booking_propensity, device_value_forecast, early_activity
 from funnelworks.models.regression import category_indicators
 from funnelworks.models.segments import TRAITS, device_segments
@@ -179,9 +179,20 @@ def test_the_media_mix_recovers_a_planted_response(spark):
     effective, useless = sorted(curves.collect())
     assert effective.carry_over == 0.6
     assert (effective.half_saturation, effective.added_orders) == pytest.approx((1000, added), rel=0.15)
+    assert effective.is_shown and 0.8 * added < effective.added_low < effective.added_high < 1.2 * added
     assert useless.added_orders == pytest.approx(0, abs=1)
 
 
+def test_scrambled_spend_earns_no_credit_and_keeps_its_budget(spark, sample_dir):
+    funnel = Funnel.open(spark, sample_dir("sf0.1"))
+    days = days_between(date(2022, 9, 1), DEFAULT_CALENDAR.last_day)
+    swaps = small_frame(spark, list(zip(days, random.Random(0).sample(days, len(days)))), "date date, swapped date")
+    scrambled = funnel.spend.join(swaps, "date").selectExpr("swapped AS date", "source", "cost")
+    curves = fit_response_curves(scrambled, funnel.order_credits, ["yandex", "mytarget", "vk_ads", "tg_ads"], DEFAULT_CALENDAR)
+    plan = plan_budget(curves, days=31).selectExpr("added_orders", "proposed_budget = current_budget")
+    assert rows_of(plan) == [(0, True)] * 4
+
+
 def test_the_budget_split_is_the_best_within_its_bounds():
     current, ceiling, half = np.array([100.0, 300.0, 50.0]), np.array([40.0, 50.0, 0.0]), np.array([150.0, 400.0, 50.0])
     split = best_split(current, ceiling, half)

@@ -11,7 +11,7 @@ from funnelworks.llm.arrays import list_parts
 from funnelworks.llm.clauses import WORD_END, Tokens
 from funnelworks.llm.workers import Batches, map_batches, map_text, text_slices
 
-SHORTEST_STEM, LONGEST_STEM = 4, 10
+SHORTEST_STEM, LONGEST_STEM = 3, 10
 # A stem must be this many times as common in toxic texts as in others, with at least this log-likelihood ratio.
 MIN_RATIO, MIN_EVIDENCE = 12, 6.0
 # It must also stand in this many toxic texts and, sharing the credit with their other stems, account for MIN_CREDIT.

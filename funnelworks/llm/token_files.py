@@ -34,6 +34,8 @@ FOOTER = struct.Struct("<qq8s")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<i8")])
 
 WRITE_SLICE_BYTES = 4 << 20
+# A file ends between two slices of text, so this bounds how far it can overshoot its size.
+LEAST_SLICES_PER_FILE = 16
 READ_SLICE_IDS = 1 << 18
 
 
@@ -52,7 +54,7 @@ def write_token_files(
 
     def encoded(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for rows in text_slices(batch["text"], WRITE_SLICE_BYTES):
+            for rows in text_slices(batch["text"], min(WRITE_SLICE_BYTES, 1 + file_tokens // LEAST_SLICES_PER_FILE)):
                 pretokens, doc_ids = splitter.split(batch["text"][rows]), batch["doc_id"][rows]
                 ids, offsets = list_parts(pretokens.expand(worker_model(shared.value).encode(pretokens.distinct)))
                 documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), np.diff(offsets) + 1], DOCUMENT)

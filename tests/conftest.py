@@ -11,19 +11,35 @@ from funnelworks.session import build_session, session_settings
 from funnelworks.sizing import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.parallel import run_in_workers
+
+# Starting another session pays off from about this many tests on.
+TESTS_PER_WORKER = 10
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--workers", type=int, default=min(os.cpu_count() // 2, 4), help="processes that share the tests")
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    workers = min(session.config.getoption("workers", 1), len(session.items) // TESTS_PER_WORKER)
+    if workers < 2 or session.testsfailed or session.config.option.collectonly or session.config.option.usepdb:
+        return None
+    run_in_workers(session, workers)
+    return True
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # On a few rows, time goes into compiling plans and creating files. These settings make both cheaper.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

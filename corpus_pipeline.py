@@ -7,6 +7,8 @@ counts as empty, of repeated rows one stays, a null id loses every tie, and no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.llm.contamination import drop_contaminated
@@ -14,7 +16,9 @@ from funnelworks.llm.exact_copies import drop_exact_copies
 from funnelworks.llm.minhash import MinHash
 from funnelworks.llm.near_copies import drop_near_copies
 from funnelworks.llm.queries import THRESHOLD, encoded_with_digests, read_table, toxicity_scorer
-from funnelworks.scratch import scratch_path, short_lived_scratch
+from funnelworks.scratch import shared_folder, short_lived_scratch
+from funnelworks.session import build_session
+from funnelworks.sources.folders import TemporaryFolder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared scratch folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared scratch folder and read again, and is removed once the next one is whole.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark), f"corpus-{name}")
         with short_lived_scratch():
             result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+            result.write.parquet(folder.child("rows").path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.child("rows").path), folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

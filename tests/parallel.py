@@ -6,48 +6,63 @@ On a few rows Spark spends its time planning, on one core. `--workers 1` runs al
 from __future__ import annotations
 
 import multiprocessing
+import os
+import sys
+from dataclasses import dataclass
 from itertools import chain, pairwise
 from multiprocessing.connection import Connection, wait
 from multiprocessing.sharedctypes import Synchronized
 
 import pytest
-from _pytest.runner import runtestprotocol
 
 
 def run_in_workers(session: pytest.Session, count: int) -> None:
-    context, hook = multiprocessing.get_context("fork"), session.config.hook
+    """Start pytest again in each worker, and show the workers' reports as this session's own."""
+    context, config = multiprocessing.get_context("spawn"), session.config
     taken, workers = context.Value("i", 0), {}
     for _ in range(count):
         receiver, sender = context.Pipe(duplex=False)
-        workers[receiver] = context.Process(target=_work, args=(session, taken, sender), daemon=True)
+        workers[receiver] = context.Process(target=Worker(taken, sender).run, args=config.invocation_params.args, daemon=True)
         workers[receiver].start()
         sender.close()
 
     while workers:
         for receiver in wait(list(workers)):
             try:
-                report = hook.pytest_report_from_serializable(config=session.config, data=receiver.recv())
+                report = config.hook.pytest_report_from_serializable(config=config, data=receiver.recv())
             except EOFError:
                 workers[receiver].join()
                 if workers.pop(receiver).exitcode:
-                    raise session.Failed("a test process died") from None
+                    raise session.Failed("a test process broke off") from None
             else:
-                hook.pytest_runtest_logreport(report=report)
+                config.hook.pytest_runtest_logreport(report=report)
             if session.shouldfail:
                 raise session.Failed(session.shouldfail)
 
 
-def _work(session: pytest.Session, taken: Synchronized, sender: Connection) -> None:
-    def take() -> pytest.Item | None:
-        with taken.get_lock():
-            taken.value += 1
-            return session.items[taken.value - 1] if taken.value <= len(session.items) else None
-
-    config = session.config
-    # The files that capture output were inherited, so each process opens its own.
-    capture = config.pluginmanager.getplugin("capturemanager")
-    capture.stop_global_capturing()
-    capture.start_global_capturing()
-    for item, following in pairwise(chain(iter(take, None), [None])):
-        for report in runtestprotocol(item, log=False, nextitem=following):
-            sender.send(config.hook.pytest_report_to_serializable(config=config, report=report))
+@dataclass(eq=False)
+class Worker:
+    """A pytest plugin that runs whichever tests no other worker has `taken` yet, and sends on their reports."""
+
+    taken: Synchronized
+    sender: Connection
+
+    def run(self, *arguments: str) -> None:
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
+        outcome = pytest.main(list(arguments), plugins=[self])
+        sys.exit(outcome not in (pytest.ExitCode.OK, pytest.ExitCode.TESTS_FAILED))
+
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_runtestloop(self, session: pytest.Session) -> bool:
+        def take() -> pytest.Item | None:
+            with self.taken.get_lock():
+                self.taken.value += 1
+                return session.items[self.taken.value - 1] if self.taken.value <= len(session.items) else None
+
+        self.config = session.config
+        for item, following in pairwise(chain(iter(take, None), [None])):
+            self.config.hook.pytest_runtest_protocol(item=item, nextitem=following)
+        return True
+
+    def pytest_runtest_logreport(self, report: pytest.TestReport) -> None:
+        self.sender.send(self.config.hook.pytest_report_to_serializable(config=self.config, report=report))

@@ -136,14 +136,10 @@ def test_unseen_rows_come_once(spark, seen_rows):
     assert_same_rows(unseen, [(1, ""), (-1, None), (0, None)])
 
 
-def test_small_input_is_not_examined_for_hot_keys(spark):
-    with session_settings(spark, {ROWS_PER_TASK: 5}):
-        assert hot_keys(spark.range(100).selectExpr("1 AS key"), ["key"]) == {}
-
-
-def test_many_copies_are_not_taken_for_small_input(spark):
+def test_many_copies_are_found_hot_however_well_they_compress(spark):
     copies = materialize(spark.range(2_000_000).selectExpr("1 AS key"), "copies")
-    assert len(hot_keys(copies.where("key > 0"), ["key"])) == 1
+    assert hot_keys(copies.where("key > 0"), ["key"]).count() == 1
+    assert hot_keys(copies.limit(100), ["key"]).count() == 0
 
 
 def test_a_full_join_cannot_be_salted(spark):

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelworks import Calendar, Funnel, Tables, plain_sql
@@ -211,16 +212,19 @@ def test_only_stages_can_be_replaced(spark, awkward_dir):
         Funnel.open(spark, awkward_dir).with_stages(first_tuoch=spark.range(0))
 
 
-def test_the_plan_scans_events_once_and_stays_distributed(spark, sample_dir, capsys):
-    report = queries.funnel_report(spark, sample_dir("sf0.001"))
-    report.collect()
-    report.explain("formatted")
-    plan = capsys.readouterr().out
-    executed, details = plan.split("== Initial Plan ==")
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+def test_the_plan_scans_events_once_and_stays_distributed(spark, sample_dir, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    queries.funnel_report(spark, sample_dir("sf0.001")).explain("formatted")
+    plans = capsys.readouterr().out
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plans)
 
-    scan_nodes = re.findall(r"Scan parquet +\((\d+)\)", executed)
-    scans = [re.search(rf"\({node}\) Scan parquet.*?ReadSchema.*?\n", details, re.S)[0] for node in scan_nodes]
+    scans = re.findall(r"\(\d+\) Scan parquet.*?ReadSchema.*?\n", plans, re.S)
     (event_scan,) = [scan for scan in scans if "event_json" in scan]
     assert f"EqualTo(event_name,{BOOKING_EVENT})" in event_scan
     assert "GreaterThanOrEqual(event_datetime" in event_scan

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
 from funnelworks.jobs.publish import QUARANTINE, REPORT, deliver_report
-from funnelworks.jobs.totals import DAYS_PER_WEEK, DIGEST, TOTALS, move_totals, weeks_of
+from funnelworks.jobs.totals import DIGEST, TOTALS, move_totals, week_number, weeks_of
 from funnelworks.operators.differences import net_sums
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import digests
@@ -82,11 +82,12 @@ def _daily_checksums(funnel: Funnel) -> DataFrame:
         content = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns)).cast("decimal(20,0)")
         columns = F.lit(spec.name), digests.arrival_of(spec), F.unix_date(spec.day()), content
         hashed.append(rows.select(*columns).toDF(*CHECKSUM_KEY, "content"))
-    return stack(*hashed).groupBy(*CHECKSUM_KEY).agg(F.count("*").alias("row_count"), F.sum("content").alias("checksum"))
+    days = stack(*hashed).groupBy(*CHECKSUM_KEY)
+    return days.agg(F.count("*").alias("row_count"), F.sum("content").alias("checksum"))
 
 
 def _setup_checksum(funnel: Funnel) -> str:
-    lookups = [sorted(map(repr, funnel.tables[spec].collect())) for spec in (schemas.VENUE_SPHERES, schemas.SOURCE_LABELS)]
+    lookups = [sorted(map(repr, funnel.tables[spec].collect())) for spec in schemas.LOOKUP_TABLES]
     setup = funnel.rules.rules, lookups, funnel.business, funnel.calendar.report_start, funnel.calendar.lookback_start
     return hashlib.sha256(repr(setup).encode()).hexdigest()
 
@@ -95,7 +96,7 @@ def _update_digest(funnel: Funnel, change: Change, changed: list[Row]) -> DataFr
     """Replaces the changed days of arrival in the stored digest, and returns how the booking totals move."""
     arrivals = {spec: _listed(changed, "arrival", [spec]) for spec in DIGESTED_AS}
     arrived = funnel.over({spec: funnel.tables[spec].where(_arrived_on(spec, days)) for spec, days in arrivals.items()})
-    gained = materialize(digests.digest_of(arrived).withColumn("week", F.floor(F.col("arrival") / DAYS_PER_WEEK)), "new")
+    gained = materialize(digests.digest_of(arrived).withColumn("week", week_number(F.col("arrival"))), "digest")
     weeks = weeks_of(set().union(*arrivals.values()))
     if not change.has(DIGEST):
         change.replace(DIGEST, gained, split_by="week")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.jobs.publish import REPORT
@@ -24,6 +24,10 @@ EPOCH = date(1970, 1, 1)
 DAYS_PER_WEEK = 7
 
 
+def week_number(day: Column) -> Column:
+    return F.floor(day / DAYS_PER_WEEK)
+
+
 def weeks_of(days: Collection[int]) -> set[int]:
     return {day // DAYS_PER_WEEK for day in days}
 
@@ -41,7 +45,7 @@ def move_totals(funnel: Funnel, change: Change, moves: DataFrame, recounted_days
         is_replaced = F.col("stage").isin(*DAILY_TOTALS) & day.isin(list(recounted_days))
         moves = stack(moves, change.read(TOTALS, weeks_of(moved_days)).where(~is_replaced).drop("week"))
     totals = net_sums(TOTALS_KEY, moves).where("coalesce(events, order_rows, 1) > 0")
-    change.replace_partitions(TOTALS, totals.withColumn("week", F.floor(day / DAYS_PER_WEEK)), "week", weeks_of(moved_days))
+    change.replace_partitions(TOTALS, totals.withColumn("week", week_number(day)), "week", weeks_of(moved_days))
 
     days = {number for number in moved_days if number < run_day}
     days.update(range(*sorted([change.progress.get("run_day", run_day), run_day])))

@@ -71,7 +71,8 @@ def _observed_devices(funnel: Funnel, watched_days: int, horizon_days: int) -> t
     last_install_day = funnel.calendar.last_day - timedelta(days=horizon_days)
     devices = funnel.first_touch.where(F.col("date").between(funnel.calendar.report_start, last_install_day))
     events = funnel.events.where(F.col("date") <= last_install_day + timedelta(days=watched_days))
-    return materialize(devices.select(DEVICE, "install_datetime", "date", "source", "ad_category"), "new-devices"), events
+    devices = devices.select(DEVICE, "install_datetime", "date", "source", "ad_category")
+    return materialize(devices, "new-devices"), events
 
 
 def _in_days_after_install(rows: DataFrame, devices: DataFrame, moment: str, after: int, until: int) -> DataFrame:

@@ -54,10 +54,11 @@ def learn_keywords(labelled: DataFrame) -> DataFrame:
     `precision` is the share of the word's names that belong to the source.
     """
     names_per_source = labelled.groupBy("source").agg(F.count("*").alias("source_names"))
-    counts = labelled.select("source", F.explode(words_of(F.col("name"))).alias("word")).groupBy("word", "source").count()
-    per_word = Window.partitionBy("word")
+    words = labelled.select("source", F.explode(words_of(F.col("name"))).alias("word"))
+    counts, per_word = words.groupBy("word", "source").count(), Window.partitionBy("word")
     # Both shares are drawn towards each other, so that a source of one or two names makes no common word typical.
-    inside, outside = "count / (source_names + 2)", f"(word_names - count + 1) / ({labelled.count()} - source_names + 2)"
+    inside = "count / (source_names + 2)"
+    outside = f"(word_names - count + 1) / ({labelled.count()} - source_names + 2)"
     return (
         salted_join(counts, names_per_source, ["source"], "inner")
         .withColumn("word_names", F.sum("count").over(per_word))

@@ -69,7 +69,9 @@ def salted_join(
     return joined.drop("_tasks", "_salt")
 
 
-def fan_out_join(groups: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
+def fan_out_join(
+    groups: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None = None
+) -> DataFrame:
     """A left join whose result may be far larger than its input.
 
     Each of the distinct rows of `groups` stands for `copies` equal rows, and a key may have many
@@ -126,7 +128,9 @@ def _tasks_needed(rows_per_key: DataFrame) -> DataFrame:
     )
     limit = size_setting(spark, BROADCAST_KEYS)
     first = hot.limit(limit + 1).toArrow()
-    return spark.createDataFrame(first, hot.schema).hint("broadcast") if len(first) <= limit else materialize(hot, "hot")
+    if len(first) > limit:
+        return materialize(hot, "hot-keys")
+    return spark.createDataFrame(first, hot.schema).hint("broadcast")
 
 
 def _with_tasks(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -76,7 +76,9 @@ def daily_totals(funnel: Funnel) -> DataFrame:
     return _stack_stages(funnel.with_stages(daily_spend=spend_by_channel(funnel.spend, date.max)), DAILY_TOTALS)
 
 
-def booking_moves(funnel: Funnel, kept: DataFrame | None, gained: DataFrame, lost: DataFrame | None = None) -> DataFrame:
+def booking_moves(
+    funnel: Funnel, kept: DataFrame | None, gained: DataFrame, lost: DataFrame | None = None
+) -> DataFrame:
     """What to add to the booking totals when a digest keeps some rows, if it had any, gains others and loses others."""
     if kept is None:
         return net_sums(TOTALS_KEY, _booking_totals(funnel, gained))
@@ -135,7 +137,7 @@ def _rows(table: DataFrame, *stages: str) -> DataFrame:
 
 
 def _stack_stages(funnel: Funnel, stages: Stages) -> DataFrame:
-    return stack(*(getattr(funnel, name).select(*columns, F.lit(name).alias("stage")) for name, columns in stages.items()))
+    return stack(*(getattr(funnel, name).select(*stages[name], F.lit(name).alias("stage")) for name in stages))
 
 
 def _unstack_stages(table: DataFrame, stages: Stages) -> dict[str, DataFrame]:

@@ -26,7 +26,7 @@ class Tables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, business: Business | None = None) -> Tables:
-        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder, by default under that folder's settings."""
+        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder, by default with its settings."""
 
         def open_table(spec: TableSpec) -> DataFrame:
             try:

@@ -22,7 +22,8 @@ def run_in_workers(session: pytest.Session, count: int) -> None:
     taken, workers = context.Value("i", 0), {}
     for _ in range(count):
         receiver, sender = context.Pipe(duplex=False)
-        workers[receiver] = context.Process(target=Worker(taken, sender).run, args=config.invocation_params.args, daemon=True)
+        worker = Worker(taken, sender)
+        workers[receiver] = context.Process(target=worker.run, args=config.invocation_params.args, daemon=True)
         workers[receiver].start()
         sender.close()
 

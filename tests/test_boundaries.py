@@ -69,9 +69,9 @@ def test_a_repeat_falls_1_to_30_days_after_the_first_order(run):
 def test_a_device_stays_active_for_7_and_30_days_and_is_new_only_once(run):
     visits = [("old", "2022-10-01"), ("old", "2022-12-01"), ("new", "2022-12-01"), ("new", "2022-12-01 10:00")]
     result = run("active_devices", app_events=[event(device, moment, "search") for device, moment in visits])
-    december = result.where("month(date) = 12 AND day(date) IN (1, 7, 8, 30, 31)").selectExpr("day(date)", *result.columns[1:])
+    december = result.where("month(date) = 12 AND day(date) IN (1, 7, 8, 30, 31)")
     fading = [(7, 0, 2, 2, 0, 0.0), (8, 0, 0, 2, 0, 0.0), (30, 0, 0, 2, 0, 0.0), (31, 0, 0, 0, 0, None)]
-    assert_same_rows(december, [(1, 2, 2, 2, 1, 1.0), *fading])
+    assert_same_rows(december.selectExpr("day(date)", *result.columns[1:]), [(1, 2, 2, 2, 1, 1.0), *fading])
 
 
 def test_moving_totals_span_a_week_and_start_anew_each_month(run):
@@ -126,7 +126,8 @@ def test_a_day_has_its_greatest_status_and_a_status_may_return(run):
 def test_a_customer_counts_once_per_listed_category(run):
     booked = [("a", ROOMS), ("a", ROOMS), ("a", HALLS), ("b", ROOMS), ("c", STUDIOS), ("d", "unlisted"), (None, HALLS)]
     events = [booking(device, "2022-11-01", sphere, order(number)) for number, (device, sphere) in enumerate(booked)]
-    assert_same_rows(run("sphere_cross_sell", app_events=events), [(ROOMS, HALLS, 2, 1, 0.5, 1.5), (HALLS, ROOMS, 1, 1, 1.0, 1.5)])
+    result = run("sphere_cross_sell", app_events=events)
+    assert_same_rows(result, [(ROOMS, HALLS, 2, 1, 0.5, 1.5), (HALLS, ROOMS, 1, 1, 1.0, 1.5)])
 
 
 def test_outcomes_go_by_the_first_month_and_the_latest_record(run):
@@ -140,7 +141,8 @@ def test_campaigns_tie_by_name_and_share_the_cost_of_all(run):
     rows = [spend("2023-02-28", 5, campaign=name) for name in "jihgfedcbaZ"]
     rows += [spend("2023-02-01", 45, clicks=10, campaign="j"), spend("2023-03-01", 999, campaign="i")]
     result = run("top_campaigns", ad_spend=rows).select("place", "campaign", "cost_per_click", "cost_share")
-    assert_same_rows(result, [(1, "j", 5.0, 0.5), *((place, name, None, 0.05) for place, name in enumerate("Zabcdefgh", 2))])
+    tied = [(place, name, None, 0.05) for place, name in enumerate("Zabcdefgh", 2)]
+    assert_same_rows(result, [(1, "j", 5.0, 0.5), *tied])
 
 
 def test_days_without_spend_or_orders_are_observations_too(run):
@@ -180,12 +182,14 @@ def test_cost_shared_by_three_orders_drifts_by_one(run):
         ad_spend=[spend("2022-11-01", 100, clicks=2)],
     )
     drifting = [("cost", 100, 99, -1), ("ad_clicks", 2, 3, 1)]
-    assert_same_rows(result.drop("date"), [*drifting, ("bookings", 3, 3, 0), ("clicks", 0, 0, 0), ("installs", 0, 0, 0)])
+    exact = [("bookings", 3, 3, 0), ("clicks", 0, 0, 0), ("installs", 0, 0, 0)]
+    assert_same_rows(result.drop("date"), drifting + exact)
 
 
 def test_a_rule_is_hidden_only_if_it_matches_and_never_wins(run):
     rules = [(n, "click", pattern, None, None, False, "any") for n, pattern in enumerate(["a%", "ab", "%b", "unused"])]
-    result = run("source_rule_coverage", source_rules=rules, tracker_clicks=[(at("2022-11-01"), n) for n in ("AB", "AB", "b", None)])
+    clicks = [(at("2022-11-01"), name) for name in ("AB", "AB", "b", None)]
+    result = run("source_rule_coverage", source_rules=rules, tracker_clicks=clicks)
     expected = [(0, 2, 2, False), (1, 2, 0, True), (2, 3, 1, False), (3, 0, 0, False)]
     assert_same_rows(result.drop("rule_set", "source"), expected)
 
@@ -214,10 +218,10 @@ def test_only_bookings_30_days_old_show_how_revenue_matures(run):
 
 
 def test_an_attribution_window_holds_both_its_ends(run):
-    moments = ["2022-11-01 09:59:59", "2022-11-01 10:00", "2022-11-02 10:00", "2022-11-02 10:00:01", "2023-01-30 10:00:01"]
+    moments = ["2022-10-31 23:59:59", "2022-11-01", "2022-11-02", "2022-11-02 00:00:01", "2023-01-30 00:00:01"]
     result = run(
         "attribution_windows",
-        installs=[install("a", "2022-11-01 10:00", "MyTarget")],
+        installs=[install("a", "2022-11-01", "MyTarget")],
         app_events=orders(*(("a", moment) for moment in moments), ("no install", "2022-11-01")),
     )
     assert_same_rows(result, [("mytarget", "mobile", 5, 1, 2, 3, 3, 3)])
@@ -251,4 +255,5 @@ def test_mismatched_categories_are_listed_by_order(run):
 
 def test_a_rule_change_lists_just_the_names_that_move(run):
     clicks = [(at("2022-11-01"), name) for name in ("vk_posev_1", "vk_posev_1", "vk_ads_1", "radio")]
-    assert_same_rows(run("rule_change_impact", tracker_clicks=clicks), [("click", "vk_posev_1", "vk_ads", "vk_posev", 2)])
+    result = run("rule_change_impact", tracker_clicks=clicks)
+    assert_same_rows(result, [("click", "vk_posev_1", "vk_ads", "vk_posev", 2)])

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelworks import Calendar, RuleBook, SourceRule
-from funnelworks.functions import rules as rules_module
 from funnelworks.functions.channels import campaign_platform, paid_label, tracker_platform
 from funnelworks.functions.numbers import equal_share, ratio, whole
 from funnelworks.functions.payloads import is_valid_order_id, payload_order_id, payload_sphere

@@ -188,7 +188,8 @@ def test_scrambled_spend_earns_no_credit_and_keeps_its_budget(spark, sample_dir)
     days = days_between(date(2022, 9, 1), DEFAULT_CALENDAR.last_day)
     swaps = small_frame(spark, list(zip(days, random.Random(0).sample(days, len(days)))), "date date, swapped date")
     scrambled = funnel.spend.join(swaps, "date").selectExpr("swapped AS date", "source", "cost")
-    curves = fit_response_curves(scrambled, funnel.order_credits, ["yandex", "mytarget", "vk_ads", "tg_ads"], DEFAULT_CALENDAR)
+    sources = ["yandex", "mytarget", "vk_ads", "tg_ads"]
+    curves = fit_response_curves(scrambled, funnel.order_credits, sources, DEFAULT_CALENDAR)
     plan = plan_budget(curves, days=31).selectExpr("added_orders", "proposed_budget = current_budget")
     assert rows_of(plan) == [(0, True)] * 4
 
@@ -239,7 +240,8 @@ def test_a_word_that_two_sources_share_speaks_for_both(spark):
     known += [(f"banner_{number}", "mytarget") for number in range(80)]
     keywords = learn_keywords(small_frame(spark, known, "name string, source string"))
     suggested = suggest_sources(small_frame(spark, [("telegam_1",), ("posev_1_telegam",)], "name string"), keywords)
-    assert_same_rows(suggested, [("telegam_1", "tg_ads", 0.4675, "telegram"), ("posev_1_telegam", "tg_posev", 1.0, "posev")])
+    expected = [("telegam_1", "tg_ads", 0.4675, "telegram"), ("posev_1_telegam", "tg_posev", 1.0, "posev")]
+    assert_same_rows(suggested, expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

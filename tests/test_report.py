@@ -255,7 +255,8 @@ def test_copies_in_a_tiny_file_fan_out_over_all_tasks_by_default(spark, tmp_path
         app_events=[booking("d", "2022-11-01 10:00", ROOMS, "100000000001")] * 300_000,
         crm_orders=[crm_record("100000000001", day, 10, ROOMS, 1000) for day in days],
     )
-    per_task = [rows for _, rows in queries.enrich_with_crm(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()]
+    order_rows = queries.enrich_with_crm(spark, data_dir)
+    per_task = [rows for _, rows in order_rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 30_000_000 and len(per_task) == 8 and max(per_task) < 7_500_000
 
 

@@ -33,7 +33,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode_batches(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_slices(batch["text"], ENCODE_SLICE_BYTES):
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": shared.value.encode(batch["text"][rows])})
+                yield batch[rows].set_column(1, "ids", shared.value.encode(batch["text"][rows]))
 
     texts = texts_of(docs).withColumn("text", valid_text("text"))
     return map_batches(texts, encode_batches, "doc_id long, ids array<int>")

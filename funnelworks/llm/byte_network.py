@@ -67,7 +67,8 @@ def train(chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int
 
     def on_a_batch(weights: Weights) -> Weights:
         drawn = random.integers(len(labels), size=BATCH_TEXTS)
-        found = gradients(weights, chunks[ranges(bounds[drawn], counts[drawn])], offsets_of(counts[drawn]), labels[drawn])
+        rows = ranges(bounds[drawn], counts[drawn])
+        found = gradients(weights, chunks[rows], offsets_of(counts[drawn]), labels[drawn])
         return {name: gradient + WEIGHT_DECAY * weights[name] for name, gradient in found.items()}
 
     return descend(initial_weights(seed), on_a_batch, steps if len(labels) else 0, rate=0.01)
@@ -87,7 +88,8 @@ def gradients(weights: Weights, chunks: np.ndarray, bounds: np.ndarray, labels:
     counts = np.diff(bounds)
     owners = np.repeat(np.arange(len(counts)), counts)
     is_peak = pooled == np.maximum.reduceat(pooled, bounds[:-1])[owners]
-    by_pooled = (by_mean / counts[:, None])[owners] + is_peak * (by_peak / np.add.reduceat(is_peak, bounds[:-1]))[owners]
+    tied_peaks = np.add.reduceat(is_peak, bounds[:-1])
+    by_pooled = (by_mean / counts[:, None])[owners] + is_peak * (by_peak / tied_peaks)[owners]
 
     winning_bytes = sliding_window_view(chunks, WIDTH, axis=1)[rows, winners]
     taps = winning_bytes + 256 * np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)

@@ -12,7 +12,7 @@ import heapq
 import numpy as np
 import pyarrow as pa
 
-from funnelworks.llm.arrays import IntTable, list_array, offsets_of, ranges
+from funnelworks.llm.arrays import IntTable, list_array, ranges
 from funnelworks.llm.texts import bytes_of
 
 NO_MERGE = np.iinfo(np.uint32).max
@@ -22,7 +22,7 @@ LONG_WORD = 128
 
 
 def byte_characters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
+    """The character for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
     return [chr(byte if byte in visible else next(spare)) for byte in range(256)]

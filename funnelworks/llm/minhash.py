@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from funnelworks.llm.arrays import GOLDEN, list_array, mix, offsets_of
-from funnelworks.llm.texts import bytes_of, word_hashes, window_hashes
+from funnelworks.llm.texts import bytes_of, window_hashes, word_hashes
 from funnelworks.llm.workers import slices
 
 SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary, buckets: array<long>>"
@@ -53,7 +53,7 @@ class MinHash:
         return sets
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each set's size, a 128-bit `fingerprint` (null if it is empty), a byte of each minimum, and its bands' keys."""
+        """Each set's size, a 128-bit fingerprint (null if empty), a byte of each minimum, and its bands' keys."""
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         minima = np.zeros((len(sets), self.bands * self.rows), np.uint64)

@@ -63,7 +63,8 @@ def _grouped(keyed: KeyedRows, minhash: MinHash, block_nodes: int) -> DataFrame:
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered `node` for each set that is not empty, with the sketch and the smallest key of its rows."""
     sketch = (F.any_value(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("key").alias("key"), drawn_salts(), *sketch)
+    equal_sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    sets = equal_sets.agg(F.min("key").alias("key"), drawn_salts(), *sketch)
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 

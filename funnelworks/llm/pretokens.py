@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import pairwise
@@ -21,7 +20,18 @@ import pyarrow.compute as pc
 from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from funnelworks.llm.arrays import list_array, list_parts, list_sums, offsets_of, ranges
-from funnelworks.llm.texts import LETTER, NUMBER, OTHER, SPACE, Alphabet, bytes_of, cut, is_first_byte, pieces, run_starts
+from funnelworks.llm.texts import (
+    LETTER,
+    NUMBER,
+    OTHER,
+    SPACE,
+    Alphabet,
+    bytes_of,
+    cut,
+    is_first_byte,
+    pieces,
+    run_starts,
+)
 
 # The split pattern and the normalisation of tokenizers that lower-case a text and drop its white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -36,10 +36,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     scattered = KeyedRows(docs).rows.withColumn("bucket", bucket)
 
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key")) - 1
+    rows = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival)
     plans = _bucket_starts(scattered).repartitionById(buckets, "bucket")
     plans = with_shuffled_places(plans, F.xxhash64(F.lit(seed), "bucket"))
     # All plans together have an entry for every row, so they must not be broadcast.
-    placed = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival).join(plans.hint("merge"), "bucket")
+    placed = rows.join(plans.hint("merge"), "bucket")
 
     kept = [F.col(f"c{at}").alias(name) for at, name in enumerate(docs.columns) if name.lower() not in ADDED_COLUMNS]
     return (
@@ -71,25 +72,19 @@ def with_shuffled_places(buckets: DataFrame, seed: Column) -> DataFrame:
     def draw(step: str) -> str:
         return f"pmod(xxhash64(draw_seed, {step}), {step} + 1)"
 
-    return (
-        buckets.withColumn("draw_seed", seed)
-        .withColumn(
-            "by_cell",
-            F.expr(f"""sort_array(transform(sequence(0, 2 * n - 1), touch ->
-                struct(if(touch < n, {draw("touch")}, touch - n) AS cell, touch % n AS step, touch AS touch)))"""),
-        )
-        .withColumn(
-            "moves",
-            F.expr("""sort_array(zip_with(by_cell, slice(by_cell, 2, 2 * n), (this, next) ->
-                struct(this.touch AS touch, if(next.cell = this.cell, n + next.step, this.touch) AS leads_to))).leads_to"""),
-        )
-        .withColumn(
-            "ends",
-            F.expr("aggregate(sequence(0, ceil(log2(n))), moves, (leads, round) -> transform(leads, to -> leads[int(to)]))"),
-        )
-        .withColumn("places", F.expr(f"transform(slice(ends, 1, n), last -> if(last < n, {draw('last')}, last - n))"))
-        .drop("draw_seed", "by_cell", "moves", "ends")
-    )
+    steps = {
+        "by_cell": f"""sort_array(transform(sequence(0, 2 * n - 1), touch ->
+            struct(if(touch < n, {draw("touch")}, touch - n) AS cell, touch % n AS step, touch AS touch)))""",
+        "moves": """sort_array(zip_with(by_cell, slice(by_cell, 2, 2 * n), (this, next) ->
+            struct(this.touch AS touch, if(next.cell = this.cell, n + next.step, this.touch) AS leads_to)))""",
+        "ends": """aggregate(sequence(0, ceil(log2(n))), moves.leads_to, (leads, doubling) ->
+            transform(leads, touch -> leads[int(touch)]))""",
+        "places": f"transform(slice(ends, 1, n), touch -> if(touch < n, {draw('touch')}, touch - n))",
+    }
+    traced = buckets.withColumn("draw_seed", seed)
+    for name, expression in steps.items():
+        traced = traced.withColumn(name, F.expr(expression))
+    return traced.select(*buckets.columns, "places")
 
 
 def _bucket_starts(scattered: DataFrame) -> DataFrame:

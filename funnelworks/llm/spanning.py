@@ -30,9 +30,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher, bl
 
     A block holds members of about `block_weight` in all, and a tile at most two blocks.
     """
-    groups = with_totals(
-        members, "group", spread_by="node", having="size > 1", size=F.count("*"), load=F.sum("weight"), hub=F.min("node")
-    )
+    totals = {"size": F.count("*"), "load": F.sum("weight"), "hub": F.min("node")}
+    groups = with_totals(members, "group", spread_by="node", having="size > 1", **totals)
     in_blocks = groups.withColumn("blocks", F.ceil(F.col("load") / block_weight)).selectExpr(
         "node",
         "node AS root",
@@ -41,7 +40,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher, bl
         "if(blocks > 1, hub, NULL) AS hub",
         "weight",
     )
-    connected = materialize(_connect_tiles(in_blocks, payloads, matcher).where("root != node OR hub IS NOT NULL"), "links")
+    connected = _connect_tiles(in_blocks, payloads, matcher)
+    connected = materialize(connected.where("root != node OR hub IS NOT NULL"), "links")
     links, of_cut_groups = connected.select("node", "root"), connected.where("hub IS NOT NULL")
     if of_cut_groups.where("root != hub").isEmpty():
         return links
@@ -50,7 +50,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher, bl
 
 
 def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deals members anew, those `apart` from the hub into the first blocks, and pairs each such block with all others."""
+    """Deals those `apart` from the hub into the first blocks, and pairs each such block with all other blocks."""
     groups = with_totals(
         members,
         "group",
@@ -60,8 +60,9 @@ def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
         joined=F.expr(f"ceil(sum(if(root = hub, weight, 0)) / {block_weight})"),
     )
     block = "if(root = hub, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
+    partners = "sequence(0, apart + if(root = hub, 0, joined) - 1)"
     return (
-        groups.selectExpr("*", f"{block} AS block", "explode(sequence(0, apart + if(root = hub, 0, joined) - 1)) AS other")
+        groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
         .where("other != block")
         .selectExpr("node", "root", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "group")
     )

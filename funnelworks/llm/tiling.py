@@ -77,8 +77,10 @@ def _running_hashes(words: list[int | None], width: int) -> Iterator[tuple[int,
 
 
 def _unmarked_parts(pattern: list[int | None], text: list[int | None], match: Tile) -> list[Tile]:
-    runs = groupby(range(match.length), lambda step: _same(pattern[match.in_pattern + step], text[match.in_text + step]))
-    parts = (list(steps) for is_unmarked, steps in runs if is_unmarked)
+    def is_unmarked(step: int) -> bool:
+        return _same(pattern[match.in_pattern + step], text[match.in_text + step])
+
+    parts = (list(steps) for unmarked, steps in groupby(range(match.length), is_unmarked) if unmarked)
     return [Tile(match.in_pattern + steps[0], match.in_text + steps[0], len(steps)) for steps in parts]
 
 

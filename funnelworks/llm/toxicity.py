@@ -40,7 +40,9 @@ class ToxicityScorer:
     slopes: tuple[float, ...] = PRIOR_SLOPES
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 2000) -> ToxicityScorer:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 2000
+    ) -> ToxicityScorer:
         """Learn from at most `max_examples` documents that `labels` marks with a `toxic` of 1 or 0.
 
         Texts stay on the executors; only stems and a few counts per example are collected. Without any label, the
@@ -127,7 +129,8 @@ def _fit_weights(words: np.ndarray, matches: np.ndarray, labels: np.ndarray) ->
         signals = _signals(evidence, words)
         errors = sigmoid(signals @ slopes) - labels
         by_evidence = errors * (slopes[1] / (1 + evidence) + slopes[2] * scale / (1 + evidence * scale))
-        from_labels = {"log_factors": (by_evidence @ matches * pattern_weights) @ in_patterns, "slopes": errors @ signals}
+        by_pattern = by_evidence @ matches * pattern_weights
+        from_labels = {"log_factors": by_pattern @ in_patterns, "slopes": errors @ signals}
         return {name: value + PRIOR_PULL * (weights[name] - priors[name]) for name, value in from_labels.items()}
 
     return descend(priors, gradients, steps=400, rate=0.1)

@@ -59,7 +59,8 @@ def write_archives(
         for number, in_range in groupby(rows, itemgetter("range")):
             for serial, first in enumerate(in_range):
                 name = f"pages-{number:07d}-{serial:05d}.warc.gz"
-                yield pa.RecordBatch.from_pylist([_write_file(target, name, chain([first], in_range), date, file_bytes)])
+                entry = _write_file(target, name, chain([first], in_range), date, file_bytes)
+                yield pa.RecordBatch.from_pylist([entry])
 
     with short_lived_scratch():
         records = _sorted_records(pages, revisit_bytes, range_bytes, least_ranges)

@@ -1,4 +1,4 @@
-"""The bytes of WARC 1.1 records (ISO 28500). Every header is derived from the page, so equal input gives equal bytes."""
+"""The bytes of WARC 1.1 records (ISO 28500). Headers are derived from the page, so equal input gives equal bytes."""
 
 from __future__ import annotations
 

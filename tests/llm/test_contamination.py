@@ -72,7 +72,8 @@ def test_reordered_recased_and_edited_passages_leak_but_short_quotes_do_not(spar
         (5, " ".join(item[:19] * 3)),
         (6, " ".join(reversed(item))),
     ]
-    found = find_contamination(documents(spark, rows), documents(spark, [(9, " ".join(item))], ITEMS)).orderBy("doc_id").collect()
+    items = documents(spark, [(9, " ".join(item))], ITEMS)
+    found = find_contamination(documents(spark, rows), items).orderBy("doc_id").collect()
     assert [row.contaminated for row in found] == [True, True, True, True, False, False]
     assert (found[0].coverage, found[0].tiles) == (1.0, [(2, 25, 15), (18, 0, 25)])
 
@@ -83,7 +84,8 @@ def test_odd_documents_and_odd_items(spark):
     docs = odd_documents(spark)
     found = find_contamination(docs, items)
     assert found.count() == len(ODD_ROWS)
-    assert bag(found.where("contaminated").select("doc_id", "n_items", "item_id")) == Counter([(4, 1, 5), (2**63 - 1, 1, None)])
+    leaks = found.where("contaminated").select("doc_id", "n_items", "item_id")
+    assert bag(leaks) == Counter([(4, 1, 5), (2**63 - 1, 1, None)])
     kept, dropped = drop_contaminated(docs, items), [(4, prose(40, 5)), (2**63 - 1, LONG_TEXT)]
     assert kept.columns == docs.columns and ids_and_texts(kept) == Counter(ODD_ROWS) - Counter(dropped)
 
@@ -91,4 +93,5 @@ def test_odd_documents_and_odd_items(spark):
 def test_empty_tables(spark):
     rows = [(1, prose(30, 1))]
     assert find_contamination(documents(spark, []), documents(spark, rows, ITEMS)).count() == 0
-    assert [row.contaminated for row in find_contamination(documents(spark, rows), documents(spark, [], ITEMS)).collect()] == [False]
+    without_items = find_contamination(documents(spark, rows), documents(spark, [], ITEMS))
+    assert [row.contaminated for row in without_items.collect()] == [False]

@@ -51,7 +51,8 @@ def shingles(text: str, width: int) -> set[tuple]:
 
 def brute_force_near_copies(rows: list[tuple[int, str]], width: int) -> Counter:
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
     roots = smallest_reachable(list(sets), links)
     return Counter((doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items())
 
@@ -62,8 +63,9 @@ def test_exact_copies_equal_grouping_by_the_whole_text(spark):
     spaced = ["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a b ", "a\xa0b", "A b", "a b\x00"]
     rows = list(enumerate([*alike, *spaced, *awkward_texts(200), *["a third of all rows are this text"] * 300]))
     forms = [re.sub(r"[\x20\x09-\x0D]+", " ", text) for _, text in rows]
+    digests = [hashlib.sha256(form.encode()).hexdigest() for form in forms]
     expected = Counter(
-        (doc_id, forms.index(form), forms.count(form), doc_id == forms.index(form), hashlib.sha256(form.encode()).hexdigest())
+        (doc_id, forms.index(form), forms.count(form), doc_id == forms.index(form), digests[doc_id])
         for doc_id, form in enumerate(forms)
     )
     assert bag(find_exact_copies(documents(spark, rows), block_bytes=4)) == expected
@@ -120,7 +122,8 @@ def test_minima_agree_as_often_as_sets_overlap():
     minhash, errors = MinHash(), []
     for seed in range(200):
         pair = prose(100, seed), edited(prose(100, seed), 3, seed)
-        one, other = (np.frombuffer(row, np.uint8) for row in minhash.sketch(pa.array(pair)).field("signature").to_pylist())
+        signatures = minhash.sketch(pa.array(pair)).field("signature").to_pylist()
+        one, other = (np.frombuffer(signature, np.uint8) for signature in signatures)
         a, b = (shingles(text, 5) for text in pair)
         errors.append((one == other).mean() - len(a & b) / len(a | b))
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.045

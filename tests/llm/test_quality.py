@@ -33,7 +33,8 @@ def test_every_window_of_a_text_lies_whole_in_a_chunk(size):
 
 def test_gradients_equal_finite_differences():
     draw, texts, labels = np.random.default_rng(0), pa.array([prose(90, 1), "", "A ### B"]), np.array([1, 0, 0])
-    weights = {name: value + draw.normal(size=value.shape) / 9 for name, value in byte_network.initial_weights(0).items()}
+    initial = byte_network.initial_weights(0)
+    weights = {name: value + draw.normal(size=value.shape) / 9 for name, value in initial.items()}
 
     def loss(name: str, shift: np.ndarray) -> float:
         predicted = byte_network.probabilities(weights | {name: weights[name] + shift}, texts)

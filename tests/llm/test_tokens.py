@@ -49,7 +49,8 @@ def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself():
     tokenizer = library(BYTE_BPE)
     pairs = np.random.default_rng(0).integers(0, 1500, size=(5000, 2))
     spelt = ("".join(map(tokenizer.id_to_token, pair)) for pair in pairs.tolist())
-    expected = [[token.id for token in tokenizer.model.tokenize(word)] == pair for word, pair in zip(spelt, pairs.tolist())]
+    encoded = ([token.id for token in tokenizer.model.tokenize(word)] for word in spelt)
+    expected = [ids == pair for ids, pair in zip(encoded, pairs.tolist())]
     assert Merges(json.loads(tokenizer.to_str())["model"]).compatible(*pairs.T).tolist() == expected
     assert 100 < sum(expected) < 4900
 
@@ -67,8 +68,8 @@ def test_odd_rows_are_encoded_and_decoded_one_by_one(spark, name):
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark):
     half_an_emoji = library_ids(BYTE_BPE, ["😀"])[0][:1]
-    lists = documents(spark, [(1, None), (2, [64, None, -5, 10**6, 65]), (3, half_an_emoji)], "doc_id long, ids array<int>")
-    decoded = bpe.decode(lists, tokenizer_path(BYTE_BPE))
+    rows = [(1, None), (2, [64, None, -5, 10**6, 65]), (3, half_an_emoji)]
+    decoded = bpe.decode(documents(spark, rows, "doc_id long, ids array<int>"), tokenizer_path(BYTE_BPE))
     assert dict(decoded.select("doc_id", "text").collect()) == {1: "", 2: "ab", 3: "�"}
 
 
@@ -121,7 +122,8 @@ def test_the_worker_cache_stays_right_while_it_forgets(monkeypatch):
 @pytest.mark.parametrize("size", [0, 1, 127, 128, 129, 5000])
 def test_packed_blocks_come_back_exactly(size, percentile):
     draw = np.random.default_rng(size)
-    for numbers in (np.full(size, 7), draw.integers(0, 2**32, size) >> draw.integers(0, 32, size), draw.integers(9, size=size)):
+    of_all_widths = draw.integers(0, 2**32, size) >> draw.integers(0, 32, size)
+    for numbers in (np.full(size, 7), of_all_widths, draw.integers(9, size=size)):
         data, offsets = pfor.pack(numbers, percentile)
         assert pfor.unpack(data, offsets[:-1])[:size].tolist() == numbers.tolist()
 

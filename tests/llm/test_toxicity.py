@@ -54,7 +54,8 @@ def test_the_composed_machine_equals_running_the_transducers_one_after_another()
 
 
 def test_the_same_word_is_rejected_as_abuse_and_kept_when_denied_or_reported(spark):
-    texts = ["Fine day. You are an idiot. Bye", "I will kill you", "You are not an idiot", "He said you are an idiot", "Hi"]
+    texts = ["Fine day. You are an idiot. Bye", "I will kill you"]
+    texts += ["You are not an idiot", "He said you are an idiot", "Hi"]
     rows = ToxicityScorer().score(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [row.score >= 0.3 for row in rows] == [True, True, False, False, False]
     assert (rows[0].n_clauses, rows[0].worst_clause, rows[4].worst_clause) == (1, "you are an idiot .", None)

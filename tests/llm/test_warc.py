@@ -30,7 +30,8 @@ def test_pages_come_back_in_order_from_files_rolled_by_size(spark, tmp_path):
     stored = {row.page_id: row for row in read_archives(spark, str(tmp_path)).collect()}
     for page_id, url, html in ROWS:
         row, payload = stored[page_id], html.encode()
-        assert (row.url, row.payload_bytes, row.payload_digest) == (url, len(payload), hashlib.sha256(payload).hexdigest())
+        assert (row.url, row.payload_bytes) == (url, len(payload))
+        assert row.payload_digest == hashlib.sha256(payload).hexdigest()
         expected = ("revisit", page_id - 200, stored[page_id % 200].record_id, None)
         found = (row.record_type, row.refers_to, row.refers_to_record, row.payload)
         assert found == (("response", None, None, payload) if page_id < 200 else expected)
@@ -58,8 +59,8 @@ def test_odd_pages(spark, tmp_path):
     rows += [(None, "u", enough), (5, "u", "other"), (8, "u", LONG_TEXT), hostile]
     write_archives(with_clashing_columns(documents(spark, rows, PAGES)), str(tmp_path))
     stored = read_archives(spark, str(tmp_path)).select("page_id", "url", "payload_bytes", "record_type", "refers_to")
-    responses = [(1, None, 0), (2, None, 0), (3, "u", 99), (4, "u", 99), (5, "u", 100), (5, "u", 5), (8, "u", len(LONG_TEXT))]
-    responses.append((9, "http://example.org/a%20b%0D%0AWARC-Type:%20revisit", 15))
+    responses = [(1, None, 0), (2, None, 0), (3, "u", 99), (4, "u", 99), (5, "u", 100), (5, "u", 5)]
+    responses += [(8, "u", len(LONG_TEXT)), (9, "http://example.org/a%20b%0D%0AWARC-Type:%20revisit", 15)]
     revisits = [(5, "u", 100, "revisit", 5), (None, "u", 100, "revisit", 5)]
     assert bag(stored) == Counter([*((*row, "response", None) for row in responses), *revisits])
 

@@ -75,10 +75,10 @@ class Merges:
         The younger token is split again and again. A merge across the border wins if it outranks the merge just
         undone; on a tie, the one further left wins.
         """
-        verdicts, undecided = np.ones(len(lefts), bool), np.arange(len(lefts))
+        fits, undecided = np.ones(len(lefts), bool), np.arange(len(lefts))
         while len(undecided):
             crossed = self._rank(lefts, rights) < before
-            verdicts[undecided[crossed]] = False
+            fits[undecided[crossed]] = False
             left_ages, right_ages = self._made_at[lefts], self._made_at[rights]
             going_on = np.flatnonzero(~crossed & (np.maximum(left_ages, right_ages) >= 0))
             undecided, left_ages, right_ages = undecided[going_on], left_ages[going_on], right_ages[going_on]
@@ -86,7 +86,7 @@ class Merges:
             before = np.where(split_left, left_ages, right_ages + 1)
             lefts = np.where(split_left, self._rights[left_ages], lefts[going_on])
             rights = np.where(split_left, rights[going_on], self._lefts[right_ages])
-        return verdicts
+        return fits
 
     def _rank(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         return self._ranks.get((lefts << 32 | rights).ravel()).view(np.uint32).reshape(lefts.shape)

@@ -28,7 +28,7 @@ PRIOR_PULL = 1.0
 # For its density of evidence, a text counts as at least this long.
 LEAST_WORDS = 50
 
-VERDICT = "struct<score: double, n_clauses: long, worst_clause: string>"
+ASSESSMENT = "struct<score: double, n_clauses: long, worst_clause: string>"
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,9 @@ class ToxicityScorer:
         factors = dict(zip(PRIOR_FACTORS, np.exp(learned["log_factors"]).tolist()))
         return cls(stems, factors, tuple(learned["slopes"].tolist()))
 
-    def verdict(self, text: Column | str) -> Column:
+    def assessment(self, text: Column | str) -> Column:
         """A struct of the `score`, the number of matched clauses, and the words of the one that weighs most."""
-        return map_text(text, self._verdicts, VERDICT)
+        return map_text(text, self._assess, ASSESSMENT)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, a `score` from 0 to 1, `n_clauses` and `worst_clause`, computed map-side.
@@ -69,14 +69,14 @@ class ToxicityScorer:
         of equally bad clauses the first is shown, rows with null or repeated ids keep their own scores, other columns
         are ignored, and no rows give no rows.
         """
-        return texts_of(docs).withColumn("verdict", self.verdict("text")).select("doc_id", "verdict.*")
+        return texts_of(docs).withColumn("assessment", self.assessment("text")).select("doc_id", "assessment.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below `threshold`, with all their columns as they came."""
-        score = self.verdict(position_of(docs, "text").cast("string"))["score"]
+        score = self.assessment(position_of(docs, "text").cast("string"))["score"]
         return by_position(docs).where(score < threshold).toDF(*docs.columns)
 
-    def _verdicts(self, texts: pa.Array) -> pa.Array:
+    def _assess(self, texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
         clauses = Clauses.of(tokens, self.insult_stems)
         weights = clauses.matches @ _pattern_weights(np.log([self.factors[name] for name in PRIOR_FACTORS]))

@@ -13,19 +13,21 @@ from pyspark.sql import SparkSession
 from funnelworks.scratch import shared_folder
 from funnelworks.sources.folders import TemporaryFolder
 
+ARCHIVE = "funnelworks-workers.zip"
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once. If it runs from an archive, spark-submit has already done so."""
-    package = Path(__file__).parents[1]
+    package = Path(__file__).parent
     if spark.sparkContext in _shipped or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = TemporaryFolder(spark, shared_folder(spark), "funnelworks-code"), "funnelworks-workers.zip"
-    folder.publish_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder.child(name).uri())
+    folder = TemporaryFolder(spark, shared_folder(spark), "funnelworks-code")
+    folder.publish_bytes(ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(folder.child(ARCHIVE).uri())
     _shipped.add(spark.sparkContext)

@@ -1,4 +1,4 @@
-"""Exact token counts without a shuffle, from a two-tier lookup of each pre-token's length.
+"""Exact token counts, computed map-side by a two-tier lookup of each pre-token's length.
 
 The first tier is a compact hash table of frequent pre-tokens, which is broadcast. What it misses goes through the
 worker's own cache to the tokenizer. The tiers only save time: no count depends on what they hold.
@@ -6,8 +6,6 @@ worker's own cache to the tokenizer. The tiers only save time: no count depends
 
 from __future__ import annotations
 
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +20,9 @@ from funnelworks.llm.workers import Batches, map_batches, map_text, text_slices,
 
 # A pre-token of up to this many bytes fits into two 64-bit numbers together with its size.
 TABLE_KEY_BYTES = 15
-# Frequent pre-tokens are looked for at this many places of the corpus, in this many slices of text at each.
+# Frequent pre-tokens are looked for in about this many random texts, which this many tasks share.
+SAMPLE_TEXTS = 15_000
 PROBES = 6
-SLICES_PER_PROBE = 4
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512, table_entries: int = 150_000) -> DataFrame:
@@ -48,13 +46,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512, table_e
         lengths[missed] = worker_model(tokenizer).encode(pretokens.distinct.take(missed)).value_lengths().to_numpy()
         return pa.array(pretokens.count(lengths))
 
-    return texts.select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), map_text("text", count, "long").alias("n_tokens")
-    ).withColumn("over_limit", F.col("n_tokens") > limit)
+    sizes = {"n_bytes": F.octet_length("text").cast("long"), "n_tokens": map_text("text", count, "long")}
+    return texts.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit).drop("text")
 
 
 class LengthTable:
-    """The number of tokens of some short pre-tokens. A hit is checked against the stored bytes, so it is never wrong."""
+    """The number of tokens of some short pre-tokens. Hits are checked against the stored bytes."""
 
     def __init__(self, pretokens: pa.Array, lengths: np.ndarray) -> None:
         low, high = _packed(pretokens)
@@ -77,26 +74,27 @@ def _packed(pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _frequent_lengths(texts: DataFrame, definition: str, splitter: Splitter, entries: int) -> LengthTable:
-    """Each probe reports at most `entries` pre-tokens, so what is collected does not grow with the corpus."""
+    """Only the sampled texts are shuffled, and each probe reports at most `entries` pre-tokens."""
+    columns = ["pretoken", "length", "uses"]
 
     def probe(batches: Batches) -> Batches:
-        parts = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
-        seen = []
-        for found in map(splitter.split, islice(parts, SLICES_PER_PROBE)):
-            seen.append(pa.table({"pretoken": found.distinct, "uses": np.bincount(found.uses)[: len(found.distinct)]}))
-        if seen:
-            short = pa.concat_tables(seen).filter(pc.binary_length(pc.field("pretoken")) <= TABLE_KEY_BYTES)
-            for best in _most_used(short, ["pretoken"], entries).to_batches():
-                lengths = worker_model(definition).encode(best["pretoken"]).value_lengths()
-                yield pa.record_batch([best["pretoken"].cast(pa.string()), lengths, best["uses"]], names=columns)
-
-    columns = ["pretoken", "length", "uses"]
-    heads = texts.select(valid_text("text").alias("text")).coalesce(PROBES)
-    reported = map_batches(heads, probe, "pretoken string, length int, uses long").toArrow()
+        seen = pa.table({"pretoken": pa.array([], pa.string()), "uses": pa.array([], pa.int64())})
+        for part in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
+            found = splitter.split(part)
+            counted = pa.table([found.distinct, np.bincount(found.uses)[: len(found.distinct)]], schema=seen.schema)
+            short = counted.filter(pc.binary_length(pc.field("pretoken")) <= TABLE_KEY_BYTES)
+            seen = _most_used(pa.concat_tables([seen, short]), ["pretoken"], entries)
+        for best in seen.filter(pc.field("uses") > 1).to_batches():
+            lengths = worker_model(definition).encode(best["pretoken"]).value_lengths()
+            yield pa.record_batch([best["pretoken"], lengths, best["uses"]], names=columns)
+
+    sample = texts.sample(fraction=SAMPLE_TEXTS / max(texts.count(), SAMPLE_TEXTS), seed=0)
+    probed = sample.select(valid_text("text").alias("text")).repartition(PROBES)
+    reported = map_batches(probed, probe, "pretoken string, length int, uses long").toArrow()
     best = _most_used(reported, ["pretoken", "length"], entries)
     return LengthTable(best["pretoken"].combine_chunks(), best["length"].to_numpy())
 
 
 def _most_used(counts: pa.Table, keys: list[str], entries: int) -> pa.Table:
     totals = counts.group_by(keys, use_threads=False).aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
-    return totals.filter(pc.field("uses") > 1).sort_by([("uses", "descending")]).slice(0, entries)
+    return totals.sort_by([("uses", "descending")]).slice(0, entries)

@@ -39,12 +39,16 @@ def partition_settings(spark: SparkSession, folders: Iterable[str]) -> dict[str,
     return {SHUFFLE_PARTITIONS: max(size // INPUT_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)}
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the files that `frame` reads. This runs no job, and an unknown size counts as huge."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+
+
 def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark a stored table of distinct rows for broadcast if its files are small; otherwise it joins by shuffle.
 
-    For a computed lookup, `bounded_by` is the stored table that it has about one row per row of. The check runs
-    no job, and an unknown size counts as huge.
+    For a computed lookup, `bounded_by` is the stored table that it has about one row per row of.
     """
-    leaves = (lookup if bounded_by is None else bounded_by)._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    size = stored_bytes(lookup if bounded_by is None else bounded_by)
     return lookup.hint("broadcast") if size < size_setting(lookup.sparkSession, BROADCAST_BYTES) else lookup

@@ -21,7 +21,7 @@ from funnelworks.sizing import broadcast_if_small, shuffle_partitions
 # Every run of ASCII white space that is not already a single blank.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 SORT_BUCKETS = 1 << 24
-# Hot values are looked for in one block of this many. The sample steers the shuffle; it decides no equality.
+# Hot values are looked for in one text of this many. The sample steers the shuffle; it decides no equality.
 SAMPLE_ONE_IN = 50
 
 
@@ -60,9 +60,10 @@ def _grouped(keyed: KeyedRows, block_bytes: int) -> DataFrame:
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """A row per block: its `value`, and its `place` among the text's `parts`. The first carries the text's digest."""
+    parts = f"greatest(int(ceil(length(bytes) / {block_bytes})), 1)"
     return (
         texts.select("key", F.regexp_replace("text", IRREGULAR_SPACE, " ").cast("binary").alias("bytes"))
-        .selectExpr("*", "sha2(bytes, 256) AS digest", f"greatest(int(ceil(length(bytes) / {block_bytes})), 1) AS parts")
+        .selectExpr("*", "sha2(bytes, 256) AS digest", f"{parts} AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS place")
         .selectExpr(
             "key",
@@ -100,7 +101,7 @@ def _named(values: DataFrame) -> DataFrame:
 
 def _hot_values(values: DataFrame) -> DataFrame:
     """The values that would fill half a shuffle partition, of which there are at most two per partition."""
-    sample = values.where(F.pmod(F.xxhash64("key", "place"), F.lit(SAMPLE_ONE_IN)) == 0)
+    sample = values.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLE_ONE_IN)) == 0)
     counts = sample.groupBy("value").count()
     share = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(values.sparkSession))
     hot = counts.where(F.col("count") > F.greatest(share, F.lit(1))).withColumn("bucket", _bucket("value"))
@@ -113,4 +114,5 @@ def _bucket(*columns: str) -> Column:
 
 def _name_by_sorting() -> Column:
     """A value's rank among the distinct values of its bucket, together with the bucket."""
-    return F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("long") * SORT_BUCKETS + F.col("bucket")
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
+    return rank.cast("long") * SORT_BUCKETS + F.col("bucket")

@@ -1,8 +1,8 @@
 """Benchmark decontamination by greedy string tiling.
 
-A seed is `tile_words` words in a row. One pass reduces every document to an excerpt: the words of those seeds that a
-Bloom filter of the benchmark's seeds lets through. No other word can be in a tile, so nothing is lost, and the texts
-are never shuffled. Excerpts are joined to benchmark items on shared seeds, and each such pair is tiled.
+A seed is `tile_words` words in a row. One pass reduces every document to an excerpt: the places of those seeds that a
+Bloom filter of the benchmark's seeds lets through. So the texts are never shuffled. Excerpts are joined to benchmark
+items on their seeds, and each such pair is tiled from the seeds that it shares, as no other word can be in a tile.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ TILES = pa.list_(pa.struct([("doc_word", pa.int64()), ("item_word", pa.int64()),
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, tile_words: int = TILE_WORDS
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `contaminated`, `n_items`, and `item_id`, `coverage` and `tiles` of the worst leak.
+    """Per input row: `doc_id`, `contaminated`, `n_items`, and `item_id`, `coverage` and `tiles` of the worst leak.
 
     A document leaks an item of `benchmark` (`item_id`, `text`) if tiles of at least `tile_words` words cover
     `min_coverage` of the item's words. Words are runs of letters and digits in lower case, and a tile gives its first
@@ -74,28 +74,42 @@ def _leaks(keyed: KeyedRows, benchmark: DataFrame, min_coverage: float, width: i
     item_seeds = items.selectExpr("item", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
     excerpts = with_salt(_excerpts(keyed.texts(), _seed_filter(item_seeds), width), spread_by="key")
 
-    doc_seeds = excerpts.selectExpr("key", "salt", "explode(array_distinct(seeds)) AS seed")
+    doc_seeds = excerpts.selectExpr("key", "salt", "inline(found)")
     uses = doc_seeds.groupBy("seed").agg(F.count("*").alias("documents"), drawn_salts())
     telling = _telling_seeds(item_seeds.join(uses, "seed"), min_coverage, width)
-    candidates = doc_seeds.join(once_per_salt(telling), ["seed", "salt"]).select("key", "item").distinct()
+    # Excerpts compress so well that Spark would take them for small enough to broadcast.
+    doc_seeds = doc_seeds.hint("merge")
+    candidates = doc_seeds.join(once_per_salt(telling), ["seed", "salt"]).select("key", "salt", "item").distinct()
 
     salted_items = once_per_salt(items.join(telling.groupBy("item").agg(F.bit_or("salts").alias("salts")), "item"))
-    pairs = candidates.join(excerpts.drop("seeds"), "key").join(salted_items, ["item", "salt"])
+    pairs = _shared_seeds(candidates.join(salted_items, ["item", "salt"]), doc_seeds)
 
-    def tile(patterns: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(patterns, words, places)
-        return pa.array([_tiles(*(part.values.to_numpy() for part in row), width) for row in rows], TILES)
+    def tile(patterns: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([_tiles(words.as_py(), seeds.as_py(), width) for words, seeds in zip(patterns, shared)], TILES)
 
     # Marked non-deterministic so that Spark does not tile twice, once for the filter and once for the result.
     tiles = F.arrow_udf(tile, "array<struct<doc_word: long, item_word: long, words: long>>").asNondeterministic()
     return excerpts, (
-        pairs.withColumn("tiles", tiles("item_words", "words", "places"))
+        pairs.join(salted_items, ["item", "salt"])
+        .withColumn("tiles", tiles("item_words", "shared"))
         .withColumn("coverage", F.expr("aggregate(tiles, 0L, (sum, tile) -> sum + tile.words) / size(item_words)"))
         .where(F.col("coverage") >= min_coverage)
         .select("key", "item_id", "coverage", "tiles")
     )
 
 
+def _shared_seeds(candidates: DataFrame, doc_seeds: DataFrame) -> DataFrame:
+    """Per candidate pair, each `shared` seed's first place in the item and all its starts in the document."""
+    return (
+        candidates.selectExpr("key", "salt", "item", "posexplode(seeds) AS (place, seed)")
+        .groupBy("key", "salt", "item", "seed")
+        .agg(F.min("place").alias("place"))
+        .join(doc_seeds, ["key", "salt", "seed"])
+        .groupBy("key", "salt", "item")
+        .agg(F.collect_list(F.struct("place", "starts")).alias("shared"))
+    )
+
+
 def _words_and_seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words, each text's offset in them, and the seed from each word on, even if it runs into the next text."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
@@ -127,7 +141,7 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 
 def _excerpts(texts: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
-    """Per document: the `seeds` that pass the filter, their `words`, and the `places` of these in the text."""
+    """Per document, what was `found`: each `seed` that passes the filter, with the words at which it `starts`."""
     shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def excerpt(batch: pa.Array) -> pa.Array:
@@ -136,18 +150,17 @@ def _excerpts(texts: DataFrame, seed_filter: np.ndarray, width: int) -> DataFram
         starts = np.flatnonzero(cells != 0)
         for shift in FILTER_SHIFTS:
             starts = starts[cells[starts] >> (seeds[starts] >> shift & 63) & 1 == 1]
-        starts = starts[starts + width <= bounds[np.searchsorted(bounds, starts, "right")]]
-        covered = np.unique(starts[:, None] + np.arange(width))
-        offsets = np.searchsorted(covered, bounds)
-        lists = [
-            list_array(seeds[starts], np.searchsorted(starts, bounds)),
-            list_array(words[covered], offsets),
-            list_array(covered - np.repeat(bounds[:-1], np.diff(offsets)), offsets),
-        ]
-        return pa.StructArray.from_arrays(lists, ["seeds", "words", "places"])
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        order = np.lexsort((seeds[starts], owners))
+        order = order[starts[order] + width <= bounds[owners[order] + 1]]
+        starts, owners, found = starts[order], owners[order], seeds[starts[order]]
+        firsts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (found != np.roll(found, 1)))
+        places = list_array(starts - bounds[owners], np.append(firsts, len(starts)))
+        entries = pa.StructArray.from_arrays([found[firsts], places], ["seed", "starts"])
+        return list_array(entries, np.searchsorted(owners[firsts], np.arange(len(batch) + 1)))
 
-    found = map_text("text", excerpt, "struct<seeds: array<long>, words: array<long>, places: array<long>>")
-    return materialize(texts.select("key", found.alias("found")).select("key", "found.*"), "excerpts")
+    excerpts = map_text("text", excerpt, "array<struct<seed: long, starts: array<long>>>")
+    return materialize(texts.select("key", excerpts.alias("found")), "excerpts")
 
 
 def _telling_seeds(item_seeds: DataFrame, min_coverage: float, width: int) -> DataFrame:
@@ -167,9 +180,12 @@ def _telling_seeds(item_seeds: DataFrame, min_coverage: float, width: int) -> Da
     return materialize(kept.select("item", "seed", "salts").distinct(), "seeds")
 
 
-def _tiles(pattern: np.ndarray, words: np.ndarray, places: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """Tiles an item with an excerpt, in which a mark stands wherever words were left out."""
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    text, places = np.insert(words.astype(object), gaps, None), np.insert(places, gaps, -1).tolist()
-    found = greedy_tiles(pattern.tolist(), text.tolist(), width)
+def _tiles(pattern: list[int], shared: list[dict], width: int) -> list[tuple[int, int, int]]:
+    """Tiles an item with the words of the shared seeds, a mark standing for each stretch of other words."""
+    words = {}
+    for seed in shared:
+        for start in seed["starts"]:
+            words.update(enumerate(pattern[seed["place"] : seed["place"] + width], start))
+    places = sorted({*words, *(place + 1 for place in words)})
+    found = greedy_tiles(pattern, [words.get(place) for place in places], width)
     return sorted((places[tile.in_text], tile.in_pattern, tile.length) for tile in found)

@@ -78,6 +78,12 @@ def test_reordered_recased_and_edited_passages_leak_but_short_quotes_do_not(spar
     assert (found[0].coverage, found[0].tiles) == (1.0, [(2, 25, 15), (18, 0, 25)])
 
 
+def test_a_dump_of_the_whole_benchmark_leaks_every_item(spark):
+    items = [(item_id, prose(30, item_id)) for item_id in range(2000)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    assert find_contamination(dump, documents(spark, items, ITEMS)).first()[:5] == (1, True, 2000, 0, 1.0)
+
+
 def test_odd_documents_and_odd_items(spark):
     ending = " ".join(LONG_TEXT.split()[-30:])
     items = documents(spark, [(1, None), (2, ""), (3, "one"), (None, ending), *[(5, prose(40, 5))] * 2], ITEMS)

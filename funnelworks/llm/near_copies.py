@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from funnelworks.llm.groups import drawn_salts, once_per_salt, with_salt, with_totals
 from funnelworks.llm.minhash import SKETCH, MinHash
 from funnelworks.llm.rows import KeyedRows
-from funnelworks.llm.spanning import spanning_links
-from funnelworks.llm.stars import components
+from funnelworks.llm.spanning import Linker
 from funnelworks.llm.workers import map_text, valid_text
 from funnelworks.scratch import materialize
 
 # A block holds about this many nodes, and fewer if their sets would exceed BLOCK_SHINGLES.
 BLOCK_NODES = 1000
 BLOCK_SHINGLES = 250_000
+# A cluster of several blocks is sorted by this many parts of the signature, to bring near copies together.
+SORT_ORDERS = 4
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -71,13 +72,16 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _candidate_clusters(nodes: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     members = nodes.selectExpr("explode(buckets) AS group", "node", "1L AS weight")
     signatures = nodes.selectExpr("node", "signature AS payload")
-    return components(spanning_links(members, signatures, minhash.by_signature, block_nodes))
+    linked = Linker(signatures, minhash.by_signature, block_nodes).components(members)
+    return linked.union(linked.selectExpr("component AS node", "component").distinct())
 
 
 def _confirmed_groups(candidates: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     # A block must have room for several texts, however long they are.
     weight = F.greatest(F.least("n_shingles", F.lit(BLOCK_SHINGLES // 4)), F.lit(BLOCK_SHINGLES // block_nodes))
     columns = F.col("component").alias("group"), "node", weight.alias("weight"), valid_text("text").alias("payload")
-    stored = materialize(candidates.select(*columns), "candidates")
-    members, texts = stored.drop("payload"), stored.select("node", "payload")
-    return components(spanning_links(members, texts, minhash.by_full_sets, BLOCK_SHINGLES))
+    stored = materialize(candidates.select(*columns, "signature"), "candidates")
+    part = max(minhash.bands * minhash.rows // SORT_ORDERS, 1)
+    keys = F.array(*(F.substring("signature", 1 + order * part, part) for order in range(SORT_ORDERS)))
+    linker = Linker(stored.select("node", "payload"), minhash.by_full_sets, BLOCK_SHINGLES)
+    return linker.components(stored.select("group", "node", "weight"), stored.select("node", keys.alias("keys")))

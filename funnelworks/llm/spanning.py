@@ -1,9 +1,13 @@
-"""Links that connect the members of each group exactly as all matching pairs would, without making those pairs.
+"""The components that all matching pairs within groups would form, found without making those pairs.
 
 A task takes a bounded tile of a group, skips pairs that it already knows to be connected, and returns one link per
-member. A group larger than a block is cut into blocks that each also get the group's smallest node, the hub.
-Members that reach the hub within their block are connected already; only the others still have to meet every block.
-So a huge group of copies costs time in proportion to its size, and no link is lost in a huge group of strangers.
+member. Most groups are one tile. A larger one is cut into blocks, and connected in up to three steps:
+
+1. Each block also gets the group's smallest node, the hub. This is enough where all members are alike.
+2. The members are sorted so that similar ones come together, and runs of them are tiles. This follows chains of edits.
+3. Members that are still apart from the group's first component meet every block, so that no link is lost.
+
+Only the last step grows faster than the group, and only with the number of members that are still apart.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.groups import with_totals
+from funnelworks.llm.stars import components
 from funnelworks.llm.workers import Batches, map_batches
+from funnelworks.operators.skew import salted_join
 from funnelworks.scratch import materialize
 from funnelworks.sizing import shuffle_partitions
 
@@ -25,63 +31,95 @@ from funnelworks.sizing import shuffle_partitions
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
-    """Links `(node, root)` for members `(group, node, weight)`, which are compared by their `(node, payload)`.
-
-    A block holds members of about `block_weight` in all, and a tile at most two blocks.
-    """
-    totals = {"size": F.count("*"), "load": F.sum("weight"), "hub": F.min("node")}
-    groups = with_totals(members, "group", spread_by="node", having="size > 1", **totals)
-    in_blocks = groups.withColumn("blocks", F.ceil(F.col("load") / block_weight)).selectExpr(
-        "node",
-        "node AS root",
-        "explode(if(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(group, node), blocks)))) AS tile",
-        "group",
-        "if(blocks > 1, hub, NULL) AS hub",
-        "weight",
-    )
-    connected = _connect_tiles(in_blocks, payloads, matcher)
-    connected = materialize(connected.where("root != node OR hub IS NOT NULL"), "links")
-    links, of_cut_groups = connected.select("node", "root"), connected.where("hub IS NOT NULL")
-    if of_cut_groups.where("root != hub").isEmpty():
-        return links
-    across_blocks = _connect_tiles(_remaining_tiles(of_cut_groups.distinct(), block_weight), payloads, matcher)
-    return links.union(across_blocks.select("node", "root"))
-
-
-def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deals those `apart` from the hub into the first blocks, and pairs each such block with all other blocks."""
-    groups = with_totals(
-        members,
-        "group",
-        spread_by="node",
-        having="apart > 0",
-        apart=F.expr(f"ceil(sum(if(root != hub, weight, 0)) / {block_weight})"),
-        joined=F.expr(f"ceil(sum(if(root = hub, weight, 0)) / {block_weight})"),
-    )
-    block = "if(root = hub, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
-    partners = "sequence(0, apart + if(root = hub, 0, joined) - 1)"
-    return (
-        groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
-        .where("other != block")
-        .selectExpr("node", "root", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "group")
-    )
-
-
-def _connect_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """The rows with `root` lowered to the smallest one that the member is connected to within its tile."""
-
-    def connect(batches: Batches) -> Batches:
-        for batch in _whole_tiles(batches):
-            roots, contents = batch["root"].to_numpy().copy(), batch["payload"]
-            for first, end in pairwise([*_tile_starts(batch).tolist(), len(batch)]):
-                _lower_roots(roots[first:end], matcher(contents[first:end]))
-            yield batch.drop_columns(["root", "payload"]).append_column("root", pa.array(roots))
-
-    partitions = shuffle_partitions(placed.sparkSession)
-    rows = placed.join(payloads, "node").repartition(partitions, "group", "tile").sortWithinPartitions("group", "tile")
-    passed = [name for name in rows.columns if name not in ("root", "payload")]
-    return map_batches(rows, connect, ", ".join(f"`{name}` long" for name in [*passed, "root"])).drop("tile")
+class Linker:
+    """Compares nodes by their `(node, payload)`. A block weighs about `block_weight`, and a tile two blocks at most."""
+
+    def __init__(self, payloads: DataFrame, matcher: Matcher, block_weight: int) -> None:
+        self._payloads, self._matcher, self._block_weight = payloads, matcher, block_weight
+        self._partitions = shuffle_partitions(payloads.sparkSession)
+
+    def components(self, members: DataFrame, sort_keys: DataFrame | None = None) -> DataFrame:
+        """The `stars.components` of the members `(group, node, weight)`.
+
+        `sort_keys` gives each `node` an array `keys`, with one key for each order of step 2.
+        """
+        in_blocks = self._within_blocks(members)
+        links = in_blocks.select("node", "root")
+        of_cut_groups = in_blocks.where("hub IS NOT NULL AND (node != hub OR tile = 0)")
+        if of_cut_groups.where("root != hub").isEmpty():
+            return components(links)
+
+        of_cut_groups = of_cut_groups.select("group", "node", "weight")
+        if sort_keys is not None:
+            links = links.union(self._among_neighbours(of_cut_groups.join(sort_keys, "node")))
+        found = components(links)
+        placed = of_cut_groups.join(found, "node", "left").withColumn("known", F.coalesce("component", "node"))
+        placed = materialize(with_totals(placed, "group", spread_by="node", first=F.min("known")), "members")
+        if placed.where("known != first").isEmpty():
+            return found
+
+        merged = components(self._across_blocks(placed))
+        renamed = salted_join(found, merged.toDF("component", "merged"), ["component"])
+        return merged.union(renamed.select("node", F.coalesce("merged", "component")))
+
+    def _within_blocks(self, members: DataFrame) -> DataFrame:
+        totals = {"size": F.count("*"), "load": F.sum("weight"), "hub": F.min("node")}
+        groups = with_totals(members, "group", spread_by="node", having="size > 1", **totals)
+        placed = groups.withColumn("blocks", F.ceil(F.col("load") / self._block_weight)).selectExpr(
+            "group",
+            "explode(if(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(group, node), blocks)))) AS tile",
+            "node",
+            "node AS known",
+            "if(blocks > 1, hub, NULL) AS hub",
+            "weight",
+        )
+        return materialize(self._connect(self._by_tile(placed)).where("root != node OR hub IS NOT NULL"), "links")
+
+    def _among_neighbours(self, members: DataFrame) -> DataFrame:
+        block_weight, order = self._block_weight, ("group", "turn", "key", "node")
+
+        def in_runs(batches: Batches) -> Batches:
+            before = 0
+            for batch in batches:
+                loads = before + np.cumsum(batch["weight"].to_numpy())
+                yield batch.append_column("tile", pa.array(loads // block_weight))
+                before = loads[-1]
+
+        rows = members.join(self._payloads, "node").selectExpr("*", "posexplode(keys) AS (turn, key)").drop("keys")
+        ordered = rows.repartitionByRange(self._partitions, *order).sortWithinPartitions(*order)
+        runs = ordered.selectExpr("group", "node AS known", "weight", "payload")
+        return self._connect(runs, in_runs).select("known", "root")
+
+    def _across_blocks(self, members: DataFrame) -> DataFrame:
+        """Deals those `apart` from the first component into the first blocks, and pairs these with all others."""
+        apart = F.ceil(F.expr("sum(if(known != first, weight, 0))") / self._block_weight)
+        joined = F.ceil(F.expr("sum(if(known = first, weight, 0))") / self._block_weight)
+        groups = with_totals(members, "group", spread_by="node", having="apart > 0", apart=apart, joined=joined)
+        block = "if(known = first, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
+        partners = "sequence(0, apart + if(known = first, 0, joined) - 1)"
+        placed = (
+            groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
+            .where("other != block")
+            .selectExpr("group", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "node", "known")
+        )
+        return self._connect(self._by_tile(placed)).select("known", "root")
+
+    def _by_tile(self, placed: DataFrame) -> DataFrame:
+        rows = placed.join(self._payloads, "node")
+        return rows.repartition(self._partitions, "group", "tile").sortWithinPartitions("group", "tile")
+
+    def _connect(self, rows: DataFrame, cut: Callable[[Batches], Batches] = iter) -> DataFrame:
+        """Adds `root`: the smallest of the `known` components that a row's own is connected to within its tile."""
+        matcher, passed = self._matcher, [name for name in rows.columns if name != "payload"]
+
+        def connect(batches: Batches) -> Batches:
+            for batch in _whole_tiles(cut(batches)):
+                roots, contents = batch["known"].to_numpy().copy(), batch["payload"]
+                for first, end in pairwise([*_tile_starts(batch).tolist(), len(batch)]):
+                    _lower_roots(roots[first:end], matcher(contents[first:end]))
+                yield batch.select(passed).append_column("root", pa.array(roots))
+
+        return map_batches(rows, connect, ", ".join(f"`{name}` long" for name in [*passed, "root"]))
 
 
 def _lower_roots(roots: np.ndarray, matches: Callable[[int, np.ndarray], np.ndarray]) -> None:

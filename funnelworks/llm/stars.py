@@ -9,40 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.groups import with_totals
+from funnelworks.llm.groups import drawn_salts, once_per_salt, with_salt, with_totals
 from funnelworks.scratch import materialize
+from funnelworks.sizing import stored_bytes
+
+# The graph is far smaller than the corpus that the session's partitions were chosen for, and is written many times.
+LEAST_FILE_BYTES = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each `node` that the two columns of `links` tie to another, with the smallest node of its `component`.
+    """Each `node` that the two columns of `links` connect to a smaller one, with the smallest as its `component`.
 
     Every round is written to the shared scratch folder, so the plan stays short and lost executors cost one round.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     edges = materialize(edges.distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    centres = edges.selectExpr("parent AS node", "parent").distinct()
-    return edges.union(centres).toDF("node", "component")
+    files = 1 + stored_bytes(edges) // LEAST_FILE_BYTES
+    while not (inner := materialize(_inner_nodes(edges).coalesce(files), "inner-nodes")).isEmpty():
+        edges = materialize(_small_star(_large_star(edges, inner)).coalesce(files), "edges")
+    return edges.toDF("node", "component")
+
 
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and another neighbour, with their smallest one. A forest of stars has none."""
+    ends = with_salt(edges.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)"), "neighbour")
+    totals = F.min("neighbour").alias("smallest"), F.count("*").alias("degree"), drawn_salts()
+    nodes = ends.groupBy("centre").agg(*totals)
+    return nodes.where("smallest < centre AND degree > 1")
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Every node ties its larger neighbours to the smallest of itself and its neighbours."""
-    ends = with_totals(_both_ways(edges), "centre", spread_by="neighbour", smallest=F.min("neighbour"))
-    return ends.where("neighbour > centre").selectExpr("neighbour AS node", "least(centre, smallest) AS parent")
+    parents = once_per_salt(inner.selectExpr("centre AS parent", "smallest", "salts"))
+    moved = with_salt(edges, "node").join(parents, ["parent", "salt"], "left")
+    return moved.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
     ends = with_totals(edges, "node", spread_by="parent", smallest=F.min("parent"))
     return ends.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("centre").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-    return nodes.where("smallest < centre AND degree > 1").isEmpty()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")

@@ -18,6 +18,7 @@ from funnelworks.llm.groups import with_totals
 from funnelworks.llm.minhash import MinHash
 from funnelworks.llm.near_copies import drop_near_copies, find_near_copies
 from funnelworks.llm.rows import KeyedRows
+from funnelworks.llm.spanning import Linker
 from funnelworks.llm.stars import components
 from funnelworks.session import session_settings
 from tests.llm.corpus import (
@@ -107,6 +108,20 @@ def test_near_copies_equal_comparing_all_pairs(spark, width, block_nodes):
     assert bag(found) == brute_force_near_copies(rows, width)
 
 
+def test_a_long_history_of_edits_is_connected_without_pairing_its_blocks(spark, monkeypatch):
+    draw, texts, apart, across_blocks = random.Random(0), [prose(150, 1)], [], Linker._across_blocks
+    for seed in range(4000):
+        texts.append(edited(draw.choice(texts), 1, seed))
+
+    def watched(linker: Linker, members):
+        apart.append(members.where(F.col("known") > members.agg(F.min("known")).first()[0]).count())
+        return across_blocks(linker, members)
+
+    monkeypatch.setattr(Linker, "_across_blocks", watched)
+    found = find_near_copies(documents(spark, list(enumerate(texts))), block_nodes=100)
+    assert bag(found.select("component_id")) == {(0,): 4001} and sum(apart) < 40
+
+
 def test_near_copies_of_odd_rows(spark):
     wordless = [(doc_id, 0, doc_id, True) for doc_id in (1, 2, 3, None)]
     repeated = [(4, 36, 4, True), (4, 36, 4, False), (None, 36, 4, False)]
@@ -135,7 +150,8 @@ def test_stars_find_the_components_of_chains_hubs_and_random_graphs(spark):
     links = [*zip(order, order[1:]), *((400, leaf) for leaf in range(200, 400))]
     links += [tuple(draw.sample(range(500, 900), 2)) for _ in range(250)]
     found = components(documents(spark, [*links, (7, 7), (999, 999)], "a long, b long"))
-    assert bag(found) == Counter(smallest_reachable(sorted({node for link in links for node in link}), links).items())
+    roots = smallest_reachable(sorted({node for link in links for node in link}), links)
+    assert bag(found) == Counter((node, root) for node, root in roots.items() if node != root)
 
 
 def test_a_hot_group_gets_its_totals_in_many_tasks(spark):

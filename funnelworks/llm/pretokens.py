@@ -9,17 +9,18 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers
 
 from funnelworks.llm.arrays import list_array, list_parts, list_sums, offsets_of, ranges
+from funnelworks.llm.merges import byte_characters
 from funnelworks.llm.texts import (
     LETTER,
     NUMBER,
@@ -188,8 +189,7 @@ class CachedModel:
     """The library's BPE model behind a cache of bounded size, from which pre-tokens that are not used again age out."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer(Tokenizer.from_str(definition).model)
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model, self._characters = Tokenizer.from_str(definition).model, byte_characters()
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -199,10 +199,7 @@ class CachedModel:
         packed = list(map(self._recent.get, words))
         absent = [place for place, ids in enumerate(packed) if ids is None]
         for place in absent:
-            packed[place] = self._older.get(words[place])
-        new = [place for place in absent if packed[place] is None]
-        for place, ids in zip(new, self._merge([words[place] for place in new])):
-            packed[place] = ids
+            packed[place] = self._older.get(words[place]) or self._merge(words[place])
 
         if len(self._recent) + len(absent) > CACHE_ENTRIES:
             self._recent, self._older = {}, self._recent
@@ -210,11 +207,9 @@ class CachedModel:
         data, offsets = bytes_of(pa.array(packed, pa.binary()))
         return list_array(data.view(np.int32), offsets // 4)
 
-    def _merge(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        offsets = 4 * offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        return [ids[start:end] for start, end in pairwise(offsets.tolist())]
+    def _merge(self, word: str) -> bytes:
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._characters))
+        return array("i", [token.id for token in tokens]).tobytes()
 
 
 @lru_cache(maxsize=1)

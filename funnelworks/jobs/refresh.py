@@ -54,6 +54,11 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
     All tables and the record of the finished run are committed together, so a stopped run is simply
     started again. If rules, lookups or settings have changed, everything is worked out anew.
     """
+    _commit_run(funnel, store)
+    deliver_report(store)
+
+
+def _commit_run(funnel: Funnel, store: Store) -> None:
     finished_runs = sorted({*store.progress.get("finished_runs", []), str(funnel.calendar.run_day)})
     setup = _setup_checksum(funnel)
     with short_lived_scratch(), store.commit(finished_runs=finished_runs, refreshed_under=setup) as change:
@@ -71,7 +76,6 @@ def refresh_report(funnel: Funnel, store: Store) -> None:
         recounted = funnel.over({spec: funnel.tables[spec].where(_is_among(spec.day(), days)) for spec in DAILY_TABLES})
         moves = stack(_update_digest(funnel, change, changed), digests.daily_totals(recounted))
         move_totals(funnel, change, moves, recounted_days=days)
-    deliver_report(store)
 
 
 def _daily_checksums(funnel: Funnel) -> DataFrame:
@@ -138,6 +142,6 @@ def funnel_report_refresh(
     for run_day in days_between(calendar.run_day - timedelta(days=runs - 1), calendar.last_day):
         if str(run_day) > caught_up_to:
             earlier = Funnel(latest.tables.known_before(run_day), replace(calendar, run_day=run_day), latest.rules)
-            refresh_report(earlier, store)
+            _commit_run(earlier, store)
     refresh_report(latest, store)
     return store.read(REPORT)

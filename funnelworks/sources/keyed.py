@@ -36,10 +36,8 @@ class KeyedTable:
         columns = [column for column in log.columns if column not in ("_version", "_removed")]
         if matching is not None:
             log = log.join(matching, matching.columns if on is None else on, "semi")
-        if len(store.paths(self.name)) > 1:
-            values = [column for column in columns if column not in self.key]
-            log = keep_last(log, self.key, ["_version"], ["_removed", *values])
-        return log.where(~F.col("_removed")).select(*columns)
+        values = [column for column in columns if column not in self.key]
+        return keep_last(log, self.key, ["_version"], ["_removed", *values]).where("NOT _removed").select(*columns)
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key."""

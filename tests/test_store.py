@@ -113,6 +113,16 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, store, monkeypatc
     assert_same_rows(PRICES.read(store), [("a", None), (None, 0), ("b", 6), ("c", 4), ("d", 5)])
 
 
+def test_compacting_a_keyed_table_brings_no_superseded_row_back(spark, store):
+    with store.commit() as change:
+        PRICES.upsert(change, prices(spark, ("a", 1), ("b", 2)))
+    with store.commit() as change:
+        PRICES.swap(change, before=PRICES.read(change), after=prices(spark, ("a", 3)))
+    with store.commit() as change:
+        change.compact(PRICES.name)
+    assert_same_rows(PRICES.read(store), [("a", 3)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

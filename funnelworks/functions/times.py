@@ -57,6 +57,11 @@ def time_slot(moment: Column | str, width: int) -> Column:
     return F.floor(whole_seconds_between(epoch(), moment) / width)
 
 
+def day_of_slot(slot: Column | str, width: int) -> Column:
+    """The number of the day since 1970 in which a `time_slot` of `width` seconds begins."""
+    return F.floor(as_column(slot) * width / DAY)
+
+
 def every_day(first: date, last: date) -> Column:
     """An array of the days from `first` to `last`, both included."""
     return F.sequence(F.lit(first), F.lit(last))

@@ -2,11 +2,12 @@
 
 Rewriting a large table for every small batch would cost far more than the batch. So a batch only
 appends its changed rows, and reading keeps the newest row of each key. Once enough batches have
-piled up, the table is rewritten without the superseded rows.
+piled up, the table is rewritten without the superseded rows; of a split table, only the crowded partitions are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +17,28 @@ from funnelworks.operators.picking import keep_last
 from funnelworks.operators.stacking import stack
 from funnelworks.sources.store import Change, Snapshot
 
-BATCHES_BEFORE_REWRITE = 32
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table `name` of a store, which holds one row per `key`."""
+    """The table `name` of a store, which holds one row per `key`. It may be split by one of the key's columns."""
 
     name: str
     key: tuple[str, ...]
+    split_by: str | None = None
 
-    def read(self, store: Snapshot, matching: DataFrame | None = None, on: Column | None = None) -> DataFrame:
+    def read(
+        self,
+        store: Snapshot,
+        matching: DataFrame | None = None,
+        on: Column | None = None,
+        partitions: Collection | None = None,
+    ) -> DataFrame:
         """The current rows; with `matching`, a `key_list`, only those that agree with one of its rows.
 
         They agree in all its columns, or `on` a condition. Either may name key columns only, so that all versions
-        of a row are kept or skipped before the shuffle. Filters on key columns reach the files.
+        of a row are kept or skipped before the shuffle. With `partitions`, no other files are opened.
         """
-        log = store.read(self.name)
+        log = store.read(self.name, partitions)
         columns = [column for column in log.columns if column not in ("_version", "_removed")]
         if matching is not None:
             log = log.join(matching, matching.columns if on is None else on, "semi")
@@ -58,12 +64,14 @@ class KeyedTable:
         )
         self._append(change, differences.select(*after.columns, "_removed"))
 
-    def rewrite(self, change: Change) -> None:
-        """Store the current rows anew, sorted by key so that reads can skip, and leave all others behind."""
-        current = self.read(change).sortWithinPartitions(*self.key)
-        change.replace(self.name, current.withColumns({"_removed": F.lit(False), "_version": F.lit(0)}))
-
     def _append(self, change: Change, rows: DataFrame) -> None:
-        change.append(self.name, rows.withColumn("_version", F.lit(change.version)))
-        if len(change.paths(self.name)) > BATCHES_BEFORE_REWRITE:
-            self.rewrite(change)
+        change.append(self.name, rows.withColumn("_version", F.lit(change.version)), self.split_by)
+        if self.split_by:
+            if crowded := change.crowded_partitions(self.name):
+                change.merge_crowded(self.name, self._without_history(change, crowded))
+        elif change.is_crowded(self.name):
+            # Sorted by key, so that reads can skip.
+            change.replace(self.name, self._without_history(change).sortWithinPartitions(*self.key))
+
+    def _without_history(self, change: Change, partitions: Collection | None = None) -> DataFrame:
+        return self.read(change, partitions=partitions).withColumns({"_removed": F.lit(False), "_version": F.lit(0)})

@@ -18,10 +18,11 @@ import copy
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,8 @@ log = logging.getLogger(__name__)
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The cost of a split write lies in its many files, so even few bytes are worth a task.
 SPLIT_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+# A table, or a partition of a split one, is crowded once more writes than this have added to it.
+WRITES_BEFORE_MERGE = 32
 
 
 class Snapshot:
@@ -101,8 +104,7 @@ class Change(Snapshot):
         """Make `rows` the content of the given partitions, emptying those that get no rows."""
         if not partitions and self.has(table):
             return
-        replaced = set(_in_partitions(self._folders(table), partitions))
-        kept = [folder for folder in self._folders(table) if folder not in replaced]
+        kept = self._folders_outside(table, partitions)
         self._write(table, rows.where(F.col(split_by).isin([str(value) for value in partitions])), split_by, kept)
 
     def drop(self, *tables: str) -> None:
@@ -115,6 +117,19 @@ class Change(Snapshot):
         rows, split_by = self.read(table), self._state["tables"][table]["split_by"]
         self.replace(table, rows if split_by else rows.hint("rebalance"), split_by)
 
+    def is_crowded(self, table: str) -> bool:
+        return len(self._folders(table)) > WRITES_BEFORE_MERGE
+
+    def crowded_partitions(self, table: str) -> list[str]:
+        writes = Counter(map(_partition_of, self._folders(table)))
+        return [partition for partition, count in writes.items() if count > WRITES_BEFORE_MERGE]
+
+    def merge_crowded(self, table: str, rows: DataFrame | None = None) -> None:
+        """Compact only the crowded partitions of a split table. `rows` may stand in for what they hold."""
+        if crowded := self.crowded_partitions(table):
+            rows = self.read(table, crowded) if rows is None else rows
+            self._write(table, rows, self._state["tables"][table]["split_by"], self._folders_outside(table, crowded))
+
     def read_added(self, table: str) -> DataFrame:
         """The rows that the last write to the table added."""
         return self._read(table, [f"{self._home(table)}/{folder}" for folder in self._added[table]])
@@ -122,6 +137,10 @@ class Change(Snapshot):
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if self.has(table) else []
 
+    def _folders_outside(self, table: str, partitions: Collection) -> list[str]:
+        inside = set(_in_partitions(self._folders(table), partitions))
+        return [folder for folder in self._folders(table) if folder not in inside]
+
     def _write(
         self, table: str, rows: DataFrame, split_by: str | None, kept: list[str], clustered: bool = False
     ) -> None:
@@ -185,6 +204,15 @@ class Store(Snapshot):
         return unused
 
 
+def partitions_in(rows: DataFrame, split_by: Column | str) -> list:
+    """The partitions that `rows` fall in, such as their days."""
+    return [value for (value,) in rows.select(split_by).distinct().collect()]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _in_partitions(folders: list[str], partitions: Collection) -> list[str]:
     values = {str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in values]
+    return [folder for folder in folders if _partition_of(folder) in values]

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sums
-from funnelworks.functions.times import seconds, time_slot
+from funnelworks.functions.times import day_of_slot, seconds, time_slot
 from funnelworks.operators.skew import key_list
 from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS
-from funnelworks.sources.store import Change, Snapshot
+from funnelworks.sources.store import Change, Snapshot, partitions_in
 from funnelworks.streaming.job import StreamJob
 from funnelworks.terms import CHECKOUT_EVENT, DEVICE
 
 GRACE_SECONDS = 1800
 
 DEVICE_SLOT = (DEVICE, "slot")
-ABANDONED = KeyedTable("abandoned_checkouts", key=(*DEVICE_SLOT, "checkout_at"))
+ABANDONED = KeyedTable("abandoned_checkouts", key=(*DEVICE_SLOT, "day", "checkout_at"), split_by="day")
 BOOKING_SLOTS = "booking_slots"
 
 
@@ -29,6 +29,7 @@ class AbandonedCheckouts(StreamJob):
     Time is cut into slots as long as the grace period. A checkout is settled exactly if the last
     booking of its own slot, or the first of the next, falls in its grace period. So two moments per
     device and slot are all that is kept of the bookings, and no checkout is paired with each of them.
+    Both tables are split by day, and a batch opens only the days that it touches.
     """
 
     feeds = (APP_EVENTS,)
@@ -44,23 +45,28 @@ class AbandonedCheckouts(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         batch, is_booking = materialize(batch, "checkout-events"), self.funnel.business.is_booking()
         new_bookings = _booking_slots(batch.where(is_booking))
-        checkouts = batch.where(~is_booking).selectExpr(
-            *DEVICE_SLOT, "event_datetime AS checkout_at", "1L AS checkout_rows"
+        checkouts = _with_day(batch.where(~is_booking)).selectExpr(
+            *DEVICE_SLOT, "day", "event_datetime AS checkout_at", "1L AS checkout_rows"
         )
-        change.append(BOOKING_SLOTS, new_bookings)
+        change.append(BOOKING_SLOTS, _with_day(new_bookings), split_by="day")
+        change.merge_crowded(BOOKING_SLOTS)
         if not change.has(ABANDONED.name):
             ABANDONED.upsert(change, _unsettled(checkouts, change.read(BOOKING_SLOTS)))
             return
 
-        is_recent = F.col("slot") >= F.lit(batch.agg(F.min("slot") - 1).first()[0])
         touched = key_list(checkouts.select(*DEVICE_SLOT).union(new_bookings.select(*DEVICE_SLOT)))
-        listed = ABANDONED.read(change, matching=touched).where(is_recent)
-        bookings = change.read(BOOKING_SLOTS).where(is_recent).join(touched, list(DEVICE_SLOT), "semi")
+        days = partitions_in(_with_day(touched), "day")
+        listed = ABANDONED.read(change, matching=touched, partitions=days)
+        bookings = change.read(BOOKING_SLOTS, days).join(touched, list(DEVICE_SLOT), "semi")
         ABANDONED.swap(change, before=listed, after=_unsettled(listed.unionByName(checkouts), bookings))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
-        return ABANDONED.read(store).drop("slot")
+        return ABANDONED.read(store).drop("slot", "day")
+
+
+def _with_day(slots: DataFrame) -> DataFrame:
+    return slots.withColumn("day", day_of_slot("slot", GRACE_SECONDS))
 
 
 def _booking_slots(bookings: DataFrame) -> DataFrame:

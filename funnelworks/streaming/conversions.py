@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.times import HOUR, seconds, time_slot, whole_seconds_between
+from funnelworks.functions.times import HOUR, day_of_slot, seconds, time_slot, whole_seconds_between
 from funnelworks.operators.skew import fan_out_join, key_list, null_safe_join
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS
-from funnelworks.sources.store import Change, Snapshot
+from funnelworks.sources.store import Change, Snapshot, partitions_in
 from funnelworks.streaming.job import StreamJob
 from funnelworks.terms import DEVICE
 
@@ -32,6 +32,7 @@ class InstallConversions(StreamJob):
     Either row of a match may come last, however late, so Spark's join of two streams could never
     release its state. The rows are kept in a table instead. They are joined by device and hour, which
     compares a row with few others, and an hour with too many pairs is spread over tasks by their count.
+    The table is split by day, and a batch opens only the days that it touches.
     """
 
     feeds = (INSTALLS, APP_EVENTS)
@@ -45,20 +46,22 @@ class InstallConversions(StreamJob):
         return rows.where(F.col(DEVICE).isNotNull()).withColumn("slot", time_slot(moment, CONVERSION_SECONDS))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
+        slot, day = F.col("slot"), day_of_slot("slot", CONVERSION_SECONDS)
+        batch = batch.distinct().withColumn("day", day)
         if not change.has(SEEN):
-            change.append(SEEN, batch.distinct())
+            change.append(SEEN, batch, split_by="day")
             change.append(CONVERSIONS, self._matches((change.read(SEEN), change.read(SEEN))))
             return
 
-        batch = materialize(batch.distinct(), "new-rows")
-        slot = F.col("slot")
+        batch = materialize(batch, "new-rows")
         nearby = batch.select(DEVICE, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        recent = change.read(SEEN).where(slot >= F.lit(batch.agg(F.min(slot) - 1).first()[0]))
-        known = materialize(recent.join(key_list(nearby), DEVICE_SLOT, "semi"), "known-rows")
+        same_days = change.read(SEEN, partitions_in(nearby, day))
+        known = materialize(same_days.join(key_list(nearby), DEVICE_SLOT, "semi"), "known-rows")
 
-        change.append(SEEN, null_safe_join(batch, known, batch.columns, "anti"))
+        change.append(SEEN, null_safe_join(batch, known, batch.columns, "anti"), split_by="day")
         new = change.read_added(SEEN)
         change.append(CONVERSIONS, self._matches((new, stack(known, new)), (known, new)))
+        change.merge_crowded(SEEN)
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:

@@ -10,7 +10,7 @@ from funnelworks.functions.times import WEEK, day_of, seconds
 from funnelworks.operators.differences import unseen_rows
 from funnelworks.plans.events import EVENT_IDENTITY
 from funnelworks.sources.schemas import APP_EVENTS
-from funnelworks.sources.store import Change, Snapshot
+from funnelworks.sources.store import Change, Snapshot, partitions_in
 from funnelworks.streaming.job import StreamJob
 
 EVENTS = "events"
@@ -40,11 +40,11 @@ class EventDedup(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         timely = batch.where(is_timely()).select(*EVENT_IDENTITY, day_of("event_datetime").alias("date"))
         if change.has(EVENTS):
-            days = [row.date for row in timely.select("date").distinct().collect()]
-            events = unseen_rows(timely, change.read(EVENTS, days))
+            events = unseen_rows(timely, change.read(EVENTS, partitions_in(timely, "date")))
         else:
             events = timely.distinct()
         change.append(EVENTS, events, split_by="date")
+        change.merge_crowded(EVENTS)
         change.append(UNTIMELY_EVENTS, batch.where(~is_timely()))
 
     @staticmethod

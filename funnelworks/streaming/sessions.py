@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from funnelworks.analytics.behaviour import SESSION_GAP_SECONDS
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.functions.times import day_of, seconds
+from funnelworks.functions.times import DAY, seconds, time_slot
 from funnelworks.operators.sessions import merge_sessions
 from funnelworks.operators.skew import key_list
 from funnelworks.scratch import materialize
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.schemas import APP_EVENTS
-from funnelworks.sources.store import Change, Snapshot
+from funnelworks.sources.store import Change, Snapshot, partitions_in
 from funnelworks.streaming.job import StreamJob
 from funnelworks.terms import DEVICE
 
-# Keyed by the end, so that sessions which ended before a batch begins are skipped in the files.
-SESSIONS = KeyedTable("sessions", key=(DEVICE, "session_end"))
+# A session is filed under the day on which it ends, counted from 1970.
+SESSIONS = KeyedTable("sessions", key=(DEVICE, "day", "session_end"), split_by="day")
+# One that crosses several midnights may end any time after its events, so it is filed here, where every batch looks.
+LONG_SESSIONS = 2**31 - 1
 
 
 class AppSessions(StreamJob):
-    """Merges each batch into the stored sessions of its devices. A late event reaches back for its own device only.
+    """Merges each batch into the stored sessions of its devices. A late event opens only the days around it.
 
     Spark's session windows need a watermark, which drops late events and holds back open sessions.
     Here a late event extends a stored session or joins two, and the superseded ones are withdrawn.
@@ -38,25 +40,36 @@ class AppSessions(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         if not change.has(SESSIONS.name):
-            SESSIONS.upsert(change, _merge(batch))
+            SESSIONS.upsert(change, _filed(_merge(batch)))
             return
         new = materialize(_merge(batch), "sessions")
         since = F.min(F.col("session_start") - seconds(SESSION_GAP_SECONDS)).alias("since")
         devices = key_list(new.groupBy(F.col(DEVICE).alias("device")).agg(since))
         within_reach = (F.col(DEVICE) == F.col("device")) & (F.col("session_end") >= F.col("since"))
-        first_day = new.agg(day_of(since)).first()[0]
-        stored = SESSIONS.read(change, devices, within_reach).where(day_of("session_end") >= F.lit(first_day))
-        SESSIONS.swap(change, before=stored, after=_merge(stored.unionByName(new)))
+        stored = SESSIONS.read(change, devices, within_reach, _days_within_reach(new))
+        SESSIONS.swap(change, before=stored, after=_filed(_merge(stored.drop("day").unionByName(new))))
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
-        return SESSIONS.read(store)
+        return SESSIONS.read(store).drop("day")
 
 
 def _merge(spans: DataFrame) -> DataFrame:
     return merge_sessions(spans, DEVICE, SESSION_GAP_SECONDS, ["event_rows"])
 
 
+def _filed(sessions: DataFrame) -> DataFrame:
+    first, last = time_slot("session_start", DAY), time_slot("session_end", DAY)
+    return sessions.withColumn("day", F.when(last - first > 1, LONG_SESSIONS).otherwise(last))
+
+
+def _days_within_reach(sessions: DataFrame) -> list[int]:
+    """Where a stored session that touches one of these can be filed. It may end on the day after it began."""
+    gap = seconds(SESSION_GAP_SECONDS)
+    first, last = time_slot(F.col("session_start") - gap, DAY), time_slot(F.col("session_end") + gap, DAY)
+    return [LONG_SESSIONS, *partitions_in(sessions, F.explode(F.sequence(first, last + 1)))]
+
+
 def stream_app_sessions(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from funnelworks import Store, sizing
 from funnelworks.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
 from funnelworks.session import session_settings
-from funnelworks.sources import keyed
 from funnelworks.sources.keyed import KeyedTable
 from funnelworks.sources.literals import small_frame
 from tests.comparing import assert_same_rows
@@ -96,7 +95,7 @@ def test_replaced_folders_are_kept_and_listed(spark, store):
 
 
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, store, monkeypatch):
-    monkeypatch.setattr(keyed, "BATCHES_BEFORE_REWRITE", 3)
+    monkeypatch.setattr("funnelworks.sources.store.WRITES_BEFORE_MERGE", 3)
     with store.commit() as change:
         PRICES.upsert(change, prices(spark, ("a", 1), ("b", 2), (None, 3)))
     with store.commit() as change:
@@ -113,6 +112,23 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, store, monkeypatc
     assert_same_rows(PRICES.read(store), [("a", None), (None, 0), ("b", 6), ("c", 4), ("d", 5)])
 
 
+def test_only_crowded_partitions_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("funnelworks.sources.store.WRITES_BEFORE_MERGE", 1)
+    latest = KeyedTable("latest", key=("date",), split_by="date")
+    batches = [(FIRST, "a"), (SECOND, "b"), (None, "c")], [(SECOND, "d"), (None, "e")]
+    for rows in batches:
+        with store.commit() as change:
+            latest.upsert(change, dated(spark, *rows))
+            change.append("all", dated(spark, *rows), split_by="date")
+            change.merge_crowded("all")
+    for table in ("all", "latest"):
+        assert len(store.paths(table)) == 3
+        assert [path[-10:] for path in store.paths(table) if "/version=1-" in path] == [str(FIRST)]
+    assert_same_rows(store.read("all"), sum(batches, []))
+    assert store.read("latest").count() == 3
+    assert_same_rows(latest.read(store), [(FIRST, "a"), (SECOND, "d"), (None, "e")])
+
+
 def test_compacting_a_keyed_table_brings_no_superseded_row_back(spark, store):
     with store.commit() as change:
         PRICES.upsert(change, prices(spark, ("a", 1), ("b", 2)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -147,6 +147,30 @@ def test_a_late_event_joins_two_stored_sessions(feed):
     assert_same_rows(result, [("a", at(times[0]), at(times[1]), 3), ("a", at(times[2]), at(times[2]), 2)])
 
 
+def test_a_late_event_finds_a_session_that_ends_on_a_later_day(feed):
+    start = at("2022-11-01 23:10")
+    moments = [str(start + timedelta(minutes=30 * step)) for step in range(200)]
+    visits = {"overnight": moments[:3], "tablet": moments}
+    feed(AppSessions, app_events=[event(device, moment, "search") for device in visits for moment in visits[device]])
+    result = feed(AppSessions, app_events=[event(device, "2022-11-01 22:40", "search") for device in visits])
+    expected = [(device, at("2022-11-01 22:40"), at(times[-1]), len(times) + 1) for device, times in visits.items()]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(("job", "rows_per_day"), [(AppSessions, 2), (AbandonedCheckouts, 1), (InstallConversions, 1)])
+def test_a_late_row_does_not_open_the_days_since(feed, tmp_path, job, rows_per_day):
+    feed(job, **rows_of_a_batch(5))
+    stored = {path: path.read_bytes() for path in (tmp_path / "store" / "versions").rglob("*.parquet")}
+    # Corrupted on purpose for the test, so that the batch fails if it opens any of these files.
+    for path in stored:
+        path.write_bytes(b"unreadable")
+    late, timely = rows_of_a_batch(1), rows_of_a_batch(9)
+    feed(job, **{table: late[table] + timely[table] for table in late})
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert feed(job).count() == 3 * rows_per_day
+
+
 def test_a_booking_settles_checkouts_whenever_it_comes(feed):
     def checkouts(*times):
         return [event("a", f"2022-11-01 {time}", "checkout_start") for time in times]

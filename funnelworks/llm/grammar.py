@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache, reduce
 
-Role = IntEnum("Role", "WORD INSULT HARM TARGET NEGATION REPORT QUOTE PAUSE STOP MATCH", start=0)
+Role = IntEnum("Role", "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER QUOTE PAUSE STOP MATCH", start=0)
 
 # The words and signs that play each role, in English, German, French and Spanish. Further insults are learned.
 VOCABULARY = {
@@ -28,13 +28,16 @@ VOCABULARY = {
         erschieße erschießen töte töten umbringen
         égorger frapper tue tuer
         apuñalar golpear matar mataré mato""",
-    Role.TARGET: "you your yourself  dich dir du euch  te toi tu vous  eres ti tú usted ustedes",
+    Role.TARGET: "you your yourself  dir du  toi tu  eres ti tú usted ustedes",
+    # The targets that can stand before the verb whose victim they are, as in "te tuer".
+    Role.OBJECT: "dich euch  te vous",
     Role.NEGATION: """
         ain aren cannot didn doesn don isn never no nobody not wasn weren won wouldn
         kein keine keinen nicht nie niemals  aucun jamais ne pas  jamás nadie nunca""",
     Role.REPORT: """
         called claimed quoted reported said says testified wrote
         behauptete nannte sagte schrieb  affirmé déclaré dit écrit  afirmó dijo escribió llamó""",
+    Role.SPEAKER: "i we  ich",
     Role.QUOTE: '" “ ” „ « »',
     Role.PAUSE: ", : but aber sondern mais pero sino",
     Role.STOP: ". ! ? ; …",
@@ -73,12 +76,16 @@ def _insult(state: None, role: Role) -> tuple[None, Role, Factors]:
 
 
 def _threat(state: tuple | None, role: Role) -> tuple[tuple | None, Role, Factors]:
-    """A verb of harm and a target close together, in either order. The state is the one awaited, and for how long."""
+    """A verb of harm close before a target or close after an object, so "you can kill the process" is no threat.
+
+    The state is the role that is awaited, and for how long. An object is passed on as a target.
+    """
     awaited, gap = state or (None, 0)
-    if role == awaited:
+    written = Role.TARGET if role == Role.OBJECT else role
+    if written == awaited:
         return None, Role.MATCH, frozenset({"threat"})
-    if role in (Role.HARM, Role.TARGET):
-        return (Role.TARGET if role == Role.HARM else Role.HARM, THREAT_GAP), role, NEUTRAL
+    if role in (Role.HARM, Role.OBJECT):
+        return (Role.TARGET if role == Role.HARM else Role.HARM, THREAT_GAP), written, NEUTRAL
     return (awaited, gap - 1) if gap and role != Role.PAUSE else None, role, NEUTRAL
 
 
@@ -93,12 +100,14 @@ def _scope(opener: Role, gap: int, factor: str, closers: tuple[Role, ...] = ())
 
 
 def _reported(state: str, role: Role) -> tuple[str, Role, Factors]:
-    """Speech is another's after a verb of reporting, and between quotation marks."""
+    """Speech is another's between quotation marks, and after a verb of reporting unless it is as in "I said"."""
     if role == Role.QUOTE:
         return "own" if state == "quoted" else "quoted", role, NEUTRAL
+    if state in ("quoted", "indirect"):
+        return state, role, frozenset({"reported"}) if role == Role.MATCH else NEUTRAL
     if role == Role.REPORT and state == "own":
         return "indirect", role, NEUTRAL
-    return state, role, frozenset({"reported"}) if role == Role.MATCH and state != "own" else NEUTRAL
+    return "first person" if role == Role.SPEAKER else "own", role, NEUTRAL
 
 
 CASCADE = (
@@ -114,13 +123,16 @@ class Machine:
     """A transducer's reachable states as a table. Its `patterns` are the distinct weights of the arcs that match."""
 
     def __init__(self, transducer: Transducer) -> None:
-        states, rows = [transducer.start], []
+        states, numbers, rows = [transducer.start], {transducer.start: 0}, []
         for state in states:
             rows.append([transducer.step(state, role) for role in Role if role != Role.MATCH])
-            states += [target for target in dict.fromkeys(arc[0] for arc in rows[-1]) if target not in states]
+            for target, _, _ in rows[-1]:
+                if target not in numbers:
+                    numbers[target] = len(states)
+                    states.append(target)
         self.patterns = sorted({factors for row in rows for _, _, factors in row if factors}, key=sorted)
         self._arcs = [
-            [(states.index(target), self.patterns.index(factors) if factors else None) for target, _, factors in row]
+            [(numbers[target], self.patterns.index(factors) if factors else None) for target, _, factors in row]
             for row in rows
         ]
 

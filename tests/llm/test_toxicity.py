@@ -30,6 +30,10 @@ LABELS = "doc_id long, toxic int"
         ("I will kill you", [{"threat"}]),
         ("I would never hurt you", [{"threat", "negated"}]),
         ("Kill the process and restart it", []),
+        ("You can kill the process", []),
+        ("I said you are an idiot", [{"insult", "aimed"}]),
+        ("I know she said you are an idiot", [{"insult", "aimed", "reported"}]),
+        ("Ich töte dich", [{"threat"}]),
         ("Je vais te tuer", [{"threat", "aimed"}]),
         ("Du bist kein Trottel", [{"insult", "aimed", "negated"}]),
         ("An idiotypic antibody", []),

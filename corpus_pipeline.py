@@ -8,6 +8,7 @@ counts as empty, of repeated rows one stays, a null id loses every tie, and no r
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from funnelworks.llm.near_copies import drop_near_copies
 from funnelworks.llm.queries import THRESHOLD, encoded_with_digests, read_table, toxicity_scorer
 from funnelworks.scratch import shared_folder, short_lived_scratch
 from funnelworks.session import build_session
-from funnelworks.sources.folders import TemporaryFolder
+from funnelworks.sources.folders import Folder, TemporaryFolder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,12 +73,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result as `<out_dir>/<stage>`, and return how many documents each has.
+
+    A result takes its name only when it is whole, and a stage whose result exists is skipped. So a stopped run goes on
+    from the stage that it was in. Other documents need another `out_dir`.
+    """
+    docs, home, counts = read_table(spark, sf_dir, "documents"), Folder(spark, out_dir), {}
+    for name, stage in STAGES:
+        if not home.child(name).exists():
+            draft = home.child(f"unfinished-{name}-{uuid.uuid4().hex[:8]}")
+            with short_lived_scratch():
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.rename(name)
+        docs = spark.read.parquet(home.child(name).path)
+        counts[name] = docs.count()
+    return counts
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("--out", required=True, help="new folder for the encoded documents")
+    parser.add_argument("--out", required=True, help="folder for each stage's result; name it again to resume")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.out)
+    for name, count in run_resumable(build_session(), options.data, options.out).items():
+        print(f"{options.out}/{name}: {count} documents")
 
 
 if __name__ == "__main__":

@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, in compressed files that a trainer can read from any position.
 
-The stream is cut into files between documents, and the manifest gives each file's `start` in it. A file holds, in
-little-endian order:
+The stream is cut into files between documents, and the manifest gives each file's `start` in it and the CRC-32 of its
+ids. A file holds, in little-endian order:
 
     blocks        the ids, coded as `pfor` describes; a block may span documents
     block index   the offset of every block and of the end of the last, i64
@@ -12,6 +12,7 @@ little-endian order:
 from __future__ import annotations
 
 import struct
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -32,6 +33,7 @@ from funnelworks.sources.folders import Folder
 MAGIC = b"FWPFOR01"
 FOOTER = struct.Struct("<qq8s")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<i8")])
+MANIFEST_ENTRY = "file string, documents long, tokens long, bytes long, crc32 long"
 
 WRITE_SLICE_BYTES = 4 << 20
 # A file ends between two slices of text, so this bounds how far it can overshoot its size.
@@ -70,7 +72,7 @@ def write_token_files(
 
     ordered = KeyedRows(docs).texts().select("key.*", "text").orderBy(F.asc_nulls_last("id"), "tag")
     texts = ordered.select(F.col("id").alias("doc_id"), valid_text("text").alias("text"))
-    written = sorted(map_batches(texts, write_range, "file string, documents long, tokens long, bytes long").collect())
+    written = sorted(map_batches(texts, write_range, MANIFEST_ENTRY).collect())
     starts = offsets_of([entry.tokens for entry in written]).tolist()
     files.commit(folder, [{**entry.asDict(), "start": start} for entry, start in zip(written, starts)])
 
@@ -78,17 +80,18 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
     """One row per stored document: `doc_id`, its `start` in the stream, `n_tokens` and `ids`.
 
-    With `as_bytes` the ids are one binary of little-endian 32-bit numbers instead of an array.
+    With `as_bytes` the ids are one binary of little-endian 32-bit numbers instead of an array. Reading fails at the
+    end of a file whose ids are not those that were written.
     """
     source = Folder(spark, path).uri()
 
     def read(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_file(source, entry["file"]) as stream:
-                yield from _documents(TokenFile(stream), entry["start"], as_bytes)
+                yield from _documents(TokenFile(stream), entry, as_bytes)
 
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
-    return map_batches(files.committed_files(spark, path, "file string, start long"), read, schema)
+    return map_batches(files.committed_files(spark, path, "file string, start long, crc32 long"), read, schema)
 
 
 class TokenFile:
@@ -115,7 +118,7 @@ def _write_file(
     stream: pa.NativeFile, parts: Iterator[tuple[np.ndarray, np.ndarray]], percentile: float, file_tokens: int
 ) -> dict[str, int]:
     """Takes parts until the file is full or they run out."""
-    block_sizes, tables, waiting, tokens = [], [], np.empty(0, np.uint32), 0
+    block_sizes, tables, waiting, tokens, checksum = [], [], np.empty(0, np.uint32), 0, 0
 
     def write_blocks(ids: np.ndarray) -> None:
         data, offsets = pfor.pack(ids, percentile)
@@ -124,7 +127,7 @@ def _write_file(
 
     for documents, ids in parts:
         tables.append(documents)
-        tokens += len(ids)
+        tokens, checksum = tokens + len(ids), zlib.crc32(ids, checksum)
         whole, waiting = np.split(np.concatenate([waiting, ids]), [len(waiting) + len(ids) - tokens % pfor.BLOCK])
         write_blocks(whole)
         if tokens >= file_tokens:
@@ -133,20 +136,22 @@ def _write_file(
 
     index, table = offsets_of(np.concatenate(block_sizes)).astype("<i8"), np.concatenate(tables)
     stream.write(index.tobytes() + table.tobytes() + FOOTER.pack(len(index) - 1, len(table), MAGIC))
-    return {"documents": len(table), "tokens": tokens, "bytes": stream.tell()}
+    return {"documents": len(table), "tokens": tokens, "bytes": stream.tell(), "crc32": checksum}
 
 
-def _documents(file: TokenFile, start: int, as_bytes: bool) -> Batches:
-    bounds = offsets_of(file.documents["n_tokens"])
+def _documents(file: TokenFile, entry: dict, as_bytes: bool) -> Batches:
+    bounds, checksum = offsets_of(file.documents["n_tokens"]), 0
     for rows in slices(file.documents["n_tokens"], READ_SLICE_IDS):
         documents, ids = file.documents[rows], file.ids(bounds[rows.start], bounds[rows.stop])
-        offsets = offsets_of(documents["n_tokens"])
+        offsets, checksum = offsets_of(documents["n_tokens"]), zlib.crc32(ids, checksum)
         packed = cut(ids, (4 * offsets).astype(np.int32), pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["unnamed"].copy()),
-                "start": start + bounds[rows],
+                "start": entry["start"] + bounds[rows],
                 "n_tokens": np.diff(offsets),
                 "ids": packed if as_bytes else list_array(ids.view(np.int32), offsets),
             }
         )
+    if checksum != entry["crc32"]:
+        raise ValueError(f"the ids of {entry['file']} do not have the checksum that the manifest lists")

@@ -165,6 +165,17 @@ def test_odd_rows_are_all_stored_with_null_ids_last(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_flipped_bit_in_a_token_file_is_noticed(spark, tmp_path: Path):
+    write_token_files(documents(spark, [(1, prose(200, 1))]), str(tmp_path), tokenizer_path(WORD_BPE), end_id=1)
+    (file,) = tmp_path.glob("*.pfor")
+    # Corrupted on purpose for the test: one bit of the first block's packed ids.
+    content = bytearray(file.read_bytes())
+    content[pfor.HEADER.itemsize] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="do not have the checksum"):
+        read_token_files(spark, str(tmp_path)).collect()
+
+
 def test_a_cut_token_file_is_refused(tmp_path: Path):
     # Made up for the test: a file that ends before its footer.
     (tmp_path / "cut.pfor").write_bytes(bytes(100) + token_files.MAGIC[:4])

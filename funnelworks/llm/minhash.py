@@ -52,6 +52,10 @@ class MinHash:
                 sets.append(shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])])
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        sets = self.shingle_sets(texts)
+        return list_array(np.concatenate(sets).view(np.int64), offsets_of([len(shingles) for shingles in sets]))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each set's size, a 128-bit fingerprint (null if empty), a byte of each minimum, and its bands' keys."""
         sets = self.shingle_sets(texts)

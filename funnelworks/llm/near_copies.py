@@ -1,7 +1,8 @@
 """Near-duplicate detection by MinHash.
 
 1. One pass sketches every text. Rows with equal shingle sets become one node.
-2. Nodes that share a band and pass signature verification are tied into clusters of candidates.
+2. Nodes that share a band and pass signature verification are tied into clusters of candidates. All nodes of a
+   band too large for one task are candidates.
 3. Within each cluster, links are confirmed on the full sets, and their components are the groups of near copies.
 
 Steps 2 and 3 both use `spanning` instead of listing pairs, and `stars` for the components.
@@ -9,6 +10,8 @@ Steps 2 and 3 both use `spanning` instead of listing pairs, and `stars` for the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +75,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _candidate_clusters(nodes: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     members = nodes.selectExpr("explode(buckets) AS group", "node", "1L AS weight")
     signatures = nodes.selectExpr("node", "signature AS payload")
-    linked = Linker(signatures, minhash.by_signature, block_nodes).components(members)
+    linked = Linker(signatures, minhash.by_signature, block_nodes).candidates(members)
     return linked.union(linked.selectExpr("component AS node", "component").distinct())
 
 
@@ -80,8 +83,32 @@ def _confirmed_groups(candidates: DataFrame, minhash: MinHash, block_nodes: int)
     # A block must have room for several texts, however long they are.
     weight = F.greatest(F.least("n_shingles", F.lit(BLOCK_SHINGLES // 4)), F.lit(BLOCK_SHINGLES // block_nodes))
     columns = F.col("component").alias("group"), "node", weight.alias("weight"), valid_text("text").alias("payload")
-    stored = materialize(candidates.select(*columns, "signature"), "candidates")
+    stored = materialize(candidates.select(*columns, "n_shingles", "signature"), "candidates")
     part = max(minhash.bands * minhash.rows // SORT_ORDERS, 1)
     keys = F.array(*(F.substring("signature", 1 + order * part, part) for order in range(SORT_ORDERS)))
     linker = Linker(stored.select("node", "payload"), minhash.by_full_sets, BLOCK_SHINGLES)
-    return linker.components(stored.select("group", "node", "weight"), stored.select("node", keys.alias("keys")))
+    members, sort_keys = stored.select("group", "node", "weight"), stored.select("node", keys.alias("keys"))
+    return linker.components(members, sort_keys, partial(_sieve, stored, minhash))
+
+
+def _sieve(candidates: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
+    """Rules out pairs by each member's `own` shingles, those that no other member of its cluster has.
+
+    They count in every union and in no intersection. A member with too many can match nobody. Of a matching pair,
+    the one with fewer would also match a partner with just as many, and such members are the core. So pages of one
+    template, which are all alike but no copies, are not compared with each other.
+    """
+    texts = candidates.join(members, "node", "semi")
+    shingles = F.explode(map_text("payload", minhash.shingle_lists, "array<long>")).alias("shingle")
+    own = (
+        texts.select("group", "node", shingles)
+        .groupBy("group", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    sized = members.join(candidates.select("node", "n_shingles"), "node").join(own, "node", "left").fillna({"own": 0})
+    size, best_overlap = F.col("n_shingles"), 100 * (F.col("n_shingles") - F.col("own"))
+    is_core = best_overlap >= minhash.percent * (size + F.col("own"))
+    return sized.where(best_overlap >= minhash.percent * size).select(*members.columns, is_core.alias("is_core"))

@@ -5,9 +5,10 @@ member. Most groups are one tile. A larger one is cut into blocks, and connected
 
 1. Each block also gets the group's smallest node, the hub. This is enough where all members are alike.
 2. The members are sorted so that similar ones come together, and runs of them are tiles. This follows chains of edits.
-3. Members that are still apart from the group's first component meet every block, so that no link is lost.
+3. A sieve sets aside the members that can match nobody, and marks a core, of which every match has a member. The
+   core, or those still apart from the group's first component if they are fewer, meet every block. So no link is lost.
 
-Only the last step grows faster than the group, and only with the number of members that are still apart.
+Only the last step grows faster than the group, and only if both these kinds of members are many.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from funnelworks.sizing import shuffle_partitions
 
 # Given a tile's payloads, a test of which of some `others` a member matches; all are places in the tile.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given all members of some groups, those that may match another, with `is_core`.
+Sieve = Callable[[DataFrame], DataFrame]
 
 
 class Linker:
@@ -38,7 +41,11 @@ class Linker:
         self._payloads, self._matcher, self._block_weight = payloads, matcher, block_weight
         self._partitions = shuffle_partitions(payloads.sparkSession)
 
-    def components(self, members: DataFrame, sort_keys: DataFrame | None = None) -> DataFrame:
+    def candidates(self, members: DataFrame) -> DataFrame:
+        """Like `components`, but a group of several blocks is taken whole, for a stricter test to take apart."""
+        return components(self._within_blocks(members).select("node", F.coalesce("hub", "root")))
+
+    def components(self, members: DataFrame, sort_keys: DataFrame, sieve: Sieve) -> DataFrame:
         """The `stars.components` of the members `(group, node, weight)`.
 
         `sort_keys` gives each `node` an array `keys`, with one key for each order of step 2.
@@ -50,15 +57,15 @@ class Linker:
             return components(links)
 
         of_cut_groups = of_cut_groups.select("group", "node", "weight")
-        if sort_keys is not None:
-            links = links.union(self._among_neighbours(of_cut_groups.join(sort_keys, "node")))
-        found = components(links)
+        found = components(links.union(self._among_neighbours(of_cut_groups.join(sort_keys, "node"))))
         placed = of_cut_groups.join(found, "node", "left").withColumn("known", F.coalesce("component", "node"))
-        placed = materialize(with_totals(placed, "group", spread_by="node", first=F.min("known")), "members")
-        if placed.where("known != first").isEmpty():
+        ends = {"first": F.min("known"), "last": F.max("known")}
+        unsettled = with_totals(placed, "group", spread_by="node", having="first < last", **ends)
+        unsettled = materialize(unsettled, "members")
+        if unsettled.isEmpty():
             return found
 
-        merged = components(self._across_blocks(placed))
+        merged = components(self._across_blocks(materialize(sieve(unsettled), "sieved")))
         renamed = salted_join(found, merged.toDF("component", "merged"), ["component"])
         return merged.union(renamed.select("node", F.coalesce("merged", "component")))
 
@@ -91,15 +98,20 @@ class Linker:
         return self._connect(runs, in_runs).select("known", "root")
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
-        """Deals those `apart` from the first component into the first blocks, and pairs these with all others."""
-        apart = F.ceil(F.expr("sum(if(known != first, weight, 0))") / self._block_weight)
-        joined = F.ceil(F.expr("sum(if(known = first, weight, 0))") / self._block_weight)
-        groups = with_totals(members, "group", spread_by="node", having="apart > 0", apart=apart, joined=joined)
-        block = "if(known = first, apart + pmod(xxhash64(node), joined), pmod(xxhash64(node), apart))"
-        partners = "sequence(0, apart + if(known = first, 0, joined) - 1)"
+        """Deals those apart or the core, whichever is lighter, into the `front` blocks, which meet all others."""
+        kinds = {"apart": "known != first", "joined": "known = first", "core": "is_core", "fringe": "NOT is_core"}
+        blocks = {kind: F.ceil(F.expr(f"sum(if({kinds[kind]}, weight, 0))") / self._block_weight) for kind in kinds}
+        groups = with_totals(members, "group", spread_by="node", having="least(apart, core) > 0", **blocks).selectExpr(
+            "*",
+            "if(apart <= core, known != first, is_core) AS in_front",
+            "least(apart, core) AS front",
+            "if(apart <= core, joined, fringe) AS rest",
+        )
+        block = "if(in_front, pmod(xxhash64(node), front), front + pmod(xxhash64(node), rest))"
+        partners = "sequence(0, front + if(in_front, rest, 0) - 1)"
         placed = (
             groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
-            .where("other != block")
+            .where("other != block OR front + rest = 1")
             .selectExpr("group", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "node", "known")
         )
         return self._connect(self._by_tile(placed)).select("known", "root")

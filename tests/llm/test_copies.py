@@ -167,3 +167,21 @@ def test_identical_rows_get_keys_of_their_own_however_they_are_partitioned(spark
     rows = spark.range(5000).selectExpr("if(id < 2500, 1, NULL) AS doc_id", "'same' AS text")
     keys = bag(KeyedRows(rows).rows.select("key"))
     assert len(keys) == 5000 and keys == bag(KeyedRows(rows.repartition(5)).rows.select("key"))
+
+
+@pytest.mark.parametrize("with_core", [False, True])
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch, with_core):
+    # Beside the template's 196 shingles, two pages reach 80% if they have at most 49 of their own together.
+    own_words = [(30, 45, 70)[doc_id % 3] for doc_id in range(120)] + [10] * with_core
+    rows = [(doc_id, f"{prose(200, 999)} {prose(count, doc_id)}") for doc_id, count in enumerate(own_words)]
+    by_tile, tile_rows = Linker._by_tile, []
+
+    def counting(linker, placed):
+        tile_rows.append(placed.count())
+        return by_tile(linker, placed)
+
+    monkeypatch.setattr(Linker, "_by_tile", counting)
+    found = find_near_copies(documents(spark, rows), block_nodes=5).orderBy("doc_id").collect()
+    expected = [0 if with_core and count <= 30 else doc_id for doc_id, count in enumerate(own_words)]
+    assert [row.component_id for row in found] == expected
+    assert tile_rows[-1] < len(rows)

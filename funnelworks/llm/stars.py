@@ -14,6 +14,7 @@ from funnelworks.scratch import materialize
 from funnelworks.sizing import stored_bytes
 
 # The graph is far smaller than the corpus that the session's partitions were chosen for, and is written many times.
+# So it is shuffled into few files; coalescing would give one task the hash tables of all those partitions.
 LEAST_FILE_BYTES = 1 << 20
 
 
@@ -25,8 +26,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     edges = materialize(edges.distinct(), "edges")
     files = 1 + stored_bytes(edges) // LEAST_FILE_BYTES
-    while not (inner := materialize(_inner_nodes(edges).coalesce(files), "inner-nodes")).isEmpty():
-        edges = materialize(_small_star(_large_star(edges, inner)).coalesce(files), "edges")
+    while not (inner := materialize(_inner_nodes(edges).repartition(files), "inner-nodes")).isEmpty():
+        edges = materialize(_small_star(_large_star(edges, inner)).repartition(files), "edges")
     return edges.toDF("node", "component")
 
 

@@ -1,18 +1,21 @@
 """Each corpus operator applied to a folder of tables, with the settings that the corpus is prepared with.
 
-The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and
-`pages` (page_id, url, html), each as `<name>.parquet`. Queries that write files put them in scratch space, and
-report what they read back.
+The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text), `pages`
+(page_id, url, html) and `embeddings` (vec_id, embedding, label), each as `<name>.parquet`. Queries that write files
+put them in scratch space, and report what they read back.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm import bpe
 from funnelworks.llm.contamination import find_contamination
 from funnelworks.llm.exact_copies import find_exact_copies
+from funnelworks.llm.groups import with_totals
 from funnelworks.llm.minhash import MinHash
 from funnelworks.llm.near_copies import find_near_copies
 from funnelworks.llm.pretokens import tokenizer_path
@@ -22,8 +25,9 @@ from funnelworks.llm.token_counts import count_tokens
 from funnelworks.llm.token_files import read_token_files, write_token_files
 from funnelworks.llm.toxicity import ToxicityScorer
 from funnelworks.llm.training import in_fold
+from funnelworks.llm.vector_codes import ProductQuantizer
 from funnelworks.llm.warc import read_archives, write_archives
-from funnelworks.scratch import scratch_path
+from funnelworks.scratch import materialize, scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -107,6 +111,22 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path, as_bytes=True).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight indexes into codebooks of 16 entries, with its own error and that of its whole label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    codes = materialize(quantizer.encode(embeddings, label="string"), "codes")
+    labelled = codes.withColumn("label", F.coalesce(F.concat(F.lit("="), "label"), F.lit("none")))
+    codebooks = ",".join(map(str, quantizer.codebooks.flat))
+    return with_totals(labelled, "label", spread_by="vec_id", label_error=F.try_sum("error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(codebooks.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def toxicity_scorer(spark: SparkSession, data_dir: str) -> ToxicityScorer:
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
     return ToxicityScorer.fit(read_table(spark, data_dir, "documents"), labels)

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.shipping import ship_library
@@ -25,18 +25,23 @@ def range_borders(sizes: DataFrame, range_bytes: int, least_ranges: int) -> np.n
     candidates = CANDIDATES_PER_RANGE * max(least_ranges, math.ceil(total / range_bytes))
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 52)) / (1 << 52)
     drawn = sizes.where(draw < F.col("size") * (candidates / total)).select("key").toArrow()
-    return np.sort(_keys(drawn["key"].combine_chunks()))[CANDIDATES_PER_RANGE::CANDIDATES_PER_RANGE]
+    return np.sort(as_borders(drawn["key"].combine_chunks()))[CANDIDATES_PER_RANGE::CANDIDATES_PER_RANGE]
 
 
-def into_ranges(rows: DataFrame, borders: np.ndarray) -> DataFrame:
-    """The rows with the number of their key's `range`, each range in a partition of its own."""
-    ship_library(rows.sparkSession)
+def borders_up_to(borders: np.ndarray, inclusive: bool = True) -> Column:
+    """How many borders come before a row's `key`; if `inclusive`, one that equals it too."""
+    ship_library(SparkSession.active())
+
+    def count(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, as_borders(keys), "right" if inclusive else "left"), pa.int32())
 
-    def range_of(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, _keys(keys), "right"), pa.int32())
+    return F.arrow_udf(count, "int")("key")
 
-    return rows.withColumn("range", F.arrow_udf(range_of, "int")("key")).repartitionById(len(borders) + 1, "range")
+
+def into_ranges(rows: DataFrame, borders: np.ndarray) -> DataFrame:
+    """The rows with the number of their key's `range`, each range in a partition of its own."""
+    return rows.withColumn("range", borders_up_to(borders)).repartitionById(len(borders) + 1, "range")
 
 
-def _keys(keys: pa.StructArray) -> np.ndarray:
+def as_borders(keys: pa.StructArray) -> np.ndarray:
     return np.rec.fromarrays([keys.field("unnamed"), keys.field("id").fill_null(0), keys.field("tag")], KEY)

@@ -8,13 +8,15 @@ layer turns the two into one probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from funnelworks.llm.arrays import offsets_of, ranges
 from funnelworks.llm.texts import bytes_of
-from funnelworks.llm.training import Weights, descend, sigmoid
+from funnelworks.llm.training import Weights, sigmoid
 
 EMBEDDING, WIDTH, FILTERS, HIDDEN = 6, 5, 24, 16
 STRIDE = 256
@@ -22,8 +24,6 @@ CHUNK = STRIDE + WIDTH - 1
 # Fills up a text that is shorter than a chunk. UTF-8 never uses this byte.
 PADDING = 0xFF
 CHUNKS_AT_ONCE = 32
-BATCH_TEXTS = 32
-WEIGHT_DECAY = 1e-4
 
 
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +42,7 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def probabilities(weights: Weights, texts: pa.Array) -> np.ndarray:
     chunks, bounds = chunks_of(texts)
-    parts = np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
-    pooled = np.concatenate([(weights["filters"] @ _windows(weights, part)).max(2) for part in parts])
+    pooled = np.concatenate([responses.max(2) for responses in _responses(weights, chunks)])
     return _head(weights, pooled.astype(np.float64), bounds)[-1]
 
 
@@ -62,24 +61,9 @@ def initial_weights(seed: int) -> Weights:
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def train(chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Weights:
-    random, counts = np.random.default_rng(seed), np.diff(bounds)
-
-    def on_a_batch(weights: Weights) -> Weights:
-        drawn = random.integers(len(labels), size=BATCH_TEXTS)
-        rows = ranges(bounds[drawn], counts[drawn])
-        found = gradients(weights, chunks[rows], offsets_of(counts[drawn]), labels[drawn])
-        return {name: gradient + WEIGHT_DECAY * weights[name] for name, gradient in found.items()}
-
-    return descend(initial_weights(seed), on_a_batch, steps if len(labels) else 0, rate=0.01)
-
-
 def gradients(weights: Weights, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy. It reaches only the windows that won a maximum."""
-    windows = _windows(weights, chunks)
-    responses = weights["filters"] @ windows
-    rows, winners = np.arange(len(chunks))[:, None], responses.argmax(2)
-    pooled = responses[rows, np.arange(FILTERS), winners]
+    winners, pooled = map(np.concatenate, zip(*map(_strongest, _responses(weights, chunks))))
     traits, hidden, predicted = _head(weights, pooled, bounds)
 
     by_logit = (predicted - labels) / len(labels)
@@ -91,7 +75,7 @@ def gradients(weights: Weights, chunks: np.ndarray, bounds: np.ndarray, labels:
     tied_peaks = np.add.reduceat(is_peak, bounds[:-1])
     by_pooled = (by_mean / counts[:, None])[owners] + is_peak * (by_peak / tied_peaks)[owners]
 
-    winning_bytes = sliding_window_view(chunks, WIDTH, axis=1)[rows, winners]
+    winning_bytes = sliding_window_view(chunks, WIDTH, axis=1)[np.arange(len(chunks))[:, None], winners]
     taps = winning_bytes + 256 * np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH)
     by_tap = np.bincount(taps.ravel(), np.repeat(by_pooled, WIDTH), FILTERS * WIDTH * 256).reshape(-1, 256)
     return {
@@ -105,6 +89,18 @@ def gradients(weights: Weights, chunks: np.ndarray, bounds: np.ndarray, labels:
     }
 
 
+def _responses(weights: Weights, chunks: np.ndarray) -> Iterator[np.ndarray]:
+    """Each filter's response at each position, for a few chunks at a time: they take 200 times the text."""
+    for first in range(0, len(chunks), CHUNKS_AT_ONCE):
+        yield weights["filters"] @ _windows(weights, chunks[first : first + CHUNKS_AT_ONCE])
+
+
+def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per chunk and filter, the position and the size of the strongest response."""
+    winners = responses.argmax(2)
+    return winners, np.take_along_axis(responses, winners[..., None], 2)[..., 0]
+
+
 def _windows(weights: Weights, chunks: np.ndarray) -> np.ndarray:
     """Per chunk, a column for each position with the embeddings of the WIDTH bytes from there on."""
     embedded = weights["embedding"].T.copy().take(chunks, axis=1)

@@ -1,19 +1,33 @@
-"""A quality classifier that reads raw bytes, so that it needs neither a tokenizer nor a language."""
+"""A quality classifier that reads raw bytes, so that it needs neither a tokenizer nor a language.
+
+It learns from whole texts, which stay on the executors. The labelled texts are dealt into shards. In each round, one
+task per shard follows the gradients of its own texts for some steps, and the results are averaged (McMahan and
+others, "Communication-efficient learning of deep networks from decentralized data", 2017). Only weights travel.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelworks.llm import byte_network
-from funnelworks.llm.arrays import offsets_of, ranges
+from funnelworks.llm.arrays import list_parts, offsets_of, ranges
 from funnelworks.llm.rows import texts_of
-from funnelworks.llm.texts import bytes_of, cut
-from funnelworks.llm.training import Weights, labelled_sample
-from funnelworks.llm.workers import map_text
+from funnelworks.llm.training import Descent, Weights, labelled_sample
+from funnelworks.llm.workers import Batches, map_batches, map_text
+from funnelworks.scratch import materialize, pin_partitions, short_lived_scratch
+
+# A shard is held in one task's memory, so long texts make more shards.
+SHARD_BYTES = 32 << 20
+BATCH_TEXTS = 16
+STEPS_PER_ROUND = 50
+RATE = 0.01
+WEIGHT_DECAY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -26,30 +40,24 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 5000,
-        chunks_per_example: int = 6,
+        shard_examples: int = 1000,
         steps: int = 500,
         seed: int = 0,
     ) -> QualityClassifier:
-        """Learn from the documents that `labels` marks with a `quality` of 1 (good) or 0.
+        """Learn from every byte of at most `max_examples` documents that `labels` gives a `quality` of 1 (good) or 0.
 
-        The sample is at most `max_examples` documents, of each at most `chunks_per_example` chunks spread evenly from
-        its start to its end: 8 MB by default, whatever the corpus. Without any label, every text scores 0.5.
+        A shard has about `shard_examples` texts, and a step takes 16 of each. The result does not depend on how the
+        input is partitioned. Without any label, every text scores 0.5.
         """
-
-        def spread_chunks(texts: pa.Array) -> pa.Array:
-            chunks, bounds = byte_network.chunks_of(texts)
-            counts = np.diff(bounds)
-            taken = np.minimum(counts, chunks_per_example)
-            gaps = np.repeat((counts - 1) / np.maximum(taken - 1, 1), taken)
-            rows = np.repeat(bounds[:-1], taken) + np.rint(ranges(np.zeros_like(taken), taken) * gaps).astype(int)
-            return cut(chunks[rows], (offsets_of(taken) * byte_network.CHUNK).astype(np.int32), pa.binary())
-
-        sample = labelled_sample(docs, labels, "quality", max_examples)
-        examples = sample.select("doc_id", "label", map_text("text", spread_chunks, "binary").alias("chunks"))
-        table = examples.toArrow().sort_by("doc_id")
-        data, offsets = bytes_of(table["chunks"].combine_chunks())
-        chunks, bounds = data.reshape(-1, byte_network.CHUNK), offsets // byte_network.CHUNK
-        return cls(byte_network.train(chunks, bounds, table["label"].to_numpy(), steps, seed))
+        descent = Descent(byte_network.initial_weights(seed), steps, RATE)
+        with short_lived_scratch():
+            sample = materialize(labelled_sample(docs, labels, "quality", max_examples), "examples")
+            examples, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+            if examples:
+                shards = _in_shards(sample, math.ceil(max(examples / shard_examples, size / SHARD_BYTES)))
+                for first in range(0, steps, STEPS_PER_ROUND):
+                    descent.state = _round(shards, descent, range(steps)[first : first + STEPS_PER_ROUND], seed)
+        return cls(descent.weights(descent.state))
 
     def probability(self, text: Column | str) -> Column:
         """The chance that a text is good, from all of its bytes."""
@@ -62,3 +70,38 @@ class QualityClassifier:
         keep their own scores, other columns are ignored, and no rows give no rows.
         """
         return texts_of(docs).select("doc_id", self.probability("text").alias("score"))
+
+
+def _in_shards(sample: DataFrame, shards: int) -> DataFrame:
+    """One partition per shard, kept in the shared folder, so that a round needs no shuffle and survives a loss."""
+    dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    return pin_partitions(dealt.repartitionById(shards, "shard").sortWithinPartitions("doc_id"))
+
+
+def _round(shards: DataFrame, descent: Descent, steps: range, seed: int) -> np.ndarray:
+    """The mean of the states that the shards reach by these steps, each weighted by its number of texts."""
+
+    def train(batches: Batches) -> Batches:
+        if batches := list(batches):
+            shard = pa.concat_batches(batches)
+            state = _trained_on(shard, descent, steps, seed)
+            yield pa.record_batch({"shard": shard["shard"][:1], "texts": [len(shard)], "state": [state.ravel()]})
+
+    reached = map_batches(shards, train, "shard int, texts long, state array<float>").toArrow().sort_by("shard")
+    states = list_parts(reached["state"].combine_chunks())[0].reshape(-1, *descent.state.shape)
+    return np.average(states, 0, reached["texts"].to_numpy()).astype(np.float32)
+
+
+def _trained_on(shard: pa.RecordBatch, descent: Descent, steps: range, seed: int) -> np.ndarray:
+    """Steps go through the shard's texts in a new order each time round, so that every text has its turn."""
+    (chunks, bounds), labels = byte_network.chunks_of(shard["text"]), shard["label"].to_numpy()
+    counts, per_pass, coming = np.diff(bounds), math.ceil(len(shard) / BATCH_TEXTS), iter(steps)
+
+    def on_next_batch(weights: Weights) -> Weights:
+        finished_passes, batch = divmod(next(coming), per_pass)
+        drawn = np.random.default_rng([seed, finished_passes]).permutation(len(shard))[batch::per_pass]
+        rows = ranges(bounds[drawn], counts[drawn])
+        found = byte_network.gradients(weights, chunks[rows], offsets_of(counts[drawn]), labels[drawn])
+        return {name: gradient + WEIGHT_DECAY * weights[name] for name, gradient in found.items()}
+
+    return descent.advanced(on_next_batch, steps)

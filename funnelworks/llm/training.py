@@ -40,14 +40,39 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+class Descent:
+    """Adam (Kingma and Ba, 2015), with a rate that falls to nothing over `steps`.
+
+    Its `state` is one array of the weights and their two moments, so several runs can be averaged and go on.
+    """
+
+    def __init__(self, weights: Weights, steps: int, rate: float) -> None:
+        self._shapes = {name: value.shape for name, value in weights.items()}
+        self._ends = np.cumsum([value.size for value in weights.values()])
+        self._steps, self._rate = steps, rate
+        flat = self._flat(weights)
+        self.state = np.stack([flat, np.zeros_like(flat), np.zeros_like(flat)])
+
+    def weights(self, state: np.ndarray) -> Weights:
+        parts = np.split(state[0], self._ends[:-1])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
+
+    def advanced(self, gradients: Callable[[Weights], Weights], steps: range) -> np.ndarray:
+        """The state after the given steps, which count from 0. This descent's own state stays as it is."""
+        flat, means, squares = state = self.state.copy()
+        weights = self.weights(state)
+        for step in range(steps.start + 1, steps.stop + 1):
+            size = min(1, 2 - 2 * step / (self._steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            gradient = self._flat(gradients(weights))
+            means += 0.1 * (gradient - means)
+            squares += 0.001 * (gradient**2 - squares)
+            flat -= self._rate * size * means / (np.sqrt(squares) + 1e-8)
+        return state
+
+    def _flat(self, weights: Weights) -> np.ndarray:
+        return np.concatenate([weights[name].ravel() for name in self._shapes])
+
+
 def descend(weights: Weights, gradients: Callable[[Weights], Weights], steps: int, rate: float) -> Weights:
-    """Adam (Kingma and Ba, 2015), with a rate that falls to nothing over the steps."""
-    weights = {name: value.copy() for name, value in weights.items()}
-    means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        size = rate * min(1, 2 - 2 * step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients(weights).items():
-            means[name] += 0.1 * (gradient - means[name])
-            squares[name] += 0.001 * (gradient**2 - squares[name])
-            weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8)
-    return weights
+    descent = Descent(weights, steps, rate)
+    return descent.weights(descent.advanced(gradients, range(steps)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from funnelworks.llm import byte_network
-from funnelworks.llm.byte_network import CHUNK, PADDING, WIDTH
+from funnelworks.llm.byte_network import CHUNK, PADDING, STRIDE, WIDTH
 from funnelworks.llm.quality import QualityClassifier
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
@@ -31,6 +33,29 @@ def test_every_window_of_a_text_lies_whole_in_a_chunk(size):
     assert all(any(text[start : start + WIDTH] in chunk for chunk in own) for start in range(size))
 
 
+def plain_probability(weights: dict, text: str) -> float:
+    data = text.encode().ljust(CHUNK, bytes([PADDING]))
+    starts = [*range(0, len(data) - CHUNK, STRIDE), len(data) - CHUNK]
+    traits = {"mean": [], "peak": []}
+    for taps, bias in zip(weights["filters"].reshape(-1, WIDTH, byte_network.EMBEDDING), weights["filter_bias"]):
+        responses = [
+            bias + sum(tap @ weights["embedding"][byte] for tap, byte in zip(taps, data[place:]))
+            for place in range(len(data) - WIDTH + 1)
+        ]
+        strongest = [max(responses[start : start + STRIDE]) for start in starts]
+        traits["mean"].append(sum(strongest) / len(strongest))
+        traits["peak"].append(max(strongest))
+    hidden = np.tanh((traits["mean"] + traits["peak"]) @ weights["hidden"] + weights["hidden_bias"])
+    return 1 / (1 + math.exp(-hidden @ weights["output"] - weights["output_bias"][0]))
+
+
+def test_scores_equal_a_convolution_in_plain_loops(spark):
+    draw, texts = np.random.default_rng(0), ["", "é", "x" * CHUNK, "y" * (CHUNK + 1), prose(200, 1) + " 中文 😀"]
+    weights = {name: draw.normal(size=value.shape) / 5 for name, value in byte_network.initial_weights(0).items()}
+    scores = dict(QualityClassifier(weights).score(documents(spark, list(enumerate(texts)))).collect())
+    assert scores == pytest.approx({doc_id: plain_probability(weights, text) for doc_id, text in enumerate(texts)})
+
+
 def test_gradients_equal_finite_differences():
     draw, texts, labels = np.random.default_rng(0), pa.array([prose(90, 1), "", "A ### B"]), np.array([1, 0, 0])
     initial = byte_network.initial_weights(0)
@@ -57,6 +82,25 @@ def test_unseen_junk_is_told_from_prose_and_the_end_of_a_text_counts(spark):
     assert whole[1] > 0.5 > whole[2]
 
 
+def test_junk_at_any_offset_of_a_long_text_is_learned_across_shards(spark):
+    def long_text(doc_id: int) -> str:
+        # Odd ids are spoilt on purpose for the test, in 100 of their 8,000 bytes.
+        text, offset = prose(1200, doc_id)[:8000], random.Random(doc_id).randrange(7901)
+        return text[:offset] + "#$%&" * 25 + text[offset + 100 :] if doc_id % 2 else text
+
+    docs = documents(spark, [(doc_id, long_text(doc_id)) for doc_id in range(400)])
+    labels = documents(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(200)], LABELS)
+    scores = QualityClassifier.fit(docs, labels, shard_examples=70, steps=150).score(docs.where("doc_id >= 200"))
+    assert all((score > 0.5) == (doc_id % 2 == 0) for doc_id, score in scores.collect())
+
+
+def test_the_fit_does_not_depend_on_the_partitions_of_its_input(spark):
+    docs = documents(spark, [(doc_id, sample_text(doc_id)) for doc_id in range(60)])
+    labels = documents(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(60)], LABELS)
+    one, other = (QualityClassifier.fit(docs.repartition(n), labels, shard_examples=20, steps=10) for n in (1, 5))
+    assert all(np.array_equal(value, other.weights[name]) for name, value in one.weights.items())
+
+
 def test_odd_rows_and_odd_labels(spark):
     docs = odd_documents(spark)
     labels = documents(spark, [(1, 0), (2, None), (4, 1), (4, 0), (None, 1), (3, 7), (99, 0), (2**63 - 1, 1)], LABELS)

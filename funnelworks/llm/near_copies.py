@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.llm.groups import drawn_salts, once_per_salt, with_salt, with_totals
 from funnelworks.llm.minhash import SKETCH, MinHash
+from funnelworks.llm.prefixes import prefix_entries
 from funnelworks.llm.rows import KeyedRows
 from funnelworks.llm.spanning import Linker
 from funnelworks.llm.workers import map_text, valid_text
@@ -88,27 +89,10 @@ def _confirmed_groups(candidates: DataFrame, minhash: MinHash, block_nodes: int)
     keys = F.array(*(F.substring("signature", 1 + order * part, part) for order in range(SORT_ORDERS)))
     linker = Linker(stored.select("node", "payload"), minhash.by_full_sets, BLOCK_SHINGLES)
     members, sort_keys = stored.select("group", "node", "weight"), stored.select("node", keys.alias("keys"))
-    return linker.components(members, sort_keys, partial(_sieve, stored, minhash))
+    return linker.components(members, sort_keys, partial(_prefixes, stored, minhash))
 
 
-def _sieve(candidates: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
-    """Rules out pairs by each member's `own` shingles, those that no other member of its cluster has.
-
-    They count in every union and in no intersection. A member with too many can match nobody. Of a matching pair,
-    the one with fewer would also match a partner with just as many, and such members are the core. So pages of one
-    template, which are all alike but no copies, are not compared with each other.
-    """
-    texts = candidates.join(members, "node", "semi")
-    shingles = F.explode(map_text("payload", minhash.shingle_lists, "array<long>")).alias("shingle")
-    own = (
-        texts.select("group", "node", shingles)
-        .groupBy("group", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    sized = members.join(candidates.select("node", "n_shingles"), "node").join(own, "node", "left").fillna({"own": 0})
-    size, best_overlap = F.col("n_shingles"), 100 * (F.col("n_shingles") - F.col("own"))
-    is_core = best_overlap >= minhash.percent * (size + F.col("own"))
-    return sized.where(best_overlap >= minhash.percent * size).select(*members.columns, is_core.alias("is_core"))
+def _prefixes(candidates: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
+    shingles = map_text("payload", minhash.shingle_lists, "array<long>")
+    sets = members.join(candidates.selectExpr("node", "n_shingles AS size", "payload"), "node")
+    return prefix_entries(sets.withColumn("shingles", shingles), minhash.percent)

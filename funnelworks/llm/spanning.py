@@ -5,10 +5,8 @@ member. Most groups are one tile. A larger one is cut into blocks, and connected
 
 1. Each block also gets the group's smallest node, the hub. This is enough where all members are alike.
 2. The members are sorted so that similar ones come together, and runs of them are tiles. This follows chains of edits.
-3. A sieve sets aside the members that can match nobody, and marks a core, of which every match has a member. The
-   core, or those still apart from the group's first component if they are fewer, meet every block. So no link is lost.
-
-Only the last step grows faster than the group, and only if both these kinds of members are many.
+3. `prefixes` tells exactly in which blocks a member may still find a new link, and it goes to their tiles alone. So
+   no link is lost. A first pass tries only the likeliest partners, so that the second has few components left.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.groups import with_totals
+from funnelworks.llm.prefixes import meetings
 from funnelworks.llm.stars import components
 from funnelworks.llm.workers import Batches, map_batches
 from funnelworks.operators.skew import salted_join
@@ -30,8 +29,8 @@ from funnelworks.sizing import shuffle_partitions
 
 # Given a tile's payloads, a test of which of some `others` a member matches; all are places in the tile.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
-# Given all members of some groups, those that may match another, with `is_core`.
-Sieve = Callable[[DataFrame], DataFrame]
+# Given all members of some groups with their `known` components, their `prefixes.prefix_entries`.
+Prefixes = Callable[[DataFrame], DataFrame]
 
 
 class Linker:
@@ -45,7 +44,7 @@ class Linker:
         """Like `components`, but a group of several blocks is taken whole, for a stricter test to take apart."""
         return components(self._within_blocks(members).select("node", F.coalesce("hub", "root")))
 
-    def components(self, members: DataFrame, sort_keys: DataFrame, sieve: Sieve) -> DataFrame:
+    def components(self, members: DataFrame, sort_keys: DataFrame, prefixes: Prefixes) -> DataFrame:
         """The `stars.components` of the members `(group, node, weight)`.
 
         `sort_keys` gives each `node` an array `keys`, with one key for each order of step 2.
@@ -58,16 +57,26 @@ class Linker:
 
         of_cut_groups = of_cut_groups.select("group", "node", "weight")
         found = components(links.union(self._among_neighbours(of_cut_groups.join(sort_keys, "node"))))
-        placed = of_cut_groups.join(found, "node", "left").withColumn("known", F.coalesce("component", "node"))
-        ends = {"first": F.min("known"), "last": F.max("known")}
-        unsettled = with_totals(placed, "group", spread_by="node", having="first < last", **ends)
-        unsettled = materialize(unsettled, "members")
+        unsettled = self._unsettled(of_cut_groups, found)
         if unsettled.isEmpty():
             return found
 
-        merged = components(self._across_blocks(materialize(sieve(unsettled), "sieved")))
-        renamed = salted_join(found, merged.toDF("component", "merged"), ["component"])
-        return merged.union(renamed.select("node", F.coalesce("merged", "component")))
+        entries = materialize(prefixes(unsettled), "prefixes")
+        for only_hubs in () if entries.where("reach >= size").isEmpty() else (True, False):
+            merged = components(self._across_blocks(entries.join(unsettled, "node"), only_hubs))
+            if not merged.isEmpty():
+                renamed = salted_join(found, merged.toDF("component", "merged"), ["component"])
+                found = materialize(merged.union(renamed.select("node", F.coalesce("merged", "component"))), "edges")
+                unsettled = self._unsettled(of_cut_groups, found) if only_hubs else unsettled
+        return found
+
+    def _unsettled(self, members: DataFrame, found: DataFrame) -> DataFrame:
+        """The members of the groups that are not one component yet, each with its `known` one and its `block`."""
+        placed = members.join(found, "node", "left").withColumn("known", F.coalesce("component", "node"))
+        totals = {"first": F.min("known"), "last": F.max("known"), "load": F.sum("weight")}
+        groups = with_totals(placed, "group", spread_by="node", having="first < last", **totals)
+        block = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / self._block_weight)).alias("block")
+        return materialize(groups.select("group", "node", "known", block), "members")
 
     def _within_blocks(self, members: DataFrame) -> DataFrame:
         totals = {"size": F.count("*"), "load": F.sum("weight"), "hub": F.min("node")}
@@ -97,28 +106,16 @@ class Linker:
         runs = ordered.selectExpr("group", "node AS known", "weight", "payload")
         return self._connect(runs, in_runs).select("known", "root")
 
-    def _across_blocks(self, members: DataFrame) -> DataFrame:
-        """Deals those apart or the core, whichever is lighter, into the `front` blocks, which meet all others."""
-        kinds = {"apart": "known != first", "joined": "known = first", "core": "is_core", "fringe": "NOT is_core"}
-        blocks = {kind: F.ceil(F.expr(f"sum(if({kinds[kind]}, weight, 0))") / self._block_weight) for kind in kinds}
-        groups = with_totals(members, "group", spread_by="node", having="least(apart, core) > 0", **blocks).selectExpr(
-            "*",
-            "if(apart <= core, known != first, is_core) AS in_front",
-            "least(apart, core) AS front",
-            "if(apart <= core, joined, fringe) AS rest",
-        )
-        block = "if(in_front, pmod(xxhash64(node), front), front + pmod(xxhash64(node), rest))"
-        partners = "sequence(0, front + if(in_front, rest, 0) - 1)"
-        placed = (
-            groups.selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
-            .where("other != block OR front + rest = 1")
-            .selectExpr("group", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "node", "known")
-        )
+    def _across_blocks(self, entries: DataFrame, only_hubs: bool) -> DataFrame:
+        """Each pair of blocks is a tile, which gets only those of their members that may match across it."""
+        tile = "shiftleft(least(block, other), 32) + greatest(block, other) AS tile"
+        placed = meetings(entries, only_hubs).selectExpr("group", tile, "node", "known")
         return self._connect(self._by_tile(placed)).select("known", "root")
 
     def _by_tile(self, placed: DataFrame) -> DataFrame:
+        """Ranges deal tiles by their rows, where a hash would leave several large ones to one task."""
         rows = placed.join(self._payloads, "node")
-        return rows.repartition(self._partitions, "group", "tile").sortWithinPartitions("group", "tile")
+        return rows.repartitionByRange(self._partitions, "group", "tile").sortWithinPartitions("group", "tile")
 
     def _connect(self, rows: DataFrame, cut: Callable[[Batches], Batches] = iter) -> DataFrame:
         """Adds `root`: the smallest of the `known` components that a row's own is connected to within its tile."""

@@ -6,19 +6,21 @@ import hashlib
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from collections.abc import Callable
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from funnelworks.llm import spanning
 from funnelworks.llm.exact_copies import drop_exact_copies, find_exact_copies
 from funnelworks.llm.groups import with_totals
 from funnelworks.llm.minhash import MinHash
 from funnelworks.llm.near_copies import drop_near_copies, find_near_copies
+from funnelworks.llm.prefixes import meetings, prefix_entries
 from funnelworks.llm.rows import KeyedRows
-from funnelworks.llm.spanning import Linker
 from funnelworks.llm.stars import components
 from funnelworks.session import session_settings
 from tests.llm.corpus import (
@@ -108,18 +110,26 @@ def test_near_copies_equal_comparing_all_pairs(spark, width, block_nodes):
     assert bag(found) == brute_force_near_copies(rows, width)
 
 
-def test_a_long_history_of_edits_is_connected_without_pairing_its_blocks(spark, monkeypatch):
-    draw, texts, apart, across_blocks = random.Random(0), [prose(150, 1)], [], Linker._across_blocks
-    for seed in range(4000):
-        texts.append(edited(draw.choice(texts), 1, seed))
+@pytest.fixture
+def compared_last(monkeypatch) -> Callable[[], int]:
+    """Tells how many texts the last step has sent to tiles since it was last asked."""
+    counts = []
+
+    def counting(entries, only_hubs):
+        found = meetings(entries, only_hubs)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(spanning, "meetings", counting)
+    return lambda: sum(counts.pop() for _ in range(len(counts)))
 
-    def watched(linker: Linker, members):
-        apart.append(members.where(F.col("known") > members.agg(F.min("known")).first()[0]).count())
-        return across_blocks(linker, members)
 
-    monkeypatch.setattr(Linker, "_across_blocks", watched)
+def test_a_long_history_of_edits_is_connected_without_pairing_its_blocks(spark, compared_last):
+    draw, texts = random.Random(0), [prose(150, 1)]
+    for seed in range(4000):
+        texts.append(edited(draw.choice(texts), 1, seed))
     found = find_near_copies(documents(spark, list(enumerate(texts))), block_nodes=100)
-    assert bag(found.select("component_id")) == {(0,): 4001} and sum(apart) < 40
+    assert bag(found.select("component_id")) == {(0,): 4001} and compared_last() < 1000
 
 
 def test_near_copies_of_odd_rows(spark):
@@ -170,18 +180,37 @@ def test_identical_rows_get_keys_of_their_own_however_they_are_partitioned(spark
 
 
 @pytest.mark.parametrize("with_core", [False, True])
-def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch, with_core):
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, compared_last, with_core):
     # Beside the template's 196 shingles, two pages reach 80% if they have at most 49 of their own together.
     own_words = [(30, 45, 70)[doc_id % 3] for doc_id in range(120)] + [10] * with_core
     rows = [(doc_id, f"{prose(200, 999)} {prose(count, doc_id)}") for doc_id, count in enumerate(own_words)]
-    by_tile, tile_rows = Linker._by_tile, []
-
-    def counting(linker, placed):
-        tile_rows.append(placed.count())
-        return by_tile(linker, placed)
-
-    monkeypatch.setattr(Linker, "_by_tile", counting)
     found = find_near_copies(documents(spark, rows), block_nodes=5).orderBy("doc_id").collect()
     expected = [0 if with_core and count <= 30 else doc_id for doc_id, count in enumerate(own_words)]
     assert [row.component_id for row in found] == expected
-    assert tile_rows[-1] < len(rows)
+    assert compared_last() < len(rows)
+
+
+def test_pages_of_one_template_that_were_crawled_twice_cost_linear_work(spark, compared_last):
+    pages = [f"{prose(400, 999)} {prose(90, page)}" for page in range(400)]
+    rows = list(enumerate(text for seed, page in enumerate(pages) for text in (page, edited(page, 2, seed))))
+    found = find_near_copies(documents(spark, rows), block_nodes=20)
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in found.collect())
+    assert compared_last() <= len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_the_prefix_filter_lets_both_ends_of_every_new_link_meet(spark, percent):
+    draw = random.Random(percent)
+    families = [draw.sample(range(150), draw.randrange(1, 30)) for _ in range(25)]
+    sets = [{*filter(lambda _: draw.random() < 0.9, draw.choice(families)), draw.randrange(150)} for _ in range(300)]
+    known = [draw.choice([0, 1, node]) for node in range(len(sets))]
+    rows = [(0, node, known[node], node % 40, len(found), list(found)) for node, found in enumerate(sets)]
+    members = documents(spark, rows, "group long, node long, known long, block long, size long, shingles array<long>")
+    entries = prefix_entries(members, percent).join(members.drop("size", "shingles"), "node")
+    met = set(bag(meetings(entries, only_hubs=False).select("node", "other")))
+    needed = {
+        (a, b % 40)
+        for a, b in permutations(range(len(sets)), 2)
+        if known[a] != known[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert 100 < len(needed) and needed <= met and len(met) < 4 * len(needed)

@@ -1,4 +1,4 @@
-"""Cutting arrays of texts into clauses, and running the grammar over those that can match."""
+"""Cutting arrays of texts into paragraphs and clauses, and running the grammar over those that can match."""
 
 from __future__ import annotations
 
@@ -10,33 +10,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from funnelworks.llm.arrays import list_sums
-from funnelworks.llm.grammar import VOCABULARY, Role, clause_machine
-from funnelworks.llm.texts import OTHER, SPACE, UNICODE, bytes_of, is_first_byte, pieces, run_starts
+from funnelworks.llm.grammar import QUOTATION_MARKS, VOCABULARY, Role, clause_machine
+from funnelworks.llm.texts import LETTER, OTHER, SPACE, UNICODE, bytes_of, is_first_byte, pieces, run_starts
 
 # A stem that ends in this sign matches a whole word only.
 WORD_END = "$"
 
-ROLES = {word: role for role, words in VOCABULARY.items() for word in words.split()} | {"\n": Role.STOP}
+ROLES = {word: role for role, words in VOCABULARY.items() for word in words.split()}
+# Signs that get their role, if any, from their neighbours: a line end, and after it each kind of quotation mark.
+LINE_END = len(Role)
+SIGNS = {"\n": LINE_END} | {mark: LINE_END + 1 + kind for kind, marks in enumerate(QUOTATION_MARKS) for mark in marks}
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts in lower case as words, single signs and line ends: `uses` of `distinct` ones, cut by `offsets`."""
+    """Texts in lower case as words, single signs and line ends: `uses` of `distinct` ones, cut by `offsets`.
+
+    `is_attached` tells for each use, and for one past the last, whether it touches the one before it.
+    """
 
     distinct: pa.Array
     uses: np.ndarray
     offsets: np.ndarray
+    is_attached: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        data, offsets = bytes_of(pc.utf8_lower(texts))
-        classes = UNICODE.classes(data)
-        classes[data == ord("\n")] = OTHER
+        data, offsets = bytes_of(pc.replace_substring(pc.utf8_lower(texts), "’", "'"))
+        classes, is_line_end = UNICODE.classes(data), data == ord("\n")
         starts = run_starts(classes, offsets)
-        starts[:-1] |= (classes == OTHER) & is_first_byte(data)
-        found, offsets = pieces(data, offsets, starts, classes != SPACE)
+        starts[:-1] |= ((classes == OTHER) & is_first_byte(data)) | is_line_end
+        _mend_apostrophes(data, offsets, classes, starts)
+
+        is_visible = classes != SPACE
+        touches = np.concatenate([[False], is_visible[1:] & is_visible[:-1], [False]])[: len(starts)]
+        touches[offsets] = False
+        is_kept = is_visible | is_line_end
+        found, offsets = pieces(data, offsets, starts, is_kept)
         encoded = found.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, touches[starts & np.append(is_kept, True)])
 
     def are_words(self) -> np.ndarray:
         return pc.match_substring_regex(self.distinct, r"^\pL").to_numpy(zero_copy_only=False)
@@ -48,16 +60,33 @@ class Tokens:
         """The text of the token at each place."""
         return np.searchsorted(self.offsets, places, "right") - 1
 
-    def have_stem(self, stems: Sequence[str]) -> np.ndarray:
-        """Whether each distinct token begins with one of the stems, which are letters only."""
-        if not stems:
-            return np.zeros(len(self.distinct), bool)
-        return pc.match_substring_regex(self.distinct, f"^(?:{'|'.join(stems)})").to_numpy(zero_copy_only=False)
+    def stem_numbers(self, stems: Sequence[str]) -> np.ndarray:
+        """For each distinct token, the index of the stem that it begins with, or -1. No stem may begin another."""
+        words = self.distinct.cast(pa.string())
+        ended, listed = pc.binary_join_element_wise(words, WORD_END, ""), pa.array(stems, pa.string())
+        lengths = {len(stem) for stem in stems if not stem.endswith(WORD_END)}
+        forms = [ended, *(pc.utf8_slice_codeunits(words, 0, length) for length in lengths)]
+        return np.max([pc.index_in(form, listed).fill_null(-1).to_numpy() for form in forms], 0)
+
+
+def _mend_apostrophes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> None:
+    """Cuts "don't" into "do" and "n't", and "n'est" into "n'" and "est". Any other inner apostrophe becomes a blank."""
+    marks = np.flatnonzero(data == ord("'"))
+    marks = marks[~np.isin(marks, offsets) & ~np.isin(marks + 1, offsets)]
+    marks = marks[(classes[marks - 1] == LETTER) & (classes[marks + 1] == LETTER)]
+    negates = (data[marks - 1] == ord("n")) & (data[marks + 1] == ord("t")) & starts[marks + 2]
+    elides = np.isin(data[marks - 1], list(b"jnt")) & starts[marks - 1]
+    starts[marks[negates] - 1] = True
+    starts[marks[negates] + 1] = starts[marks[negates | elides]] = False
+    classes[marks[~negates & ~elides]] = SPACE
 
 
 @dataclass(frozen=True)
 class Clauses:
-    """Per clause with an insult or a verb of harm: its text, its span of tokens, and its matches of each pattern."""
+    """Per clause with a match: its text, its span of tokens, and its matches of each pattern.
+
+    An empty line ends a paragraph. A single line end is a blank, so wrapped text reads as it would unwrapped.
+    """
 
     owners: np.ndarray
     starts: np.ndarray
@@ -66,20 +95,54 @@ class Clauses:
 
     @classmethod
     def of(cls, tokens: Tokens, insult_stems: Sequence[str]) -> Clauses:
-        listed = pc.index_in(tokens.distinct, pa.array(ROLES.keys(), tokens.distinct.type)).fill_null(-1).to_numpy()
-        roles = np.array([*ROLES.values(), Role.WORD], np.uint8)[listed]
-        roles[(listed < 0) & tokens.have_stem(insult_stems)] = Role.INSULT
+        known, machine = ROLES | SIGNS, clause_machine()
+        listed = pc.index_in(tokens.distinct, pa.array(known.keys(), tokens.distinct.type)).fill_null(-1).to_numpy()
+        roles = np.array([*known.values(), Role.WORD], np.uint8)[listed]
+        roles[(listed < 0) & (tokens.stem_numbers(insult_stems) >= 0)] = Role.INSULT
         roles = roles[tokens.uses]
 
-        is_border = np.append(True, roles == Role.STOP.value)
+        is_border = np.zeros(len(roles) + 1, bool)
+        is_border[1:-1] = (roles[1:] == LINE_END) & (roles[:-1] == LINE_END)
         is_border[tokens.offsets] = True
-        borders = np.flatnonzero(is_border)
         cues = np.flatnonzero((roles == Role.INSULT.value) | (roles == Role.HARM.value))
-        following = np.unique(np.searchsorted(borders, cues, "right"))
-        starts, ends, machine = borders[following - 1], borders[following], clause_machine()
-
+        is_sign, found = ~pc.utf8_is_alnum(tokens.distinct).to_numpy(zero_copy_only=False), []
+        for start, end in zip(*_spans_around(cues, is_border)[:2]):
+            _pair_quotation_marks(roles, start + np.flatnonzero(roles[start:end] > LINE_END), tokens, is_sign)
+            read = start + np.flatnonzero(roles[start:end] < LINE_END)
+            found += [(read[place], pattern) for place, pattern in machine.matches(roles[read].tolist())]
+
+        places, patterns = np.array(found, np.int64).reshape(-1, 2).T
+        is_border[1:] |= roles == Role.STOP.value
+        starts, ends, clauses = _spans_around(places, is_border)
         matches = np.zeros((len(starts), len(machine.patterns)), np.int64)
-        for clause, (start, end) in enumerate(zip(starts, ends)):
-            for pattern in machine.matches(roles[start:end].tolist()):
-                matches[clause, pattern] += 1
+        np.add.at(matches, (clauses, patterns), 1)
         return cls(tokens.owners(starts), starts, ends, matches)
+
+
+def _spans_around(places: np.ndarray, is_border: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the spans that hold any of the places, and which of these spans each place is in."""
+    borders = np.flatnonzero(is_border)
+    following, spans = np.unique(np.searchsorted(borders, places, "right"), return_inverse=True)
+    return borders[following - 1], borders[following], spans
+
+
+def _pair_quotation_marks(roles: np.ndarray, marks: np.ndarray, tokens: Tokens, is_sign: np.ndarray) -> None:
+    """Gives the outermost pairs among a paragraph's marks their roles. A mark without a partner quotes nothing.
+
+    A mark faces the firmer of its neighbours: a word before a sign, and a sign before a blank. It opens if that is on
+    its right, closes if it is on its left, and may do either if they are alike.
+    """
+    waiting: dict[int, list[int]] = {kind: [] for kind in SIGNS.values()}
+    pairs = []
+    for mark in marks.tolist():
+        left = 2 - is_sign[tokens.uses[mark - 1]] if tokens.is_attached[mark] else 0
+        right = 2 - is_sign[tokens.uses[mark + 1]] if tokens.is_attached[mark + 1] else 0
+        opened = waiting[roles[mark]]
+        if opened and left >= right:
+            pairs.append((opened.pop(), mark))
+        elif left <= right:
+            opened.append(mark)
+    quoted_to = -1
+    for opening, closing in sorted(pairs):
+        if opening > quoted_to:
+            roles[opening], roles[closing], quoted_to = Role.OPEN, Role.CLOSE, closing

@@ -1,9 +1,11 @@
 """A grammar of abusive clauses: five weighted finite-state transducers, composed into one.
 
-They read a clause as a sequence of word roles. The insult and threat transducers rewrite what they recognise to
+They read a paragraph as a sequence of word roles. The insult and threat transducers rewrite what they recognise to
 MATCH; the target, negation and reported-speech transducers after them weigh each match by its context. An arc's
 weight is a product of named factors, whose values are learned, and a clause scores the sum of its matches. So
 "you are an idiot" outweighs "an idiot", which outweighs "you are no idiot" and 'she wrote "idiot"'.
+
+The end of a clause ends every context but a quotation, which lasts until its closing mark.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache, reduce
 
-Role = IntEnum("Role", "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER QUOTE PAUSE STOP MATCH", start=0)
+Role = IntEnum(
+    "Role", "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER ASIDE OPEN CLOSE PAUSE COLON STOP MATCH", start=0
+)
 
 # The words and signs that play each role, in English, German, French and Spanish. Further insults are learned.
 VOCABULARY = {
@@ -30,24 +34,31 @@ VOCABULARY = {
         apuñalar golpear matar mataré mato""",
     Role.TARGET: "you your yourself  dir du  toi tu  eres ti tú usted ustedes",
     # The targets that can stand before the verb whose victim they are, as in "te tuer".
-    Role.OBJECT: "dich euch  te vous",
+    Role.OBJECT: "dich euch  t' te vous",
     Role.NEGATION: """
-        ain aren cannot didn doesn don isn never no nobody not wasn weren won wouldn
-        kein keine keinen nicht nie niemals  aucun jamais ne pas  jamás nadie nunca""",
+        aint arent cannot didnt doesnt dont isnt n't never no nobody not wasnt werent wouldnt
+        kein keine keinen nicht nie niemals  aucun jamais n' ne pas  jamás nadie nunca""",
     Role.REPORT: """
         called claimed quoted reported said says testified wrote
         behauptete nannte sagte schrieb  affirmé déclaré dit écrit  afirmó dijo escribió llamó""",
-    Role.SPEAKER: "i we  ich",
-    Role.QUOTE: '" “ ” „ « »',
-    Role.PAUSE: ", : but aber sondern mais pero sino",
+    Role.SPEAKER: "i we  ich wir  j' je nous  nosotros yo",
+    # The words that turn a report into a mere reminder, as in "as you said".
+    Role.ASIDE: "as like  wie  comme  como",
+    Role.PAUSE: ", but aber sondern mais pero sino",
+    Role.COLON: ":",
     Role.STOP: ". ! ? ; …",
 }
+# The quotation marks that pair with each other. Their neighbours tell which of them open and which close.
+QUOTATION_MARKS = ('"“”„«»', "'‘‚‹›")
 
 # The factors before any learning.
 PRIOR_FACTORS = {"insult": 1.0, "threat": 2.0, "aimed": 2.0, "negated": 0.1, "reported": 0.1}
 
 # How many words may stand between a verb of harm and its victim, a target and its abuse, a negation and its object.
 THREAT_GAP, TARGET_GAP, NEGATION_GAP = 2, 4, 3
+# How many may stand between these and a verb of reporting that then reports nobody else's words.
+DISOWNING_GAPS = {Role.SPEAKER: 1, Role.ASIDE: 3}
+BREAKS = (Role.PAUSE, Role.COLON, Role.STOP)
 
 Factors = frozenset[str]
 NEUTRAL: Factors = frozenset()
@@ -68,7 +79,7 @@ class Transducer:
             second, written, more = after.step(state[1], between)
             return (first, second), written, factors | more
 
-        return Transducer((self.start, after.start), step)
+        return Transducer((self.start, after.start), cache(step))
 
 
 def _insult(state: None, role: Role) -> tuple[None, Role, Factors]:
@@ -86,10 +97,10 @@ def _threat(state: tuple | None, role: Role) -> tuple[tuple | None, Role, Factor
         return None, Role.MATCH, frozenset({"threat"})
     if role in (Role.HARM, Role.OBJECT):
         return (Role.TARGET if role == Role.HARM else Role.HARM, THREAT_GAP), written, NEUTRAL
-    return (awaited, gap - 1) if gap and role != Role.PAUSE else None, role, NEUTRAL
+    return (awaited, gap - 1) if gap and role not in BREAKS else None, role, NEUTRAL
 
 
-def _scope(opener: Role, gap: int, factor: str, closers: tuple[Role, ...] = ()) -> Transducer:
+def _scope(opener: Role, gap: int, factor: str, closers: tuple[Role, ...]) -> Transducer:
     """Weighs a match that follows `opener` closely. The state is the number of words still in scope."""
 
     def step(left: int, role: Role) -> tuple[int, Role, Factors]:
@@ -99,23 +110,39 @@ def _scope(opener: Role, gap: int, factor: str, closers: tuple[Role, ...] = ())
     return Transducer(0, step)
 
 
-def _reported(state: str, role: Role) -> tuple[str, Role, Factors]:
-    """Speech is another's between quotation marks, and after a verb of reporting unless it is as in "I said"."""
-    if role == Role.QUOTE:
-        return "own" if state == "quoted" else "quoted", role, NEUTRAL
-    if state in ("quoted", "indirect"):
-        return state, role, frozenset({"reported"}) if role == Role.MATCH else NEUTRAL
-    if role == Role.REPORT and state == "own":
-        return "indirect", role, NEUTRAL
-    return "first person" if role == Role.SPEAKER else "own", role, NEUTRAL
+def _reported(state: tuple[str, int], role: Role) -> tuple[tuple[str, int], Role, Factors]:
+    """Speech is another's between quotation marks, and after a verb of reporting unless it is as in "I said".
+
+    The state is whose speech this is, and for how many more words a verb of reporting would not count.
+    """
+    speech, disowned = _speech_after(*state, role), 0 if role in BREAKS else state[1]
+    factors = frozenset({"reported"}) if role == Role.MATCH and speech != "own" else NEUTRAL
+    return (speech, max(disowned - 1, DISOWNING_GAPS.get(role, -1) + 1)), role, factors
+
+
+def _speech_after(speech: str, disowned: int, role: Role) -> str:
+    """Indirect speech ends with its sentence, or where a pause and "I" or "you" begin a clause of the writer's own.
+
+    Right after the verb, as in "she said, you are ...", only "I" does.
+    """
+    if role == Role.OPEN or (speech == "quoted" and role != Role.CLOSE):
+        return "quoted"
+    if role == Role.REPORT and (speech != "own" or not disowned):
+        return "verb"
+    new_subjects = {"pause": (Role.SPEAKER, Role.TARGET), "verb and pause": (Role.SPEAKER,)}.get(speech, ())
+    if speech == "own" or role in (Role.CLOSE, Role.STOP, *new_subjects):
+        return "own"
+    if role == Role.PAUSE:
+        return "verb and pause" if speech == "verb" else "pause"
+    return "indirect"
 
 
 CASCADE = (
     Transducer(None, _insult),
     Transducer(None, _threat),
-    _scope(Role.TARGET, TARGET_GAP, "aimed"),
-    _scope(Role.NEGATION, NEGATION_GAP, "negated", closers=(Role.PAUSE,)),
-    Transducer("own", _reported),
+    _scope(Role.TARGET, TARGET_GAP, "aimed", closers=(Role.STOP,)),
+    _scope(Role.NEGATION, NEGATION_GAP, "negated", closers=(*BREAKS, Role.CLOSE)),
+    Transducer(("own", 0), _reported),
 )
 
 
@@ -136,13 +163,13 @@ class Machine:
             for row in rows
         ]
 
-    def matches(self, clause: list[int]) -> list[int]:
-        """The pattern of each match in a clause."""
+    def matches(self, paragraph: list[int]) -> list[tuple[int, int]]:
+        """The place and the pattern of each match in a paragraph."""
         state, found = 0, []
-        for role in clause:
+        for place, role in enumerate(paragraph):
             state, pattern = self._arcs[state][role]
             if pattern is not None:
-                found.append(pattern)
+                found.append((place, pattern))
         return found
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.arrays import list_parts
+from funnelworks.llm.arrays import list_array, list_parts
 from funnelworks.llm.clauses import WORD_END, Tokens
 from funnelworks.llm.workers import Batches, map_batches, map_text, text_slices
 
@@ -19,16 +21,13 @@ MIN_TEXTS, MIN_CREDIT = 2, 0.5
 CREDIT_ROUNDS = 3
 
 
-def learn_stems(sample: DataFrame, max_stems: int) -> tuple[str, ...]:
-    """At most `max_stems` word beginnings and whole words that mark the texts with `label` 1.
+def learn_stems(sample: DataFrame) -> tuple[str, ...]:
+    """All word beginnings and whole words with enough evidence that they mark the texts with `label` 1.
 
     Every word of a toxic text that was copied many times looks toxic. So each toxic text has one unit of credit to
     share among its stems, in proportion to the credit that they earn overall, and stems that earn little are dropped.
     """
-    candidates: dict[str, float] = {}
-    for stem, evidence in _contrasting_stems(sample).limit(max_stems).collect():
-        if not any(stem.startswith(other) or other.startswith(stem) for other in candidates):
-            candidates[stem] = evidence
+    candidates = _without_overlaps(_contrasting_stems(sample).collect())
     stems = list(candidates)
     present = map_text("text", lambda texts: _stems_in(texts, stems), "array<int>")
     toxic = sample.where("label = 1").select("doc_id", present.alias("stems")).toArrow().sort_by("doc_id")
@@ -41,6 +40,17 @@ def learn_stems(sample: DataFrame, max_stems: int) -> tuple[str, ...]:
     return tuple(sorted(stems[place] for place in np.flatnonzero(is_kept)))
 
 
+def _without_overlaps(ranked: Iterable[tuple[str, float]]) -> dict[str, float]:
+    """The stems that neither begin a better one nor begin with one."""
+    kept, beginnings = {}, set()
+    for stem, evidence in ranked:
+        own = {stem[:size] for size in range(SHORTEST_STEM, LONGEST_STEM + 1)}
+        if stem not in beginnings and kept.keys().isdisjoint(own):
+            kept[stem] = evidence
+            beginnings |= own
+    return kept
+
+
 def _contrasting_stems(sample: DataFrame) -> DataFrame:
     """Stems by falling `evidence` that toxic texts use them more than others do; of equals, the longest first."""
     counted = map_batches(sample, _count_words, "word string, toxic long, clean long")
@@ -80,10 +90,8 @@ def _count_words(batches: Batches) -> Batches:
 
 def _stems_in(texts: pa.Array, stems: list[str]) -> pa.Array:
     """The numbers of the stems that each text has. No stem begins another, so a word has at most one."""
-    tokens, numbers = Tokens.of(texts), {stem: number for number, stem in enumerate(stems)}
-    places = np.flatnonzero(tokens.have_stem(stems)[tokens.uses])
-    found = [set() for _ in range(len(texts))]
-    for owner, word in zip(tokens.owners(places), tokens.distinct.take(tokens.uses[places]).to_pylist()):
-        forms = [word + WORD_END, *(word[:size] for size in range(SHORTEST_STEM, LONGEST_STEM + 1))]
-        found[owner].update(numbers[form] for form in forms if form in numbers)
-    return pa.array([sorted(numbers) for numbers in found], pa.list_(pa.int32()))
+    tokens = Tokens.of(texts)
+    numbers = tokens.stem_numbers(stems)[tokens.uses]
+    places = np.flatnonzero(numbers >= 0)
+    found = np.unique(tokens.owners(places) << 32 | numbers[places])
+    return list_array(found.astype(np.int32), np.searchsorted(found, np.arange(len(texts) + 1) << 32))

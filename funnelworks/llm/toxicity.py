@@ -40,9 +40,7 @@ class ToxicityScorer:
     slopes: tuple[float, ...] = PRIOR_SLOPES
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 2000
-    ) -> ToxicityScorer:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityScorer:
         """Learn from at most `max_examples` documents that `labels` marks with a `toxic` of 1 or 0.
 
         Texts stay on the executors; only stems and a few counts per example are collected. Without any label, the
@@ -50,7 +48,7 @@ class ToxicityScorer:
         """
         with short_lived_scratch():
             sample = materialize(labelled_sample(docs, labels, "toxic", max_examples), "examples")
-            stems = learn_stems(sample, max_stems)
+            stems = learn_stems(sample)
             counts = map_text("text", lambda texts: _counts(texts, stems), "array<long>")
             examples = sample.select("doc_id", "label", counts.alias("counts")).toArrow().sort_by("doc_id")
         table = list_parts(examples["counts"].combine_chunks())[0].reshape(-1, 1 + len(clause_machine().patterns))
@@ -87,7 +85,7 @@ class ToxicityScorer:
         worst = [None] * len(texts)
         for clause in matched[np.unique(clauses.owners[matched], return_index=True)[1]]:
             words = tokens.distinct.take(tokens.uses[clauses.starts[clause] : clauses.ends[clause]])
-            worst[clauses.owners[clause]] = " ".join(words.to_pylist()).strip()
+            worst[clauses.owners[clause]] = " ".join(word for word in words.to_pylist() if word != "\n")
         columns = [scores, np.bincount(clauses.owners[matched], minlength=len(texts)), pa.array(worst, pa.string())]
         return pa.StructArray.from_arrays(columns, ["score", "n_clauses", "worst_clause"])
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from funnelworks.llm.clauses import Clauses, Tokens
-from funnelworks.llm.grammar import CASCADE, Role, clause_machine
-from funnelworks.llm.toxicity import ToxicityScorer
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, ids_and_texts, odd_documents, prose
+from funnelworks.llm.grammar import CASCADE, PRIOR_FACTORS, VOCABULARY, Role, clause_machine
+from funnelworks.llm.toxicity import PRIOR_SLOPES, ToxicityScorer
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, ids_and_texts, odd_documents, prose, words
 
 LABELS = "doc_id long, toxic int"
 
@@ -37,6 +39,22 @@ LABELS = "doc_id long, toxic int"
         ("Je vais te tuer", [{"threat", "aimed"}]),
         ("Du bist kein Trottel", [{"insult", "aimed", "negated"}]),
         ("An idiotypic antibody", []),
+        ("You don’t look stupid", [{"insult", "aimed", "negated"}]),
+        ("Don is stupid", [{"insult"}]),
+        ("Ce n'est qu'un crétin", [{"insult", "negated"}]),
+        ("„Geh weg. Du Trottel!“ Du Dummkopf", [{"insult", "aimed", "reported"}, {"insult", "aimed"}]),
+        ("Il a crié « Pars. Connard ! » Quel salaud", [{"insult", "reported"}, {"insult"}]),
+        ("‘Go. It’s stupid,’ he wrote. Moron.", [{"insult", "reported"}, {"insult"}]),
+        ('''"The boys' word was 'idiot'. So stupid." Moron''', [*[{"insult", "reported"}] * 2, {"insult"}]),
+        ('A 5" nail, you idiot, not a 3" one', [{"insult", "aimed"}]),
+        ('"Never closed. You idiot', [{"insult", "aimed"}]),
+        ('"One paragraph\n \r\nYou idiot"', [{"insult", "aimed"}]),
+        ('"No" idiot', [{"insult"}]),
+        ("I will kill\n\nyou", []),
+        ("She wrote: I will kill you", [{"threat", "reported"}]),
+        ("She said he is a stupid, vain moron", [{"insult", "reported"}] * 2),
+        ("She said hello, you moron", [{"insult", "aimed"}]),
+        ("As the man said, you moron", [{"insult", "aimed"}]),
     ],
 )
 def test_clauses_are_matched_in_their_context(text, expected):
@@ -54,7 +72,65 @@ def test_the_composed_machine_equals_running_the_transducers_one_after_another()
             for place, role in enumerate(tape):
                 state, tape[place], factors = transducer.step(state, role)
                 weights[place] |= factors
-        assert [machine.patterns[pattern] for pattern in machine.matches(clause)] == list(filter(None, weights))
+        found = {place: machine.patterns[pattern] for place, pattern in machine.matches(clause)}
+        assert found == {place: factors for place, factors in enumerate(weights) if factors}
+
+
+def plain_score(text: str) -> float:
+    """The score of a text whose quotations are in curly marks, by looking back from each match with patterns."""
+    letters = dict(zip(Role, "wIHTONRSA(),:.M"))
+    letter_of = {word: letters[role] for role, listed in VOCABULARY.items() for word in listed.split()}
+    evidence = 0
+    for paragraph in re.split(r"\n\s*\n", text.lower()):
+        tokens = re.findall(r"n't|\w+?(?=n't)|\w+|\S", paragraph)
+        tape = "".join((letter_of | {"“": "(", "”": ")"}).get(token, "w") for token in tokens)
+        tape = re.sub("H[^HO,:.]{0,2}?[TO]|O[^HO,:.]{0,2}H", lambda found: found[0][:-1] + "!", tape).replace("O", "T")
+        for match in re.finditer("[I!]", tape):
+            before = tape[: match.start()]
+            clause = max([0, *(found.end() for found in re.finditer("[.)]|,(?=S)|(?<!R),(?=T)", before))])
+            verbs = [before[:place] for place in range(clause, len(before)) if before[place] == "R"]
+            contexts = {
+                "insult" if match[0] == "I" else "threat": True,
+                "aimed": re.search("T[^.]{0,4}$", before),
+                "negated": re.search("N[^,:.)]{0,3}$", before),
+                "reported": re.search(r"\([^)]*$", before)
+                or any(not re.search("(S[^,:.]?|A[^,:.]{0,3})$", lead) for lead in verbs),
+            }
+            evidence += math.prod(PRIOR_FACTORS[name] for name, applies in contexts.items() if applies)
+    density = 100 * evidence / max(len(re.findall(r"n't|\w+?(?=n't)|\w+", text)), 50)
+    logit = sum(slope * signal for slope, signal in zip(PRIOR_SLOPES, (1, math.log1p(evidence), math.log1p(density))))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_reading_each_text_with_plain_patterns(spark):
+    draw = random.Random(0)
+    bits = [*"so it is idiot Moron kill you te not isn't said I as , but : . !".split(), "\nso"]
+
+    def stretch() -> str:
+        return " ".join(draw.choices(bits, k=draw.randrange(1, 12)))
+
+    def text() -> str:
+        parts = (draw.choice([stretch(), stretch(), f"“so {stretch()} it”", "\n\n"]) for _ in range(draw.randrange(16)))
+        return " ".join(parts)
+
+    rows = [(doc_id, text()) for doc_id in range(2000)]
+    scores = dict(ToxicityScorer().score(documents(spark, rows)).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: plain_score(text) for doc_id, text in rows})
+
+
+def test_quotations_line_ends_and_contractions_decide_the_verdict(spark):
+    is_toxic = {
+        "You are an idiot.": True,
+        '"Fine." You are an idiot.': True,
+        '"Hello!" I will kill you.': True,
+        'She wrote: "Go away. You are an idiot."': False,
+        "I will kill\nyou": True,
+        "As you said, I will kill you": True,
+        "I won you idiot": True,
+        "I won't kill you": False,
+    }
+    rows = ToxicityScorer().score(documents(spark, list(enumerate(is_toxic)))).orderBy("doc_id").collect()
+    assert dict(zip(is_toxic, (row.score >= 0.3 for row in rows))) == is_toxic
 
 
 def test_the_same_word_is_rejected_as_abuse_and_kept_when_denied_or_reported(spark):
@@ -82,6 +158,15 @@ def test_stems_are_learned_and_the_words_of_a_copied_text_are_not(spark):
     assert [row.doc_id for row in scorer.drop_toxic(documents(spark, unseen), 0.3).collect()] == [2]
 
 
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = sorted({"".join(random.Random(seed).choices("bcdfghjklmnpqrstvwxz", k=3)) for seed in range(3000)})
+    rows = [(place, f"{insult} {' '.join(words(3, 0))}") for place, insult in enumerate(insults * 10)]
+    rows += [(-1 - place, f"and {' '.join(words(30, 0))}") for place in range(len(rows) // 4)]
+    labels = documents(spark, [(doc_id, int(doc_id >= 0)) for doc_id, _ in rows], LABELS)
+    scorer = ToxicityScorer.fit(documents(spark, rows), labels, max_examples=len(rows))
+    assert len(insults) > 2000 and [stem[:3] for stem in scorer.insult_stems] == insults
+
+
 def test_odd_rows_and_odd_labels(spark):
     docs = odd_documents(spark)
     labels = documents(spark, [(1, 1), (2, None), (4, 1), (4, 0), (None, 1), (3, 7), (99, 0), (2**63 - 1, 0)], LABELS)

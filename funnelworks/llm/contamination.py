@@ -1,22 +1,23 @@
 """Benchmark decontamination by greedy string tiling.
 
-A seed is `tile_words` words in a row. One pass reduces every document to an excerpt: the places of those seeds that a
-Bloom filter of the benchmark's seeds lets through. So the texts are never shuffled. Excerpts are joined to benchmark
-items on their seeds, and each such pair is tiled from the seeds that it shares, as no other word can be in a tile.
+A seed is `tile_words` words in a row, or all words of a shorter item. One pass reduces every document to an excerpt:
+the places of those seeds, of each width in use, that a Bloom filter of the benchmark's seeds lets through. So the
+texts are never shuffled. Excerpts are joined to benchmark items on their seeds, and each such pair is tiled from the
+seeds that it shares, as no other word can be in a tile.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import list_array, mix, offsets_of, ranges
 from funnelworks.llm.groups import drawn_salts, once_per_salt, with_salt
 from funnelworks.llm.rows import KeyedRows, pick
-from funnelworks.llm.texts import LETTER, NUMBER, UNICODE, bytes_of, window_hashes, word_hashes
+from funnelworks.llm.scripts import ScriptWords
+from funnelworks.llm.texts import window_hashes
 from funnelworks.llm.tiling import greedy_tiles
 from funnelworks.llm.workers import map_text
 from funnelworks.scratch import materialize
@@ -38,12 +39,14 @@ def find_contamination(
     """Per input row: `doc_id`, `contaminated`, `n_items`, and `item_id`, `coverage` and `tiles` of the worst leak.
 
     A document leaks an item of `benchmark` (`item_id`, `text`) if tiles of at least `tile_words` words cover
-    `min_coverage` of the item's words. Words are runs of letters and digits in lower case, and a tile gives its first
-    word in both texts, counted from 0. Of equally covered items the smallest id is shown; a clean document has nulls.
-
-    Null and empty texts, and items shorter than a tile, match nothing. Long texts are searched whole, rows with null
-    or repeated ids keep their own results, repeated items count once, other columns are ignored, no documents give
-    no rows, and against no items all documents are clean.
+    `min_coverage` of the item's words. A shorter item must stand in the document whole, so an item of one word is
+    leaked by every document that has it. Words are as `scripts` cuts them; where they are single characters, a tile
+    must be longer to match. A tile gives its first word in both texts, counted from 0. Of equally covered items the
+    smallest id is shown; a clean document has nulls.
+
+    Null, empty and wordless texts match nothing. Long texts are searched whole, rows with null or repeated ids keep
+    their own results, repeated items count once, other columns are ignored, no documents give no rows, and against no
+    items all documents are clean.
     """
     excerpts, leaks = _leaks(KeyedRows(docs), benchmark, min_coverage, tile_words)
     worst = F.expr("min(struct(-coverage, item_id IS NULL, item_id, coverage, tiles))")
@@ -66,17 +69,19 @@ def drop_contaminated(
     return keyed.without(_leaks(keyed, benchmark, min_coverage, tile_words)[1])
 
 
-def _leaks(keyed: KeyedRows, benchmark: DataFrame, min_coverage: float, width: int) -> tuple[DataFrame, DataFrame]:
+def _leaks(keyed: KeyedRows, benchmark: DataFrame, min_coverage: float, tile_words: int) -> tuple[DataFrame, ...]:
     """Every document's excerpt, and the pairs of document and item that reach the coverage."""
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    items = _items(benchmark, width)
-    item_seeds = items.selectExpr("item", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
-    excerpts = with_salt(_excerpts(keyed.texts(), _seed_filter(item_seeds), width), spread_by="key")
+    items = _items(benchmark, tile_words)
+    widths, n_seeds = items.agg(F.collect_set("width"), F.sum(F.size("seeds"))).first()
+    item_seeds = items.selectExpr("item", "width", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
+    seed_filter = _seed_filter(item_seeds, n_seeds or 0)
+    excerpts = with_salt(_excerpts(keyed.texts(), seed_filter, widths or [tile_words]), spread_by="key")
 
     doc_seeds = excerpts.selectExpr("key", "salt", "inline(found)")
     uses = doc_seeds.groupBy("seed").agg(F.count("*").alias("documents"), drawn_salts())
-    telling = _telling_seeds(item_seeds.join(uses, "seed"), min_coverage, width)
+    telling = _telling_seeds(item_seeds.join(uses, "seed"), min_coverage)
     # Excerpts compress so well that Spark would take them for small enough to broadcast.
     doc_seeds = doc_seeds.hint("merge")
     candidates = doc_seeds.join(once_per_salt(telling), ["seed", "salt"]).select("key", "salt", "item").distinct()
@@ -84,14 +89,14 @@ def _leaks(keyed: KeyedRows, benchmark: DataFrame, min_coverage: float, width: i
     salted_items = once_per_salt(items.join(telling.groupBy("item").agg(F.bit_or("salts").alias("salts")), "item"))
     pairs = _shared_seeds(candidates.join(salted_items, ["item", "salt"]), doc_seeds)
 
-    def tile(patterns: pa.Array, shared: pa.Array) -> pa.Array:
-        return pa.array([_tiles(words.as_py(), seeds.as_py(), width) for words, seeds in zip(patterns, shared)], TILES)
+    def tile(pairs: pa.Array) -> pa.Array:
+        return pa.array([_tiles(**pair.as_py()) for pair in pairs], TILES)
 
     # Marked non-deterministic so that Spark does not tile twice, once for the filter and once for the result.
     tiles = F.arrow_udf(tile, "array<struct<doc_word: long, item_word: long, words: long>>").asNondeterministic()
     return excerpts, (
         pairs.join(salted_items, ["item", "salt"])
-        .withColumn("tiles", tiles("item_words", "shared"))
+        .withColumn("tiles", tiles(F.struct("item_words", "width", "shortest_tile", "shared")))
         .withColumn("coverage", F.expr("aggregate(tiles, 0L, (sum, tile) -> sum + tile.words) / size(item_words)"))
         .where(F.col("coverage") >= min_coverage)
         .select("key", "item_id", "coverage", "tiles")
@@ -110,52 +115,67 @@ def _shared_seeds(candidates: DataFrame, doc_seeds: DataFrame) -> DataFrame:
     )
 
 
-def _words_and_seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words, each text's offset in them, and the seed from each word on, even if it runs into the next text."""
-    data, offsets = bytes_of(pc.utf8_lower(texts))
-    classes = UNICODE.classes(data)
-    words, bounds = word_hashes(data, offsets, (classes == LETTER) | (classes == NUMBER))
-    return words.view(np.int64), bounds, mix(window_hashes(words, width)).view(np.int64)
-
+def _seeds(words: np.ndarray, width: int) -> np.ndarray:
+    """The seed from each word on, even if it runs into the next text."""
+    return mix(window_hashes(words, width)).view(np.int64)
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct items, each numbered as `item`, with its `item_words` and its `seeds` in order."""
 
-    def hashed(texts: pa.Array) -> pa.Array:
-        words, bounds, seeds = _words_and_seeds(texts, width)
-        counts = np.maximum(np.diff(bounds) - width + 1, 0)
-        whole_seeds = list_array(seeds[ranges(bounds[:-1], counts)], offsets_of(counts))
-        return pa.StructArray.from_arrays([list_array(words, bounds), whole_seeds], ["item_words", "seeds"])
-
-    hashes = map_text("text", hashed, "struct<item_words: array<long>, seeds: array<long>>")
-    items = pick(benchmark, item_id="long", text="string").distinct().withColumn("hashes", hashes)
-    return materialize(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "hashes.*"), "items")
+def _items(benchmark: DataFrame, tile_words: int) -> DataFrame:
+    """The distinct items that have a word, each numbered as `item`.
 
+    They come with their `item_words`, their `seeds` in order, the seeds' `width`, and their `shortest_tile`.
+    """
 
-def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
-    cells = np.zeros(min(1 << (FILTER_CELLS_PER_SEED * item_seeds.count()).bit_length(), MAX_FILTER_CELLS), np.int64)
+    def hashed(texts: pa.Array) -> pa.Array:
+        cut = ScriptWords(texts)
+        n_words = np.diff(cut.bounds)
+        widths = np.clip(n_words, 1, tile_words)
+        counts = n_words - widths + 1
+        offsets = offsets_of(counts)
+        seeds = np.empty(offsets[-1], np.int64)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            found = _seeds(cut.words, width)[ranges(cut.bounds[rows], counts[rows])]
+            seeds[ranges(offsets[rows], counts[rows])] = found
+        shortest = np.minimum(n_words, tile_words * cut.pieces_per_word())
+        columns = [list_array(cut.words.view(np.int64), cut.bounds), list_array(seeds, offsets), widths, shortest]
+        return pa.StructArray.from_arrays(columns, ["item_words", "seeds", "width", "shortest_tile"])
+
+    kind = "struct<item_words: array<long>, seeds: array<long>, width: long, shortest_tile: long>"
+    items = pick(benchmark, item_id="long", text="string").distinct().withColumn("cut", map_text("text", hashed, kind))
+    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "cut.*")
+    return materialize(items, "items").where("shortest_tile > 0")
+
+
+def _seed_filter(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
+    cells = np.zeros(min(1 << (FILTER_CELLS_PER_SEED * n_seeds).bit_length(), MAX_FILTER_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in FILTER_SHIFTS)
     filled = item_seeds.groupBy(F.expr(f"seed & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
     cells[filled[0].to_numpy()] = filled[1].to_numpy()
     return cells
 
 
-def _excerpts(texts: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
+def _excerpts(texts: DataFrame, seed_filter: np.ndarray, widths: list[int]) -> DataFrame:
     """Per document, what was `found`: each `seed` that passes the filter, with the words at which it `starts`."""
     shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
-    def excerpt(batch: pa.Array) -> pa.Array:
-        words, bounds, seeds = _words_and_seeds(batch, width)
+    def passing(cut: ScriptWords, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        seeds = _seeds(cut.words, width)
         cells = shared.value[seeds & (len(shared.value) - 1)]
         starts = np.flatnonzero(cells != 0)
         for shift in FILTER_SHIFTS:
             starts = starts[cells[starts] >> (seeds[starts] >> shift & 63) & 1 == 1]
-        owners = np.searchsorted(bounds, starts, "right") - 1
-        order = np.lexsort((seeds[starts], owners))
-        order = order[starts[order] + width <= bounds[owners[order] + 1]]
-        starts, owners, found = starts[order], owners[order], seeds[starts[order]]
+        owners = np.searchsorted(cut.bounds, starts, "right") - 1
+        is_whole = starts + width <= cut.bounds[owners + 1]
+        return starts[is_whole], owners[is_whole], seeds[starts[is_whole]]
+
+    def excerpt(batch: pa.Array) -> pa.Array:
+        cut = ScriptWords(batch)
+        starts, owners, found = map(np.concatenate, zip(*(passing(cut, width) for width in widths)))
+        order = np.lexsort((found, owners))
+        starts, owners, found = starts[order], owners[order], found[order]
         firsts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (found != np.roll(found, 1)))
-        places = list_array(starts - bounds[owners], np.append(firsts, len(starts)))
+        places = list_array(starts - cut.bounds[owners], np.append(firsts, len(starts)))
         entries = pa.StructArray.from_arrays([found[firsts], places], ["seed", "starts"])
         return list_array(entries, np.searchsorted(owners[firsts], np.arange(len(batch) + 1)))
 
@@ -163,13 +183,13 @@ def _excerpts(texts: DataFrame, seed_filter: np.ndarray, width: int) -> DataFram
     return materialize(texts.select("key", excerpts.alias("found")), "excerpts")
 
 
-def _telling_seeds(item_seeds: DataFrame, min_coverage: float, width: int) -> DataFrame:
+def _telling_seeds(item_seeds: DataFrame, min_coverage: float) -> DataFrame:
     """Each item's seeds, less those that most `documents` have as long as these alone cannot reach the coverage.
 
     Every leak must share a seed that is left. So a stock phrase in many items and documents makes no candidates.
     """
     words = (
-        item_seeds.withColumn("word", F.expr(f"explode(sequence(place, place + {width - 1}))"))
+        item_seeds.withColumn("word", F.expr("explode(sequence(place, place + width - 1))"))
         .groupBy("item", "n_words", "word")
         .agg(F.max("documents").alias("documents"))
         .withColumn("as_common", F.count("*").over(Window.partitionBy("item").orderBy(F.desc("documents"))))
@@ -180,12 +200,12 @@ def _telling_seeds(item_seeds: DataFrame, min_coverage: float, width: int) -> Da
     return materialize(kept.select("item", "seed", "salts").distinct(), "seeds")
 
 
-def _tiles(pattern: list[int], shared: list[dict], width: int) -> list[tuple[int, int, int]]:
+def _tiles(item_words: list[int], width: int, shortest_tile: int, shared: list[dict]) -> list[tuple[int, int, int]]:
     """Tiles an item with the words of the shared seeds, a mark standing for each stretch of other words."""
     words = {}
     for seed in shared:
         for start in seed["starts"]:
-            words.update(enumerate(pattern[seed["place"] : seed["place"] + width], start))
+            words.update(enumerate(item_words[seed["place"] : seed["place"] + width], start))
     places = sorted({*words, *(place + 1 for place in words)})
-    found = greedy_tiles(pattern, [words.get(place) for place in places], width)
+    found = greedy_tiles(item_words, [words.get(place) for place in places], shortest_tile)
     return sorted((places[tile.in_text], tile.in_pattern, tile.length) for tile in found)

@@ -81,9 +81,14 @@ def eight_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return at_every_byte[np.minimum(starts, ends)] & LOW_BYTES[np.clip(ends - starts, 0, 8)]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every run of `in_word` bytes, and the offset of each text's words."""
-    edges = run_starts(in_word, offsets)
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, edges: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every run of `in_word` bytes, and the offset of each text's words.
+
+    `edges`, as `run_starts` makes them, may cut the runs further.
+    """
+    edges = run_starts(in_word, offsets) if edges is None else edges
     starts, ends = np.flatnonzero(edges[:-1] & in_word), np.flatnonzero(edges[1:] & in_word) + 1
     hashes = mix(eight_bytes(data, starts, ends)) + (ends - starts).view(np.uint64)
 

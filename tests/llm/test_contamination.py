@@ -11,7 +11,18 @@ import pytest
 from funnelworks.llm import contamination
 from funnelworks.llm.contamination import drop_contaminated, find_contamination
 from funnelworks.llm.tiling import greedy_tiles
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, edited, ids_and_texts, odd_documents, prose, words
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    awkward_texts,
+    bag,
+    documents,
+    edited,
+    ids_and_texts,
+    odd_documents,
+    prose,
+    words,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -78,6 +89,37 @@ def test_reordered_recased_and_edited_passages_leak_but_short_quotes_do_not(spar
     assert (found[0].coverage, found[0].tiles) == (1.0, [(2, 25, 15), (18, 0, 25)])
 
 
+def test_short_items_and_unspaced_scripts_leak_where_they_stand_whole(spark):
+    chinese, thai = "下列哪一项最能说明光合作用在生态系统中的主要作用是什么", "ประเทศไทยมีจังหวัดทั้งหมดกี่จังหวัดในปัจจุบัน"
+    items = ["Who wrote Hamlet?", "Mitochondria", chinese, thai, "東京タワーは333mです", "北京", "?!"]
+    leaked = {
+        "who wrote hamlet": 0,
+        "Tell me: WHO wrote “Hamlet”, and when?": 0,
+        "who wrote macbeth, hamlet": None,
+        "The mitochondria.": 1,
+        "mitochondrial": None,
+        chinese: 2,
+        f"请回答{chinese}谢谢": 2,
+        f"{chinese[14:]}，{chinese[:14]}": 2,
+        "和".join(chinese[start : start + 5] for start in range(0, 27, 5)): None,
+        f"คำถาม{thai}ครับ": 3,
+        thai[:12]: None,
+        "Q1東京タワーは333Mですね": 4,
+        "我在北京abc": 5,
+        "北方的南京?!": None,
+    }
+    benchmark = documents(spark, list(enumerate(items)), ITEMS)
+    found = find_contamination(documents(spark, list(enumerate(leaked))), benchmark).orderBy("doc_id").collect()
+    assert dict(zip(leaked, (row.item_id for row in found))) == leaked
+    assert {row.coverage for row in found} == {1.0, None}
+
+
+def test_a_verbatim_copy_of_any_item_with_a_word_leaks(spark):
+    rows = list(enumerate(awkward_texts(300)))
+    found = find_contamination(documents(spark, rows), documents(spark, rows, ITEMS))
+    assert all(row.coverage == 1 for row in found.collect() if any(map(str.isalnum, rows[row.doc_id][1])))
+
+
 def test_a_dump_of_the_whole_benchmark_leaks_every_item(spark):
     items = [(item_id, prose(30, item_id)) for item_id in range(2000)]
     dump = documents(spark, [(1, "\n".join(text for _, text in items))])
@@ -91,8 +133,8 @@ def test_odd_documents_and_odd_items(spark):
     found = find_contamination(docs, items)
     assert found.count() == len(ODD_ROWS)
     leaks = found.where("contaminated").select("doc_id", "n_items", "item_id")
-    assert bag(leaks) == Counter([(4, 1, 5), (2**63 - 1, 1, None)])
-    kept, dropped = drop_contaminated(docs, items), [(4, prose(40, 5)), (2**63 - 1, LONG_TEXT)]
+    assert bag(leaks) == Counter([(4, 1, 5), (2**63 - 1, 1, None), (-(2**63), 1, 3)])
+    kept, dropped = drop_contaminated(docs, items), [(4, prose(40, 5)), (2**63 - 1, LONG_TEXT), (-(2**63), "one")]
     assert kept.columns == docs.columns and ids_and_texts(kept) == Counter(ODD_ROWS) - Counter(dropped)
 
 

@@ -43,7 +43,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """`doc_id` and `ids` of each row, and the `text` that the tokenizer decodes from them, special tokens included.
 
     A tokenizer without a decoder gives its tokens with blanks between them. Null and unknown ids are skipped, and a
-    null list gives the empty text.
+    null or empty list gives the empty text. Long lists are decoded whole, rows with null or repeated `doc_id` keep
+    their own results, other columns are ignored, and no rows give no rows.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(Decoder(read_tokenizer(tokenizer_file)))
 

@@ -2,23 +2,22 @@
 
 Greedy longest match proposes each word's tokens. A sequence of tokens is the word's true encoding exactly if every
 adjacent pair is the true encoding of its own bytes (Berglund and van der Merwe, "Formalizing BPE tokenization",
-2023), and a pair can be tested by undoing its merges. Only words with a failing pair are merged step by step.
+2023), and a pair can be tested by undoing its merges. Only words with a failing pair are merged step by step, and of
+those only the stretches around the failures. They are verified again, and the stretches double until no pair fails.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 
-from funnelworks.llm.arrays import IntTable, list_array, ranges
+from funnelworks.llm.arrays import IntTable, list_array, offsets_of, ranges
 from funnelworks.llm.texts import bytes_of
 
 NO_MERGE = np.iinfo(np.uint32).max
 NO_TOKEN = -1
-# Array steps go on until the longest word is done, so a word of more bytes than this is merged by itself.
-LONG_WORD = 128
+# The first stretch of a word that is merged anew has this many bytes, and the others twice as many.
+FIRST_STRETCH = 16
 
 
 def byte_characters() -> list[str]:
@@ -32,7 +31,7 @@ class Merges:
     """The merge table of a BPE model, as arrays.
 
     Words lie end to end as `symbols`, one per byte. An encoding is an array of the same size that holds each
-    word's tokens, in order, within the word's own span, and NO_TOKEN elsewhere.
+    token at the place of its first byte, and NO_TOKEN elsewhere.
     """
 
     def __init__(self, model: dict) -> None:
@@ -54,17 +53,19 @@ class Merges:
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each word. No word may be empty."""
         data, offsets = bytes_of(words)
-        starts, lengths = offsets[:-1], np.diff(offsets)
         symbols = self._inner[data]
         symbols[offsets[1:] - 1] = self._final[data[offsets[1:] - 1]]
+        owners = np.repeat(np.arange(len(words)), np.diff(offsets))
 
-        is_long = lengths > LONG_WORD
-        tokens = self._propose(symbols, starts[~is_long], offsets[1:][~is_long])
-        failed = self._failing_words(tokens, lengths)
-        tokens[ranges(starts[failed], lengths[failed])] = NO_TOKEN
-        self._merge_short(symbols, starts[failed], lengths[failed], tokens)
-        for start, length in zip(starts[is_long], lengths[is_long]):
-            tokens[start : start + length] = self._merge_long(symbols[start : start + length])
+        tokens, stretch = self._propose(symbols, offsets[:-1], offsets[1:][owners]), FIRST_STRETCH
+        places = np.flatnonzero(tokens != NO_TOKEN)
+        while len(failures := self._failing_pairs(tokens[places], owners[places])):
+            starts, lengths = _stretches_around(failures, places, owners[places], offsets, stretch)
+            tokens[ranges(starts, lengths)] = NO_TOKEN
+            self._merge(symbols, starts, lengths, tokens)
+            failed = np.unique(owners[starts])
+            places = ranges(offsets[failed], offsets[failed + 1] - offsets[failed])
+            places, stretch = places[tokens[places] != NO_TOKEN], 2 * stretch
 
         places = np.flatnonzero(tokens != NO_TOKEN)
         return list_array(tokens[places].astype(np.int32), np.searchsorted(places, offsets))
@@ -106,65 +107,69 @@ class Merges:
         arcs = [(nodes[path[:-1]] << 32 | path[-1], node) for path, node in nodes.items() if len(path) > 1]
         return IntTable(*np.array(arcs, np.int64).reshape(-1, 2).T.copy())
 
-    def _propose(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        tokens = np.full(len(symbols), NO_TOKEN)
-        while len(starts):
-            tokens[starts] = nodes = symbols[starts]
-            walking, cursors, matched_to = np.arange(len(starts)), starts + 1, starts + 1
-            while len(walking):
-                alive = np.flatnonzero((nodes >= 0) & (cursors < ends[walking]))
-                walking, cursors = walking[alive], cursors[alive] + 1
-                nodes = self._trie.get(nodes[alive] << 32 | symbols[cursors - 1]).astype(np.int64)
-                hits = np.flatnonzero((nodes >= 0) & (nodes < len(self._made_at)))
-                tokens[starts[walking[hits]]], matched_to[walking[hits]] = nodes[hits], cursors[hits]
-            starts, ends = matched_to[matched_to < ends], ends[matched_to < ends]
+    def _propose(self, symbols: np.ndarray, word_starts: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """Greedy longest match, in a number of array steps that hardly grows with the length of a word.
+
+        The longest match is found from every byte at once. The matches that follow each other from the start of a word
+        are then picked by doubling the jumps between them.
+        """
+        size = len(symbols)
+        longest, jumps = symbols.copy(), np.arange(1, size + 1)
+        walking, nodes, depth = np.arange(size), symbols, 1
+        while len(alive := np.flatnonzero((nodes >= 0) & (walking + depth < word_ends[walking]))):
+            walking, depth = walking[alive], depth + 1
+            nodes = self._trie.get(nodes[alive] << 32 | symbols[walking + depth - 1]).astype(np.int64)
+            hits = np.flatnonzero((nodes >= 0) & (nodes < len(self._made_at)))
+            longest[walking[hits]], jumps[walking[hits]] = nodes[hits], walking[hits] + depth
+
+        tokens, jumps = np.full(size, NO_TOKEN), np.append(np.where(jumps < word_ends, jumps, size), size)
+        picked = word_starts
+        while len(picked):
+            tokens[picked] = longest[picked]
+            picked = picked[jumps[picked] < size]
+            picked, jumps = np.concatenate([picked, jumps[picked]]), jumps[jumps]
         return tokens
 
-    def _failing_words(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(tokens != NO_TOKEN)
-        proposed, words = tokens[places], np.repeat(np.arange(len(lengths)), lengths)[places]
+    def _failing_pairs(self, tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The index of each token that cannot stand before the next one of its word."""
         pairs = np.flatnonzero(words[:-1] == words[1:])
-        failed = np.zeros(len(lengths), bool)
-        failed[words[pairs[~self.compatible(proposed[pairs], proposed[pairs + 1])]]] = True
-        return failed
-
-    def _merge_short(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> None:
-        """Words of equal length form a matrix. One merge in each row leaves it as wide as the next shorter words."""
-        longest = lengths.max(initial=1)
-        rows, homes = np.empty((0, longest), np.int64), np.empty(0, np.int64)
-        for width in range(longest, 1, -1):
-            columns, joining = np.arange(width), starts[lengths == width]
-            rows, homes = np.concatenate([rows, symbols[joining[:, None] + columns]]), np.concatenate([homes, joining])
-            ranks = self._rank(rows[:, :-1], rows[:, 1:])
-            places = ranks.argmin(1)
-            best = ranks[np.arange(len(rows)), places]
-            done = best == NO_MERGE
-            tokens[homes[done, None] + columns] = rows[done]
-            rows, homes, places = rows[~done], homes[~done], places[~done]
-            rows[np.arange(len(rows)), places] = self._results[best[~done]]
-            rows = rows[columns != places[:, None] + 1].reshape(-1, width - 1)
-        tokens[homes] = rows[:, 0]
-
-    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
-        """Merges one word rank by rank over a linked list, in time close to its length."""
-        tokens, size = symbols.copy(), len(symbols)
-        following, preceding = np.arange(1, size + 1), np.arange(-1, size)
-        waiting: dict[int, list[int]] = {}
-        order: list[int] = []
-        changed = np.arange(size)
-        while True:
-            changed = changed[(changed >= 0) & (following[changed] < size)]
-            for rank, place in zip(self._rank(tokens[changed], tokens[following[changed]]).tolist(), changed.tolist()):
-                if rank not in waiting:
-                    heapq.heappush(order, rank)
-                waiting.setdefault(rank, []).append(place)
-            if not order or (rank := heapq.heappop(order)) == NO_MERGE:
-                return tokens
-            merged = []
-            for place in sorted(waiting.pop(rank)):
-                partner = following[place]
-                if partner < size and tokens[place] == self._lefts[rank] and tokens[partner] == self._rights[rank]:
-                    tokens[place], tokens[partner] = self._results[rank], NO_TOKEN
-                    following[place], preceding[following[partner]] = following[partner], place
-                    merged += [preceding[place], place]
-            changed = np.array(merged, np.int64)
+        return pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tokens: np.ndarray) -> None:
+        """Encodes each stretch on its own into `tokens`. A step makes the best merge of each, wherever it applies."""
+        places = ranges(starts, lengths)
+        live = symbols[places]
+        ranks = self._rank(live, np.roll(live, -1))
+        while len(lengths):
+            bounds = offsets_of(lengths)
+            ranks[bounds[1:] - 1] = NO_MERGE
+            best = np.minimum.reduceat(ranks, bounds[:-1])
+            wanted = np.repeat(best, lengths)
+            stays = wanted != NO_MERGE
+            tokens[places[~stays]] = live[~stays]
+
+            # Of overlapping pairs, as in "aaaa", every second one is merged.
+            pairs = np.flatnonzero(stays & (ranks == wanted))
+            run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
+            pairs = pairs[(pairs - run_starts) % 2 == 0]
+            live[pairs], stays[pairs + 1] = self._results[ranks[pairs]], False
+            lengths = (lengths - np.diff(np.searchsorted(pairs, bounds)))[best != NO_MERGE]
+
+            staying = np.flatnonzero(stays)
+            places, live, ranks, merged = places[staying], live[staying], ranks[staying], staying.searchsorted(pairs)
+            for lefts in (merged - 1, merged):
+                ranks[lefts] = self._rank(live[lefts], live.take(lefts + 1, mode="clip"))
+
+
+def _stretches_around(
+    failures: np.ndarray, places: np.ndarray, words: np.ndarray, offsets: np.ndarray, stretch: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches that hold a token of a failing pair.
+
+    Words are cut at the first token from each odd multiple of `stretch` on, so doubling it moves every cut.
+    """
+    numbers = (places - offsets[words] + stretch) // (2 * stretch)
+    firsts = np.flatnonzero(np.diff(words, prepend=-1, append=-1) | np.diff(numbers, prepend=0, append=0))
+    chosen = np.unique(np.searchsorted(firsts, np.concatenate([failures, failures + 1]), "right"))
+    starts, following = places[firsts[chosen - 1]], np.append(places, offsets[-1])[firsts[chosen]]
+    return starts, np.minimum(following, offsets[words[firsts[chosen - 1]] + 1]) - starts

@@ -14,20 +14,22 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm import files, pfor
 from funnelworks.llm.arrays import list_array, list_parts, offsets_of
 from funnelworks.llm.pretokens import Splitter, read_tokenizer, worker_model
+from funnelworks.llm.ranges import into_ranges, range_borders
 from funnelworks.llm.rows import KeyedRows
 from funnelworks.llm.texts import cut
 from funnelworks.llm.workers import Batches, map_batches, slices, text_slices, valid_text
+from funnelworks.scratch import materialize, short_lived_scratch
 from funnelworks.sources.folders import Folder
 
 MAGIC = b"FWPFOR01"
@@ -36,43 +38,55 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<i8")])
 MANIFEST_ENTRY = "file string, documents long, tokens long, bytes long, crc32 long"
 
 WRITE_SLICE_BYTES = 4 << 20
-# A file ends between two slices of text, so this bounds how far it can overshoot its size.
-LEAST_SLICES_PER_FILE = 16
 READ_SLICE_IDS = 1 << 18
 
+# The name of a file, and the table rows and ids of some of its documents.
+Part = tuple[str, np.ndarray, np.ndarray]
+
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, percentile: float = 90, file_tokens: int = 1 << 27
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    percentile: float = 90,
+    file_tokens: int = 1 << 27,
+    range_bytes: int = 256 << 20,
+    least_ranges: int = 48,
 ) -> None:
     """Encode every text with the `tokenizers` library, append `end_id`, and write the ids in order of `doc_id`.
 
-    The one shuffle is the range sort. A file is closed soon after it holds `file_tokens` ids. A null or empty text
-    is just the end id, a long one is written whole, rows with a repeated id are all written in a fixed order, null
-    ids come last, other columns are ignored, and no rows give an empty manifest.
+    The one shuffle sorts the texts into ranges of about `range_bytes`, but about `least_ranges` at least. One task
+    writes a range, and starts a new file with the first document after each `file_tokens` ids. So the files depend on
+    the data alone. A null or empty text is just the end id, a long one is written whole, rows with a repeated id are
+    all written in a fixed order, null ids come last, other columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder, definition = files.open_output(spark, path), read_tokenizer(tokenizer_file)
     target, splitter, shared = folder.uri(), Splitter(definition), spark.sparkContext.broadcast(definition)
 
-    def encoded(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], min(WRITE_SLICE_BYTES, 1 + file_tokens // LEAST_SLICES_PER_FILE)):
-                pretokens, doc_ids = splitter.split(batch["text"][rows]), batch["doc_id"][rows]
-                ids, offsets = list_parts(pretokens.expand(worker_model(shared.value).encode(pretokens.distinct)))
-                documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), np.diff(offsets) + 1], DOCUMENT)
-                yield documents, np.insert(ids.view(np.uint32), offsets[1:], end_id)
+    def encoded(batches: Batches) -> Iterator[Part]:
+        before = 0
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"], WRITE_SLICE_BYTES)):
+            pretokens, doc_ids = splitter.split(texts["text"]), texts["doc_id"]
+            ids, offsets = list_parts(pretokens.expand(worker_model(shared.value).encode(pretokens.distinct)))
+            ids, offsets = np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
+            documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), np.diff(offsets)], DOCUMENT)
+            serials, firsts = np.unique((before + offsets[:-1]) // file_tokens, return_index=True)
+            for serial, (first, end) in zip(serials, pairwise([*firsts, len(texts)])):
+                name = f"tokens-{texts['range'][0].as_py():07d}-{serial:07d}.pfor"
+                yield name, documents[first:end], ids[offsets[first] : offsets[end]]
+            before += len(ids)
 
     def write_range(batches: Batches) -> Batches:
-        parts = encoded(batches)
-        for serial, first in enumerate(parts):
-            name = f"tokens-{TaskContext.get().partitionId():07d}-{serial:04d}.pfor"
+        for name, parts in groupby(encoded(batches), itemgetter(0)):
             with files.new_file(target, name) as stream:
-                counts = _write_file(stream, chain([first], parts), percentile, file_tokens)
+                counts = _write_file(stream, parts, percentile)
             yield pa.RecordBatch.from_pylist([{"file": name, **counts}])
 
-    ordered = KeyedRows(docs).texts().select("key.*", "text").orderBy(F.asc_nulls_last("id"), "tag")
-    texts = ordered.select(F.col("id").alias("doc_id"), valid_text("text").alias("text"))
-    written = sorted(map_batches(texts, write_range, MANIFEST_ENTRY).collect())
+    with short_lived_scratch():
+        texts = _sorted_texts(docs, range_bytes, least_ranges)
+        written = sorted(map_batches(texts, write_range, MANIFEST_ENTRY).collect())
     starts = offsets_of([entry.tokens for entry in written]).tolist()
     files.commit(folder, [{**entry.asDict(), "start": start} for entry, start in zip(written, starts)])
 
@@ -114,10 +128,14 @@ class TokenFile:
         return pfor.unpack(data, starts[:-1] - starts[0])[first % pfor.BLOCK :][: end - first]
 
 
-def _write_file(
-    stream: pa.NativeFile, parts: Iterator[tuple[np.ndarray, np.ndarray]], percentile: float, file_tokens: int
-) -> dict[str, int]:
-    """Takes parts until the file is full or they run out."""
+def _sorted_texts(docs: DataFrame, range_bytes: int, least_ranges: int) -> DataFrame:
+    texts = KeyedRows(docs).texts()
+    sizes = materialize(texts.select("key", (F.octet_length("text") + DOCUMENT.itemsize).alias("size")), "sizes")
+    ordered = into_ranges(texts, range_borders(sizes, range_bytes, least_ranges)).sortWithinPartitions("key")
+    return ordered.select("range", F.col("key.id").alias("doc_id"), valid_text("text").alias("text"))
+
+
+def _write_file(stream: pa.NativeFile, parts: Iterator[Part], percentile: float) -> dict[str, int]:
     block_sizes, tables, waiting, tokens, checksum = [], [], np.empty(0, np.uint32), 0, 0
 
     def write_blocks(ids: np.ndarray) -> None:
@@ -125,13 +143,11 @@ def _write_file(
         stream.write(data)
         block_sizes.append(np.diff(offsets))
 
-    for documents, ids in parts:
+    for _, documents, ids in parts:
         tables.append(documents)
         tokens, checksum = tokens + len(ids), zlib.crc32(ids, checksum)
         whole, waiting = np.split(np.concatenate([waiting, ids]), [len(waiting) + len(ids) - tokens % pfor.BLOCK])
         write_blocks(whole)
-        if tokens >= file_tokens:
-            break
     write_blocks(waiting)
 
     index, table = offsets_of(np.concatenate(block_sizes)).astype("<i8"), np.concatenate(tables)

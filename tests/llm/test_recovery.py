@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from funnelworks.llm import files, spanning, token_files, warc
+from funnelworks.llm import files, quality, spanning, token_files, warc
 from funnelworks.llm.near_copies import find_near_copies
 from funnelworks.llm.pretokens import tokenizer_path
 from funnelworks.llm.queries import TRAINING_TOKENIZER
@@ -58,8 +58,8 @@ def test_the_token_stream_is_the_same_when_tasks_die_inside_a_file(spark, tmp_pa
     docs = documents(spark, [(doc_id, prose(60, doc_id)) for doc_id in range(100)])
 
     def stored(name: str):
-        path = str(tmp_path / name)
-        token_files.write_token_files(docs, path, tokenizer_path(TRAINING_TOKENIZER), end_id=1, file_tokens=1000)
+        path, tokenizer = str(tmp_path / name), tokenizer_path(TRAINING_TOKENIZER)
+        token_files.write_token_files(docs, path, tokenizer, end_id=1, file_tokens=1000, least_ranges=2)
         return bag(token_files.read_token_files(spark, path, as_bytes=True).selectExpr("doc_id", "start", "hex(ids)"))
 
     calm = stored("calm")
@@ -74,6 +74,18 @@ def test_near_copies_are_all_found_when_tasks_die_while_linking(spark, die_after
     assert sorted(map(tuple, found.collect())) == [(doc_id, doc_id % 10) for doc_id in range(30)]
 
 
+def test_the_quality_classifier_learns_the_same_when_tasks_die_in_a_round(spark, die_after):
+    docs = documents(spark, [(doc_id, prose(30, doc_id)) for doc_id in range(20)])
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+
+    def learned() -> list:
+        return quality.QualityClassifier.fit(docs, labels, shard_examples=10, steps=5).weights["filters"].tolist()
+
+    calm = learned()
+    die_after(quality, "_trained_on", calls=1)
+    assert learned() == calm
+
+
 def test_a_stopped_pipeline_goes_on_from_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
     documents(spark, [(doc_id, "text") for doc_id in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
 

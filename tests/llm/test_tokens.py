@@ -19,6 +19,7 @@ from funnelworks.llm.merges import Merges
 from funnelworks.llm.pretokens import CachedModel, Splitter, read_tokenizer, tokenizer_path
 from funnelworks.llm.token_counts import LengthTable, count_tokens
 from funnelworks.llm.token_files import TokenFile, read_token_files, write_token_files
+from funnelworks.session import session_settings
 from tests.llm.corpus import ODD_ROWS, awkward_texts, bag, documents, odd_documents, prose, words
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -45,6 +46,33 @@ def test_encoding_and_decoding_equal_the_library(name):
     assert decoded.to_pylist() == library(name).decode_batch(expected, skip_special_tokens=False)
 
 
+@both_tokenizers
+def test_words_of_every_length_equal_the_library(name):
+    draw = random.Random(0)
+    alphabets = ["ab", "aaaab", "etaoinshr", "=-", "0123456789", "的一是不了人我在有他这中大来上", "абвгдеёж"]
+    texts = [" " * (size % 2) + "".join(draw.choices(letters, k=size)) for letters in alphabets for size in range(300)]
+    texts += [" " + "a" * 20_001, "b" + "ha" * 5000, "".join(words(20_000, seed=5))]
+    encoded = bpe.Encoder(read_tokenizer(tokenizer_path(name))).encode(pa.array(texts))
+    assert encoded.to_pylist() == library_ids(name, texts)
+
+
+def test_only_the_stretches_that_fail_verification_are_merged(monkeypatch):
+    merges, merged = Merges(json.loads(read_tokenizer(tokenizer_path(BYTE_BPE)))["model"]), []
+    merge = merges._merge
+
+    def watched(symbols, starts, lengths, tokens):
+        merged.append(lengths.sum())
+        merge(symbols, starts, lengths, tokens)
+
+    monkeypatch.setattr(merges, "_merge", watched)
+    right_at_once = "a" * 4000
+    assert merges.encode(pa.array([right_at_once])).to_pylist() == library_ids(BYTE_BPE, [right_at_once])
+    assert not merged
+    failing = right_at_once + "".join(words(10, seed=1))
+    assert merges.encode(pa.array([failing])).to_pylist() == library_ids(BYTE_BPE, [failing])
+    assert 0 < sum(merged) < 400
+
+
 def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself():
     tokenizer = library(BYTE_BPE)
     pairs = np.random.default_rng(0).integers(0, 1500, size=(5000, 2))
@@ -139,7 +167,7 @@ def test_outliers_do_not_widen_a_block():
 def test_token_files_hold_one_stream_in_order_of_id(spark, tmp_path):
     rows = [(doc_id, prose(doc_id % 90, doc_id)) for doc_id in range(400)]
     shuffled = documents(spark, random.Random(0).sample(rows, len(rows)))
-    write_token_files(shuffled, str(tmp_path), tokenizer_path(WORD_BPE), end_id=1, file_tokens=5000)
+    write_token_files(shuffled, str(tmp_path), tokenizer_path(WORD_BPE), end_id=1, file_tokens=5000, least_ranges=3)
 
     expected = [[*ids, 1] for ids in library_ids(WORD_BPE, [text for _, text in rows])]
     starts = accumulate(map(len, expected), initial=0)
@@ -153,6 +181,21 @@ def test_token_files_hold_one_stream_in_order_of_id(spark, tmp_path):
         assert TokenFile(file).ids(100, 300).tolist() == stream[third["start"] + 100 : third["start"] + 300]
 
 
+def test_token_files_are_the_same_bytes_however_the_job_is_partitioned(spark, tmp_path):
+    docs = documents(spark, [(doc_id, prose(doc_id % 90, doc_id)) for doc_id in range(400)])
+
+    def written(partitions: int) -> dict[str, bytes]:
+        folder = tmp_path / str(partitions)
+        names = ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")
+        with session_settings(spark, dict.fromkeys(names, partitions)):
+            rows = docs.repartition(partitions)
+            write_token_files(rows, str(folder), tokenizer_path(WORD_BPE), end_id=1, file_tokens=5000, least_ranges=3)
+        return {path.name: path.read_bytes() for path in folder.glob("[!.]*")}
+
+    first = written(2)
+    assert len(first) > 5 and first == written(7)
+
+
 def test_odd_rows_are_all_stored_with_null_ids_last(spark, tmp_path):
     write_token_files(odd_documents(spark), str(tmp_path / "odd"), tokenizer_path(WORD_BPE), end_id=1)
     stored = read_token_files(spark, str(tmp_path / "odd")).orderBy("start").collect()

@@ -1,8 +1,9 @@
 """From raw documents to training tokens: drop toxic texts, copies, near copies and benchmark leaks, then encode.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all rows of `docs`, and reads from the folder `sf_dir` only what it
-learns from or compares with. The filters return the rows that stay, with all their columns as they came. A null text
-counts as empty, of repeated rows one stays, a null id loses every tie, and no rows give no rows.
+learns from or compares with. The filters return the rows that stay, with all their columns as they came, whatever
+their names and null or not. In every stage a null text counts as empty, a long one is read whole, and no rows give
+no rows.
 """
 
 from __future__ import annotations
@@ -23,27 +24,42 @@ from funnelworks.sources.folders import Folder, TemporaryFolder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity grammar rejects, once it is fitted to the folder's labelled documents."""
+    """Drop what the toxicity grammar rejects, once it is fitted to the folder's labelled documents.
+
+    Each row is judged by its text alone: empty texts stay, and repeated rows all stay or all go.
+    """
     return toxicity_scorer(spark, sf_dir).drop_toxic(docs, THRESHOLD)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest id."""
+    """Of texts that differ in white space at most, keep the one with the smallest id.
+
+    Empty texts are copies of each other. A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that an overlap of 80% of their five-word shingles connects, keep the one with the smallest id."""
+    """Of texts that an overlap of 80% of their five-word shingles connects, keep the one with the smallest id.
+
+    Texts without a word all stay. A null id loses to any other, and of other repeated rows one stays.
+    """
     return drop_near_copies(docs, MinHash(shingle_words=5, percent=80))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the folder's benchmark."""
+    """Drop the documents that hold half or more of an item of the folder's benchmark.
+
+    Each row is judged by its text alone: empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests of them and of the text that they decode to."""
+    """Each document's token ids, with their number and digests of them and of the text that they decode to.
+
+    Every row gives one, repeated rows and null ids too. An empty text has no ids, and other columns are left behind.
+    """
     return encoded_with_digests(docs)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from funnelworks.llm import queries
+from funnelworks.llm.merkle import Manifest
 from funnelworks.llm.sharding import shuffle_into_shards, write_shards
 from funnelworks.llm.token_files import write_token_files
 from funnelworks.llm.warc import write_archives
@@ -23,13 +24,15 @@ REPORTS = {
     "exact-copies": queries.exact_copies,
     "near-copies": queries.near_copies,
     "benchmark-leaks": queries.benchmark_leaks,
+    "fingerprints": queries.fingerprints,
+    "vector-codes": queries.vector_codes,
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write what one operator finds, as Parquet with a row per document."""
+    """Write what one operator finds, as Parquet with a row per document or embedding."""
     REPORTS[options.name](spark, options.data).write.parquet(options.out)
 
 
@@ -49,6 +52,19 @@ def archive(spark: SparkSession, options: argparse.Namespace) -> None:
     write_archives(queries.read_table(spark, options.data, "pages"), options.out, file_bytes=options.file_bytes)
 
 
+def manifest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the documents' Merkle manifest, and print its root."""
+    built = Manifest.build(queries.read_table(spark, options.data, "documents"))
+    built.write(options.out)
+    print(built.root)
+
+
+def verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write for each document whether a stored manifest proves it to be under a root that you trust."""
+    docs = queries.read_table(spark, options.data, "documents")
+    Manifest.read(spark, options.manifest).verify(docs, options.root).write.parquet(options.out)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options, spark = _parser().parse_args(arguments), build_session()
     with session_settings(spark, partition_settings(spark, [options.data])), short_lived_scratch():
@@ -74,4 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--tokenizer", required=True, help="the tokenizer's JSON file")
     command.add_argument("--end", type=int, required=True, help="the id that follows each document")
     add(archive).add_argument("--file-bytes", type=int, default=100_000_000, help="compressed size of a full file")
+    add(manifest)
+    command = add(verify)
+    command.add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
+    command.add_argument("--root", required=True, help="the root that it printed")
     return parser

@@ -24,6 +24,7 @@ from funnelworks.llm.arrays import list_array, offsets_of
 from funnelworks.llm.groups import drawn_salts, once_per_salt, with_salt
 from funnelworks.llm.octopus import TOP, Coordinate, Octopus
 from funnelworks.llm.rows import pick
+from funnelworks.operators.picking import keep_first
 from funnelworks.operators.skew import null_safe_join, salted_join
 from funnelworks.operators.sorting import sort_and_number
 from funnelworks.scratch import materialize
@@ -143,6 +144,17 @@ class Manifest:
         schema = StructType([*wanted.schema, *StructType.fromDDL(PROVED)])
         return partitions.groupBy("partition").cogroup(fetched.groupBy("partition")).applyInArrow(expand, schema)
 
+    def verify(self, docs: DataFrame, root: str) -> DataFrame:
+        """Per row of a delivery of any part of the corpus: its `doc_id`, and whether it is `verified` under `root`.
+
+        Only the root is trusted. A row passes if a proof from this manifest's tables leads from its own leaf to it.
+        """
+        delivered = materialize(pick(docs, **FIELDS).select("doc_id", leaf_digest().alias("leaf")), "delivered")
+        listed = keep_first(self.leaves, ["leaf"], ["position"], ["tree", "size", "index"])
+        wanted = materialize(listed.join(delivered.select("leaf").distinct(), "leaf"), "wanted")
+        verdicts = self.prove(wanted).select("leaf", (fold("leaf", "proof") == root).alias("verified"))
+        return salted_join(delivered, verdicts, ["leaf"]).selectExpr("doc_id", "coalesce(verified, false) AS verified")
+
 
 def _placed(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaves with their places, and a row per tree."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from funnelworks.llm import bpe
 from funnelworks.llm.contamination import find_contamination
 from funnelworks.llm.exact_copies import find_exact_copies
+from funnelworks.llm.fingerprints import Fingerprinter
 from funnelworks.llm.groups import with_totals
 from funnelworks.llm.minhash import MinHash
 from funnelworks.llm.near_copies import find_near_copies
@@ -127,6 +128,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in characters and its fingerprint."""
+    return Fingerprinter().fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scorer(spark: SparkSession, data_dir: str) -> ToxicityScorer:
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
     return ToxicityScorer.fit(read_table(spark, data_dir, "documents"), labels)

@@ -18,7 +18,7 @@ ROWS = [(number, prose(30, number % 4)) for number in range(6)]
 
 @pytest.fixture
 def run(spark, tmp_path):
-    docs = documents(spark, ROWS)
+    docs = documents(spark, ROWS).selectExpr("*", "'web' AS source", "'en' AS lang", "length(text) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id AS page_id", "'u' AS url", "text AS html").write.parquet(f"{tmp_path}/pages.parquet")
 
@@ -47,3 +47,18 @@ def test_tokenize(spark, run):
 
 def test_archive(spark, run):
     assert bag(read_archives(spark, run("archive")).select("record_type")) == {("response",): 4, ("revisit",): 2}
+
+
+def test_fingerprints(spark, run):
+    assert spark.read.parquet(run("report", "fingerprints")).select("fingerprint").distinct().count() == 4
+
+
+def test_manifest_and_verify(spark, tmp_path, run, capsys):
+    stored, root = run("manifest"), capsys.readouterr().out.strip()
+    docs, delivery = spark.read.parquet(f"{tmp_path}/documents.parquet"), f"{tmp_path}/delivery"
+    # One row twice, and one that is altered on purpose for the test.
+    rows = docs.where("doc_id = 1").union(docs.where("doc_id < 2").replace(ROWS[0][1], "altered"))
+    rows.write.parquet(f"{delivery}/documents.parquet")
+    for trusted in (root, "another root"):
+        main(["verify", "--manifest", stored, "--root", trusted, "--data", delivery, "--out", f"{delivery}/{trusted}"])
+        assert bag(spark.read.parquet(f"{delivery}/{trusted}")) == {(0, False): 1, (1, trusted == root): 2}

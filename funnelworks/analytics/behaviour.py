@@ -29,7 +29,7 @@ def sessions_of(events: DataFrame, business: Business, gap: int = SESSION_GAP_SE
         F.col("event_datetime").alias("session_end"),
         F.lit(1).alias("events"),
         F.col("event_name").eqNullSafe(VENUE_VIEW_EVENT).cast("int").alias("venue_views"),
-        F.col("event_name").eqNullSafe(business.booking_event).cast("int").alias("bookings"),
+        business.is_booking().eqNullSafe(True).cast("int").alias("bookings"),
     )
     return merge_sessions(spans, DEVICE, gap, ["events", "venue_views", "bookings"])
 
@@ -41,7 +41,7 @@ def app_sessions(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAUL
     return per_key(events, [DEVICE], lambda rows: sessions_of(rows, funnel.business))
 
 
-def steps_reached(events: DataFrame, booking_event: str) -> DataFrame:
+def steps_reached(events: DataFrame, business: Business) -> DataFrame:
     """For each device and day with a venue view, whether a slot, a checkout and a booking followed in turn.
 
     No device's events are sorted or gathered. A chain of all four steps exists exactly if the first
@@ -53,11 +53,11 @@ def steps_reached(events: DataFrame, booking_event: str) -> DataFrame:
         return F.when((F.col("event_name") == name) & provided, F.col("event_datetime"))
 
     keys, moment = [DEVICE, "date"], F.col("event_datetime")
-    events = events.where(F.col(DEVICE).isNotNull())
+    events, booked_at = events.where(F.col(DEVICE).isNotNull()), F.when(business.is_booking(), moment)
     outer_steps = (
-        events.where(F.col("event_name").isin(VENUE_VIEW_EVENT, booking_event))
+        events.where(F.col("event_name").isin(VENUE_VIEW_EVENT, *business.booking_event))
         .groupBy(*keys)
-        .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(moment_of(booking_event)).alias("booking"))
+        .agg(F.min(moment_of(VENUE_VIEW_EVENT)).alias("view"), F.max(booked_at).alias("booking"))
         .where(F.col("view").isNotNull())
     )
     outer_steps = materialize(outer_steps, "outer-steps")
@@ -79,7 +79,7 @@ def in_app_step_funnel(spark: SparkSession, data_dir: str, calendar: Calendar =
     """How many of each source's devices get from viewing a venue to a slot, a checkout and a booking in a day."""
     funnel = Funnel.open(spark, data_dir, calendar)
     return (
-        steps_reached(funnel.events, funnel.business.booking_event)
+        steps_reached(funnel.events, funnel.business)
         .join(funnel.first_touch.select(DEVICE, "source"), DEVICE, "left")
         .groupBy("date", "source")
         .agg(

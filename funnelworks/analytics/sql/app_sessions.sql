@@ -11,6 +11,6 @@ visits AS (
 SELECT appmetrica_device_id, min(event_datetime) AS session_start, max(event_datetime) AS session_end,
        count(*) AS events,
        count(*) FILTER (event_name = 'venue_view') AS venue_views,
-       count(*) FILTER (event_name = 'Бронирование успешно выполнено') AS bookings
+       count(*) FILTER (event_name IN $booking_event) AS bookings
 FROM visits
 GROUP BY appmetrica_device_id, visit

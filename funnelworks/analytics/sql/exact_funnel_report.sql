@@ -10,9 +10,9 @@ SELECT date, coalesce(label, source) AS source, ad_category,
        coalesce(sum(cost), 0)::DECIMAL(28, 4) AS cost,
        count(number) AS installs,
        count(id) AS orders,
-       count(*) FILTER (status = 10) AS closed,
-       count(*) FILTER (status = 11) AS cancel,
-       coalesce(sum(total) FILTER (status = 10), 0)::DECIMAL(28, 4) AS closed_total,
+       count(*) FILTER (status IN $closed_status) AS closed,
+       count(*) FILTER (status IN $cancelled_status) AS cancel,
+       coalesce(sum(total) FILTER (status IN $closed_status), 0)::DECIMAL(28, 4) AS closed_total,
        coalesce(sum(comission), 0)::DECIMAL(28, 8) AS comission
 FROM sides
 LEFT JOIN source_labels USING (source)

@@ -3,7 +3,7 @@ WITH moments AS (
            min(event_datetime) FILTER (event_name = 'venue_view') AS viewed_at,
            list(event_datetime) FILTER (event_name = 'slot_select') AS slots,
            list(event_datetime) FILTER (event_name = 'checkout_start') AS checkouts,
-           list(event_datetime) FILTER (event_name = 'Бронирование успешно выполнено') AS bookings
+           list(event_datetime) FILTER (event_name IN $booking_event) AS bookings
     FROM load_app_events
     WHERE appmetrica_device_id IS NOT NULL
     GROUP BY ALL

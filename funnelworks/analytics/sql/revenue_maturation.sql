@@ -3,7 +3,7 @@ WITH aged AS (
            unnest([0, 1, 3, 7, 14, 30]) AS age_days
     FROM credited_orders o
     JOIN crm_current_state s USING (id)
-    WHERE o.status = 10 AND o.date + 30 < DATE '$run_day'
+    WHERE o.status IN $closed_status AND o.date + 30 < DATE '$run_day'
 )
 SELECT origin, sphere, age_days,
        count(*) FILTER (days_to_close <= age_days) AS closed,

@@ -5,7 +5,7 @@ WITH both_counts AS (
 )
 SELECT date_trunc('month', date)::DATE AS month, source, ad_category,
        coalesce(sum(counted), 0)::BIGINT AS reported_closed,
-       count(*) FILTER (status = 10) AS closed,
+       count(*) FILTER (status IN $closed_status) AS closed,
        coalesce(sum(earned), 0)::DECIMAL(28, 8) AS reported_comission,
        coalesce(sum(earned_once), 0)::DECIMAL(28, 8) AS comission,
        (reported_comission - comission) / nullif(comission, 0) AS overstatement

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -14,11 +16,13 @@ from funnelworks.sources.schemas import InputError
 from funnelworks.terms import BOOKING_EVENT, CANCELLED, CLOSED, PAID_SOURCES
 
 SETTINGS_FILE = "business.json"
+# The settings that take one value or several, and the type of each value.
+LISTED_SETTINGS = {"booking_event": str, "closed_status": int, "cancelled_status": int, "paid_sources": str}
 
 
 @dataclass(frozen=True)
 class Business:
-    """Settings that every query follows.
+    """Settings that every query follows. All but the patterns take one value or several, and hold them as a tuple.
 
     booking_event: the exact event_name of a booking.
     order_id_pattern, sphere_pattern: Java regular expressions whose first group takes that value from a payload.
@@ -26,30 +30,56 @@ class Business:
     paid_sources: the source codes that the report counts as advertising.
     """
 
-    booking_event: str = BOOKING_EVENT
+    booking_event: str | Sequence[str] = BOOKING_EVENT
     order_id_pattern: str = ORDER_ID_PATTERN
     sphere_pattern: str = SPHERE_PATTERN
-    closed_status: int = CLOSED
-    cancelled_status: int = CANCELLED
-    paid_sources: tuple[str, ...] = PAID_SOURCES
+    closed_status: int | Sequence[int] = CLOSED
+    cancelled_status: int | Sequence[int] = CANCELLED
+    paid_sources: str | Sequence[str] = PAID_SOURCES
+
+    def __post_init__(self) -> None:
+        for name, kind in LISTED_SETTINGS.items():
+            given = getattr(self, name)
+            values = given if isinstance(given, list | tuple | set | frozenset) else [given]
+            if any(type(value) is not kind for value in values):
+                raise ValueError(f"{name} must be one {kind.__name__} or a list of them, not {given!r}")
+            object.__setattr__(self, name, tuple(sorted(set(values))))
+        if both := set(self.closed_status) & set(self.cancelled_status):
+            raise ValueError(f"status {min(both)} cannot be both closed and cancelled")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Business:
-        """The defaults, with whatever a `business.json` beside the tables says instead."""
-        folder = Folder(spark, data_dir)
-        if not folder.child(SETTINGS_FILE).exists():
-            return cls()
+    def from_file(cls, spark: SparkSession, path: str) -> Business:
+        """The defaults, with whatever the JSON object in the file says instead."""
+        folder, name = posixpath.split(path)
+        if not Folder(spark, path).exists():
+            raise InputError(f"there is no file {path}")
         try:
-            given = json.loads(folder.read_text(SETTINGS_FILE))
-            return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+            return cls(**json.loads(Folder(spark, f"{folder}/." if folder else ".").read_text(name)))
         except (TypeError, ValueError) as error:
-            raise InputError(f"{SETTINGS_FILE}: {error}") from error
+            raise InputError(f"{name}: {error}") from error
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> Business:
+        """The settings in a `business.json` beside the tables, or else the defaults."""
+        file = Folder(spark, data_dir).child(SETTINGS_FILE)
+        return cls.from_file(spark, file.path) if file.exists() else cls()
 
     def is_booking(self) -> Column:
-        return F.col("event_name") == self.booking_event
+        return F.col("event_name").isin(*self.booking_event)
 
     def is_closed(self) -> Column:
-        return F.col("status") == self.closed_status
+        return F.col("status").isin(*self.closed_status)
 
     def is_cancelled(self) -> Column:
-        return F.col("status") == self.cancelled_status
+        return F.col("status").isin(*self.cancelled_status)
+
+
+# A second business on the same tables, which also reads loosely written payloads and settles orders earlier.
+LENIENT_BUSINESS = Business(
+    booking_event=(BOOKING_EVENT, BOOKING_EVENT.lower()),
+    order_id_pattern=r'"id": ?"?([0-9]+)',
+    sphere_pattern=r'"([^"]+)": ?[{]',
+    closed_status=(6, 10),
+    cancelled_status=(3, 11),
+    paid_sources=("yandex", "mytarget", "vk_ads", "tg_ads"),
+)

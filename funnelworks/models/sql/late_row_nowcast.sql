@@ -1,6 +1,6 @@
 WITH arrivals(measure, date, received_on) AS (
     SELECT 'bookings', date, event_receive_datetime::DATE FROM load_app_events
-    WHERE event_name = 'Бронирование успешно выполнено' AND length(id) > 10
+    WHERE event_name IN $booking_event AND length(id) > 10
     UNION ALL
     SELECT 'installs', date, install_receive_datetime::DATE FROM load_installs WHERE install_timestamp IS NOT NULL
 ),

@@ -26,6 +26,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A table of every overfull key, by its hash `_key`, with the number of `_tasks` that it needs.
 
     This is estimated from a sample. The estimate only steers where rows go, never what a result holds.
+    So one such table can be given as `hot` to several steps, which otherwise each draw their own sample.
     """
     one_in = math.ceil(size_setting(frame.sparkSession, ROWS_PER_TASK) / SIGHTINGS_PER_TASK)
     sighted = frame.select(F.xxhash64(*keys).alias("_key")).sample(fraction=1 / one_in, seed=0)
@@ -36,22 +37,30 @@ def hot_pairings(groups: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
     """Like `hot_keys`, for the pairs that `fan_out_join` will make. They are counted, not sampled."""
     key = F.xxhash64(*keys).alias("_key")
     sides = stack(groups.select(key, "copies"), partners.select(key, F.lit(1).alias("partners")))
-    return _tasks_needed(sides.groupBy("_key").agg(F.expr("sum(double(copies)) * coalesce(sum(partners), 1) AS rows")))
+    pairs = F.expr("coalesce(sum(double(copies)), 1) * coalesce(sum(partners), 1) AS rows")
+    return _tasks_needed(sides.groupBy("_key").agg(pairs))
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame], DataFrame], hot: DataFrame | None = None
+) -> DataFrame:
     """`work(rows)` in fewer shuffles, for work whose groupings and windows all include `keys`.
 
     Ordinary keys are shuffled once, and every step of the work reuses that partitioning. Hot keys
     take a shuffle per step instead, before each of which their rows are pre-aggregated.
     """
-    hot, is_listed = hot_keys(rows, keys), F.xxhash64(*keys) == F.col("_key")
+    hot, is_listed = hot_keys(rows, keys) if hot is None else hot, F.xxhash64(*keys) == F.col("_key")
     ordinary = rows.join(hot, is_listed, "anti").repartition(*keys)
     return stack(work(ordinary), work(rows.join(hot, is_listed, "semi")))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `lookup` that has few rows per key.
 
@@ -62,7 +71,7 @@ def salted_join(
     """
     if how not in ("left", "inner", "semi"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot, on = hot_keys(rows, keys), [*keys, "_salt"]
+    hot, on = hot_keys(rows, keys) if hot is None else hot, [*keys, "_salt"]
     rows = _with_tasks(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
     lookup = _with_every_salt(lookup, keys, hot)
     joined = null_safe_join(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)

@@ -3,6 +3,7 @@
 Each package keeps these statements in its `sql` folder. They say what a query returns in the most
 direct way, with none of the precautions that the Spark code takes for large data. A statement may
 read another one by its name, as if it were a table, or embed it as `$name` to run it over other input.
+The dates of the `Calendar` and the settings of the `Business` are filled in likewise.
 """
 
 from __future__ import annotations
@@ -13,9 +14,15 @@ from functools import cache
 from pathlib import Path
 from string import Template
 
+from funnelworks.business import LENIENT_BUSINESS, Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.functions.payloads import SPHERE_PATTERN
 
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+# The default pattern of the sphere without its atomic group, which only saves time and which DuckDB lacks.
+PLAIN_SPHERE_PATTERN = r'(?s)[{]"(.*)":[{]'
+# The queries that do not run under the default settings.
+OWN_SETTINGS = {"configured_funnel_report": LENIENT_BUSINESS}
 
 
 @cache
@@ -27,8 +34,10 @@ def names() -> list[str]:
     return list(_files())
 
 
-def statement(name: str, calendar: Calendar = DEFAULT_CALENDAR) -> str:
+def statement(name: str, calendar: Calendar = DEFAULT_CALENDAR, business: Business | None = None) -> str:
     """A self-contained statement that reads only the nine input tables."""
+    business = business or OWN_SETTINGS.get(name, Business())
+    settings = {setting: _literal(value) for setting, value in asdict(business).items()}
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
@@ -37,8 +46,16 @@ def statement(name: str, calendar: Calendar = DEFAULT_CALENDAR) -> str:
             if table in _files() and table not in steps:
                 include(table)
         template = Template(text)
-        embedded = {other: statement(other, calendar) for other in template.get_identifiers() if other in _files()}
-        steps[step] = template.substitute(asdict(calendar), **embedded)
+        others = [other for other in template.get_identifiers() if other in _files()]
+        embedded = {other: statement(other, calendar, business) for other in others}
+        steps[step] = template.substitute(asdict(calendar), **settings, **embedded)
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+
+
+def _literal(value: str | int | tuple) -> str:
+    if isinstance(value, tuple):
+        return f"({', '.join(map(_literal, value)) or 'NULL'})"
+    value = PLAIN_SPHERE_PATTERN if value == SPHERE_PATTERN else value
+    return str(value) if isinstance(value, int) else "'" + value.replace("'", "''") + "'"

@@ -45,7 +45,7 @@ def select_bookings(events: DataFrame, business: Business, carry: Sequence[str]
     )
 
 
-def attribute(events: DataFrame, first_touch: DataFrame) -> DataFrame:
+def attribute(events: DataFrame, first_touch: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Credit each event to its device's first install, even a later one, and grade that in first_t."""
     install = first_touch.select(DEVICE, "install_timestamp", "install_datetime", "source", "ad_category")
     first_t = (
@@ -54,7 +54,7 @@ def attribute(events: DataFrame, first_touch: DataFrame) -> DataFrame:
         .when(F.col("event_timestamp") < F.col("install_timestamp"), BEFORE_INSTALL)
         .otherwise(UNTIMED)
     )
-    return salted_join(events, install, [DEVICE]).withColumn("first_t", first_t)
+    return salted_join(events, install, [DEVICE], hot=hot).withColumn("first_t", first_t)
 
 
 def is_conversion() -> Column:
@@ -99,9 +99,7 @@ def count_web(sessions: DataFrame, rules: RuleBook) -> DataFrame:
     return classified.select(*group, "source", F.lit(WEB).alias("ad_category"), "bookings")
 
 
-def stack_conversions(attributed: DataFrame, web_bookings: DataFrame, business: Business) -> DataFrame:
+def stack_conversions(attributed: DataFrame, web_bookings: DataFrame) -> DataFrame:
     """App and web conversions in one list. Nothing is deduplicated, within a side or across them."""
-    app = attributed.where(is_conversion()).withColumns(
-        {"event_name": F.lit(business.booking_event), "device_category": F.lit(MOBILE)}
-    )
+    app = attributed.where(is_conversion()).withColumn("device_category", F.lit(MOBILE))
     return stack(app, web_bookings.withColumn("first_t", F.lit(FROM_WEB))).select(*CONVERSION_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.rules import RuleBook
-from funnelworks.operators.skew import per_key
+from funnelworks.operators.skew import hot_keys, hot_pairings, per_key
+from funnelworks.operators.stacking import stack
 from funnelworks.plans import blend, bookings, crm, inputs, installs, orders, report, traffic
 from funnelworks.scratch import materialize
 from funnelworks.sources import schemas
@@ -49,6 +51,14 @@ class Funnel:
         """A fresh funnel over other rows for some of the tables, such as one batch of a feed."""
         return Funnel(self.tables.replacing(frames), self.calendar, self._rules)
 
+    def as_of(self, run_day: date) -> Funnel:
+        """A fresh funnel as an earlier run would have had it, over the rows that were known when its day began."""
+        return Funnel(self.tables.known_before(run_day), replace(self.calendar, run_day=run_day), self.rules)
+
+    def afresh(self) -> Funnel:
+        """This funnel with no stage computed yet, for a job whose scratch space will not outlive it."""
+        return self.with_stages()
+
     def under(self, rules: RuleBook) -> Funnel:
         """A fresh funnel under other source rules."""
         return Funnel(self.tables, self.calendar, rules)
@@ -157,19 +167,23 @@ class Funnel:
 
     @cached_property
     def booking_events(self) -> DataFrame:
-        return bookings.select_bookings(self.events, self.business)
+        return bookings.select_bookings(self.events, self.business, carry=["event_name"])
 
     @cached_property
     def valid_bookings(self) -> DataFrame:
         return self.booking_events.where("is_valid")
 
+    @cached_property
+    def stored_bookings(self) -> DataFrame:
+        return materialize(self.booking_events, "bookings")
+
     @cached_property
     def attributed_bookings(self) -> DataFrame:
-        return bookings.attribute(materialize(self.booking_events, "bookings"), self.first_touch)
+        return bookings.attribute(self.stored_bookings, self.first_touch)
 
     @cached_property
     def booking_tally(self) -> DataFrame:
-        return materialize(bookings.tally(self.attributed_bookings), "booking-tally")
+        return bookings.tally(bookings.attribute(self.stored_bookings, self.first_touch, self.hot_keys))
 
     @cached_property
     def daily_app_bookings(self) -> DataFrame:
@@ -181,17 +195,33 @@ class Funnel:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        return bookings.stack_conversions(self.attributed_bookings, self.web_bookings, self.business)
+        return bookings.stack_conversions(self.attributed_bookings, self.web_bookings)
 
     @cached_property
     def conversion_groups(self) -> DataFrame:
-        return orders.conversion_groups(self.booking_tally, materialize(self.web_bookings, "web-bookings"))
+        return orders.conversion_groups(self.booking_tally, self.web_bookings)
 
     # Orders and their CRM outcomes.
 
+    @cached_property
+    def hot_keys(self) -> DataFrame:
+        """The busy devices and order ids, from one sample that steers every step from bookings to their outcomes."""
+        return hot_keys(stack(*self._join_keys()), ["key"])
+
+    def _join_keys(self) -> tuple[DataFrame, DataFrame]:
+        """The devices and orders of all bookings, and the orders of all CRM records, as far as plain scans tell."""
+        web, recorded = (
+            (self._given[stage] if stage in self._given else self.tables[spec]).selectExpr("id AS key")
+            for stage, spec in (("web_bookings", schemas.WEB_SESSIONS), ("crm_records", schemas.CRM_ORDERS))
+        )
+        return stack(self.stored_bookings.selectExpr(f"explode(array({DEVICE}, id)) AS key"), web.dropna()), recorded
+
+    def _ledger(self, hot: DataFrame | None = None) -> DataFrame:
+        return per_key(self.crm_records, ["id"], lambda records: crm.ledger(records, self.business), hot)
+
     @cached_property
     def crm_ledger(self) -> DataFrame:
-        return per_key(self.crm_records, ["id"], lambda records: crm.ledger(records, self.business))
+        return self._ledger()
 
     @cached_property
     def crm_state(self) -> DataFrame:
@@ -199,15 +229,19 @@ class Funnel:
 
     @cached_property
     def crm_outcomes(self) -> DataFrame:
-        return orders.outcomes_to_pair(self.crm_ledger)
+        return orders.outcomes_to_pair(self._ledger(self.hot_keys))
 
     @cached_property
     def order_cells(self) -> DataFrame:
-        return orders.order_cells(orders.order_groups(self.conversion_groups, self.crm_outcomes))
+        return orders.order_cells(orders.order_groups(self.conversion_groups, self.crm_outcomes, self.hot_keys))
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return orders.order_rows(self.conversion_groups, materialize(self.crm_outcomes, "ledger"))
+        # An order can have too many pairs with too few rows to show in a sample, so here the keys are counted.
+        booked, recorded = self._join_keys()
+        hot = hot_pairings(booked.withColumn("copies", F.lit(1)), recorded, ["key"])
+        counted = self.with_stages(stored_bookings=self.stored_bookings, hot_keys=hot)
+        return orders.order_rows(counted.conversion_groups, counted.crm_outcomes, hot)
 
     @cached_property
     def app_orders(self) -> DataFrame:

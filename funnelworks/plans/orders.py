@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.numbers import sums
@@ -45,14 +45,14 @@ def outcomes_to_pair(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("id").isNotNull()).withColumnRenamed("sphere", "crm_sphere")
 
 
-def order_groups(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def order_groups(conversions: DataFrame, outcomes: DataFrame, hot: DataFrame) -> DataFrame:
     """Each conversion group beside the number and the sums of its order's ledger rows, per CRM category.
 
     So an order id with many conversions and many ledger rows costs their sum rather than their product.
     """
     # An order has one ledger row per day and status, so its rows can meet in the shuffle that the join needs.
     totals = outcomes.repartition("id").groupBy(*ORDER_PART).agg(F.count("*").alias("ledger_rows"), *sums(*OUTCOMES))
-    return salted_join(conversions, totals, ["id"]).withColumns(
+    return salted_join(conversions, totals, ["id"], hot=hot).withColumns(
         {"spheres": _report_sphere(), "rows_per_copy": F.coalesce("ledger_rows", F.lit(1))}
     )
 
@@ -79,9 +79,9 @@ def order_cells(groups: DataFrame) -> DataFrame:
     )
 
 
-def order_rows(conversions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def order_rows(conversions: DataFrame, outcomes: DataFrame, hot: DataFrame) -> DataFrame:
     """One row per conversion of a group and ledger row of its order; a conversion unknown to the CRM stays too."""
-    rows = fan_out_join(conversions.where(F.col("copies") > 0), outcomes, ["id"])
+    rows = fan_out_join(conversions.where(F.col("copies") > 0), outcomes, ["id"], hot)
     return rows.select("id", *CHANNEL_DAY, _report_sphere().alias("spheres"), "bookings", *OUTCOMES)
 
 

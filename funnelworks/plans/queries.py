@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.business import LENIENT_BUSINESS, Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.operators.skew import salted_join
 from funnelworks.plans import bookings, crm, events, installs, orders, report, traffic
@@ -20,9 +21,21 @@ EVENT_COLUMNS = (DEVICE, "event_timestamp", "event_datetime", "event_name", "id"
 CREDIT_COLUMNS = ("install_timestamp", "install_datetime", "source", "ad_category")
 
 
-def funnel_report(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The daily funnel from clicks to commission and ad cost, by source, platform and venue category."""
-    return Funnel.open(spark, data_dir, calendar).report
+def funnel_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, business: Business | None = None
+) -> DataFrame:
+    """The daily funnel from clicks to commission and ad cost, by source, platform and venue category.
+
+    Without `business`, the settings are those beside the tables, or else the defaults.
+    """
+    return Funnel.open(spark, data_dir, calendar, business).report
+
+
+def configured_funnel_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, business: Business = LENIENT_BUSINESS
+) -> DataFrame:
+    """The same report for a business with other booking names, payload patterns, statuses and paid sources."""
+    return funnel_report(spark, data_dir, calendar, business)
 
 
 # The event log.
@@ -40,7 +53,7 @@ def assign_row_identity(spark: SparkSession, data_dir: str, calendar: Calendar =
 
 def booking_events(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The app's booking events, marked by whether their order id is usable."""
-    return Funnel.open(spark, data_dir, calendar).booking_events
+    return Funnel.open(spark, data_dir, calendar).booking_events.drop("event_name")
 
 
 def count_app_bookings(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

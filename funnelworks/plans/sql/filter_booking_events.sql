@@ -1 +1 @@
-SELECT * FROM scan_app_events WHERE event_name = 'Бронирование успешно выполнено'
+SELECT * FROM scan_app_events WHERE event_name IN $booking_event

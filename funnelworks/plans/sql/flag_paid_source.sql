@@ -1,2 +1,2 @@
-SELECT *, if(source IN ('yandex', 'mytarget', 'vk_ads', 'vk_posev'), 'Реклама', 'Не реклама') AS ad_no_ad
+SELECT *, if(source IN $paid_sources, 'Реклама', 'Не реклама') AS ad_no_ad
 FROM allocate_fanout_measures

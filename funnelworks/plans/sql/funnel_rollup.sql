@@ -5,7 +5,7 @@ WITH totals AS (
     GROUP BY date, source, ad_category, spheres
 )
 SELECT date, source,
-       if(source IN ('yandex', 'mytarget', 'vk_ads', 'vk_posev'), 'Реклама', 'Не реклама') AS ad_no_ad,
+       if(source IN $paid_sources, 'Реклама', 'Не реклама') AS ad_no_ad,
        ad_category, spheres,
        round(COLUMNS(['clicks', 'ad_clicks', 'installs']))::BIGINT,
        round(ym_bookings + am_bookings)::BIGINT AS bookings,

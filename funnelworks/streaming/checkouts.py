@@ -35,7 +35,7 @@ class AbandonedCheckouts(StreamJob):
     feeds = (APP_EVENTS,)
 
     def stream(self) -> DataFrame:
-        steps = CHECKOUT_EVENT, self.funnel.business.booking_event
+        steps = CHECKOUT_EVENT, *self.funnel.business.booking_event
         return (
             self.funnel.usable(APP_EVENTS)
             .where(F.col(DEVICE).isNotNull() & F.col("event_name").isin(*steps))

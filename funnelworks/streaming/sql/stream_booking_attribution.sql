@@ -1,3 +1,3 @@
 SELECT id, sphere, appmetrica_device_id, event_datetime, source, ad_category, first_t
 FROM attribution_status
-WHERE event_name = 'Бронирование успешно выполнено' AND length(id) > 10
+WHERE event_name IN $booking_event AND length(id) > 10

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.functions.numbers import sums
-from funnelworks.functions.times import DAY, HOUR, WEEK, exact_seconds_between, seconds, time_slot
-from funnelworks.operators.picking import keep_first, nulls_last
+from funnelworks.functions.times import DAY, HOUR, WEEK, exact_seconds_between, time_slot
+from funnelworks.operators.asof import with_latest_event
+from funnelworks.operators.picking import nulls_last
 from funnelworks.operators.running import greatest, least, running, total
 from funnelworks.operators.skew import salted_join
 from funnelworks.operators.stacking import stack
@@ -38,19 +39,8 @@ def customers_only(funnel: Funnel) -> Funnel:
 
 def last_touches(orders: DataFrame, installs: DataFrame, window: int) -> DataFrame:
     """Each order with `touch`: its device's latest install in the `window` seconds up to booked_at."""
-    installs = installs.where(F.col(DEVICE).isNotNull())
-    untied = keep_first(installs, [DEVICE, "install_datetime"], ["tracker_name"], ["source", "ad_category"])
-    touches = untied.selectExpr(
-        DEVICE, "install_datetime AS moment", "struct(install_datetime, source, ad_category) AS install"
-    )
-    timeline = materialize(stack(orders.withColumn("moment", F.col("booked_at")), touches), "timeline")
-    is_order = F.col("install").isNull()
-    is_recent = F.col("booked_at") - F.col("latest.install_datetime") <= seconds(window)
-    return (
-        running(timeline, [DEVICE], time_slot("moment", HOUR), ["moment", is_order], latest=greatest("install"))
-        .where(is_order)
-        .select(*orders.columns, F.when(is_recent, F.col("latest")).alias("touch"))
-    )
+    touches = installs.select(DEVICE, "install_datetime", "tracker_name", "source", "ad_category")
+    return with_latest_event(orders, touches, [DEVICE], "booked_at", "install_datetime", window, name="touch")
 
 
 def last_touch_attribution(

@@ -7,6 +7,8 @@ it. `audits.payloads` measures what that costs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def payload_sphere(payload: Column | str, pattern: str = SPHERE_PATTERN) -> Colu
     return F.when(F.contains(payload, F.lit('":{')), found) if pattern == SPHERE_PATTERN else found
 
 
+def payload_text(payload: Column | str, key: str) -> Column:
+    """The literal text from the first `"key":"` up to the next double quote; null if either is missing."""
+    return first_capture(payload, f'"{re.escape(key)}":"([^"]*+)"')
+
+
 def is_valid_order_id(order_id: Column | str) -> Column:
     """Whether the id is long enough to be a real order's; false for null."""
     return F.coalesce(F.length(order_id), F.lit(0)) >= MIN_ORDER_ID_LENGTH

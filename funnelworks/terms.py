@@ -11,6 +11,7 @@ CHANNEL_DAY = ("date", *CHANNEL)
 REPORT_CELL = (*CHANNEL_DAY, "spheres")
 
 # Names of app events.
+PUSH_OPEN_EVENT = "push_open"
 VENUE_VIEW_EVENT = "venue_view"
 SLOT_SELECT_EVENT = "slot_select"
 CHECKOUT_EVENT = "checkout_start"

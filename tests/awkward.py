@@ -35,6 +35,10 @@ PAYLOADS = (
     *('{"SPHERE":{"id":ID}}', '{"SPHERE": {"id": "ID"}}', '{"SPHERE":{"id":"ID', '{"SPHERE":{"order":{"id":"ID"}}}'),
     *('{"SPHERE":{"id":"ID",\n"note":"a"}}', '":{ {"', ""),
 )
+BROWSING_PAYLOADS = (
+    *(f'{{"venue":"{name}","push":"{name}"}}' for name in ("v1", "v1", "V1", "v2", "", "～", "🎸\n")),
+    *('{"venue": "spaced","push": "spaced"}', '{"push":"p","venue":"cut off', "{}"),
+)
 WHOLE_NUMBERS = ("0", "1", "2", "7", "7.0", " 13 ", "100", "-3", "007", "999999999", "1.5", "1e3", "", "5\n", "+1")
 AMOUNTS = (
     *("0", "100", "2.01", "804", "804.00", "-250.5", "0.0001", "3000000000", " 99999999999999.9999"),
@@ -72,6 +76,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         payload = payload.replace("ID", skewed(orders) or "")
         return skewed(devices), timestamp, moment, pick(EVENT_NAMES), pick([payload]), received
 
+    def browsing() -> tuple:
+        timestamp, moment, received = times()
+        name = generator.choice(["venue_view", "checkout_start", "push_open"])
+        return skewed(devices[:9]), timestamp, moment, name, pick(BROWSING_PAYLOADS), received
+
     def install() -> tuple:
         timestamp, moment, received = times()
         return skewed(devices), timestamp, moment, pick(TRACKERS), received
@@ -96,7 +105,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         generator.shuffle(made)
         return made
 
-    return {
+    tables = {
         "app_events": rows(2500, event),
         "installs": rows(400, install),
         "tracker_clicks": rows(800, lambda: (times()[1], pick(TRACKERS))) + CLICK_FLOOD,
@@ -104,3 +113,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "ad_spend": rows(700, spend),
         "crm_orders": rows(900, crm_record),
     }
+    tables["app_events"] += rows(400, browsing)
+    return tables

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import pytest
 
-from funnelworks import Business, Funnel
+from funnelworks import Business, Funnel, catalog, plain_sql
 from funnelworks.analytics.spheres import sphere_order_outcomes
+from funnelworks.business import LENIENT_BUSINESS
+from funnelworks.plans.queries import configured_funnel_report
 from funnelworks.sources.schemas import InputError
-from funnelworks.terms import PAID_LABEL, UNPAID_LABEL
+from funnelworks.terms import BOOKING_EVENT, PAID_LABEL, UNPAID_LABEL
+from tests.awkward import awkward_tables
 from tests.building import ROOMS, booking, crm_record, event, install, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 SHOP = Business(
     booking_event="purchase",
@@ -55,7 +58,44 @@ def test_queries_take_the_settings_from_a_file_beside_the_tables(spark, data_dir
     assert rows_of(sphere_order_outcomes(spark, data_dir).select("closed", "cancel", "still_open")) == [(1, 1, 1)]
 
 
-def test_a_misspelt_setting_is_refused(spark, tmp_path):
-    (tmp_path / "business.json").write_text('{"payed_sources": []}')
-    with pytest.raises(InputError, match="payed_sources"):
+def test_several_names_and_statuses_all_count(spark, tmp_path):
+    order, spaced = "100000000001", f'{{"{ROOMS}": {{"id": 100000000002}}}}'
+    data_dir = write_tables(
+        tmp_path,
+        installs=[install("a", "2022-06-01", "telegram")],
+        app_events=[booking("a", "2022-11-01", ROOMS, order), event("a", "2022-11-01", BOOKING_EVENT.lower(), spaced)],
+        crm_orders=[
+            *(crm_record(order, "2022-11-02", status, ROOMS, 1000) for status in (6, 10)),
+            crm_record("100000000002", "2022-11-02", 3, ROOMS, 500),
+        ],
+    )
+    figures = "ad_no_ad", "bookings", "closed", "cancel", "closed_total", "cancel_total", "total", "comission"
+    configured = configured_funnel_report(spark, data_dir)
+    assert rows_of(configured.select(*figures)) == [(PAID_LABEL, 2, 2, 1, 2000, 500, 2500, 248)]
+    by_default = configured_funnel_report(spark, data_dir, business=Business())
+    assert rows_of(by_default.select(*figures)) == [(UNPAID_LABEL, 1, 1, 0, 1000, 0, 2000, 124)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["union_conversions", "app_sessions", "in_app_step_funnel", "venue_revenue", "stream_abandoned_checkouts"],
+)
+def test_other_queries_follow_several_names_and_statuses_too(spark, tmp_path, name):
+    business = replace(LENIENT_BUSINESS, booking_event=[BOOKING_EVENT, BOOKING_EVENT + " "], closed_status=[1, 10])
+    data_dir = write_tables(tmp_path, **awkward_tables(seed=2))
+    (tmp_path / "business.json").write_text(json.dumps(asdict(business)))
+    assert_matches_sql(catalog.queries()[name](spark, data_dir), data_dir, plain_sql.statement(name, business=business))
+
+
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [
+        ('{"payed_sources": []}', "payed_sources"),
+        ('{"closed_status": ["10"]}', "closed_status must be one int"),
+        ('{"closed_status": [10, 11]}', "11 cannot be both"),
+    ],
+)
+def test_a_faulty_setting_is_refused(spark, tmp_path, settings, complaint):
+    (tmp_path / "business.json").write_text(settings)
+    with pytest.raises(InputError, match=complaint):
         Funnel.open(spark, str(tmp_path))

@@ -1,4 +1,4 @@
-"""Differences between tables: corrections of sums, and rows not seen before."""
+"""Differences between tables: corrections of sums, changed rows, and rows not seen before."""
 
 from __future__ import annotations
 
@@ -20,6 +20,17 @@ def net_sums(keys: Sequence[str], gained: DataFrame, lost: DataFrame | None = No
     return gained.groupBy(*keys).agg(*totals)
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys at which two tables of one row per key differ, with their other columns as `_before` and `_after`.
+
+    Either is null where its table lacks the key. Nulls equal each other, in keys and in values.
+    """
+    values = F.struct(*(column for column in after.columns if column not in keys))
+    sides = stack(before.select(*keys, values.alias("_before")), after.select(*keys, values.alias("_after")))
+    paired = sides.groupBy(*keys).agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+    return paired.where("_before IS DISTINCT FROM _after")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Each row once that `seen` lacks. Nulls equal each other.
 

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
+import errno
+import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+# Linux's values for "relative to the working folder" and "swap the two names", and its errors for "not here".
+AT_FDCWD, RENAME_EXCHANGE = -100, 2
+CANNOT_EXCHANGE = (errno.EINVAL, errno.ENOSYS, errno.ENOTSUP, errno.EXDEV)
+
 
 class Folder:
     """A path on a Hadoop file system: local disk, HDFS or an object store."""
@@ -27,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def size(self) -> int:
         """The bytes at or below this path; 0 if there is nothing."""
         return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
@@ -46,11 +58,24 @@ class Folder:
         return found[len(found) - 1].getPath().getName() if found else None
 
     def rename(self, name: str) -> None:
-        """Take another name in the same parent. Nothing is overwritten."""
+        """Take another name, or path, within the same parent. Nothing is overwritten."""
         target = self._to_location(self._location.getParent(), name)
         if self._files.exists(target) or not self._files.rename(self._location, target):
             raise FileExistsError(target.toString())
 
+    def exchange(self, other: Folder) -> bool:
+        """Trade places with `other` in one indivisible step. False, with nothing done, if the file system cannot."""
+        addresses = [self._files.makeQualified(folder._location).toUri() for folder in (self, other)]
+        if addresses[0].getScheme() != "file" or os.name != "posix":
+            return False
+        rename = getattr(ctypes.CDLL(None, use_errno=True), "renameat2", None)
+        ours, theirs = (os.fsencode(address.getPath()) for address in addresses)
+        if rename and rename(AT_FDCWD, ours, AT_FDCWD, theirs, RENAME_EXCHANGE) == 0:
+            return True
+        if rename and (error := ctypes.get_errno()) not in CANNOT_EXCHANGE:
+            raise OSError(error, os.strerror(error), self.path, None, other.path)
+        return False
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_location(self._location, name))
         try:
@@ -73,14 +98,33 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder of a new, random name. It is the only kind that this library ever removes."""
+    """A folder of a new, random name, which is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._location)
+        self.make()
         self._files.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now, instead of when the application ends."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+class WrittenFolders:
+    """The folders that one run of a job has written. It may remove these again, and no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def add(self, paths: Iterable[str]) -> None:
+        self._paths.update(paths)
+
+    def remove_among(self, unwanted: list[str]) -> list[str]:
+        """Remove this run's own folders among the `unwanted`, and return the others."""
+        for path in self._paths.intersection(unwanted):
+            folder = Folder(self._spark, path)
+            if not folder._files.delete(folder._location, True):
+                raise OSError(f"cannot remove {path}")
+        return [path for path in unwanted if path not in self._paths]

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelworks.operators.differences import changed_rows
 from funnelworks.operators.picking import keep_last
-from funnelworks.operators.stacking import stack
 from funnelworks.sources.store import Change, Snapshot
 
 
@@ -51,17 +51,7 @@ class KeyedTable:
 
     def swap(self, change: Change, before: DataFrame, after: DataFrame) -> None:
         """Put `after` in the place of the stored rows `before`, writing only what differs."""
-        values = [column for column in after.columns if column not in self.key]
-        sides = stack(
-            before.select(*self.key, F.struct(*values).alias("_before")),
-            after.select(*self.key, F.struct(*values).alias("_after")),
-        )
-        differences = (
-            sides.groupBy(*self.key)
-            .agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
-            .where("_before IS DISTINCT FROM _after")
-            .select(*self.key, "_after.*", F.isnull("_after").alias("_removed"))
-        )
+        differences = changed_rows(before, after, self.key).selectExpr("*", "_after.*", "_after IS NULL AS _removed")
         self._append(change, differences.select(*after.columns, "_removed"))
 
     def _append(self, change: Change, rows: DataFrame) -> None:

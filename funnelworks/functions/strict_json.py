@@ -1,7 +1,7 @@
-"""The order id that a payload holds when it is read as JSON by RFC 8259.
+"""What a payload holds when it is read as JSON by RFC 8259: its order id, and its leaves.
 
-Spark's JSON functions accept trailing text, single quotes and raw control characters, so this one
-check runs in Python, on Arrow batches.
+Spark's JSON functions accept trailing text, single quotes and raw control characters, so this runs
+in Python, on Arrow batches.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,17 +20,52 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
+LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 class Members(list):
     """A JSON object, as its key-value pairs in order."""
 
 
+VALUE_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", Members: "object", list: "array"}
+
+
 def grade_extraction(payload: Column, extracted_id: Column) -> Column:
     """One of not_json, no_id, missed, garbled and agree; null for a null payload."""
     return F.arrow_udf(_grade_batch, "string")(payload, extracted_id)
 
 
+def leaves_of(payload: Column) -> Column:
+    """The distinct `path` and `value_type` of a payload's scalars, empty objects and empty arrays, at any depth.
+
+    A path is "$", then ".key" or "[]" for each step down. Of repeated keys the first counts. Text that is not JSON has
+    the one leaf "$" of type "invalid", and a null payload gives null.
+    """
+    return F.arrow_udf(_leaves_batch, "array<struct<path: string, value_type: string>>")(payload)
+
+
+def _leaves_batch(payloads: pa.Array) -> pa.Array:
+    decoder = json.JSONDecoder(object_pairs_hook=Members, parse_int=float, parse_constant=_refuse)
+    encoded, kind = payloads.dictionary_encode(), pa.list_(pa.struct({"path": pa.string(), "value_type": pa.string()}))
+    return pa.array([_leaves(decoder, text) for text in encoded.dictionary.to_pylist()], kind).take(encoded.indices)
+
+
+def _leaves(decoder: json.JSONDecoder, text: str) -> list[tuple[str, str]]:
+    try:
+        waiting, found = [("$", _decode(decoder, text))], set()
+    except ValueError:
+        return [("$", "invalid")]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, Members) and value:
+            waiting += [(f"{path}.{key}", member) for key, member in dict(reversed(value)).items()]
+        elif isinstance(value, list) and value:
+            waiting += [(f"{path}[]", element) for element in value]
+        else:
+            found.add((LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", path), VALUE_TYPES[type(value)]))
+    return list(found)
+
+
 def _grade_batch(payloads: pa.Array, extracted_ids: pa.Array) -> pa.Array:
     decoder = json.JSONDecoder(
         object_pairs_hook=Members,
@@ -69,20 +105,28 @@ def _decode(decoder: json.JSONDecoder, text: str) -> object:
     try:
         return decoder.decode(text)
     except RecursionError:
-        return decoder.decode(_two_levels_of(decoder, text))
+        return _decode_inside_out(decoder, text)
 
 
-def _two_levels_of(decoder: json.JSONDecoder, text: str) -> str:
-    """For text nested too deeply to decode: check its deeper values from the inside out, and empty them."""
-    levels: list[list[str]] = [[]]
+def _decode_inside_out(decoder: json.JSONDecoder, text: str) -> object:
+    """For text nested too deeply to decode at once: each object or array on its own, with [] for the ones inside it."""
+    levels: list[tuple[list[str], list]] = [([], [])]
     for piece in STRING_OR_BRACKET.split(text):
         if piece in ("[", "{"):
-            levels.append([])
-        levels[-1].append(piece)
+            levels.append(([], []))
+        levels[-1][0].append(piece)
         if piece in ("]", "}") and len(levels) > 1:
-            value = "".join(levels.pop())
-            decoder.decode(value)
-            levels[-1].append(value if len(levels) <= 2 else "[]")
+            pieces, inner = levels.pop()
+            levels[-1][0].append("[]")
+            levels[-1][1].append(_filled(decoder.decode("".join(pieces)), iter(inner)))
     if len(levels) > 1:
         raise ValueError("a bracket is never closed")
-    return "".join(levels[0])
+    ((pieces, inner),) = levels
+    decoder.decode("".join(pieces))
+    return inner[0]
+
+
+def _filled(outline: list, inner: Iterator[list]) -> list:
+    if isinstance(outline, Members):
+        return Members([(key, next(inner) if value == [] else value) for key, value in outline])
+    return [next(inner) if value == [] else value for value in outline]

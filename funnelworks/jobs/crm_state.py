@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.operators.skew import key_list
 from funnelworks.plans import crm
 from funnelworks.plans.funnel import Funnel
-from funnelworks.scratch import materialize
-from funnelworks.sources.keyed import KeyedTable
+from funnelworks.sources.sorted_table import SortedTable
 from funnelworks.sources.store import Store
 
-ORDER_STATES = KeyedTable("order_states", key=("id",))
+# `ORDER_STATES.read(store)` gives one row per order, and `read(store, ids)` reads little more than those orders.
+ORDER_STATES = SortedTable("order_states", key="id", combine=crm.merge_states)
 
 
 def merge_records(records: DataFrame, store: Store) -> None:
     """Merge a batch of priced CRM records into the stored states, in one commit.
 
-    Only the batch's orders are written. An order's latest record wins wherever it comes from, so
-    batches may arrive in any order or twice.
+    An order's latest record wins wherever it comes from, so batches may arrive in any order or twice. That also
+    means that a batch need not read the stored states: its own are written beside them, and they meet when the
+    table is read or its files are merged.
     """
-    states = crm.current_state(records)
-    if store.has(ORDER_STATES.name):
-        states = materialize(states, "order-states")
-        states = crm.merge_states(states.unionByName(ORDER_STATES.read(store, key_list(states.select("id")))))
     with store.commit() as change:
-        ORDER_STATES.upsert(change, states)
+        ORDER_STATES.add(change, crm.current_state(records))
 
 
 def crm_current_state(

@@ -18,8 +18,10 @@ BROADCAST_BYTES = "spark.funnelworks.broadcastBytes"
 BROADCAST_KEYS = "spark.funnelworks.broadcastKeys"
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = "spark.funnelworks.rowsPerTask"
+# Up to this many keys are spelt out in the filter of a scan.
+PUSHED_KEYS = "spark.funnelworks.pushedKeys"
 
-DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, BROADCAST_KEYS: 100_000, ROWS_PER_TASK: 100_000}
+DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, BROADCAST_KEYS: 100_000, ROWS_PER_TASK: 100_000, PUSHED_KEYS: 20_000}
 
 
 def size_setting(spark: SparkSession, name: str) -> int:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 class TextFormat:
     """A textual form: the pattern that well-formed text fits, and SQL that converts such text."""
 
-    name: str
     pattern: str
     conversion: str
 
@@ -33,11 +32,7 @@ class TextFormat:
         return F.isnotnull(column) & ~(self.fits(column) & self.convert(column).isNotNull())
 
 
-DAY = TextFormat(
-    "day", r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "try_cast(substring(ltrim({}), 1, 10) AS date)"
-)
-WHOLE_NUMBER = TextFormat(
-    "whole number", r"\A *-?[0-9]{1,9}(\.0+)? *\z", "try_cast(substring_index({}, '.', 1) AS bigint)"
-)
+DAY = TextFormat(r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "try_cast(substring(ltrim({}), 1, 10) AS date)")
+WHOLE_NUMBER = TextFormat(r"\A *-?[0-9]{1,9}(\.0+)? *\z", "try_cast(substring_index({}, '.', 1) AS bigint)")
 CODE = replace(WHOLE_NUMBER, conversion="try_cast(substring_index({}, '.', 1) AS int)")
-AMOUNT = TextFormat("amount", r"\A *-?[0-9]{1,14}(\.[0-9]{1,4})? *\z", "try_cast({} AS decimal(18,4))")
+AMOUNT = TextFormat(r"\A *-?[0-9]{1,14}(\.[0-9]{1,4})? *\z", "try_cast({} AS decimal(18,4))")

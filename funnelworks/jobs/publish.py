@@ -7,34 +7,33 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.jobs.quarantine import record_rejected_rows
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import short_lived_scratch
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
-from funnelworks.sources.schemas import RAW_TABLES
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables
-from funnelworks.sources.validation import quarantine
 
 REPORT = "report"
-QUARANTINE = "quarantine"
 # The report folders that deliveries have replaced, or did not get to finish, begin with this.
 SET_ASIDE = "aside-report-"
 
 
 def publish_report(funnel: Funnel, store: Store) -> None:
-    """Replace the stored report, together with the list of the malformed rows that it leaves out, and deliver it."""
+    """Replace the stored report, record the malformed rows that it leaves out, and deliver it."""
     with short_lived_scratch(), store.commit(refreshed_under=None) as change:
-        change.replace(REPORT, funnel.report, split_by="date")
-        change.replace(QUARANTINE, quarantine({spec: funnel.tables[spec] for spec in RAW_TABLES}))
+        change.replace(REPORT, funnel.afresh().report, split_by="date")
+        record_rejected_rows(funnel, change)
     deliver_report(store)
 
 
 def deliver_report(store: Store) -> None:
     """Make `<store>/report` a plain Parquet folder of the committed report, split by date, that any tool can read.
 
-    The copy is written aside and then swapped in by two renames, so a stopped run leaves the previous one in
-    place. Delivering the same version again does nothing.
+    The copy is written aside, and then trades places with the previous one in a single step. So the path holds one
+    whole report even if the process is killed. A file system that cannot do that, such as HDFS, takes two renames: a
+    kill just between them leaves no folder until the next delivery. Delivering the same version again does nothing.
     """
     home, mark = Folder(store.spark, store.path), f"_version-{store.version}"
     delivered = home.child(REPORT)
@@ -44,6 +43,8 @@ def deliver_report(store: Store) -> None:
     # Without any day there would be no file to tell a reader the columns.
     store.read(REPORT).write.parquet(home.child(new).path, partitionBy="date" if store.paths(REPORT) else None)
     home.child(new).publish_text(mark, "")
+    if delivered.exists() and home.child(new).exchange(delivered):
+        return
     try:
         if delivered.exists():
             delivered.rename(old)

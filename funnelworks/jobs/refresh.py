@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -22,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, days_between
-from funnelworks.jobs.publish import QUARANTINE, REPORT, deliver_report
+from funnelworks.jobs.publish import REPORT, deliver_report
+from funnelworks.jobs.quarantine import QUARANTINE, record_rejected_rows
 from funnelworks.jobs.totals import DIGEST, TOTALS, move_totals, week_number, weeks_of
 from funnelworks.operators.differences import net_sums
 from funnelworks.operators.stacking import stack
@@ -31,7 +31,6 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize, short_lived_scratch
 from funnelworks.sources import schemas
 from funnelworks.sources.store import Change, Store
-from funnelworks.sources.validation import quarantine
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,7 @@ DAILY_TABLES = (schemas.INSTALLS, schemas.TRACKER_CLICKS, schemas.WEB_SESSIONS,
 
 
 def refresh_report(funnel: Funnel, store: Store) -> None:
-    """Make the stored report equal to `funnel.report`, store its quarantine, and deliver it.
+    """Make the stored report equal to `funnel.report`, record the rows that it rejects, and deliver it.
 
     All tables and the record of the finished run are committed together, so a stopped run is simply
     started again. If rules, lookups or settings have changed, everything is worked out anew.
@@ -70,7 +69,7 @@ def _commit_run(funnel: Funnel, store: Store) -> None:
         log.info("%d days of the raw tables have changed", len({(row.table_name, row.day) for row in changed}))
         if changed or stored is None:
             change.replace(CHECKSUMS, checksums)
-            change.replace(QUARANTINE, quarantine({spec: funnel.tables[spec] for spec in schemas.RAW_TABLES}))
+            record_rejected_rows(funnel, change)
 
         days = _listed(changed, "day", DAILY_TABLES)
         recounted = funnel.over({spec: funnel.tables[spec].where(_is_among(spec.day(), days)) for spec in DAILY_TABLES})
@@ -110,7 +109,7 @@ def _update_digest(funnel: Funnel, change: Change, changed: list[Row]) -> DataFr
     is_stale = reduce(or_, ((stage == DIGESTED_AS[spec]) & arrival.isin(days) for spec, days in arrivals.items()))
     kept, in_weeks = change.read(DIGEST).where(~is_stale), change.read(DIGEST, weeks)
     change.replace_partitions(DIGEST, stack(in_weeks.where(~is_stale), gained), "week", weeks)
-    return digests.booking_moves(funnel, kept, gained, lost=in_weeks.where(is_stale))
+    return digests.booking_moves(funnel, digests.filed(kept), gained, lost=in_weeks.where(is_stale))
 
 
 def _listed(changed: list[Row], column: str, specs: Collection[schemas.TableSpec]) -> list[int]:
@@ -136,12 +135,26 @@ def funnel_report_refresh(
     runs: int = 3,
 ) -> DataFrame:
     """Catch a stored report up over the last daily runs, each seeing the rows known on its day."""
-    latest = Funnel.open(spark, data_dir, calendar)
-    store = Store.at(spark, store_dir)
+    return _caught_up(Funnel.open(spark, data_dir, calendar), Store.at(spark, store_dir), runs).read(REPORT)
+
+
+def daily_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    store_dir: str | None = None,
+    runs: int = 3,
+) -> DataFrame:
+    """Each distinct row that the daily runs still reject, with its reason, its copies and the first run that saw it."""
+    store = _caught_up(Funnel.open(spark, data_dir, calendar), Store.at(spark, store_dir), runs)
+    return store.read(QUARANTINE).where("cleared_run IS NULL").drop("cleared_run")
+
+
+def _caught_up(latest: Funnel, store: Store, runs: int) -> Store:
+    calendar = latest.calendar
     caught_up_to = max(store.progress.get("finished_runs", []), default=str(calendar.report_start))
     for run_day in days_between(calendar.run_day - timedelta(days=runs - 1), calendar.last_day):
         if str(run_day) > caught_up_to:
-            earlier = Funnel(latest.tables.known_before(run_day), replace(calendar, run_day=run_day), latest.rules)
-            _commit_run(earlier, store)
+            _commit_run(latest.as_of(run_day), store)
     refresh_report(latest, store)
-    return store.read(REPORT)
+    return store

@@ -15,8 +15,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelworks.operators.differences import net_sums
+from funnelworks.operators.lookup import rows_with_keys
 from funnelworks.operators.picking import keep_first
 from funnelworks.operators.skew import key_list
 from funnelworks.operators.stacking import stack
@@ -26,7 +28,6 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER
 from funnelworks.plans.traffic import spend_by_channel
-from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS, TableSpec
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
@@ -39,6 +40,14 @@ DIGEST_STAGES = {
     "web_bookings": (*WEB_BOOKING_KEY, "bookings"),
     "crm_records": ("id", "date", "status", "basesphere", "total", "sourcetype", "sphere", "comission"),
 }
+# The drawers that a digest is filed in: the column that each goes by, and then the stages that it holds.
+DRAWERS = {
+    "install": (DEVICE, "first_touch"),
+    "device": (DEVICE, "booking_events"),
+    "order": ("id", "booking_events", "web_bookings"),
+    "crm": ("id", "crm_records"),
+}
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 BOOKING_TOTALS = {
     "booking_tally": (*CHANNEL_DAY, "sphere", "is_valid", "events"),
     "order_cells": (*REPORT_CELL, "order_rows", "ym_bookings", *OUTCOMES),
@@ -79,7 +88,7 @@ def daily_totals(funnel: Funnel) -> DataFrame:
 def booking_moves(
     funnel: Funnel, kept: DataFrame | None, gained: DataFrame, lost: DataFrame | None = None
 ) -> DataFrame:
-    """What to add to the booking totals when a digest keeps some rows, if it had any, gains others and loses others."""
+    """What to add to the booking totals when a digest keeps its `filed` rows, if any, gains some and loses others."""
     if kept is None:
         return net_sums(TOTALS_KEY, _booking_totals(funnel, gained))
     lost = gained.limit(0) if lost is None else lost
@@ -89,24 +98,29 @@ def booking_moves(
     return moves.where(" OR ".join(f"{measure} != 0" for measure in moves.columns if measure not in TOTALS_KEY))
 
 
+def filed(digest: DataFrame) -> DataFrame:
+    """Each `row` of a digest once for every `key` under which a later change may look for it.
+
+    A row is packed as JSON, so that fetching it costs one read instead of one per column.
+    """
+    keys = [F.when(F.col("stage").isin(*stages), _key(drawer)) for drawer, (_, *stages) in DRAWERS.items()]
+    keyed = digest.withColumn("key", F.explode(F.array(*keys))).where("key IS NOT NULL")
+    return keyed.select("key", F.to_json(F.struct(*digest.columns), EXACT_JSON).alias("row"))
+
+
 def touched_part(kept: DataFrame, changed: DataFrame) -> DataFrame:
     """The kept bookings that the changed rows affect, and the installs and CRM records of those and of their own.
 
-    The kept digest is only ever filtered by keys of the changed one. So while these are few enough to
-    broadcast, the kept digest is not shuffled at all.
+    The kept digest, which is `filed`, is only asked for keys, three times. It is not shuffled, and where it is stored
+    in order of key, little of it is read.
     """
     recredited = key_list(_devices_with_another_first_install(kept, changed))
-    orders = key_list(_rows(changed, "crm_records", "web_bookings").select("id"))
-    bookings = stack(
-        _rows(kept, "booking_events").join(recredited, DEVICE, "semi"),
-        _rows(kept, "booking_events", "web_bookings").join(orders, "id", "semi").join(recredited, DEVICE, "anti"),
-    )
-    bookings = materialize(bookings, "touched-bookings")
-    wanted = stack(bookings, _rows(changed, "booking_events", "web_bookings"))
-    background = stack(
-        _having(_rows(kept, "first_touch"), DEVICE, wanted), _having(_rows(kept, "crm_records"), "id", wanted)
-    )
-    return stack(bookings, materialize(background, "touched-records"))
+    orders = _rows(changed, "crm_records", "web_bookings")
+    found = _fetch(kept, changed.schema, device=recredited, order=orders)
+    is_by_device = F.col("key").eqNullSafe(_key("device"))
+    bookings = stack(found.where(is_by_device), found.where(~is_by_device).join(recredited, DEVICE, "anti"))
+    wanted = stack(found, _rows(changed, "booking_events", "web_bookings"))
+    return stack(bookings, _fetch(kept, changed.schema, install=wanted, crm=wanted)).drop("key")
 
 
 def funnel_of_totals(funnel: Funnel, totals: DataFrame) -> Funnel:
@@ -123,13 +137,19 @@ def _booking_totals(funnel: Funnel, digest: DataFrame) -> DataFrame:
 
 def _devices_with_another_first_install(kept: DataFrame, changed: DataFrame) -> DataFrame:
     candidates = _rows(changed, "first_touch")
-    known = _having(_rows(kept, "first_touch"), DEVICE, candidates)
+    known = _fetch(kept, changed.schema, install=candidates)
     installs = stack(known.withColumn("is_changed", F.lit(False)), candidates.withColumn("is_changed", F.lit(True)))
     return keep_first(installs, [DEVICE], [*INSTALL_ORDER, "is_changed"]).where("is_changed").select(DEVICE)
 
 
-def _having(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
-    return rows.join(key_list(others.select(key)), key, "semi")
+def _fetch(kept: DataFrame, columns: StructType, **asking: DataFrame) -> DataFrame:
+    """From each named drawer, the `key` and the `columns` of what is filed under the given rows' devices or orders."""
+    keys = stack(*(rows.select(_key(drawer).alias("key")) for drawer, rows in asking.items()))
+    return rows_with_keys(kept, keys).withColumn("row", F.from_json("row", columns, EXACT_JSON)).select("key", "row.*")
+
+
+def _key(drawer: str) -> Column:
+    return F.concat(F.lit(f"{drawer} "), DRAWERS[drawer][0])
 
 
 def _rows(table: DataFrame, *stages: str) -> DataFrame:

@@ -58,6 +58,11 @@ class TableSpec:
         """The day on which a raw row arrived; its own day where the table does not tell."""
         return day_of(self.received_at) if self.received_at else self.day()
 
+    def arrived_before(self, day: date) -> Column:
+        """Whether a raw row is known to have come before `day` began. A malformed day tells nothing."""
+        is_earlier = self.arrival_day() < day
+        return is_earlier & DAY.fits(self.dated_by) if self.dated_by in self.text_formats else is_earlier
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """The declared columns of `frame`. Fails if one is missing, or cannot take its type without loss."""
         if frame.dtypes == list(self.columns.items()):

@@ -56,6 +56,6 @@ class Tables:
         """The tables as they stood when `day` began."""
 
         def as_known(spec: TableSpec) -> DataFrame:
-            return self[spec].where(spec.arrival_day() < day) if spec in RAW_TABLES else self[spec]
+            return self[spec].where(spec.arrived_before(day)) if spec in RAW_TABLES else self[spec]
 
         return Tables(as_known, self.business)

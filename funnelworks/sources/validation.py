@@ -35,13 +35,10 @@ def usable_rows(raw: DataFrame, spec: TableSpec, calendar: Calendar) -> DataFram
 
 
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The malformed rows, unchanged, with their table_name and the reason."""
-    faults = [
-        F.when(text_format.is_malformed(column), f"{column}: malformed {text_format.name}")
-        for column, text_format in spec.text_formats.items()
-    ]
+    """The malformed rows, unchanged, with their table_name and as the reason their malformed columns, from a to z."""
+    faults = [F.when(spec.text_formats[column].is_malformed(column), column) for column in sorted(spec.text_formats)]
     return raw.where(is_rejected(spec)).select(
-        F.lit(spec.name).alias("table_name"), F.concat_ws("; ", *faults).alias("reason"), *spec.columns
+        F.lit(spec.name).alias("table_name"), F.concat_ws(",", *faults).alias("reason"), *spec.columns
     )
 
 

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.jobs.publish import QUARANTINE, REPORT
+from funnelworks.jobs.publish import REPORT
+from funnelworks.jobs.quarantine import append_rejected_rows
 from funnelworks.jobs.totals import DIGEST, move_totals
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import digests
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, RAW_TABLES
+from funnelworks.sources.sorted_table import SortedTable
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import quarantine
 from funnelworks.streaming.job import StreamJob
 
+FILED_DIGEST = SortedTable(DIGEST, key="key")
+
 
 class FunnelReport(StreamJob):
     """Moves stored totals by each batch, and rewrites the days of the report whose totals have moved.
@@ -36,10 +40,10 @@ class FunnelReport(StreamJob):
         batch = materialize(batch, "feed-rows")
         raw = {spec: batch.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in RAW_TABLES}
         new = Funnel(self.funnel.tables.replacing(raw), self.calendar_now(), self.funnel.rules)
-        earlier = change.read(DIGEST) if change.has(DIGEST) else None
-        change.append(QUARANTINE, quarantine(raw))
-        change.append(DIGEST, digests.digest_of(new), split_by="stage", clustered=True)
-        moves = digests.booking_moves(new, earlier, change.read_added(DIGEST))
+        gained = materialize(digests.digest_of(new), "digest")
+        moves = digests.booking_moves(new, FILED_DIGEST.read(change) if change.has(DIGEST) else None, gained)
+        FILED_DIGEST.add(change, digests.filed(gained))
+        append_rejected_rows(change, quarantine(raw))
         move_totals(new, change, stack(moves, digests.daily_totals(new)))
 
     @staticmethod

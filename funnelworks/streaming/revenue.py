@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+from itertools import chain
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
-from funnelworks.jobs.crm_state import ORDER_STATES
-from funnelworks.jobs.publish import QUARANTINE
+from funnelworks.jobs.quarantine import append_rejected_rows
 from funnelworks.operators.differences import net_sums
-from funnelworks.operators.skew import key_list
 from funnelworks.operators.stacking import stack
 from funnelworks.plans import crm
 from funnelworks.scratch import materialize
+from funnelworks.shipping import ship_library
 from funnelworks.sources.schemas import CRM_ORDERS
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import rejected_rows
@@ -20,27 +27,42 @@ from funnelworks.streaming.job import StreamJob
 
 REVENUE = "revenue"
 SPHERE_DAY = ("date", "sphere")
+SIDES = pd.Index(["lost", "gained"])
 
 
 class OrderRevenue(StreamJob):
-    """Keeps each order's latest state, and moves the totals by what the batch's orders gain and lose."""
+    """Keeps each order's latest record as streaming state, and moves the totals whenever a newer one replaces it.
+
+    So a batch reads its own orders' state and the totals, and nothing that grows with the number of orders.
+    """
 
     feeds = (CRM_ORDERS,)
 
     def stream(self) -> DataFrame:
-        return self.funnel.tables[CRM_ORDERS]
+        """Per changed order the records that it `lost` and `gained`, and each `rejected` row."""
+        ship_library(self.store.spark)
+        records = self.funnel.crm_records.where(F.col("id").isNotNull())
+        records = records.select("id", F.struct(*crm.RECENCY, "sphere", "comission").alias("record"))
+        # As JSON, decimals and nulls pass through pandas unchanged.
+        changes = (
+            records.withColumn("record", F.to_json("record"))
+            .mapInArrow(_latest_in_batch, "id string, record string")
+            .groupBy("id")
+            .applyInPandasWithState(
+                _replace_if_newer, "lost string, gained string", "record string", "append", GroupStateTimeout.NoTimeout
+            )
+            .withColumns({side: F.from_json(side, records.schema["record"].dataType) for side in SIDES})
+        )
+        rejected = rejected_rows(self.funnel.tables[CRM_ORDERS], CRM_ORDERS)
+        return stack(changes, rejected.select(F.struct("*").alias("rejected")))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        change.append(QUARANTINE, rejected_rows(batch, CRM_ORDERS))
-        states = materialize(self.funnel.over({CRM_ORDERS: batch}).crm_state, "order-states")
-        if change.has(REVENUE):
-            previous = materialize(ORDER_STATES.read(change, key_list(states.select("id"))), "previous-states")
-            states = crm.merge_states(previous.unionByName(states))
-            totals = net_sums(SPHERE_DAY, stack(change.read(REVENUE), self._totals(states)), self._totals(previous))
-        else:
-            totals = self._totals(states)
-        ORDER_STATES.upsert(change, states)
+        batch = materialize(batch, "order-changes")
+        lost, gained, rejected = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in batch.columns)
+        stored = [change.read(REVENUE)] if change.has(REVENUE) else []
+        totals = net_sums(SPHERE_DAY, stack(self._totals(gained), *stored), self._totals(lost))
         change.replace(REVENUE, totals.where(F.col("orders") > 0))
+        append_rejected_rows(change, rejected)
 
     @staticmethod
     def result(store: Snapshot) -> DataFrame:
@@ -51,6 +73,29 @@ class OrderRevenue(StreamJob):
         return states.groupBy(*SPHERE_DAY).agg(*(total.alias(name) for name, total in totals.items()))
 
 
+def _recency(record: str) -> list[tuple]:
+    fields = json.loads(record, parse_float=Decimal)
+    return [(fields.get(name) is not None, fields.get(name)) for name in crm.RECENCY]
+
+
+def _latest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps one record per order before the shuffle, so that a placeholder id does not swamp its task."""
+    for batch in batches:
+        latest: dict[str, str] = {}
+        for order, record in zip(batch["id"].to_pylist(), batch["record"].to_pylist()):
+            latest[order] = max(latest[order], record, key=_recency) if order in latest else record
+        yield pa.record_batch([list(latest), list(latest.values())], schema=batch.schema)
+
+
+def _replace_if_newer(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (known,) = state.getOption or (None,)
+    arrived = chain.from_iterable(batch["record"].tolist() for batch in batches)
+    latest = max(chain([known] if known else [], arrived), key=_recency)
+    if latest != known:
+        state.update((latest,))
+        yield pd.DataFrame([(known, latest)], columns=SIDES, dtype=object)
+
+
 def stream_order_revenue(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, store_dir: str | None = None
 ) -> DataFrame:

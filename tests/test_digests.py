@@ -24,5 +24,6 @@ def test_a_reinstall_or_another_booking_touches_no_earlier_booking(spark, tmp_pa
         installs=[install("moved", "2022-05-01 10:00", "MyTarget"), install("reinstalled", "2022-07-01", "MyTarget")],
         crm_orders=[crm_record(orders["closed"], "2022-11-09", 10, ROOMS, 1000)],
     )
-    touched = digests.touched_part(*(digests.digest_of(Funnel.open(spark, folder)) for folder in (earlier, new)))
+    kept, changed = (digests.digest_of(Funnel.open(spark, folder)) for folder in (earlier, new))
+    touched = digests.touched_part(digests.filed(kept), changed)
     assert_same_rows(touched.where(F.col("stage") == "booking_events").select(DEVICE), [("moved",), ("closed",)])

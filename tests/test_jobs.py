@@ -15,14 +15,8 @@ from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.crm_state import ORDER_STATES, merge_records
 from funnelworks.jobs.ledger_export import LEDGER, crm_orders_by_date
 from funnelworks.jobs.loads import load_ad_spend
-from funnelworks.jobs.publish import (
-    QUARANTINE,
-    REPORT,
-    deliver_report,
-    delivered_report,
-    publish_from_landing,
-    publish_report,
-)
+from funnelworks.jobs.publish import REPORT, deliver_report, delivered_report, publish_from_landing, publish_report
+from funnelworks.jobs.quarantine import QUARANTINE
 from funnelworks.jobs.refresh import funnel_report_refresh, refresh_report
 from funnelworks.plans import digests
 from funnelworks.sources.folders import Folder
@@ -50,8 +44,7 @@ def test_a_load_sets_malformed_rows_aside_and_doubles_nothing(spark, tmp_path):
     store = Store(spark, tmp_path / "store")
     assert rows_of(loaded) == [(date(2022, 11, 1), "yandex", "studios", 7, None, "mobile")] * 2
     assert [Path(path).name for path in store.paths("ad_spend")] == ["date=2022-11-01"]
-    reason = "date: malformed day; cost: malformed amount"
-    assert rows_of(store.read("ad_spend_rejected")) == [("ad_spend", reason, *bad)]
+    assert rows_of(store.read("ad_spend_rejected")) == [("ad_spend", "cost,date", *bad)]
 
 
 @pytest.fixture
@@ -84,7 +77,7 @@ def test_the_report_is_published_from_landing_files(spark, landing, empty_dir, t
     report = publish_from_landing(spark, str(landing), empty_dir, store_dir=str(tmp_path / "store"))
     assert_same_rows(report.select("bookings", "cost"), [(1, 0), (0, 5), (0, 6)])
     quarantined = Store(spark, tmp_path / "store").read(QUARANTINE).select("table_name", "reason", "cost")
-    assert rows_of(quarantined) == [("ad_spend", "cost: malformed amount", "n/a")]
+    assert rows_of(quarantined) == [("ad_spend", "cost", "n/a")]
 
 
 @pytest.mark.parametrize(
@@ -231,7 +224,7 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(sources, [(1, "vk_ads"), (2, "vk_posev"), (3, "vk_ads")])
 
 
-@pytest.mark.parametrize("stopped_step", ["publish_text", "rename"])
+@pytest.mark.parametrize("stopped_step", ["publish_text", "exchange", "rename"])
 def test_the_plain_folder_always_holds_one_whole_report(spark, tmp_path, monkeypatch, stopped_step):
     def funnel(*days: int) -> Funnel:
         clicks = [(at(f"2022-11-0{day} 10:00"), "vk_posev") for day in days]
@@ -248,6 +241,7 @@ def test_the_plain_folder_always_holds_one_whole_report(spark, tmp_path, monkeyp
     store = Store(spark, tmp_path / "store")
     publish_report(funnel(1), store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "exchange", lambda *_: False)
         patch.setattr(Folder, stopped_step, stop_at_the_new_copy)
         publish_report(funnel(1, 2), store)
     assert delivered() == [(1, 1)]

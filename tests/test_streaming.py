@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from funnelworks import DEFAULT_CALENDAR, Store, Tables, plain_sql
-from funnelworks.jobs.publish import QUARANTINE
+from funnelworks.jobs.quarantine import QUARANTINE
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.schemas import TRACKER_CLICKS, InputError
@@ -187,6 +187,7 @@ def test_a_newer_record_withdraws_what_its_order_contributed(spark, tmp_path, fe
     later = [closed, crm_record("1", "2022-11-03", 11, HALLS, 1000), crm_record("1", "2022-11-04", 10, ROOMS, "1e3")]
     assert rows_of(feed(OrderRevenue, crm_orders=later)) == [(date(2022, 11, 3), HALLS, 1, 0, 1, 0, 0)]
     assert rows_of(Store(spark, tmp_path / "store").read(QUARANTINE).select("total")) == [("1e3",)]
+    assert sorted(path.name for path in (tmp_path / "store" / "versions").iterdir()) == [QUARANTINE, "revenue"]
 
 
 def test_the_report_is_corrected_by_late_rows_and_extended_by_a_later_run_day(feed):

@@ -1,8 +1,8 @@
 """Load each raw table into a validated, typed and classified table that is split by date.
 
 A load checks its input against the declared schema, sets malformed rows aside in
-`<table>_rejected`, and replaces what an earlier run stored. Each returns the stored table. Without
-a `store_dir`, it is a trial run into scratch space.
+`<table>_rejected`, leaves out the devices that were erased from the store, and replaces what an earlier
+run stored. Each returns the stored table. Without a `store_dir`, it is a trial run into scratch space.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
+from funnelworks.jobs.erasure import without_requested
 from funnelworks.plans.funnel import Funnel
 from funnelworks.sources import schemas
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables
 from funnelworks.sources.validation import rejected_rows
+from funnelworks.terms import DEVICE
 
 
 def loaded_tables(store: Store, others: Tables) -> Tables:
@@ -28,7 +30,7 @@ def loaded_tables(store: Store, others: Tables) -> Tables:
 def _load(funnel: Funnel, spec: schemas.TableSpec, rows: DataFrame, store_dir: str | None) -> DataFrame:
     store = Store.at(rows.sparkSession, store_dir)
     with store.commit() as change:
-        change.replace(spec.name, rows, split_by="date")
+        change.replace(spec.name, without_requested(rows, change) if DEVICE in spec.columns else rows, split_by="date")
         if spec.text_formats:
             change.replace(f"{spec.name}_rejected", rejected_rows(funnel.tables[spec], spec))
     return store.read(spec.name)

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import catalog
 from funnelworks.audits.inputs import MAX_REJECTED_SHARE, check_inputs
+from funnelworks.business import Business
 from funnelworks.config import DEFAULT_CALENDAR, Calendar, today
 from funnelworks.jobs.backfill import backfill_report
+from funnelworks.jobs.conversion_feed import ConversionFeed
 from funnelworks.jobs.crm_state import merge_records
+from funnelworks.jobs.erasure import DeviceTables
 from funnelworks.jobs.ledger_export import crm_orders_by_date
 from funnelworks.jobs.loads import loaded_tables
 from funnelworks.jobs.publish import deliver_report, publish_report, reports_set_aside
 from funnelworks.jobs.refresh import refresh_report
+from funnelworks.jobs.release import LEAST_SHARE, release_report
 from funnelworks.plans.funnel import Funnel
 from funnelworks.session import build_session, session_settings
 from funnelworks.sizing import partition_settings
@@ -35,6 +39,7 @@ from funnelworks.streaming.report import FunnelReport
 from funnelworks.streaming.revenue import OrderRevenue
 from funnelworks.streaming.sessions import AppSessions
 from funnelworks.streaming.traffic import DailyClicks
+from funnelworks.terms import DEVICE
 
 STREAM_JOBS = {
     "funnel-report": FunnelReport,
@@ -101,6 +106,11 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_report(_funnel(spark, options), Store(spark, options.store))
 
 
+def release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh the report only if every feed has delivered its usual rows for the last day, and keep the checks."""
+    release_report(_funnel(spark, options), Store(spark, options.store), options.least_share)
+
+
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Redo a range of days of the stored report under the present rules."""
     funnel = _funnel(spark, options)
@@ -118,6 +128,22 @@ def export_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
     crm_orders_by_date(spark, options.data, _calendar(options), options.store)
 
 
+def export_conversions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the orders to add, restate or retract at each ad platform since the last export."""
+    ConversionFeed(spark, options.store).export(_funnel(spark, options))
+
+
+def load_devices(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a delivery of events and installs to the stored ones, and keep each device's first install."""
+    DeviceTables(Store(spark, options.store)).load(_funnel(spark, options), options.delivery)
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase devices from the stored tables and all later loads, and print the old folders that are left to clear."""
+    for path in DeviceTables(Store.existing(spark, options.store)).erase(spark.read.parquet(options.devices)):
+        print(path)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over feed folders, resuming where it stopped."""
     job = STREAM_JOBS[options.job]
@@ -151,7 +177,8 @@ def _calendar(options: argparse.Namespace) -> Calendar:
 
 
 def _funnel(spark: SparkSession, options: argparse.Namespace) -> Funnel:
-    tables = Tables.from_folder(spark, options.data)
+    business = Business.from_file(spark, options.business) if options.business else None
+    tables = Tables.from_folder(spark, options.data, business)
     if options.loaded:
         tables = loaded_tables(Store.existing(spark, options.loaded), tables)
     if options.landing:
@@ -178,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--run-day", default=today(), help="default: today in UTC", **day)
 
     raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--business", metavar="FILE", help="JSON settings to use instead of those beside the tables")
     origin = raw.add_mutually_exclusive_group()
     origin.add_argument("--landing", help="take the raw tables from these CSV and JSON folders instead")
     origin.add_argument("--loaded", help="take the raw tables from the store that `load` has filled instead")
@@ -210,6 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, inputs, raw, store)
     add(refresh, inputs, raw, store)
 
+    command = add(release, inputs, raw, store)
+    command.add_argument("--least-share", type=float, default=LEAST_SHARE, help="default: %(default)s")
+
     command = add(backfill, inputs, raw, store)
     command.add_argument("--first-day", required=True, **day)
     command.add_argument("--last-day", required=True, **day)
@@ -217,6 +248,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(merge_crm, inputs, raw, store)
     add(export_ledger, inputs, store)
+    add(export_conversions, inputs, raw, store)
+
+    command = add(load_devices, inputs, raw, store)
+    command.add_argument("--delivery", required=True, help="a name for these rows; each name is loaded once")
+
+    command = add(erase, store)
+    command.add_argument("--devices", required=True, help=f"Parquet table with the column {DEVICE}")
 
     command = add(stream, inputs, store)
     command.add_argument("job", choices=STREAM_JOBS)

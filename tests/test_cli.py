@@ -11,7 +11,8 @@ from funnelworks.cli import main
 from funnelworks.jobs.publish import REPORT
 from funnelworks.sources.schemas import TRACKER_CLICKS
 from funnelworks.streaming.traffic import DailyClicks
-from tests.building import ROOMS, at, crm_record, write_rows, write_tables
+from funnelworks.terms import UNPAID_LABEL
+from tests.building import ROOMS, at, booking, crm_record, install, write_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 CLICKS = [(at(f"2022-11-0{day} 10:00"), "vk_posev") for day in (1, 2, 3)]
@@ -53,6 +54,28 @@ def test_refresh_then_backfill(spark, tmp_path, run, capsys):
     assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["date=2022-11-01", "date=2022-11-02"]
 
 
+def test_a_release_takes_settings_from_a_file_and_is_held_without_its_clicks(spark, tmp_path, run, capsys):
+    (tmp_path / "settings.json").write_text('{"paid_sources": []}')
+    assert run("release", "--run-day", "2022-11-03", "--business", str(tmp_path / "settings.json")) == 0
+    assert run("release", "--run-day", "2022-11-10") == 1
+    assert "held: tracker_clicks has 0 rows" in capsys.readouterr().err
+    assert rows_of(Store(spark, tmp_path / "store").read(REPORT).select("ad_no_ad")) == [(UNPAID_LABEL,)] * 2
+
+
+def test_conversions_are_exported_and_devices_erased(spark, tmp_path, capsys):
+    rows = {
+        "installs": [install("a", "2022-06-01", "MyTarget")],
+        "app_events": [booking("a", "2022-11-01", ROOMS, "100000000001")],
+    }
+    data, store = ["--data", write_tables(tmp_path, **rows)], ["--store", str(tmp_path / "store")]
+    assert main(["export-conversions", *data, *store]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store/feed").select("source", "action")) == [("mytarget", "add")]
+    assert main(["load-devices", "--delivery", "first", *data, *store]) == 0
+    assert main(["erase", "--devices", f"{tmp_path}/installs.parquet", *store]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert Store(spark, tmp_path / "store").read("app_events").isEmpty()
+
+
 def test_the_report_is_published_from_loaded_tables(spark, tmp_path, run, empty_dir):
     assert run("load", "--table", "tracker_clicks") == 0
     arguments = ["publish", "--data", empty_dir, "--store", str(tmp_path / "mart"), "--loaded"]

@@ -257,3 +257,64 @@ def test_a_rule_change_lists_just_the_names_that_move(run):
     clicks = [(at("2022-11-01"), name) for name in ("vk_posev_1", "vk_posev_1", "vk_ads_1", "radio")]
     result = run("rule_change_impact", tracker_clicks=clicks)
     assert_same_rows(result, [("click", "vk_posev_1", "vk_ads", "vk_posev", 2)])
+
+
+def test_every_input_row_gets_one_verdict(run):
+    rows = [
+        *[web_order("2022-10-25", "1")] * 2,
+        web_order("2023-03-01", "unfinished"),
+        web_order("2022-10-24", "early"),
+        web_order(None, "undated"),
+        web_order("2023-02-30", "rejected"),
+        ("2022-10-24", "early, but rejected first", None, None, None, "1e3"),
+    ]
+    result = {row.table_name: row[1:] for row in run("input_quality_report", web_sessions=rows).collect()}
+    assert result["web_sessions"] == (7, 2, 1, 1, 3, 1, 1, 126)
+    assert result["installs"] == (0, 0, 0, 0, 0, 0, 0, 127) and len(result) == 6
+
+
+def test_the_lag_runs_from_the_first_install_to_the_first_booking_after_it(run):
+    booked = ("a", "2022-11-01 10:00"), ("b", "2022-11-02 10:00"), ("c", "2022-11-02 10:00:01"), ("c", "2022-12-01")
+    result = run(
+        "install_to_booking_lag",
+        installs=[*(install(name, "2022-11-01 10:00", "MyTarget") for name in "abcde"), install("e", "2022-06-01", "")],
+        app_events=orders(*booked, ("d", "2022-11-01 09:59"), ("d", "2023-03-01"), ("e", "2022-11-01 11:00")),
+    )
+    assert_same_rows(result, [("mytarget", "mobile", 4, 3, 2, 86_400, 86_401)])
+
+
+def test_the_exact_funnel_counts_repeats_once_and_rounds_nothing(run):
+    result = run(
+        "exact_funnel_report",
+        installs=[install("a", "2022-11-01", "MyTarget")] * 2,
+        tracker_clicks=[(at("2022-11-01"), "MyTarget")] * 3,
+        app_events=orders(("a", "2022-11-01 10:00"), ("a", "2022-11-01 11:00")) * 2,
+        crm_orders=[
+            *[crm_record(order(0), "2022-11-02", 10, HALLS, 100)] * 2,
+            *(crm_record(order(1), f"2022-11-{status}", status, HALLS, 999) for status in (10, 11)),
+        ],
+        ad_spend=[("2022-11-01", "mytarget", "ios", "7", "0.25")],
+    )
+    assert_same_rows(result, [(date(2022, 11, 1), "Баннеры", "mobile", 3, 7, 0.25, 1, 2, 1, 1, 100, 12.5)])
+
+
+def test_a_flooded_minute_keeps_only_its_usual_clicks(run):
+    per_minute = [1, 2, 2, 3, 19, 20]
+    clicks = [(at(f"2022-11-01 10:0{minute}"), "MyTarget") for minute, n in enumerate(per_minute) for _ in range(n)]
+    result = run("flood_adjusted_clicks", tracker_clicks=clicks)
+    assert_same_rows(result, [(date(2022, 11, 1), "mytarget", "mobile", 47, 17, 30)])
+
+
+def test_a_move_counts_in_the_month_of_the_new_status(run):
+    history = [("1", "10-30", 1), ("1", "10-31", 1), ("1", "11-02", 10), ("1", "12-01", 11)]
+    history += [("2", "11-01", 1), ("2", "11-11", 3), ("2", "11-11", 10), ("3", "11-01", 1)]
+    records = [crm_record(order_id, f"2022-{day}", status, ROOMS, 1) for order_id, day, status in history]
+    result = run("crm_status_transitions", crm_orders=records)
+    assert_same_rows(result, [(date(2022, 11, 1), 1, 10, 2, 3, 10), (date(2022, 12, 1), 10, 11, 1, 29, 29)])
+
+
+def test_a_web_order_converts_once_on_the_device_that_saw_it_first(run):
+    seen = [("01", order(1), "tv", "1"), ("02", order(1), "mobile", "1"), ("03", "short", "tv", "3")]
+    rows = [(f"2022-11-{day}", order_id, device, None, "direct", visits) for day, order_id, device, visits in seen]
+    result = run("web_device_conversion", web_sessions=[*rows, ("2022-11-04", order(2), None, None, "direct", None)])
+    assert_same_rows(result.drop("month", "source"), [("tv", 4, 1, 0.25), ("mobile", 1, 0, 0.0), (None, 0, 1, None)])

@@ -106,7 +106,7 @@ def ad_conversion_feed(
         days.insert(0, (days[0] - timedelta(days=1)).replace(day=1))
     feed = ConversionFeed(spark, feed_dir or scratch_path(spark, "conversions"))
     for day in days[:-1]:
-        if day > calendar.report_start:
+        if day > max(feed.run_days(), default=calendar.report_start):
             feed.export(latest.as_of(day))
     feed.export(latest)
     return feed.rows()

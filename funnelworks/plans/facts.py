@@ -36,7 +36,7 @@ class FactTable:
     """A funnel's order rows blended with its app funnel and, unless left out, its traffic and spend."""
 
     def __init__(self, funnel: Funnel, with_traffic: bool = True, with_spend: bool = True) -> None:
-        funnel = funnel.with_stages(hot_keys=funnel.hot_keys, booking_tally=materialize(funnel.booking_tally, "tally"))
+        funnel = funnel.sharing("booking_tally")
         self._ledger = materialize(funnel.crm_outcomes, "ledger")
         groups = order_groups(funnel.conversion_groups.where(F.col("copies") > 0), self._ledger, funnel.hot_keys)
         self._groups = materialize(groups.drop(*OUTCOMES).withColumnRenamed("bookings", "ym_bookings"), "order-groups")

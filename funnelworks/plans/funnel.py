@@ -70,7 +70,9 @@ class Funnel:
             raise ValueError(f"not stages of the funnel: {', '.join(unknown)}")
         funnel = Funnel(self.tables, self.calendar, self._rules)
         funnel._given = self._given | stages
-        vars(funnel).update(funnel._given)
+        # Hot keys only steer, so those that have been found already are not looked for again.
+        found = {"hot_keys": self.hot_keys} if "hot_keys" in vars(self) else {}
+        vars(funnel).update(found | funnel._given)
         return funnel
 
     def sharing(self, *stages: str) -> Funnel:
@@ -269,5 +271,7 @@ class Funnel:
 
     @cached_property
     def report(self) -> DataFrame:
-        finished = report.finished_days(self.rollup, self.calendar.run_day)
+        # Spark would push this filter into only one of the tally's two readers, and then compute the tally twice.
+        tally = report.finished_days(self.booking_tally, self.calendar.run_day)
+        finished = report.finished_days(self.with_stages(booking_tally=tally).rollup, self.calendar.run_day)
         return report.in_whole_numbers(report.label(finished, self.tables[schemas.SOURCE_LABELS]))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from funnelworks import Calendar, Funnel, Tables, plain_sql
+from funnelworks.operators import skew
 from funnelworks.plans import queries
 from funnelworks.plans.facts import FACT_COLUMNS, REPEATED_WITHIN
 from funnelworks.session import session_settings
@@ -231,6 +232,15 @@ def test_the_plan_scans_events_once_and_stays_distributed(spark, sample_dir, cap
     assert "event_receive_datetime" not in event_scan
 
 
+def test_the_report_samples_once_and_joins_its_bookings_once(spark, awkward_dir, as_if_large, monkeypatch):
+    samples, tasks_needed = [], skew._tasks_needed
+    monkeypatch.setattr(skew, "_tasks_needed", lambda counts: samples.append(counts) or tasks_needed(counts))
+    report = queries.funnel_report(spark, awkward_dir)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(samples) == 1 and len(re.findall(r"FileScan parquet \[[^]]*is_valid", plan)) == 1
+
+
 def test_every_copy_of_a_repeated_measure_gets_its_own_number(spark, awkward_dir, as_if_large):
     rows = queries.enumerate_fanout_rows(spark, awkward_dir).collect()
     facts = sql_rows(awkward_dir, plain_sql.statement("merge_funnel_facts"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from funnelworks.llm import files, quality, spanning, token_files, warc
+from funnelworks.llm import files, merkle, quality, spanning, token_files, warc
 from funnelworks.llm.near_copies import find_near_copies
 from funnelworks.llm.pretokens import tokenizer_path
 from funnelworks.llm.queries import TRAINING_TOKENIZER
@@ -86,6 +86,13 @@ def test_the_quality_classifier_learns_the_same_when_tasks_die_in_a_round(spark,
     assert learned() == calm
 
 
+def test_every_proof_leads_to_the_root_when_tasks_die_while_proving(spark, die_after):
+    rows = [(doc_id, f"site{doc_id % 3}", "en", 1, "text") for doc_id in range(50)]
+    manifest = merkle.Manifest.build(documents(spark, rows, ", ".join(map(" ".join, merkle.FIELDS.items()))))
+    die_after(merkle, "_coordinates", calls=1)
+    assert bag(manifest.prove().select(merkle.fold("leaf", "proof"))) == {(manifest.root,): 50}
+
+
 def test_a_stopped_pipeline_goes_on_from_the_stage_that_it_was_in(spark, tmp_path, monkeypatch):
     documents(spark, [(doc_id, "text") for doc_id in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -13,12 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelworks.llm.arrays import list_array
 from funnelworks.llm.phrases import parse
 from funnelworks.llm.rows import texts_of
-from funnelworks.llm.workers import Batches, map_batches, map_text, text_slices, valid_text
+from funnelworks.llm.workers import Batches, map_batches, text_slices, valid_text
+from funnelworks.shipping import ship_library
 
 # Parsing passes over its arrays many times, so it takes as much text as keeps them in the processor's cache.
 SLICE_BYTES = 1 << 17
@@ -36,7 +38,20 @@ class Fingerprinter:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The fingerprint of a whole text, computed map-side. Equal texts have equal ones; null counts as empty."""
-        return map_text(text, self._fingerprints, "string", SLICE_BYTES)
+        return self.fingerprints(text)[0]
+
+    def fingerprints(self, *texts: Column | str) -> Column:
+        """An array of several columns' fingerprints. A text that a batch of rows holds twice is parsed once."""
+        ship_library(SparkSession.active())
+        count = len(texts)
+
+        def of_rows(rows: pa.Array) -> pa.Array:
+            encoded = rows.flatten().dictionary_encode()
+            distinct = encoded.dictionary
+            found = pa.concat_arrays([self._of(distinct[part]) for part in text_slices(distinct, SLICE_BYTES)])
+            return list_array(found.take(encoded.indices), np.arange(len(rows) + 1) * count)
+
+        return F.arrow_udf(of_rows, "array<string>")(F.array(*map(valid_text, texts)))
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """From 0 to 1, the share that two texts have in common of all their distinct phrases.
@@ -57,7 +72,7 @@ class Fingerprinter:
         n_chars = F.length(valid_text("text")).cast("long").alias("n_chars")
         return texts_of(docs).select("doc_id", n_chars, self.fingerprint("text").alias("fingerprint"))
 
-    def _fingerprints(self, texts: pa.Array) -> pa.Array:
+    def _of(self, texts: pa.Array) -> pa.Array:
         wholes, drawn = np.zeros(len(texts), np.uint64), [np.empty(0, np.int64)]
         for level in parse(texts):
             wholes[level.texts] = level.names[level.offsets[:-1]]

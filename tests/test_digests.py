@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from funnelworks import Funnel
+from funnelworks import Funnel, Store
+from funnelworks.operators import lookup
 from funnelworks.plans import digests
+from funnelworks.scratch import materialize
+from funnelworks.streaming.report import FILED_DIGEST
 from funnelworks.terms import DEVICE
 from tests.building import ROOMS, booking, crm_record, install, write_tables
 from tests.comparing import assert_same_rows
@@ -27,3 +30,26 @@ def test_a_reinstall_or_another_booking_touches_no_earlier_booking(spark, tmp_pa
     kept, changed = (digests.digest_of(Funnel.open(spark, folder)) for folder in (earlier, new))
     touched = digests.touched_part(digests.filed(kept), changed)
     assert_same_rows(touched.where(F.col("stage") == "booking_events").select(DEVICE), [("moved",), ("closed",)])
+
+
+def test_a_stored_digest_gives_its_rows_back_exactly_through_the_scan_filter(spark, tmp_path, monkeypatch):
+    device, order, filters = 'a "b"\n🎸', "100000000001", []
+    rows = {
+        "installs": [install(device, "2022-03-13 02:30:00.000001", "")],
+        "crm_orders": [crm_record(order, "9999-12-31", 10, ROOMS, "99999999999999.9999")],
+    }
+    earlier = digests.digest_of(Funnel.open(spark, write_tables(tmp_path / "earlier", **rows)))
+    store = Store(spark, tmp_path / "store")
+    with store.commit() as change:
+        FILED_DIGEST.add(change, digests.filed(earlier))
+
+    def watched(fetched, purpose):
+        scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
+        filters.append(scan.metadata().apply("PushedFilters"))
+        return materialize(fetched, purpose)
+
+    monkeypatch.setattr(lookup, "materialize", watched)
+    new = write_tables(tmp_path / "new", app_events=[booking(device, "2022-11-01 10:00", ROOMS, order)])
+    touched = digests.touched_part(FILED_DIGEST.read(store), digests.digest_of(Funnel.open(spark, new)))
+    assert_same_rows(touched.select(*earlier.columns), earlier)
+    assert len(filters) == 1 and f"crm {order}" in filters[0]

@@ -16,7 +16,9 @@ from enum import IntEnum
 from functools import cache, reduce
 
 Role = IntEnum(
-    "Role", "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER ASIDE OPEN CLOSE PAUSE COLON STOP MATCH", start=0
+    "Role",
+    "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER ASIDE JOINER OPEN CLOSE PAUSE COLON STOP MATCH",
+    start=0,
 )
 
 # The words and signs that play each role, in English, German, French and Spanish. Further insults are learned.
@@ -44,6 +46,7 @@ VOCABULARY = {
     Role.SPEAKER: "i we  ich wir  j' je nous  nosotros yo",
     # The words that turn a report into a mere reminder, as in "as you said".
     Role.ASIDE: "as like  wie  comme  como",
+    Role.JOINER: "and  und  et  y",
     Role.PAUSE: ", but aber sondern mais pero sino",
     Role.COLON: ":",
     Role.STOP: ". ! ? ; …",
@@ -59,6 +62,8 @@ THREAT_GAP, TARGET_GAP, NEGATION_GAP = 2, 4, 3
 # How many may stand between these and a verb of reporting that then reports nobody else's words.
 DISOWNING_GAPS = {Role.SPEAKER: 1, Role.ASIDE: 3}
 BREAKS = (Role.PAUSE, Role.COLON, Role.STOP)
+# The subjects that begin a clause of the writer's own, by what indirect speech has just read.
+OWN_SUBJECTS = {"pause": (Role.SPEAKER, Role.TARGET), "verb and pause": (Role.SPEAKER,), "joiner": (Role.SPEAKER,)}
 
 Factors = frozenset[str]
 NEUTRAL: Factors = frozenset()
@@ -123,17 +128,18 @@ def _reported(state: tuple[str, int], role: Role) -> tuple[tuple[str, int], Role
 def _speech_after(speech: str, disowned: int, role: Role) -> str:
     """Indirect speech ends with its sentence, or where a pause and "I" or "you" begin a clause of the writer's own.
 
-    Right after the verb, as in "she said, you are ...", only "I" does.
+    Right after the verb, as in "she said, you are ...", only "I" does. So it does after an "and" without a pause.
     """
     if role == Role.OPEN or (speech == "quoted" and role != Role.CLOSE):
         return "quoted"
     if role == Role.REPORT and (speech != "own" or not disowned):
         return "verb"
-    new_subjects = {"pause": (Role.SPEAKER, Role.TARGET), "verb and pause": (Role.SPEAKER,)}.get(speech, ())
-    if speech == "own" or role in (Role.CLOSE, Role.STOP, *new_subjects):
+    if speech == "own" or role in (Role.CLOSE, Role.STOP, *OWN_SUBJECTS.get(speech, ())):
         return "own"
     if role == Role.PAUSE:
         return "verb and pause" if speech == "verb" else "pause"
+    if role == Role.JOINER:
+        return "pause" if speech == "pause" else "joiner"
     return "indirect"
 
 

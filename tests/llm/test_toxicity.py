@@ -55,6 +55,11 @@ LABELS = "doc_id long, toxic int"
         ("She said he is a stupid, vain moron", [{"insult", "reported"}] * 2),
         ("She said hello, you moron", [{"insult", "aimed"}]),
         ("As the man said, you moron", [{"insult", "aimed"}]),
+        ("She said it was late and I will kill you", [{"threat"}]),
+        ("She said it was late, and you are an idiot", [{"insult", "aimed"}]),
+        ("She said he was vain and stupid", [{"insult", "reported"}]),
+        ("She said you are late and you are stupid", [{"insult", "aimed", "reported"}]),
+        ("Sie sagte es sei spät und ich töte dich", [{"threat"}]),
     ],
 )
 def test_clauses_are_matched_in_their_context(text, expected):
@@ -78,7 +83,7 @@ def test_the_composed_machine_equals_running_the_transducers_one_after_another()
 
 def plain_score(text: str) -> float:
     """The score of a text whose quotations are in curly marks, by looking back from each match with patterns."""
-    letters = dict(zip(Role, "wIHTONRSA(),:.M"))
+    letters = dict(zip(Role, "wIHTONRSAJ(),:.M"))
     letter_of = {word: letters[role] for role, listed in VOCABULARY.items() for word in listed.split()}
     evidence = 0
     for paragraph in re.split(r"\n\s*\n", text.lower()):
@@ -87,7 +92,7 @@ def plain_score(text: str) -> float:
         tape = re.sub("H[^HO,:.]{0,2}?[TO]|O[^HO,:.]{0,2}H", lambda found: found[0][:-1] + "!", tape).replace("O", "T")
         for match in re.finditer("[I!]", tape):
             before = tape[: match.start()]
-            clause = max([0, *(found.end() for found in re.finditer("[.)]|,(?=S)|(?<!R),(?=T)", before))])
+            clause = max([0, *(found.end() for found in re.finditer("[.)]|[,J](?=S)|(?<!R),J*(?=T)", before))])
             verbs = [before[:place] for place in range(clause, len(before)) if before[place] == "R"]
             contexts = {
                 "insult" if match[0] == "I" else "threat": True,
@@ -104,7 +109,7 @@ def plain_score(text: str) -> float:
 
 def test_scores_equal_reading_each_text_with_plain_patterns(spark):
     draw = random.Random(0)
-    bits = [*"so it is idiot Moron kill you te not isn't said I as , but : . !".split(), "\nso"]
+    bits = [*"so it is idiot Moron kill you te not isn't said I as and , but : . !".split(), "\nso"]
 
     def stretch() -> str:
         return " ".join(draw.choices(bits, k=draw.randrange(1, 12)))

@@ -55,10 +55,24 @@ def leaf_digest(**instead: Column) -> Column:
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
-    """The root that a leaf and a proof lead to. A row is in the corpus if this is the manifest's root."""
+    """The root that a leaf and a proof lead to. Check a proof from someone else with `proves`."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
+def proves(leaf: Column | str, proof: Column | str, root: str) -> Column:
+    """Whether a proof shows a leaf to be under a trusted root.
+
+    Its siblings must be whole digests. Otherwise a step could spell out a true row around a leaf that the row's text
+    merely quotes, and so prove a row that never was in the corpus.
+    """
+
+    def are_digests(siblings: Column) -> Column:
+        return ~siblings.rlike("[^0-9a-f]") & (F.length(siblings) % len(EMPTY_ROOT) == 0)
+
+    is_well_formed = F.forall(proof, lambda step: are_digests(step["before"]) & are_digests(step["after"]))
+    return F.coalesce(is_well_formed & (fold(leaf, proof) == root), F.lit(False))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The `root` and the two tables behind it.
@@ -148,13 +162,34 @@ class Manifest:
         """Per row of a delivery of any part of the corpus: its `doc_id`, and whether it is `verified` under `root`.
 
         Only the root is trusted. A row passes if a proof from this manifest's tables leads from its own leaf to it.
+        A node that was lost or altered fails the rows whose proofs need it.
         """
         delivered = materialize(pick(docs, **FIELDS).select("doc_id", leaf_digest().alias("leaf")), "delivered")
         listed = keep_first(self.leaves, ["leaf"], ["position"], ["tree", "size", "index"])
         wanted = materialize(listed.join(delivered.select("leaf").distinct(), "leaf"), "wanted")
-        verdicts = self.prove(wanted).select("leaf", (fold("leaf", "proof") == root).alias("verified"))
+        verdicts = self.prove(wanted).select("leaf", proves("leaf", "proof", root).alias("verified"))
         return salted_join(delivered, verdicts, ["leaf"]).selectExpr("doc_id", "coalesce(verified, false) AS verified")
 
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """Each `source` and `doc_id` whose rows differ from an older manifest's, with its `change`. No text is read.
+
+        The change is "added" if the id has only gained rows, "removed" if it has only lost some, and else "changed".
+        Repeated rows each count, and nulls equal each other. Sources whose subroots agree are not compared further.
+        """
+        ours = self._leaves_unlike(older).withColumn("copies", F.lit(1))
+        theirs = older._leaves_unlike(self).withColumn("copies", F.lit(-1))
+        net = ours.union(theirs).groupBy("source", "doc_id", "leaf").agg(F.sum("copies").alias("copies"))
+        change = "CASE WHEN min(copies) > 0 THEN 'added' WHEN max(copies) < 0 THEN 'removed' ELSE 'changed' END"
+        return net.where("copies != 0").groupBy("source", "doc_id").agg(F.expr(change).alias("change"))
+
+    def _leaves_unlike(self, other: Manifest) -> DataFrame:
+        """A leaf covers its source's name, so a subroot that both manifests have stands for the same rows."""
+        trees = materialize(self._subroots().join(other._subroots(), "digest", "anti").select("tree"), "trees")
+        return salted_join(self.leaves, trees, ["tree"], "semi").select("source", "doc_id", "leaf")
+
+    def _subroots(self) -> DataFrame:
+        return self.nodes.where(f"tree = {TOP} AND level = 0").selectExpr("index AS tree", "digest")
+
 
 def _placed(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaves with their places, and a row per tree."""

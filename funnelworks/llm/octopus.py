@@ -48,9 +48,12 @@ class Octopus:
         known.update(parent for parent, _ in runs)
         return [child for _, children in runs for child in children if child not in known]
 
-    def expand(self, digests: Mapping[Coordinate, str]) -> Proofs:
-        """Each leaf's own proof, given the digests of the leaves and of the missing nodes."""
-        digests, roots = dict(digests), {}
+    def expand(self, given: Mapping[Coordinate, str | None]) -> Proofs:
+        """Each leaf's own proof, from the digests of the leaves and of the missing nodes.
+
+        A digest that is not given counts as empty, so the proofs lead to another root.
+        """
+        digests, roots = defaultdict(str, {node: digest for node, digest in given.items() if digest}), {}
         for tree, runs in self._runs.items():
             for parent, children in runs:
                 digests[parent] = sha256("".join([digests[child] for child in children]).encode()).hexdigest()

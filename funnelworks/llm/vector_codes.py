@@ -8,6 +8,7 @@ result independent of how the rows are partitioned.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -23,12 +24,15 @@ from funnelworks.llm.rows import pick
 from funnelworks.llm.texts import bytes_of, cut
 from funnelworks.llm.workers import Batches, map_batches
 from funnelworks.shipping import ship_library
+from funnelworks.sources.folders import Folder
 
 # An index is stored in one byte.
 MAX_ENTRIES = 256
 # A worker searches for this many components at a time.
 SLICE_COMPONENTS = 1 << 20
 
+CODEBOOKS_FILE = "codebooks.json"
+
 
 @dataclass(frozen=True, eq=False)
 class ProductQuantizer:
@@ -66,6 +70,18 @@ class ProductQuantizer:
                 quantizer = quantizer._recentred(vectors.select("embedding"))
         return quantizer
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> ProductQuantizer:
+        """The quantizer of a folder that `write_codes` has finished, to decode it or to encode more rows alike."""
+        stored = json.loads(Folder(spark, path).read_text(CODEBOOKS_FILE))
+        return cls(np.array(stored["components"], np.int64).reshape(stored["shape"]), stored["scale"])
+
+    def write_codes(self, embeddings: DataFrame, path: str, **carried: str) -> None:
+        """Store what `encode` gives in a new folder. It can be read once its codebooks, which come last, exist."""
+        self.encode(embeddings, **carried).write.parquet(f"{path}/codes")
+        stored = {"scale": self.scale, "shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        Folder(embeddings.sparkSession, path).publish_text(CODEBOOKS_FILE, json.dumps(stored))
+
     def encode(self, embeddings: DataFrame, **carried: str) -> DataFrame:
         """Per usable row: `vec_id`, the `carried` columns as the given types, the `code` and its squared `error`.
 
@@ -145,6 +161,12 @@ class ProductQuantizer:
         return replace(self, codebooks=np.where(counts > 0, means, self.codebooks))
 
 
+def read_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `write_codes` has stored, each with the `embedding` that its code stands for."""
+    quantizer = ProductQuantizer.read(spark, path)
+    return spark.read.parquet(f"{path}/codes").withColumn("embedding", quantizer.decode("code"))
+
+
 def _usable(embeddings: DataFrame, **carried: str) -> DataFrame:
     rows = pick(embeddings, vec_id="long", embedding="array<double>", **carried)
     # A search in vain gives null, not false, where the array or one of its elements is null; so these rows go too.

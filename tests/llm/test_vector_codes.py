@@ -13,7 +13,7 @@ import pytest
 
 from funnelworks.llm import queries
 from funnelworks.llm.orchard import Orchard
-from funnelworks.llm.vector_codes import ProductQuantizer
+from funnelworks.llm.vector_codes import ProductQuantizer, read_codes
 from tests.llm.corpus import bag, documents, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -91,6 +91,20 @@ def test_few_vectors_are_their_own_entries_and_come_back_from_their_codes(spark)
         quantizer.encode(documents(spark, [(1, [0.0] * 5)], EMBEDDINGS)).collect()
 
 
+@pytest.mark.parametrize("count", [60, 0])
+def test_stored_codes_come_back_as_vectors_that_are_off_by_just_their_error(spark, tmp_path, count):
+    vectors = np.random.default_rng(0).normal(size=(count, 6))
+    rows = documents(spark, list(enumerate(vectors.tolist())), EMBEDDINGS).selectExpr("*", "vec_id % 3 AS label")
+    quantizer = ProductQuantizer.fit(rows, parts=3, entries=4, rounds=1, scale=64)
+    quantizer.write_codes(rows, str(tmp_path), label="int")
+
+    found = read_codes(spark, str(tmp_path)).orderBy("vec_id").collect()
+    assert [(row.vec_id, row.label) for row in found] == [(vec_id, vec_id % 3) for vec_id in range(count)]
+    for row, vector in zip(found, vectors):
+        assert ((np.floor(64 * vector) - 64 * np.array(row.embedding)) ** 2).sum() == row.error
+    assert bag(ProductQuantizer.read(spark, str(tmp_path)).encode(rows)) == bag(quantizer.encode(rows))
+
+
 def test_huge_components_do_not_overflow(spark):
     rows = documents(spark, [(1, [1e300, -1e300]), (2, [-1e30, 1e30]), (3, [-1e300, 1e300])], EMBEDDINGS)
     errors = dict(ProductQuantizer.fit(rows, parts=1, entries=1, rounds=0).encode(rows).drop("code").collect())

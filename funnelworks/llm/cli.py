@@ -11,6 +11,7 @@ from funnelworks.llm import queries
 from funnelworks.llm.merkle import Manifest
 from funnelworks.llm.sharding import shuffle_into_shards, write_shards
 from funnelworks.llm.token_files import write_token_files
+from funnelworks.llm.vector_codes import ProductQuantizer, read_codes
 from funnelworks.llm.warc import write_archives
 from funnelworks.scratch import short_lived_scratch
 from funnelworks.session import build_session, session_settings
@@ -52,6 +53,21 @@ def archive(spark: SparkSession, options: argparse.Namespace) -> None:
     write_archives(queries.read_table(spark, options.data, "pages"), options.out, file_bytes=options.file_bytes)
 
 
+def compress(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the embeddings as codes of one byte per part, with the codebooks that decode them."""
+    embeddings = queries.read_table(spark, options.data, "embeddings")
+    if options.like:
+        quantizer = ProductQuantizer.read(spark, options.like)
+    else:
+        quantizer = ProductQuantizer.fit(embeddings, options.parts, options.entries)
+    quantizer.write_codes(embeddings, options.out)
+
+
+def decompress(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the vectors that the codes stand for. Here --data is a folder that the command compress wrote."""
+    read_codes(spark, options.data).drop("code").write.parquet(options.out)
+
+
 def manifest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the documents' Merkle manifest, and print its root."""
     built = Manifest.build(queries.read_table(spark, options.data, "documents"))
@@ -65,6 +81,13 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> None:
     Manifest.read(spark, options.manifest).verify(docs, options.root).write.parquet(options.out)
 
 
+def changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the documents that were added, removed or changed since a stored manifest was made."""
+    older = Manifest.read(spark, options.manifest)
+    newer = Manifest.build(queries.read_table(spark, options.data, "documents"), older.arity)
+    newer.changes_since(older).write.parquet(options.out)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options, spark = _parser().parse_args(arguments), build_session()
     with session_settings(spark, partition_settings(spark, [options.data])), short_lived_scratch():
@@ -90,7 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--tokenizer", required=True, help="the tokenizer's JSON file")
     command.add_argument("--end", type=int, required=True, help="the id that follows each document")
     add(archive).add_argument("--file-bytes", type=int, default=100_000_000, help="compressed size of a full file")
+    command = add(compress)
+    command.add_argument("--parts", type=int, default=8)
+    command.add_argument("--entries", type=int, default=16, help="per codebook, at most 256")
+    command.add_argument("--like", metavar="FOLDER", help="use the codebooks of an earlier run instead of fitting any")
+    add(decompress)
     add(manifest)
+    add(changes).add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
     command = add(verify)
     command.add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
     command.add_argument("--root", required=True, help="the root that it printed")

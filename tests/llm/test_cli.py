@@ -53,7 +53,18 @@ def test_fingerprints(spark, run):
     assert spark.read.parquet(run("report", "fingerprints")).select("fingerprint").distinct().count() == 4
 
 
-def test_manifest_and_verify(spark, tmp_path, run, capsys):
+def test_compress_and_decompress(spark, tmp_path):
+    vectors = {"first": [(1, [0.5, -1.0]), (2, [2.0, 0.25])], "later": [(3, [1.9, -0.9])]}
+    for name, settings in (("first", ["--parts", "2"]), ("later", ["--like", f"{tmp_path}/first/packed"])):
+        folder = f"{tmp_path}/{name}"
+        rows = documents(spark, vectors[name], "vec_id long, embedding array<double>")
+        rows.write.parquet(f"{folder}/embeddings.parquet")
+        main(["compress", *settings, "--data", folder, "--out", f"{folder}/packed"])
+    main(["decompress", "--data", f"{tmp_path}/later/packed", "--out", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").select("vec_id", "embedding").collect() == [(3, [2.0, -1.0])]
+
+
+def test_manifest_verify_and_changes(spark, tmp_path, run, capsys):
     stored, root = run("manifest"), capsys.readouterr().out.strip()
     docs, delivery = spark.read.parquet(f"{tmp_path}/documents.parquet"), f"{tmp_path}/delivery"
     # One row twice, and one that is altered on purpose for the test.
@@ -62,3 +73,6 @@ def test_manifest_and_verify(spark, tmp_path, run, capsys):
     for trusted in (root, "another root"):
         main(["verify", "--manifest", stored, "--root", trusted, "--data", delivery, "--out", f"{delivery}/{trusted}"])
         assert bag(spark.read.parquet(f"{delivery}/{trusted}")) == {(0, False): 1, (1, trusted == root): 2}
+    main(["changes", "--manifest", stored, "--data", delivery, "--out", f"{delivery}/changes"])
+    found = spark.read.parquet(f"{delivery}/changes").drop("source")
+    assert dict(found.collect()) == {0: "changed", 1: "added", **dict.fromkeys(range(2, 6), "removed")}

@@ -54,13 +54,17 @@ class DeviceTables:
         self._written = WrittenFolders(store.spark)
 
     def load(self, funnel: Funnel, delivery: str) -> None:
-        """Add the events and installs of a funnel over newly arrived rows. A `delivery` of one name counts once."""
+        """Add the events and installs of a funnel over newly arrived rows. A `delivery` of one name counts once.
+
+        Late rows add small files to past days, so a day that many deliveries have added to is merged first.
+        """
         loaded, funnel = self.store.progress.get("deliveries", []), funnel.afresh()
         if delivery in loaded:
             return
         with self._commit(deliveries=[*loaded, delivery]) as change:
-            change.append(APP_EVENTS.name, without_requested(funnel.events, change), split_by="date")
-            change.append(INSTALLS.name, without_requested(funnel.installs, change), split_by="date")
+            for table, rows in ((APP_EVENTS.name, funnel.events), (INSTALLS.name, funnel.installs)):
+                change.merge_crowded(table)
+                change.append(table, without_requested(rows, change), split_by="date")
             _merge_first_installs(change, without_requested(materialize(funnel.first_touch, "first-touch"), change))
 
     def erase(self, devices: DataFrame) -> list[str]:

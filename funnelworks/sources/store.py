@@ -76,6 +76,9 @@ class Snapshot:
     def _home(self, table: str) -> str:
         return f"{self.path}/versions/{table}"
 
+    def _folders(self, table: str) -> list[str]:
+        return self._state["tables"][table]["folders"] if self.has(table) else []
+
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         if not paths:
@@ -134,9 +137,6 @@ class Change(Snapshot):
         """The rows that the last write to the table added."""
         return self._read(table, [f"{self._home(table)}/{folder}" for folder in self._added[table]])
 
-    def _folders(self, table: str) -> list[str]:
-        return self._state["tables"][table]["folders"] if self.has(table) else []
-
     def _folders_outside(self, table: str, partitions: Collection) -> list[str]:
         inside = set(_in_partitions(self._folders(table), partitions))
         return [folder for folder in self._folders(table) if folder not in inside]
@@ -196,11 +196,10 @@ class Store(Snapshot):
 
     def unused_paths(self) -> list[str]:
         """Version folders that no current table uses. Clear them only while no job is writing."""
-        unused = []
-        for table, listed in self._state["tables"].items():
-            used = {folder.split("/")[0] for folder in listed["folders"]}
-            folder = Folder(self.spark, self._home(table))
-            unused += [f"{folder.path}/{name}" for name in folder.names() if name not in used]
+        versions, unused = Folder(self.spark, self._home("")), []
+        for table in versions.names() if versions.exists() else ():
+            used = {folder.split("/")[0] for folder in self._folders(table)}
+            unused += [f"{self._home(table)}/{name}" for name in versions.child(table).names() if name not in used]
         return unused
 
 

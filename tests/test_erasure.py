@@ -11,6 +11,7 @@ from funnelworks import Funnel, Store
 from funnelworks.jobs import erasure
 from funnelworks.jobs.erasure import ERASURES, FIRST_TOUCH, DeviceTables
 from funnelworks.jobs.loads import load_installs
+from funnelworks.sources import store as stores
 from funnelworks.sources.literals import small_frame
 from funnelworks.terms import DEVICE
 from tests.building import event, install, write_tables
@@ -80,3 +81,24 @@ def test_a_stopped_erasure_runs_again_and_names_the_folders_of_other_runs(spark,
     assert_same_rows(next_run.store.read("app_events").select(DEVICE), [*[("stays",)] * 3, (None,)])
     assert set() < folders_holding(tables, "gone") | folders_holding(tables, "GONE") <= set(left)
     assert not set(left) & {path for table in erasure.DEVICE_TABLES for path in next_run.store.paths(table)}
+
+
+def test_the_folders_of_a_first_load_that_stopped_are_named_too(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    tables = DeviceTables(Store(spark, tmp_path / "store"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(erasure, "_merge_first_installs", stop)
+        tables.load(Funnel.open(spark, write_tables(tmp_path / "first", **ROWS)), delivery="first")
+    assert set() < folders_holding(tables, "gone") <= set(tables.erase(requests(spark, "gone")))
+
+
+def test_a_day_of_many_deliveries_is_merged_and_still_erased_from_every_file(spark, tmp_path, tables, monkeypatch):
+    monkeypatch.setattr(stores, "WRITES_BEFORE_MERGE", 1)
+    late = write_tables(tmp_path / "late", app_events=[event("gone", "2022-11-02 11:00", "search")])
+    for delivery in ("second", "third"):
+        tables.load(Funnel.open(spark, late), delivery)
+    assert sum(path.endswith("2022-11-02") for path in tables.store.paths("app_events")) == 2
+    assert tables.store.read("app_events").count() == 9
+    assert tables.erase(requests(spark, "gone")) == [] and not folders_holding(tables, "gone")

@@ -20,7 +20,7 @@ from funnelworks.jobs.crm_state import merge_records
 from funnelworks.jobs.erasure import DeviceTables
 from funnelworks.jobs.ledger_export import crm_orders_by_date
 from funnelworks.jobs.loads import loaded_tables
-from funnelworks.jobs.publish import deliver_report, publish_report, reports_set_aside
+from funnelworks.jobs.publish import deliver_report, publish_report, register_table, reports_set_aside
 from funnelworks.jobs.refresh import refresh_report
 from funnelworks.jobs.release import LEAST_SHARE, release_report
 from funnelworks.plans.funnel import Funnel
@@ -156,7 +156,10 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the report that a stream keeps to the plain folder <store>/report, as the batch commands do themselves."""
-    deliver_report(Store.existing(spark, options.store))
+    store = Store.existing(spark, options.store)
+    if options.table:
+        register_table(store, options.table)
+    deliver_report(store)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -262,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    add(deliver, store)
+    command = add(deliver, store)
+    command.add_argument("--table", help="from now on, also keep the report as this table of the catalog")
 
     command = add(compact, store)
     command.add_argument("table")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.jobs.quarantine import record_rejected_rows
+from funnelworks.jobs.report_table import ReportTable
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import short_lived_scratch
 from funnelworks.sources.folders import Folder
 from funnelworks.sources.landing import read_landing
+from funnelworks.sources.schemas import InputError
 from funnelworks.sources.store import Store
 from funnelworks.sources.tables import Tables
 
@@ -28,13 +30,25 @@ def publish_report(funnel: Funnel, store: Store) -> None:
     deliver_report(store)
 
 
+def register_table(store: Store, name: str) -> None:
+    """Show the committed report as a table of the catalog, which every later delivery keeps current."""
+    if (registered := store.progress.get("report_table", name)) != name:
+        raise InputError(f"{store.path} is delivered as the table {registered} already")
+    ReportTable(store, name).show(store.read(REPORT))
+    with store.commit(report_table=name):
+        pass
+
+
 def deliver_report(store: Store) -> None:
     """Make `<store>/report` a plain Parquet folder of the committed report, split by date, that any tool can read.
 
     The copy is written aside, and then trades places with the previous one in a single step. So the path holds one
     whole report even if the process is killed. A file system that cannot do that, such as HDFS, takes two renames: a
-    kill just between them leaves no folder until the next delivery. Delivering the same version again does nothing.
+    kill just between them leaves no folder until the next delivery. There, dashboards should read the table of
+    `register_table`, which has no such gap. Delivering the same version again does nothing.
     """
+    if table := _registered_table(store):
+        table.show(store.read(REPORT))
     home, mark = Folder(store.spark, store.path), f"_version-{store.version}"
     delivered = home.child(REPORT)
     if delivered.child(mark).exists():
@@ -62,7 +76,12 @@ def delivered_report(store: Store) -> DataFrame:
 
 def reports_set_aside(store: Store) -> list[str]:
     """The report folders that are no longer in use, for a retention job."""
-    return [f"{store.path}/{name}" for name in Folder(store.spark, store.path).names() if name.startswith(SET_ASIDE)]
+    aside = [f"{store.path}/{name}" for name in Folder(store.spark, store.path).names() if name.startswith(SET_ASIDE)]
+    return aside + (table.unused_copies() if (table := _registered_table(store)) else [])
+
+
+def _registered_table(store: Store) -> ReportTable | None:
+    return ReportTable(store, name) if (name := store.progress.get("report_table")) else None
 
 
 def publish_from_landing(

@@ -46,9 +46,11 @@ def test_a_query_takes_the_dates_and_writes_its_result(spark, tmp_path):
 
 def test_refresh_then_backfill(spark, tmp_path, run, capsys):
     assert run("refresh", "--run-day", "2022-11-03") == 0
+    assert main(["deliver", "--table", "backfilled_report", "--store", str(tmp_path / "store")]) == 0
     assert run("backfill", "--first-day", "2022-11-02", "--last-day", "2022-11-02", "--promote", "vk_posev") == 0
     report = Store(spark, tmp_path / "store").read(REPORT)
     assert_same_rows(report.selectExpr("day(date)", "source"), [(1, "vk_ads"), (2, "vk_posev")])
+    assert_same_rows(spark.table("backfilled_report"), report)
 
     assert main(["paths", REPORT, "--store", str(tmp_path / "store")]) == 0
     assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["date=2022-11-01", "date=2022-11-02"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,10 +11,12 @@ import duckdb
 import pytest
 
 from funnelworks import DEFAULT_CALENDAR, Funnel, Store
-from funnelworks.jobs.publish import REPORT, deliver_report, publish_report, reports_set_aside
+from funnelworks.jobs.publish import REPORT, deliver_report, publish_report, register_table, reports_set_aside
 from funnelworks.jobs.quarantine import QUARANTINE, record_rejected_rows
 from funnelworks.jobs.release import FEED_CHECKS, ReportHeld, check_feeds, release_report
+from funnelworks.jobs.report_table import COPY_PREFIX, ReportTable
 from funnelworks.sources.folders import Folder
+from funnelworks.sources.schemas import InputError
 from tests.building import write_tables
 from tests.comparing import assert_same_rows
 
@@ -65,6 +68,74 @@ def test_without_an_exchange_the_next_delivery_mends_a_kill_between_the_renames(
     assert on_the_dashboard(store, "day(date), cost") == [(2, 1)]
 
 
+@pytest.fixture
+def table_name(spark) -> Iterator[str]:
+    yield "shown_report"
+    spark.sql("DROP TABLE IF EXISTS shown_report")
+
+
+def in_the_table(spark, name: str) -> list[tuple]:
+    """The table as a dashboard's own session finds it."""
+    return sorted(spark.newSession().table(name).selectExpr("day(date)", "cost").collect())
+
+
+def test_the_table_holds_one_whole_report_at_every_step_even_without_an_exchange(
+    spark, tmp_path, table_name, monkeypatch
+):
+    store, seen = Store(spark, tmp_path / "it's a store"), []
+    commit_report(store, range(1, 3))
+    register_table(store, table_name)
+    deliver_report(store)
+
+    def watched(step):
+        def run(*arguments, **values):
+            seen.append(in_the_table(spark, table_name))
+            return step(*arguments, **values)
+
+        return run
+
+    commit_report(store, range(2, 5))
+    monkeypatch.setattr(Folder, "exchange", lambda *_: False)
+    monkeypatch.setattr(Folder, "rename", watched(Folder.rename))
+    monkeypatch.setattr(ReportTable, "_run", watched(ReportTable._run))
+    deliver_report(Store(spark, store.path))
+    old, new = [(1, 2), (2, 2)], [(2, 3), (3, 3), (4, 3)]
+    assert seen == [old, old, new, new, new]
+
+
+def test_a_stopped_switch_of_the_table_is_made_up_for_and_its_folder_listed(spark, tmp_path, table_name, monkeypatch):
+    def stop(_):
+        raise InterruptedError("stopped before the catalog was told")
+
+    store = Store(spark, tmp_path)
+    commit_report(store, range(1, 2))
+    register_table(store, table_name)
+    commit_report(store, range(0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "uri", stop)
+        deliver_report(store)
+    assert in_the_table(spark, table_name) == [(1, 1)]
+
+    for _ in range(2):
+        deliver_report(store)
+    unused = [path for path in reports_set_aside(store) if COPY_PREFIX in path]
+    assert in_the_table(spark, table_name) == [] and len(unused) == 2
+    assert not any(path in file for path in unused for file in spark.table(table_name).inputFiles())
+
+
+def test_the_table_of_another_store_is_not_taken_over(spark, tmp_path, table_name):
+    owner, other = Store(spark, tmp_path / "owner"), Store(spark, tmp_path / "other")
+    commit_report(owner, range(1, 2))
+    commit_report(other, range(2, 3))
+    register_table(owner, table_name)
+    with pytest.raises(InputError, match="does not belong"):
+        register_table(other, table_name)
+    with pytest.raises(InputError, match=f"as the table {table_name} already"):
+        register_table(owner, "second_name")
+    deliver_report(other)
+    assert in_the_table(spark, table_name) == [(1, 1)]
+
+
 @pytest.fixture
 def funnel_of(spark, tmp_path_factory):
     def of(run_day: int, **rows: list[tuple]) -> Funnel:

@@ -17,7 +17,7 @@ from functools import cache, reduce
 
 Role = IntEnum(
     "Role",
-    "WORD INSULT HARM TARGET OBJECT NEGATION REPORT SPEAKER ASIDE JOINER OPEN CLOSE PAUSE COLON STOP MATCH",
+    "WORD INSULT HARM TARGET OBJECT OWNER NEGATION REPORT SPEAKER ASIDE JOINER OPEN CLOSE PAUSE COLON STOP MATCH",
     start=0,
 )
 
@@ -34,14 +34,15 @@ VOCABULARY = {
         erschieße erschießen töte töten umbringen
         égorger frapper tue tuer
         apuñalar golpear matar mataré mato""",
-    Role.TARGET: "you your yourself  dir du  toi tu  eres ti tú usted ustedes",
+    Role.TARGET: "you yourself  dir du  toi tu  eres ti tú usted ustedes",
     # The targets that can stand before the verb whose victim they are, as in "te tuer".
     Role.OBJECT: "dich euch  t' te vous",
+    Role.OWNER: "your",
     Role.NEGATION: """
         aint arent cannot didnt doesnt dont isnt n't never no nobody not wasnt werent wouldnt
         kein keine keinen nicht nie niemals  aucun jamais n' ne pas  jamás nadie nunca""",
     Role.REPORT: """
-        called claimed quoted reported said says testified wrote
+        called claimed quoted reported said says tells testified told wrote
         behauptete nannte sagte schrieb  affirmé déclaré dit écrit  afirmó dijo escribió llamó""",
     Role.SPEAKER: "i we  ich wir  j' je nous  nosotros yo",
     # The words that turn a report into a mere reminder, as in "as you said".
@@ -62,6 +63,9 @@ THREAT_GAP, TARGET_GAP, NEGATION_GAP = 2, 4, 3
 # How many may stand between these and a verb of reporting that then reports nobody else's words.
 DISOWNING_GAPS = {Role.SPEAKER: 1, Role.ASIDE: 3}
 BREAKS = (Role.PAUSE, Role.COLON, Role.STOP)
+# A negation does not reach a new subject, as in "if you don't I will", nor a target that stands too far away to be the
+# object of its verb, as in "don't be late you idiot".
+NEGATION_CLOSERS = {**dict.fromkeys((*BREAKS, Role.CLOSE, Role.SPEAKER), 0), Role.TARGET: 2}
 # The subjects that begin a clause of the writer's own, by what indirect speech has just read.
 OWN_SUBJECTS = {"pause": (Role.SPEAKER, Role.TARGET), "verb and pause": (Role.SPEAKER,), "joiner": (Role.SPEAKER,)}
 
@@ -91,26 +95,35 @@ def _insult(state: None, role: Role) -> tuple[None, Role, Factors]:
     return (state, Role.MATCH, frozenset({"insult"})) if role == Role.INSULT else (state, role, NEUTRAL)
 
 
-def _threat(state: tuple | None, role: Role) -> tuple[tuple | None, Role, Factors]:
+def _threat(state: tuple, role: Role) -> tuple[tuple, Role, Factors]:
     """A verb of harm close before a target or close after an object, so "you can kill the process" is no threat.
 
-    The state is the role that is awaited, and for how long. An object is passed on as a target.
+    What someone owns is threatened only in a sentence of "I" or "we", so "this will kill your process" is none either.
+    The state is the role that is awaited, for how long, and whether the sentence has such a speaker. Objects and
+    owners are passed on as targets.
     """
-    awaited, gap = state or (None, 0)
-    written = Role.TARGET if role == Role.OBJECT else role
-    if written == awaited:
-        return None, Role.MATCH, frozenset({"threat"})
+    awaited, gap, has_speaker = state
+    has_speaker = role == Role.SPEAKER or (has_speaker and role != Role.STOP)
+    written = Role.TARGET if role in (Role.OBJECT, Role.OWNER) else role
+    if written == awaited and (has_speaker or role != Role.OWNER):
+        return (None, 0, has_speaker), Role.MATCH, frozenset({"threat"})
     if role in (Role.HARM, Role.OBJECT):
-        return (Role.TARGET if role == Role.HARM else Role.HARM, THREAT_GAP), written, NEUTRAL
-    return (awaited, gap - 1) if gap and role not in BREAKS else None, role, NEUTRAL
+        awaited, gap = Role.TARGET if role == Role.HARM else Role.HARM, THREAT_GAP
+    else:
+        awaited, gap = (awaited, gap - 1) if gap and role not in BREAKS else (None, 0)
+    return (awaited, gap, has_speaker), written, NEUTRAL
 
 
-def _scope(opener: Role, gap: int, factor: str, closers: tuple[Role, ...]) -> Transducer:
-    """Weighs a match that follows `opener` closely. The state is the number of words still in scope."""
+def _scope(opener: Role, gap: int, factor: str, closers: dict[Role, int]) -> Transducer:
+    """Weighs a match that follows `opener` closely. The state is the number of words still in scope.
+
+    Each of the `closers` ends the scope early, once so many words stand between it and the opener.
+    """
 
     def step(left: int, role: Role) -> tuple[int, Role, Factors]:
         factors = frozenset({factor}) if left and role == Role.MATCH else NEUTRAL
-        return gap + 1 if role == opener else 0 if role in closers else max(left - 1, 0), role, factors
+        closes = role in closers and gap + 1 - left >= closers[role]
+        return gap + 1 if role == opener else 0 if closes else max(left - 1, 0), role, factors
 
     return Transducer(0, step)
 
@@ -145,9 +158,9 @@ def _speech_after(speech: str, disowned: int, role: Role) -> str:
 
 CASCADE = (
     Transducer(None, _insult),
-    Transducer(None, _threat),
-    _scope(Role.TARGET, TARGET_GAP, "aimed", closers=(Role.STOP,)),
-    _scope(Role.NEGATION, NEGATION_GAP, "negated", closers=(*BREAKS, Role.CLOSE)),
+    Transducer((None, 0, False), _threat),
+    _scope(Role.TARGET, TARGET_GAP, "aimed", closers={Role.STOP: 0}),
+    _scope(Role.NEGATION, NEGATION_GAP, "negated", closers=NEGATION_CLOSERS),
     Transducer(("own", 0), _reported),
 )
 

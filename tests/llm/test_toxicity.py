@@ -60,6 +60,14 @@ LABELS = "doc_id long, toxic int"
         ("She said he was vain and stupid", [{"insult", "reported"}]),
         ("She said you are late and you are stupid", [{"insult", "aimed", "reported"}]),
         ("Sie sagte es sei spät und ich töte dich", [{"threat"}]),
+        ("He told me you are an idiot", [{"insult", "aimed", "reported"}]),
+        ("If you don't I'll kill you", [{"threat"}]),
+        ("Don't be late you idiot", [{"insult", "aimed"}]),
+        ("That doesn't make you stupid", [{"insult", "aimed", "negated"}]),
+        ("I am not going to kill you", [{"threat", "negated"}]),
+        ("This will kill your process", []),
+        ("I will kill your family", [{"threat"}]),
+        ("Your stupid plan", [{"insult", "aimed"}]),
     ],
 )
 def test_clauses_are_matched_in_their_context(text, expected):
@@ -83,13 +91,15 @@ def test_the_composed_machine_equals_running_the_transducers_one_after_another()
 
 def plain_score(text: str) -> float:
     """The score of a text whose quotations are in curly marks, by looking back from each match with patterns."""
-    letters = dict(zip(Role, "wIHTONRSAJ(),:.M"))
+    letters = dict(zip(Role, "wIHTOYNRSAJ(),:.M"))
     letter_of = {word: letters[role] for role, listed in VOCABULARY.items() for word in listed.split()}
     evidence = 0
     for paragraph in re.split(r"\n\s*\n", text.lower()):
         tokens = re.findall(r"n't|\w+?(?=n't)|\w+|\S", paragraph)
         tape = "".join((letter_of | {"“": "(", "”": ")"}).get(token, "w") for token in tokens)
-        tape = re.sub("H[^HO,:.]{0,2}?[TO]|O[^HO,:.]{0,2}H", lambda found: found[0][:-1] + "!", tape).replace("O", "T")
+        tape = re.sub("S[^.]*", lambda found: found[0].replace("Y", "T"), tape)
+        tape = re.sub("H[^HO,:.]{0,2}?[TO]|O[^HO,:.]{0,2}H", lambda found: found[0][:-1] + "!", tape)
+        tape = re.sub("[OY]", "T", tape)
         for match in re.finditer("[I!]", tape):
             before = tape[: match.start()]
             clause = max([0, *(found.end() for found in re.finditer("[.)]|[,J](?=S)|(?<!R),J*(?=T)", before))])
@@ -97,7 +107,7 @@ def plain_score(text: str) -> float:
             contexts = {
                 "insult" if match[0] == "I" else "threat": True,
                 "aimed": re.search("T[^.]{0,4}$", before),
-                "negated": re.search("N[^,:.)]{0,3}$", before),
+                "negated": re.search("N[^,:.)S]{0,2}[^,:.)ST]?$", before),
                 "reported": re.search(r"\([^)]*$", before)
                 or any(not re.search("(S[^,:.]?|A[^,:.]{0,3})$", lead) for lead in verbs),
             }
@@ -109,7 +119,7 @@ def plain_score(text: str) -> float:
 
 def test_scores_equal_reading_each_text_with_plain_patterns(spark):
     draw = random.Random(0)
-    bits = [*"so it is idiot Moron kill you te not isn't said I as and , but : . !".split(), "\nso"]
+    bits = [*"so it is idiot Moron kill you your te not isn't said I as and , but : . !".split(), "\nso"]
 
     def stretch() -> str:
         return " ".join(draw.choices(bits, k=draw.randrange(1, 12)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from funnelworks.llm.arrays import list_sums
-from funnelworks.llm.grammar import QUOTATION_MARKS, VOCABULARY, Role, clause_machine
+from funnelworks.llm.grammar import ABBREVIATIONS, AFFIRMING, QUOTATION_MARKS, VOCABULARY, Role, clause_machine
 from funnelworks.llm.texts import LETTER, OTHER, SPACE, UNICODE, bytes_of, is_first_byte, pieces, run_starts
 
 # A stem that ends in this sign matches a whole word only.
@@ -104,6 +104,9 @@ class Clauses:
         is_border = np.zeros(len(roles) + 1, bool)
         is_border[1:-1] = (roles[1:] == LINE_END) & (roles[:-1] == LINE_END)
         is_border[tokens.offsets] = True
+        roles[_word_pairs(tokens, AFFIRMING, roles, is_border)[0]] = Role.AFFIRMATION
+        roles[_word_pairs(tokens, ABBREVIATIONS, roles, is_border)[1]] = Role.WORD
+
         cues = np.flatnonzero((roles == Role.INSULT.value) | (roles == Role.HARM.value))
         is_sign, found = ~pc.utf8_is_alnum(tokens.distinct).to_numpy(zero_copy_only=False), []
         for start, end in zip(*_spans_around(cues, is_border)[:2]):
@@ -119,6 +122,23 @@ class Clauses:
         return cls(tokens.owners(starts), starts, ends, matches)
 
 
+def _word_pairs(
+    tokens: Tokens, followers: Mapping[str, str], roles: np.ndarray, is_border: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both places wherever a word stands right before one of its `followers`, or only a line end lies between."""
+    pairs = [(first, second) for first, seconds in followers.items() for second in seconds.split()]
+    words, pair_numbers = np.unique(pairs, return_inverse=True)
+    is_pair = np.zeros((len(words), len(words)), bool)
+    is_pair[tuple(pair_numbers.reshape(-1, 2).T)] = True
+
+    numbers = pc.index_in(tokens.distinct, pa.array(words.tolist(), tokens.distinct.type)).fill_null(-1).to_numpy()
+    places = np.flatnonzero((numbers >= 0)[tokens.uses])
+    found, firsts, seconds = numbers[tokens.uses[places]], places[:-1], places[1:]
+    is_next = (seconds == firsts + 1 + (roles[firsts + 1] == LINE_END)) & ~is_border[firsts + 1] & ~is_border[seconds]
+    together = is_next & is_pair[found[:-1], found[1:]]
+    return firsts[together], seconds[together]
+
+
 def _spans_around(places: np.ndarray, is_border: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and ends of the spans that hold any of the places, and which of these spans each place is in."""
     borders = np.flatnonzero(is_border)

@@ -17,7 +17,8 @@ from functools import cache, reduce
 
 Role = IntEnum(
     "Role",
-    "WORD INSULT HARM TARGET OBJECT OWNER NEGATION REPORT SPEAKER ASIDE JOINER OPEN CLOSE PAUSE COLON STOP MATCH",
+    "WORD INSULT HARM TARGET OBJECT OWNER NEGATION AFFIRMATION REPORT SPEAKER ASIDE JOINER"
+    " OPEN CLOSE PAUSE COLON STOP MATCH",
     start=0,
 )
 
@@ -52,6 +53,18 @@ VOCABULARY = {
     Role.COLON: ":",
     Role.STOP: ". ! ? ; …",
 }
+# The words after which a negation affirms, as in "not only stupid", "no you are" and "aren't you".
+AFFIRMING = {
+    **dict.fromkeys(("aint", "arent", "didnt", "dont", "werent"), "you"),
+    "n't": "only you",
+    "no": "doubt wonder you  solo sólo",
+    "not": "just merely only",
+    "kein": "wunder",
+    "nicht": "nur",
+    "pas": "seulement",
+}
+# The titles whose point ends no sentence.
+ABBREVIATIONS = dict.fromkeys("dr mr mrs ms prof  fr hr  mlle mme  sr sra srta".split(), ".")
 # The quotation marks that pair with each other. Their neighbours tell which of them open and which close.
 QUOTATION_MARKS = ('"“”„«»', "'‘‚‹›")
 
@@ -65,7 +78,7 @@ DISOWNING_GAPS = {Role.SPEAKER: 1, Role.ASIDE: 3}
 BREAKS = (Role.PAUSE, Role.COLON, Role.STOP)
 # A negation does not reach a new subject, as in "if you don't I will", nor a target that stands too far away to be the
 # object of its verb, as in "don't be late you idiot".
-NEGATION_CLOSERS = {**dict.fromkeys((*BREAKS, Role.CLOSE, Role.SPEAKER), 0), Role.TARGET: 2}
+NEGATION_CLOSERS = {**dict.fromkeys((*BREAKS, Role.CLOSE, Role.SPEAKER, Role.AFFIRMATION), 0), Role.TARGET: 2}
 # The subjects that begin a clause of the writer's own, by what indirect speech has just read.
 OWN_SUBJECTS = {"pause": (Role.SPEAKER, Role.TARGET), "verb and pause": (Role.SPEAKER,), "joiner": (Role.SPEAKER,)}
 
@@ -114,18 +127,24 @@ def _threat(state: tuple, role: Role) -> tuple[tuple, Role, Factors]:
     return (awaited, gap, has_speaker), written, NEUTRAL
 
 
-def _scope(opener: Role, gap: int, factor: str, closers: dict[Role, int]) -> Transducer:
-    """Weighs a match that follows `opener` closely. The state is the number of words still in scope.
+def _aimed(left: int, role: Role) -> tuple[int, Role, Factors]:
+    """Weighs a match that follows a target closely in its sentence. The state is the number of words still in scope."""
+    factors = frozenset({"aimed"}) if left and role == Role.MATCH else NEUTRAL
+    return {Role.TARGET: TARGET_GAP + 1, Role.STOP: 0}.get(role, max(left - 1, 0)), role, factors
 
-    Each of the `closers` ends the scope early, once so many words stand between it and the opener.
-    """
 
-    def step(left: int, role: Role) -> tuple[int, Role, Factors]:
-        factors = frozenset({factor}) if left and role == Role.MATCH else NEUTRAL
-        closes = role in closers and gap + 1 - left >= closers[role]
-        return gap + 1 if role == opener else 0 if closes else max(left - 1, 0), role, factors
+def _negated(left: int, role: Role) -> tuple[int, Role, Factors]:
+    """Weighs a match that follows a negation closely. The state is the number of words still in scope.
 
-    return Transducer(0, step)
+    A verb of harm in scope carries the negation on to its victim, as in "never ever try to hurt you". Each of the
+    NEGATION_CLOSERS ends the scope early, once so many words stand before it.
+    """
+    factors = frozenset({"negated"}) if left and role == Role.MATCH else NEUTRAL
+    if role == Role.NEGATION:
+        return NEGATION_GAP + 1, role, factors
+    if not left or (role in NEGATION_CLOSERS and NEGATION_GAP + 1 - left >= NEGATION_CLOSERS[role]):
+        return 0, role, factors
+    return THREAT_GAP + 1 if role == Role.HARM else left - 1, role, factors
 
 
 def _reported(state: tuple[str, int], role: Role) -> tuple[tuple[str, int], Role, Factors]:
@@ -159,8 +178,8 @@ def _speech_after(speech: str, disowned: int, role: Role) -> str:
 CASCADE = (
     Transducer(None, _insult),
     Transducer((None, 0, False), _threat),
-    _scope(Role.TARGET, TARGET_GAP, "aimed", closers={Role.STOP: 0}),
-    _scope(Role.NEGATION, NEGATION_GAP, "negated", closers=NEGATION_CLOSERS),
+    Transducer(0, _aimed),
+    Transducer(0, _negated),
     Transducer(("own", 0), _reported),
 )
 

@@ -68,6 +68,17 @@ LABELS = "doc_id long, toxic int"
         ("This will kill your process", []),
         ("I will kill your family", [{"threat"}]),
         ("Your stupid plan", [{"insult", "aimed"}]),
+        ("No you are an idiot", [{"insult", "aimed"}]),
+        ("Aren't you an idiot?", [{"insult", "aimed"}]),
+        ("No eres un idiota", [{"insult", "aimed", "negated"}]),
+        ("He is not\nonly stupid", [{"insult"}]),
+        ("He is not the only idiot", [{"insult", "negated"}]),
+        ("Il n'est pas seulement crétin", [{"insult"}]),
+        ("I would never ever try to hurt you", [{"threat", "negated"}]),
+        ("I am not going to kill any of you", [{"threat", "negated"}]),
+        ("Do not come here again or they kill you", [{"threat"}]),
+        ("She said Mr. Brown is an idiot", [{"insult", "reported"}]),
+        ("She said hello. Brown is an idiot", [{"insult"}]),
     ],
 )
 def test_clauses_are_matched_in_their_context(text, expected):
@@ -75,6 +86,12 @@ def test_clauses_are_matched_in_their_context(text, expected):
     assert +Counter(dict(zip(clause_machine().patterns, counts))) == Counter(map(frozenset, expected))
 
 
+def test_a_pair_of_words_never_spans_two_texts():
+    texts = ["She said so, Dr", ". Idiot", "not", "only", "not\n", "only an idiot", "", "no"]
+    clauses = Clauses.of(Tokens.of(pa.array(texts)), ())
+    assert clauses.owners.tolist() == [1, 5] and (clauses.ends - clauses.starts).tolist() == [1, 3]
+
+
 def test_the_composed_machine_equals_running_the_transducers_one_after_another():
     draw, machine = random.Random(0), clause_machine()
     for _ in range(2000):
@@ -91,12 +108,13 @@ def test_the_composed_machine_equals_running_the_transducers_one_after_another()
 
 def plain_score(text: str) -> float:
     """The score of a text whose quotations are in curly marks, by looking back from each match with patterns."""
-    letters = dict(zip(Role, "wIHTOYNRSAJ(),:.M"))
+    letters = dict(zip(Role, "wIHTOYN+RSAJ(),:.M"))
     letter_of = {word: letters[role] for role, listed in VOCABULARY.items() for word in listed.split()}
-    evidence = 0
+    evidence, word, far_word = 0, "[^,:.)S+]", "[^,:.)S+T]"
     for paragraph in re.split(r"\n\s*\n", text.lower()):
         tokens = re.findall(r"n't|\w+?(?=n't)|\w+|\S", paragraph)
-        tape = "".join((letter_of | {"“": "(", "”": ")"}).get(token, "w") for token in tokens)
+        spaced = re.sub(r"n't(?= you\b)|(not|n't)(?= only\b)", "+", " ".join(tokens)).replace("mr .", "mr point")
+        tape = "".join((letter_of | {"“": "(", "”": ")", "+": "+"}).get(token, "w") for token in spaced.split())
         tape = re.sub("S[^.]*", lambda found: found[0].replace("Y", "T"), tape)
         tape = re.sub("H[^HO,:.]{0,2}?[TO]|O[^HO,:.]{0,2}H", lambda found: found[0][:-1] + "!", tape)
         tape = re.sub("[OY]", "T", tape)
@@ -107,7 +125,7 @@ def plain_score(text: str) -> float:
             contexts = {
                 "insult" if match[0] == "I" else "threat": True,
                 "aimed": re.search("T[^.]{0,4}$", before),
-                "negated": re.search("N[^,:.)S]{0,2}[^,:.)ST]?$", before),
+                "negated": re.search(f"N{word}{{0,2}}{far_word}?(H{word}?{far_word}?)*$", before),
                 "reported": re.search(r"\([^)]*$", before)
                 or any(not re.search("(S[^,:.]?|A[^,:.]{0,3})$", lead) for lead in verbs),
             }
@@ -119,7 +137,7 @@ def plain_score(text: str) -> float:
 
 def test_scores_equal_reading_each_text_with_plain_patterns(spark):
     draw = random.Random(0)
-    bits = [*"so it is idiot Moron kill you your te not isn't said I as and , but : . !".split(), "\nso"]
+    bits = [*"so it is idiot Moron kill you your te not isn't only Mr said I as and , but : . !".split(), "\nso"]
 
     def stretch() -> str:
         return " ".join(draw.choices(bits, k=draw.randrange(1, 12)))

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import list_array
-from funnelworks.llm.phrases import parse
+from funnelworks.llm.phrases import PIECE_BYTES, parse_in_pieces
 from funnelworks.llm.rows import texts_of
 from funnelworks.llm.workers import Batches, map_batches, text_slices, valid_text
 from funnelworks.shipping import ship_library
 
-# Parsing passes over its arrays many times, so it takes as much text as keeps them in the processor's cache.
-SLICE_BYTES = 1 << 17
+# The tickets of a long text are thinned out after this many stretches of its phrases.
+STRETCHES_HELD = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Fingerprinter:
         def of_rows(rows: pa.Array) -> pa.Array:
             encoded = rows.flatten().dictionary_encode()
             distinct = encoded.dictionary
-            found = pa.concat_arrays([self._of(distinct[part]) for part in text_slices(distinct, SLICE_BYTES)])
+            found = pa.concat_arrays([self._of(distinct[part]) for part in text_slices(distinct, PIECE_BYTES)])
             return list_array(found.take(encoded.indices), np.arange(len(rows) + 1) * count)
 
         return F.arrow_udf(of_rows, "array<string>")(F.array(*map(valid_text, texts)))
@@ -74,18 +74,27 @@ class Fingerprinter:
 
     def _of(self, texts: pa.Array) -> pa.Array:
         wholes, drawn = np.zeros(len(texts), np.uint64), [np.empty(0, np.int64)]
-        for level in parse(texts):
+        for _, _, level in parse_in_pieces(texts):
             wholes[level.texts] = level.names[level.offsets[:-1]]
             weights = np.minimum(level.lengths, self.full_weight_chars) ** 2
             # As a float, a ticket is equally precise however small it is, and its bits still sort as it does.
             tickets = ((level.names >> 11).view(np.int64) / weights).astype(np.float32).view(np.int32)
             drawn.append(level.owners() << 32 | tickets)
-        drawn = np.sort(np.concatenate(drawn))
-        drawn = drawn[np.diff(drawn, prepend=-1) > 0]
+            if len(drawn) > STRETCHES_HELD:
+                drawn = [self._smallest(drawn)]
+        drawn = self._smallest(drawn)
         bounds = np.searchsorted(drawn, np.arange(len(texts) + 1) << 32).tolist()
-        samples = (drawn[first:end][: self.tickets].astype(">u4").tobytes() for first, end in pairwise(bounds))
+        samples = (drawn[first:end].astype(">u4").tobytes() for first, end in pairwise(bounds))
         return pa.array([f"{whole:016x}:{sample.hex(' ', 4)}" for whole, sample in zip(wholes.tolist(), samples)])
 
+    def _smallest(self, drawn: list[np.ndarray]) -> np.ndarray:
+        """Each text's smallest distinct tickets, in order. The upper half of a value is its text's number."""
+        ordered = np.sort(np.concatenate(drawn))
+        distinct = ordered[np.diff(ordered, prepend=-1) > 0]
+        is_kept, owners = np.ones(len(distinct), bool), distinct >> 32
+        is_kept[self.tickets :] = owners[self.tickets :] != owners[: -self.tickets]
+        return distinct[is_kept]
+
 
 def list_phrases(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """Each phrase of at least `min_chars` code points: `doc_id`, `level` from 1, `start` from 0, `n_chars` and `name`.
@@ -96,14 +105,14 @@ def list_phrases(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 
     def phrases(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in text_slices(batch["text"], SLICE_BYTES):
-                for number, level in enumerate(parse(batch["text"][rows]), 1):
+            for rows in text_slices(batch["text"], PIECE_BYTES):
+                for number, before, level in parse_in_pieces(batch["text"][rows]):
                     long = np.flatnonzero(level.lengths >= min_chars)
                     yield pa.record_batch(
                         {
                             "doc_id": batch["doc_id"][rows].take(level.owners()[long]),
                             "level": np.full(len(long), number, np.int32),
-                            "start": level.starts()[long],
+                            "start": before + level.starts()[long],
                             "n_chars": level.lengths[long].astype(np.int64),
                             "name": level.names[long].view(np.int64),
                         }

@@ -4,12 +4,16 @@ See Mehlhorn, Sundar and Uhrig, "Maintaining dynamic sequences under equality te
 A text starts as one name per character. Each level folds runs of equal names into one, tosses deterministic coins
 (Cole and Vishkin, 1986) to cut the rest into phrases of a few names, and names each phrase by hashing them, until one
 name is left. A cut depends only on the five names before it and the two after it, never on its offset. So two texts
-parse a passage that they share alike, but for a few phrases per level at its ends.
+parse a passage that they share alike, but for a few phrases per level at its ends. For the same reason, a text of
+any length can be parsed piece by piece, each level remembering only its last few names.
 """
 
 from __future__ import annotations
 
+import codecs
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,8 @@ from funnelworks.llm.texts import bytes_of, run_starts
 TOSSES = 4
 # With six labels, peaks lie at most ten names apart, and a text's first and last phrase take one more each.
 PLACE_FACTORS = mix(np.arange(1, 14, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+# Parsing passes over its arrays many times, so it takes as much text as keeps them in the processor's cache.
+PIECE_BYTES = 1 << 17
 
 
 class Level(NamedTuple):
@@ -41,35 +47,108 @@ class Level(NamedTuple):
         before = offsets_of(self.lengths)
         return before[:-1] - np.repeat(before[self.offsets[:-1]], np.diff(self.offsets))
 
-    def with_more_than(self, count: int) -> Level:
-        """Only the texts that have more than `count` phrases."""
+    def with_more_than(self, phrases: int) -> Level:
+        """Only the texts that have more than so many `phrases`."""
         counts = np.diff(self.offsets)
-        if (is_kept := counts > count).all():
+        if (is_kept := counts > phrases).all():
             return self
         rows = np.repeat(is_kept, counts)
         return Level(self.names[rows], self.lengths[rows], self.texts[is_kept], offsets_of(counts[is_kept]))
 
 
+class Stretch(NamedTuple):
+    """Some `phrases` of the level with this `number`, from 1, and the characters of their text `before` them."""
+
+    number: int
+    before: int
+    phrases: Level
+
+
 def parse(texts: pa.Array) -> Iterator[Level]:
     """Each level above the characters. A text's last level has one phrase, and an empty text is in none."""
-    characters = np.frombuffer(bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    names, offsets = mix(characters + GOLDEN), offsets_of(pc.utf8_length(texts).to_numpy())
+    names = _character_names(bytes_of(texts)[0].tobytes().decode())
+    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
     level = Level(names, np.ones(len(names), np.int32), np.arange(len(texts)), offsets).with_more_than(0)
     while len(level.texts):
-        level = _phrases(_without_runs(level))
+        level = _without_runs(level)
+        level = _phrases(level, _cuts(level))
         yield level
         level = level.with_more_than(1)
 
 
+def parse_in_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Stretch]:
+    """The phrases of `parse`, in working memory that does not grow with a text. A text's last stretch is its whole."""
+    is_long = pc.greater(pc.binary_length(texts), piece_bytes)
+    for number, level in enumerate(parse(pc.if_else(is_long, pa.scalar("", texts.type), texts)), 1):
+        yield Stretch(number, 0, level)
+    for text in pc.indices_nonzero(is_long).to_pylist():
+        data, levels = bytes_of(texts[text : text + 1])[0], defaultdict(_OpenLevel)
+        pieces = (data[first : first + piece_bytes].tobytes() for first in range(0, len(data), piece_bytes))
+        for piece in chain(codecs.iterdecode(pieces, "utf-8"), [""]):
+            phrases = _of_one_text(_character_names(piece), np.ones(len(piece), np.int32), text)
+            for number in count(1):
+                before, phrases = levels[number].settled_chars, levels[number].extend(phrases, is_end=not piece)
+                if len(phrases.names):
+                    yield Stretch(number, before, phrases)
+                if not len(phrases.names) or (not piece and not before and len(phrases.names) == 1):
+                    break
+
+
+class _OpenLevel:
+    """A level of one text that is still being read. It holds back its last run and its last phrase, which may grow."""
+
+    def __init__(self) -> None:
+        self.settled_chars = 0
+        self._run = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int64)
+        # The last phrase, after the `_context` of settled names that its cut depends on.
+        self._held, self._context = self._run[:2], 0
+
+    def extend(self, below: Level, is_end: bool) -> Level:
+        """The phrases that are settled once the next phrases of the level `below` are known."""
+        names, lengths = map(np.append, self._held, self._finished_runs(below, is_end))
+        level = _of_one_text(names, lengths, below.texts[0])
+        if not len(names):
+            return level
+        cuts = _cuts(level)[: None if is_end else -1]
+        cuts = cuts[cuts >= self._context]
+        self._context = min(cuts[-1], TOSSES + 1)
+        self._held = names[cuts[-1] - self._context :].copy(), lengths[cuts[-1] - self._context :].copy()
+
+        settled = _of_one_text(names[cuts[0] : cuts[-1]], lengths[cuts[0] : cuts[-1]], below.texts[0])
+        self.settled_chars += int(settled.lengths.sum())
+        return _phrases(settled, cuts - cuts[0])
+
+    def _finished_runs(self, below: Level, is_end: bool) -> tuple[np.ndarray, np.ndarray]:
+        added = below.names, below.lengths, np.ones(len(below.names), np.int64)
+        names, lengths, counts = map(np.append, self._run, added)
+        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        names, counts = names[starts], np.add.reduceat(counts, starts)
+        lengths, end = np.add.reduceat(lengths, starts, dtype=np.int32), len(starts) - (not is_end)
+        self._run = names[end:].copy(), lengths[end:].copy(), counts[end:].copy()
+        return _run_names(names[:end], counts[:end]), lengths[:end]
+
+
+def _of_one_text(names: np.ndarray, lengths: np.ndarray, text: int) -> Level:
+    return Level(names, lengths, np.array([text]), np.array([0, len(names)]))
+
+
+def _character_names(text: str) -> np.ndarray:
+    return mix(np.frombuffer(text.encode("utf-32-le"), np.uint32) + GOLDEN)
+
+
 def _without_runs(level: Level) -> Level:
     cuts = np.flatnonzero(run_starts(level.names, level.offsets))
-    names, counts = level.names[cuts[:-1]], np.diff(cuts)
+    return _joined(level, cuts, _run_names(level.names[cuts[:-1]], np.diff(cuts)))
+
+
+def _run_names(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Renames, in place, the names that stand for several equal ones."""
     runs = np.flatnonzero(counts > 1)
     names[runs] = mix(names[runs] + counts[runs].view(np.uint64) * GOLDEN)
-    return _joined(level, cuts, names)
+    return names
 
 
-def _phrases(level: Level) -> Level:
+def _cuts(level: Level) -> np.ndarray:
     """Cuts before every peak of the labels, unless that would leave a single name at either end of the text."""
     firsts, labels = level.offsets[:-1], level.names
     for _ in range(TOSSES):
@@ -78,9 +157,11 @@ def _phrases(level: Level) -> Level:
     is_cut[1:-2] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
     is_cut[firsts + 1] = is_cut[level.offsets[1:] - 1] = False
     is_cut[level.offsets] = True
+    return np.flatnonzero(is_cut)
+
 
-    cuts = np.flatnonzero(is_cut)
-    places = np.arange(len(labels)) - np.repeat(cuts[:-1], np.diff(cuts))
+def _phrases(level: Level, cuts: np.ndarray) -> Level:
+    places = np.arange(len(level.names)) - np.repeat(cuts[:-1], np.diff(cuts))
     sums = np.cumulative_sum(level.names * PLACE_FACTORS[places], include_initial=True)
     return _joined(level, cuts, mix(np.diff(sums[cuts])))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -9,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from funnelworks.llm import fingerprints
 from funnelworks.llm.arrays import GOLDEN, mix
 from funnelworks.llm.fingerprints import Fingerprinter, list_phrases
-from funnelworks.llm.phrases import PLACE_FACTORS, parse
+from funnelworks.llm.phrases import PLACE_FACTORS, parse, parse_in_pieces
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, awkward_texts, documents, edited, odd_documents, prose
 
 
@@ -54,6 +56,36 @@ def test_phrases_equal_parsing_each_text_alone(spark):
     assert Counter((*row[:4], row.name % 2**64) for row in found) == expected
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 100])
+def test_a_text_read_in_pieces_has_the_phrases_of_the_whole(piece_bytes):
+    def listed(stretches) -> list[tuple]:
+        return sorted(
+            (number, *phrase)
+            for number, before, level in stretches
+            for phrase in zip(level.owners(), before + level.starts(), level.lengths, level.names)
+        )
+
+    texts = pa.array([*awkward_texts(150), prose(300, 1), "a" * 500, "ab" * 300 + "c" + "ab" * 7, "😀é" * 99, "", "x"])
+    at_once = ((number, 0, level) for number, level in enumerate(parse(texts), 1))
+    assert listed(parse_in_pieces(texts, piece_bytes)) == listed(at_once)
+
+
+def test_a_longer_text_takes_no_more_working_memory(monkeypatch):
+    def measured(text: str) -> tuple[pa.Array, int]:
+        texts = pa.array(["before", text, "after"])
+        tracemalloc.start()
+        try:
+            return Fingerprinter()._of(texts), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    found, peak = measured(LONG_TEXT)
+    assert measured(LONG_TEXT * 10)[1] < 1.2 * peak
+    monkeypatch.setattr(fingerprints, "parse_in_pieces", lambda texts: parse_in_pieces(texts, 2 * len(LONG_TEXT)))
+    at_once, peak_at_once = measured(LONG_TEXT)
+    assert found == at_once and peak < peak_at_once / 3
+
+
 def test_a_passage_keeps_all_but_a_few_phrases_per_level_wherever_it_stands():
     passage = prose(2000, 1)
     alone = list(parse(pa.array([passage])))

@@ -75,6 +75,15 @@ def manifest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(built.root)
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the manifest of a corpus that the documents have joined, without reading the others, and print its root."""
+    added = queries.read_table(spark, options.data, "documents")
+    removed = spark.read.parquet(options.removed) if options.removed else None
+    newer = Manifest.read(spark, options.manifest).updated(added, removed)
+    newer.write(options.out)
+    print(newer.root)
+
+
 def verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write for each document whether a stored manifest proves it to be under a root that you trust."""
     docs = queries.read_table(spark, options.data, "documents")
@@ -120,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     add(decompress)
     add(manifest)
     add(changes).add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
+    command = add(update)
+    command.add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
+    command.add_argument("--removed", help="Parquet table with the doc_id of the documents that go or are replaced")
     command = add(verify)
     command.add_argument("--manifest", required=True, help="the folder that the command manifest wrote")
     command.add_argument("--root", required=True, help="the root that it printed")

@@ -98,7 +98,24 @@ class Manifest:
         """
         if not 2 <= arity <= BLOCK_NODES:
             raise ValueError(f"arity must be from 2 to {BLOCK_NODES}")
-        hashed = pick(docs, **FIELDS, **carried).select("doc_id", "source", leaf_digest().alias("leaf"), *carried)
+        return cls._over(_hashed(docs, **carried), arity)
+
+    def updated(self, added: DataFrame | None = None, removed: DataFrame | None = None) -> Manifest:
+        """What `build` would give once the rows with a `doc_id` in `removed` are gone and the rows `added` have come.
+
+        Only the added texts are read, as all other leaves are known. To replace a document, name it in both. A null id
+        removes the rows without one, and an unknown id removes nothing. Added rows need the carried columns too.
+        """
+        hashed = self.leaves.drop("position", "tree", "size", "index")
+        if removed is not None:
+            ids = pick(removed, doc_id="long").distinct().withColumn("position", F.lit(0))
+            hashed = salted_join(hashed, ids, ["doc_id"], null_safe=True).where("position IS NULL").drop("position")
+        if added is not None:
+            hashed = hashed.unionByName(_hashed(added, **dict(hashed.drop("doc_id", "source", "leaf").dtypes)))
+        return self._over(hashed, self.arity)
+
+    @classmethod
+    def _over(cls, hashed: DataFrame, arity: int) -> Manifest:
         leaves, trees = _placed(hashed)
         sources, largest = trees.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
 
@@ -191,6 +208,10 @@ class Manifest:
         return self.nodes.where(f"tree = {TOP} AND level = 0").selectExpr("index AS tree", "digest")
 
 
+def _hashed(docs: DataFrame, **carried: str) -> DataFrame:
+    return pick(docs, **FIELDS, **carried).select("doc_id", "source", leaf_digest().alias("leaf"), *carried)
+
+
 def _placed(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaves with their places, and a row per tree."""
     # The serial number lets the sort split a crowd of identical rows.

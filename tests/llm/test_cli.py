@@ -76,3 +76,12 @@ def test_manifest_verify_and_changes(spark, tmp_path, run, capsys):
     main(["changes", "--manifest", stored, "--data", delivery, "--out", f"{delivery}/changes"])
     found = spark.read.parquet(f"{delivery}/changes").drop("source")
     assert dict(found.collect()) == {0: "changed", 1: "added", **dict.fromkeys(range(2, 6), "removed")}
+
+
+def test_update(spark, tmp_path, run, capsys):
+    stored, root = run("manifest"), capsys.readouterr().out.strip()
+    command = ["update", "--manifest", stored, "--data", str(tmp_path), "--out"]
+    main([*command, f"{tmp_path}/replaced", "--removed", f"{tmp_path}/documents.parquet"])
+    assert capsys.readouterr().out.strip() == root
+    main([*command, f"{tmp_path}/doubled"])
+    assert spark.read.parquet(f"{tmp_path}/doubled/leaves").count() == 2 * len(ROWS)

@@ -101,12 +101,15 @@ class ProductQuantizer:
         return rows.select("vec_id", *carried, "embedding.*")
 
     def decode(self, code: Column | str) -> Column:
-        """The vector that a code stands for; null for a null code."""
+        """The vector that a code stands for; null for a null code. A code that these codebooks cannot give fails."""
         ship_library(SparkSession.active())
-        parts, _, width = self.codebooks.shape
+        parts, entries, width = self.codebooks.shape
 
         def vector_of(codes: pa.Array) -> pa.Array:
-            indexes = bytes_of(codes.drop_null())[0].reshape(-1, parts)
+            data, offsets = bytes_of(codes.drop_null())
+            if (np.diff(offsets) != parts).any() or (data >= entries).any():
+                raise ValueError(f"a code must have {parts} bytes, each below {entries}")
+            indexes = data.reshape(-1, parts)
             values = self.codebooks[np.arange(parts), indexes].ravel() / self.scale
             is_given = codes.is_valid().to_numpy(zero_copy_only=False)
             vectors = list_array(values, np.arange(len(indexes) + 1) * parts * width)

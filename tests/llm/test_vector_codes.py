@@ -10,6 +10,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from funnelworks.llm import queries
 from funnelworks.llm.orchard import Orchard
@@ -105,6 +106,14 @@ def test_stored_codes_come_back_as_vectors_that_are_off_by_just_their_error(spar
     assert bag(ProductQuantizer.read(spark, str(tmp_path)).encode(rows)) == bag(quantizer.encode(rows))
 
 
+@pytest.mark.parametrize("codes", [["00", "000100"], ["0002"]], ids=["other parts", "other entries"])
+def test_codes_of_other_codebooks_are_refused(spark, codes):
+    quantizer = ProductQuantizer(np.zeros((2, 2, 1), np.int64), scale=1)
+    rows = documents(spark, [(code,) for code in codes], "code string").selectExpr("unhex(code) AS code").coalesce(1)
+    with pytest.raises(PythonException, match="must have 2 bytes, each below 2"):
+        rows.select(quantizer.decode("code")).collect()
+
+
 def test_huge_components_do_not_overflow(spark):
     rows = documents(spark, [(1, [1e300, -1e300]), (2, [-1e30, 1e30]), (3, [-1e300, 1e300])], EMBEDDINGS)
     errors = dict(ProductQuantizer.fit(rows, parts=1, entries=1, rounds=0).encode(rows).drop("code").collect())

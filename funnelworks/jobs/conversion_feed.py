@@ -1,8 +1,11 @@
 """Tell each ad platform the orders that it brought, and afterwards only what has changed about them.
 
 A run writes its changes to `<folder>/feed/run_day=.../source=...`, plain Parquet that an uploader can pick up. What
-the platforms have been told follows from these folders alone, so no other state can fall out of step with them. A
-run's folder gets its name in one rename, once it is whole, and is never touched again.
+the platforms have been told follows from these folders alone, so no other state can fall out of step with them.
+
+A run is written as a draft, and counts from the moment that one small file seals it. The draft is then renamed to
+the run's folder, which gets the file `_READY` and is never touched again. On an object store a rename is a copy that
+can stop halfway. So an uploader waits for `_READY`, and every run first completes the move of the last sealed draft.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ CONVERSION_KEY = ("source", "id")
 REPORTED = {"date": "date", "status": "int", "total": "decimal(18,4)", "comission": COMMISSION}
 FEED_COLUMNS = {"run_day": "date", "source": "string", "id": "string", "action": "string", **REPORTED}
 RUN_PREFIX = "run_day="
+SEAL_SUFFIX, READY_FILE = ".sealed", "_READY"
 
 
 def paid_conversions(funnel: Funnel) -> DataFrame:
@@ -52,8 +56,8 @@ class ConversionFeed:
     """The feed under `folder`, which need not exist yet. One job writes to it at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._home = spark, Folder(spark, folder)
-        self._feed = self._home.child("feed")
+        self._spark = spark
+        self._feed, self._drafts = (Folder(spark, folder).child(name) for name in ("feed", "drafts"))
         self._feed.make()
 
     def run_days(self) -> list[date]:
@@ -74,20 +78,32 @@ class ConversionFeed:
     def export(self, funnel: Funnel) -> None:
         """Export what has changed up to the funnel's run day.
 
-        A finished run day is skipped, even if rows have come since: the next run takes them along. A stopped run has
-        exported nothing, and is simply started again. A day that later runs have passed is refused.
+        A finished run day is skipped, even if rows have come since: the next run takes them along. A stopped run is
+        simply started again, or left to the next one. A day that later runs have passed is refused.
         """
+        self._hand_over()
         run_day, finished = funnel.calendar.run_day, self.run_days()
         if run_day in finished:
             log.info("the run of %s has been exported already", run_day)
             return
         if finished and run_day < finished[-1]:
             raise InputError(f"the feed has reached {finished[-1]}, so it cannot take a run of {run_day}")
-        draft = self._home.child(f"unfinished-{uuid.uuid4().hex[:8]}")
+        draft = f"{run_day}-{uuid.uuid4().hex[:8]}"
         with short_lived_scratch():
             changes = feed_rows(self.standing(), paid_conversions(funnel.afresh()))
-            cluster_for_write(changes, "source").write.parquet(draft.path, partitionBy="source")
-        draft.rename(f"feed/{RUN_PREFIX}{run_day}")
+            cluster_for_write(changes, "source").write.parquet(self._drafts.child(draft).path, partitionBy="source")
+        self._drafts.publish_text(f"{run_day}{SEAL_SUFFIX}", draft)
+        self._hand_over()
+
+    def _hand_over(self) -> None:
+        """Bring the last sealed draft into the feed, from wherever an earlier attempt has left it."""
+        if seal := self._drafts.last_name(f"*{SEAL_SUFFIX}"):
+            run = self._feed.child(RUN_PREFIX + seal.removesuffix(SEAL_SUFFIX))
+            if not run.child(READY_FILE).exists():
+                self._drafts.child(self._drafts.read_text(seal)).finish_move(run)
+                if not run.exists():
+                    raise InputError(f"{run.path} was exported but is gone, so what the platforms hold is unknown")
+                run.publish_text(READY_FILE, "")
 
 
 def ad_conversion_feed(

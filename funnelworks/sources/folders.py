@@ -63,6 +63,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._location, target):
             raise FileExistsError(target.toString())
 
+    def finish_move(self, target: Folder) -> None:
+        """Move to `target` the files that it still lacks, after a rename that works file by file was stopped.
+
+        An object store renames so. It copies each file whole or not at all, so one that has arrived is left alone.
+        """
+        if not self.exists():
+            return
+        if not target.exists():
+            if not self._files.rename(self._location, target._location):
+                raise OSError(f"cannot move {self.path} to {target.path}")
+        elif self._files.getFileStatus(self._location).isDirectory():
+            for name in self.names():
+                self.child(name).finish_move(target.child(name))
+
     def exchange(self, other: Folder) -> bool:
         """Trade places with `other` in one indivisible step. False, with nothing done, if the file system cannot."""
         addresses = [self._files.makeQualified(folder._location).toUri() for folder in (self, other)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelworks import DEFAULT_CALENDAR, Funnel
 from funnelworks.jobs.conversion_feed import ConversionFeed, paid_conversions
@@ -90,3 +92,25 @@ def test_a_stopped_or_repeated_run_exports_nothing_twice(spark, tmp_path, funnel
     assert files_under(tmp_path / "out" / "feed") == exported and feed.rows().count() == 5
     with pytest.raises(InputError, match="has reached 2022-11-05"):
         feed.export(funnel_on(4))
+
+
+@pytest.mark.parametrize("copied_files", [0, 1, 2])
+def test_a_run_that_stops_while_its_files_are_copied_is_completed_by_the_next(
+    spark, tmp_path, funnel_on, monkeypatch, copied_files
+):
+    def copy_some_files(draft: Folder, run: Folder) -> None:
+        sealed.update(files_under(Path(draft.path)))
+        for name in sorted(sealed)[:copied_files]:
+            (run.path / name).parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(draft.path / name, run.path / name)
+        raise InterruptedError("stopped as an object store's rename may be")
+
+    feed, run, sealed = ConversionFeed(spark, tmp_path / "out"), tmp_path / "out/feed/run_day=2022-11-07", {}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "finish_move", copy_some_files)
+        feed.export(funnel_on(7))
+    assert len(sealed) == 2 and not (run / "_READY").exists()
+
+    feed.export(funnel_on(9))
+    assert files_under(run) == sealed and (run / "_READY").exists()
+    assert_same_rows(feed.rows().groupBy(F.day("run_day"), "action").count(), [(7, "add", 4), (9, "add", 1)])

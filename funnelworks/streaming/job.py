@@ -44,6 +44,7 @@ class StreamJob(ABC):
 
     feeds: ClassVar[tuple[TableSpec, ...]]
     output_mode: ClassVar[str] = "append"
+    state_settings: ClassVar[Mapping[str, str]] = STATE_SETTINGS
 
     def __init__(self, streams: Streams, static: Tables, store: Store, calendar: Calendar) -> None:
         """`streams` holds a streaming DataFrame per feed, from any source; `static` the other tables."""
@@ -78,7 +79,7 @@ class StreamJob(ABC):
             .foreachBatch(self._commit_batch)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        unset = {name: value for name, value in self.state_settings.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
             return writer.start()
 

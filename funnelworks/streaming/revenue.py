@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from decimal import Decimal
-from itertools import chain
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from funnelworks.config import DEFAULT_CALENDAR, Calendar
 from funnelworks.jobs.quarantine import append_rejected_rows
@@ -23,36 +19,44 @@ from funnelworks.shipping import ship_library
 from funnelworks.sources.schemas import CRM_ORDERS
 from funnelworks.sources.store import Change, Snapshot
 from funnelworks.sources.validation import rejected_rows
-from funnelworks.streaming.job import StreamJob
+from funnelworks.streaming.job import STATE_SETTINGS, StreamJob
 
 REVENUE = "revenue"
 SPHERE_DAY = ("date", "sphere")
-SIDES = pd.Index(["lost", "gained"])
 
 
 class OrderRevenue(StreamJob):
-    """Keeps each order's latest record as streaming state, and moves the totals whenever a newer one replaces it.
+    """Keeps each order's distinct records as streaming state, and moves the totals whenever a newer one comes.
 
     So a batch reads its own orders' state and the totals, and nothing that grows with the number of orders.
     """
 
     feeds = (CRM_ORDERS,)
+    output_mode = "update"
+    # An executor's partitions share one memory budget. A snapshot after each batch moves their writes out of it.
+    state_settings = STATE_SETTINGS | {
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+        "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+    }
 
     def stream(self) -> DataFrame:
         """Per changed order the records that it `lost` and `gained`, and each `rejected` row."""
         ship_library(self.store.spark)
         records = self.funnel.crm_records.where(F.col("id").isNotNull())
-        records = records.select("id", F.struct(*crm.RECENCY, "sphere", "comission").alias("record"))
-        # As JSON, decimals and nulls pass through pandas unchanged.
-        changes = (
-            records.withColumn("record", F.to_json("record"))
-            .mapInArrow(_latest_in_batch, "id string, record string")
+        # An aggregate shows only its new value, so each record carries the time of its batch to tell the previous
+        # one. In a stream, that time is the same for all rows of a batch, also when it is delivered again.
+        this_batch = F.current_timestamp()
+        orders = (
+            records.mapInArrow(_latest_in_batch, records.schema)
+            .dropDuplicates(["id", *crm.RECENCY])
+            .select("id", F.struct(*crm.RECENCY, "sphere", "comission").alias("record"), this_batch.alias("batch"))
             .groupBy("id")
-            .applyInPandasWithState(
-                _replace_if_newer, "lost string, gained string", "record string", "append", GroupStateTimeout.NoTimeout
-            )
-            .withColumns({side: F.from_json(side, records.schema["record"].dataType) for side in SIDES})
+            .agg(F.collect_list(F.struct("record", "batch")).alias("arrivals"))
         )
+        earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != this_batch)
+        changes = orders.select(
+            F.array_max(earlier)["record"].alias("lost"), F.array_max("arrivals")["record"].alias("gained")
+        ).where("lost IS DISTINCT FROM gained")
         rejected = rejected_rows(self.funnel.tables[CRM_ORDERS], CRM_ORDERS)
         return stack(changes, rejected.select(F.struct("*").alias("rejected")))
 
@@ -73,27 +77,12 @@ class OrderRevenue(StreamJob):
         return states.groupBy(*SPHERE_DAY).agg(*(total.alias(name) for name, total in totals.items()))
 
 
-def _recency(record: str) -> list[tuple]:
-    fields = json.loads(record, parse_float=Decimal)
-    return [(fields.get(name) is not None, fields.get(name)) for name in crm.RECENCY]
-
-
 def _latest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps one record per order before the shuffle, so that a placeholder id does not swamp its task."""
+    """Keeps one record per order before the shuffle, so that a placeholder id swamps neither its task nor its state."""
     for batch in batches:
-        latest: dict[str, str] = {}
-        for order, record in zip(batch["id"].to_pylist(), batch["record"].to_pylist()):
-            latest[order] = max(latest[order], record, key=_recency) if order in latest else record
-        yield pa.record_batch([list(latest), list(latest.values())], schema=batch.schema)
-
-
-def _replace_if_newer(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (known,) = state.getOption or (None,)
-    arrived = chain.from_iterable(batch["record"].tolist() for batch in batches)
-    latest = max(chain([known] if known else [], arrived), key=_recency)
-    if latest != known:
-        state.update((latest,))
-        yield pd.DataFrame([(known, latest)], columns=SIDES, dtype=object)
+        # Arrow puts nulls last, so a value beats a null.
+        newest_first = batch.sort_by([(column, "descending") for column in crm.RECENCY])
+        yield newest_first.take(pc.index_in(batch["id"].unique(), newest_first["id"]))
 
 
 def stream_order_revenue(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 from dataclasses import replace
 from datetime import date, timedelta
@@ -17,7 +18,7 @@ from funnelworks import DEFAULT_CALENDAR, Store, Tables, plain_sql
 from funnelworks.jobs.quarantine import QUARANTINE
 from funnelworks.sources.feeds import read_feed
 from funnelworks.sources.folders import Folder
-from funnelworks.sources.schemas import TRACKER_CLICKS, InputError
+from funnelworks.sources.schemas import CRM_ORDERS, TRACKER_CLICKS, InputError
 from funnelworks.streaming.attribution import BookingAttribution, FirstTouch
 from funnelworks.streaming.checkouts import AbandonedCheckouts
 from funnelworks.streaming.conversions import InstallConversions
@@ -27,7 +28,7 @@ from funnelworks.streaming.revenue import OrderRevenue
 from funnelworks.streaming.sessions import AppSessions
 from funnelworks.streaming.traffic import DailyClicks, stream_daily_clicks
 from funnelworks.terms import DEVICE, UNKNOWN_CHANNEL
-from tests.building import HALLS, ROOMS, at, booking, crm_record, event, install, write_rows
+from tests.building import HALLS, ROOMS, SPHERE_IDS, at, booking, crm_record, event, install, write_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -190,6 +191,38 @@ def test_a_newer_record_withdraws_what_its_order_contributed(spark, tmp_path, fe
     assert sorted(path.name for path in (tmp_path / "store" / "versions").iterdir()) == [QUARANTINE, "revenue"]
 
 
+def test_order_state_costs_no_python_call_per_order_and_nothing_for_repeats(spark, tmp_path, empty_dir):
+    orders = [crm_record(str(number), "2022-11-01", 10, ROOMS, 1) for number in range(1, 101)]
+    placeholder = [crm_record("0", "2022-11-01", 10, ROOMS, total) for total in range(1, 1001)]
+    for delivery in ("first", "again"):
+        write_rows(tmp_path / "feed" / f"{delivery}.parquet", CRM_ORDERS, orders + placeholder)
+    streams = {CRM_ORDERS: read_feed(spark, str(tmp_path / "feed"), CRM_ORDERS, files_per_batch=1)}
+    store = Store(spark, tmp_path / "store")
+    query = OrderRevenue(streams, Tables.from_folder(spark, empty_dir), store, DEFAULT_CALENDAR).start()
+    query.awaitTermination()
+    first, again = (batch.stateOperators for batch in query.recentProgress)
+    assert {state.operatorName: state.numRowsUpdated for state in first} == {"dedupe": 101, "stateStoreSave": 101}
+    assert [state.numRowsUpdated for state in again] == [0, 0]
+    assert rows_of(OrderRevenue.result(store).select("orders", "closed_total")) == [(101, 1100)]
+
+
+def test_revenue_follows_the_latest_records_after_every_batch_of_ties_and_nulls(tmp_path, feed):
+    values = (
+        [None, "", *map(str, range(30))],
+        ["2022-11-01", "2022-11-02"],
+        [None, "9", "10", "10", "11"],
+        [None, "", "uuid-unlisted", *SPHERE_IDS.values()],
+        [None, "-5", "9.0001", "10"],
+        [None, "app", "web"],
+    )
+    dice, so_far = random.Random(1), []
+    for number in range(3):
+        batch = [tuple(map(dice.choice, values)) for _ in range(80)] + so_far[::3]
+        so_far += batch
+        data_dir = write_tables(tmp_path / str(number), crm_orders=so_far)
+        assert_matches_sql(feed(OrderRevenue, crm_orders=batch), data_dir, plain_sql.statement("stream_order_revenue"))
+
+
 def test_the_report_is_corrected_by_late_rows_and_extended_by_a_later_run_day(feed):
     def figures(report):
         return report.selectExpr("day(date)", "source", "bookings", "comission")

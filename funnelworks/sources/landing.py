@@ -3,6 +3,7 @@
 App events come as JSON lines, the other tables as CSV with a header, all in UTF-8. In CSV, quotes
 are doubled, a quoted field may hold line breaks, an empty field is null and `""` is empty text.
 Such a file cannot be split among tasks, so a large table should be exported as many files.
+Any file may be compressed with gzip and named `*.gz`; then JSON lines cannot be split either.
 
 A record that cannot be parsed at all fails the job, as it points to a damaged export. Rows that merely
 hold a malformed day or number are read, and left to validation.

@@ -28,7 +28,9 @@ def backfill_report(funnel: Funnel, store: Store, first_day: date, last_day: dat
         raise InputError(f"{store.path} holds no report to backfill")
     days = days_between(first_day, last_day)
     with short_lived_scratch(), store.commit(refreshed_under=None) as change:
-        change.replace_partitions(REPORT, funnel.on_days(days).report, "date", days)
+        # Each of these stages has two readers. The web bookings come first: the tally's hot keys are sampled from them.
+        in_range = funnel.on_days(days).sharing("web_bookings").sharing("booking_tally")
+        change.replace_partitions(REPORT, in_range.report, "date", days)
     deliver_report(store)
 
 

@@ -63,6 +63,7 @@ def _commit_run(funnel: Funnel, store: Store) -> None:
     with short_lived_scratch(), store.commit(finished_runs=finished_runs, refreshed_under=setup) as change:
         if store.progress.get("refreshed_under") != setup:
             change.drop(CHECKSUMS, DIGEST, TOTALS, REPORT)
+        funnel = _over_booking_log(funnel)
         checksums = materialize(_daily_checksums(funnel), "checksums")
         stored = change.read(CHECKSUMS) if change.has(CHECKSUMS) else None
         changed = net_sums(CHECKSUM_KEY, checksums, stored).where("row_count != 0 OR checksum != 0").collect()
@@ -77,14 +78,19 @@ def _commit_run(funnel: Funnel, store: Store) -> None:
         move_totals(funnel, change, moves, recounted_days=days)
 
 
+def _over_booking_log(funnel: Funnel) -> Funnel:
+    """The checksums and the digest both need only the bookings of the event log, so one scan sets these aside."""
+    bookings = funnel.tables[schemas.APP_EVENTS].where(funnel.business.is_booking())
+    return funnel.over({schemas.APP_EVENTS: materialize(bookings, "booking-log")})
+
+
 def _daily_checksums(funnel: Funnel) -> DataFrame:
     """Per table, day of arrival and own day: the number of rows and the sum of their hashes."""
     hashed = []
     for spec in schemas.RAW_TABLES:
-        rows = funnel.tables[spec].where(funnel.business.is_booking() if spec is schemas.APP_EVENTS else F.lit(True))
         content = F.xxhash64(*spec.columns, *map(F.isnull, spec.columns)).cast("decimal(20,0)")
         columns = F.lit(spec.name), digests.arrival_of(spec), F.unix_date(spec.day()), content
-        hashed.append(rows.select(*columns).toDF(*CHECKSUM_KEY, "content"))
+        hashed.append(funnel.tables[spec].select(*columns).toDF(*CHECKSUM_KEY, "content"))
     days = stack(*hashed).groupBy(*CHECKSUM_KEY)
     return days.agg(F.count("*").alias("row_count"), F.sum("content").alias("checksum"))
 

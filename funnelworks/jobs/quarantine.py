daily_quarantine: redo only each table's changed days

Symptom: Every daily run validated all visits, spend and CRM records again, then rescanned the same tables for the few days that the report needed.
Evidence: Three runs scanned these three tables 30 times (1.63 million rows on 0.01 GB). This was measured on funnel_report_refresh, which makes the same three runs; daily_quarantine itself was not measured before.
Fix: Later runs copy a table's changed days once, for the quarantine, the digest and the totals; the ledger's other days stay as they are, and late installs no longer add days to the other tables. A table with many changed days is read directly, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1709 -> 1432 s, shuffle 1.90 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 6.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 495 -> 495 MB; at 6 GB of input CPU 5287 -> 3802 s, shuffle 10.20 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 51.51 -> 35.30 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1946 -> 1946 MB; with hot keys, at 1 GB of input CPU 1664 -> 1555 s, shuffle 1.83 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 6.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 495 -> 495 MB.

@@ -10,22 +10,25 @@ It has one row per table and distinct malformed row, with the values unchanged,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.stacking import stack
 from funnelworks.plans.funnel import Funnel
-from funnelworks.sources.schemas import RAW_TABLES
+from funnelworks.sources.schemas import RAW_TABLES, TableSpec
 from funnelworks.sources.store import Change
 from funnelworks.sources.validation import quarantine
 
 QUARANTINE = "quarantine"
 
 
-def record_rejected_rows(funnel: Funnel, change: Change) -> None:
+def record_rejected_rows(funnel: Funnel, change: Change, day_filters: Mapping[TableSpec, Column] | None = None) -> None:
     """Bring the ledger up to the funnel's tables and run day.
 
-    Copies are counted afresh and never added to the stored ones, so a repeated run changes nothing.
+    Copies are counted afresh and never added to the stored ones, so a repeated run changes nothing. Of a table in
+    `day_filters`, the funnel holds only the days that pass its filter, and the ledger's other days stay as they are.
     """
     rejected, run_day = quarantine({spec: funnel.tables[spec] for spec in RAW_TABLES}), F.lit(funnel.calendar.run_day)
     identity = [*rejected.drop("reason").columns, "reason"]
@@ -34,11 +37,14 @@ def record_rejected_rows(funnel: Funnel, change: Change) -> None:
     if change.has(QUARANTINE):
         sightings = stack(sightings, change.read(QUARANTINE))
 
+    cleared_run = run_day
+    for spec, is_read in (day_filters or {}).items():
+        cleared_run = F.when((F.col("table_name") != spec.name) | is_read, cleared_run)
     present = F.count("is_present")
     ledger = sightings.groupBy(*identity).agg(
         F.min("first_run").alias("first_run"),
         F.when(present > 0, present).otherwise(F.max("copies")).alias("copies"),
-        F.when(present == 0, F.coalesce(F.min("cleared_run"), run_day)).alias("cleared_run"),
+        F.when(present == 0, F.coalesce(F.min("cleared_run"), cleared_run)).alias("cleared_run"),
     )
     change.replace(QUARANTINE, ledger)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -37,14 +37,22 @@ log = logging.getLogger(__name__)
 CHECKSUMS = "checksums"
 CHECKSUM_KEY = ("table_name", "arrival", "day")
 
-# The stage of the digest that each table feeds, and the tables that feed the daily totals.
+# The stage of the digest that each table feeds, and the tables that feed each of the daily totals.
 DIGESTED_AS = {
     schemas.APP_EVENTS: "booking_events",
     schemas.INSTALLS: "first_touch",
     schemas.WEB_SESSIONS: "web_bookings",
     schemas.CRM_ORDERS: "crm_records",
 }
-DAILY_TABLES = (schemas.INSTALLS, schemas.TRACKER_CLICKS, schemas.WEB_SESSIONS, schemas.AD_SPEND)
+DAILY_TABLES = {
+    "daily_installs": (schemas.INSTALLS,),
+    "daily_traffic": (schemas.TRACKER_CLICKS, schemas.WEB_SESSIONS),
+    "daily_spend": (schemas.AD_SPEND,),
+}
+# The tables whose rows can be rejected. The quarantine reads them as well as the digest or the totals.
+VALIDATED_TABLES = tuple(spec for spec in schemas.RAW_TABLES if spec.text_formats)
+# Writing a row costs several reads, so changed days are copied only up to this share of the report's days.
+COPIED_SHARE = 0.25
 
 
 def refresh_report(funnel: Funnel, store: Store) -> None:
@@ -70,11 +78,17 @@ def _commit_run(funnel: Funnel, store: Store) -> None:
         log.info("%d days of the raw tables have changed", len({(row.table_name, row.day) for row in changed}))
         if changed or stored is None:
             change.replace(CHECKSUMS, checksums)
-            record_rejected_rows(funnel, change)
-
-        days = _listed(changed, "day", DAILY_TABLES)
-        recounted = funnel.over({spec: funnel.tables[spec].where(_is_among(spec.day(), days)) for spec in DAILY_TABLES})
-        moves = stack(_update_digest(funnel, change, changed), digests.daily_totals(recounted))
+            day_filters = {} if stored is None else _changed_day_filters(funnel.calendar, changed)
+            funnel = _over_copy(funnel, day_filters)
+            record_rejected_rows(funnel, change, day_filters)
+
+        days = {stage: _listed(changed, "day", specs) for stage, specs in DAILY_TABLES.items()}
+        recounted = {
+            spec: funnel.tables[spec].where(_is_among(spec.day(), days[stage]))
+            for stage, specs in DAILY_TABLES.items()
+            for spec in specs
+        }
+        moves = stack(_update_digest(funnel, change, changed), digests.daily_totals(funnel.over(recounted)))
         move_totals(funnel, change, moves, recounted_days=days)
 
 
@@ -101,6 +115,28 @@ def _setup_checksum(funnel: Funnel) -> str:
     return hashlib.sha256(repr(setup).encode()).hexdigest()
 
 
+def _changed_day_filters(calendar: Calendar, changed: list[Row]) -> dict[schemas.TableSpec, Column]:
+    """For each validated table of which the run needs only a few days, a filter for all rows of these days."""
+    filters = {}
+    for spec in VALIDATED_TABLES:
+        counted_together = next((specs for specs in DAILY_TABLES.values() if spec in specs), [spec])
+        days = _listed(changed, "day", counted_together)
+        if len(days) <= COPIED_SHARE * calendar.report_days:
+            filters[spec] = _is_among(spec.day(), days)
+            if any(row.table_name == spec.name and row.day is None for row in changed):
+                filters[spec] |= F.isnull(spec.day())
+    return filters
+
+
+def _over_copy(funnel: Funnel, filters: Mapping[schemas.TableSpec, Column]) -> Funnel:
+    """A funnel over the rows that pass the given tables' filters, which one scan sets aside for all their readers."""
+    if not filters:
+        return funnel
+    parts = (funnel.tables[spec].where(filters[spec]).withColumn("table_name", F.lit(spec.name)) for spec in filters)
+    copy = materialize(stack(*parts), "changed-days")
+    return funnel.over({spec: copy.where(F.col("table_name") == spec.name).select(*spec.columns) for spec in filters})
+
+
 def _update_digest(funnel: Funnel, change: Change, changed: list[Row]) -> DataFrame:
     """Replaces the changed days of arrival in the stored digest, and returns how the booking totals move."""
     arrivals = {spec: _listed(changed, "arrival", [spec]) for spec in DIGESTED_AS}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelworks.jobs.publish import REPORT
 from funnelworks.operators.differences import net_sums
 from funnelworks.operators.stacking import stack
-from funnelworks.plans.digests import DAILY_TOTALS, TOTALS_KEY, funnel_of_totals
+from funnelworks.plans.digests import TOTALS_KEY, funnel_of_totals
 from funnelworks.plans.funnel import Funnel
 from funnelworks.scratch import materialize
 from funnelworks.sources.store import Change
@@ -32,18 +32,23 @@ def weeks_of(days: Collection[int]) -> set[int]:
     return {day // DAYS_PER_WEEK for day in days}
 
 
-def move_totals(funnel: Funnel, change: Change, moves: DataFrame, recounted_days: Collection[int] = ()) -> None:
+def move_totals(
+    funnel: Funnel, change: Change, moves: DataFrame, recounted_days: Mapping[str, list[int]] | None = None
+) -> None:
     """Add `moves` to the stored totals, and rewrite the days of the report that have moved or have just finished.
 
-    On `recounted_days`, the daily totals among the moves replace the stored ones. Only the weeks of all these
+    On a stage's `recounted_days`, its totals among the moves replace the stored ones. Only the weeks of all these
     days are read and written.
     """
+    recounted_days = recounted_days or {}
     moves, day = materialize(moves, "moves"), F.unix_date("date")
     run_day = (funnel.calendar.run_day - EPOCH).days
-    moved_days = {*recounted_days, *(row[0] for row in moves.select(day).distinct().collect())}
+    moved_days = {row[0] for row in moves.select(day).distinct().collect()}.union(*recounted_days.values())
     if change.has(TOTALS):
-        is_replaced = F.col("stage").isin(*DAILY_TOTALS) & day.isin(list(recounted_days))
-        moves = stack(moves, change.read(TOTALS, weeks_of(moved_days)).where(~is_replaced).drop("week"))
+        kept = change.read(TOTALS, weeks_of(moved_days)).drop("week")
+        for stage, recounted in recounted_days.items():
+            kept = kept.where(~((F.col("stage") == stage) & day.isin(recounted)))
+        moves = stack(moves, kept)
     totals = net_sums(TOTALS_KEY, moves).where("coalesce(events, order_rows, 1) > 0")
     change.replace_partitions(TOTALS, totals.withColumn("week", week_number(day)), "week", weeks_of(moved_days))
 

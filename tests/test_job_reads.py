@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,13 +13,19 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from funnelworks import DEFAULT_CALENDAR, Funnel, Store, plain_sql
 from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.publish import delivered_report
+from funnelworks.jobs.quarantine import QUARANTINE
 from funnelworks.jobs.refresh import refresh_report
-from tests.comparing import assert_matches_sql
+from tests.building import ROOMS, at, crm_record, install, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 # A table of a store, a scratch folder, or any other folder.
 TABLE_IN_PATH = re.compile(r"/versions/(\w+)/|/funnelworks-([a-z_-]+)-[0-9a-f]{32}$|/(\w+)(?:\.parquet)?$")
 
 
+def spend(day: str | None, cost: str) -> tuple:
+    return (day, "yandex", None, "1", cost)
+
+
 def scanned_tables(frame: DataFrame) -> list[str]:
     """A name for each file scan in the frame's plan."""
     leaves, names = frame._jdf.queryExecution().optimizedPlan().collectLeaves(), []
@@ -70,3 +77,46 @@ def test_a_backfill_works_out_its_bookings_once(spark, awkward_dir, empty_dir, t
     assert (scans["web_sessions"], scans["scratch bookings"]) == (2, 2)
     in_range = f"FROM ({plain_sql.statement('funnel_report')}) WHERE date >= '{first_day}'"
     assert_matches_sql(delivered_report(store), awkward_dir, in_range)
+
+
+def test_the_quarantine_shares_one_scan_of_the_changed_days(spark, tmp_path, scans):
+    # The malformed days and numbers are made up for the test.
+    stays, goes, undated = (spend(day, "n/a") for day in ("2022-11-01", " 2022-11-02", None))
+    visits = [(f"2022-11-0{day}", "100000000001", None, "vk", None, "5") for day in (1, 3)]
+    misdated = crm_record(None, "14.12.2022", 10, ROOMS, 1)
+    first = {"ad_spend": [stays, goes, undated, spend("2022-11-01", "7")], "web_sessions": visits}
+    second = {
+        "ad_spend": [stays, undated, spend("2022-11-01", "7"), spend("2022-11-02", "9")],
+        "web_sessions": [*visits, visits[0]],
+        "tracker_clicks": [(at("2022-11-03 10:00"), "vk")],
+        "crm_orders": [misdated, misdated, crm_record("100000000001", "2022-11-09", 10, ROOMS, 1000)],
+    }
+    third = {
+        **second,
+        "ad_spend": [*second["ad_spend"], undated],
+        "installs": [install("d", "2022-11-01 10:00", None, received="2023-01-02 10:00")],
+    }
+    store = Store(spark, tmp_path / "store")
+    for day, rows in enumerate([first, second, third], 1):
+        calendar = replace(DEFAULT_CALENDAR, run_day=date(2023, 1, day))
+        data_dir = write_tables(tmp_path / str(day), **rows)
+        scans.clear()
+        refresh_report(Funnel.open(spark, data_dir, calendar), store)
+        assert rows is first or max(scans[table] for table in ("web_sessions", "ad_spend", "crm_orders")) == 2
+        assert_matches_sql(delivered_report(store), data_dir, plain_sql.statement("funnel_report", calendar))
+    assert_same_rows(
+        store.read(QUARANTINE).selectExpr("date", "day(first_run)", "copies", "day(cleared_run)"),
+        [("2022-11-01", 1, 1, None), (" 2022-11-02", 1, 1, 2), (None, 1, 2, None), ("14.12.2022", 2, 2, None)],
+    )
+
+
+def test_a_table_that_changed_on_most_days_is_not_copied(spark, tmp_path, scans):
+    calendar, store = replace(DEFAULT_CALENDAR, run_day=date(2022, 11, 9)), Store(spark, tmp_path / "store")
+    # The malformed amounts are made up for the test.
+    for cost in ("free", "unknown"):
+        rows = [spend(f"2022-11-0{day}", cost) for day in range(1, 9)]
+        scans.clear()
+        refresh_report(Funnel.open(spark, write_tables(tmp_path / cost, ad_spend=rows), calendar), store)
+    assert scans["ad_spend"] == 3
+    ledger = store.read(QUARANTINE).selectExpr("cost", "day(cleared_run)")
+    assert_same_rows(ledger, [("free", 9), ("unknown", None)] * 8)

@@ -28,6 +28,7 @@ from funnelworks.plans.funnel import Funnel
 from funnelworks.plans.inputs import classify_installs
 from funnelworks.plans.installs import INSTALL_ORDER
 from funnelworks.plans.traffic import spend_by_channel
+from funnelworks.scratch import materialize
 from funnelworks.sources.schemas import APP_EVENTS, INSTALLS, TableSpec
 from funnelworks.terms import CHANNEL, CHANNEL_DAY, DEVICE, REPORT_CELL
 
@@ -88,24 +89,32 @@ def daily_totals(funnel: Funnel) -> DataFrame:
 def booking_moves(
     funnel: Funnel, kept: DataFrame | None, gained: DataFrame, lost: DataFrame | None = None
 ) -> DataFrame:
-    """What to add to the booking totals when a digest keeps its `filed` rows, if any, gains some and loses others."""
+    """What to add to the booking totals when a digest keeps its `filed` rows, if any, gains some and loses others.
+
+    `gained` is read several times, so it should be a stored table.
+    """
     if kept is None:
         return net_sums(TOTALS_KEY, _booking_totals(funnel, gained))
     lost = gained.limit(0) if lost is None else lost
     touched = touched_part(kept, stack(gained, lost))
-    before, after = _booking_totals(funnel, stack(touched, lost)), _booking_totals(funnel, stack(touched, gained))
+    earlier = materialize(stack(touched.withColumn("stays", F.lit(True)), lost), "touched")
+    later = stack(earlier.where("stays"), gained)
+    # The two sides share the touched rows, so one sample of all rows steers both.
+    steered = funnel.with_stages(hot_keys=_over_stored_digest(funnel, stack(earlier, gained)).hot_keys)
+    before, after = (_booking_totals(_over_stored_digest(steered, rows), rows) for rows in (earlier, later))
     moves = net_sums(TOTALS_KEY, after, before)
     return moves.where(" OR ".join(f"{measure} != 0" for measure in moves.columns if measure not in TOTALS_KEY))
 
 
-def filed(digest: DataFrame) -> DataFrame:
+def filed(digest: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each `row` of a digest once for every `key` under which a later change may look for it.
 
-    A row is packed as JSON, so that fetching it costs one read instead of one per column.
+    A row is packed as JSON, so that fetching it costs one read instead of one per column. The columns of `carry` also
+    stand beside it. A digest that is not stored in order of key should carry `stage`, for lookups to filter by.
     """
     keys = [F.when(F.col("stage").isin(*stages), _key(drawer)) for drawer, (_, *stages) in DRAWERS.items()]
     keyed = digest.withColumn("key", F.explode(F.array(*keys))).where("key IS NOT NULL")
-    return keyed.select("key", F.to_json(F.struct(*digest.columns), EXACT_JSON).alias("row"))
+    return keyed.select("key", *carry, F.to_json(F.struct(*digest.columns), EXACT_JSON).alias("row"))
 
 
 def touched_part(kept: DataFrame, changed: DataFrame) -> DataFrame:
@@ -128,6 +137,12 @@ def funnel_of_totals(funnel: Funnel, totals: DataFrame) -> Funnel:
     return funnel.with_stages(**_unstack_stages(totals, BOOKING_TOTALS | DAILY_TOTALS))
 
 
+def _over_stored_digest(funnel: Funnel, digest: DataFrame) -> Funnel:
+    """A funnel over the stages of a stored digest, which makes no further copy of the bookings."""
+    stages = _unstack_stages(digest, DIGEST_STAGES)
+    return funnel.with_stages(**stages, stored_bookings=stages["booking_events"])
+
+
 def _booking_totals(funnel: Funnel, digest: DataFrame) -> DataFrame:
     stages = _unstack_stages(digest, DIGEST_STAGES)
     stages["first_touch"] = keep_first(stages["first_touch"], [DEVICE], INSTALL_ORDER, CHANNEL)
@@ -145,6 +160,8 @@ def _devices_with_another_first_install(kept: DataFrame, changed: DataFrame) ->
 def _fetch(kept: DataFrame, columns: StructType, **asking: DataFrame) -> DataFrame:
     """From each named drawer, the `key` and the `columns` of what is filed under the given rows' devices or orders."""
     keys = stack(*(rows.select(_key(drawer).alias("key")) for drawer, rows in asking.items()))
+    if "stage" in kept.columns:
+        kept = _rows(kept, *(stage for drawer in asking for stage in DRAWERS[drawer][1:]))
     return rows_with_keys(kept, keys).withColumn("row", F.from_json("row", columns, EXACT_JSON)).select("key", "row.*")
 
 

@@ -15,7 +15,11 @@ from funnelworks.jobs.backfill import backfill_report
 from funnelworks.jobs.publish import delivered_report
 from funnelworks.jobs.quarantine import QUARANTINE
 from funnelworks.jobs.refresh import refresh_report
-from tests.building import ROOMS, at, crm_record, install, write_tables
+from funnelworks.operators import lookup
+from funnelworks.plans import digests
+from funnelworks.scratch import materialize
+from tests.awkward import awkward_tables
+from tests.building import ROOMS, at, booking, crm_record, install, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 # A table of a store, a scratch folder, or any other folder.
@@ -120,3 +124,30 @@ def test_a_table_that_changed_on_most_days_is_not_copied(spark, tmp_path, scans)
     assert scans["ad_spend"] == 3
     ledger = store.read(QUARANTINE).selectExpr("cost", "day(cleared_run)")
     assert_same_rows(ledger, [("free", 9), ("unknown", None)] * 8)
+
+
+def test_a_refresh_puts_the_touched_rows_together_once(spark, tmp_path, as_if_large, scans):
+    store, tables = Store(spark, tmp_path / "store"), awkward_tables(seed=2)
+    for name, part in (("first", slice(3, None)), ("second", slice(-3))):
+        data_dir = write_tables(tmp_path / name, **{table: rows[part] for table, rows in tables.items()})
+        scans.clear()
+        refresh_report(Funnel.open(spark, data_dir), store)
+    assert scans["scratch fetched"] <= 6 and scans["scratch bookings"] == 0
+    assert_matches_sql(delivered_report(store), data_dir, plain_sql.statement("funnel_report"))
+
+
+def test_a_lookup_in_an_unsorted_digest_asks_the_scan_for_its_own_stages(spark, tmp_path, monkeypatch):
+    def digest(name: str, **rows: list[tuple]) -> DataFrame:
+        return materialize(digests.digest_of(Funnel.open(spark, write_tables(tmp_path / name, **rows))), "digest")
+
+    def watched(fetched: DataFrame, purpose: str) -> DataFrame:
+        scan = fetched._jdf.queryExecution().executedPlan().collectLeaves().head()
+        filters.append(scan.metadata().apply("PushedFilters"))
+        return materialize(fetched, purpose)
+
+    bookings, filters = [booking(device, "2022-11-01 10:00", ROOMS, "100000000001") for device in ("d", None)], []
+    kept = digest("kept", app_events=bookings, installs=[install("d", "2022-06-01 10:00", None)])
+    monkeypatch.setattr(lookup, "materialize", watched)
+    touched = digests.touched_part(digests.filed(kept, carry=["stage"]), digest("new", app_events=bookings))
+    assert_same_rows(touched.select("stage"), [("first_touch",)])
+    assert filters == ["[In(stage, [crm_records,first_touch])]"]
